@@ -1,0 +1,303 @@
+"""What each subject makes of the raw files of a run: facts, results, rejects and report files.
+
+A subject only declares these frames; :mod:`landledger.jobs.reports` writes them. File names start
+with the keyword of the page that shows them.
+"""
+
+from abc import ABC, abstractmethod
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import reduce
+from typing import ClassVar
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from landledger.functions.labels import recode
+from landledger.functions.numbers import format_whole
+from landledger.operators.aggregates import breakdown
+from landledger.operators.exports import PATH_ORDER, flag_first_file
+from landledger.operators.matrix import in_body
+from landledger.plans import (
+    area,
+    emission_detail,
+    emission_totals,
+    management,
+    money,
+    production,
+    transition,
+    water,
+)
+from landledger.sinks import heat_table, nested_json, wide_csv
+from landledger.sinks.run_reports import report_path
+from landledger.sources import scans
+from landledger.sources.csv_files import sound
+from landledger.sources.tables import Lookups
+from landledger.vocabulary import (
+    AGRICULTURE,
+    BASE_YEAR,
+    MANAGEMENT,
+    MILLION,
+    MONEY_KINDS,
+    NON_AGRICULTURE,
+    RUN_YEAR,
+)
+
+Frames = Mapping[str, DataFrame]
+
+
+@dataclass(frozen=True)
+class Subject(ABC):
+    """A group of reports that share their input files."""
+
+    name: ClassVar[str]
+    families: ClassVar[tuple[str, ...]]
+
+    lookups: Lookups
+    base_year: int = BASE_YEAR
+
+    @abstractmethod
+    def facts(self, checked: DataFrame) -> Frames:
+        """The long fact tables by name, from checked files."""
+
+    @abstractmethod
+    def results(self, facts: Frames) -> DataFrame:
+        """The numbers of the subject's reports as one long table."""
+
+    @abstractmethod
+    def documents(self, facts: Frames, results: DataFrame) -> DataFrame:
+        """The fragments of every run's report files."""
+
+    def rejects(self, checked: DataFrame, facts: Frames) -> Frames:
+        """Rows of sound files that the reports cannot use, by quarantine table."""
+        return {}
+
+
+class Production(Subject):
+    name = "production"
+    families = ("quantity",)
+
+    def facts(self, checked: DataFrame) -> Frames:
+        lines = scans.quantity_rows(_flag_first(checked, "quantity"))
+        return {"quantity": production.quantity_fact(lines, self.base_year)}
+
+    def results(self, facts: Frames) -> DataFrame:
+        return production.production_report(facts["quantity"])
+
+    def documents(self, facts: Frames, results: DataFrame) -> DataFrame:
+        path = report_path("production_by_commodity.csv")
+        return wide_csv.render(wide_csv.cells(results, path, "commodity", "quantity_kt"))
+
+
+class Money(Subject):
+    name = "money"
+    families = MONEY_KINDS
+
+    PROFIT_MEMBERS: ClassVar = {"revenue_bn": "Revenue", "cost_bn": "Cost", "profit_bn": "Profit"}
+
+    def facts(self, checked: DataFrame) -> Frames:
+        body = scans.money_cells(checked).where(in_body())
+        return {"money": money.money_fact(body, self.lookups.land_uses)}
+
+    def results(self, facts: Frames) -> DataFrame:
+        breakdowns = money.breakdown_report(facts["money"]).withColumnRenamed("money_kind", "report")
+        profit = (
+            money.profit_report(facts["money"])
+            .withColumnsRenamed(self.PROFIT_MEMBERS)
+            .unpivot(list(RUN_YEAR), list(self.PROFIT_MEMBERS.values()), "member", "billions")
+            .withColumns({"report": F.lit("profit"), "dimension": F.lit("total")})
+        )
+        return breakdowns.unionByName(profit)
+
+    def documents(self, facts: Frames, results: DataFrame) -> DataFrame:
+        member, is_profit = F.col("member"), F.col("report") == "profit"
+        by_dimension = report_path(F.format_string("production_%s_by_%s.csv", "report", "dimension"))
+        cells = [wide_csv.cells(results.where(~is_profit), by_dimension, member, "billions")]
+
+        profit, path = results.where(is_profit), report_path("production_profit.csv")
+        members = list(self.PROFIT_MEMBERS.values())
+        title, rank = F.concat(member, F.lit(" (billion)")), F.array_position(F.lit(members), member)
+        cells.append(wide_csv.cells(profit, path, title, "billions", rank))
+        years = profit.where(member == members[0])
+        for rank, (title, label) in enumerate(money.LEGEND.items(), start=len(members) + 1):
+            cells.append(wide_csv.cells(years, path, F.lit(title), F.lit(label), rank))
+        return wide_csv.render(_union(*cells))
+
+
+class Area(Subject):
+    name = "area"
+    families = ("lumap", "lmmap", "switches")
+
+    def facts(self, checked: DataFrame) -> Frames:
+        cells = scans.crosstab_cells(_flag_first(checked, "lumap", "lmmap"), "lumap", "lmmap")
+        lines = scans.switch_rows(_flag_first(checked, "switches"))
+        return {
+            "area_margins": area.margin_fact(area.scanned_margins(cells), self.base_year),
+            "area_management": management.management_fact(lines, self.base_year),
+        }
+
+    def results(self, facts: Frames) -> DataFrame:
+        lines = facts["area_management"].withColumnRenamed("land_use", "managed_land_use")
+        managed = breakdown(lines, RUN_YEAR, ["management", "managed_land_use"], "area_km2")
+        return _union(
+            self._stated_areas(facts).drop("n_margins"),
+            managed.withColumnRenamed("dimension", "report"),
+        ).select("run_id", "report", "model_year", "member", "area_km2")
+
+    def documents(self, facts: Frames, results: DataFrame) -> DataFrame:
+        path = report_path(F.format_string("area_by_%s.csv", "report"))
+        return wide_csv.render(wide_csv.cells(results, path, "member", "area_km2"))
+
+    def rejects(self, checked: DataFrame, facts: Frames) -> Frames:
+        return {
+            "conflicts": self._stated_areas(facts).where(F.col("n_margins") > 1).drop("area_km2"),
+            "unmatched_labels": management.unmatched_labels(scans.switch_rows(checked)),
+        }
+
+    def _stated_areas(self, facts: Frames) -> DataFrame:
+        reports = {
+            "land_use": area.land_use_areas(facts["area_margins"], self.lookups.land_uses),
+            "irrigation": area.irrigation_areas(facts["area_margins"]),
+        }
+        keys = ["file_id", "side", *RUN_YEAR, "area_km2"]
+        members = [rows.unpivot(keys, name, "report", "member") for name, rows in reports.items()]
+        return area.area_report(_union(*members), "report", "member")
+
+
+class Transition(Subject):
+    name = "transition"
+    families = ("transition",)
+
+    def facts(self, checked: DataFrame) -> Frames:
+        files = _flag_first(checked, "transition", per=("run_id",)).where("is_first")
+        return {"transition": transition.transition_fact(scans.crosstab_cells(files, "transition"))}
+
+    def results(self, facts: Frames) -> DataFrame:
+        return facts["transition"].select(
+            *transition.CELL,
+            "area_km2",
+            "share_pct",
+            format_whole("area_km2").alias("area_text"),
+            format_whole("share_pct", "%").alias("share_text"),
+        )
+
+    def documents(self, facts: Frames, results: DataFrame) -> DataFrame:
+        def table(measure: str, file_name: str) -> DataFrame:
+            cells = transition.heat_report(facts["transition"], measure)
+            return heat_table.render(cells, report_path(file_name))
+
+        return _union(
+            table("area_km2", "area_transition_km2.html"),
+            table("share_pct", "area_transition_share.html"),
+        )
+
+
+class Emissions(Subject):
+    name = "ghg"
+    families = ("ghg",)
+
+    # For each sector, the dimensions that it is broken down by and how its files are named.
+    DIMENSIONS: ClassVar = {
+        AGRICULTURE: ("land_class", "irrigation", "gas", "source"),
+        MANAGEMENT: ("land_class", "irrigation", "gas"),
+        NON_AGRICULTURE: ("land_class",),
+    }
+    FILE_STEMS: ClassVar = {
+        AGRICULTURE: "GHG_agriculture",
+        MANAGEMENT: "GHG_abatement",
+        NON_AGRICULTURE: "GHG_sequestration",
+    }
+
+    def facts(self, checked: DataFrame) -> Frames:
+        cells = scans.ghg_cells(checked)
+        kept = emission_detail.classify(
+            emission_detail.in_sectors(cells, *self.DIMENSIONS), self.lookups.land_uses
+        )
+        detail = emission_detail.name_sources(kept, self.lookups.ghg_sources).select(
+            *("file_id", "row_no", "col_no", *RUN_YEAR, "sector", *emission_detail.LAND),
+            *("irrigation", "source", "tonnes"),
+        )
+        return {"ghg_totals": emission_totals.totals_fact(cells), "ghg_detail": detail}
+
+    def results(self, facts: Frames) -> DataFrame:
+        keys, dimension = [*RUN_YEAR, "sector"], F.col("dimension")
+        detail = facts["ghg_detail"].withColumn("land_class", emission_detail.land_class())
+        by_source = detail.groupBy(*keys, "source").agg(F.sum("tonnes").alias("tonnes"))
+        parts = [
+            (facts["ghg_totals"].withColumn("stated", F.lit("total")), ["stated"]),
+            (detail, ["land_class", "irrigation", "source"]),
+            (emission_detail.split_into_gases(by_source, self.lookups.gas_weights), ["gas"]),
+        ]
+        wanted = dimension == "stated"
+        for sector, dimensions in self.DIMENSIONS.items():
+            wanted |= (F.col("sector") == sector) & dimension.isin(*dimensions)
+        sums = [breakdown(rows, keys, by, "tonnes", "mt", MILLION) for rows, by in parts]
+        return _union(*sums).where(wanted)
+
+    def documents(self, facts: Frames, results: DataFrame) -> DataFrame:
+        is_stated = F.col("dimension") == "stated"
+        by_dimension = F.format_string("%s_by_%s.csv", recode("sector", self.FILE_STEMS), "dimension")
+        by_sector = report_path("GHG_by_sector.csv")
+        nets = emission_totals.net_report(facts["ghg_totals"])
+        net_series = emission_totals.with_cumulative(nets).unpivot(
+            list(RUN_YEAR), ["net_mt", "cumulative_mt"], "member", "mt"
+        )
+        agriculture = facts["ghg_detail"].where(F.col("sector") == AGRICULTURE)
+        cells = _union(
+            wide_csv.cells(results.where(~is_stated), report_path(by_dimension), "member", "mt"),
+            wide_csv.cells(results.where(is_stated), by_sector, "sector", "mt"),
+            wide_csv.cells(nets, by_sector, F.lit("Net emission"), "net_mt", member_rank=1),
+            wide_csv.cells(
+                net_series,
+                report_path("GHG_net_and_cumulative.csv"),
+                "member",
+                "mt",
+                member_rank=F.col("member") == "cumulative_mt",
+            ),
+            wide_csv.cells(
+                emission_detail.first_and_last_year_report(agriculture),
+                report_path("GHG_first_and_last_year.csv"),
+                "land_use",
+                "mt",
+                line_key="period_label",
+            ),
+        )
+        series = emission_detail.last_year_series(agriculture)
+        nested = nested_json.render(series, report_path(emission_detail.NESTED_FILE), "source")
+        return _union(wide_csv.render(cells), nested)
+
+
+class Water(Subject):
+    name = "water"
+    families = ("water",)
+
+    FILES: ClassVar = {"required_ml": "water_volume.csv", "share_pct": "water_share_of_limit.csv"}
+
+    def facts(self, checked: DataFrame) -> Frames:
+        return {"water": water.water_fact(scans.water_rows(checked))}
+
+    def results(self, facts: Frames) -> DataFrame:
+        return water.water_report(facts["water"], *self.FILES)
+
+    def documents(self, facts: Frames, results: DataFrame) -> DataFrame:
+        values = results.unpivot(list(water.REGION_YEAR), list(self.FILES), "measure", "value")
+        path = report_path(recode("measure", self.FILES))
+        return wide_csv.render(wide_csv.cells(values, path, "region_name", "value"))
+
+    def rejects(self, checked: DataFrame, facts: Frames) -> Frames:
+        return {"lines": water.rejected_lines(facts["water"])}
+
+
+SUBJECTS = {
+    subject.name: subject for subject in (Production, Money, Area, Transition, Emissions, Water)
+}
+
+
+def _flag_first(
+    checked: DataFrame, *families: str, per: tuple[str, ...] = ("run_id", "base_name")
+) -> DataFrame:
+    return flag_first_file(sound(checked, *families), per, PATH_ORDER)
+
+
+def _union(*frames: DataFrame) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)

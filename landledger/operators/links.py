@@ -1,0 +1,73 @@
+"""Following links between rows, where one target may be linked to by a large share of them."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from landledger.storage.scratch import checkpoint
+
+
+def join_targets(
+    links: DataFrame, facts: DataFrame, source: str, target: str, salts: int = 1024
+) -> DataFrame:
+    """Give each link all the facts of its ``target``, a column of both frames.
+
+    Links are narrow, but each turns into many rows, so a popular target overloads a task well
+    before adaptive execution would call it skewed. Its links are therefore salted by ``source``.
+    Facts are copied only for the salts in use, which never makes more rows than the result has.
+    """
+    salted = links.withColumn("_salt", F.pmod(F.xxhash64(source), F.lit(salts)))
+    copies = facts.join(salted.select(target, "_salt").distinct(), target)
+    return salted.join(copies, [target, "_salt"]).drop("_salt")
+
+
+def resolve_roots(links: DataFrame, node: str, parent: str) -> DataFrame:
+    """Give each node the ``root`` that its parents lead to, and its ``depth`` below it.
+
+    A root has no parent, itself as parent, or a parent that is not a node. Both columns are null
+    for a node that runs into a cycle. Each pass makes every open node jump to its ancestor's
+    ancestor, so the number of passes is the logarithm of the longest chain.
+    """
+    nodes = links.select(F.col(node).alias(parent), F.lit(True).alias("_known"))
+    is_root = F.col("_known").isNull() | (F.col(parent) == F.col(node))
+    state = checkpoint(
+        links.join(nodes, parent, "left").select(
+            node,
+            F.when(is_root, F.col(node)).otherwise(F.col(parent)).alias("ancestor"),
+            F.when(is_root, 0).otherwise(1).cast("long").alias("depth"),
+            is_root.alias("settled"),
+        )
+    )
+
+    # While any chain is unfinished, a pass settles a node on it. What is left after that is cyclic.
+    was_open, still_open = None, _count_open(state)
+    while still_open and still_open != was_open:
+        state = checkpoint(_jump(state, node))
+        was_open, still_open = still_open, _count_open(state)
+
+    settled = F.col("settled")
+    return state.select(
+        node,
+        F.when(settled, F.col("ancestor")).alias("root"),
+        F.when(settled, F.col("depth").cast("int")).alias("depth"),
+    )
+
+
+def _jump(state: DataFrame, node: str) -> DataFrame:
+    onward = state.select(
+        F.col(node).alias("ancestor"), F.struct("ancestor", "depth", "settled").alias("next")
+    )
+    jumped = (
+        state.where(~F.col("settled"))
+        .join(onward, "ancestor")
+        .select(
+            node,
+            "next.ancestor",
+            (F.col("depth") + F.col("next.depth")).alias("depth"),
+            "next.settled",
+        )
+    )
+    return state.where("settled").unionByName(jumped).hint("rebalance")
+
+
+def _count_open(state: DataFrame) -> int:
+    return state.where(~F.col("settled")).count()
