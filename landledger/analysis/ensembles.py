@@ -9,15 +9,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landledger.functions.numbers import percent
+from landledger.operators.aggregates import side_by_side
 from landledger.operators.lookups import listed
 from landledger.operators.repeats import drop_repeats
-from landledger.plans.area import yearly_crosstabs
+from landledger.plans.area import yearly_crosstabs, yearly_land_use
 from landledger.plans.emission_detail import in_value_column
-from landledger.plans.emission_totals import yearly_net
+from landledger.plans.emission_totals import complete_net, yearly_net
 from landledger.sources.tables import Tables
-from landledger.vocabulary import CROSSTAB_TOTALS, LAND_USE_CROSSTAB
+from landledger.vocabulary import BASE_YEAR, CROSSTAB_TOTALS, HORIZON_YEAR, LAND_USE_CROSSTAB
 
 CUBE_SETTINGS = ("study", "objective", "limit_mode")
+BAND_WIDTHS = {"resolution": 1, "carbon_price": 50, "ghg_target_mt": 25}
+AGREEMENT_PCT = 80
 
 # An estimated quantile is off by at most one part in this many, counted in ranks.
 QUANTILE_ACCURACY = 2_000
@@ -72,6 +76,70 @@ def ensemble_emission_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return quantiles(nets, ["study", "model_year"], "net_mt", "n_runs", levels)
 
 
+def ensemble_land_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the runs of a study agree that a land use ``grows`` or ``shrinks`` by 2050.
+
+    The verdict is ``mixed`` unless at least four in five runs point the same way.
+    """
+    tables = Tables(spark, data_dir)
+    areas = yearly_land_use(tables.read("crosstab_cells"), tables.lookup("land_uses"))
+    ends = side_by_side("model_year", {BASE_YEAR: "start", HORIZON_YEAR: "end"}, "area_km2")
+    change, enough = F.col("end") - F.col("start"), F.col("n_runs") * AGREEMENT_PCT
+    verdict = (
+        F.when(F.col("n_growing") * 100 >= enough, "grows")
+        .when(F.col("n_shrinking") * 100 >= enough, "shrinks")
+        .otherwise("mixed")
+    )
+    return (
+        areas.where(F.col("model_year").isin(BASE_YEAR, HORIZON_YEAR))
+        .groupBy("run_id", "land_use")
+        .agg(*ends)
+        .join(tables.read("scenario_runs"), "run_id")
+        .dropna(subset=["study", "start", "end"])
+        .groupBy("study", "land_use")
+        .agg(
+            F.count("*").alias("n_runs"),
+            F.count_if(change > 0).alias("n_growing"),
+            F.count_if(change < 0).alias("n_shrinking"),
+            F.avg(change).alias("mean_change_km2"),
+        )
+        .withColumn("verdict", verdict)
+    )
+
+
+def setting_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the variance in 2050 net emissions each setting explains on its own.
+
+    Runs are classed by the setting, numbers in bands. ``explained_pct`` is the variance between
+    the class means as a part of the whole, and ``range_mt`` the gap between the extreme means.
+    """
+    tables = Tables(spark, data_dir)
+    classes = {name: F.lower(name) for name in CUBE_SETTINGS}
+    for name, width in BAND_WIDTHS.items():
+        classes[name] = F.floor(F.col(name) / width).cast("string")
+    n, mean = F.col("n"), F.col("mean")
+    between = F.sum(n * mean**2) - F.sum(n * mean) ** 2 / F.sum(n)
+    return (
+        complete_net(tables.read("ghg_cells"), HORIZON_YEAR)
+        .join(tables.read("scenario_runs").withColumns(classes), "run_id")
+        .unpivot("net_mt", list(classes), "setting", "class")
+        .dropna(subset="class")
+        .groupBy("setting", "class")
+        .agg(
+            F.count("*").alias("n"),
+            F.avg("net_mt").alias("mean"),
+            F.var_pop("net_mt").alias("within"),
+        )
+        .groupBy("setting")
+        .agg(
+            F.sum(n).alias("n_runs"),
+            F.count("*").alias("n_classes"),
+            percent(between, between + F.sum(n * F.col("within"))).alias("explained_pct"),
+            (F.max(mean) - F.min(mean)).alias("range_mt"),
+        )
+    )
+
+
 def cell_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual range of non-zero emission cells per land use and source, to vet new runs by."""
     tables = Tables(spark, data_dir)
@@ -81,7 +149,9 @@ def cell_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     known = listed(cells, "row_label", tables.lookup("land_uses"), "land_use")
     values = drop_repeats(known.withColumnRenamed("row_label", "land_use"), *keys, "tonnes")
-    return quantiles(values, keys, "tonnes", "n_cells", {"p01_t": 0.01, "p50_t": 0.5, "p99_t": 0.99})
+    return quantiles(
+        values, keys, "tonnes", "n_cells", {"p01_t": 0.01, "p50_t": 0.5, "p99_t": 0.99}
+    )
 
 
 def conversion_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from landledger.operators.lookups import describe_land
 from landledger.operators.ranking import first_per_group
 from landledger.operators.repeats import sum_once
 from landledger.plans.area import newest_margin, yearly_crosstabs, yearly_land_use
-from landledger.plans.emission_detail import REPORTED_GROUPS, in_sectors, is_detail
+from landledger.plans.emission_detail import REPORTED_GROUPS, detail_cells
 from landledger.plans.management import management_rows, split_labels
 from landledger.sources.tables import Tables
 from landledger.vocabulary import LAND_USE_CROSSTAB, RUN_YEAR
@@ -60,6 +60,42 @@ def land_gains_and_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def land_change_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the land that changed use in a year into net change, exchange and shift.
+
+    Net change alters how much of each land use there is. Exchange is land that two uses swap, and
+    shift is land passed around three or more; both leave the totals as they were, so a lot of
+    either points to a solver that churns. The split follows Pontius and Santacruz (2014).
+    """
+    source, target, area = F.col("from_label"), F.col("to_label"), F.col("area_km2")
+    forth, back = F.col("forth"), F.col("back")
+    pairs = (
+        land_flows(Tables(spark, data_dir).read("crosstab_cells"))
+        .where(source != target)
+        .groupBy(*RUN_YEAR, F.array_sort(F.array(source, target)).alias("pair"))
+        .agg(
+            total(F.when(source < target, area)).alias("forth"),
+            total(F.when(source > target, area)).alias("back"),
+        )
+    )
+    # Each pair is counted at both of its land uses, so the sums over land uses are halved.
+    gain = F.when(F.col("land_use") == F.get("pair", 0), back - forth).otherwise(forth - back)
+    land_uses = (
+        pairs.withColumn("land_use", F.explode("pair"))
+        .groupBy(*LAND_USE_YEAR)
+        .agg(
+            F.sum(forth + back).alias("changed"),
+            F.abs(F.sum(gain)).alias("net"),
+            F.sum(2 * F.least(forth, back)).alias("exchange"),
+            (F.sum(F.abs(gain)) - F.abs(F.sum(gain))).alias("shift"),
+        )
+    )
+    parts = ("changed", "net", "exchange", "shift")
+    return land_uses.groupBy(*RUN_YEAR).agg(
+        *[(F.sum(part) / 2).alias(f"{part}_km2") for part in parts]
+    )
+
+
 def transition_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each run's starting land ends up, estimated by chaining its yearly crosstabs."""
     yearly = land_flows(Tables(spark, data_dir).read("crosstab_cells"))
@@ -105,7 +141,7 @@ def land_use_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     kind = F.col("money_kind")
     signed = F.when(kind == "revenue", F.col("amount")).when(kind == "cost", negate("amount"))
     money = matrix.with_extent(tables.read("money_cells")).where(matrix.in_body())
-    emissions = in_sectors(tables.read("ghg_cells"), *REPORTED_GROUPS).where(is_detail())
+    emissions = detail_cells(tables.read("ghg_cells"), *REPORTED_GROUPS)
     area = F.col("area_km2")
     return (
         occupied_areas(tables)

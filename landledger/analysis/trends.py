@@ -1,13 +1,17 @@
-"""Patterns over the years of a run: trends in production and spells of water stress."""
+"""Patterns over the years of a run: trends in production and prices, and spells of water stress."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landledger.functions.labels import capitalize
+from landledger.functions.numbers import percent
+from landledger.operators.aggregates import group_sum
 from landledger.operators.series import by_year, linear_trend, running_total
+from landledger.plans import money
 from landledger.plans.production import production_by_commodity
 from landledger.plans.water import peak_shares
 from landledger.sources.tables import Tables
-from landledger.vocabulary import WATER_LIMIT_PCT
+from landledger.vocabulary import CROP, RUN_YEAR, THOUSAND, WATER_LIMIT_PCT
 
 # A line through two points always fits, and says nothing about how well.
 MIN_TREND_YEARS = 3
@@ -26,6 +30,32 @@ def commodity_trends(spark: SparkSession, data_dir: str, years_ahead: int = 10)
     )
 
 
+def implied_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per tonne or kilolitre of each commodity, and its change since the run's first year.
+
+    Prices are an input of the scenario model that its outputs do not show. Recovering them explains
+    a run's revenue, and exposes money and quantity files that do not belong together.
+    """
+    tables = Tables(spark, data_dir)
+    body = money.delivered_body(money.of_kinds(tables.read("money_cells"), "revenue"))
+    product = F.when(F.col("money_type") == CROP, F.col("source")).otherwise(F.col("source_type"))
+    sales = money.money_fact(body, tables.lookup("land_uses")).withColumn(
+        "commodity", capitalize(product)
+    )
+    key = [*RUN_YEAR, "commodity"]
+    price = F.col("dollars_per_unit")
+    return (
+        group_sum(sales.dropna(subset="amount"), key, "amount")
+        .join(production_by_commodity(spark, data_dir).where(F.col("quantity_kt") > 0), key)
+        .select(
+            *key, (F.col("amount") / (F.col("quantity_kt") * THOUSAND)).alias("dollars_per_unit")
+        )
+        .withColumn(
+            "index_pct", percent(price, F.first(price).over(by_year("run_id", "commodity")))
+        )
+    )
+
+
 def water_breach_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken stretches of reported years in which a region is over its water limit."""
     region, year, share = ("run_id", "region_name"), F.col("model_year"), F.col("share_pct")

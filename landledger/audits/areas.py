@@ -46,7 +46,11 @@ def area_totals_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = yearly_crosstabs(Tables(spark, data_dir).read("crosstab_cells"), *columns)
     counted = F.when(F.col("label").isin(*CROSSTAB_TOTALS), 0.0).otherwise(fill_missing("area_km2"))
     gap = F.abs(F.col("land_use_km2") - F.col("irrigation_km2"))
-    status = F.when(gap.isNull(), "one_sided").when(gap <= MAP_TOLERANCE_KM2, "agree").otherwise("disagree")
+    status = (
+        F.when(gap.isNull(), "one_sided")
+        .when(gap <= MAP_TOLERANCE_KM2, "agree")
+        .otherwise("disagree")
+    )
     return (
         newest_margin(cells, AFTER)
         .withColumn("area_km2", counted)

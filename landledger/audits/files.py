@@ -1,6 +1,8 @@
 """Whether the files that reports need are there, readable and of a steady layout."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landledger.functions import paths
@@ -11,6 +13,7 @@ from landledger.sinks.quarantine import quarantine
 from landledger.sources.csv_files import broken, check_files
 from landledger.sources.families import FAMILIES, family_files
 from landledger.sources.run_files import RunFiles
+from landledger.sources.schemas import FEEDS
 from landledger.sources.tables import Tables
 from landledger.vocabulary import BASE_YEAR, RUN_YEAR, SECTOR_FILES, SINGLE_YEAR
 
@@ -20,8 +23,8 @@ STATE_INPUTS = ("revenue", "cost", "water", *SECTOR_FILES)
 CHANGE_INPUTS = ("quantity", "lumap", "lmmap", "switches")
 INPUTS = (*STATE_INPUTS, *CHANGE_INPUTS)
 
-# The other inputs may come tile by tile or per management.
 SINGLE_FILE_INPUTS = ("quantity", "lumap", "lmmap", "water")
+TILED_INPUTS = ("revenue", "cost", *SECTOR_FILES)
 
 
 def yearly_inputs(listing: DataFrame) -> DataFrame:
@@ -34,7 +37,9 @@ def yearly_inputs(listing: DataFrame) -> DataFrame:
 def is_needed(base_year: int = BASE_YEAR) -> Column:
     """Whether the reports of ``model_year`` need the input ``input_name``."""
     name = F.col("input_name")
-    return name.isin(*STATE_INPUTS) | (name.isin(*CHANGE_INPUTS) & (F.col("model_year") > base_year))
+    return name.isin(*STATE_INPUTS) | (
+        name.isin(*CHANGE_INPUTS) & (F.col("model_year") > base_year)
+    )
 
 
 def broken_file_quarantine(
@@ -62,6 +67,34 @@ def run_completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tile_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inputs of tiled runs that are there for some of the run's tiles, but not for all.
+
+    Tiles add up, so a lost one lowers a total without leaving any other trace.
+    """
+    tiled = (
+        yearly_inputs(RunFiles.open(spark, data_dir).listing)
+        .withColumn("tile", paths.tile("file_path"))
+        .where(F.col("input_name").isin(*TILED_INPUTS) & (F.col("tile") != ""))
+    )
+    present = tiled.groupBy(*RUN_YEAR, "input_name").agg(F.count_distinct("tile").alias("n_tiles"))
+    expected = tiled.groupBy("run_id").agg(F.count_distinct("tile").alias("run_tiles"))
+    return present.join(expected, "run_id").where(F.col("n_tiles") < F.col("run_tiles"))
+
+
+def year_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first and last year of each run in each feed, and whether the feed trails the others."""
+    tables = Tables(spark, data_dir)
+    feeds = [tables.read(name).select(*RUN_YEAR, F.lit(name).alias("feed")) for name in FEEDS]
+    run_end = F.max("last_year").over(Window.partitionBy("run_id"))
+    return (
+        reduce(DataFrame.union, feeds)
+        .groupBy("run_id", "feed")
+        .agg(F.min("model_year").alias("first_year"), F.max("model_year").alias("last_year"))
+        .withColumn("ends_early", F.col("last_year") < run_end)
+    )
+
+
 def header_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The emission columns that were ``added`` or ``removed`` since a file's previous year."""
     series, column = ["run_id", "base_name"], ["irrigation", "source_code"]

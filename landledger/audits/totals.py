@@ -28,7 +28,11 @@ def margin_mismatches(cells: DataFrame, measure: str) -> DataFrame:
         return F.struct(F.col(row).alias("row_no"), F.col(col).alias("col_no"))
 
     # A body cell counts toward three margin cells; a margin cell only states its own value.
-    totals = [margin_cell("row_no", "n_cols"), margin_cell("n_rows", "col_no"), margin_cell("n_rows", "n_cols")]
+    totals = [
+        margin_cell("row_no", "n_cols"),
+        margin_cell("n_rows", "col_no"),
+        margin_cell("n_rows", "n_cols"),
+    ]
     targets = F.when(in_body, F.array(*totals)).otherwise(F.array(margin_cell("row_no", "col_no")))
     is_margin = F.col("is_margin")
     return (
@@ -50,9 +54,13 @@ def matrix_margin_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
 
     def audit(origin: str, table: str, measure: str) -> DataFrame:
-        return margin_mismatches(tables.read(table), measure).select(F.lit(origin).alias("origin"), "*")
+        return margin_mismatches(tables.read(table), measure).select(
+            F.lit(origin).alias("origin"), "*"
+        )
 
-    return audit("money", "money_cells", "amount").union(audit("crosstab", "crosstab_cells", "area_km2"))
+    return audit("money", "money_cells", "amount").union(
+        audit("crosstab", "crosstab_cells", "area_km2")
+    )
 
 
 def ghg_stated_vs_detail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +76,9 @@ def ghg_stated_vs_detail(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(is_detail() & is_reported(), "kept")
         .when(is_detail(), "dropped")
     )
-    parts = describe_land(cells, "row_label", tables.lookup("land_uses"), "left").withColumn("part", part)
+    parts = describe_land(cells, "row_label", tables.lookup("land_uses"), "left").withColumn(
+        "part", part
+    )
     columns = {name: f"{name}_t" for name in ("stated", "kept", "dropped")}
     status = (
         F.when(F.isnull("stated_t"), "no_total")

@@ -54,6 +54,11 @@ def model_year(path: ColumnOrName) -> Column:
     return F.nullif(F.regexp_extract(path, YEAR_FOLDER, 1), F.lit("")).cast("int")
 
 
+def tile(path: ColumnOrName) -> Column:
+    """The folders between the year's folder and the file; empty for a run that is not tiled."""
+    return F.regexp_extract(path, rf"{YEAR_FOLDER}[^/]*/(.*)/", 2)
+
+
 def year_type(path: ColumnOrName) -> Column:
     is_comparison = as_column(path).contains(COMPARISON_FOLDER)
     return F.when(is_comparison, BEGIN_END_YEAR).otherwise(SINGLE_YEAR)

@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landledger.operators.exports import newest_first
-from landledger.operators.ranking import first_per_group
-from landledger.operators.repeats import drop_repeats
+from landledger.operators.exports import newest_files
 from landledger.plans.emission_totals import with_cumulative, yearly_net
 from landledger.sources import scans
 from landledger.sources.csv_files import check_files
@@ -14,6 +12,9 @@ from landledger.storage.keyed_table import KeyedTable
 from landledger.storage.scratch import checkpoint
 from landledger.vocabulary import RUN_YEAR
 
+# Up to this many changed runs are sent to the files, so that no file text has to be shuffled.
+MAX_BROADCAST_RUNS = 1_000_000
+
 
 def refresh_net_emissions(files: RunFiles, output: str) -> DataFrame:
     """Rebuild the net-emission report of the runs whose files have changed; return all of it.
@@ -30,14 +31,18 @@ def refresh_net_emissions(files: RunFiles, output: str) -> DataFrame:
     changed = files.listing.groupBy("run_id").agg(
         F.count("*").alias("n_files"), F.max("written_at").alias("latest_file_at")
     )
+    runs = None
     if progress.exists():
         changed = checkpoint(changed.join(progress.read(), changed.columns, "left_anti"))
-        if changed.isEmpty():
+        n_changed = changed.count()
+        if n_changed == 0:
             return report.read()
-        files = files.of_runs(changed)
+        runs = changed.select("run_id")
+        if n_changed <= MAX_BROADCAST_RUNS:
+            runs = F.broadcast(runs)
 
     load_no = (progress.note("load_no") or 0) + 1
-    nets = with_cumulative(yearly_net(scans.ghg_cells(check_files(files.read(["ghg"])))))
+    nets = with_cumulative(yearly_net(scans.ghg_cells(check_files(files.read(["ghg"], runs)))))
     report.replace(nets.withColumn("load_no", F.lit(load_no)), covering=changed)
     progress.replace(changed, load_no=load_no)
     return report.read()
@@ -55,6 +60,9 @@ def merge_quantity_exports(delivery: DataFrame, output: str) -> DataFrame:
     if table.exists():
         years = lines.select(*RUN_YEAR).distinct()
         lines = lines.unionByName(table.read().join(years, list(RUN_YEAR), "left_semi"))
-    once = drop_repeats(lines, *RUN_YEAR, "written_at", "commodity", "prod_target")
-    table.replace(first_per_group(once, RUN_YEAR, newest_first(), with_ties=True).select(*columns))
+    table.replace(
+        lines.join(newest_files(lines, RUN_YEAR), "file_id", "left_semi")
+        .distinct()
+        .select(*columns)
+    )
     return table.read()

@@ -65,8 +65,12 @@ def build_all(
 
     steps = {}
     if is_pending("catalog"):
-        steps["catalog"] = partial(publish_table, catalog(files.listing), f"{output}/catalog", **notes)
-    if subjects := [kind(lookups, base_year) for kind in SUBJECTS.values() if is_pending(kind.name)]:
+        steps["catalog"] = partial(
+            publish_table, catalog(files.listing), f"{output}/catalog", **notes
+        )
+    if subjects := [
+        kind(lookups, base_year) for kind in SUBJECTS.values() if is_pending(kind.name)
+    ]:
         steps["subjects"] = partial(_publish_subjects, subjects, files, output, notes)
     run_together(spark, steps)
 
@@ -170,7 +174,9 @@ def _publish_subjects(
 ) -> None:
     with _checked_files(files, subjects) as checked:
         steps = {
-            subject.name: partial(publish_subject, subject, checked, f"{output}/{subject.name}", **notes)
+            subject.name: partial(
+                publish_subject, subject, checked, f"{output}/{subject.name}", **notes
+            )
             for subject in subjects
         }
         run_together(checked.sparkSession, steps)
@@ -187,6 +193,8 @@ def _checked_files(
 def _fingerprint(files: RunFiles, lookups: Lookups) -> str:
     """Changes when a file is added, removed or rewritten, or a lookup is edited."""
     stamps = files.listing.select("file_id", "run_id", "file_path", "written_at", "size_bytes")
-    hashes = [rows.select(F.xxhash64("*").alias("hash")) for rows in (stamps, *vars(lookups).values())]
+    hashes = [
+        rows.select(F.xxhash64("*").alias("hash")) for rows in (stamps, *vars(lookups).values())
+    ]
     count, digest = reduce(DataFrame.union, hashes).agg(F.count("*"), F.bit_xor("hash")).first()
     return f"{count}:{digest}"

@@ -100,7 +100,9 @@ class Money(Subject):
         return {"money": money.money_fact(body, self.lookups.land_uses)}
 
     def results(self, facts: Frames) -> DataFrame:
-        breakdowns = money.breakdown_report(facts["money"]).withColumnRenamed("money_kind", "report")
+        breakdowns = money.breakdown_report(facts["money"]).withColumnRenamed(
+            "money_kind", "report"
+        )
         profit = (
             money.profit_report(facts["money"])
             .withColumnsRenamed(self.PROFIT_MEMBERS)
@@ -111,12 +113,16 @@ class Money(Subject):
 
     def documents(self, facts: Frames, results: DataFrame) -> DataFrame:
         member, is_profit = F.col("member"), F.col("report") == "profit"
-        by_dimension = report_path(F.format_string("production_%s_by_%s.csv", "report", "dimension"))
+        by_dimension = report_path(
+            F.format_string("production_%s_by_%s.csv", "report", "dimension")
+        )
         cells = [wide_csv.cells(results.where(~is_profit), by_dimension, member, "billions")]
 
         profit, path = results.where(is_profit), report_path("production_profit.csv")
         members = list(self.PROFIT_MEMBERS.values())
-        title, rank = F.concat(member, F.lit(" (billion)")), F.array_position(F.lit(members), member)
+        title, rank = F.concat(member, F.lit(" (billion)")), F.array_position(
+            F.lit(members), member
+        )
         cells.append(wide_csv.cells(profit, path, title, "billions", rank))
         years = profit.where(member == members[0])
         for rank, (title, label) in enumerate(money.LEGEND.items(), start=len(members) + 1):
@@ -161,7 +167,7 @@ class Area(Subject):
         }
         keys = ["file_id", "side", *RUN_YEAR, "area_km2"]
         members = [rows.unpivot(keys, name, "report", "member") for name, rows in reports.items()]
-        return area.area_report(_union(*members), "report", "member")
+        return area.area_report(_union(*members).dropna(subset="member"), "report", "member")
 
 
 class Transition(Subject):
@@ -210,12 +216,10 @@ class Emissions(Subject):
 
     def facts(self, checked: DataFrame) -> Frames:
         cells = scans.ghg_cells(checked)
-        kept = emission_detail.classify(
-            emission_detail.in_sectors(cells, *self.DIMENSIONS), self.lookups.land_uses
-        )
-        detail = emission_detail.name_sources(kept, self.lookups.ghg_sources).select(
-            *("file_id", "row_no", "col_no", *RUN_YEAR, "sector", *emission_detail.LAND),
-            *("irrigation", "source", "tonnes"),
+        detail = emission_detail.detail_fact(
+            emission_detail.detail_cells(cells, *self.DIMENSIONS),
+            self.lookups.land_uses,
+            self.lookups.ghg_sources,
         )
         return {"ghg_totals": emission_totals.totals_fact(cells), "ghg_detail": detail}
 
@@ -236,7 +240,9 @@ class Emissions(Subject):
 
     def documents(self, facts: Frames, results: DataFrame) -> DataFrame:
         is_stated = F.col("dimension") == "stated"
-        by_dimension = F.format_string("%s_by_%s.csv", recode("sector", self.FILE_STEMS), "dimension")
+        by_dimension = F.format_string(
+            "%s_by_%s.csv", recode("sector", self.FILE_STEMS), "dimension"
+        )
         by_sector = report_path("GHG_by_sector.csv")
         nets = emission_totals.net_report(facts["ghg_totals"])
         net_series = emission_totals.with_cumulative(nets).unpivot(

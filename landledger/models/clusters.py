@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +15,7 @@ from landledger.operators.exports import AFTER, newest_first
 from landledger.operators.lookups import describe_land
 from landledger.plans.area import yearly_crosstabs
 from landledger.sources.tables import Tables
-from landledger.storage.editions import Editions
+from landledger.storage.editions import publish_table
 from landledger.storage.scratch import checkpoint, new_folder
 from landledger.vocabulary import CROP, LAND_USE_CROSSTAB, LIVESTOCK, PLANTINGS, UNALLOCATED
 
@@ -35,25 +35,24 @@ def final_land_mix(crosstab_cells: DataFrame, land_uses: DataFrame) -> DataFrame
     """Each run's share of land in the four land groups at the end of its last year."""
     cells = yearly_crosstabs(crosstab_cells, LAND_USE_CROSSTAB)
     closing = matrix.margin(cells, AFTER, ["run_id"], [F.desc("model_year"), *newest_first()])
-    shares = side_by_side("land_group", SHARES, "area_km2", lambda area: total(area) / F.sum("area_km2"))
+    shares = side_by_side(
+        "land_group", SHARES, "area_km2", lambda area: total(area) / F.sum("area_km2")
+    )
     occupied = describe_land(closing.where(F.col("area_km2") > 0), "label", land_uses)
     return occupied.groupBy("run_id").agg(*shares)
 
 
 def cluster(mixes: DataFrame, output: str, n_clusters: int = 4) -> DataFrame:
-    """Add each run's ``cluster``, and publish the model with the ``centres`` in its notes."""
+    """Add each run's ``cluster``, and publish the table of cluster centres in ``output``."""
     points = checkpoint(mixes.withColumn("features", feature_vector(*SHARES.values())))
-    if points.isEmpty():
-        return mixes.withColumn("cluster", F.lit(0))
-
-    means = KMeans(k=n_clusters, maxIter=MAX_ITERATIONS, predictionCol="cluster")
-    fits = {f"seed {seed}": partial(means.fit, points, {means.seed: seed}) for seed in SEEDS}
-    models = run_together(mixes.sparkSession, fits).values()
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    centres = [dict(zip(SHARES.values(), centre, strict=True)) for centre in best.clusterCenters()]
-    with Editions(mixes.sparkSession, output).publishing(centres=centres) as edition:
-        best.save(f"{edition.folder}/model")
-    return best.transform(points).drop("features")
+    # Spark's k-means fails unless it has two different points to work with.
+    if len(points.select("features").distinct().take(2)) < 2:
+        labelled = points.withColumn("cluster", F.lit(0))
+    else:
+        labelled = _tightest_fit(points, n_clusters).transform(points)
+    centre = [F.avg(share).alias(share) for share in SHARES.values()]
+    publish_table(labelled.groupBy("cluster").agg(F.count("*").alias("n_runs"), *centre), output)
+    return labelled.drop("features")
 
 
 def scenario_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -61,3 +60,10 @@ def scenario_clusters(spark: SparkSession, data_dir: str, output: str | None = N
     tables = Tables(spark, data_dir)
     mixes = final_land_mix(tables.read("crosstab_cells"), tables.lookup("land_uses"))
     return cluster(mixes, output or new_folder(spark, "clusters"))
+
+
+def _tightest_fit(points: DataFrame, n_clusters: int) -> KMeansModel:
+    means = KMeans(k=n_clusters, maxIter=MAX_ITERATIONS, predictionCol="cluster")
+    fits = {f"seed {seed}": partial(means.fit, points, {means.seed: seed}) for seed in SEEDS}
+    models = run_together(points.sparkSession, fits).values()
+    return min(models, key=lambda model: model.summary.trainingCost)

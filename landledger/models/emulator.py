@@ -35,7 +35,12 @@ def emulate(runs: DataFrame, nets: DataFrame, output: str) -> DataFrame:
     examples = checkpoint(
         runs.dropna(subset=["ghg_target_mt", "carbon_price"])
         .join(nets, "run_id", "left")
-        .select("run_id", role.alias("split"), F.col("net_mt").alias("actual_mt"), features().alias("features"))
+        .select(
+            "run_id",
+            role.alias("split"),
+            F.col("net_mt").alias("actual_mt"),
+            features().alias("features"),
+        )
     )
     training = examples.where(F.col("split") == TRAIN)
     if training.isEmpty():

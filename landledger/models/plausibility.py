@@ -106,17 +106,25 @@ def yearly_series(tables: Tables) -> DataFrame:
         named(emissions, recode("sector", EMISSION_SERIES), F.sum("tonnes")),
         named(peak_shares(tables.read("water_rows")), F.lit(WATER_SERIES), F.avg("share_pct")),
     ]
-    return reduce(DataFrame.union, parts).where(F.col("series").isin(*SERIES)).dropna(subset="value")
+    return (
+        reduce(DataFrame.union, parts).where(F.col("series").isin(*SERIES)).dropna(subset="value")
+    )
 
 
 def relative_years(series: DataFrame) -> DataFrame:
-    """Per run and year, arrays in the order of ``SERIES``: typical ``levels`` and ``relative`` values.
+    """Per run and year, typical ``levels`` and ``relative`` values in the order of ``SERIES``.
 
-    A series with a single year has no course to judge, and is left out.
+    A level is taken at the middle of the run, along the series' trend. A plain median would shift
+    whenever one series lacks years that the others have. A series with a single year has no trend
+    and is left out.
     """
-    own = Window.partitionBy("run_id", "series")
-    level = F.nullif(F.percentile(F.abs("value"), 0.5).over(own), F.lit(0.0))
-    levelled = series.withColumn("level", F.when(F.count("*").over(own) > 1, level))
+    run, own, year = Window.partitionBy("run_id"), Window.partitionBy("run_id", "series"), F.col(
+        "model_year"
+    )
+    middle = (F.min(year).over(run) + F.max(year).over(run)) / 2
+    at_middle = F.col("value") - F.regr_slope("value", year).over(own) * (year - middle)
+    level = F.nullif(F.abs(F.percentile("at_middle", 0.5).over(own)), F.lit(0.0))
+    levelled = series.withColumn("at_middle", at_middle).withColumn("level", level)
 
     def in_order(value: Column) -> Column:
         return F.array(*[F.max(F.when(F.col("series") == name, value)) for name in SERIES])
@@ -133,16 +141,22 @@ def relative_years(series: DataFrame) -> DataFrame:
 
 def learn_normality(years: DataFrame) -> Normality:
     """Two aggregates over all years: robust centres and spreads, then the covariance of the core."""
-    deciles = [F.percentile_approx(F.get("relative", at), [0.1, 0.5, 0.9]) for at in range(len(SERIES))]
+    deciles = [
+        F.percentile_approx(F.get("relative", at), [0.1, 0.5, 0.9]) for at in range(len(SERIES))
+    ]
     found = [values or (0.0, 0.0, 0.0) for values in years.agg(*deciles).first()]
     centres = [median for _, median, _ in found]
     spreads = [max((high - low) / DECILE_RANGE, MIN_SPREAD) for low, _, high in found]
 
-    in_range = F.transform(_scores(centres, spreads), lambda z: F.when(F.abs(z) <= TRAINING_RANGE, z))
+    in_range = F.transform(
+        _scores(centres, spreads), lambda z: F.when(F.abs(z) <= TRAINING_RANGE, z)
+    )
     pairs = list(combinations_with_replacement(range(len(SERIES)), 2))
     products = [F.avg(F.get("core", i) * F.get("core", j)) for i, j in pairs]
     moments = np.eye(len(SERIES))
-    for (i, j), moment in zip(pairs, years.select(in_range.alias("core")).agg(*products).first(), strict=True):
+    for (i, j), moment in zip(
+        pairs, years.select(in_range.alias("core")).agg(*products).first(), strict=True
+    ):
         if moment is not None:
             moments[i, j] = moments[j, i] = moment
 
@@ -156,7 +170,9 @@ def score_runs(years: DataFrame, normality: Normality) -> DataFrame:
     """Each run's largest departure as ``score``, with its year, series, observed and expected value."""
     # 1,024 rows whatever the data: one for each series in each subset of the eight.
     expectations = F.broadcast(years.sparkSession.createDataFrame(normality.expectations()))
-    pattern = sum(F.isnotnull(F.get("relative", at)).cast("long") * 2**at for at in range(len(SERIES)))
+    pattern = sum(
+        F.isnotnull(F.get("relative", at)).cast("long") * 2**at for at in range(len(SERIES))
+    )
     scores = F.transform(_scores(normality.centres, normality.spreads), fill_missing)
     residual = sum(F.get("weights", at) * F.get("scores", at) for at in range(len(SERIES)))
 
@@ -179,7 +195,9 @@ def score_runs(years: DataFrame, normality: Normality) -> DataFrame:
     )
 
 
-def flag_runs(runs: DataFrame, series: DataFrame, output: str, threshold: float = FLAG_SCORE) -> DataFrame:
+def flag_runs(
+    runs: DataFrame, series: DataFrame, output: str, threshold: float = FLAG_SCORE
+) -> DataFrame:
     """Publish a verdict for every run, with what was learned in the edition's notes.
 
     ``flagged`` is null for a run that has too few years to be judged.

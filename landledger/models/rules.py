@@ -13,10 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landledger.analysis.scenarios import final_outcomes
 from landledger.models.training import TEST, TRAIN, split
+from landledger.plans.emission_totals import complete_net
 from landledger.sources.tables import Tables
 from landledger.storage.scratch import checkpoint
+from landledger.vocabulary import HORIZON_YEAR, WATER_LIMIT_PCT
 
 CHOICE_SETTINGS = ("study", "limit_mode", "objective")
 NUMBER_SETTINGS = ("carbon_price", "ghg_target_mt", "resolution")
@@ -58,7 +59,9 @@ def candidate_conditions(training: DataFrame) -> tuple[list[Condition], float]:
         .count()
         .where(F.col("choice").isNotNull() & (F.col("count") >= min_runs))
     )
-    conditions = [Condition(setting, "=", choice) for setting, choice, _ in sorted(choices.collect())]
+    conditions = [
+        Condition(setting, "=", choice) for setting, choice, _ in sorted(choices.collect())
+    ]
     for setting, values in zip(NUMBER_SETTINGS, cuts, strict=True):
         readable = sorted({float(f"{value:.2g}") for value in values or ()})
         conditions += [Condition(setting, side, cut) for cut in readable for side in (">=", "<")]
@@ -70,7 +73,9 @@ def discover_rules(runs: DataFrame, max_rules: int = 3, max_conditions: int = 4)
 
     A run counts for the first rule that it meets. The last row, ``otherwise``, has the other runs.
     """
-    runs = checkpoint(runs.select(*CHOICE_SETTINGS, *NUMBER_SETTINGS, "success", split().alias("split")))
+    runs = checkpoint(
+        runs.select(*CHOICE_SETTINGS, *NUMBER_SETTINGS, "success", split().alias("split"))
+    )
     is_training = F.col("split") == TRAIN
     conditions, min_runs = candidate_conditions(runs.where(is_training))
     met = F.array_compact(F.array(*[F.when(c.holds(), at) for at, c in enumerate(conditions)]))
@@ -86,7 +91,9 @@ def discover_rules(runs: DataFrame, max_rules: int = 3, max_conditions: int = 4)
         uncovered = uncovered.where(~_meets(rule))
 
     texts = [_describe([conditions[at] for at in rule]) for rule in rules] + ["otherwise"]
-    rule_no = F.coalesce(*[F.when(_meets(rule), no) for no, rule in enumerate([*rules, []], start=1)])
+    rule_no = F.coalesce(
+        *[F.when(_meets(rule), no) for no, rule in enumerate([*rules, []], start=1)]
+    )
     return groups.groupBy(rule_no.alias("rule_no")).agg(*_measures(TRAIN), *_measures(TEST)).select(
         "rule_no",
         F.element_at(F.lit(texts), F.col("rule_no")).alias("rule"),
@@ -94,16 +101,26 @@ def discover_rules(runs: DataFrame, max_rules: int = 3, max_conditions: int = 4)
     )
 
 
-def scenario_rule_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The settings under which runs end on their emission target with no region over its limit."""
+def scenario_rule_discovery(
+    spark: SparkSession, data_dir: str, year: int = HORIZON_YEAR
+) -> DataFrame:
+    """The settings under which runs end on their emission target with no region over its limit.
+
+    Runs that stopped early, or lack a sector or water figures for that year, prove nothing either
+    way and are left out.
+    """
     tables = Tables(spark, data_dir)
-    water_rows = tables.read("water_rows")
-    outcomes = final_outcomes(tables.read("scenario_runs"), tables.read("ghg_cells"), water_rows)
-    # Without water figures for its last year, a run has not shown that it stays within the limits.
-    measured = water_rows.dropna(subset="share_pct").select("run_id", F.col("model_year").alias("last_year"))
-    judged = outcomes.dropna(subset="target_met").join(measured.distinct(), measured.columns, "left_semi")
-    success = F.col("target_met") & (F.col("regions_over_limit") == 0)
-    return discover_rules(judged.withColumn("success", success))
+    water = (
+        tables.read("water_rows")
+        .where(F.col("model_year") == year)
+        .dropna(subset=["region_name", "share_pct"])
+        .groupBy("run_id")
+        .agg(F.max("share_pct").alias("peak_pct"))
+    )
+    nets = complete_net(tables.read("ghg_cells"), year)
+    runs = tables.read("scenario_runs").join(nets, "run_id").join(water, "run_id")
+    success = (F.col("net_mt") <= F.col("ghg_target_mt")) & (F.col("peak_pct") <= WATER_LIMIT_PCT)
+    return discover_rules(runs.withColumn("success", success))
 
 
 def _grow(groups: DataFrame, min_runs: float, max_conditions: int) -> list[int]:
@@ -114,7 +131,9 @@ def _grow(groups: DataFrame, min_runs: float, max_conditions: int) -> list[int]:
         options = F.explode(F.array_append("met", F.lit(None))).alias("condition")
         covered = groups.where(_meets(rule)).select(options, "runs", "successes")
         totals = covered.groupBy("condition").agg(F.sum("runs"), F.sum("successes")).collect()
-        counts = {condition: (runs, successes) for condition, runs, successes in totals if successes}
+        counts = {
+            condition: (runs, successes) for condition, runs, successes in totals if successes
+        }
         gains = {
             condition: successes * math.log2(successes / runs * counts[None][0] / counts[None][1])
             for condition, (runs, successes) in counts.items()

@@ -52,7 +52,9 @@ def with_features(
             "*",
             pair,
             (F.count("*").over(own_run) if in_history else F.lit(0)).alias("own_rows"),
-            (F.count_if("breached").over(own_run) if in_history else F.lit(0)).alias("own_breaches"),
+            (F.count_if("breached").over(own_run) if in_history else F.lit(0)).alias(
+                "own_breaches"
+            ),
         )
         .join(history.select(pair, "rows", "breaches"), "pair", "left")
         .join(regions, "region_name", "left")
@@ -105,7 +107,9 @@ def classify_breaches(runs: DataFrame, water_rows: DataFrame, output: str) -> Da
             .select(*columns, vector_to_array("probability")[1].alias("probability"))
         )
         brier = F.avg((F.col("probability") - label) ** 2)
-        edition.notes["test_brier_score"] = scored.where(F.col("split") == TEST).agg(brier).first()[0]
+        edition.notes["test_brier_score"] = (
+            scored.where(F.col("split") == TEST).agg(brier).first()[0]
+        )
     log.info("Water risk model in %s: %s", edition.folder, edition.notes)
     return scored
 

@@ -38,7 +38,7 @@ def breakdown(
 
 def side_by_side(
     member: str,
-    columns: Mapping[str, str],
+    columns: Mapping[str, str] | Mapping[int, str],
     measure: str,
     aggregate: Callable[[Column], Column] = F.sum,
     others: str | None = None,

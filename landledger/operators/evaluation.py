@@ -1,4 +1,4 @@
-"""Control over where and how often Spark evaluates expensive expressions."""
+"""Control over how often Spark evaluates expensive expressions."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +12,3 @@ def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
     """
     values = F.struct(*[column.alias(name) for name, column in columns.items()])
     return frame.select("*", F.inline(F.array(values)))
-
-
-def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
-    """Spread a scan of very few splits ahead of heavy per-row work. Larger scans are unchanged."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
-        return scan
-    return scan.repartition(cores, key)

@@ -26,6 +26,12 @@ def first_files(rows: DataFrame, per: Sequence[str], order: Sequence[str]) -> Da
     return first_per_group(files, per, order).select("run_id", "file_id")
 
 
+def newest_files(rows: DataFrame, per: Sequence[str]) -> DataFrame:
+    """Each group with the ``file_id`` of its newest export, from files or their rows."""
+    files = rows.select(*per, "written_at", "file_id").distinct()
+    return first_per_group(files, per, newest_first()).drop("written_at")
+
+
 def flag_first_file(rows: DataFrame, per: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``is_first``: whether the row belongs to the first file of its group."""
     firsts = first_files(rows, per, order).withColumn("is_first", F.lit(True))

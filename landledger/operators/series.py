@@ -19,13 +19,6 @@ def running_total(value: Column | str, *series: str) -> Column:
     return F.sum(value).over(by_year(*series).rowsBetween(Window.unboundedPreceding, 0))
 
 
-def year_bounds(rows: DataFrame) -> DataFrame:
-    """``first_year`` and ``last_year`` of each run."""
-    return rows.groupBy("run_id").agg(
-        F.min("model_year").alias("first_year"), F.max("model_year").alias("last_year")
-    )
-
-
 def endpoint_years(rows: DataFrame, with_first: bool = True) -> DataFrame:
     """The rows of each run's last year and, unless told otherwise, of its first."""
     run, year = Window.partitionBy("run_id"), F.col("model_year")

@@ -61,6 +61,11 @@ def margin_fact(margins: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
     )
 
 
+def delivered_fact(crosstab_cells: DataFrame, *base_names: str) -> DataFrame:
+    """The margin fact of the named crosstabs, straight from the feed."""
+    return margin_fact(delivered_margins(yearly_crosstabs(crosstab_cells, *base_names)))
+
+
 def land_use_areas(fact: DataFrame, land_uses: DataFrame) -> DataFrame:
     """The land-use margins with ``land_use``, the reported name. Unlisted labels are dropped."""
     return describe_land(fact.where(F.col("base_name") == LAND_USE_CROSSTAB), "label", land_uses)
@@ -86,15 +91,35 @@ def area_report(areas: DataFrame, *member: str) -> DataFrame:
 
 def yearly_land_use(crosstab_cells: DataFrame, land_uses: DataFrame) -> DataFrame:
     """The area report by land use, straight from the feed."""
-    fact = margin_fact(delivered_margins(yearly_crosstabs(crosstab_cells, LAND_USE_CROSSTAB)))
+    fact = delivered_fact(crosstab_cells, LAND_USE_CROSSTAB)
     return area_report(land_use_areas(fact, land_uses), "land_use")
 
 
 def fact_area_margins(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the area fact of both crosstabs into ``output``, replacing the runs delivered."""
     cells = Tables(spark, data_dir).read("crosstab_cells")
-    margins = delivered_margins(yearly_crosstabs(cells, LAND_USE_CROSSTAB, IRRIGATION_CROSSTAB))
-    return load_runs(margin_fact(margins), cells, output)
+    return load_runs(delivered_fact(cells, LAND_USE_CROSSTAB, IRRIGATION_CROSSTAB), cells, output)
+
+
+def fact_area_land_use(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the area of each reported land use in each margin, replacing the runs delivered."""
+    tables = Tables(spark, data_dir)
+    cells = tables.read("crosstab_cells")
+    areas = land_use_areas(delivered_fact(cells, LAND_USE_CROSSTAB), tables.lookup("land_uses"))
+    fact = areas.groupBy("file_id", "side", *RUN_YEAR, "land_use").agg(
+        F.sum("area_km2").alias("area_km2")
+    )
+    return load_runs(fact, cells, output)
+
+
+def fact_area_irrigation(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Load the dry and the irrigated area of each margin, replacing the runs delivered."""
+    cells = Tables(spark, data_dir).read("crosstab_cells")
+    areas = irrigation_areas(delivered_fact(cells, IRRIGATION_CROSSTAB))
+    fact = areas.select("file_id", "side", "label_no", *RUN_YEAR, "irrigation", "area_km2")
+    return load_runs(fact, cells, output)
 
 
 def area_by_land_use(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -110,10 +135,9 @@ def area_by_land_use(spark: SparkSession, data_dir: str, output: str | None = No
 
 def area_by_irrigation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dry and irrigated area per run and year. An area stated twice is a conflict, and null."""
-    cells = yearly_crosstabs(Tables(spark, data_dir).read("crosstab_cells"), IRRIGATION_CROSSTAB)
     columns = {code: f"{name.lower()}_km2" for code, name in IRRIGATION_NAMES.items()}
     return (
-        margin_fact(delivered_margins(cells))
+        delivered_fact(Tables(spark, data_dir).read("crosstab_cells"), IRRIGATION_CROSSTAB)
         .where(F.col("label").isin(*columns))
         .groupBy(*RUN_YEAR, "label")
         .agg(sole("area_km2").alias("area_km2"), (F.count("*") > 1).alias("conflict"))

@@ -11,7 +11,7 @@ from landledger.functions.labels import collapse_equal, qualify
 from landledger.functions.numbers import fill_missing
 from landledger.operators.aggregates import group_sum, nest_series, side_by_side
 from landledger.operators.lookups import allocate_weighted, describe_land, recode_lookup
-from landledger.operators.repeats import drop_repeats, sum_once
+from landledger.operators.repeats import POSITION, drop_repeats, sum_once
 from landledger.operators.series import endpoint_years
 from landledger.sinks import nested_json
 from landledger.sinks.fact_tables import load_runs
@@ -39,6 +39,7 @@ REPORTED_GROUPS = {
 }
 
 LAND = ("land_use", "land_group", "land_category")
+DETAIL_COLUMNS = (*RUN_YEAR, "sector", *LAND, "irrigation", "source", "tonnes")
 NESTED_FILE = "GHG_last_year_by_source.json"
 
 
@@ -62,15 +63,21 @@ def is_detail() -> Column:
 def is_reported() -> Column:
     """Whether a cell's ``land_group`` is one that its ``sector`` reports; null if it has none."""
     sector, group = F.col("sector"), F.col("land_group")
-    return F.coalesce(*[F.when(sector == name, group.isin(*groups)) for name, groups in REPORTED_GROUPS.items()])
+    return F.coalesce(
+        *[F.when(sector == name, group.isin(*groups)) for name, groups in REPORTED_GROUPS.items()]
+    )
+
+
+def detail_cells(ghg_cells: DataFrame, *sectors: str) -> DataFrame:
+    return in_sectors(ghg_cells, *sectors).where(is_detail())
 
 
-def classify(cells: DataFrame, land_uses: DataFrame) -> DataFrame:
+def classify(detail: DataFrame, land_uses: DataFrame) -> DataFrame:
     """The detail cells that reports keep, with their land use described.
 
     Unallocated land and unlisted labels are left out.
     """
-    return describe_land(cells.where(is_detail()), "row_label", land_uses).where(is_reported())
+    return describe_land(detail, "row_label", land_uses).where(is_reported())
 
 
 def land_class() -> Column:
@@ -83,6 +90,11 @@ def name_sources(rows: DataFrame, ghg_sources: DataFrame) -> DataFrame:
     return recode_lookup(rows, ghg_sources, "source_code", "source_name", into="source")
 
 
+def detail_fact(detail: DataFrame, land_uses: DataFrame, ghg_sources: DataFrame) -> DataFrame:
+    """One row per reported cell, with its land use described and its source named."""
+    return name_sources(classify(detail, land_uses), ghg_sources).select(*POSITION, *DETAIL_COLUMNS)
+
+
 def split_into_gases(rows: DataFrame, gas_weights: DataFrame) -> DataFrame:
     """One row per ``gas`` of each row's source, with that gas's part of the tonnes."""
     weights = gas_weights.withColumnRenamed("source_name", "source")
@@ -107,21 +119,22 @@ def last_year_series(detail: DataFrame) -> DataFrame:
     return nest_series(last.dropna(subset="source"), ["run_id", "source"], "land_use", "mt")
 
 
+def fact_ghg_classified(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Load the reported emission cells, not yet split into gases, replacing the runs delivered."""
+    tables = Tables(spark, data_dir)
+    return load_runs(_delivered_fact(tables, *REPORTED_GROUPS), tables.read("ghg_cells"), output)
+
+
 def fact_ghg(
     spark: SparkSession, data_dir: str, output: str | None = None, sector: str | None = None
 ) -> DataFrame:
     """Load the emission fact, a row per cell and gas, into ``output``, replacing runs delivered."""
-    tables = Tables(spark, data_dir)
-    cells = tables.read("ghg_cells")
-    sectors = REPORTED_GROUPS if sector is None else [sector]
-    columns = ("sector", "row_label", "col_group", "irrigation", "source_code", "tonnes")
-    once = drop_repeats(in_sectors(cells, *sectors), *RUN_YEAR, *columns)
-    named = name_sources(classify(once, tables.lookup("land_uses")), tables.lookup("ghg_sources"))
-    fact = split_into_gases(named, tables.lookup("gas_weights")).select(
-        *("file_id", "row_no", "col_no", "gas", *RUN_YEAR, "sector", *LAND),
-        *("irrigation", "source", "tonnes"),
-    )
-    return load_runs(fact, cells, output)
+    tables, sectors = Tables(spark, data_dir), list(REPORTED_GROUPS) if sector is None else [sector]
+    gases = split_into_gases(_delivered_fact(tables, *sectors), tables.lookup("gas_weights"))
+    fact = gases.select(*POSITION, "gas", *DETAIL_COLUMNS)
+    return load_runs(fact, tables.read("ghg_cells"), output, sector=sectors)
 
 
 def ghg_by_land_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,12 +196,20 @@ def abatement_by_irrigation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sector_tonnes(tables: Tables, sector: str, *by: str) -> DataFrame:
     """The reported ``tonnes`` of one sector of the feed per run, year and the given columns."""
-    cells = classify(in_sectors(tables.read("ghg_cells"), sector), tables.lookup("land_uses"))
+    cells = classify(detail_cells(tables.read("ghg_cells"), sector), tables.lookup("land_uses"))
     if "source" in by:
         cells = name_sources(cells, tables.lookup("ghg_sources"))
     return sum_once(cells.withColumn("land_class", land_class()), [*RUN_YEAR, *by], "tonnes")
 
 
+def _delivered_fact(tables: Tables, *sectors: str) -> DataFrame:
+    cells = detail_cells(tables.read("ghg_cells"), *sectors)
+    once = drop_repeats(
+        cells, *RUN_YEAR, "sector", "row_label", "irrigation", "source_code", "tonnes"
+    )
+    return detail_fact(once, tables.lookup("land_uses"), tables.lookup("ghg_sources"))
+
+
 def _by_column(tables: Tables, sector: str, column: str) -> DataFrame:
     return megatonnes(sector_tonnes(tables, sector, column), column)
 
@@ -200,6 +221,10 @@ def _by_gas(tables: Tables, sector: str) -> DataFrame:
 
 
 def _by_irrigation(tables: Tables, sector: str) -> DataFrame:
-    columns = side_by_side("irrigation", {"dry": "dry_mt", "irr": "irr_mt"}, "mt", others="other_mt")
+    columns = side_by_side(
+        "irrigation", {"dry": "dry_mt", "irr": "irr_mt"}, "mt", others="other_mt"
+    )
     tonnes = sector_tonnes(tables, sector, "irrigation")
-    return tonnes.withColumn("mt", fill_missing("tonnes") / MILLION).groupBy(*RUN_YEAR).agg(*columns)
+    return (
+        tonnes.withColumn("mt", fill_missing("tonnes") / MILLION).groupBy(*RUN_YEAR).agg(*columns)
+    )

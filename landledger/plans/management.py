@@ -42,8 +42,12 @@ def unmatched_labels(lines: DataFrame) -> DataFrame:
 
 def management_fact(lines: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
     """One row per line and side, with the base year added. Livestock is not rolled up."""
-    sides = prepend_base_year(split_labels(lines), "area_prior", "area_after", "area_km2", base_year)
-    return sides.select("file_id", "row_no", "side", *RUN_YEAR, "land_use", "management", "area_km2")
+    sides = prepend_base_year(
+        split_labels(lines), "area_prior", "area_after", "area_km2", base_year
+    )
+    return sides.select(
+        "file_id", "row_no", "side", *RUN_YEAR, "land_use", "management", "area_km2"
+    )
 
 
 def fact_area_management(

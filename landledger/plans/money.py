@@ -19,10 +19,11 @@ DIMENSIONS = ("irrigation", "source", "source_type", "type", "crop_lvstk")
 LEGEND = {"rev_color": "Revenue", "cost_color": "Cost"}
 
 
-def of_kind(cells: DataFrame, kind: str) -> DataFrame:
-    if kind not in MONEY_KINDS:
-        raise ValueError(f"Unknown kind of money {kind!r}; choose from {list(MONEY_KINDS)}")
-    return cells.where(F.col("money_kind") == kind)
+def of_kinds(cells: DataFrame, *kinds: str) -> DataFrame:
+    """The cells of revenue, of cost, or of both."""
+    if unknown := [kind for kind in kinds if kind not in MONEY_KINDS]:
+        raise ValueError(f"Unknown kinds of money {unknown}; choose from {list(MONEY_KINDS)}")
+    return cells.where(F.col("money_kind").isin(*kinds))
 
 
 def delivered_body(money_cells: DataFrame) -> DataFrame:
@@ -40,7 +41,9 @@ def roll_up_livestock(body: DataFrame, land_uses: DataFrame) -> DataFrame:
     """
     livestock = land_uses.where(F.col("land_group") == LIVESTOCK)
     # Unlike the inner join, the semi join is pushed below whatever aggregate produced the body.
-    grazing = describe_land(listed(body, "row_label", livestock, "land_use"), "row_label", livestock)
+    grazing = describe_land(
+        listed(body, "row_label", livestock, "land_use"), "row_label", livestock
+    )
     animals = grazing.groupBy(
         "file_id", "col_no", *RUN_YEAR, "money_kind", F.col("land_use").alias("source")
     ).agg(
@@ -90,7 +93,10 @@ def source_balances(fact: DataFrame) -> DataFrame:
     return (
         fact.where(F.col("source").isNotNull())
         .groupBy(*RUN_YEAR, "source")
-        .agg(*amounts, (F.bool_or(is_revenue) & F.bool_or(F.col("money_kind") == "cost")).alias("both"))
+        .agg(
+            *amounts,
+            (F.bool_or(is_revenue) & F.bool_or(F.col("money_kind") == "cost")).alias("both"),
+        )
         .where("both")
         .drop("both")
     )
@@ -102,7 +108,9 @@ def profit_report(fact: DataFrame) -> DataFrame:
     return (
         source_balances(fact)
         .groupBy(*RUN_YEAR)
-        .agg(revenue.alias("revenue_bn"), cost.alias("cost_bn"), (revenue + cost).alias("profit_bn"))
+        .agg(
+            revenue.alias("revenue_bn"), cost.alias("cost_bn"), (revenue + cost).alias("profit_bn")
+        )
     )
 
 
@@ -116,10 +124,9 @@ def fact_money(
 ) -> DataFrame:
     """Load the money fact, or one ``kind`` of it, into ``output``, replacing the runs delivered."""
     tables = Tables(spark, data_dir)
-    cells = tables.read("money_cells")
-    if kind is not None:
-        cells = of_kind(cells, kind)
-    return load_runs(money_fact(delivered_body(cells), tables.lookup("land_uses")), cells, output)
+    cells, kinds = tables.read("money_cells"), MONEY_KINDS if kind is None else [kind]
+    fact = money_fact(delivered_body(of_kinds(cells, *kinds)), tables.lookup("land_uses"))
+    return load_runs(fact, cells, output, money_kind=kinds)
 
 
 def revenue_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,5 +147,5 @@ def revenue_cost_profit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _breakdowns(tables: Tables, kind: str) -> DataFrame:
-    body = delivered_body(of_kind(tables.read("money_cells"), kind))
+    body = delivered_body(of_kinds(tables.read("money_cells"), kind))
     return breakdown_report(money_fact(body, tables.lookup("land_uses"))).drop("money_kind")

@@ -8,6 +8,7 @@ from landledger.operators import matrix
 from landledger.operators.exports import YEAR_ORDER
 from landledger.operators.ranking import first_per_group
 from landledger.operators.repeats import drop_repeats
+from landledger.sinks.fact_tables import load_runs
 from landledger.sources.tables import Tables
 from landledger.vocabulary import BEGIN_END_YEAR, LAND_USE_CROSSTAB, RUN_YEAR, TRANSITION_TOTAL
 
@@ -47,19 +48,22 @@ def heat_report(fact: DataFrame, measure: str) -> DataFrame:
     )
 
 
-def fact_transition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's conversions from first to last year, as area and as share of the starting area."""
-    return transition_fact(delivered_comparison(Tables(spark, data_dir).read("crosstab_cells")))
+def fact_transition(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load each run's first-to-last-year conversions into ``output``, replacing runs delivered."""
+    cells = Tables(spark, data_dir).read("crosstab_cells")
+    return load_runs(transition_fact(delivered_comparison(cells)), cells, output)
 
 
 def transition_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area converted between land uses from first to last year, ready for a heat map."""
-    return heat_report(fact_transition(spark, data_dir), "area_km2")
+    cells = delivered_comparison(Tables(spark, data_dir).read("crosstab_cells"))
+    return heat_report(transition_fact(cells), "area_km2")
 
 
 def transition_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversions as a percentage of each land use's starting area, ready for a heat map."""
-    return heat_report(fact_transition(spark, data_dir), "share_pct")
+    cells = delivered_comparison(Tables(spark, data_dir).read("crosstab_cells"))
+    return heat_report(transition_fact(cells), "share_pct")
 
 
 def matrix_to_xy(spark: SparkSession, data_dir: str) -> DataFrame:

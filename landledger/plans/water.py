@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from landledger.functions.numbers import parse_grouped_number
 from landledger.operators.aggregates import require_unique, sole
 from landledger.operators.repeats import drop_repeats
+from landledger.sinks.fact_tables import load_runs
 from landledger.sinks.quarantine import quarantine
 from landledger.sources.tables import Tables
 from landledger.storage.scratch import checkpoint
@@ -57,6 +58,12 @@ def peak_shares(water_rows: DataFrame) -> DataFrame:
     return stated.groupBy(*REGION_YEAR).agg(F.max("share_pct").alias("share_pct"))
 
 
+def fact_water(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the water lines with numeric volumes into ``output``, replacing the runs delivered."""
+    rows = Tables(spark, data_dir).read("water_rows")
+    return load_runs(water_fact(delivered_lines(rows)).drop("unread_volumes"), rows, output)
+
+
 def water_share_of_limit(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

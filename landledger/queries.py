@@ -2,7 +2,7 @@
 
 from landledger.analysis import ensembles, land, scenarios, trends
 from landledger.analysis import emissions as emission_analysis
-from landledger.audits import areas, files, labels, totals
+from landledger.audits import areas, files, labels, revisions, totals
 from landledger.jobs import embed, reports
 from landledger.models import clusters, emulator, plausibility, rules, water_risk
 from landledger.plans import (
@@ -33,14 +33,18 @@ QUERIES = {
         reports.ghg_report_job,
         reports.water_report_job,
         catalog.file_catalog,
+        catalog.catalog_select,
         published.unpivot_published_reports,
         scans.scan_yearly_csv,
         scans.scan_matrix,
         scans.scan_multiheader,
         area.fact_area_margins,
+        area.fact_area_land_use,
+        area.fact_area_irrigation,
         area.area_by_land_use,
         area.area_by_irrigation,
         area.margin_transform_hook,
+        emission_detail.fact_ghg_classified,
         emission_detail.fact_ghg,
         emission_detail.ghg_by_land_class,
         emission_detail.ghg_by_irrigation,
@@ -69,6 +73,7 @@ QUERIES = {
         transition.transition_area,
         transition.transition_share,
         transition.matrix_to_xy,
+        water.fact_water,
         water.water_share_of_limit,
         water.water_volume,
         water.pivot_strict_conflicts,
@@ -76,8 +81,11 @@ QUERIES = {
         areas.area_totals_cross_check,
         files.broken_file_quarantine,
         files.run_completeness_audit,
+        files.tile_coverage_audit,
+        files.year_bounds,
         files.header_drift_audit,
         labels.unknown_label_audit,
+        revisions.export_revisions,
         totals.matrix_margin_audit,
         totals.ghg_stated_vs_detail,
         totals.water_share_audit,
@@ -86,9 +94,12 @@ QUERIES = {
         emission_analysis.emission_change_drivers,
         ensembles.ensemble_emission_cube,
         ensembles.ensemble_emission_bands,
+        ensembles.ensemble_land_agreement,
+        ensembles.setting_sensitivity,
         ensembles.cell_value_quantiles,
         ensembles.conversion_run_counts,
         land.land_gains_and_losses,
+        land.land_change_components,
         land.transition_chain,
         land.land_use_projection,
         land.management_adoption,
@@ -99,6 +110,7 @@ QUERIES = {
         scenarios.profit_emission_frontier,
         scenarios.run_lineage,
         trends.commodity_trends,
+        trends.implied_prices,
         trends.water_breach_spells,
         clusters.scenario_clusters,
         emulator.emission_emulator,

@@ -8,14 +8,17 @@ from pyspark.sql import SparkSession
 RUNTIME_DEFAULTS = {
     # One run or file can dominate a join; split it even if that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Cells are joined to a row per file. Hash that side where it proves small, instead of sorting.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Cell tables compress to about three bytes per row, so a few megabytes are worth a task.
-    "spark.sql.files.openCostInBytes": str(256 * 1024),
+    "spark.sql.files.openCostInBytes": "256k",
 }
 
 STARTUP_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than running a small report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A full build compiles far more than the hundred stages that are cached by default.

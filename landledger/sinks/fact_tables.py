@@ -1,17 +1,26 @@
 """Long fact tables that grow run by run."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from landledger.storage.keyed_table import KeyedTable
 from landledger.storage.scratch import new_folder
 
 
-def load_runs(fact: DataFrame, delivery: DataFrame, output: str | None) -> DataFrame:
+def load_runs(
+    fact: DataFrame, delivery: DataFrame, output: str | None, **parts: Sequence[str]
+) -> DataFrame:
     """Store a fact in ``output``, or in a new shared folder, and return the whole table.
 
-    Every run that occurs in ``delivery`` is replaced, even if it now has no rows in the fact.
+    Every run that occurs in ``delivery`` is replaced, even if it now has no rows in the fact. For a
+    table that is loaded in parts, ``parts`` names the values of a column that this load replaces.
     """
     spark = fact.sparkSession
-    table = KeyedTable(spark, output or new_folder(spark, "fact"), ["run_id"])
-    table.replace(fact, covering=delivery)
+    covered = delivery.select("run_id").distinct()
+    for column, values in parts.items():
+        covered = covered.withColumn(column, F.explode(F.lit(list(values))))
+    table = KeyedTable(spark, output or new_folder(spark, "fact"), covered.columns)
+    table.replace(fact, covering=covered)
     return table.read()

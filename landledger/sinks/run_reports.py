@@ -1,9 +1,9 @@
 """Where the report files of a run go, and how to read them again."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landledger.sinks.text_files import write_files
+from landledger.sinks.text_files import read_index, write_files
 from landledger.sources.folders import with_text
 from landledger.storage.editions import Editions
 from landledger.storage.locations import Location
@@ -15,11 +15,16 @@ def report_path(file_name: Column | str) -> Column:
     return F.concat(F.lit("run_id="), F.col("run_id").cast("string"), F.lit("/"), F.lit(file_name))
 
 
+def read_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """``run_id``, ``path`` and ``file_text`` of the report files that were written to a folder."""
+    files = with_text(read_index(spark, folder), Location(spark, folder), F.col("path"))
+    run_id = F.regexp_extract("path", r"\Arun_id=(-?\d+)/", 1).cast("long")
+    return files.select(run_id.alias("run_id"), "path", "file_text")
+
+
 def publish_reports(pieces: DataFrame, output: str | None) -> DataFrame:
-    """Publish report files in place of earlier ones; return ``run_id`` and the stored text."""
+    """Publish a report file per run in place of earlier ones; return ``run_id`` and stored text."""
     spark = pieces.sparkSession
     with Editions(spark, output or new_folder(spark, "reports")).publishing() as edition:
-        index = write_files(pieces, edition.folder)
-    run_id = F.regexp_extract("path", r"\Arun_id=(-?\d+)/", 1).cast("long").alias("run_id")
-    files = with_text(index, Location(spark, edition.folder), F.col("path"))
-    return files.select(run_id, "file_text")
+        write_files(pieces, edition.folder)
+    return read_reports(spark, edition.folder).drop("path")

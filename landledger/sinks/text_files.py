@@ -17,16 +17,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext, cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landledger.storage.locations import Location
-from landledger.storage.scratch import store
 
 # Tasks receive the functions of this module as code, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-INDEX = "_index"
+INDEX = "index"
+INDEX_SCHEMA = "path string, size_bytes bigint"
 INDEX_BATCH_ROWS = 10_000
 
 # On these stores an object appears whole when it is closed, and renaming would copy it.
@@ -44,8 +44,8 @@ def fragments(rows: DataFrame, *pieces: Column) -> DataFrame:
     return rows.select("path", F.inline(F.array(*pieces))).where(F.col("text").isNotNull())
 
 
-def write_files(pieces: DataFrame, folder: str) -> DataFrame:
-    """Write fragments as files below a new folder; return the index of ``path`` and ``size_bytes``.
+def write_files(pieces: DataFrame, folder: str) -> None:
+    """Write fragments as files below a new folder, together with an index of those files.
 
     Each file appears in one step, so a task that is retried or runs twice does no harm.
     """
@@ -56,8 +56,13 @@ def write_files(pieces: DataFrame, folder: str) -> DataFrame:
     )
     ordered = pieces.repartition(tasks, "path").sortWithinPartitions("path", "place")
     write = partial(_write_partition, Location(spark, folder).arrow_uri())
-    index = ordered.select("path", "text").mapInArrow(write, "path string, size_bytes bigint")
-    return store(index, f"{folder}/{INDEX}")
+    index = ordered.select("path", "text").mapInArrow(write, INDEX_SCHEMA)
+    index.write.parquet(f"{folder}/{INDEX}")
+
+
+def read_index(spark: SparkSession, folder: str) -> DataFrame:
+    """``path`` and ``size_bytes`` of the files written to a folder, without having to list it."""
+    return spark.read.schema(INDEX_SCHEMA).parquet(f"{folder}/{INDEX}")
 
 
 def _write_partition(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,5 +1,7 @@
 """The catalog of everything that scenario runs have put out."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,10 @@ from landledger.functions import paths
 from landledger.sources.run_files import RunFiles
 from landledger.storage.editions import publish_table
 from landledger.storage.scratch import new_folder
+from landledger.vocabulary import BEGIN_END_YEAR, SINGLE_YEAR
+
+# The other categories are maps and solver arrays, which are catalogued but never opened.
+TABLE_CATEGORIES = ("quantity", "revenue", "cost", "cross_table", "GHG", "water")
 
 
 def catalog(listing: DataFrame) -> DataFrame:
@@ -25,7 +31,39 @@ def catalog(listing: DataFrame) -> DataFrame:
     )
 
 
+def select_files(
+    files: DataFrame,
+    categories: Sequence[str] | None = None,
+    year_type: str | None = None,
+    base_name: str | None = None,
+) -> DataFrame:
+    """The catalog rows that meet all the given criteria. ``base_name`` is an unanchored pattern."""
+    if year_type not in (None, SINGLE_YEAR, BEGIN_END_YEAR):
+        raise ValueError(
+            f"Unknown year type {year_type!r}; choose {SINGLE_YEAR} or {BEGIN_END_YEAR}"
+        )
+    if categories is not None:
+        files = files.where(F.col("category").isin(list(categories)))
+    if year_type is not None:
+        files = files.where(F.col("year_type") == year_type)
+    if base_name is not None:
+        files = files.where(F.col("base_name").rlike(base_name))
+    return files
+
+
 def file_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the catalog: year, year type, category, base name and extension of each file."""
     listing = RunFiles.open(spark, data_dir).listing
     return publish_table(catalog(listing), output or new_folder(spark, "catalog"))
+
+
+def catalog_select(
+    spark: SparkSession,
+    data_dir: str,
+    categories: Sequence[str] | None = TABLE_CATEGORIES,
+    year_type: str | None = SINGLE_YEAR,
+    base_name: str | None = None,
+) -> DataFrame:
+    """Find output files by category, year type and base name; by default, all yearly tables."""
+    files = catalog(RunFiles.open(spark, data_dir).listing)
+    return select_files(files, categories, year_type, base_name)

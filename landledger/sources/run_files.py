@@ -5,7 +5,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landledger.operators.evaluation import use_all_cores
 from landledger.sources import folders
 from landledger.sources.families import FAMILIES, family_files
 from landledger.sources.tables import Tables
@@ -34,16 +33,17 @@ class RunFiles:
     def where(self, condition: Column) -> "RunFiles":
         return RunFiles(self.listing.where(condition), self._root)
 
-    def of_runs(self, runs: DataFrame) -> "RunFiles":
-        """The files of the runs whose ``run_id`` occurs in ``runs``."""
-        return RunFiles(self.listing.join(runs.select("run_id"), "run_id", "left_semi"), self._root)
+    def read(self, families: Iterable[str] = FAMILIES, runs: DataFrame | None = None) -> DataFrame:
+        """The files of some families, and optionally of some runs, with their ``file_text``.
 
-    def read(self, families: Iterable[str] = FAMILIES) -> DataFrame:
-        """The files of some families with ``file_text``. In a tree, no other file is opened."""
+        In a folder tree no other file is opened.
+        """
+        files = family_files(self.listing, families)
+        if runs is not None:
+            files = files.join(runs, "run_id", "left_semi")
         if self._root is None:
-            return family_files(use_all_cores(self.listing, "file_id"), families)
-        path = F.concat_ws("/", "folder", "file_path")
-        return folders.with_text(family_files(self.listing, families), self._root, path)
+            return files
+        return folders.with_text(files, self._root, F.concat_ws("/", "folder", "file_path"))
 
 
 def list_trees(root: Location, id_column: str) -> DataFrame:

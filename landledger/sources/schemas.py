@@ -41,6 +41,9 @@ SCHEMAS = {
     "gas_weights": "source_name string, gas string, weight double",
 }
 
+# The tables that hold the lines or cells of files that were split before delivery.
+FEEDS = ("quantity_rows", "switch_rows", "water_rows", "money_cells", "crosstab_cells", "ghg_cells")
+
 # Measures in which NaN and infinity stand for a missing number.
 MEASURES = {
     "scenario_runs": ("carbon_price", "ghg_target_mt"),

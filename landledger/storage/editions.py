@@ -13,6 +13,7 @@ reader who is still using one can finish.
 """
 
 import json
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -24,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from landledger.storage.locations import Location
 from landledger.storage.scratch import store
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Edition:
@@ -65,6 +68,7 @@ class Editions:
         edition = Edition(self.root, number, f"{number:06d}-{uuid4().hex[:8]}", notes)
         yield edition
         self._record(number).create_text(json.dumps({"name": edition.name, "notes": edition.notes}))
+        log.info("Published %s", edition.folder)
 
     def _record(self, number: int) -> Location:
         return self._records / f"{number:06d}.json"

@@ -96,4 +96,6 @@ def stream_export_sessions(
         return join_spans(spans)
 
     stamps = files.select("run_id", "written_at", "size_bytes")
-    return maintain_table(stamps, ["run_id"], output or new_folder(spark, "sessions"), pace, sessions)
+    return maintain_table(
+        stamps, ["run_id"], output or new_folder(spark, "sessions"), pace, sessions
+    )

@@ -29,7 +29,12 @@ def stream_file_ingest(
         broken(checked).withColumn("outcome", F.lit("quarantined")), allowMissingColumns=True
     )
     table = f"{output}/table"
-    run(spark, rows.writeStream.format("parquet").partitionBy("outcome").option("path", table), output, pace)
+    run(
+        spark,
+        rows.writeStream.format("parquet").partitionBy("outcome").option("path", table),
+        output,
+        pace,
+    )
     stored = spark.read.schema(rows.schema).parquet(table)
     return stored.where(F.col("outcome") == "loaded").select(*lines.columns)
 

@@ -1,5 +1,6 @@
 """Building small data folders, and comparing results."""
 
+import csv
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
@@ -8,10 +9,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from landledger.definitions import standalone
 from landledger.sources.schemas import SCHEMAS
 from landledger.sources.standard_lookups import STANDARD_ROWS
+from landledger.storage.editions import Editions
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -30,7 +33,10 @@ def arrow_table(name: str, rows: Iterable[Mapping | Sequence]) -> pa.Table:
     """Rows of an input table. Columns that a mapping leaves out are null."""
     columns = [column.split() for column in SCHEMAS[name].split(",")]
     schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in columns])
-    named = [row if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=True)) for row in rows]
+    named = [
+        row if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=True))
+        for row in rows
+    ]
     return pa.Table.from_pylist(named, schema)
 
 
@@ -38,7 +44,9 @@ def deliver(folder: Path, name: str, rows: Iterable[Mapping | Sequence]) -> None
     """Add one more Parquet file to a table of a data folder."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"part-{len(list(table.iterdir())):03d}.parquet")
+    pq.write_table(
+        arrow_table(name, rows), table / f"part-{len(list(table.iterdir())):03d}.parquet"
+    )
 
 
 def write_tables(folder: Path, **tables: Iterable[Mapping | Sequence]) -> str:
@@ -48,6 +56,28 @@ def write_tables(folder: Path, **tables: Iterable[Mapping | Sequence]) -> str:
     return str(folder)
 
 
+def write_tree(root: Path, files: Mapping[str, str | bytes]) -> str:
+    """A folder with the given files, by their relative paths."""
+    for path, content in files.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(root)
+
+
+def current_folder(spark: SparkSession, output: Path) -> Path:
+    return Path(Editions(spark, str(output)).require_current().folder)
+
+
+def read_csv(path: Path) -> list[list[str]]:
+    with path.open(newline="", encoding="utf-8") as file:
+        return list(csv.reader(file))
+
+
+def sql_rows(statement: str, data_dir: str) -> list[tuple]:
+    with duck(data_dir) as connection:
+        return connection.sql(standalone(statement)).fetchall()
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process connection with a view for each table of a data folder."""
     connection = duckdb.connect()
@@ -78,19 +108,16 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     with duck(data_dir) as connection:
         expected = connection.sql(statement).to_arrow_table()
     actual = result.toArrow()
-    assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema], f"{actual.schema} != {expected.schema}"
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
 def _in_order(rows: Iterable[tuple]) -> list[tuple]:
     rows = [tuple(row) for row in rows]
     inexact = {at for row in rows for at, value in enumerate(row) if isinstance(value, float)}
-
-    def key(row: tuple) -> list:
-        exact_first = sorted(range(len(row)), key=inexact.__contains__)
-        return [(row[at] is None, row[at]) for at in exact_first]
-
-    return sorted(rows, key=key)
+    exact_first = sorted(range(len(rows[0]) if rows else 0), key=inexact.__contains__)
+    return sorted(rows, key=lambda row: [(row[at] is None, row[at]) for at in exact_first])
 
 
 def _is_close(ours: object, theirs: object) -> bool:
