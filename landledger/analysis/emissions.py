@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from landledger.analysis.land import LAND_USE_YEAR, occupied_areas
 from landledger.functions.numbers import percent
+from landledger.operators.repeats import sum_once
 from landledger.operators.series import fill_years
-from landledger.plans.emission_detail import megatonnes, sector_tonnes
+from landledger.plans.emission_detail import megatonnes, reported_cells
 from landledger.plans.emission_totals import with_cumulative, yearly_net
 from landledger.sources.tables import Tables
 from landledger.vocabulary import AGRICULTURE, MILLION, RUN_YEAR
@@ -20,8 +21,9 @@ def annual_carbon_budget(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_emission_sources(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """The largest pairs of land use and source per run and year, with their share of all pairs."""
-    pairs = sector_tonnes(Tables(spark, data_dir), AGRICULTURE, "land_use", "source")
+    cells = reported_cells(Tables(spark, data_dir), AGRICULTURE, named=True)
     year, tonnes = Window.partitionBy(*RUN_YEAR), F.col("tonnes")
+    pairs = sum_once(cells.where(tonnes != 0), [*LAND_USE_YEAR, "source"], "tonnes")
     # Sums that differ only by floating-point error are ties, which the names then settle.
     by_size = year.orderBy(F.round(tonnes, 2).desc(), "land_use", "source")
     return (
@@ -44,7 +46,7 @@ def emission_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     Each factor's change is weighted by the mean of the other, so the two effects add up exactly.
     """
     tables = Tables(spark, data_dir)
-    emitted = megatonnes(sector_tonnes(tables, AGRICULTURE, "land_use"), "land_use")
+    emitted = megatonnes(reported_cells(tables, AGRICULTURE), "land_use")
     usable = emitted.join(occupied_areas(tables), LAND_USE_YEAR).select(
         "run_id",
         "land_use",

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landledger.functions.numbers import fill_missing, total
-from landledger.operators.links import join_targets, resolve_roots
+from landledger.operators.hierarchy import resolve_roots
+from landledger.operators.joins import join_summary, join_targets
 from landledger.operators.ranking import pareto_front
 from landledger.plans.emission_totals import complete_net, sector_totals, yearly_net
 from landledger.plans.money import yearly_profit
@@ -136,6 +137,6 @@ def run_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     links = Tables(spark, data_dir).read("scenario_runs").select("run_id", "baseline_run_id")
     roots = resolve_roots(links, "run_id", "baseline_run_id")
     families = roots.groupBy("root").agg(F.count("*").alias("family_size"))
-    return roots.join(families, "root", "left").select(
+    return join_summary(roots, families, ["root"], "left").select(
         "run_id", F.col("root").alias("root_run_id"), "depth", "family_size"
     )

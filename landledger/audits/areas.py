@@ -41,7 +41,7 @@ def area_continuity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def area_totals_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's total area by land use and by irrigation: ``agree``, ``disagree``, ``one_sided``."""
+    """Each year's total area by land use and by irrigation, and whether the two agree."""
     columns = {LAND_USE_CROSSTAB: "land_use_km2", IRRIGATION_CROSSTAB: "irrigation_km2"}
     cells = yearly_crosstabs(Tables(spark, data_dir).read("crosstab_cells"), *columns)
     counted = F.when(F.col("label").isin(*CROSSTAB_TOTALS), 0.0).otherwise(fill_missing("area_km2"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landledger.operators.exports import newest_files
+from landledger.operators.joins import join_summary
 from landledger.operators.repeats import sum_once
 from landledger.sources.tables import Tables
 from landledger.storage.scratch import checkpoint
@@ -17,7 +18,7 @@ EXPORT = [*RUN_YEAR, "input_name"]
 def compare_with_newest(items: DataFrame) -> DataFrame:
     """Compare each superseded file with the newest of its export, by ``item`` and ``value``."""
     newest = newest_files(items, EXPORT).withColumnRenamed("file_id", "newest_file_id")
-    marked = items.join(newest, EXPORT)
+    marked = join_summary(items, newest, EXPORT)
     is_newest = F.col("file_id") == F.col("newest_file_id")
     current = marked.where(is_newest).select(
         *EXPORT, "item", F.col("value").alias("new_value"), F.lit(True).alias("kept")
@@ -62,7 +63,7 @@ def export_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
         has_several = F.min("file_id") < F.max("file_id")
         repeated = named.groupBy(*EXPORT).agg(has_several.alias("repeated")).where("repeated")
         keys = [*EXPORT, "file_id", "written_at", "item"]
-        return sum_once(named.join(repeated, EXPORT, "left_semi"), keys, "value")
+        return sum_once(join_summary(named, repeated, EXPORT, "left_semi"), keys, "value")
 
     crosstabs = tables.read("crosstab_cells").where(F.col("year_type") == SINGLE_YEAR)
     feeds = [

@@ -20,7 +20,7 @@ SHARE_TOLERANCE_PCT = 0.01
 
 
 def margin_mismatches(cells: DataFrame, measure: str) -> DataFrame:
-    """The margin cells whose ``stated`` value is missing or not the ``computed`` sum of the body."""
+    """The margin cells whose ``stated`` value is missing or differs from the ``computed`` sum."""
     in_body, value = matrix.in_body(), F.col(measure)
     relevant = matrix.with_extent(cells).where(~in_body | (value != 0))
 

@@ -11,20 +11,17 @@ from landledger.functions.columns import ColumnOrName, as_column
 DECIMAL_NUMBER = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 
 
-def is_finite(value: ColumnOrName) -> Column:
-    """True for real numbers. Spark sorts NaN above infinity, so one comparison excludes both."""
-    return F.abs(value) < math.inf
-
-
 def finite(value: ColumnOrName) -> Column:
-    """The value, or null if it is NaN or infinite."""
-    return F.when(is_finite(value), as_column(value))
+    """The value, or null if it is infinite or NaN, which Spark sorts above infinity."""
+    return F.when(F.abs(value) < math.inf, as_column(value))
 
 
 def parse_number(text: ColumnOrName) -> Column:
-    """Read a decimal number; any other text gives null."""
+    """Read a decimal number. Any other text gives null, as does a number too large for a double."""
     text = as_column(text)
-    return F.when(text.rlike(DECIMAL_NUMBER), finite(text.cast("double")))
+    # Most cells are zero, and skip the pattern. Unlike a condition, nullif parses only once.
+    number = F.when(text == "0.0", 0.0).when(text.rlike(DECIMAL_NUMBER), text.cast("double"))
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def parse_grouped_number(text: ColumnOrName) -> Column:

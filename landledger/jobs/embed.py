@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from landledger.functions import paths
 from landledger.functions.markup import escape
 from landledger.jobs.concurrency import run_together
+from landledger.operators.joins import join_summary
 from landledger.sinks.pages import DATA_DIV_ID, FILE_ATTRIBUTE, page_halves, read_blocks
 from landledger.sinks.text_files import fragment, fragments, write_files
 from landledger.sources.sites import open_sites
@@ -93,8 +94,7 @@ def route_by_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("n_files"), joined_paths.alias("data_paths"))
     )
     return (
-        pages(site_files)
-        .join(sections, SECTION, "left")
+        join_summary(pages(site_files), sections, SECTION, "left")
         .select("page_id", *SECTION, "n_files", "data_paths")
         .fillna({"n_files": 0, "data_paths": ""})
     )

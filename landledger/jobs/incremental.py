@@ -4,17 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landledger.operators.exports import newest_files
+from landledger.operators.joins import broadcast_if_few, join_summary
 from landledger.plans.emission_totals import with_cumulative, yearly_net
 from landledger.sources import scans
 from landledger.sources.csv_files import check_files
 from landledger.sources.run_files import RunFiles
 from landledger.storage.keyed_table import KeyedTable
-from landledger.storage.scratch import checkpoint
 from landledger.vocabulary import RUN_YEAR
 
-# Up to this many changed runs are sent to the files, so that no file text has to be shuffled.
-MAX_BROADCAST_RUNS = 1_000_000
-
 
 def refresh_net_emissions(files: RunFiles, output: str) -> DataFrame:
     """Rebuild the net-emission report of the runs whose files have changed; return all of it.
@@ -28,23 +25,21 @@ def refresh_net_emissions(files: RunFiles, output: str) -> DataFrame:
     report = KeyedTable(spark, f"{output}/report", ["run_id"])
     progress = KeyedTable(spark, f"{output}/progress", ["run_id"])
 
-    changed = files.listing.groupBy("run_id").agg(
+    seen = files.listing.groupBy("run_id").agg(
         F.count("*").alias("n_files"), F.max("written_at").alias("latest_file_at")
     )
-    runs = None
+    changed = None
     if progress.exists():
-        changed = checkpoint(changed.join(progress.read(), changed.columns, "left_anti"))
-        n_changed = changed.count()
-        if n_changed == 0:
+        changed = broadcast_if_few(seen.join(progress.read(), seen.columns, "left_anti"))
+        if changed.isEmpty():
             return report.read()
-        runs = changed.select("run_id")
-        if n_changed <= MAX_BROADCAST_RUNS:
-            runs = F.broadcast(runs)
 
     load_no = (progress.note("load_no") or 0) + 1
-    nets = with_cumulative(yearly_net(scans.ghg_cells(check_files(files.read(["ghg"], runs)))))
+    nets = with_cumulative(
+        yearly_net(scans.ghg_cells(check_files(files.read(["ghg"], runs=changed))))
+    )
     report.replace(nets.withColumn("load_no", F.lit(load_no)), covering=changed)
-    progress.replace(changed, load_no=load_no)
+    progress.replace(seen if changed is None else changed, load_no=load_no)
     return report.read()
 
 
@@ -59,7 +54,7 @@ def merge_quantity_exports(delivery: DataFrame, output: str) -> DataFrame:
     lines = delivery.select(*columns)
     if table.exists():
         years = lines.select(*RUN_YEAR).distinct()
-        lines = lines.unionByName(table.read().join(years, list(RUN_YEAR), "left_semi"))
+        lines = lines.unionByName(join_summary(table.read(), years, RUN_YEAR, "left_semi"))
     table.replace(
         lines.join(newest_files(lines, RUN_YEAR), "file_id", "left_semi")
         .distinct()

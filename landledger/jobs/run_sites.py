@@ -1,4 +1,4 @@
-"""A site for every run: the reports of a finished build, embedded in copies of the page templates."""
+"""A site for every run: the reports of a finished build, embedded in page templates."""
 
 from collections.abc import Mapping
 from functools import reduce

@@ -6,7 +6,14 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landledger.models.training import TEST, TRAIN, feature_vector, indicator, save_and_reload, split
+from landledger.models.training import (
+    TEST,
+    TRAIN,
+    feature_vector,
+    indicator,
+    save_and_reload,
+    split,
+)
 from landledger.plans.emission_totals import complete_net
 from landledger.sources.tables import Tables
 from landledger.storage.editions import Editions

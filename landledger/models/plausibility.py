@@ -57,7 +57,7 @@ MIN_EIGENVALUE = 0.05
 
 @dataclass(frozen=True)
 class Normality:
-    """The centre and spread of each relative series, and the covariance of their standard scores."""
+    """The centre and spread of each relative series, and the covariance of their scores."""
 
     centres: list[float]
     spreads: list[float]
@@ -140,7 +140,7 @@ def relative_years(series: DataFrame) -> DataFrame:
 
 
 def learn_normality(years: DataFrame) -> Normality:
-    """Two aggregates over all years: robust centres and spreads, then the covariance of the core."""
+    """Two aggregates: robust centres and spreads, then the covariance without the outliers."""
     deciles = [
         F.percentile_approx(F.get("relative", at), [0.1, 0.5, 0.9]) for at in range(len(SERIES))
     ]
@@ -167,7 +167,7 @@ def learn_normality(years: DataFrame) -> Normality:
 
 
 def score_runs(years: DataFrame, normality: Normality) -> DataFrame:
-    """Each run's largest departure as ``score``, with its year, series, observed and expected value."""
+    """Each run's largest departure as ``score``: its year, series, observed and expected value."""
     # 1,024 rows whatever the data: one for each series in each subset of the eight.
     expectations = F.broadcast(years.sparkSession.createDataFrame(normality.expectations()))
     pattern = sum(
@@ -215,7 +215,7 @@ def flag_runs(
 def implausible_run_detection(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Flag the runs that need a look before publication, and name the series and year to look at."""
+    """Flag the runs that need a look before publication, with the series and year to look at."""
     tables = Tables(spark, data_dir)
     output = output or new_folder(spark, "plausibility")
     return flag_runs(tables.read("scenario_runs"), yearly_series(tables), output)

@@ -17,7 +17,7 @@ HELD_OUT_EVERY = 5
 
 
 def split() -> Column:
-    """``test`` for every fifth run, else ``train``. The rows of one run never straddle the split."""
+    """``test`` for every fifth run, else ``train``. No run has rows on both sides."""
     return F.when(F.col("run_id") % HELD_OUT_EVERY == 0, TEST).otherwise(TRAIN)
 
 
@@ -31,7 +31,7 @@ def feature_vector(*features: Column | str) -> Column:
 
 
 def save_and_reload(model: M, edition: Edition) -> M:
-    """Save a model in an edition and return the saved copy, so that scores come from what is kept."""
+    """Save a model in an edition and load it again, so that scores come from what is kept."""
     path = f"{edition.folder}/model"
     model.save(path)
     return type(model).load(path)

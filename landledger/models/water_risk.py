@@ -12,7 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landledger.functions.numbers import fill_missing
-from landledger.models.training import TEST, TRAIN, feature_vector, indicator, save_and_reload, split
+from landledger.models.training import (
+    TEST,
+    TRAIN,
+    feature_vector,
+    indicator,
+    save_and_reload,
+    split,
+)
+from landledger.operators.joins import join_summary
 from landledger.plans.water import REGION_YEAR, peak_shares
 from landledger.sources.tables import Tables
 from landledger.storage.editions import Editions
@@ -47,18 +55,14 @@ def with_features(
     )
     pair = F.struct("study", "region_name").alias("pair")
     own_run = Window.partitionBy("run_id", "region_name")
-    joined = (
-        examples.select(
-            "*",
-            pair,
-            (F.count("*").over(own_run) if in_history else F.lit(0)).alias("own_rows"),
-            (F.count_if("breached").over(own_run) if in_history else F.lit(0)).alias(
-                "own_breaches"
-            ),
-        )
-        .join(history.select(pair, "rows", "breaches"), "pair", "left")
-        .join(regions, "region_name", "left")
+    own = {"own_rows": F.count("*"), "own_breaches": F.count_if("breached")}
+    counted = examples.withColumns(
+        {name: count.over(own_run) if in_history else F.lit(0) for name, count in own.items()}
+    )
+    paired = counted.select("*", pair).join(
+        history.select(pair, "rows", "breaches"), "pair", "left"
     )
+    joined = join_summary(paired, regions, ["region_name"], "left")
 
     def rate(breaches: str, rows: str, prior: Column) -> Column:
         hits = fill_missing(breaches) - F.col("own_breaches") + PRIOR_ROWS * prior
@@ -97,11 +101,10 @@ def classify_breaches(runs: DataFrame, water_rows: DataFrame, output: str) -> Da
     label = F.col("breached").cast("double")
     with Editions(runs.sparkSession, output).publishing(overall_rate=overall_rate) as edition:
         history = store(breach_history(training), f"{edition.folder}/history")
-        labelled = with_features(training, history, overall_rate, in_history=True).select(
-            "features", label.alias("label")
-        )
-        fitted = LogisticRegression(family="binomial", regParam=RIDGE, tol=TOLERANCE).fit(labelled)
-        scored = (
+        labelled = with_features(training, history, overall_rate, in_history=True)
+        regression = LogisticRegression(family="binomial", regParam=RIDGE, tol=TOLERANCE)
+        fitted = regression.fit(checkpoint(labelled.select("features", label.alias("label"))))
+        scored = checkpoint(
             save_and_reload(fitted, edition)
             .transform(with_features(examples, history, overall_rate))
             .select(*columns, vector_to_array("probability")[1].alias("probability"))

@@ -19,6 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from landledger.operators.joins import join_summary
 from landledger.operators.series import by_year
 from landledger.storage.scratch import checkpoint
 from landledger.vocabulary import RUN_YEAR
@@ -117,7 +118,8 @@ def _project_with_joins(flows: DataFrame, n_steps: int) -> DataFrame:
 def _with_share(flows: DataFrame) -> DataFrame:
     source = [*RUN_YEAR, "from_label"]
     leaving = flows.groupBy(*source).agg(F.sum("area_km2").alias("leaving_km2"))
-    return flows.join(leaving, source).withColumn("share", F.col("area_km2") / F.col("leaving_km2"))
+    share = F.col("area_km2") / F.col("leaving_km2")
+    return join_summary(flows, leaving, source).withColumn("share", share)
 
 
 def _advance(held: DataFrame, shares: DataFrame) -> DataFrame:

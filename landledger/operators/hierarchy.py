@@ -1,4 +1,4 @@
-"""Following links between rows, where one target may be linked to by a large share of them."""
+"""Following parent links to their end, in chains of any length."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,20 +6,6 @@ from pyspark.sql import functions as F
 from landledger.storage.scratch import checkpoint
 
 
-def join_targets(
-    links: DataFrame, facts: DataFrame, source: str, target: str, salts: int = 1024
-) -> DataFrame:
-    """Give each link all the facts of its ``target``, a column of both frames.
-
-    Links are narrow, but each turns into many rows, so a popular target overloads a task well
-    before adaptive execution would call it skewed. Its links are therefore salted by ``source``.
-    Facts are copied only for the salts in use, which never makes more rows than the result has.
-    """
-    salted = links.withColumn("_salt", F.pmod(F.xxhash64(source), F.lit(salts)))
-    copies = facts.join(salted.select(target, "_salt").distinct(), target)
-    return salted.join(copies, [target, "_salt"]).drop("_salt")
-
-
 def resolve_roots(links: DataFrame, node: str, parent: str) -> DataFrame:
     """Give each node the ``root`` that its parents lead to, and its ``depth`` below it.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from landledger.functions.columns import ColumnOrName
 from landledger.functions.numbers import fill_missing, percent
 from landledger.operators.exports import AFTER, BEFORE
+from landledger.operators.joins import join_summary
 from landledger.operators.ranking import first_per_group
 from landledger.vocabulary import CROSSTAB_TOTALS
 
@@ -25,7 +26,7 @@ def extents(cells: DataFrame, *file_columns: str) -> DataFrame:
 
 def with_extent(cells: DataFrame) -> DataFrame:
     """Add ``n_rows`` and ``n_cols`` to every cell."""
-    return cells.join(extents(cells), "file_id")
+    return join_summary(cells, extents(cells), ["file_id"])
 
 
 def in_body() -> Column:

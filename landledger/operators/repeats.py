@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-POSITION = ("file_id", "row_no", "col_no")
+LINE_POSITION = ("file_id", "row_no")
+POSITION = (*LINE_POSITION, "col_no")
 
 
 def drop_repeats(rows: DataFrame, *columns: str) -> DataFrame:
@@ -29,5 +30,5 @@ def sum_once(rows: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
     return terms.groupBy(*keys).agg(F.sum(measure).alias(measure))
 
 
-def _position(rows: DataFrame) -> list[str]:
-    return [name for name in POSITION if name in rows.columns]
+def _position(rows: DataFrame) -> Sequence[str]:
+    return POSITION if "col_no" in rows.columns else LINE_POSITION

@@ -1,7 +1,7 @@
 """Operators on yearly series.
 
-They expect rows that are already aggregated to ``model_year``. Years have four digits, so a window
-over a series stays small however many files the run has.
+Those that use a window expect rows that are already aggregated to ``model_year``. Years have four
+digits, so a series stays small however many files the run has.
 """
 
 from collections.abc import Sequence
@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from landledger.operators.joins import broadcast_if_few
+
 
 def by_year(*series: str) -> WindowSpec:
     return Window.partitionBy(*series).orderBy("model_year")
@@ -20,12 +22,10 @@ def running_total(value: Column | str, *series: str) -> Column:
 
 
 def endpoint_years(rows: DataFrame, with_first: bool = True) -> DataFrame:
-    """The rows of each run's last year and, unless told otherwise, of its first."""
-    run, year = Window.partitionBy("run_id"), F.col("model_year")
-    keep = year == F.max(year).over(run)
-    if with_first:
-        keep |= year == F.min(year).over(run)
-    return rows.withColumn("_keep", keep).where("_keep").drop("_keep")
+    """The rows, of any grain, of each run's last year and, unless told otherwise, of its first."""
+    bounds = [F.max("model_year"), *([F.min("model_year")] if with_first else [])]
+    ends = rows.groupBy("run_id").agg(F.explode(F.array(*bounds)).alias("model_year"))
+    return rows.join(broadcast_if_few(ends), ends.columns, "left_semi")
 
 
 def adjacent_years(rows: DataFrame, series: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from landledger.functions import paths
 from landledger.functions.labels import collapse_equal, qualify
 from landledger.functions.numbers import fill_missing
-from landledger.operators.aggregates import group_sum, nest_series, side_by_side
+from landledger.operators.aggregates import nest_series, side_by_side
 from landledger.operators.lookups import allocate_weighted, describe_land, recode_lookup
 from landledger.operators.repeats import POSITION, drop_repeats, sum_once
 from landledger.operators.series import endpoint_years
@@ -40,6 +40,7 @@ REPORTED_GROUPS = {
 
 LAND = ("land_use", "land_group", "land_category")
 DETAIL_COLUMNS = (*RUN_YEAR, "sector", *LAND, "irrigation", "source", "tonnes")
+IRRIGATION_COLUMNS = {"dry": "dry_mt", "irr": "irr_mt"}
 NESTED_FILE = "GHG_last_year_by_source.json"
 
 
@@ -102,21 +103,24 @@ def split_into_gases(rows: DataFrame, gas_weights: DataFrame) -> DataFrame:
 
 
 def megatonnes(detail: DataFrame, *by: str) -> DataFrame:
-    """``mt`` per run, year and the given columns."""
-    return group_sum(detail, [*RUN_YEAR, *by], "tonnes", "mt", MILLION)
+    """``mt`` per run, year and the given columns, from cells that may hold repeats."""
+    sums = sum_once(detail, [*RUN_YEAR, *by], "tonnes")
+    return sums.select(*RUN_YEAR, *by, (fill_missing("tonnes") / MILLION).alias("mt"))
 
 
 def first_and_last_year_report(detail: DataFrame) -> DataFrame:
     """Megatonnes per irrigation and land use in each run's first and last year."""
-    ends = endpoint_years(megatonnes(detail, "irrigation", "land_use")).dropna(subset="irrigation")
+    ends = endpoint_years(detail).dropna(subset="irrigation")
     period = qualify("irrigation", "model_year").alias("period_label")
-    return ends.select(*RUN_YEAR, "irrigation", "land_use", period, "mt")
+    by = ("irrigation", "land_use")
+    return megatonnes(ends, *by).select(*RUN_YEAR, *by, period, "mt")
 
 
 def last_year_series(detail: DataFrame) -> DataFrame:
     """Per run and source, ``data``: the megatonnes of each land use in the run's last year."""
-    last = endpoint_years(megatonnes(detail, "source", "land_use"), with_first=False)
-    return nest_series(last.dropna(subset="source"), ["run_id", "source"], "land_use", "mt")
+    last = endpoint_years(detail, with_first=False).dropna(subset="source")
+    points = megatonnes(last, "source", "land_use")
+    return nest_series(points, ["run_id", "source"], "land_use", "mt")
 
 
 def fact_ghg_classified(
@@ -139,7 +143,7 @@ def fact_ghg(
 
 def ghg_by_land_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly agricultural emissions of crops, and of livestock by land type."""
-    return _by_column(Tables(spark, data_dir), AGRICULTURE, "land_class")
+    return megatonnes(reported_cells(Tables(spark, data_dir), AGRICULTURE), "land_class")
 
 
 def ghg_by_irrigation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,21 +158,21 @@ def ghg_by_gas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ghg_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly agricultural emissions per named source."""
-    return _by_column(Tables(spark, data_dir), AGRICULTURE, "source").dropna(subset="source")
+    cells = reported_cells(Tables(spark, data_dir), AGRICULTURE, named=True)
+    return megatonnes(cells.dropna(subset="source"), "source")
 
 
 def ghg_first_vs_last_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agricultural emissions per irrigation and land use in each run's first and last year."""
-    tonnes = sector_tonnes(Tables(spark, data_dir), AGRICULTURE, "irrigation", "land_use")
-    return first_and_last_year_report(tonnes)
+    return first_and_last_year_report(reported_cells(Tables(spark, data_dir), AGRICULTURE))
 
 
 def ghg_last_year_nested(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Export each run's final agricultural emissions as nested JSON series, and read them back."""
-    tonnes = sector_tonnes(Tables(spark, data_dir), AGRICULTURE, "source", "land_use")
-    pieces = nested_json.render(last_year_series(tonnes), report_path(NESTED_FILE), "source")
+    cells = reported_cells(Tables(spark, data_dir), AGRICULTURE, named=True)
+    pieces = nested_json.render(last_year_series(cells), report_path(NESTED_FILE), "source")
     return nested_json.parse(publish_reports(pieces, output)).withColumnsRenamed(
         {"series_name": "source", "point_name": "land_use", "value": "mt"}
     )
@@ -176,7 +180,7 @@ def ghg_last_year_nested(
 
 def ghg_non_agricultural(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly sequestration by non-agricultural plantings."""
-    return _by_column(Tables(spark, data_dir), NON_AGRICULTURE, "land_group")
+    return megatonnes(reported_cells(Tables(spark, data_dir), NON_AGRICULTURE), "land_group")
 
 
 def abatement_by_management(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +190,7 @@ def abatement_by_management(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def abatement_by_land_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly reductions through management for crops, and for livestock by land type."""
-    return _by_column(Tables(spark, data_dir), MANAGEMENT, "land_class")
+    return megatonnes(reported_cells(Tables(spark, data_dir), MANAGEMENT), "land_class")
 
 
 def abatement_by_irrigation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,12 +198,11 @@ def abatement_by_irrigation(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_irrigation(Tables(spark, data_dir), MANAGEMENT)
 
 
-def sector_tonnes(tables: Tables, sector: str, *by: str) -> DataFrame:
-    """The reported ``tonnes`` of one sector of the feed per run, year and the given columns."""
+def reported_cells(tables: Tables, sector: str, named: bool = False) -> DataFrame:
+    """One sector's reported cells in the feed, repeats included; ``named`` adds their source."""
     cells = classify(detail_cells(tables.read("ghg_cells"), sector), tables.lookup("land_uses"))
-    if "source" in by:
-        cells = name_sources(cells, tables.lookup("ghg_sources"))
-    return sum_once(cells.withColumn("land_class", land_class()), [*RUN_YEAR, *by], "tonnes")
+    classed = cells.withColumn("land_class", land_class())
+    return name_sources(classed, tables.lookup("ghg_sources")) if named else classed
 
 
 def _delivered_fact(tables: Tables, *sectors: str) -> DataFrame:
@@ -210,21 +213,11 @@ def _delivered_fact(tables: Tables, *sectors: str) -> DataFrame:
     return detail_fact(once, tables.lookup("land_uses"), tables.lookup("ghg_sources"))
 
 
-def _by_column(tables: Tables, sector: str, column: str) -> DataFrame:
-    return megatonnes(sector_tonnes(tables, sector, column), column)
-
-
 def _by_gas(tables: Tables, sector: str) -> DataFrame:
-    # Allocation is linear, so it can wait until the cells have been summed per source.
-    by_source = sector_tonnes(tables, sector, "source")
-    return megatonnes(split_into_gases(by_source, tables.lookup("gas_weights")), "gas")
+    cells = reported_cells(tables, sector, named=True)
+    return megatonnes(split_into_gases(cells, tables.lookup("gas_weights")), "gas")
 
 
 def _by_irrigation(tables: Tables, sector: str) -> DataFrame:
-    columns = side_by_side(
-        "irrigation", {"dry": "dry_mt", "irr": "irr_mt"}, "mt", others="other_mt"
-    )
-    tonnes = sector_tonnes(tables, sector, "irrigation")
-    return (
-        tonnes.withColumn("mt", fill_missing("tonnes") / MILLION).groupBy(*RUN_YEAR).agg(*columns)
-    )
+    columns = side_by_side("irrigation", IRRIGATION_COLUMNS, "mt", others="other_mt")
+    return megatonnes(reported_cells(tables, sector), "irrigation").groupBy(*RUN_YEAR).agg(*columns)

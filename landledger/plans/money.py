@@ -1,5 +1,7 @@
 """Revenue, cost and profit of the land uses in a run."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from landledger.sinks.fact_tables import load_runs
 from landledger.sources.tables import Tables
 from landledger.vocabulary import BILLION, CROP, LIVESTOCK, MONEY_KINDS, RUN_YEAR
 
+HEADERS = ("irrigation", "money_type")
 DIMENSIONS = ("irrigation", "source", "source_type", "type", "crop_lvstk")
 
 # Charts colour the two halves of the profit report by these constant columns.
@@ -26,11 +29,10 @@ def of_kinds(cells: DataFrame, *kinds: str) -> DataFrame:
     return cells.where(F.col("money_kind").isin(*kinds))
 
 
-def delivered_body(money_cells: DataFrame) -> DataFrame:
-    """The cells of the money feed without each file's totals, once each."""
+def delivered_body(money_cells: DataFrame, headers: Sequence[str] = HEADERS) -> DataFrame:
+    """The cells of the money feed without each file's totals, once each, with some headers."""
     body = matrix.with_extent(money_cells).where(matrix.in_body())
-    columns = ("money_kind", "row_label", "irrigation", "money_type", "amount")
-    return drop_repeats(body, *RUN_YEAR, *columns)
+    return drop_repeats(body, *RUN_YEAR, "money_kind", "row_label", *headers, "amount")
 
 
 def roll_up_livestock(body: DataFrame, land_uses: DataFrame) -> DataFrame:
@@ -48,8 +50,7 @@ def roll_up_livestock(body: DataFrame, land_uses: DataFrame) -> DataFrame:
         "file_id", "col_no", *RUN_YEAR, "money_kind", F.col("land_use").alias("source")
     ).agg(
         F.min("row_no").alias("row_no"),
-        F.max("irrigation").alias("irrigation"),
-        F.max("money_type").alias("money_type"),
+        *[F.max(header).alias(header) for header in HEADERS if header in body.columns],
         total("amount").alias("amount"),
     )
     others = unlisted(body, "row_label", livestock, "land_use")
@@ -115,8 +116,9 @@ def profit_report(fact: DataFrame) -> DataFrame:
 
 
 def yearly_profit(money_cells: DataFrame, land_uses: DataFrame) -> DataFrame:
-    """The profit report straight from the feed, which needs none of the fact's display labels."""
-    return profit_report(drop_zeros(roll_up_livestock(delivered_body(money_cells), land_uses)))
+    """The profit report straight from the feed. Headers and zeros need not be shuffled for it."""
+    amounts = drop_zeros(delivered_body(money_cells, headers=()))
+    return profit_report(drop_zeros(roll_up_livestock(amounts, land_uses)))
 
 
 def fact_money(

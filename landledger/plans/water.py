@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from landledger.functions.numbers import parse_grouped_number
 from landledger.operators.aggregates import require_unique, sole
+from landledger.operators.joins import join_summary
 from landledger.operators.repeats import drop_repeats
 from landledger.sinks.fact_tables import load_runs
 from landledger.sinks.quarantine import quarantine
@@ -46,7 +47,7 @@ def water_report(fact: DataFrame, *measures: str) -> DataFrame:
 def rejected_lines(fact: DataFrame) -> DataFrame:
     """The lines that are in ``conflict`` with another for their region, or have unread volumes."""
     conflicts = water_report(fact).where(F.col("n_lines") > 1)
-    flagged = fact.join(conflicts, list(REGION_YEAR), "left").select(
+    flagged = join_summary(fact, conflicts, REGION_YEAR, "left").select(
         *fact.columns, F.col("n_lines").isNotNull().alias("conflict")
     )
     return flagged.where(F.col("conflict") | F.col("unread_volumes").isNotNull())

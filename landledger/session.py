@@ -29,7 +29,7 @@ STARTUP_DEFAULTS = {
 def get_session(
     app_name: str = "landledger", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session, or return the running one. The master comes from spark-submit or settings."""
+    """Start a session, or return the running one. The master is left to the caller."""
     options = {**STARTUP_DEFAULTS, **(settings or {})}
     spark = SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
     apply_defaults(spark, RUNTIME_DEFAULTS)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landledger.sinks.text_files import fragment, fragments
+from landledger.sinks.text_files import by_file, fragment, fragments
 
 SERIES_SCHEMA = "array<struct<name: string, data: array<struct<name: string, value: double>>>>"
 
@@ -11,7 +11,7 @@ SERIES_SCHEMA = "array<struct<name: string, data: array<struct<name: string, val
 def render(series: DataFrame, path: Column, name: str) -> DataFrame:
     """The fragments of one JSON array per path, from rows with ``data``, sorted by name."""
     by_name = Window.partitionBy("path").orderBy(name)
-    placed = series.withColumn("path", path).withColumns(
+    placed = by_file(series.withColumn("path", path)).withColumns(
         {"series_no": F.row_number().over(by_name), "following": F.lead(name).over(by_name)}
     )
     text = F.concat_ws(

@@ -44,18 +44,23 @@ def fragments(rows: DataFrame, *pieces: Column) -> DataFrame:
     return rows.select("path", F.inline(F.array(*pieces))).where(F.col("text").isNotNull())
 
 
+def by_file(rows: DataFrame) -> DataFrame:
+    """Partition rows by ``path``. If a renderer starts with this, writing needs no second shuffle.
+
+    The work lies in opening files rather than in bytes, so the partitions must not be coalesced.
+    """
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), "path")
+
+
 def write_files(pieces: DataFrame, folder: str) -> None:
     """Write fragments as files below a new folder, together with an index of those files.
 
     Each file appears in one step, so a task that is retried or runs twice does no harm.
     """
-    spark = pieces.sparkSession
-    # The work is in opening files rather than in bytes, so the shuffle must not be coalesced.
-    tasks = max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
-    ordered = pieces.repartition(tasks, "path").sortWithinPartitions("path", "place")
-    write = partial(_write_partition, Location(spark, folder).arrow_uri())
+    ordered = by_file(pieces).sortWithinPartitions("path", "place")
+    write = partial(_write_partition, Location(pieces.sparkSession, folder).arrow_uri())
     index = ordered.select("path", "text").mapInArrow(write, INDEX_SCHEMA)
     index.write.parquet(f"{folder}/{INDEX}")
 

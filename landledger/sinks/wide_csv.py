@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from landledger.functions import csv_text
 from landledger.functions.columns import ColumnOrName, as_column
-from landledger.sinks.text_files import fragment, fragments
+from landledger.sinks.text_files import by_file, fragment, fragments
 
 
 def cells(
@@ -46,7 +46,7 @@ def render(wide_cells: DataFrame) -> DataFrame:
     in_line = Window.partitionBy("path", "model_year", "line_start").orderBy("field_no")
     field_no = F.col("field_no")
 
-    numbered = wide_cells.select(
+    numbered = by_file(wide_cells).select(
         "*",
         F.dense_rank().over(by_member).alias("field_no"),
         (F.rank().over(by_member) == F.row_number().over(by_member)).alias("heads_column"),

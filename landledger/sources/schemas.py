@@ -1,7 +1,8 @@
 """The declared schema of every input table. Declaring them spares a scan and catches drift."""
 
-_LINE = "file_id bigint, row_no int, run_id bigint, model_year int, written_at timestamp"
-_CELL = "file_id bigint, row_no int, col_no int, run_id bigint, model_year int, written_at timestamp"
+_ORIGIN = "run_id bigint, model_year int, written_at timestamp"
+_LINE = f"file_id bigint, row_no int, {_ORIGIN}"
+_CELL = f"file_id bigint, row_no int, col_no int, {_ORIGIN}"
 
 SCHEMAS = {
     "scenario_runs": (

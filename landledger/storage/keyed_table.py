@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from landledger.operators.joins import join_summary
 from landledger.storage.editions import Editions
 from landledger.storage.locations import Location
 
@@ -19,16 +20,20 @@ class KeyedTable:
 
     A load writes only its own rows, as a new layer, so its cost does not depend on the size of the
     table. Reading takes each key from the newest layer that has it. When there are ``max_layers``
-    layers, the next load folds the recent ones into its own. Keys must not be null.
+    layers, the next load folds the recent ones into its own.
+
+    The ``keys`` must not be null, and need only be given to create the table.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, keys: Sequence[str], max_layers: int = 16
+        self, spark: SparkSession, root: str, keys: Sequence[str] = (), max_layers: int = 16
     ) -> None:
         self.spark = spark
-        self.keys = list(keys)
         self.max_layers = max_layers
         self._editions = Editions(spark, root)
+        self.keys = self.note("keys") or list(keys)
+        if keys and self.keys != list(keys):
+            raise ValueError(f"The table in {root} is keyed by {self.keys}, not by {list(keys)}")
 
     def exists(self) -> bool:
         return self._editions.current() is not None
@@ -38,6 +43,10 @@ class KeyedTable:
         edition = self._editions.current()
         return edition.notes.get(name) if edition else None
 
+    def layers(self) -> list[str]:
+        """The folders that the table now consists of. Any other data below its root is obsolete."""
+        return [self._path(layer) for layer in self.note("layers") or ()]
+
     def read(self) -> DataFrame:
         """The rows as they are now. Later loads do not change the returned frame."""
         notes = self._editions.require_current().notes
@@ -73,7 +82,7 @@ class KeyedTable:
                 start = self._fold_start(layers)
                 folded = self._newest(layers[start:], load.schema)
                 layers = [*layers[:start], self._write(folded, f"{edition.name}/folded")]
-            edition.notes.update(layers=layers, schema=load.schema.jsonValue())
+            edition.notes.update(keys=self.keys, layers=layers, schema=load.schema.jsonValue())
 
     def _newest(self, layers: Sequence[str], schema: StructType) -> DataFrame:
         rows = self._scan(layers, schema)
@@ -84,7 +93,7 @@ class KeyedTable:
             self._scan(layers[1:], schema).groupBy(*self.keys).agg(F.max(LOAD).alias("_latest"))
         )
         return (
-            rows.join(latest, self.keys, "left")
+            join_summary(rows, latest, self.keys, "left")
             .where(F.col(LOAD) == F.coalesce("_latest", LOAD))
             .select(*schema.names)
         )

@@ -19,7 +19,7 @@ def stream_file_ingest(
     """Append the typed lines of arriving water files to ``output/table``, and return them.
 
     Broken files go to the same table, with reason and text, in the partition
-    ``outcome=quarantined``. One sink commits both, so they cannot get out of step. There is no state.
+    ``outcome=quarantined``. One sink commits both, so they cannot get out of step.
     """
     output = output or new_folder(spark, "water-lines")
     files = Tables(spark, data_dir).stream("run_files", pace.files_per_batch)

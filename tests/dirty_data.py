@@ -114,7 +114,7 @@ class DirtyData:
         return range(1, self.random.randint(1, most) + 1)
 
     def files(self, *kinds) -> Iterator[tuple]:
-        """Up to three files of each kind for each run and year: id, the common columns, and kind."""
+        """Up to three files of each kind per run and year: id, common columns and kind."""
         for run, year, kind in product(RUNS, YEARS, kinds or [None]):
             for _ in range(self.pick((0, 1, 1, 1, 1, 2, 3))):
                 yield next(self._ids), (run, year, self.time()), kind
@@ -219,7 +219,8 @@ class DirtyData:
             folder = self.pick([f"out_{year}", f"out_{year}/tile 1%"], odd_folders, 0.1)
             if self.chance(0.9 if family == "transition" else 0.05):
                 folder = f"begin_end_compare/{folder}"
-            name = f"{self.pick(names[family])}_2025_{next(stamps)}{self.pick(['.csv'], ('', '.', '.v2.csv'))}"
+            extension = self.pick([".csv"], ("", ".", ".v2.csv"))
+            name = f"{self.pick(names[family])}_2025_{next(stamps)}{extension}"
             text = self.csv_text(self.grid(family))
             yield file, run, f"{folder}/{name}", time, len(text or ""), text
 

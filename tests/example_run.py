@@ -54,7 +54,7 @@ FILES = {
     f"out_2011/revenue{STAMP}.csv": REVENUE,
     f"out_2011/cost{STAMP}.csv": COST,
     "out_2011/quantity_comparison.csv": (
-        '﻿"Prod_targ_year (tonnes, KL)",Commodity,"Prod_base_year (tonnes, KL)"\r\n'
+        '\ufeff"Prod_targ_year (tonnes, KL)",Commodity,"Prod_base_year (tonnes, KL)"\r\n'
         "2500,SHEEP MEAT,2000\r\n2000,apples,\r\n4000,Apples,\r\n"
     ),
     "out_2011/crosstab-lmmap.csv": ",0,1,Total\n0,90,10,100\n1,5,15,20\nTotal,95,25,120\n",

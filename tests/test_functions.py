@@ -126,7 +126,7 @@ def test_categories(check):
 
 
 def test_lines_ignore_the_byte_order_mark_line_ends_and_empty_lines(check):
-    check(csv_text.lines, {"﻿a\r\n\r\n b\n\nc": ["a", " b", "c"], "": [], None: None})
+    check(csv_text.lines, {"\ufeffa\r\n\r\n b\n\nc": ["a", " b", "c"], "": [], None: None})
 
 
 def test_an_open_quote_has_no_field_count(check):

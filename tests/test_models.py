@@ -15,7 +15,8 @@ from tests.helpers import arrow_table, assert_same_rows, rows_of, sql_rows
 
 EMULATED_RUNS = """
 -- uses: complete_nets
-SELECT run_id, CASE WHEN net_mt IS NULL THEN 'score' WHEN run_id % 5 = 0 THEN 'test' ELSE 'train' END,
+SELECT run_id,
+       CASE WHEN net_mt IS NULL THEN 'score' WHEN run_id % 5 = 0 THEN 'test' ELSE 'train' END,
        net_mt
 FROM scenario_runs LEFT JOIN complete_nets USING (run_id)
 WHERE isfinite(ghg_target_mt) AND isfinite(carbon_price)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from landledger.operators import flows
 from landledger.operators.aggregates import ConflictError, require_unique
-from landledger.operators.links import join_targets, resolve_roots
+from landledger.operators.hierarchy import resolve_roots
+from landledger.operators.joins import broadcast_if_few, join_targets
+from landledger.operators.matrix import with_extent
 from landledger.operators.ranking import number_rows, pareto_front
 from landledger.operators.repeats import sum_once
 from landledger.operators.series import fill_years, linear_trend
@@ -24,11 +26,19 @@ SIZE_LIMITS = {
 
 
 @pytest.fixture
-def uncoalesced(spark):
-    """Keeps tiny shuffles in several partitions, as large ones are."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def as_if_large(spark):
+    """Makes Spark treat small data as it treats large: no broadcasts, and many partitions."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for key in settings:
+        spark.conf.unset(key)
 
 
 def test_copies_count_once_but_equal_values_elsewhere_do_not(spark):
@@ -43,7 +53,7 @@ def test_a_repeated_key_is_named(spark):
         require_unique(frame, ["run_id", "region"])
 
 
-@pytest.mark.usefixtures("uncoalesced")
+@pytest.mark.usefixtures("as_if_large")
 def test_numbering_runs_on_across_the_slices_of_a_large_group(spark):
     random = Random(1)
     rows = [
@@ -104,6 +114,29 @@ def test_salting_a_popular_target_loses_and_doubles_nothing(spark):
     assert rows_of(salted) == rows_of(links.join(facts, "to"))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_cells_of_a_huge_file_are_split_among_tasks(spark, capsys):
+    number = F.col("id")
+    cells = spark.range(0, 100_000, 1, 8).select(
+        F.when(number % 100 == 0, number).otherwise(1).alias("file_id"),
+        number.alias("row_no"),
+        F.lit(1).alias("col_no"),
+    )
+    sized = with_extent(cells).distinct()
+    assert len(sized.collect()) == 100_000
+    sized.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("limit", "broadcast"), [(3, True), (2, False)])
+def test_keys_are_broadcast_only_up_to_the_limit(spark, capsys, limit, broadcast):
+    joined = spark.range(10).join(broadcast_if_few(spark.range(3), limit), "id")
+    joined.explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == broadcast
+    assert joined.count() == 3
+
+
 def test_missing_years_lie_on_a_straight_line(spark):
     points = [(1, 2010, 0.0), (1, 2013, 6.0), (2, 2020, 5.0)]
     filled = fill_years(

@@ -23,7 +23,9 @@ BAD_RUN = {
 
 EXPECTED_CSV = {
     "production_by_commodity": "year,Apples,Sheep meat\n2010,,2.0\n2011,3.0,2.5",
-    "production_revenue_by_source": "year,Apples,Dairy,Other non-cereal crops\n2011,400.0,295.0,50.0",
+    "production_revenue_by_source": (
+        "year,Apples,Dairy,Other non-cereal crops\n2011,400.0,295.0,50.0"
+    ),
     "production_revenue_by_source_type": (
         "year,Apples Crop,Dairy,Dairy Live Exports,Other non-cereal crops Crop\n"
         "2011,400.0,280.0,15.0,50.0"
@@ -36,7 +38,9 @@ EXPECTED_CSV = {
     ),
     "area_by_land_use": "year,Beef\n2010,120.0\n2011,119.0",
     "area_by_irrigation": "year,Dry,Irrigated\n2010,100.0,20.0\n2011,95.0,25.0",
-    "area_by_management": "year,Ecological Grazing,Precision Agriculture\n2010,1.0,2.0\n2011,4.0,3.0",
+    "area_by_management": (
+        "year,Ecological Grazing,Precision Agriculture\n2010,1.0,2.0\n2011,4.0,3.0"
+    ),
     "area_by_managed_land_use": "year,Apples,Beef - natural land\n2010,2.0,1.0\n2011,3.0,4.0",
     "GHG_net_and_cumulative": "year,net_mt,cumulative_mt\n2010,130.0,130.0\n2011,110.0,240.0",
     "GHG_by_sector": (
@@ -44,7 +48,9 @@ EXPECTED_CSV = {
         "2010,130.0,,,130.0\n2011,120.0,-3.0,-7.0,110.0"
     ),
     "GHG_agriculture_by_gas": "year,CH4,CO2,N2O\n2010,50.0,58.0,20.0\n2011,50.0,58.0,10.0",
-    "GHG_agriculture_by_land_class": "year,Crop,Livestock - natural land\n2010,28.0,100.0\n2011,18.0,100.0",
+    "GHG_agriculture_by_land_class": (
+        "year,Crop,Livestock - natural land\n2010,28.0,100.0\n2011,18.0,100.0"
+    ),
     "GHG_abatement_by_gas": "year,Precision Agriculture\n2011,-3.0",
     "GHG_sequestration_by_land_class": "year,Non-Agricultural Landuse\n2011,-7.0",
     "GHG_first_and_last_year": (

@@ -108,7 +108,7 @@ def test_a_heat_table_is_well_formed_and_shaded(spark, tmp_path):
         (2, 1, "c&d", "x", None, None),
         (2, 2, "c&d", None, "5", 0.5),
     ]
-    schema = "row_no int, col_no int, from_label string, to_label string, display string, heat double"
+    schema = ["row_no", "col_no", "from_label", "to_label", "display", "heat"]
     write_files(
         heat_table.render(spark.createDataFrame(cells, schema), F.lit("t.html")), str(tmp_path)
     )

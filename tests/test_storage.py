@@ -47,7 +47,7 @@ def test_a_keyed_table_behaves_like_a_dictionary_while_its_layers_fold(spark, tm
     random, table = Random(4), KeyedTable(spark, str(tmp_path), ["key"], max_layers=3)
     expected = {key: [key] for key in range(5_000)}
     table.replace(pairs(spark, *[(key, key) for key in expected]))
-    (base,) = table.note("layers")
+    (base,) = table.layers()
     for load in range(8):
         changes = {key: [load] * random.randint(0, 2) for key in random.sample(range(6), 3)}
         rows = [(key, value) for key, values in changes.items() for value in values]
@@ -56,8 +56,8 @@ def test_a_keyed_table_behaves_like_a_dictionary_while_its_layers_fold(spark, tm
         assert rows_of(table.read()) == [
             (key, v) for key, values in expected.items() for v in values
         ]
-    assert len(table.note("layers")) <= 3
-    assert table.note("layers")[0] == base
+    assert len(table.layers()) <= 3
+    assert table.layers()[0] == base
 
 
 def test_a_load_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
@@ -76,6 +76,15 @@ def test_a_load_with_other_columns_is_refused(spark, tmp_path):
         table.replace(pairs(spark, (1, 1)).drop("value"))
 
 
+def test_a_table_remembers_its_keys(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), ["key"]).replace(pairs(spark, (1, 1), (2, 1)))
+    reopened = KeyedTable(spark, str(tmp_path))
+    reopened.replace(pairs(spark, (2, 2)))
+    assert rows_of(reopened.read()) == [(1, 1), (2, 2)]
+    with pytest.raises(ValueError, match="is keyed by"):
+        KeyedTable(spark, str(tmp_path), ["value"])
+
+
 def test_intermediate_data_goes_to_the_folder_that_the_session_names(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert new_folder(spark, "x").startswith(f"{shared}/x-")
