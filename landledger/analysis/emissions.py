@@ -22,7 +22,8 @@ def annual_carbon_budget(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_emission_sources(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """The largest pairs of land use and source per run and year, with their share of all pairs."""
     cells = reported_cells(Tables(spark, data_dir), AGRICULTURE, named=True)
-    year, tonnes = Window.partitionBy(*RUN_YEAR), F.col("tonnes")
+    year = Window.partitionBy(*RUN_YEAR)
+    tonnes = F.col("tonnes")
     pairs = sum_once(cells.where(tonnes != 0), [*LAND_USE_YEAR, "source"], "tonnes")
     # Sums that differ only by floating-point error are ties, which the names then settle.
     by_size = year.orderBy(F.round(tonnes, 2).desc(), "land_use", "source")
@@ -63,7 +64,10 @@ def emission_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     change = {name: F.col(f"last_{name}") - F.col(f"first_{name}") for name in values}
     mean = {name: (F.col(f"first_{name}") + F.col(f"last_{name}")) / 2 for name in values}
     return ends.where(change["year"] > 0).select(
-        *("run_id", "land_use", "first_year", "last_year"),
+        "run_id",
+        "land_use",
+        "first_year",
+        "last_year",
         change["mt"].alias("change_mt"),
         (change["area"] * mean["intensity"]).alias("area_effect_mt"),
         (change["intensity"] * mean["area"]).alias("intensity_effect_mt"),

@@ -84,7 +84,8 @@ def ensemble_land_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     areas = yearly_land_use(tables.read("crosstab_cells"), tables.lookup("land_uses"))
     ends = side_by_side("model_year", {BASE_YEAR: "start", HORIZON_YEAR: "end"}, "area_km2")
-    change, enough = F.col("end") - F.col("start"), F.col("n_runs") * AGREEMENT_PCT
+    change = F.col("end") - F.col("start")
+    enough = F.col("n_runs") * AGREEMENT_PCT
     verdict = (
         F.when(F.col("n_growing") * 100 >= enough, "grows")
         .when(F.col("n_shrinking") * 100 >= enough, "shrinks")
@@ -117,7 +118,8 @@ def setting_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     classes = {name: F.lower(name) for name in CUBE_SETTINGS}
     for name, width in BAND_WIDTHS.items():
         classes[name] = F.floor(F.col(name) / width).cast("string")
-    n, mean = F.col("n"), F.col("mean")
+    n = F.col("n")
+    mean = F.col("mean")
     between = F.sum(n * mean**2) - F.sum(n * mean) ** 2 / F.sum(n)
     return (
         complete_net(tables.read("ghg_cells"), HORIZON_YEAR)
@@ -157,7 +159,8 @@ def cell_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversion_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """In roughly how many runs each land conversion occurs, per decade and in ``all`` of them."""
     cells = yearly_crosstabs(Tables(spark, data_dir).read("crosstab_cells"), LAND_USE_CROSSTAB)
-    source, target = F.col("row_label"), F.col("col_label")
+    source = F.col("row_label")
+    target = F.col("col_label")
     is_total = source.isin(*CROSSTAB_TOTALS) | target.isin(*CROSSTAB_TOTALS)
     decade = F.floor(F.col("model_year") / 10) * 10
     sketches = (

@@ -43,9 +43,12 @@ def occupied_areas(tables: Tables) -> DataFrame:
 
 def land_gains_and_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area that each land use kept, gained and lost in a year, and where most losses went."""
-    source, target, area = F.col("from_label"), F.col("to_label"), F.col("area_km2")
+    source = F.col("from_label")
+    target = F.col("to_label")
+    area = F.col("area_km2")
     land_use = F.col("land_use")
-    is_gain, is_loss = source != land_use, target != land_use
+    is_gain = source != land_use
+    is_loss = target != land_use
     largest_loss = F.min(F.when(is_loss, F.struct((-area).alias("rank"), target)))
     return (
         land_flows(Tables(spark, data_dir).read("crosstab_cells"))
@@ -67,8 +70,11 @@ def land_change_components(spark: SparkSession, data_dir: str) -> DataFrame:
     shift is land passed around three or more; both leave the totals as they were, so a lot of
     either points to a solver that churns. The split follows Pontius and Santacruz (2014).
     """
-    source, target, area = F.col("from_label"), F.col("to_label"), F.col("area_km2")
-    forth, back = F.col("forth"), F.col("back")
+    source = F.col("from_label")
+    target = F.col("to_label")
+    area = F.col("area_km2")
+    forth = F.col("forth")
+    back = F.col("back")
     pairs = (
         land_flows(Tables(spark, data_dir).read("crosstab_cells"))
         .where(source != target)
@@ -119,7 +125,8 @@ def management_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*RUN_YEAR, F.col("label").alias("land_use"))
         .agg(F.sum("area_km2").alias("total_km2"))
     )
-    managed_km2, total_km2 = fill_missing("area_after"), F.col("total_km2")
+    managed_km2 = fill_missing("area_after")
+    total_km2 = F.col("total_km2")
     return managed.join(areas, LAND_USE_YEAR, "left").select(
         *LAND_USE_YEAR,
         "management",

@@ -62,8 +62,14 @@ def scenario_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     profit = yearly_profit(tables.read("money_cells"), tables.lookup("land_uses"))
     final_profit = profit.withColumnRenamed("model_year", "last_year")
     return outcomes.join(final_profit, ["run_id", "last_year"], "left").select(
-        *("run_id", "study", "last_year", "net_mt", "target_met", "net_zero_year"),
-        *("profit_bn", "regions_over_limit"),
+        "run_id",
+        "study",
+        "last_year",
+        "net_mt",
+        "target_met",
+        "net_zero_year",
+        "profit_bn",
+        "regions_over_limit",
     )
 
 
@@ -102,7 +108,8 @@ def abatement_cost_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     forgone = F.col("baseline_bn") - F.col("profit_bn")
     per_tonne = F.when(avoided > MIN_AVOIDED_MT, BILLION / MILLION * forgone / avoided)
     return own.join(baseline_rows(tables.read("scenario_runs"), renamed), list(RUN_YEAR)).select(
-        *(*RUN_YEAR, "baseline_run_id"),
+        *RUN_YEAR,
+        "baseline_run_id",
         avoided.alias("avoided_mt"),
         forgone.alias("forgone_bn"),
         per_tonne.alias("dollars_per_tonne"),

@@ -22,7 +22,9 @@ def commodity_trends(spark: SparkSession, data_dir: str, years_ahead: int = 10)
     production = production_by_commodity(spark, data_dir)
     trends = linear_trend(production, ["run_id", "commodity"], "quantity_kt")
     return trends.where(F.col("n_years") >= MIN_TREND_YEARS).select(
-        *("run_id", "commodity", "n_years"),
+        "run_id",
+        "commodity",
+        "n_years",
         F.col("slope").alias("slope_kt"),
         (F.col("last_year") + years_ahead).alias("forecast_year"),
         (F.col("level") + F.col("slope") * years_ahead).alias("forecast_kt"),
@@ -58,7 +60,9 @@ def implied_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def water_breach_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken stretches of reported years in which a region is over its water limit."""
-    region, year, share = ("run_id", "region_name"), F.col("model_year"), F.col("share_pct")
+    region = ("run_id", "region_name")
+    year = F.col("model_year")
+    share = F.col("share_pct")
     is_over = share > WATER_LIMIT_PCT
     # The years of one spell have the same number of compliant years before them.
     marked = peak_shares(Tables(spark, data_dir).read("water_rows")).select(

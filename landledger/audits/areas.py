@@ -24,12 +24,14 @@ def area_continuity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = drop_total_labels(margins.dropna(subset="label"), "label")
 
     # A closing area is filed under the next year, where it meets that year's opening area.
-    closes, year = F.col("side") == AFTER, F.col("model_year")
+    closes = F.col("side") == AFTER
+    year = F.col("model_year")
     boundary = {
         "model_year": F.when(closes, F.col("next_year")).otherwise(year),
         "previous_year": F.when(closes, year).otherwise(F.col("previous_year")),
     }
-    closing, opening = F.col("closing_km2"), F.col("opening_km2")
+    closing = F.col("closing_km2")
+    opening = F.col("opening_km2")
     return (
         labelled.join(adjacent_years(cells, ["run_id"]), list(RUN_YEAR))
         .withColumns(boundary)

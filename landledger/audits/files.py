@@ -97,7 +97,8 @@ def year_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def header_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The emission columns that were ``added`` or ``removed`` since a file's previous year."""
-    series, column = ["run_id", "base_name"], ["irrigation", "source_code"]
+    series = ["run_id", "base_name"]
+    column = ["irrigation", "source_code"]
     # Cells in no proper column stay until the years are known, since they make a year count.
     headers = (
         Tables(spark, data_dir)

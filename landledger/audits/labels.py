@@ -36,7 +36,8 @@ def unknown_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     ``suggestion`` is a listed value that differs only in case or surrounding spaces.
     """
     tables = Tables(spark, data_dir)
-    land_uses, sources = tables.lookup("land_uses"), tables.lookup("ghg_sources")
+    land_uses = tables.lookup("land_uses")
+    sources = tables.lookup("ghg_sources")
     money = matrix.with_extent(tables.read("money_cells")).where(matrix.in_body())
     ghg = tables.read("ghg_cells").where(is_detail())
     return (

@@ -21,7 +21,8 @@ SHARE_TOLERANCE_PCT = 0.01
 
 def margin_mismatches(cells: DataFrame, measure: str) -> DataFrame:
     """The margin cells whose ``stated`` value is missing or differs from the ``computed`` sum."""
-    in_body, value = matrix.in_body(), F.col(measure)
+    in_body = matrix.in_body()
+    value = F.col(measure)
     relevant = matrix.with_extent(cells).where(~in_body | (value != 0))
 
     def margin_cell(row: str, col: str) -> Column:
@@ -97,7 +98,8 @@ def ghg_stated_vs_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def water_share_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Water lines with a ``bad_number``, ``no_limit``, ``no_share`` or a ``share_mismatch``."""
-    limit, stated = F.col("limit_ml"), F.col("share_pct")
+    limit = F.col("limit_ml")
+    stated = F.col("share_pct")
     computed = F.when(limit > 0, percent("required_ml", limit))
     problem = (
         F.when(F.isnull("required_ml") | limit.isNull(), "bad_number")

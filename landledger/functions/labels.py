@@ -29,7 +29,8 @@ def compose(first: ColumnOrName, second: ColumnOrName, separator: str = " ") ->
 
 def collapse_equal(outer: ColumnOrName, inner: ColumnOrName) -> Column:
     """``outer - inner``, or the label just once where both are the same."""
-    outer, inner = as_column(outer), as_column(inner)
+    outer = as_column(outer)
+    inner = as_column(inner)
     return F.when(outer == inner, outer).otherwise(compose(outer, inner, " - "))
 
 

@@ -30,8 +30,8 @@ CATEGORY_PREFIXES = {
     "cost": "cost",
 }
 
-# Dots at the start of a name belong to the stem.
-STEM_AND_EXTENSION = r"(?s)\A(\.*+.*?)(\.[^.]*+)?\z"
+# The stem takes any leading dots, and then all up to the last dot if there is one.
+STEM_AND_EXTENSION = r"(?s)\A(\.*+(?:.*(?=\.)|.*))(.*)"
 
 
 def file_name(path: ColumnOrName) -> Column:

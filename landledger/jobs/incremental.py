@@ -35,9 +35,8 @@ def refresh_net_emissions(files: RunFiles, output: str) -> DataFrame:
             return report.read()
 
     load_no = (progress.note("load_no") or 0) + 1
-    nets = with_cumulative(
-        yearly_net(scans.ghg_cells(check_files(files.read(["ghg"], runs=changed))))
-    )
+    cells = scans.ghg_cells(check_files(files.read(["ghg"], runs=changed)))
+    nets = with_cumulative(yearly_net(cells))
     report.replace(nets.withColumn("load_no", F.lit(load_no)), covering=changed)
     progress.replace(seen if changed is None else changed, load_no=load_no)
     return report.read()
@@ -55,9 +54,6 @@ def merge_quantity_exports(delivery: DataFrame, output: str) -> DataFrame:
     if table.exists():
         years = lines.select(*RUN_YEAR).distinct()
         lines = lines.unionByName(join_summary(table.read(), years, RUN_YEAR, "left_semi"))
-    table.replace(
-        lines.join(newest_files(lines, RUN_YEAR), "file_id", "left_semi")
-        .distinct()
-        .select(*columns)
-    )
+    current = lines.join(newest_files(lines, RUN_YEAR), "file_id", "left_semi")
+    table.replace(current.select(*columns).distinct())
     return table.read()

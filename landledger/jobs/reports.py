@@ -11,7 +11,7 @@ The files are read and checked once. Each subject then publishes an edition that
 Faults in the data never raise; they end up in the quarantine, so no run can hold up another.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from functools import partial, reduce
 from typing import Any
@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landledger.jobs.concurrency import run_together
-from landledger.jobs.subjects import SUBJECTS, Frames, Subject
+from landledger.jobs.subjects import SUBJECTS
+from landledger.jobs.subjects.base import Frames, Subject
 from landledger.sinks.text_files import write_files
 from landledger.sources.catalog import catalog
 from landledger.sources.csv_files import broken, check_files
@@ -39,7 +40,8 @@ def build_report_data(
 
     ``data_dir`` holds either the ``run_files`` table or one folder tree per run.
     """
-    files, lookups = RunFiles.open(spark, data_dir), load_lookups(Tables(spark, data_dir))
+    files = RunFiles.open(spark, data_dir)
+    lookups = load_lookups(Tables(spark, data_dir))
     return build_all(files, lookups, output or new_folder(spark, "build"), base_year)
 
 
@@ -65,20 +67,23 @@ def build_all(
 
     steps = {}
     if is_pending("catalog"):
-        steps["catalog"] = partial(
-            publish_table, catalog(files.listing), f"{output}/catalog", **notes
-        )
-    if subjects := [
-        kind(lookups, base_year) for kind in SUBJECTS.values() if is_pending(kind.name)
-    ]:
+        listed = catalog(files.listing)
+        steps["catalog"] = partial(publish_table, listed, f"{output}/catalog", **notes)
+    subjects = [kind(lookups, base_year) for name, kind in SUBJECTS.items() if is_pending(name)]
+    if subjects:
         steps["subjects"] = partial(_publish_subjects, subjects, files, output, notes)
     run_together(spark, steps)
 
-    editions = [Editions(spark, f"{output}/{name}").require_current() for name in SUBJECTS]
-    manifests = spark.read.parquet(*[f"{edition.folder}/manifest" for edition in editions])
+    manifests = spark.read.parquet(*subject_folders(spark, output, "manifest"))
     return publish_table(manifests, f"{output}/manifest", **notes)
 
 
+def subject_folders(spark: SparkSession, output: str, part: str) -> list[str]:
+    """Where each subject of a build now keeps one of its parts, such as ``reports``."""
+    editions = [Editions(spark, f"{output}/{name}").require_current() for name in SUBJECTS]
+    return [f"{edition.folder}/{part}" for edition in editions]
+
+
 def build_subject(
     spark: SparkSession,
     data_dir: str,
@@ -99,25 +104,17 @@ def publish_subject(subject: Subject, checked: DataFrame, output: str, **notes:
     spark = checked.sparkSession
     checked = checked.where(F.col("family").isin(*subject.families))
     with Editions(spark, output).publishing(**notes) as edition:
-
-        def saving(frame: DataFrame, part: str):
-            return partial(store, frame, f"{edition.folder}/{part}")
-
-        def saving_all(frames: Frames, part: str):
-            return {name: saving(frame, f"{part}/{name}") for name, frame in frames.items()}
-
-        facts = run_together(spark, saving_all(subject.facts(checked), "facts"))
+        facts = run_together(spark, _writes(subject.facts(checked), f"{edition.folder}/facts"))
         results = store(subject.results(facts), f"{edition.folder}/results")
+
         rejects = {"broken_files": broken(checked), **subject.rejects(checked, facts)}
         documents = subject.documents(facts, results)
-        run_together(
-            spark,
-            {
-                "reports": partial(write_files, documents, f"{edition.folder}/reports"),
-                "manifest": saving(manifest(subject.name, checked, results), "manifest"),
-                **saving_all(rejects, "quarantine"),
-            },
-        )
+        steps = {
+            "reports": partial(write_files, documents, f"{edition.folder}/reports"),
+            **_writes({"manifest": manifest(subject.name, checked, results)}, edition.folder),
+            **_writes(rejects, f"{edition.folder}/quarantine"),
+        }
+        run_together(spark, steps)
     return results
 
 
@@ -173,15 +170,18 @@ def _publish_subjects(
     subjects: Sequence[Subject], files: RunFiles, output: str, notes: dict[str, Any]
 ) -> None:
     with _checked_files(files, subjects) as checked:
-        steps = {
-            subject.name: partial(
-                publish_subject, subject, checked, f"{output}/{subject.name}", **notes
-            )
-            for subject in subjects
-        }
+
+        def publish(subject: Subject) -> DataFrame:
+            return publish_subject(subject, checked, f"{output}/{subject.name}", **notes)
+
+        steps = {subject.name: partial(publish, subject) for subject in subjects}
         run_together(checked.sparkSession, steps)
 
 
+def _writes(tables: Frames, folder: str) -> dict[str, Callable[[], DataFrame]]:
+    return {name: partial(store, table, f"{folder}/{name}") for name, table in tables.items()}
+
+
 def _checked_files(
     files: RunFiles, subjects: Sequence[Subject]
 ) -> AbstractContextManager[DataFrame]:
@@ -193,8 +193,9 @@ def _checked_files(
 def _fingerprint(files: RunFiles, lookups: Lookups) -> str:
     """Changes when a file is added, removed or rewritten, or a lookup is edited."""
     stamps = files.listing.select("file_id", "run_id", "file_path", "written_at", "size_bytes")
-    hashes = [
-        rows.select(F.xxhash64("*").alias("hash")) for rows in (stamps, *vars(lookups).values())
-    ]
-    count, digest = reduce(DataFrame.union, hashes).agg(F.count("*"), F.bit_xor("hash")).first()
+    inputs = (stamps, lookups.land_uses, lookups.ghg_sources, lookups.gas_weights)
+    hashes = reduce(
+        DataFrame.union, [rows.select(F.xxhash64("*").alias("hash")) for rows in inputs]
+    )
+    count, digest = hashes.agg(F.count("*"), F.bit_xor("hash")).first()
     return f"{count}:{digest}"

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from landledger.functions import paths
 from landledger.functions.labels import recode
 from landledger.jobs.embed import embed
-from landledger.jobs.subjects import SUBJECTS
+from landledger.jobs.reports import subject_folders
 from landledger.sinks.run_reports import read_reports
-from landledger.storage.editions import Editions
 from landledger.storage.scratch import checkpoint
 
 
@@ -23,11 +22,9 @@ def publish_run_sites(
     ``templates`` gives the HTML for each keyword. Returns the embedded blocks; a site has the id of
     its run.
     """
-    editions = [Editions(spark, f"{build_output}/{name}").require_current() for name in SUBJECTS]
-    reports = reduce(
-        DataFrame.union, [read_reports(spark, f"{edition.folder}/reports") for edition in editions]
-    )
-    data_files = reports.select(
+    folders = subject_folders(spark, build_output, "reports")
+    reports = reduce(DataFrame.union, [read_reports(spark, folder) for folder in folders])
+    data_files = checkpoint(reports).select(
         F.col("run_id").alias("site_id"), paths.file_name("path").alias("file_path"), "file_text"
     )
     keyword = F.col("page_keyword")
@@ -39,6 +36,4 @@ def publish_run_sites(
         .withColumn("file_text", recode(keyword, templates))
     )
     site_files = pages.unionByName(data_files, allowMissingColumns=True)
-    return embed(
-        checkpoint(site_files.withColumn("file_id", F.xxhash64("site_id", "file_path"))), output
-    )
+    return embed(site_files.withColumn("file_id", F.xxhash64("site_id", "file_path")), output)

@@ -28,7 +28,8 @@ RIDGE = 1e-6
 
 def features() -> Column:
     """Target and carbon price, with an intercept and slopes of their own under a hard limit."""
-    target, price = F.col("ghg_target_mt"), F.col("carbon_price")
+    target = F.col("ghg_target_mt")
+    price = F.col("carbon_price")
     hard = indicator("limit_mode", "hard")
     return feature_vector(target, price, hard, hard * target, hard * price)
 

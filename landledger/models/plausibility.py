@@ -118,9 +118,9 @@ def relative_years(series: DataFrame) -> DataFrame:
     whenever one series lacks years that the others have. A series with a single year has no trend
     and is left out.
     """
-    run, own, year = Window.partitionBy("run_id"), Window.partitionBy("run_id", "series"), F.col(
-        "model_year"
-    )
+    run = Window.partitionBy("run_id")
+    own = Window.partitionBy("run_id", "series")
+    year = F.col("model_year")
     middle = (F.min(year).over(run) + F.max(year).over(run)) / 2
     at_middle = F.col("value") - F.regr_slope("value", year).over(own) * (year - middle)
     level = F.nullif(F.abs(F.percentile("at_middle", 0.5).over(own)), F.lit(0.0))
@@ -177,7 +177,8 @@ def score_runs(years: DataFrame, normality: Normality) -> DataFrame:
     residual = sum(F.get("weights", at) * F.get("scores", at) for at in range(len(SERIES)))
 
     at = F.col("at").cast("int")
-    relative, level = F.get("relative", at), F.get("levels", at)
+    relative = F.get("relative", at)
+    level = F.get("levels", at)
     departure = F.struct(
         F.abs(F.col("residual") / F.col("residual_spread")).alias("score"),
         "model_year",

@@ -85,7 +85,8 @@ def discover_rules(runs: DataFrame, max_rules: int = 3, max_conditions: int = 4)
         )
     )
 
-    rules, uncovered = [], groups.where(is_training)
+    rules = []
+    uncovered = groups.where(is_training)
     while len(rules) < max_rules and (rule := _grow(uncovered, min_runs, max_conditions)):
         rules.append(rule)
         uncovered = uncovered.where(~_meets(rule))
@@ -97,7 +98,10 @@ def discover_rules(runs: DataFrame, max_rules: int = 3, max_conditions: int = 4)
     return groups.groupBy(rule_no.alias("rule_no")).agg(*_measures(TRAIN), *_measures(TEST)).select(
         "rule_no",
         F.element_at(F.lit(texts), F.col("rule_no")).alias("rule"),
-        *("train_runs", "train_success_rate", "test_runs", "test_success_rate"),
+        "train_runs",
+        "train_success_rate",
+        "test_runs",
+        "test_success_rate",
     )
 
 

@@ -48,7 +48,8 @@ def side_by_side(
     ``others`` names a further column for all remaining members, null included. Unlike ``pivot``,
     this needs one aggregation and can stand next to other aggregates.
     """
-    label, value = F.col(member), F.col(measure)
+    label = F.col(member)
+    value = F.col(measure)
     cells = [aggregate(F.when(label == key, value)).alias(name) for key, name in columns.items()]
     if others:
         cells.append(aggregate(F.when(label.isin(*columns), None).otherwise(value)).alias(others))

@@ -141,7 +141,8 @@ class _RunMatrices:
         encoded = ends.dictionary_encode()
         self.labels = encoded.dictionary
         self._sources, self._targets = encoded.indices.to_numpy().reshape(2, -1)
-        self._years, self._areas = run["model_year"].to_numpy(), run["area_km2"].to_numpy()
+        self._years = run["model_year"].to_numpy()
+        self._areas = run["area_km2"].to_numpy()
         self.years = np.unique(self._years)
 
     def areas(self, year: int) -> np.ndarray:
@@ -176,7 +177,8 @@ def _trace_run(run: pa.Table) -> pa.Table:
 def _project_run(run: pa.Table, n_steps: int) -> pa.Table:
     matrices = _RunMatrices(run)
     (year,) = matrices.years
-    shares, history = matrices.shares(year), [matrices.areas(year).sum(axis=0)]
+    shares = matrices.shares(year)
+    history = [matrices.areas(year).sum(axis=0)]
     for _ in range(n_steps):
         history.append(history[-1] @ shares)
     held = np.stack(history[1:])

@@ -25,10 +25,12 @@ def resolve_roots(links: DataFrame, node: str, parent: str) -> DataFrame:
     )
 
     # While any chain is unfinished, a pass settles a node on it. What is left after that is cyclic.
-    was_open, still_open = None, _count_open(state)
+    was_open = None
+    still_open = _count_open(state)
     while still_open and still_open != was_open:
         state = checkpoint(_jump(state, node))
-        was_open, still_open = still_open, _count_open(state)
+        was_open = still_open
+        still_open = _count_open(state)
 
     settled = F.col("settled")
     return state.select(

@@ -89,7 +89,8 @@ def share_of_row_total(value: str, total_label: str) -> Column:
 
 def row_heat(value: str) -> Column:
     """A cell on a scale from its row's lowest (0) to highest value (1); 0 in a constant row."""
-    lowest, highest = F.min(value).over(_matrix_row()), F.max(value).over(_matrix_row())
+    lowest = F.min(value).over(_matrix_row())
+    highest = F.max(value).over(_matrix_row())
     heat = fill_missing(F.try_divide(F.col(value) - lowest, highest - lowest))
     return F.when(F.col(value).isNotNull(), heat)
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from landledger.operators.joins import broadcast_if_few
+from landledger.vocabulary import RUN_YEAR
 
 
 def by_year(*series: str) -> WindowSpec:
@@ -21,11 +22,15 @@ def running_total(value: Column | str, *series: str) -> Column:
     return F.sum(value).over(by_year(*series).rowsBetween(Window.unboundedPreceding, 0))
 
 
-def endpoint_years(rows: DataFrame, with_first: bool = True) -> DataFrame:
-    """The rows, of any grain, of each run's last year and, unless told otherwise, of its first."""
-    bounds = [F.max("model_year"), *([F.min("model_year")] if with_first else [])]
-    ends = rows.groupBy("run_id").agg(F.explode(F.array(*bounds)).alias("model_year"))
-    return rows.join(broadcast_if_few(ends), ends.columns, "left_semi")
+def endpoint_years(rows: DataFrame) -> DataFrame:
+    """The rows, of any grain, of each run's first and last year, with the flag ``is_last_year``."""
+    bounds = rows.groupBy("run_id").agg(
+        F.min("model_year").alias("first_year"), F.max("model_year").alias("last_year")
+    )
+    both_years = F.explode(F.array_distinct(F.array("first_year", "last_year")))
+    is_last = (F.col("model_year") == F.col("last_year")).alias("is_last_year")
+    ends = bounds.withColumn("model_year", both_years).select(*RUN_YEAR, is_last)
+    return rows.join(broadcast_if_few(ends), list(RUN_YEAR))
 
 
 def adjacent_years(rows: DataFrame, series: Sequence[str]) -> DataFrame:
@@ -40,7 +45,8 @@ def adjacent_years(rows: DataFrame, series: Sequence[str]) -> DataFrame:
 
 def fill_years(points: DataFrame, series: Sequence[str], value: str) -> DataFrame:
     """Add the years between reported ones, on a straight line, and mark them ``interpolated``."""
-    year, window = F.col("model_year"), by_year(*series)
+    year = F.col("model_year")
+    window = by_year(*series)
     spans = points.select(
         *series,
         year,
@@ -64,7 +70,8 @@ def linear_trend(points: DataFrame, series: Sequence[str], value: str) -> DataFr
     Gives ``n_years``, ``last_year``, ``slope``, ``level`` (the line at the last year) and ``rmse``.
     Residuals are summed explicitly, since the closed formula cancels badly for a near-perfect fit.
     """
-    whole, year = Window.partitionBy(*series), F.col("model_year")
+    whole = Window.partitionBy(*series)
+    year = F.col("model_year")
     slope = F.regr_slope(value, year).over(whole)
     fitted = F.avg(value).over(whole) + slope * (year - F.avg(year).over(whole))
     return (

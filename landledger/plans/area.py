@@ -55,9 +55,14 @@ def margin_fact(margins: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
     """One row per labelled margin cell. An opening margin describes the base year."""
     year = F.when(F.col("side") == BEFORE, base_year).otherwise(F.col("model_year"))
     return matrix.drop_total_labels(margins, "label").select(
-        *("file_id", "side", "label_no", "run_id"),
+        "file_id",
+        "side",
+        "label_no",
+        "run_id",
         year.alias("model_year"),
-        *("base_name", "label", "area_km2"),
+        "base_name",
+        "label",
+        "area_km2",
     )
 
 
@@ -89,6 +94,11 @@ def area_report(areas: DataFrame, *member: str) -> DataFrame:
     )
 
 
+def conflicts(report: DataFrame) -> DataFrame:
+    """The keys of an area report that several margins claim."""
+    return report.where(F.col("n_margins") > 1).drop("area_km2")
+
+
 def yearly_land_use(crosstab_cells: DataFrame, land_uses: DataFrame) -> DataFrame:
     """The area report by land use, straight from the feed."""
     fact = delivered_fact(crosstab_cells, LAND_USE_CROSSTAB)
@@ -129,7 +139,7 @@ def area_by_land_use(spark: SparkSession, data_dir: str, output: str | None = No
     """
     tables = Tables(spark, data_dir)
     report = checkpoint(yearly_land_use(tables.read("crosstab_cells"), tables.lookup("land_uses")))
-    quarantine(report.where(F.col("n_margins") > 1).drop("area_km2"), output)
+    quarantine(conflicts(report), output)
     return report
 
 

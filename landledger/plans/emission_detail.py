@@ -41,7 +41,6 @@ REPORTED_GROUPS = {
 LAND = ("land_use", "land_group", "land_category")
 DETAIL_COLUMNS = (*RUN_YEAR, "sector", *LAND, "irrigation", "source", "tonnes")
 IRRIGATION_COLUMNS = {"dry": "dry_mt", "irr": "irr_mt"}
-NESTED_FILE = "GHG_last_year_by_source.json"
 
 
 def in_sectors(ghg_cells: DataFrame, *sectors: str) -> DataFrame:
@@ -63,13 +62,15 @@ def is_detail() -> Column:
 
 def is_reported() -> Column:
     """Whether a cell's ``land_group`` is one that its ``sector`` reports; null if it has none."""
-    sector, group = F.col("sector"), F.col("land_group")
-    return F.coalesce(
-        *[F.when(sector == name, group.isin(*groups)) for name, groups in REPORTED_GROUPS.items()]
-    )
+    by_sector = [
+        F.when(F.col("sector") == sector, F.col("land_group").isin(*groups))
+        for sector, groups in REPORTED_GROUPS.items()
+    ]
+    return F.coalesce(*by_sector)
 
 
 def detail_cells(ghg_cells: DataFrame, *sectors: str) -> DataFrame:
+    """The cells of some sectors without their totals."""
     return in_sectors(ghg_cells, *sectors).where(is_detail())
 
 
@@ -108,19 +109,18 @@ def megatonnes(detail: DataFrame, *by: str) -> DataFrame:
     return sums.select(*RUN_YEAR, *by, (fill_missing("tonnes") / MILLION).alias("mt"))
 
 
-def first_and_last_year_report(detail: DataFrame) -> DataFrame:
-    """Megatonnes per irrigation and land use in each run's first and last year."""
-    ends = endpoint_years(detail).dropna(subset="irrigation")
+def first_and_last_year_report(ends: DataFrame) -> DataFrame:
+    """Megatonnes per irrigation and land use, from the cells of each run's first and last year."""
     period = qualify("irrigation", "model_year").alias("period_label")
-    by = ("irrigation", "land_use")
-    return megatonnes(ends, *by).select(*RUN_YEAR, *by, period, "mt")
+    sums = megatonnes(ends.dropna(subset="irrigation"), "irrigation", "land_use")
+    return sums.select(*RUN_YEAR, "irrigation", "land_use", period, "mt")
 
 
-def last_year_series(detail: DataFrame) -> DataFrame:
-    """Per run and source, ``data``: the megatonnes of each land use in the run's last year."""
-    last = endpoint_years(detail, with_first=False).dropna(subset="source")
-    points = megatonnes(last, "source", "land_use")
-    return nest_series(points, ["run_id", "source"], "land_use", "mt")
+def last_year_json(ends: DataFrame) -> DataFrame:
+    """The fragments of a JSON file per run: for each source, its last megatonnes by land use."""
+    points = megatonnes(ends.where("is_last_year").dropna(subset="source"), "source", "land_use")
+    series = nest_series(points, ["run_id", "source"], "land_use", "mt")
+    return nested_json.render(series, report_path("GHG_last_year_by_source.json"), "source")
 
 
 def fact_ghg_classified(
@@ -135,7 +135,8 @@ def fact_ghg(
     spark: SparkSession, data_dir: str, output: str | None = None, sector: str | None = None
 ) -> DataFrame:
     """Load the emission fact, a row per cell and gas, into ``output``, replacing runs delivered."""
-    tables, sectors = Tables(spark, data_dir), list(REPORTED_GROUPS) if sector is None else [sector]
+    tables = Tables(spark, data_dir)
+    sectors = list(REPORTED_GROUPS) if sector is None else [sector]
     gases = split_into_gases(_delivered_fact(tables, *sectors), tables.lookup("gas_weights"))
     fact = gases.select(*POSITION, "gas", *DETAIL_COLUMNS)
     return load_runs(fact, tables.read("ghg_cells"), output, sector=sectors)
@@ -164,7 +165,8 @@ def ghg_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ghg_first_vs_last_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agricultural emissions per irrigation and land use in each run's first and last year."""
-    return first_and_last_year_report(reported_cells(Tables(spark, data_dir), AGRICULTURE))
+    cells = reported_cells(Tables(spark, data_dir), AGRICULTURE)
+    return first_and_last_year_report(endpoint_years(cells))
 
 
 def ghg_last_year_nested(
@@ -172,8 +174,8 @@ def ghg_last_year_nested(
 ) -> DataFrame:
     """Export each run's final agricultural emissions as nested JSON series, and read them back."""
     cells = reported_cells(Tables(spark, data_dir), AGRICULTURE, named=True)
-    pieces = nested_json.render(last_year_series(cells), report_path(NESTED_FILE), "source")
-    return nested_json.parse(publish_reports(pieces, output)).withColumnsRenamed(
+    files = publish_reports(last_year_json(endpoint_years(cells)), output)
+    return nested_json.parse(files).withColumnsRenamed(
         {"series_name": "source", "point_name": "land_use", "value": "mt"}
     )
 

@@ -70,7 +70,13 @@ def money_fact(body: DataFrame, land_uses: DataFrame) -> DataFrame:
     cells = drop_zeros(roll_up_livestock(body, land_uses))
     money_type = replace_text("money_type", "Revenue", "Crop")
     return describe_land(cells, "source", land_uses, "left").select(
-        *("file_id", "row_no", "col_no", *RUN_YEAR, "money_kind", "source", "irrigation"),
+        "file_id",
+        "row_no",
+        "col_no",
+        *RUN_YEAR,
+        "money_kind",
+        "source",
+        "irrigation",
         money_type.alias("money_type"),
         replace_text(compose("source", money_type), "Dairy Milk", "Dairy").alias("source_type"),
         F.when(F.col("land_group") == CROP, CROP).otherwise(LIVESTOCK).alias("crop_lvstk"),
@@ -105,7 +111,8 @@ def source_balances(fact: DataFrame) -> DataFrame:
 
 def profit_report(fact: DataFrame) -> DataFrame:
     """Revenue, cost and profit in billions per run and year. Cost is negated, to chart downward."""
-    revenue, cost = F.sum("revenue") / BILLION, negate(F.sum("cost") / BILLION)
+    revenue = F.sum("revenue") / BILLION
+    cost = negate(F.sum("cost") / BILLION)
     return (
         source_balances(fact)
         .groupBy(*RUN_YEAR)
@@ -126,7 +133,8 @@ def fact_money(
 ) -> DataFrame:
     """Load the money fact, or one ``kind`` of it, into ``output``, replacing the runs delivered."""
     tables = Tables(spark, data_dir)
-    cells, kinds = tables.read("money_cells"), MONEY_KINDS if kind is None else [kind]
+    cells = tables.read("money_cells")
+    kinds = MONEY_KINDS if kind is None else [kind]
     fact = money_fact(delivered_body(of_kinds(cells, *kinds)), tables.lookup("land_uses"))
     return load_runs(fact, cells, output, money_kind=kinds)
 

@@ -22,17 +22,18 @@ def delivered_lines(water_rows: DataFrame) -> DataFrame:
     return drop_repeats(water_rows, *REGION_YEAR, *VOLUMES, "share_pct")
 
 
-def water_fact(lines: DataFrame) -> DataFrame:
-    """Lines with their volumes as numbers.
+def water_fact(lines: DataFrame, *carried: str) -> DataFrame:
+    """Lines with their volumes as numbers, and any further ``carried`` columns.
 
-    Where one does not read as a number, ``unread_volumes`` keeps the texts of all three.
+    Where a volume does not read as a number, ``unread_volumes`` keeps the texts of all three.
     """
-    numbers = [parse_grouped_number(name).alias(name) for name in VOLUMES]
-    typed = lines.select(
-        "file_id", "row_no", *REGION_YEAR, *numbers, "share_pct", F.struct(*VOLUMES).alias("texts")
-    )
     any_unread = F.greatest(*[F.isnull(name) for name in VOLUMES])
-    return typed.withColumn("unread_volumes", F.when(any_unread, F.col("texts"))).drop("texts")
+    return (
+        lines.select("file_id", "row_no", *REGION_YEAR, *VOLUMES, "share_pct", *carried)
+        .withColumn("unread_volumes", F.struct(*VOLUMES))
+        .withColumns({name: parse_grouped_number(name) for name in VOLUMES})
+        .withColumn("unread_volumes", F.when(any_unread, F.col("unread_volumes")))
+    )
 
 
 def water_report(fact: DataFrame, *measures: str) -> DataFrame:
@@ -92,7 +93,8 @@ def pivot_strict_conflicts(spark: SparkSession, data_dir: str, strict: bool = Fa
     lines = drop_repeats(rows, *REGION_YEAR, "written_at", "share_pct")
     if strict:
         require_unique(lines, REGION_YEAR)
-    n_lines, n_shares = F.count("*"), F.count("share_pct")
+    n_lines = F.count("*")
+    n_shares = F.count("share_pct")
     differ = (n_shares > 0) & ((n_shares < n_lines) | (F.min("share_pct") < F.max("share_pct")))
     return (
         lines.groupBy(*REGION_YEAR)

@@ -22,7 +22,8 @@ def render(cells: DataFrame, path: Column) -> DataFrame:
     The cells must fill a grid of ``row_no`` by ``col_no``, and have ``from_label``, ``to_label``,
     the ``display`` text and a ``heat`` between 0 and 1.
     """
-    row_no, col_no = F.col("row_no"), F.col("col_no")
+    row_no = F.col("row_no")
+    col_no = F.col("col_no")
     in_corner = (row_no == 1) & (col_no == 1)
     column_title = F.format_string(COLUMN_TITLE, escape("to_label"))
     row_start = F.format_string(ROW_START, escape("from_label"))

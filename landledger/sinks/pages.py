@@ -69,7 +69,9 @@ class _DivFinder(HTMLParser):
     def __init__(self, text: str, attribute: str, value: str) -> None:
         super().__init__()
         self.spans: list[tuple[int, int, int]] = []
-        self._text, self._attribute, self._value = text, attribute, value
+        self._text = text
+        self._attribute = attribute
+        self._value = value
         self._line_starts = [0, *accumulate(len(line) + 1 for line in text.split("\n"))]
         self._start = self._depth = 0
         self.feed(text)
@@ -79,7 +81,8 @@ class _DivFinder(HTMLParser):
         if tag == "div" and self._depth:
             self._depth += 1
         elif tag == "div" and dict(reversed(attrs)).get(self._attribute) == self._value:
-            self._start, self._depth = self._offset(), 1
+            self._start = self._offset()
+            self._depth = 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in ("body", "html"):
@@ -104,13 +107,15 @@ class _BlockReader(HTMLParser):
 
     def __init__(self, page: dict, blocks: list[dict]) -> None:
         super().__init__()
-        self._page, self._blocks = page, blocks
+        self._page = page
+        self._blocks = blocks
         self._in_data_div = False
         self._attributes: dict[str, str | None] = {}
         self._pieces: list[str] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self._attributes, self._pieces = dict(reversed(attrs)), []
+        self._attributes = dict(reversed(attrs))
+        self._pieces = []
         if tag == "div":
             self._in_data_div = self._attributes.get("id") == DATA_DIV_ID
 
@@ -131,7 +136,8 @@ class _BlockReader(HTMLParser):
 
 def _read_blocks(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, root = fs.FileSystem.from_uri(uri)
-    blocks, unsent = [], 0
+    blocks = []
+    unsent = 0
     for page in (row for batch in batches for row in batch.to_pylist()):
         stream = file_system.open_input_stream(f"{root}/{page.pop('path')}", compression=None)
         reader = _BlockReader(page, blocks)

@@ -29,9 +29,6 @@ INDEX = "index"
 INDEX_SCHEMA = "path string, size_bytes bigint"
 INDEX_BATCH_ROWS = 10_000
 
-# On these stores an object appears whole when it is closed, and renaming would copy it.
-OBJECT_STORES = ("s3", "gcs")
-
 
 def fragment(text: Column, *place: Column | int) -> Column:
     """A struct of ``place`` and ``text``; with a null text it stands for no fragment."""
@@ -50,7 +47,7 @@ def by_file(rows: DataFrame) -> DataFrame:
     The work lies in opening files rather than in bytes, so the partitions must not be coalesced.
     """
     spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
     return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), "path")
 
 
@@ -92,13 +89,11 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]
 def _write(file_system: fs.FileSystem, root: str, path: str, chunks: Iterator[pa.Buffer]) -> int:
     if {"", ".", ".."} & set(path.split("/")):
         raise ValueError(f"Not a plain relative path: {path!r}")
-    target = draft = f"{root}/{path}"
-    if file_system.type_name not in OBJECT_STORES:
-        parent = posixpath.dirname(target)
-        file_system.create_dir(parent)
-        draft = f"{parent}/.attempt-{TaskContext.get().taskAttemptId()}"
+    target = f"{root}/{path}"
+    parent = posixpath.dirname(target)
+    draft = f"{parent}/.attempt-{TaskContext.get().taskAttemptId()}"
+    file_system.create_dir(parent)
     with file_system.open_output_stream(draft, compression=None) as stream:
         size = sum(stream.write(chunk) for chunk in chunks)
-    if draft != target:
-        file_system.move(draft, target)
+    file_system.move(draft, target)
     return size

@@ -4,6 +4,8 @@ Every file has its own members, so there is no pivot to a common schema. Instead
 out how many commas separate it from the one before, and becomes a fragment of its file.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +40,14 @@ def cells(
     )
 
 
+def fixed_columns(table: DataFrame, path: Column, columns: Sequence[str]) -> DataFrame:
+    """The cells of a report that is wide already, with a row per path and year, in column order."""
+    texts = table.withColumns({name: F.col(name).cast("string") for name in columns})
+    rows = texts.unpivot([path.alias("path"), "model_year"], list(columns), "member", "value")
+    rank = F.array_position(F.lit(list(columns)), F.col("member"))
+    return cells(rows, F.col("path"), "member", "value", rank)
+
+
 def render(wide_cells: DataFrame) -> DataFrame:
     """The fragments of the files that :func:`cells` describes. Absent and null cells are empty."""
     file = Window.partitionBy("path")
@@ -67,7 +77,8 @@ def render(wide_cells: DataFrame) -> DataFrame:
 
 
 def _field(start: str, previous_field: Column, content: str, ends_line: Column) -> Column:
-    comma, field_no = F.lit(","), F.col("field_no")
+    comma = F.lit(",")
+    field_no = F.col("field_no")
     return F.concat_ws(
         "",
         F.when(previous_field == 0, F.col(start)),

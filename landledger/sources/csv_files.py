@@ -20,10 +20,11 @@ def check_files(files: DataFrame) -> DataFrame:
     """Split family files into ``header`` (fields per header line) and ``body`` (data lines).
 
     ``reason`` is null for a sound file, and otherwise the first of ``unreadable``, ``ragged``
-    (an open quote, or lines of unequal width), ``no_rows`` and ``missing_column``. Only broken
-    files keep their ``file_text``.
+    (an open quote, or lines of unequal width), ``no_rows`` and ``missing_column``. Sound files
+    lose their ``file_text``, and broken ones their ``body``.
     """
-    lines, depth = F.col("_lines"), F.col("_depth")
+    lines = F.col("_lines")
+    depth = F.col("_depth")
     split = computed_once(files, _lines=csv_text.lines("file_text"), _depth=_header_lines())
     has_caption = (depth > 1) & F.get(lines, depth).rlike(CAPTION_LINE)
     parts = computed_once(
@@ -39,7 +40,8 @@ def check_files(files: DataFrame) -> DataFrame:
     )
     return (
         computed_once(parts, reason=reason)
-        .withColumn("file_text", F.when(F.col("reason").isNotNull(), F.col("file_text")))
+        .withColumn("file_text", F.when(F.isnotnull("reason"), F.col("file_text")))
+        .withColumn("body", F.when(F.isnull("reason"), F.col("body")))
         .drop("_lines", "_depth")
     )
 
@@ -63,12 +65,13 @@ def broken(checked: DataFrame) -> DataFrame:
 
 
 def named_fields(files: DataFrame, family: str) -> DataFrame:
-    """One row per data line of sound files, with the family's columns as text, found by name."""
+    """One row per data line, with its ``row_label`` and the family's columns, found by name.
+
+    All of them are text. A broken file gives a single row in which they are null.
+    """
     layout = FAMILIES[family]
     positions = {f"_at_{name}": _position(family, title) for name, title in layout.columns.items()}
     values = {name: _field(F.col(f"_at_{name}")) for name in layout.columns}
-    if layout.labelled_rows:
-        values["row_label"] = _field(F.lit(0))
     lines = _data_lines(files.withColumns(positions))
     return lines.withColumns(values).drop("header", "_fields", *positions)
 
@@ -80,7 +83,7 @@ def matrix_cells(files: DataFrame, headers: list[str], value: str) -> DataFrame:
     also get ``row_no``, ``col_no``, ``row_label`` and the extent ``n_rows`` by ``n_cols``.
     """
     extent = {"n_rows": F.size("body"), "n_cols": F.size(F.get("header", 0)) - 1}
-    rows = _data_lines(files.withColumns(extent)).withColumn("row_label", _field(F.lit(0)))
+    rows = _data_lines(files.withColumns(extent))
     cells = rows.select("*", F.posexplode_outer("_fields").alias("col_no", "_field"))
     columns = {name: F.get(F.get("header", at), "col_no") for at, name in enumerate(headers)}
     columns[value] = parse_number(csv_text.unquote("_field"))
@@ -90,7 +93,8 @@ def matrix_cells(files: DataFrame, headers: list[str], value: str) -> DataFrame:
 def _data_lines(files: DataFrame) -> DataFrame:
     lines = files.select("*", F.posexplode_outer("body").alias("_index", "_line"))
     numbered = {"row_no": F.col("_index") + 1, "_fields": csv_text.raw_fields("_line")}
-    return lines.withColumns(numbered).drop("body", "_index", "_line")
+    labelled = lines.withColumns(numbered).withColumn("row_label", _field(F.lit(0)))
+    return labelled.drop("body", "_index", "_line")
 
 
 def _field(index: Column) -> Column:
@@ -99,7 +103,7 @@ def _field(index: Column) -> Column:
 
 def _position(family: str, title: str) -> Column:
     """The index, from 0, of the first column with this header; null if there is none."""
-    skipped = int(FAMILIES[family].labelled_rows)
+    skipped = int(FAMILIES[family].is_matrix)
     top = F.get("header", 0)
     found = F.array_position(F.slice(top, skipped + 1, F.array_size(top)), title)
     return (F.nullif(found, F.lit(0)) + (skipped - 1)).cast("int")

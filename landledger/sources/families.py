@@ -22,13 +22,13 @@ class Family:
     """A file layout.
 
     ``base_name`` is a pattern for the start of the base name. ``columns`` maps our column names to
-    the headers that each file must have. With ``labelled_rows`` the first field is the row label.
+    the headers that each file must have. In a matrix, the first field has no header.
     """
 
     base_name: str
     header_lines: int = 1
     columns: Mapping[str, str] = field(default_factory=dict)
-    labelled_rows: bool = True
+    is_matrix: bool = True
     year_type: str = SINGLE_YEAR
 
 
@@ -41,7 +41,7 @@ FAMILIES = {
             "prod_base": "Prod_base_year (tonnes, KL)",
             "prod_target": "Prod_targ_year (tonnes, KL)",
         },
-        labelled_rows=False,
+        is_matrix=False,
     ),
     "revenue": Family("revenue", header_lines=2),
     "cost": Family("cost", header_lines=2),
@@ -53,6 +53,7 @@ FAMILIES = {
     "switches": Family(
         "switches.*amstat",
         columns={"area_prior": "Area prior [ km2 ]", "area_after": "Area after [ km2 ]"},
+        is_matrix=False,
     ),
     "ghg": Family(r"GHG(?!_emissions\z)", header_lines=3),
     "water": Family(
@@ -64,7 +65,7 @@ FAMILIES = {
             "abs_diff_ml": "ABS_DIFF_ML",
             "share_pct": "PROPORTION_%",
         },
-        labelled_rows=False,
+        is_matrix=False,
     ),
 }
 

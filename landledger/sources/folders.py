@@ -36,7 +36,8 @@ def list_files(root: Location) -> DataFrame:
     """
     if not root.exists():
         raise FileNotFoundError(root.path)
-    uri, tasks = root.arrow_uri(), root.spark.sparkContext.defaultParallelism
+    uri = root.arrow_uri()
+    tasks = root.spark.sparkContext.defaultParallelism
     entries = root.spark.sql("SELECT '' path, true is_folder, 0L size_bytes, 0L modified_us")
     for level in range(1, SPREAD_LEVELS + 1):
         open_folders = partial(_open_folders, uri, level == SPREAD_LEVELS)
@@ -77,14 +78,17 @@ def _open_folders(
 def _read(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, root = fs.FileSystem.from_uri(uri)
     for batch in batches:
-        files, texts, held = batch.drop_columns(["_path"]), [], 0
+        files = batch.drop_columns(["_path"])
+        texts = []
+        held = 0
         for end, path in enumerate(batch["_path"].to_pylist(), start=1):
             texts.append(None if path is None else _text_of(file_system, f"{root}/{path}"))
             held += len(texts[-1] or "")
             if held >= TEXT_BATCH_BYTES or end == len(batch):
                 done = files.slice(end - len(texts), len(texts))
                 yield done.append_column("file_text", pa.array(texts, pa.string()))
-                texts, held = [], 0
+                texts = []
+                held = 0
 
 
 def _text_of(file_system: fs.FileSystem, path: str) -> str | None:

@@ -37,7 +37,11 @@ def unpivot_published_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = unpivot_wide(files.where(~is_ragged(F.col("lines"))), "cell_value")
     year = F.col("first_field")
     return cells.where(F.col("cell_value").isNotNull()).select(
-        *("file_id", "line_no", "field_no", "site_id", "report"),
+        "file_id",
+        "line_no",
+        "field_no",
+        "site_id",
+        "report",
         F.when(year.rlike(r"\A\d{4}\z"), year.cast("int")).alias("model_year"),
         "member",
         "cell_value",

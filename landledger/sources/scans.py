@@ -13,34 +13,41 @@ from landledger.functions.numbers import parse_number
 from landledger.sinks.quarantine import quarantine
 from landledger.sources.csv_files import broken, check_files, matrix_cells, named_fields, sound
 from landledger.sources.run_files import RunFiles
+from landledger.storage.scratch import checkpoint
 from landledger.vocabulary import MONEY_KINDS, RUN_YEAR
 
 
 def quantity_rows(checked: DataFrame) -> DataFrame:
+    """Each commodity with its production in the base year and in the file's year."""
     lines = named_fields(sound(checked, "quantity"), "quantity")
     return _with_numbers(lines, "prod_base", "prod_target")
 
 
 def switch_rows(checked: DataFrame) -> DataFrame:
+    """Each label of a switch file with its area before and after."""
     lines = named_fields(sound(checked, "switches"), "switches")
     return _with_numbers(lines, "area_prior", "area_after")
 
 
-def water_rows(checked: DataFrame) -> DataFrame:
-    """Water lines. Volumes stay text, as in the feed, so that bad ones can be shown."""
-    return _with_numbers(named_fields(sound(checked, "water"), "water"), "share_pct")
+def water_rows(checked: DataFrame, with_broken: bool = False) -> DataFrame:
+    """Water lines and, if asked for, one row per broken file. Volumes stay text, as in the feed."""
+    files = checked.where(F.col("family") == "water") if with_broken else sound(checked, "water")
+    return _with_numbers(named_fields(files, "water"), "share_pct")
 
 
 def money_cells(checked: DataFrame) -> DataFrame:
+    """The cells of revenue and cost matrices, totals included."""
     cells = matrix_cells(sound(checked, *MONEY_KINDS), ["irrigation", "money_type"], "amount")
     return cells.withColumnRenamed("family", "money_kind")
 
 
 def crosstab_cells(checked: DataFrame, *families: str) -> DataFrame:
+    """The cells of some families of crosstab, totals included."""
     return matrix_cells(sound(checked, *families), ["col_label"], "area_km2")
 
 
 def ghg_cells(checked: DataFrame) -> DataFrame:
+    """The cells of emission matrices, totals included."""
     return matrix_cells(sound(checked, "ghg"), ["col_group", "irrigation", "source_code"], "tonnes")
 
 
@@ -69,7 +76,14 @@ def scan_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -
     families = ["lumap", "lmmap", "transition"]
     cells = crosstab_cells(_check(spark, data_dir, families, output), *families)
     return cells.select(
-        *("file_id", "row_no", "col_no", *RUN_YEAR, "n_rows", "n_cols", "row_label", "col_label"),
+        "file_id",
+        "row_no",
+        "col_no",
+        *RUN_YEAR,
+        "n_rows",
+        "n_cols",
+        "row_label",
+        "col_label",
         F.col("area_km2").alias("cell_value"),
     )
 
@@ -79,7 +93,8 @@ def scan_multiheader(spark: SparkSession, data_dir: str, output: str | None = No
 
     Broken files are quarantined in ``output``.
     """
-    families, headers = [*MONEY_KINDS, "ghg"], ["header_1", "header_2", "header_3"]
+    families = [*MONEY_KINDS, "ghg"]
+    headers = ["header_1", "header_2", "header_3"]
     files = sound(_check(spark, data_dir, families, output), *families)
     return matrix_cells(files, headers, "cell_value").select(
         "file_id", "row_no", "col_no", *RUN_YEAR, "family", "row_label", *headers, "cell_value"
@@ -89,7 +104,7 @@ def scan_multiheader(spark: SparkSession, data_dir: str, output: str | None = No
 def _check(
     spark: SparkSession, data_dir: str, families: Iterable[str], output: str | None
 ) -> DataFrame:
-    checked = check_files(RunFiles.open(spark, data_dir).read(families))
+    checked = checkpoint(check_files(RunFiles.open(spark, data_dir).read(families)))
     quarantine(broken(checked), output)
     return checked
 

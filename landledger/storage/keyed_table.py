@@ -44,7 +44,7 @@ class KeyedTable:
         return edition.notes.get(name) if edition else None
 
     def layers(self) -> list[str]:
-        """The folders that the table now consists of. Any other data below its root is obsolete."""
+        """The folders that the table now consists of. Its other editions are obsolete."""
         return [self._path(layer) for layer in self.note("layers") or ()]
 
     def read(self) -> DataFrame:

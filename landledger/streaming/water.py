@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from landledger.plans.water import REGION_YEAR, water_fact
 from landledger.sources import scans
-from landledger.sources.csv_files import broken, check_files
+from landledger.sources.csv_files import check_files
 from landledger.sources.families import family_files
 from landledger.sources.tables import Tables
 from landledger.storage.scratch import new_folder
 from landledger.streaming.runner import CATCH_UP, Pace, maintain_table, run
 from landledger.vocabulary import WATER_LIMIT_PCT
 
+FILE_DETAILS = ("file_path", "reason", "file_text")
+
 
 def stream_file_ingest(
     spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP
@@ -23,20 +25,15 @@ def stream_file_ingest(
     """
     output = output or new_folder(spark, "water-lines")
     files = Tables(spark, data_dir).stream("run_files", pace.files_per_batch)
-    checked = check_files(family_files(files, ["water"]))
-    lines = water_fact(scans.water_rows(checked)).drop("unread_volumes")
-    rows = lines.withColumn("outcome", F.lit("loaded")).unionByName(
-        broken(checked).withColumn("outcome", F.lit("quarantined")), allowMissingColumns=True
-    )
+    lines = scans.water_rows(check_files(family_files(files, ["water"])), with_broken=True)
+    outcome = F.when(F.isnull("reason"), "loaded").otherwise("quarantined")
+    rows = water_fact(lines, *FILE_DETAILS).drop("unread_volumes").withColumn("outcome", outcome)
+
     table = f"{output}/table"
-    run(
-        spark,
-        rows.writeStream.format("parquet").partitionBy("outcome").option("path", table),
-        output,
-        pace,
-    )
+    writer = rows.writeStream.format("parquet").partitionBy("outcome").option("path", table)
+    run(spark, writer, output, pace)
     stored = spark.read.schema(rows.schema).parquet(table)
-    return stored.where(F.col("outcome") == "loaded").select(*lines.columns)
+    return stored.where(F.col("outcome") == "loaded").drop("outcome", *FILE_DETAILS)
 
 
 def stream_water_alerts(
@@ -54,5 +51,6 @@ def stream_water_alerts(
         .agg(F.max(F.struct("written_at", "file_id", "row_no", "share_pct")).alias("line"))
         .select(*REGION_YEAR, "line.share_pct", "line.file_id", "line.written_at")
     )
-    output, cleared = output or new_folder(spark, "alerts"), F.col("share_pct") <= WATER_LIMIT_PCT
+    output = output or new_folder(spark, "alerts")
+    cleared = F.col("share_pct") <= WATER_LIMIT_PCT
     return maintain_table(current, REGION_YEAR, output, pace, deleted=cleared)
