@@ -2,26 +2,21 @@
 
 import logging
 
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landledger.models.training import (
-    TEST,
-    TRAIN,
-    feature_vector,
-    indicator,
-    save_and_reload,
-    split,
-)
+from landledger.models.training import TRAIN, feature_vector, held_out, indicator, model_path, split
 from landledger.plans.emission_totals import complete_net
 from landledger.sources.tables import Tables
-from landledger.storage.editions import Editions
+from landledger.storage.editions import Edition, Editions
 from landledger.storage.scratch import checkpoint, new_folder
 from landledger.vocabulary import HORIZON_YEAR
 
 log = logging.getLogger(__name__)
 
+REQUIRED_SETTINGS = ["ghg_target_mt", "carbon_price"]
+
 # Just enough to keep the normal equations solvable when two features coincide.
 RIDGE = 1e-6
 
@@ -31,7 +26,13 @@ def features() -> Column:
     target = F.col("ghg_target_mt")
     price = F.col("carbon_price")
     hard = indicator("limit_mode", "hard")
-    return feature_vector(target, price, hard, hard * target, hard * price)
+    return feature_vector(target, price, hard, hard * target, hard * price).alias("features")
+
+
+def predict(runs: DataFrame, edition: Edition) -> DataFrame:
+    """Add ``predicted_mt`` from a saved emulator, to real runs or to settings yet to be tried."""
+    model = LinearRegressionModel.load(model_path(edition))
+    return model.transform(runs.select("*", features())).drop("features")
 
 
 def emulate(runs: DataFrame, nets: DataFrame, output: str) -> DataFrame:
@@ -39,30 +40,27 @@ def emulate(runs: DataFrame, nets: DataFrame, output: str) -> DataFrame:
 
     The edition's notes hold ``test_rmse_mt``. Without training runs nothing is published.
     """
-    role = F.when(F.col("net_mt").isNull(), "score").otherwise(split())
+    columns = ["run_id", "split", "actual_mt"]
     examples = checkpoint(
-        runs.dropna(subset=["ghg_target_mt", "carbon_price"])
-        .join(nets, "run_id", "left")
-        .select(
-            "run_id",
-            role.alias("split"),
-            F.col("net_mt").alias("actual_mt"),
-            features().alias("features"),
-        )
+        runs.dropna(subset=REQUIRED_SETTINGS)
+        .join(nets.withColumnRenamed("net_mt", "actual_mt"), "run_id", "left")
+        .withColumn("split", F.when(F.isnull("actual_mt"), "score").otherwise(split()))
+        .select(*columns, *REQUIRED_SETTINGS, "limit_mode")
     )
     training = examples.where(F.col("split") == TRAIN)
     if training.isEmpty():
-        return examples.drop("features").withColumn("predicted_mt", F.lit(None).cast("double"))
+        return examples.select(*columns, F.lit(None).cast("double").alias("predicted_mt"))
 
     regression = LinearRegression(
         labelCol="actual_mt", predictionCol="predicted_mt", regParam=RIDGE, solver="normal"
     )
     with Editions(runs.sparkSession, output).publishing() as edition:
-        scored = save_and_reload(regression.fit(training), edition).transform(examples)
+        regression.fit(training.select("actual_mt", features())).save(model_path(edition))
+        scored = predict(examples, edition).select(*columns, "predicted_mt")
         rmse = F.sqrt(F.avg((F.col("predicted_mt") - F.col("actual_mt")) ** 2))
-        edition.notes["test_rmse_mt"] = scored.where(F.col("split") == TEST).agg(rmse).first()[0]
-    log.info("Emulator in %s: %s", edition.folder, edition.notes)
-    return scored.drop("features")
+        edition.notes["test_rmse_mt"] = held_out(scored, rmse)
+    log.info("Held-out error of the emulator: %s Mt", edition.notes["test_rmse_mt"])
+    return scored
 
 
 def emission_emulator(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,22 +1,20 @@
 """Finding runs whose area, money, emission and water series do not fit together.
 
-Runs differ widely in size, so each series is taken relative to its run's own typical level. Across
-all runs these relative values move together: grazing shrinks as plantings grow, removals follow
-plantings, and so on. A robust covariance of them tells what to expect of each series given the
-others in the same year, and a run is scored by its largest departure from that.
+A run is judged in two aspects, each against what all the runs show. The ``level`` of a series
+should suit the levels of the others: more cropland earns more and emits more. And its ``course``,
+each year's value relative to that level, should follow theirs: grazing shrinks as plantings grow,
+and removals follow plantings. The first catches a wrong unit, the second a lost or doubled file.
 """
 
-from dataclasses import dataclass
+from dataclasses import asdict
 from functools import reduce
-from itertools import combinations_with_replacement
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landledger.functions.labels import recode
 from landledger.functions.numbers import fill_missing
+from landledger.models import departures
 from landledger.operators import matrix
 from landledger.operators.exports import AFTER
 from landledger.operators.lookups import describe_land
@@ -43,174 +41,100 @@ EMISSION_SERIES = {AGRICULTURE: "agricultural_t", NON_AGRICULTURE: "sequestered_
 WATER_SERIES = "water_share_pct"
 SERIES = (*AREA_SERIES.values(), *MONEY_SERIES.values(), *EMISSION_SERIES.values(), WATER_SERIES)
 
-# In standard deviations: values beyond the first are not learned from, beyond the second flagged.
-TRAINING_RANGE = 4.0
-FLAG_SCORE = 8.0
+LEVEL = "level"
+COURSE = "course"
 
-# The 10th and 90th percentile of a normal distribution are this many deviations apart.
-DECILE_RANGE = 2.563
-
-# No series is held to less than 1% of its level, or to a twentieth of its own variance.
-MIN_SPREAD = 0.01
-MIN_EIGENVALUE = 0.05
-
-
-@dataclass(frozen=True)
-class Normality:
-    """The centre and spread of each relative series, and the covariance of their scores."""
-
-    centres: list[float]
-    spreads: list[float]
-    covariance: list[list[float]]
-
-    def expectations(self) -> pa.Table:
-        """For each set of series that a year may have, how to judge each of them by the rest.
-
-        ``pattern`` has a bit per series present. The ``weights`` turn the year's standard scores
-        into the residual of series number ``at``, whose usual size is ``residual_spread``.
-        """
-        rows = []
-        for pattern in range(1, 2 ** len(SERIES)):
-            present = [at for at in range(len(SERIES)) if pattern >> at & 1]
-            precision = np.zeros((len(SERIES), len(SERIES)))
-            block = np.ix_(present, present)
-            precision[block] = np.linalg.inv(np.array(self.covariance)[block])
-            rows += [
-                {
-                    "pattern": pattern,
-                    "at": at,
-                    "series": SERIES[at],
-                    "spread": self.spreads[at],
-                    "weights": precision[at] / precision[at, at],
-                    "residual_spread": precision[at, at] ** -0.5,
-                }
-                for at in present
-            ]
-        return pa.Table.from_pylist(rows)
+# In standard deviations. A run has hundreds of values, and their errors have heavy tails.
+FLAG_SCORE = 8.0
 
 
 def yearly_series(tables: Tables) -> DataFrame:
     """The ``value`` of each ``series`` per run and year, where it is known."""
-
-    def named(rows: DataFrame, series: Column, value: Column) -> DataFrame:
-        return rows.groupBy(*RUN_YEAR, series.alias("series")).agg(value.alias("value"))
-
     crosstabs = yearly_crosstabs(tables.read("crosstab_cells"), LAND_USE_CROSSTAB)
-    areas = describe_land(newest_margin(crosstabs, AFTER), "label", tables.lookup("land_uses"))
+    closing = describe_land(newest_margin(crosstabs, AFTER), "label", tables.lookup("land_uses"))
+    areas = closing.groupBy(*RUN_YEAR, "land_group").agg(F.sum("area_km2").alias("area_km2"))
     money = matrix.with_extent(tables.read("money_cells")).where(matrix.in_body())
     amounts = sum_once(money, [*RUN_YEAR, "money_kind"], "amount")
     emissions = sector_totals(tables.read("ghg_cells"))
+    shares = peak_shares(tables.read("water_rows"))
+    water = shares.groupBy(*RUN_YEAR).agg(F.avg("share_pct").alias("share_pct"))
+
     parts = [
-        named(areas, recode("land_group", AREA_SERIES), F.sum("area_km2")),
-        named(amounts, recode("money_kind", MONEY_SERIES), F.sum("amount")),
-        named(emissions, recode("sector", EMISSION_SERIES), F.sum("tonnes")),
-        named(peak_shares(tables.read("water_rows")), F.lit(WATER_SERIES), F.avg("share_pct")),
+        areas.select(*RUN_YEAR, recode("land_group", AREA_SERIES), "area_km2"),
+        amounts.select(*RUN_YEAR, recode("money_kind", MONEY_SERIES), "amount"),
+        emissions.select(*RUN_YEAR, recode("sector", EMISSION_SERIES), "tonnes"),
+        water.select(*RUN_YEAR, F.lit(WATER_SERIES), "share_pct"),
     ]
-    return (
-        reduce(DataFrame.union, parts).where(F.col("series").isin(*SERIES)).dropna(subset="value")
-    )
+    series = reduce(DataFrame.union, parts).toDF(*RUN_YEAR, "series", "value")
+    return series.where(F.col("series").isin(*SERIES)).dropna(subset="value")
 
 
-def relative_years(series: DataFrame) -> DataFrame:
-    """Per run and year, typical ``levels`` and ``relative`` values in the order of ``SERIES``.
+def observations(series: DataFrame) -> DataFrame:
+    """The ``values`` of both aspects, with the ``levels`` behind them, in the order of ``SERIES``.
 
     A level is taken at the middle of the run, along the series' trend. A plain median would shift
-    whenever one series lacks years that the others have. A series with a single year has no trend
-    and is left out.
+    whenever one series lacks years that the others have. Levels are compared as logarithms and have
+    no year. A series with a single year has no course.
     """
     run = Window.partitionBy("run_id")
     own = Window.partitionBy("run_id", "series")
     year = F.col("model_year")
     middle = (F.min(year).over(run) + F.max(year).over(run)) / 2
-    at_middle = F.col("value") - F.regr_slope("value", year).over(own) * (year - middle)
-    level = F.nullif(F.abs(F.percentile("at_middle", 0.5).over(own)), F.lit(0.0))
-    levelled = series.withColumn("at_middle", at_middle).withColumn("level", level)
-
-    def in_order(value: Column) -> Column:
-        return F.array(*[F.max(F.when(F.col("series") == name, value)) for name in SERIES])
+    levelled = (
+        series.withColumn("slope", F.regr_slope("value", year).over(own))
+        .withColumn("at_middle", F.col("value") - fill_missing("slope") * (year - middle))
+        .withColumn("level", F.percentile("at_middle", 0.5).over(own))
+        .where(F.col("level") != 0)
+    )
 
+    is_course = F.col("aspect") == COURSE
+    value = F.when(is_course, F.col("value") / F.abs("level")).otherwise(F.log(F.abs("level")))
     return (
-        levelled.dropna(subset="level")
-        .groupBy(*RUN_YEAR)
-        .agg(
-            in_order(F.col("level")).alias("levels"),
-            in_order(F.col("value") / F.col("level")).alias("relative"),
-        )
+        levelled.withColumn("aspect", F.explode(F.lit([LEVEL, COURSE])))
+        .where(~is_course | F.isnotnull("slope"))
+        .groupBy("run_id", "aspect", F.when(is_course, year).alias("model_year"))
+        .agg(_per_series(value).alias("values"), _per_series(F.col("level")).alias("levels"))
     )
 
 
-def learn_normality(years: DataFrame) -> Normality:
-    """Two aggregates: robust centres and spreads, then the covariance without the outliers."""
-    deciles = [
-        F.percentile_approx(F.get("relative", at), [0.1, 0.5, 0.9]) for at in range(len(SERIES))
-    ]
-    found = [values or (0.0, 0.0, 0.0) for values in years.agg(*deciles).first()]
-    centres = [median for _, median, _ in found]
-    spreads = [max((high - low) / DECILE_RANGE, MIN_SPREAD) for low, _, high in found]
+def worst_departures(residuals: DataFrame) -> DataFrame:
+    """Each run's highest ``score``, where it occurs, and the observed and the expected value."""
+    position = F.col("position")
+    level = F.get("levels", position)
 
-    in_range = F.transform(
-        _scores(centres, spreads), lambda z: F.when(F.abs(z) <= TRAINING_RANGE, z)
-    )
-    pairs = list(combinations_with_replacement(range(len(SERIES)), 2))
-    products = [F.avg(F.get("core", i) * F.get("core", j)) for i, j in pairs]
-    moments = np.eye(len(SERIES))
-    for (i, j), moment in zip(
-        pairs, years.select(in_range.alias("core")).agg(*products).first(), strict=True
-    ):
-        if moment is not None:
-            moments[i, j] = moments[j, i] = moment
-
-    # Each pair is averaged over other years, so the matrix has to be made positive definite.
-    values, vectors = np.linalg.eigh(moments)
-    covariance = (vectors * np.maximum(values, MIN_EIGENVALUE)) @ vectors.T
-    return Normality(centres, spreads, covariance.tolist())
-
-
-def score_runs(years: DataFrame, normality: Normality) -> DataFrame:
-    """Each run's largest departure as ``score``: its year, series, observed and expected value."""
-    # 1,024 rows whatever the data: one for each series in each subset of the eight.
-    expectations = F.broadcast(years.sparkSession.createDataFrame(normality.expectations()))
-    pattern = sum(
-        F.isnotnull(F.get("relative", at)).cast("long") * 2**at for at in range(len(SERIES))
-    )
-    scores = F.transform(_scores(normality.centres, normality.spreads), fill_missing)
-    residual = sum(F.get("weights", at) * F.get("scores", at) for at in range(len(SERIES)))
+    def in_own_unit(value: Column) -> Column:
+        as_level = F.signum(level) * F.exp(value)
+        return F.when(F.col("aspect") == COURSE, value * F.abs(level)).otherwise(as_level)
 
-    at = F.col("at").cast("int")
-    relative = F.get("relative", at)
-    level = F.get("levels", at)
     departure = F.struct(
-        F.abs(F.col("residual") / F.col("residual_spread")).alias("score"),
+        "score",
+        "aspect",
         "model_year",
-        "series",
-        (relative * level).alias("observed"),
-        ((relative - F.col("residual") * F.col("spread")) * level).alias("expected"),
-    )
-    return (
-        years.withColumns({"pattern": pattern, "scores": scores})
-        .join(expectations, "pattern")
-        .withColumn("residual", residual)
-        .groupBy("run_id")
-        .agg(F.max(departure).alias("worst"))
-        .select("run_id", "worst.*")
+        F.get(F.lit(list(SERIES)), position).alias("series"),
+        in_own_unit(F.get("values", position)).alias("observed"),
+        in_own_unit(F.get("values", position) - F.col("residual")).alias("expected"),
     )
+    worst = residuals.groupBy("run_id").agg(F.max(departure).alias("worst"))
+    return worst.select("run_id", "worst.*")
 
 
 def flag_runs(
     runs: DataFrame, series: DataFrame, output: str, threshold: float = FLAG_SCORE
 ) -> DataFrame:
-    """Publish a verdict for every run, with what was learned in the edition's notes.
+    """Publish a verdict for every run, with the learned distributions in the edition's notes.
 
-    ``flagged`` is null for a run that has too few years to be judged.
+    ``flagged`` is null for a run that has no figures to be judged by.
     """
-    years = checkpoint(relative_years(series))
-    normality = learn_normality(years)
+    observed = checkpoint(observations(series))
+    normals = departures.fit(observed, len(SERIES))
+    worst = worst_departures(departures.residuals(observed, normals, len(SERIES)))
     verdicts = (
         runs.select("run_id", "study")
-        .join(score_runs(years, normality), "run_id", "full")
+        .join(worst, "run_id", "full")
         .withColumn("flagged", F.col("score") > threshold)
     )
-    return publish_table(verdicts, output, series=SERIES, **vars(normality))
+    learned = {aspect: asdict(normal) for aspect, normal in normals.items()}
+    return publish_table(verdicts, output, series=SERIES, **learned)
 
 
 def implausible_run_detection(
@@ -222,8 +146,6 @@ def implausible_run_detection(
     return flag_runs(tables.read("scenario_runs"), yearly_series(tables), output)
 
 
-def _scores(centres: list[float], spreads: list[float]) -> Column:
-    """A year's relative values as standard scores."""
-    return F.array(
-        *[(F.get("relative", at) - centres[at]) / spreads[at] for at in range(len(SERIES))]
-    )
+def _per_series(value: Column) -> Column:
+    """Aggregate: an array with the value of each of ``SERIES``."""
+    return F.array(*[F.max(F.when(F.col("series") == name, value)) for name in SERIES])

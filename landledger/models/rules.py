@@ -23,13 +23,16 @@ CHOICE_SETTINGS = ("study", "limit_mode", "objective")
 NUMBER_SETTINGS = ("carbon_price", "ghg_target_mt", "resolution")
 CUT_POINTS = [step / 8 for step in range(1, 8)]
 
-# A rule has to hold for this share of the training runs, and a condition to gain this many bits.
+# What a rule must cover, as a share and as a number of training runs, and a condition must gain.
 MIN_SUPPORT = 0.05
+MIN_RUNS = 5
 MIN_GAIN_BITS = 2.0
 
 
 @dataclass(frozen=True)
 class Condition:
+    """A comparison of one setting with a value. A run that lacks the setting does not meet it."""
+
     setting: str
     relation: str
     value: str | float
@@ -52,7 +55,7 @@ def candidate_conditions(training: DataFrame) -> tuple[list[Condition], float]:
     """
     quantiles = [F.percentile_approx(name, CUT_POINTS) for name in NUMBER_SETTINGS]
     n_runs, *cuts = training.agg(F.count("*"), *quantiles).first()
-    min_runs = MIN_SUPPORT * n_runs
+    min_runs = max(MIN_SUPPORT * n_runs, MIN_RUNS)
     choices = (
         training.unpivot([], list(CHOICE_SETTINGS), "setting", "choice")
         .groupBy("setting", F.lower("choice").alias("choice"))
@@ -73,35 +76,24 @@ def discover_rules(runs: DataFrame, max_rules: int = 3, max_conditions: int = 4)
 
     A run counts for the first rule that it meets. The last row, ``otherwise``, has the other runs.
     """
-    runs = checkpoint(
-        runs.select(*CHOICE_SETTINGS, *NUMBER_SETTINGS, "success", split().alias("split"))
-    )
-    is_training = F.col("split") == TRAIN
-    conditions, min_runs = candidate_conditions(runs.where(is_training))
-    met = F.array_compact(F.array(*[F.when(c.holds(), at) for at, c in enumerate(conditions)]))
-    groups = checkpoint(
-        runs.groupBy("split", met.cast("array<int>").alias("met")).agg(
-            F.count("*").alias("runs"), F.count_if("success").alias("successes")
-        )
-    )
+    judged = runs.dropna(subset="success").withColumn("split", split())
+    judged = checkpoint(judged.select(*CHOICE_SETTINGS, *NUMBER_SETTINGS, "success", "split"))
+    conditions, min_runs = candidate_conditions(judged.where(F.col("split") == TRAIN))
+    groups = checkpoint(_group_by_conditions(judged, conditions))
 
     rules = []
-    uncovered = groups.where(is_training)
+    uncovered = groups.where(F.col("split") == TRAIN)
     while len(rules) < max_rules and (rule := _grow(uncovered, min_runs, max_conditions)):
         rules.append(rule)
         uncovered = uncovered.where(~_meets(rule))
 
     texts = [_describe([conditions[at] for at in rule]) for rule in rules] + ["otherwise"]
-    rule_no = F.coalesce(
-        *[F.when(_meets(rule), no) for no, rule in enumerate([*rules, []], start=1)]
-    )
-    return groups.groupBy(rule_no.alias("rule_no")).agg(*_measures(TRAIN), *_measures(TEST)).select(
-        "rule_no",
-        F.element_at(F.lit(texts), F.col("rule_no")).alias("rule"),
-        "train_runs",
-        "train_success_rate",
-        "test_runs",
-        "test_success_rate",
+    numbers = [F.when(_meets(rule), number) for number, rule in enumerate(rules, start=1)]
+    return (
+        groups.withColumn("rule_no", F.coalesce(*numbers, F.lit(len(texts))))
+        .withColumn("rule", F.element_at(F.lit(texts), F.col("rule_no")))
+        .groupBy("rule_no", "rule")
+        .agg(*_measures(TRAIN), *_measures(TEST))
     )
 
 
@@ -124,25 +116,22 @@ def scenario_rule_discovery(
     nets = complete_net(tables.read("ghg_cells"), year)
     runs = tables.read("scenario_runs").join(nets, "run_id").join(water, "run_id")
     success = (F.col("net_mt") <= F.col("ghg_target_mt")) & (F.col("peak_pct") <= WATER_LIMIT_PCT)
-    return discover_rules(runs.withColumn("success", success))
+    return discover_rules(runs.dropna(subset="ghg_target_mt").withColumn("success", success))
+
+
+def _group_by_conditions(runs: DataFrame, conditions: Sequence[Condition]) -> DataFrame:
+    """Count ``runs`` and ``successes`` by split and ``met``, the numbers of the conditions met."""
+    met = F.array(*[F.when(condition.holds(), at) for at, condition in enumerate(conditions)])
+    return runs.groupBy("split", F.array_compact(met).cast("array<int>").alias("met")).agg(
+        F.count("*").alias("runs"), F.count_if("success").alias("successes")
+    )
 
 
 def _grow(groups: DataFrame, min_runs: float, max_conditions: int) -> list[int]:
     """The numbers of the conditions of one rule; none if no condition helps."""
     rule = []
     while len(rule) < max_conditions:
-        # The null condition is met by every run, and so counts what the rule covers as it is.
-        options = F.explode(F.array_append("met", F.lit(None))).alias("condition")
-        covered = groups.where(_meets(rule)).select(options, "runs", "successes")
-        totals = covered.groupBy("condition").agg(F.sum("runs"), F.sum("successes")).collect()
-        counts = {
-            condition: (runs, successes) for condition, runs, successes in totals if successes
-        }
-        gains = {
-            condition: successes * math.log2(successes / runs * counts[None][0] / counts[None][1])
-            for condition, (runs, successes) in counts.items()
-            if condition is not None and runs >= min_runs
-        }
+        gains = _gains(groups.where(_meets(rule)), min_runs)
         best = max(sorted(gains), key=gains.get, default=None)
         if best is None or gains[best] < MIN_GAIN_BITS:
             break
@@ -150,6 +139,19 @@ def _grow(groups: DataFrame, min_runs: float, max_conditions: int) -> list[int]:
     return rule
 
 
+def _gains(groups: DataFrame, min_runs: float) -> dict[int, float]:
+    """The bits that each condition with enough runs would gain on these groups."""
+    # The null condition is met by every run, and so gives the success rate to improve on.
+    options = groups.withColumn("condition", F.explode(F.array_append("met", F.lit(None))))
+    totals = options.groupBy("condition").agg(F.sum("runs"), F.sum("successes")).collect()
+    rates = {condition: successes / runs for condition, runs, successes in totals}
+    return {
+        condition: successes * math.log2(rates[condition] / rates[None])
+        for condition, runs, successes in totals
+        if condition is not None and successes and runs >= min_runs
+    }
+
+
 def _meets(rule: Sequence[int]) -> Column:
     return F.array_size(F.array_except(F.lit(list(rule)).cast("array<int>"), "met")) == 0
 

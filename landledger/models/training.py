@@ -1,16 +1,11 @@
-"""What the models share: the held-out runs, features from settings, and saving."""
-
-from typing import TypeVar
+"""What the models share: the held-out runs, features from settings, and where they are kept."""
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.util import MLWritable
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landledger.storage.editions import Edition
 
-M = TypeVar("M", bound=MLWritable)
-
 TRAIN = "train"
 TEST = "test"
 HELD_OUT_EVERY = 5
@@ -21,6 +16,11 @@ def split() -> Column:
     return F.when(F.col("run_id") % HELD_OUT_EVERY == 0, TEST).otherwise(TRAIN)
 
 
+def held_out(scored: DataFrame, measure: Column) -> float | None:
+    """The value of an aggregate over the test rows; None if there are none."""
+    return scored.where(F.col("split") == TEST).agg(measure).first()[0]
+
+
 def indicator(setting: str, value: str) -> Column:
     """1 if a run's setting has this value in any case, and 0 if it has another or none."""
     return F.lower(setting).eqNullSafe(value).cast("double")
@@ -30,8 +30,5 @@ def feature_vector(*features: Column | str) -> Column:
     return array_to_vector(F.array(*features))
 
 
-def save_and_reload(model: M, edition: Edition) -> M:
-    """Save a model in an edition and load it again, so that scores come from what is kept."""
-    path = f"{edition.folder}/model"
-    model.save(path)
-    return type(model).load(path)
+def model_path(edition: Edition) -> str:
+    return f"{edition.folder}/model"

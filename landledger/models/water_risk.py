@@ -6,24 +6,17 @@ Those rates are a table that is joined, so there may be any number of regions.
 
 import logging
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landledger.functions.numbers import fill_missing
-from landledger.models.training import (
-    TEST,
-    TRAIN,
-    feature_vector,
-    indicator,
-    save_and_reload,
-    split,
-)
+from landledger.models.training import TRAIN, feature_vector, held_out, indicator, model_path, split
 from landledger.operators.joins import join_summary
 from landledger.plans.water import REGION_YEAR, peak_shares
 from landledger.sources.tables import Tables
-from landledger.storage.editions import Editions
+from landledger.storage.editions import Edition, Editions
 from landledger.storage.scratch import checkpoint, new_folder, store
 from landledger.vocabulary import BASE_YEAR, WATER_LIMIT_PCT
 
@@ -31,6 +24,10 @@ log = logging.getLogger(__name__)
 
 # A rate is drawn toward the next broader one as if by this many further rows.
 PRIOR_ROWS = 10.0
+
+# Keeps the odds finite for a region that breaches in every one of very many rows, or in none.
+MIN_RATE = 1e-4
+
 RIDGE = 1e-3
 TOLERANCE = 1e-4
 
@@ -59,9 +56,8 @@ def with_features(
     counted = examples.withColumns(
         {name: count.over(own_run) if in_history else F.lit(0) for name, count in own.items()}
     )
-    paired = counted.select("*", pair).join(
-        history.select(pair, "rows", "breaches"), "pair", "left"
-    )
+    pairs = history.select(pair, "rows", "breaches")
+    paired = counted.select("*", pair).join(pairs, "pair", "left")
     joined = join_summary(paired, regions, ["region_name"], "left")
 
     def rate(breaches: str, rows: str, prior: Column) -> Column:
@@ -73,13 +69,26 @@ def with_features(
     years = F.col("model_year") - BASE_YEAR
     modes = [indicator("limit_mode", "hard"), indicator("objective", "maxprofit")]
     features = feature_vector(
-        *[F.log(value / (1 - value)) for value in (pair_rate, region_rate)],
-        *[pair_rate, years, *modes, *[mode * years for mode in modes]],
-        *[fill_missing(setting) for setting in ("carbon_price", "ghg_target_mt")],
+        pair_rate,
+        _log_odds(pair_rate),
+        _log_odds(region_rate),
+        years,
+        *modes,
+        *[mode * years for mode in modes],
+        fill_missing("carbon_price"),
+        fill_missing("ghg_target_mt"),
     )
     return joined.select(*examples.columns, features.alias("features"))
 
 
+def predict(examples: DataFrame, edition: Edition) -> DataFrame:
+    """Add the ``probability`` of a breach, from a saved model, to regions, years and settings."""
+    history = examples.sparkSession.read.parquet(f"{edition.folder}/history")
+    model = LogisticRegressionModel.load(model_path(edition))
+    scored = model.transform(with_features(examples, history, edition.notes["overall_rate"]))
+    return scored.select(*examples.columns, vector_to_array("probability")[1].alias("probability"))
+
+
 def classify_breaches(runs: DataFrame, water_rows: DataFrame, output: str) -> DataFrame:
     """Fit on the training runs, publish model and history, and give every row a ``probability``.
 
@@ -103,17 +112,13 @@ def classify_breaches(runs: DataFrame, water_rows: DataFrame, output: str) -> Da
         history = store(breach_history(training), f"{edition.folder}/history")
         labelled = with_features(training, history, overall_rate, in_history=True)
         regression = LogisticRegression(family="binomial", regParam=RIDGE, tol=TOLERANCE)
-        fitted = regression.fit(checkpoint(labelled.select("features", label.alias("label"))))
-        scored = checkpoint(
-            save_and_reload(fitted, edition)
-            .transform(with_features(examples, history, overall_rate))
-            .select(*columns, vector_to_array("probability")[1].alias("probability"))
-        )
-        brier = F.avg((F.col("probability") - label) ** 2)
-        edition.notes["test_brier_score"] = (
-            scored.where(F.col("split") == TEST).agg(brier).first()[0]
-        )
-    log.info("Water risk model in %s: %s", edition.folder, edition.notes)
+        model = regression.fit(checkpoint(labelled.select("features", label.alias("label"))))
+        model.save(model_path(edition))
+
+        scored = checkpoint(predict(examples, edition).select(*columns, "probability"))
+        brier_score = held_out(scored, F.avg((F.col("probability") - label) ** 2))
+        edition.notes["test_brier_score"] = brier_score
+    log.info("Held-out Brier score of the water risk model: %s", brier_score)
     return scored
 
 
@@ -124,3 +129,7 @@ def water_breach_classifier(
     tables = Tables(spark, data_dir)
     output = output or new_folder(spark, "water-risk")
     return classify_breaches(tables.read("scenario_runs"), tables.read("water_rows"), output)
+
+
+def _log_odds(rate: Column) -> Column:
+    return F.log((rate + MIN_RATE) / (1 - rate + MIN_RATE))

@@ -1,11 +1,11 @@
 """Models against simple baselines on held-out runs, and on made-up runs with a known answer."""
 
+from itertools import product
 from random import Random
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import functions as F
 
 from landledger.models import clusters, emulator, plausibility, rules, water_risk
@@ -67,7 +67,11 @@ def test_the_emulator_is_as_good_as_least_squares(spark, ensemble_dir, tmp_path)
 
     edition = Editions(spark, str(tmp_path)).current()
     assert edition.notes["test_rmse_mt"] == pytest.approx(rmse)
-    assert LinearRegressionModel.load(f"{edition.folder}/model").numFeatures == 5
+    untried = spark.sql(
+        "SELECT 'hard' limit_mode, 100d carbon_price, explode(array(-50d, 0d)) ghg_target_mt"
+    )
+    strict, lax = emulator.predict(untried, edition).collect()
+    assert strict.predicted_mt < lax.predicted_mt
 
 
 def test_the_emulator_scores_every_run_that_has_its_settings(spark, dirty_dir):
@@ -169,25 +173,31 @@ def test_equal_mixes_share_a_cluster(spark, tmp_path):
 
 
 def test_runs_are_flagged_where_a_series_parts_from_the_others(spark, tmp_path):
-    """All series of a run follow one trend. In the faulty runs, one of them follows its mirror."""
-    random, rows, faults = Random(8), [], {3: "cost_dollars", 40: "planted_km2"}
+    """All series of a run share a size and a trend, but for one series in each faulty run."""
+    mirrored = {3: "cost_dollars", 40: "planted_km2"}
+    in_wrong_unit = {77: "revenue_dollars"}
+    random, rows = Random(8), []
     for run in range(150):
-        size, trend = random.uniform(1, 1000), 0.2 if run in faults else random.uniform(-0.25, 0.25)
-        for step in range(-2, 3):
-            for name in plausibility.SERIES:
-                course = 1 + step * (-trend if faults.get(run) == name else trend)
-                if run in faults or random.random() < 0.9:
-                    rows.append(
-                        (run, 2030 + 10 * step, name, size * (course + random.gauss(0, 0.01)))
-                    )
-    rows.append((999, 2050, "cost_dollars", 1.0))
-    series = spark.createDataFrame(
-        rows, "run_id bigint, model_year int, series string, value double"
-    )
+        size = random.uniform(1, 1000)
+        trend = 0.2 if run in mirrored else random.uniform(-0.25, 0.25)
+        for step, name in product(range(-2, 3), plausibility.SERIES):
+            course = 1 + step * (-trend if mirrored.get(run) == name else trend)
+            level = size * (1000 if in_wrong_unit.get(run) == name else 1)
+            if run in mirrored or random.random() < 0.9:
+                rows.append((run, 2030 + 10 * step, name, level * (course + random.gauss(0, 0.01))))
+    rows.append((998, 2050, "cost_dollars", 500.0))
+    schema = "run_id bigint, model_year int, series string, value double"
     runs = spark.createDataFrame(arrow_table("scenario_runs", [{"run_id": 999}]))
-    verdicts = plausibility.flag_runs(runs, series, str(tmp_path))
-    assert dict(rows_of(verdicts.where("flagged"), "run_id", "series")) == faults
-    assert rows_of(verdicts.where("flagged IS NULL"), "run_id") == [(999,)]
+
+    verdicts = plausibility.flag_runs(runs, spark.createDataFrame(rows, schema), str(tmp_path))
+    assert rows_of(verdicts.where("flagged"), "run_id", "series", "aspect") == [
+        *[(*fault, "course") for fault in mirrored.items()],
+        *[(*fault, "level") for fault in in_wrong_unit.items()],
+    ]
+    assert rows_of(verdicts.where("run_id > 900"), "run_id", "flagged") == [
+        (998, False),
+        (999, None),
+    ]
 
 
 def test_every_run_gets_a_verdict_even_on_dirty_data(spark, dirty_dir, dirty_tables):
