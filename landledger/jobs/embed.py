@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landledger.functions import paths
@@ -21,11 +21,13 @@ SECTION = ["site_id", "page_keyword"]
 DATA_DIV_START = f'<div id="{DATA_DIV_ID}" style="display: none;">'
 BLOCK = f'<pre id="%s_csv" {FILE_ATTRIBUTE}="%d">%s%s</pre>'
 
-# An empty, "." or ".." segment, which could lead out of the site's folder.
-UNSAFE_SEGMENT = r"(\A|/)\.{0,2}(/|\z)"
+# A null character, or an empty, "." or ".." segment, which could lead out of the site's folder.
+UNSAFE_PATH = r"\x00|(\A|/)\.{0,2}(/|\z)"
+MAX_NAME_BYTES = 255
 
 
 def pages(site_files: DataFrame) -> DataFrame:
+    """The files that have a keyword, with their id as ``page_id``."""
     return site_files.dropna(subset="page_keyword").withColumnRenamed("file_id", "page_id")
 
 
@@ -101,9 +103,12 @@ def route_by_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _page_path() -> Column:
+    """A page keeps its path, unless that is unsafe, too long for a file system or already taken."""
     path = F.col("file_path")
-    by_id = F.format_string("unsafe_paths/%d.html", "page_id")
-    within_site = F.when(path.rlike(UNSAFE_SEGMENT), by_id).otherwise(path)
+    too_long = F.exists(F.split(path, "/"), lambda name: F.octet_length(name) > MAX_NAME_BYTES)
+    taken = F.row_number().over(Window.partitionBy("site_id", path).orderBy("page_id")) > 1
+    by_id = F.format_string("renamed_pages/%d.html", "page_id")
+    within_site = F.when(path.rlike(UNSAFE_PATH) | too_long | taken, by_id).otherwise(path)
     return F.format_string("site_id=%d/%s", "site_id", within_site)
 
 

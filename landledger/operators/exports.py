@@ -11,7 +11,7 @@ BEFORE = "before"
 AFTER = "after"
 
 # Feeds carry no paths, so their files are ordered by year and id.
-PATH_ORDER = ("file_path",)
+PATH_ORDER = ("file_path", "file_id")
 YEAR_ORDER = ("model_year", "file_id")
 
 

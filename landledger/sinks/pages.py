@@ -41,9 +41,11 @@ def split_page(text: str | None) -> tuple[str | None, str | None]:
         return None, None
     for start, end, _ in reversed(_DivFinder(text, "id", DATA_DIV_ID).spans):
         text = text[:start] + text[end:]
-    for _, end, left_open in _DivFinder(text, "class", CONTENT_CLASS).spans:
-        return text[:end] + "</div>" * left_open, text[end:]
-    return None, None
+    contents = _DivFinder(text, "class", CONTENT_CLASS).spans
+    if not contents:
+        return None, None
+    _, end, lacking_tags = contents[0]
+    return text[:end] + lacking_tags, text[end:]
 
 
 def page_halves(text: str) -> Column:
@@ -63,12 +65,19 @@ def read_blocks(pages: DataFrame, root: Location) -> DataFrame:
     return located.mapInArrow(partial(_read_blocks, root.arrow_uri()), BLOCK_SCHEMA)
 
 
-class _DivFinder(HTMLParser):
-    """Finds the outermost divs with an attribute value: start, end, and the divs left open."""
+class _Tokenizer(HTMLParser):
+    """Reads ``<![...>`` as a comment, like a browser, where the standard parser may raise."""
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        return self.parse_bogus_comment(i, report)
+
+
+class _DivFinder(_Tokenizer):
+    """Finds the outermost divs with an attribute value: start, end, and any end tags they lack."""
 
     def __init__(self, text: str, attribute: str, value: str) -> None:
         super().__init__()
-        self.spans: list[tuple[int, int, int]] = []
+        self.spans: list[tuple[int, int, str]] = []
         self._text = text
         self._attribute = attribute
         self._value = value
@@ -90,19 +99,22 @@ class _DivFinder(HTMLParser):
         elif tag == "div" and self._depth:
             self._depth -= 1
             if not self._depth:
-                self.spans.append((self._start, self._text.index(">", self._offset()) + 1, 0))
+                self.spans.append((self._start, self._text.index(">", self._offset()) + 1, ""))
 
     def _close_open_divs(self) -> None:
-        if self._depth:
-            self.spans.append((self._start, self._offset(), self._depth))
-            self._depth = 0
+        end_tags = "</div>" * self._depth
+        if end_tags and self.cdata_elem:
+            self.spans.append((self._start, len(self._text), f"</{self.cdata_elem}>{end_tags}"))
+        elif end_tags:
+            self.spans.append((self._start, self._offset(), end_tags))
+        self._depth = 0
 
     def _offset(self) -> int:
         line, column = self.getpos()
         return self._line_starts[line - 1] + column
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader(_Tokenizer):
     """Appends a row to ``blocks`` for each element of the data div, as soon as it is complete."""
 
     def __init__(self, page: dict, blocks: list[dict]) -> None:

@@ -91,7 +91,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples, in an order that small errors in floating-point numbers cannot change."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
+    table = _as_table(result)
     table = table.select(columns) if columns else table
     return _in_order(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
@@ -103,16 +103,20 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, statement: str, data_dir: str) -> None:
     """The result has the columns, types and rows that the statement gives on the same folder."""
     with duck(data_dir) as connection:
         expected = connection.sql(statement).to_arrow_table()
-    actual = result.toArrow()
+    actual = _as_table(result)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
+def _as_table(result: DataFrame | pa.Table) -> pa.Table:
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def _in_order(rows: Iterable[tuple]) -> list[tuple]:
     rows = [tuple(row) for row in rows]
     inexact = {at for row in rows for at, value in enumerate(row) if isinstance(value, float)}

@@ -17,6 +17,7 @@ STALE = '<div id="data_csv"><div></div><pre id="old_csv">1</pre></div>'
         ("é\r\n<DIV id=a\nCLASS=content>😀\n</DIV >", "\r\n"),
         ('<div title="a>b" class=\'content\'><!-- </div> --></div>', "<p>"),
         ('<!-- <div class="content"> --><div class="content"><script>"</div>"</script></div>', ""),
+        ('<![odd]><div class="content"><![ </div> ]></div>', ""),
         ('<div class="content wide"><div class="content">a &amp b < c</div>', "</div>"),
     ],
 )
@@ -43,6 +44,7 @@ def test_a_content_div_that_is_left_open_ends_with_the_body():
     opened = '<body><div class="content"><div>a'
     assert split_page(f"{opened}</body>") == (f"{opened}</div></div>", "</body>")
     assert split_page(opened) == (f"{opened}</div></div>", "")
+    assert split_page(f"{opened}<script>") == (f"{opened}<script></script></div></div>", "")
 
 
 def test_pages_keep_their_content_and_a_second_pass_changes_nothing(spark, tmp_path):
@@ -73,6 +75,9 @@ def test_skipped_pages_are_reported_and_odd_paths_stay_inside_the_output(spark,
         (2, 9, "b.html", "area", "<p>"),
         (3, 9, "../../../c.html", "area", '<div class="content"></div>'),
         (4, 9, "area.csv", None, long_text),
+        (5, 9, "twice.html", "water", '<div class="content"></div>'),
+        (6, 9, "twice.html", "water", '<div class="content"></div>'),
+        (7, 9, "é" * 200, "water", '<div class="content"></div>'),
     ]
     blocks = embed_report_data(
         spark, write_tables(tmp_path / "in", site_files=site_files), str(tmp_path / "out")
@@ -81,4 +86,5 @@ def test_skipped_pages_are_reported_and_odd_paths_stay_inside_the_output(spark,
     skipped = read_published(spark, str(tmp_path / "out"), "skipped_pages")
     assert rows_of(skipped, "page_id", "reason") == [(1, "no_text"), (2, "no_content_div")]
     site = current_folder(spark, tmp_path / "out") / "sites/site_id=9"
-    assert list(tmp_path.rglob("*.html")) == [site / "unsafe_paths/3.html"]
+    renamed = [site / f"renamed_pages/{page_id}.html" for page_id in (3, 6, 7)]
+    assert sorted(tmp_path.rglob("*.html")) == [*renamed, site / "twice.html"]

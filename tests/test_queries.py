@@ -1,6 +1,7 @@
 """Every query against the SQL that states it, and against the rules that keep it scalable."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import DataFrame
@@ -11,15 +12,6 @@ from tests.helpers import assert_matches_sql
 
 STATED = [name for name in QUERIES if name in statements()]
 
-# Queries that make decisions while they run, where an empty input could go wrong.
-BRANCHING = [
-    name
-    for name in QUERIES
-    if name not in STATED or re.search(
-        "build|embed|stream|sink|nested|chain|lineage|_totals$", name
-    )
-]
-
 # All pairs of rows, all rows in one task, or Python called row by row.
 UNSCALABLE = "CartesianProduct|BroadcastNestedLoopJoin|Exchange SinglePartition|BatchEvalPython"
 
@@ -29,18 +21,39 @@ def plan_of(result: DataFrame, capsys, mode: str = "simple") -> str:
     return capsys.readouterr().out
 
 
+@pytest.fixture(scope="module")
+def running(spark, request):
+    """Starts the queries of all selected tests, a few at a time, as each leaves most cores idle."""
+
+    def run(name, data_dir):
+        result = QUERIES[name](spark, data_dir)
+        return result, result.toArrow()
+
+    cases = [
+        test.callspec.params for test in request.session.items if "running" in test.fixturenames
+    ]
+    folders = {case["folder"]: request.getfixturevalue(case["folder"]) for case in cases}
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["folder"]): pool.submit(run, case["name"], folders[case["folder"]])
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "dirty_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql_with_a_scalable_plan(spark, request, capsys, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    result = QUERIES[name](spark, data_dir)
+def test_query_matches_its_sql_with_a_scalable_plan(running, request, capsys, name, folder):
+    result, rows = running[name, folder].result()
     assert not re.search(UNSCALABLE, plan_of(result, capsys))
-    assert_matches_sql(result, sql_for(name), data_dir)
+    assert_matches_sql(rows, sql_for(name), request.getfixturevalue(folder))
 
 
-@pytest.mark.parametrize("name", BRANCHING)
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("folder", ["empty_dir"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables_give_an_empty_result(running, name, folder):
+    _, rows = running[name, folder].result()
+    assert rows.num_rows == 0
 
 
 @pytest.mark.parametrize(
