@@ -151,9 +151,8 @@ def cell_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     known = listed(cells, "row_label", tables.lookup("land_uses"), "land_use")
     values = drop_repeats(known.withColumnRenamed("row_label", "land_use"), *keys, "tonnes")
-    return quantiles(
-        values, keys, "tonnes", "n_cells", {"p01_t": 0.01, "p50_t": 0.5, "p99_t": 0.99}
-    )
+    levels = {"p01_t": 0.01, "p50_t": 0.5, "p99_t": 0.99}
+    return quantiles(values, keys, "tonnes", "n_cells", levels)
 
 
 def conversion_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,18 +37,16 @@ def final_outcomes(runs: DataFrame, ghg_cells: DataFrame, water_rows: DataFrame)
         .groupBy("run_id", F.col("model_year").alias("last_year"))
         .agg(F.count_distinct("region_name").alias("regions_over_limit"))
     )
-    outcomes = finals.join(breaches, ["run_id", "last_year"], "left").fillna(
-        0, "regions_over_limit"
-    )
+    with_water = finals.join(breaches, ["run_id", "last_year"], "left")
+    outcomes = with_water.fillna(0, "regions_over_limit")
     target_met = F.col("net_mt") <= F.col("ghg_target_mt")
     return runs.join(outcomes, "run_id", "left").withColumn("target_met", target_met)
 
 
 def baseline_rows(runs: DataFrame, facts: DataFrame) -> DataFrame:
     """For each run with a baseline other than itself, that baseline's facts under its own id."""
-    links = runs.where(F.col("baseline_run_id") != F.col("run_id")).select(
-        "run_id", "baseline_run_id"
-    )
+    has_other_baseline = F.col("baseline_run_id") != F.col("run_id")
+    links = runs.where(has_other_baseline).select("run_id", "baseline_run_id")
     theirs = facts.withColumnRenamed("run_id", "baseline_run_id")
     return join_targets(links, theirs, "run_id", "baseline_run_id")
 
@@ -78,10 +76,10 @@ def scenario_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     mt = (fill_missing("tonnes") / MILLION).alias("run_mt")
     own = checkpoint(sector_totals(tables.read("ghg_cells")).select(*RUN_YEAR, "sector", mt))
-    theirs = baseline_rows(
-        tables.read("scenario_runs"), own.withColumnRenamed("run_mt", "baseline_mt")
-    )
+    renamed = own.withColumnRenamed("run_mt", "baseline_mt")
+    theirs = baseline_rows(tables.read("scenario_runs"), renamed)
 
+    # A year counts if it has rows from both sides; only the baseline's rows carry its id.
     year = Window.partitionBy(*RUN_YEAR)
     presence = {
         "baseline_run_id": F.max("baseline_run_id").over(year),

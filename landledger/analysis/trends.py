@@ -40,21 +40,18 @@ def implied_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     body = money.delivered_body(money.of_kinds(tables.read("money_cells"), "revenue"))
+    fact = money.money_fact(body, tables.lookup("land_uses")).dropna(subset="amount")
+
+    # A crop is its own commodity, while an animal has one for each of its products.
     product = F.when(F.col("money_type") == CROP, F.col("source")).otherwise(F.col("source_type"))
-    sales = money.money_fact(body, tables.lookup("land_uses")).withColumn(
-        "commodity", capitalize(product)
-    )
     key = [*RUN_YEAR, "commodity"]
-    price = F.col("dollars_per_unit")
-    return (
-        group_sum(sales.dropna(subset="amount"), key, "amount")
-        .join(production_by_commodity(spark, data_dir).where(F.col("quantity_kt") > 0), key)
-        .select(
-            *key, (F.col("amount") / (F.col("quantity_kt") * THOUSAND)).alias("dollars_per_unit")
-        )
-        .withColumn(
-            "index_pct", percent(price, F.first(price).over(by_year("run_id", "commodity")))
-        )
+    sold = group_sum(fact.withColumn("commodity", capitalize(product)), key, "amount")
+    produced = production_by_commodity(spark, data_dir).where(F.col("quantity_kt") > 0)
+
+    price = F.col("amount") / (F.col("quantity_kt") * THOUSAND)
+    first_price = F.first(price).over(by_year("run_id", "commodity"))
+    return sold.join(produced, key).select(
+        *key, price.alias("dollars_per_unit"), percent(price, first_price).alias("index_pct")
     )
 
 

@@ -1,12 +1,10 @@
 """Whether the files that reports need are there, readable and of a steady layout."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landledger.functions import paths
-from landledger.operators.aggregates import side_by_side
+from landledger.operators.aggregates import side_by_side, stack
 from landledger.operators.series import adjacent_years, by_year
 from landledger.plans.emission_detail import in_value_column
 from landledger.sinks.quarantine import quarantine
@@ -37,9 +35,8 @@ def yearly_inputs(listing: DataFrame) -> DataFrame:
 def is_needed(base_year: int = BASE_YEAR) -> Column:
     """Whether the reports of ``model_year`` need the input ``input_name``."""
     name = F.col("input_name")
-    return name.isin(*STATE_INPUTS) | (
-        name.isin(*CHANGE_INPUTS) & (F.col("model_year") > base_year)
-    )
+    after_base_year = F.col("model_year") > base_year
+    return name.isin(*STATE_INPUTS) | (name.isin(*CHANGE_INPUTS) & after_base_year)
 
 
 def broken_file_quarantine(
@@ -54,9 +51,8 @@ def run_completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inputs that are ``absent`` or ``doubled`` in a year of a run, going by paths alone."""
     counts = side_by_side("input_name", {name: name for name in INPUTS}, "file_id", F.count)
     n_files = F.col("n_files")
-    problem = F.when(is_needed() & (n_files == 0), "absent").when(
-        F.col("input_name").isin(*SINGLE_FILE_INPUTS) & (n_files > 1), "doubled"
-    )
+    is_doubled = F.col("input_name").isin(*SINGLE_FILE_INPUTS) & (n_files > 1)
+    problem = F.when(is_needed() & (n_files == 0), "absent").when(is_doubled, "doubled")
     return (
         yearly_inputs(RunFiles.open(spark, data_dir).listing)
         .groupBy(*RUN_YEAR)
@@ -85,10 +81,10 @@ def tile_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def year_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last year of each run in each feed, and whether the feed trails the others."""
     tables = Tables(spark, data_dir)
-    feeds = [tables.read(name).select(*RUN_YEAR, F.lit(name).alias("feed")) for name in FEEDS]
+    feeds = {name: tables.read(name).select(*RUN_YEAR) for name in FEEDS}
     run_end = F.max("last_year").over(Window.partitionBy("run_id"))
     return (
-        reduce(DataFrame.union, feeds)
+        stack(feeds, "feed")
         .groupBy("run_id", "feed")
         .agg(F.min("model_year").alias("first_year"), F.max("model_year").alias("last_year"))
         .withColumn("ends_early", F.col("last_year") < run_end)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from landledger.functions.labels import fold
 from landledger.functions.numbers import total
 from landledger.operators import matrix
+from landledger.operators.aggregates import stack
 from landledger.operators.lookups import unlisted
 from landledger.operators.repeats import drop_repeats
 from landledger.plans.emission_detail import is_detail
@@ -13,13 +14,13 @@ from landledger.sources.tables import Tables
 
 
 def unknown_labels(
-    cells: DataFrame, origin: str, label: str, measure: str, lookup: DataFrame, key: str
+    cells: DataFrame, label: str, measure: str, lookup: DataFrame, key: str
 ) -> DataFrame:
     """Each label that is no key of the lookup, with what is at stake and the key likely meant."""
     unknown = unlisted(cells.dropna(subset=label), label, lookup, key)
     stakes = (
         drop_repeats(unknown, "run_id", label, measure)
-        .groupBy(F.lit(origin).alias("origin"), F.col(label).alias("label"))
+        .groupBy(F.col(label).alias("label"))
         .agg(
             F.count("*").alias("n_cells"),
             F.count_distinct("run_id").alias("n_runs"),
@@ -40,8 +41,9 @@ def unknown_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = tables.lookup("ghg_sources")
     money = matrix.with_extent(tables.read("money_cells")).where(matrix.in_body())
     ghg = tables.read("ghg_cells").where(is_detail())
-    return (
-        unknown_labels(money, "money_row", "row_label", "amount", land_uses, "land_use")
-        .union(unknown_labels(ghg, "ghg_row", "row_label", "tonnes", land_uses, "land_use"))
-        .union(unknown_labels(ghg, "ghg_source", "source_code", "tonnes", sources, "source_code"))
-    )
+    origins = {
+        "money_row": unknown_labels(money, "row_label", "amount", land_uses, "land_use"),
+        "ghg_row": unknown_labels(ghg, "row_label", "tonnes", land_uses, "land_use"),
+        "ghg_source": unknown_labels(ghg, "source_code", "tonnes", sources, "source_code"),
+    }
+    return stack(origins, "origin")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from landledger.functions.numbers import fill_missing, percent
 from landledger.operators import matrix
-from landledger.operators.aggregates import side_by_side
+from landledger.operators.aggregates import side_by_side, stack
 from landledger.operators.lookups import describe_land
 from landledger.operators.repeats import drop_repeats, sum_once
 from landledger.plans.emission_detail import REPORTED_GROUPS, in_sectors, is_detail, is_reported
@@ -53,15 +53,9 @@ def margin_mismatches(cells: DataFrame, measure: str) -> DataFrame:
 def matrix_margin_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row, column and grand totals of money matrices and crosstabs that their cells contradict."""
     tables = Tables(spark, data_dir)
-
-    def audit(origin: str, table: str, measure: str) -> DataFrame:
-        return margin_mismatches(tables.read(table), measure).select(
-            F.lit(origin).alias("origin"), "*"
-        )
-
-    return audit("money", "money_cells", "amount").union(
-        audit("crosstab", "crosstab_cells", "area_km2")
-    )
+    money = margin_mismatches(tables.read("money_cells"), "amount")
+    crosstabs = margin_mismatches(tables.read("crosstab_cells"), "area_km2")
+    return stack({"money": money, "crosstab": crosstabs}, "origin")
 
 
 def ghg_stated_vs_detail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +71,7 @@ def ghg_stated_vs_detail(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(is_detail() & is_reported(), "kept")
         .when(is_detail(), "dropped")
     )
-    parts = describe_land(cells, "row_label", tables.lookup("land_uses"), "left").withColumn(
-        "part", part
-    )
+    described = describe_land(cells, "row_label", tables.lookup("land_uses"), "left")
     columns = {name: f"{name}_t" for name in ("stated", "kept", "dropped")}
     status = (
         F.when(F.isnull("stated_t"), "no_total")
@@ -88,7 +80,7 @@ def ghg_stated_vs_detail(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("unexplained")
     )
     return (
-        sum_once(parts, [*RUN_YEAR, "sector", "part"], "tonnes")
+        sum_once(described.withColumn("part", part), [*RUN_YEAR, "sector", "part"], "tonnes")
         .groupBy(*RUN_YEAR, "sector")
         .agg(*side_by_side("part", columns, "tonnes"))
         .fillna(0.0, ["kept_t", "dropped_t"])

@@ -44,16 +44,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Build the catalog, facts and all reports of every run."""
     lookups = load_lookups(Tables(spark, options.lookups or options.input))
-    return build_all(
-        RunFiles.open(spark, options.input), lookups, options.output, options.base_year
-    )
+    files = RunFiles.open(spark, options.input)
+    return build_all(files, lookups, options.output, options.base_year)
 
 
 def _embed(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Embed the data files of existing sites in their pages."""
-    return embed(
-        open_sites(spark, options.input, dict(options.page or DEFAULT_PAGES)), options.output
-    )
+    site_files = open_sites(spark, options.input, dict(options.page or DEFAULT_PAGES))
+    return embed(site_files, options.output)
 
 
 def _sites(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -69,9 +67,8 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Merge a delivery of quantity lines into the table of newest exports."""
-    return merge_quantity_exports(
-        Tables(spark, options.input).read("quantity_rows"), options.output
-    )
+    delivery = Tables(spark, options.input).read("quantity_rows")
+    return merge_quantity_exports(delivery, options.output)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -126,9 +123,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_refresh, "input", "output")
     command(_merge, "input", "output")
 
-    stream = command(
-        _stream, "input", "output", names=[name for name in QUERIES if _takes(name, "pace")]
-    )
+    streams = [name for name in QUERIES if _takes(name, "pace")]
+    stream = command(_stream, "input", "output", names=streams)
     stream.add_argument("--interval", help='keep running and look for input every, say, "1 minute"')
     stream.add_argument("--files-per-batch", type=int)
 

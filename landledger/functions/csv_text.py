@@ -36,9 +36,9 @@ def records(text: ColumnOrName) -> Column:
 def field_count(line: Column) -> Column:
     """The number of fields in a line, or null if the line leaves a quote open."""
     outside_quotes = F.regexp_replace(line, QUOTED, "")
-    return F.when(~line.contains(QUOTE), _occurrences(line, ",") + 1).when(
-        _occurrences(line, QUOTE) % 2 == 0, _occurrences(outside_quotes, ",") + 1
-    )
+    quotes_closed = _occurrences(line, QUOTE) % 2 == 0
+    bare = F.when(~line.contains(QUOTE), line).when(quotes_closed, outside_quotes)
+    return _occurrences(bare, ",") + 1
 
 
 def raw_fields(line: ColumnOrName) -> Column:

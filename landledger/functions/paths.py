@@ -35,6 +35,7 @@ STEM_AND_EXTENSION = r"(?s)\A(\.*+(?:.*(?=\.)|.*))(.*)"
 
 
 def file_name(path: ColumnOrName) -> Column:
+    """The path after its last slash."""
     return F.substring_index(path, "/", -1)
 
 
@@ -60,6 +61,7 @@ def tile(path: ColumnOrName) -> Column:
 
 
 def year_type(path: ColumnOrName) -> Column:
+    """Whether the file describes a single year, or compares the first with the last."""
     is_comparison = as_column(path).contains(COMPARISON_FOLDER)
     return F.when(is_comparison, BEGIN_END_YEAR).otherwise(SINGLE_YEAR)
 

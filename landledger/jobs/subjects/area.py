@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landledger.jobs.subjects.base import Frames, Subject
-from landledger.operators.aggregates import breakdown
+from landledger.operators.aggregates import breakdown, stack
 from landledger.operators.exports import PATH_ORDER, flag_first_file
 from landledger.plans import area, management
 from landledger.sinks import wide_csv
@@ -17,6 +17,8 @@ CROSSTABS = ("lumap", "lmmap")
 
 
 class Area(Subject):
+    """Areas from the margins of yearly crosstabs and from switch files."""
+
     name = "area"
     families = (*CROSSTABS, "switches")
 
@@ -47,12 +49,15 @@ class Area(Subject):
 
     def _stated_areas(self, facts: Frames) -> DataFrame:
         """The two reports that come from crosstabs, with the number of margins behind each area."""
-
-        def members(areas: DataFrame, report: str) -> DataFrame:
-            named = areas.withColumns({"report": F.lit(report), "member": F.col(report)})
-            return named.select("file_id", "side", *RUN_YEAR, "report", "member", "area_km2")
-
         margins = facts["area_margins"]
-        land_use = members(area.land_use_areas(margins, self.lookups.land_uses), "land_use")
-        irrigation = members(area.irrigation_areas(margins), "irrigation").dropna(subset="member")
-        return area.area_report(land_use.union(irrigation), "report", "member")
+        reports = {
+            "land_use": area.land_use_areas(margins, self.lookups.land_uses),
+            "irrigation": area.irrigation_areas(margins).dropna(subset="irrigation"),
+        }
+        members = {
+            name: areas.select(
+                "file_id", "side", *RUN_YEAR, F.col(name).alias("member"), "area_km2"
+            )
+            for name, areas in reports.items()
+        }
+        return area.area_report(stack(members, "report"), "report", "member")

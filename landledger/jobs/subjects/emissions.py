@@ -32,6 +32,8 @@ FILE_STEMS = {
 
 
 class Emissions(Subject):
+    """Greenhouse gases from the matrices of each emission sector."""
+
     name = "ghg"
     families = ("ghg",)
 

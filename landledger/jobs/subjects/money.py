@@ -17,6 +17,8 @@ PROFIT_MEMBERS = {"revenue_bn": "Revenue", "cost_bn": "Cost", "profit_bn": "Prof
 
 
 class Money(Subject):
+    """Dollars from the revenue and cost matrices."""
+
     name = "money"
     families = MONEY_KINDS
 

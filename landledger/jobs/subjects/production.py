@@ -12,6 +12,8 @@ from landledger.sources.csv_files import sound
 
 
 class Production(Subject):
+    """Quantities from the yearly comparison with the base year."""
+
     name = "production"
     families = ("quantity",)
 

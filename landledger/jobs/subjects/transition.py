@@ -13,6 +13,8 @@ from landledger.sources.csv_files import sound
 
 
 class Transition(Subject):
+    """Conversions from each run's first sound comparison crosstab."""
+
     name = "transition"
     families = ("transition",)
 

@@ -13,6 +13,8 @@ MEASURE_FILES = {"required_ml": "water_volume.csv", "share_pct": "water_share_of
 
 
 class Water(Subject):
+    """Water use from the yearly table of regions."""
+
     name = "water"
     families = ("water",)
 

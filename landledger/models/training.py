@@ -27,8 +27,10 @@ def indicator(setting: str, value: str) -> Column:
 
 
 def feature_vector(*features: Column | str) -> Column:
+    """The vector that estimators take, from numbers that are never null."""
     return array_to_vector(F.array(*features))
 
 
 def model_path(edition: Edition) -> str:
+    """Where an edition keeps its fitted model."""
     return f"{edition.folder}/model"

@@ -1,6 +1,7 @@
 """Sums and changes of shape that the reports have in common."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,12 @@ def breakdown(
     return group_sum(named, [*keys, "dimension", "member"], measure, name, unit)
 
 
+def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """The rows of several frames, matched by column name, with each frame's name as ``label``."""
+    labelled = [frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items()]
+    return reduce(DataFrame.unionByName, labelled)
+
+
 def side_by_side(
     member: str,
     columns: Mapping[str, str] | Mapping[int, str],

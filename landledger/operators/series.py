@@ -14,6 +14,7 @@ from landledger.vocabulary import RUN_YEAR
 
 
 def by_year(*series: str) -> WindowSpec:
+    """A window over the years of each series."""
     return Window.partitionBy(*series).orderBy("model_year")
 
 

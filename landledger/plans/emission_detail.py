@@ -52,6 +52,7 @@ def in_sectors(ghg_cells: DataFrame, *sectors: str) -> DataFrame:
 
 
 def in_value_column() -> Column:
+    """Whether a cell lies outside the total column. A column without a group is no total."""
     return ~F.col("col_group").eqNullSafe(EMISSION_TOTAL)
 
 

@@ -35,6 +35,7 @@ SECTOR_COLUMNS = {
 
 
 def is_stated_total() -> Column:
+    """Whether a cell lies in both the total row and the total column."""
     return (F.col("row_label") == EMISSION_TOTAL) & (F.col("col_group") == EMISSION_TOTAL)
 
 

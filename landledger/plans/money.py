@@ -42,16 +42,13 @@ def roll_up_livestock(body: DataFrame, land_uses: DataFrame) -> DataFrame:
     takes the lowest row number, and its column's headers even where one of its cells lost them.
     """
     livestock = land_uses.where(F.col("land_group") == LIVESTOCK)
-    # Unlike the inner join, the semi join is pushed below whatever aggregate produced the body.
-    grazing = describe_land(
-        listed(body, "row_label", livestock, "land_use"), "row_label", livestock
-    )
-    animals = grazing.groupBy(
-        "file_id", "col_no", *RUN_YEAR, "money_kind", F.col("land_use").alias("source")
-    ).agg(
-        F.min("row_no").alias("row_no"),
-        *[F.max(header).alias(header) for header in HEADERS if header in body.columns],
-        total("amount").alias("amount"),
+    # Unlike the inner join after it, this join is pushed below any aggregate that made the body.
+    grazing = listed(body, "row_label", livestock, "land_use")
+    headers = [F.max(header).alias(header) for header in HEADERS if header in body.columns]
+    animals = (
+        describe_land(grazing, "row_label", livestock)
+        .groupBy("file_id", "col_no", *RUN_YEAR, "money_kind", F.col("land_use").alias("source"))
+        .agg(F.min("row_no").alias("row_no"), *headers, total("amount").alias("amount"))
     )
     others = unlisted(body, "row_label", livestock, "land_use")
     return others.withColumnRenamed("row_label", "source").select(*animals.columns).union(animals)
@@ -96,14 +93,11 @@ def source_balances(fact: DataFrame) -> DataFrame:
     One conditional aggregate does the work of two aggregates and an inner join between them.
     """
     amounts = side_by_side("money_kind", {kind: kind for kind in MONEY_KINDS}, "amount", total)
-    is_revenue = F.col("money_kind") == "revenue"
+    has_revenue, has_cost = (F.bool_or(F.col("money_kind") == kind) for kind in MONEY_KINDS)
     return (
-        fact.where(F.col("source").isNotNull())
+        fact.dropna(subset="source")
         .groupBy(*RUN_YEAR, "source")
-        .agg(
-            *amounts,
-            (F.bool_or(is_revenue) & F.bool_or(F.col("money_kind") == "cost")).alias("both"),
-        )
+        .agg(*amounts, (has_revenue & has_cost).alias("both"))
         .where("both")
         .drop("both")
     )
@@ -116,9 +110,8 @@ def profit_report(fact: DataFrame) -> DataFrame:
     return (
         source_balances(fact)
         .groupBy(*RUN_YEAR)
-        .agg(
-            revenue.alias("revenue_bn"), cost.alias("cost_bn"), (revenue + cost).alias("profit_bn")
-        )
+        .agg(revenue.alias("revenue_bn"), cost.alias("cost_bn"))
+        .withColumn("profit_bn", F.col("revenue_bn") + F.col("cost_bn"))
     )
 
 

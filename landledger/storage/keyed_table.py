@@ -89,9 +89,8 @@ class KeyedTable:
         if len(layers) == 1:
             return rows
         # The oldest layer is usually by far the largest, and it supersedes nothing.
-        latest = (
-            self._scan(layers[1:], schema).groupBy(*self.keys).agg(F.max(LOAD).alias("_latest"))
-        )
+        later_rows = self._scan(layers[1:], schema)
+        latest = later_rows.groupBy(*self.keys).agg(F.max(LOAD).alias("_latest"))
         return (
             join_summary(rows, latest, self.keys, "left")
             .where(F.col(LOAD) == F.coalesce("_latest", LOAD))

@@ -96,6 +96,5 @@ def stream_export_sessions(
         return join_spans(spans)
 
     stamps = files.select("run_id", "written_at", "size_bytes")
-    return maintain_table(
-        stamps, ["run_id"], output or new_folder(spark, "sessions"), pace, sessions
-    )
+    output = output or new_folder(spark, "sessions")
+    return maintain_table(stamps, ["run_id"], output, pace, merge=sessions)
