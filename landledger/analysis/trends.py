@@ -39,7 +39,7 @@ def implied_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     a run's revenue, and exposes money and quantity files that do not belong together.
     """
     tables = Tables(spark, data_dir)
-    body = money.delivered_body(money.of_kinds(tables.read("money_cells"), "revenue"))
+    body = money.delivered_amounts(money.of_kinds(tables.read("money_cells"), "revenue"))
     fact = money.money_fact(body, tables.lookup("land_uses")).dropna(subset="amount")
 
     # A crop is its own commodity, while an animal has one for each of its products.

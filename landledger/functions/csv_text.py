@@ -17,7 +17,8 @@ QUOTE = '"'
 
 # Possessive loops match a field of any length without backtracking or recursion.
 QUOTED = r'"[^"]*+"'
-FIELD_AND_COMMA = rf'\G((?:[^",]++|{QUOTED})*+),'
+FIELD = rf'(?:[^",]++|{QUOTED})*+'
+FIELD_AND_COMMA = rf"\G({FIELD}),"
 RECORD_AND_BREAK = rf'\G((?:[^"\n]++|{QUOTED})*+)\n'
 
 
@@ -48,6 +49,13 @@ def raw_fields(line: ColumnOrName) -> Column:
     return F.when(line.contains(QUOTE), quoted).otherwise(F.split(line, ","))
 
 
+def first_raw_field(line: ColumnOrName) -> Column:
+    """The first of :func:`raw_fields`, without the cost of splitting the rest of the line."""
+    up_to_comma = F.substring_index(line, ",", 1)
+    quoted = F.regexp_extract(line, rf"\A{FIELD}", 0)
+    return F.when(up_to_comma.contains(QUOTE), quoted).otherwise(up_to_comma)
+
+
 def unquote(field: ColumnOrName) -> Column:
     """The content of a raw field; null if it is empty."""
     field = as_column(field)

@@ -35,20 +35,26 @@ def delivered_body(money_cells: DataFrame, headers: Sequence[str] = HEADERS) ->
     return drop_repeats(body, *RUN_YEAR, "money_kind", "row_label", *headers, "amount")
 
 
+def delivered_amounts(money_cells: DataFrame, headers: Sequence[str] = HEADERS) -> DataFrame:
+    """The body without its zeros, which spares half the shuffle where only sums are wanted."""
+    return drop_zeros(delivered_body(money_cells, headers))
+
+
 def roll_up_livestock(body: DataFrame, land_uses: DataFrame) -> DataFrame:
     """Name each cell's ``source``, merging the land types of an animal within a file's column.
 
     Membership comes from the lookup, since a crop's name may hold a hyphen as well. A merged cell
-    takes the lowest row number, and its column's headers even where one of its cells lost them.
+    takes the lowest row number. Should a feed give the cells of one column different headers, they
+    stay apart: as with crops, no amount is moved under a header that it was not delivered with.
     """
     livestock = land_uses.where(F.col("land_group") == LIVESTOCK)
     # Unlike the inner join after it, this join is pushed below any aggregate that made the body.
     grazing = listed(body, "row_label", livestock, "land_use")
-    headers = [F.max(header).alias(header) for header in HEADERS if header in body.columns]
+    column = ["file_id", "col_no", *[header for header in HEADERS if header in body.columns]]
     animals = (
         describe_land(grazing, "row_label", livestock)
-        .groupBy("file_id", "col_no", *RUN_YEAR, "money_kind", F.col("land_use").alias("source"))
-        .agg(F.min("row_no").alias("row_no"), *headers, total("amount").alias("amount"))
+        .groupBy(*column, *RUN_YEAR, "money_kind", F.col("land_use").alias("source"))
+        .agg(F.min("row_no").alias("row_no"), total("amount").alias("amount"))
     )
     others = unlisted(body, "row_label", livestock, "land_use")
     return others.withColumnRenamed("row_label", "source").select(*animals.columns).union(animals)
@@ -116,8 +122,8 @@ def profit_report(fact: DataFrame) -> DataFrame:
 
 
 def yearly_profit(money_cells: DataFrame, land_uses: DataFrame) -> DataFrame:
-    """The profit report straight from the feed. Headers and zeros need not be shuffled for it."""
-    amounts = drop_zeros(delivered_body(money_cells, headers=()))
+    """The profit report straight from the feed. It has no use for the headers."""
+    amounts = delivered_amounts(money_cells, headers=())
     return profit_report(drop_zeros(roll_up_livestock(amounts, land_uses)))
 
 
@@ -150,5 +156,5 @@ def revenue_cost_profit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _breakdowns(tables: Tables, kind: str) -> DataFrame:
-    body = delivered_body(of_kinds(tables.read("money_cells"), kind))
+    body = delivered_amounts(of_kinds(tables.read("money_cells"), kind))
     return breakdown_report(money_fact(body, tables.lookup("land_uses"))).drop("money_kind")

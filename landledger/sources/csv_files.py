@@ -13,7 +13,7 @@ from landledger.operators.evaluation import computed_once
 from landledger.sources.families import FAMILIES
 
 # After a stacked header, a line with nothing past its first field only names the label column.
-CAPTION_LINE = rf'\A(?:[^",]++|{csv_text.QUOTED})*+(?:,(?:"")?+)*+\z'
+CAPTION_LINE = rf'\A{csv_text.FIELD}(?:,(?:"")?+)*+\z'
 
 
 def check_files(files: DataFrame) -> DataFrame:
@@ -92,9 +92,14 @@ def matrix_cells(files: DataFrame, headers: list[str], value: str) -> DataFrame:
 
 def _data_lines(files: DataFrame) -> DataFrame:
     lines = files.select("*", F.posexplode_outer("body").alias("_index", "_line"))
-    numbered = {"row_no": F.col("_index") + 1, "_fields": csv_text.raw_fields("_line")}
-    labelled = lines.withColumns(numbered).withColumn("row_label", _field(F.lit(0)))
-    return labelled.drop("body", "_index", "_line")
+    # The label is read on its own, so that lines which a filter rejects are never split.
+    started = computed_once(lines, _first=csv_text.first_raw_field("_line"))
+    columns = {
+        "row_no": F.col("_index") + 1,
+        "row_label": csv_text.unquote("_first"),
+        "_fields": csv_text.raw_fields("_line"),
+    }
+    return started.withColumns(columns).drop("body", "_index", "_line", "_first")
 
 
 def _field(index: Column) -> Column:

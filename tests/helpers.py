@@ -41,12 +41,12 @@ def arrow_table(name: str, rows: Iterable[Mapping | Sequence]) -> pa.Table:
 
 
 def deliver(folder: Path, name: str, rows: Iterable[Mapping | Sequence]) -> None:
-    """Add one more Parquet file to a table of a data folder."""
+    """Add one more Parquet file to a table of a data folder, so that it appears whole."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(
-        arrow_table(name, rows), table / f"part-{len(list(table.iterdir())):03d}.parquet"
-    )
+    part = table / f"part-{len(list(table.iterdir())):03d}.parquet"
+    pq.write_table(arrow_table(name, rows), table / "_draft")
+    (table / "_draft").rename(part)
 
 
 def write_tables(folder: Path, **tables: Iterable[Mapping | Sequence]) -> str:

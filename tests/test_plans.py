@@ -67,15 +67,17 @@ def test_loading_one_kind_of_money_keeps_the_other(spark, tmp_path):
     assert load("zeros", money_file(4, 1, "cost", 0.0)) == []
 
 
-def test_a_merged_cell_keeps_a_header_that_one_of_its_parts_lost(spark, tmp_path):
+def test_livestock_merges_within_a_column_but_no_amount_changes_its_header(spark, tmp_path):
     cells = [
-        (1, 1, 1, 1, 2020, NOON, "cost", "Beef - natural land", None, "Feed", 1.0),
-        (1, 2, 1, 1, 2020, NOON, "cost", "Beef - modified land", "dry", None, 2.0),
-        (1, 3, 2, 1, 2020, NOON, "cost", "Total", "Total", None, 3.0),
+        (1, 1, 1, 1, 2020, NOON, "cost", "Beef - natural land", "dry", "Feed", 0.0),
+        (1, 2, 1, 1, 2020, NOON, "cost", "Beef - modified land", "dry", "Feed", 2.0),
+        (1, 3, 1, 1, 2020, NOON, "cost", "Beef - modified land", None, "Feed", 4.0),
+        (1, 4, 2, 1, 2020, NOON, "cost", "Total", "Total", None, 6.0),
     ]
     fact = money.fact_money(spark, write_tables(tmp_path, money_cells=cells))
     assert rows_of(fact, "row_no", "irrigation", "source_type", "amount") == [
-        (1, "dry", "Beef Feed", 3.0)
+        (1, "dry", "Beef Feed", 2.0),
+        (3, None, "Beef Feed", 4.0),
     ]
 
 

@@ -12,7 +12,7 @@ from landledger.operators.aggregates import nest_series
 from landledger.plans.production import sink_wide_csv
 from landledger.sinks import heat_table, nested_json, wide_csv
 from landledger.sinks.text_files import fragment, fragments, read_index, write_files
-from tests.helpers import at_minute, current_folder, read_csv, rows_of, write_tables
+from tests.helpers import at_minute, current_folder, read_csv, rows_of, write_tables, write_tree
 
 AWKWARD_MEMBERS = [
     "a",
@@ -43,6 +43,14 @@ def test_fragments_are_joined_in_order_across_arrow_batches(spark, tmp_path):
     assert rows_of(read_index(spark, str(folder))) == [("b.gz", 2), ("é %/a.txt", len(expected))]
 
 
+def test_a_retried_task_replaces_what_a_lost_one_left_behind(spark, tmp_path):
+    write_tree(tmp_path, {"a.txt": "written before the executor was lost", ".attempt-0": "cut o"})
+    rows = spark.range(1).withColumn("path", F.lit("a.txt"))
+    write_files(fragments(rows, fragment(F.lit("whole"), 0)), str(tmp_path))
+    assert (tmp_path / "a.txt").read_text() == "whole"
+    assert rows_of(read_index(spark, str(tmp_path))) == [("a.txt", 5)]
+
+
 def test_a_path_cannot_leave_the_folder(spark, tmp_path):
     rows = spark.range(1).withColumn("path", F.lit("../outside.txt"))
     with pytest.raises(PythonException, match="Not a plain relative path"):

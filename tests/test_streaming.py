@@ -1,15 +1,19 @@
 """Streams give the batch answer whatever the order of arrival, and survive being stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from random import Random
 
 import pytest
 
+from landledger.audits.files import broken_file_quarantine
 from landledger.definitions import sql_for
 from landledger.queries import QUERIES
+from landledger.storage.keyed_table import KeyedTable
 from landledger.streaming.arrivals import stream_export_sessions
 from landledger.streaming.runner import Pace
-from landledger.streaming.water import stream_water_alerts
+from landledger.streaming.water import stream_file_ingest, stream_water_alerts
 from tests.helpers import assert_matches_sql, at_minute, deliver, rows_of, write_tables
 
 STREAM_INPUTS = {
@@ -74,3 +78,33 @@ def test_a_late_file_joins_two_sessions(spark, tmp_path):
 
     assert arrive(0, 60, 91) == [(at_minute(0), 1), (at_minute(60), 1), (at_minute(91), 1)]
     assert arrive(30) == [(at_minute(0), 3), (at_minute(91), 1)]
+
+
+def test_broken_files_are_quarantined_while_the_stream_goes_on(spark, dirty_dir, tmp_path):
+    assert stream_file_ingest(spark, dirty_dir, str(tmp_path)).count() > 0
+    stored = spark.read.parquet(f"{tmp_path}/table").where("outcome = 'quarantined'")
+    expected = broken_file_quarantine(spark, dirty_dir).where("family = 'water'")
+    assert rows_of(stored, "file_id", "reason") == rows_of(expected, "file_id", "reason") != []
+
+
+def test_with_an_interval_a_stream_keeps_running_until_it_is_stopped(spark, tmp_path):
+    table = KeyedTable(spark, f"{tmp_path}/out/table", ["run_id"])
+
+    def wait_for_batch(batch_id):
+        deadline = time.monotonic() + 120
+        while table.note("batch_id") != batch_id:
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    deliver(tmp_path, "run_files", [(1, 1, "a.log", at_minute(0), 10, None)])
+    with ThreadPoolExecutor(1) as pool:
+        pace = Pace(interval="200 milliseconds")
+        stream = pool.submit(stream_export_sessions, spark, str(tmp_path), f"{tmp_path}/out", pace)
+        try:
+            wait_for_batch(0)
+            deliver(tmp_path, "run_files", [(2, 1, "b.log", at_minute(5), 10, None)])
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(stream.result(), "n_files", "total_bytes") == [(2, 20)]
