@@ -45,7 +45,7 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Build the catalog, facts and all reports of every run."""
     lookups = load_lookups(Tables(spark, options.lookups or options.input))
     files = RunFiles.open(spark, options.input)
-    return build_all(files, lookups, options.output, options.base_year)
+    return build_all(files, lookups, options.output, options.base_year, dict(options.rename))
 
 
 def _embed(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -113,6 +113,14 @@ def _parser() -> argparse.ArgumentParser:
     build = command(_build, "input", "output")
     build.add_argument("--base-year", type=int, default=BASE_YEAR)
     build.add_argument("--lookups", help="the folder of lookup tables, if not the input folder")
+    build.add_argument(
+        "--rename",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("REPORT", "FILE"),
+        help="write a report file under another name",
+    )
 
     command(_embed, "input", "output").add_argument(
         "--page", nargs=2, action="append", metavar=("PATH_PATTERN", "KEYWORD")

@@ -11,7 +11,7 @@ The files are read and checked once. Each subject then publishes an edition that
 Faults in the data never raise; they end up in the quarantine, so no run can hold up another.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from functools import partial, reduce
 from typing import Any
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from landledger.jobs.concurrency import run_together
 from landledger.jobs.subjects import SUBJECTS
 from landledger.jobs.subjects.base import Frames, Subject
+from landledger.sinks.run_reports import rename_reports
 from landledger.sinks.text_files import write_files
 from landledger.sources.catalog import catalog
 from landledger.sources.csv_files import broken, check_files
@@ -46,19 +47,24 @@ def build_report_data(
 
 
 def build_all(
-    files: RunFiles, lookups: Lookups, output: str, base_year: int = BASE_YEAR
+    files: RunFiles,
+    lookups: Lookups,
+    output: str,
+    base_year: int = BASE_YEAR,
+    file_names: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Publish ``catalog``, each subject and finally ``manifest`` below ``output``.
 
     A build counts as finished once its manifest is published. Until then, starting it again keeps
-    the parts that are done, provided that files, lookups and base year are still the same.
+    the parts that are done, provided that it is given the same files, lookups and options.
     """
     spark = files.listing.sparkSession
     finished = Editions(spark, f"{output}/manifest").current()
+    options = {"base_year": base_year, "file_names": dict(file_names or {})}
     notes = {
         "build": finished.number + 1 if finished else 1,
         "inputs": _fingerprint(files, lookups),
-        "base_year": base_year,
+        **options,
     }
 
     def is_pending(part: str) -> bool:
@@ -69,7 +75,7 @@ def build_all(
     if is_pending("catalog"):
         listed = catalog(files.listing)
         steps["catalog"] = partial(publish_table, listed, f"{output}/catalog", **notes)
-    subjects = [kind(lookups, base_year) for name, kind in SUBJECTS.items() if is_pending(name)]
+    subjects = [kind(lookups, **options) for name, kind in SUBJECTS.items() if is_pending(name)]
     if subjects:
         steps["subjects"] = partial(_publish_subjects, subjects, files, output, notes)
     run_together(spark, steps)
@@ -108,7 +114,7 @@ def publish_subject(subject: Subject, checked: DataFrame, output: str, **notes:
         results = store(subject.results(facts), f"{edition.folder}/results")
 
         rejects = {"broken_files": broken(checked), **subject.rejects(checked, facts)}
-        documents = subject.documents(facts, results)
+        documents = rename_reports(subject.documents(facts, results), subject.file_names)
         steps = {
             "reports": partial(write_files, documents, f"{edition.folder}/reports"),
             **_writes({"manifest": manifest(subject.name, checked, results)}, edition.folder),

@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -15,13 +15,17 @@ Frames = Mapping[str, DataFrame]
 
 @dataclass(frozen=True)
 class Subject(ABC):
-    """A group of reports that are built from the same families of files."""
+    """A group of reports that are built from the same families of files.
+
+    ``file_names`` maps the usual name of a report file to the one that it should get instead.
+    """
 
     name: ClassVar[str]
     families: ClassVar[tuple[str, ...]]
 
     lookups: Lookups
     base_year: int = BASE_YEAR
+    file_names: Mapping[str, str] = field(default_factory=dict)
 
     @abstractmethod
     def facts(self, checked: DataFrame) -> Frames:

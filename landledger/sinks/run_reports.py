@@ -1,8 +1,12 @@
 """Where the report files of a run go, and how to read them again."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landledger.functions import paths
+from landledger.functions.labels import recode
 from landledger.sinks.text_files import read_index, write_files
 from landledger.sources.folders import with_text
 from landledger.storage.editions import Editions
@@ -15,6 +19,17 @@ def report_path(file_name: Column | str) -> Column:
     return F.concat(F.lit("run_id="), F.col("run_id").cast("string"), F.lit("/"), F.lit(file_name))
 
 
+def rename_reports(pieces: DataFrame, file_names: Mapping[str, str]) -> DataFrame:
+    """Give report files other names, for pages that were written to expect those."""
+    if not file_names:
+        return pieces
+    if len(set(file_names.values())) < len(file_names):
+        raise ValueError(f"Two reports cannot share a file name: {dict(file_names)}")
+    folder = F.substring_index("path", "/", 1)
+    name = recode(paths.file_name("path"), file_names)
+    return pieces.withColumn("path", F.concat_ws("/", folder, name))
+
+
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:
     """``run_id``, ``path`` and ``file_text`` of the report files that were written to a folder."""
     files = with_text(read_index(spark, folder), Location(spark, folder), F.col("path"))

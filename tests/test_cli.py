@@ -6,7 +6,8 @@ import pytest
 
 from landledger.cli import main
 from landledger.queries import QUERIES
-from tests.helpers import write_tree
+from tests import example_run
+from tests.helpers import current_folder, read_csv, write_tree
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -30,7 +31,6 @@ def test_an_output_is_refused_for_a_query_that_writes_nothing(sample_dir, capsys
 @pytest.mark.parametrize(
     ("command", "column"),
     [
-        (["build", "--base-year", "2009"], "result_rows"),
         (["refresh"], "load_no"),
         (["merge"], "prod_target"),
         (["stream", "stream_export_sessions"], "session_end"),
@@ -41,6 +41,15 @@ def test_a_job_shows_its_result(sample_dir, tmp_path, capsys, command, column):
     assert column in capsys.readouterr().out
 
 
+def test_a_build_takes_a_base_year_and_other_file_names(spark, tmp_path):
+    runs = write_tree(tmp_path / "runs", example_run.in_folder("7"))
+    options = ["--base-year", "2009", "--rename", "area_by_irrigation.csv", "area_wet_and_dry.csv"]
+    main(["build", runs, str(tmp_path / "out"), *options])
+    reports = current_folder(spark, tmp_path / "out/area") / "reports/run_id=7"
+    assert read_csv(reports / "area_wet_and_dry.csv")[1] == ["2009", "100.0", "20.0"]
+    assert len(list(reports.iterdir())) == 4
+
+
 def test_pages_can_be_named_and_found_again(tmp_path, capsys):
     sites = write_tree(
         tmp_path / "in", {"4/rivers.html": '<div class="content"></div>', "4/water.csv": "a,b"}

@@ -2,6 +2,7 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
@@ -12,6 +13,9 @@ from tests.helpers import assert_matches_sql
 
 STATED = [name for name in QUERIES if name in statements()]
 
+QUERY_GUIDE = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+DOCUMENTED_COLUMNS = dict(re.findall(r"^\| `(\w+)` \| .* \| (.*) \|$", QUERY_GUIDE, re.MULTILINE))
+
 # All pairs of rows, all rows in one task, or Python called row by row.
 UNSCALABLE = "CartesianProduct|BroadcastNestedLoopJoin|Exchange SinglePartition|BatchEvalPython"
 
@@ -51,9 +55,10 @@ def test_query_matches_its_sql_with_a_scalable_plan(running, request, capsys, na
 
 @pytest.mark.parametrize("folder", ["empty_dir"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_an_empty_result(running, name, folder):
+def test_empty_tables_give_the_documented_columns_and_no_rows(running, name, folder):
     _, rows = running[name, folder].result()
     assert rows.num_rows == 0
+    assert ", ".join(rows.column_names) == DOCUMENTED_COLUMNS[name]
 
 
 @pytest.mark.parametrize(
