@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from landledger.session import get_session
-from tests.dirty_data import DirtyData
+from tests.dirty_data import make_tables
 from tests.helpers import write_tables
 
 
@@ -34,6 +34,12 @@ def sample_dir(data_root) -> str:
     return str(data_root / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def many_runs_dir(data_root) -> str:
+    """Sample data with enough runs for comparisons between them."""
+    return str(data_root / "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def ensemble_dir(data_root) -> str:
     """Sample data with enough runs to measure a model's accuracy."""
@@ -42,7 +48,7 @@ def ensemble_dir(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def dirty_tables() -> dict[str, list]:
-    return DirtyData(seed=1).tables()
+    return make_tables(seed=1)
 
 
 @pytest.fixture(scope="session")

@@ -5,185 +5,153 @@ of a quarter, so their sums are exact in any order.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from datetime import datetime
 from itertools import count, product
 from random import Random
 
 from landledger.sources.families import FAMILIES
-from landledger.vocabulary import SECTOR_FILES
+from landledger.vocabulary import BASE_YEAR, SECTOR_FILES
 from tests.helpers import at_minute
 
-RUNS = (-5, 0, 1, 2, 3, 10, 2**40)
+LATE_STARTERS = (1, 3, 4, 6, 7, 8, 10)
+RUNS = (-5, 0, 2, *LATE_STARTERS, 2**40)
 YEARS = (2005, 2010, 2011, 2020, 2050)
 LAND = (
-    *("Apples", "Other non-cereal crops", "Environmental Plantings", "Unallocated - natural land"),
-    *(
-        "Beef - modified land",
-        "Beef - natural land",
-        "Dairy - modified land",
-        "Dairy - natural land",
-    ),
-)
-ODD_LABELS = (
-    None,
-    "",
-    "Beef",
-    "apples",
-    "Apples ",
-    'Trial "B", wet',
-    "Épeautre",
-    "😀 ｚ",
-    "Total",
-    "All",
-    "SUM",
+    "Apples",
+    "Other non-cereal crops",
+    "Environmental Plantings",
+    "Unallocated - natural land",
+    "Beef - modified land",
+    "Beef - natural land",
+    "Dairy - modified land",
+    "Dairy - natural land",
 )
+UNLISTED = ("Beef", "apples", "Apples ", 'Trial "B", wet', "Épeautre", "😀 ｚ")
+ODD_LABELS = (None, "", *UNLISTED, "Total", "All", "SUM")
+ODD_SWITCH_LABELS = (None, "Total", "Apples", "A (b) (c)", "A (b) tail", " ()", "A(b)")
 CODES = ("TCO2E_SOIL", "TCO2E_DUNG_URINE", "TCO2E_IRRIG", "TCO2E_Ecological Grazing")
 ODD_CODES = (None, "", "tco2e_soil ", "Irrigation", "SUM")
 REGIONS = ("North", "South, Lower", "north", "North ", "Île", "", None)
-ODD_NUMBER_TEXTS = (
+ODD_NUMBERS = (0.0, -0.0, 0.0, None, math.nan, math.inf, -math.inf, -1.0, 1.0)
+ODD_TEXTS = ("", "nan", "#REF!", "1e2", " 7 ", "+.5", "5.", "1e999", "0x10", "1d", "-0", "\t3")
+
+# These weights deliberately do not sum to 1.
+GAS_WEIGHTS = [("Irrigation", "CH4", 0.25), ("Irrigation", "CO2", 0.5), ("SUM", "N2O", 2.0)]
+
+# Names for the files of each layout. Some just miss the family that they resemble.
+GHG_NAMES = (*SECTOR_FILES.values(), "GHG_emissions_separate_off_farm")
+FILE_NAMES = {
+    "quantity": ["quantity_comparison"],
+    "revenue": ["revenue"],
+    "cost": ["cost_by use"],
+    "lumap": ["crosstab-lumap"],
+    "lmmap": ["crosstab-lmmap"],
+    "transition": ["crosstab-lumap", "a-crosstab-lumap_coarse"],
+    "switches": ["switches-amstat-a", "switches_amstat", "switches-lumap"],
+    "ghg": [*GHG_NAMES, "GHG_emissions"],
+    "water": ["water", "water_2030", ".water", "Water"],
+}
+
+STALE_DATA = '<div id="data_csv"><pre id="old_csv">1</pre></div>'
+PAGES = (
+    '<body><div class="content"><div>a</div></div></body>',
+    f"<body>{STALE_DATA}<div id=main class='content'>é\r\n</div>{STALE_DATA}</body>",
+    '<body><div class="content wide"></div></body>',
+    None,
     "",
-    "nan",
-    "#REF!",
-    "1e2",
-    " 7 ",
-    "+.5",
-    "5.",
-    "1e999",
-    "0x10",
-    "1d",
-    "-0",
-    "\t3",
 )
-GHG_NAMES = (*SECTOR_FILES.values(), "GHG_emissions_separate_off_farm")
+KEYWORDS = ("area", "water", "GHG", "", "a.e")
+DATA_FILE_NAMES = (
+    "area_1.csv",
+    "area.water.csv",
+    "GHG_html.csv",
+    "water/x.csv",
+    "ghg.csv",
+    'a"<GHG>.json',
+    ".csv",
+    "areas",
+)
 
 
-class DirtyData:
-    """Builds each input table from one seed."""
+def make_tables(seed: int) -> dict[str, list]:
+    """The rows of each input table."""
+    draw = Draw(seed)
+    return {
+        "scenario_runs": list(scenario_runs(draw)),
+        "run_files": list(run_files(draw)),
+        "site_files": list(site_files(draw)),
+        "quantity_rows": draw.delivery(quantity_rows(draw)),
+        "switch_rows": draw.delivery(switch_rows(draw)),
+        "water_rows": draw.delivery(water_rows(draw)),
+        "money_cells": draw.delivery(money_cells(draw)),
+        "crosstab_cells": draw.delivery(crosstab_cells(draw)),
+        "ghg_cells": draw.delivery(ghg_cells(draw)),
+        "gas_weights": GAS_WEIGHTS,
+    }
+
+
+class Draw:
+    """A source of random values, most of them sound and some of them odd."""
 
     def __init__(self, seed: int) -> None:
         self.random = Random(seed)
-        self._ids = iter(self.random.sample(range(-500, 10_000), 10_000))
-
-    def tables(self) -> dict[str, list]:
-        return {
-            "scenario_runs": list(self.scenario_runs()),
-            "run_files": list(self.run_files()),
-            "site_files": list(self.site_files()),
-            "quantity_rows": self.delivered(self.quantity_rows()),
-            "switch_rows": self.delivered(self.switch_rows()),
-            "water_rows": self.delivered(self.water_rows()),
-            "money_cells": self.delivered(self.money_cells()),
-            "crosstab_cells": self.delivered(self.crosstab_cells()),
-            "ghg_cells": self.delivered(self.ghg_cells()),
-            # These weights deliberately do not sum to 1.
-            "gas_weights": [
-                ("Irrigation", "CH4", 0.25),
-                ("Irrigation", "CO2", 0.5),
-                ("SUM", "N2O", 2.0),
-            ],
-        }
-
-    def pick(self, usual, odd=(), rate=0.2):
-        return self.random.choice(odd if odd and self.chance(rate) else usual)
+        self.file_ids = iter(self.random.sample(range(-500, 10_000), 10_000))
 
     def chance(self, rate: float) -> bool:
         return self.random.random() < rate
 
+    def pick(self, usual: Sequence, odd: Sequence = (), rate: float = 0.2):
+        return self.random.choice(odd if odd and self.chance(rate) else usual)
+
+    def positions(self, most: int) -> range:
+        return range(1, self.pick([most], range(1, most), 0.5) + 1)
+
+    def time(self) -> datetime:
+        return at_minute(self.pick((0, 30, 60, 90.5, 121, 200, 229), (260_640, 300_000), 0.01))
+
     def number(self) -> float | None:
         usual = (self.random.randint(-40, 8000) / 4, self.random.randint(0, 6) / 2)
-        return self.pick(
-            usual, (0.0, -0.0, 0.0, None, math.nan, math.inf, -math.inf, -1.0, 1.0), 0.3
-        )
+        return self.pick(usual, ODD_NUMBERS, 0.3)
 
-    def label(self) -> str | None:
-        return self.pick(LAND, ODD_LABELS)
+    def dollars(self) -> float | None:
+        """Large enough to show in reports that count in billions."""
+        millions = self.number()
+        return None if millions is None else millions * 1e6
 
-    def switch_label(self) -> str | None:
-        odd = (None, "Total", "Apples", "A (b) (c)", "A (b) tail", " ()", "A(b)")
-        return self.pick([f"{self.label()} ({self.pick(('Grazing', 'Precision'))})"], odd)
+    def number_text(self) -> str:
+        return self.pick([str(self.number())], (*ODD_TEXTS, "1,000"))
 
     def volume(self) -> str | None:
-        return self.pick(
-            [f"{self.random.randint(0, 20_000) / 4:,.2f}"], (None, "0", "-4", *ODD_NUMBER_TEXTS)
-        )
+        megalitres = self.random.randint(0, 20_000) / 4
+        return self.pick([f"{megalitres:,.2f}"], (None, "0", "-4", *ODD_TEXTS))
 
-    def time(self):
-        return at_minute(self.pick((0, 30, 60, 90.5, 121, 200, 229), (260_640, 300_000), 0.01))
+    def label(self) -> str | None:
+        return self.pick(LAND, ODD_LABELS)
 
-    def positions(self, most: int) -> range:
-        return range(1, self.random.randint(1, most) + 1)
+    def labels(self, most: int) -> list[str | None]:
+        return [self.label() for _ in self.positions(most)]
 
-    def files(self, *kinds) -> Iterator[tuple]:
-        """Up to three files of each kind per run and year: id, common columns and kind."""
-        for run, year, kind in product(RUNS, YEARS, kinds or [None]):
-            for _ in range(self.pick((0, 1, 1, 1, 1, 2, 3))):
-                yield next(self._ids), (run, year, self.time()), kind
+    def region(self) -> str | None:
+        return self.pick(REGIONS)
 
-    def delivered(self, rows: Iterator[tuple]) -> list[tuple]:
-        """The rows with some lost and some repeated, in any order."""
-        copies = [row for row in rows for _ in range(self.pick([1], (0, 2, 3)))]
-        self.random.shuffle(copies)
-        return copies
+    def switch_label(self) -> str | None:
+        label = f"{self.label()} ({self.pick(('Grazing', 'Precision'))})"
+        return self.pick([label], ODD_SWITCH_LABELS)
 
-    def scenario_runs(self) -> Iterator[tuple]:
-        for run in (*RUNS[:-1], *range(20, 60)):
-            yield (
-                run,
-                self.pick(RUNS if run in RUNS else [run - 1], (None, run, 999, run + 1, run + 2)),
-                self.pick(("north", "north", "North"), (None, "")),
-                self.time(),
-                self.pick(("hard", "soft"), (None, "HARD")),
-                self.pick(("mincost", "Maxprofit"), [None]),
-                self.pick((1, 5), [None]),
-                self.number(),
-                self.number(),
-                None,
-            )
+    def crosstab_labels(self, name: str) -> list[str | None]:
+        usual = ("0", "1") if "lmmap" in name else LAND[:6]
+        labels = [self.pick(usual, (*ODD_LABELS, "Dry", "Total [km2]")) for _ in self.positions(6)]
+        return [*labels[1:], self.pick(("Total", "All", "Total [km2]", "Total [km2]"), usual)]
 
-    def quantity_rows(self) -> Iterator[tuple]:
-        for file, common, _ in self.files():
-            for row in self.positions(6):
-                yield file, row, *common, self.label(), self.number(), self.number()
-
-    def switch_rows(self) -> Iterator[tuple]:
-        names = ("switches-amstat-a", "old-switches_amstat", "switches-lumap", "amstat-switches")
-        for file, common, name in self.files(*names):
-            for row in self.positions(4):
-                yield file, row, *common, name, self.switch_label(), self.number(), self.number()
-
-    def water_rows(self) -> Iterator[tuple]:
-        for file, common, _ in self.files():
-            for row in self.positions(6):
-                share = self.pick((50.0, 100.0, 100.25, 130.0), (None, math.nan, math.inf))
-                volumes = self.volume(), self.volume(), self.volume()
-                yield file, row, *common, self.pick(REGIONS), *volumes, share
-
-    def money_cells(self) -> Iterator[tuple]:
-        for file, common, kind in self.files("revenue", "cost"):
-            headers = {col: self.money_header() for col in self.positions(4)}
-            for row, label in [(row, self.label()) for row in self.positions(8)]:
-                for col, header in headers.items():
-                    yield file, row, col, *common, kind, label, *header, self.number()
-
-    def crosstab_cells(self) -> Iterator[tuple]:
-        names = ("crosstab-lumap", "crosstab-lmmap", "crosstab-lumap_coarse")
-        for file, common, kind in self.files(*product(names, ("single_year", "begin_end_year"))):
-            rows, columns = self.crosstab_labels(kind[0]), self.crosstab_labels(kind[0])
-            for (row, before), (col, after) in product(enumerate(rows, 1), enumerate(columns, 1)):
-                yield file, row, col, *common, *kind, before, after, self.number()
-
-    def ghg_cells(self) -> Iterator[tuple]:
-        for file, common, name in self.files(*GHG_NAMES):
-            rows = [*(self.label() for _ in self.positions(4)), "SUM"]
-            for (row, label), (col, header) in product(
-                enumerate(rows, 1), enumerate(self.ghg_headers(), 1)
-            ):
-                yield file, row, col, *common, name, label, *header, self.number()
-
-    def money_header(self) -> tuple:
-        return self.pick(("dry", "irr"), [None]), self.pick(
-            ("Revenue", "Milk"), (None, "Revenue Revenue")
-        )
+    def money_headers(self) -> list[tuple]:
+        return [
+            (
+                self.pick(("dry", "irr"), [None]),
+                self.pick(("Revenue", "Milk"), (None, "Revenue Revenue")),
+            )
+            for _ in self.positions(4)
+        ]
 
     def ghg_headers(self) -> list[tuple]:
         headers = [
@@ -196,121 +164,155 @@ class DirtyData:
         ]
         return [*headers, ("SUM", "SUM", "SUM")]
 
-    def crosstab_labels(self, name: str) -> list[str | None]:
-        usual = ("0", "1") if "lmmap" in name else LAND[:6]
-        labels = [self.pick(usual, (*ODD_LABELS, "Dry", "Total [km2]")) for _ in self.positions(6)]
-        return [*labels[1:], self.pick(("Total", "All", "Total [km2]", "Total [km2]"), usual)]
+    def files(self, *kinds) -> Iterator[tuple]:
+        """Up to three files of each kind per run and year: id, common columns and kind."""
+        for run, year, kind in product(RUNS, YEARS, kinds or [None]):
+            if run in LATE_STARTERS and year <= BASE_YEAR:
+                continue
+            for _ in range(self.pick([1], (0, 2, 3), 0.3)):
+                yield next(self.file_ids), (run, year, self.time()), kind
 
-    def run_files(self) -> Iterator[tuple]:
-        names = {
-            "quantity": ["quantity_comparison"],
-            "revenue": ["revenue"],
-            "cost": ["cost_by use"],
-            "lumap": ["crosstab-lumap"],
-            "lmmap": ["crosstab-lmmap"],
-            "transition": ["crosstab-lumap", "a-crosstab-lumap_coarse"],
-            "switches": ["switches-amstat-a", "switches_amstat", "switches-lumap"],
-            "ghg": [*GHG_NAMES, "GHG_emissions"],
-            "water": ["water", "water_2030", ".water", "Water"],
-        }
-        stamps = count(10)
-        for file, (run, year, time), family in self.files(*names, "ghg", "ghg"):
-            odd_folders = (f"out_{year}/lucc_separate", f"about_{year}/out_1999", "out_x", "logs")
-            folder = self.pick([f"out_{year}", f"out_{year}/tile 1%"], odd_folders, 0.1)
-            if self.chance(0.9 if family == "transition" else 0.05):
-                folder = f"begin_end_compare/{folder}"
-            extension = self.pick([".csv"], ("", ".", ".v2.csv"))
-            name = f"{self.pick(names[family])}_2025_{next(stamps)}{extension}"
-            text = self.csv_text(self.grid(family))
-            yield file, run, f"{folder}/{name}", time, len(text or ""), text
-
-    def grid(self, family: str) -> list[list]:
-        """The fields of a file, line by line."""
-        rows = [self.label() for _ in self.positions(5)]
-        if family in ("revenue", "cost"):
-            headers = [self.money_header() for _ in self.positions(4)]
-        elif family == "ghg":
-            headers, rows = self.ghg_headers(), [*rows, "SUM"]
-        elif family in ("lumap", "lmmap", "transition"):
-            headers, rows = [
-                [label] for label in self.crosstab_labels(family)
-            ], self.crosstab_labels(family)
-        else:
-            return self.flat_grid(family)
-        lines = [[self.pick([None, "level"]), *level] for level in zip(*headers, strict=True)]
-        lines += [["caption", *[None] * len(headers)]] * self.pick((0, 1), [2])
-        return lines + [[label, *(self.number_text() for _ in headers)] for label in rows]
-
-    def flat_grid(self, family: str) -> list[list]:
-        required = list(FAMILIES[family].columns.values())
-        titles = [*required, *self.pick([[]], (["extra"], required[-1:]))]
-        titles = self.random.sample(titles, len(titles) - self.chance(0.1))
-        makers = {
-            "Commodity": self.label, "REGION_NAME": lambda: self.pick(
-                REGIONS
-            ), None: self.switch_label
-        }
-        makers |= {title: self.volume for title in titles if title.endswith("_ML")}
-        titles = [None, *titles] if family == "switches" else titles
-        return [
-            titles,
-            *(
-                [makers.get(title, self.number_text)() for title in titles]
-                for _ in self.positions(4)
-            ),
-        ]
+    def delivery(self, rows: Iterator[tuple]) -> list[tuple]:
+        """The rows with some lost and some repeated, in any order."""
+        copies = [row for row in rows for _ in range(self.pick([1], (0, 2, 3)))]
+        self.random.shuffle(copies)
+        return copies
 
-    def number_text(self) -> str:
-        return self.pick([str(self.number())], (*ODD_NUMBER_TEXTS, "1,000"))
-
-    def csv_text(self, grid: list[list]) -> str | None:
-        def field(value: str | None) -> str:
-            value = value or ""
-            needs_quotes = "," in value or '"' in value or self.chance(0.1)
-            return '"' + value.replace('"', '""') + '"' if needs_quotes else value
-
-        end = self.pick(["\n"], ("\r\n", "\n\n", "\r\n\r\n"))
-        lines = [",".join(map(field, line)) for line in grid]
-        text = self.pick(
-            [""], ["\N{ZERO WIDTH NO-BREAK SPACE}"]
-        ) + end.join(lines) + self.pick([end], [""])
-        damaged = (None, "", end, lines[0], text[: len(text) // 2], f'{text}"', f"{text}{end}x")
-        return self.pick([text], damaged, 0.15)
-
-    def site_files(self) -> Iterator[tuple]:
-        stale = '<div id="data_csv"><pre id="old_csv">1</pre></div>'
-        pages = (
-            '<body><div class="content"><div>a</div></div></body>',
-            f"<body>{stale}<div id=main class='content'>é\r\n</div>{stale}</body>",
-            '<body><div class="content wide"></div></body>',
+
+def scenario_runs(draw: Draw) -> Iterator[tuple]:
+    """All runs with data but the last, and runs without data whose baselines form chains."""
+    for run in (*RUNS[:-1], *range(20, 60)):
+        yield (
+            run,
+            draw.pick(RUNS if run in RUNS else [run - 1], (None, run, 999, run + 1, run + 2)),
+            draw.pick(("north", "north", "North"), (None, "")),
+            draw.time(),
+            draw.pick(("hard", "soft"), (None, "HARD")),
+            draw.pick(("mincost", "Maxprofit"), [None]),
+            draw.pick((1, 5), [None]),
+            draw.number(),
+            draw.number(),
             None,
-            "",
-        )
-        names = (
-            "area_1.csv",
-            "area.water.csv",
-            "GHG_html.csv",
-            "water/x.csv",
-            "ghg.csv",
-            'a"<GHG>.json',
-            ".csv",
-            "areas",
         )
-        for site in range(6):
-            for number, keyword in enumerate(
-                self.random.choices(("area", "water", "GHG", "", "a.e"), k=4)
-            ):
-                yield next(self._ids), site, self.pick(
-                    [f"pages/{number}.html"], [f"../{number}.csv"]
-                ), keyword, self.pick(pages)
-            for name in self.random.sample(names, 5):
-                years = [
-                    [
-                        self.pick(["2010"], ("total", "20100", None)),
-                        self.number_text(),
-                        self.number_text(),
-                    ]
-                    for _ in range(3)
-                ]
-                text = self.csv_text([["year", self.label(), "<a> & </pre>"], *years])
-                yield next(self._ids), site, f"data/{name}", None, text
+
+
+def quantity_rows(draw: Draw) -> Iterator[tuple]:
+    for file, common, _ in draw.files():
+        for row in draw.positions(6):
+            yield file, row, *common, draw.label(), draw.number(), draw.number()
+
+
+def switch_rows(draw: Draw) -> Iterator[tuple]:
+    names = ("switches-amstat-a", "old-switches_amstat", "switches-lumap", "amstat-switches")
+    for file, common, name in draw.files(*names):
+        for row in draw.positions(4):
+            yield file, row, *common, name, draw.switch_label(), draw.number(), draw.number()
+
+
+def water_rows(draw: Draw) -> Iterator[tuple]:
+    for file, common, _ in draw.files():
+        for row in draw.positions(6):
+            share = draw.pick((50.0, 100.0, 100.25, 130.0), (None, math.nan, math.inf))
+            volumes = [draw.volume() for _ in range(3)]
+            yield file, row, *common, draw.region(), *volumes, share
+
+
+def money_cells(draw: Draw) -> Iterator[tuple]:
+    for file, common, kind in draw.files("revenue", "cost"):
+        headers = draw.money_headers()
+        for row, col, label, header in _cells(draw.labels(8), headers):
+            as_delivered = draw.pick([header], [(None, header[1]), (header[0], None)], 0.05)
+            yield file, row, col, *common, kind, label, *as_delivered, draw.dollars()
+
+
+def crosstab_cells(draw: Draw) -> Iterator[tuple]:
+    names = ("crosstab-lumap", "crosstab-lmmap", "crosstab-lumap_coarse")
+    kinds = product(names, ("single_year", "begin_end_year"))
+    for file, common, (name, year_type) in draw.files(*kinds):
+        for row, col, *labels in _cells(draw.crosstab_labels(name), draw.crosstab_labels(name)):
+            yield file, row, col, *common, name, year_type, *labels, draw.number()
+
+
+def ghg_cells(draw: Draw) -> Iterator[tuple]:
+    for file, common, name in draw.files(*GHG_NAMES):
+        for row, col, label, header in _cells([*draw.labels(4), "SUM"], draw.ghg_headers()):
+            yield file, row, col, *common, name, label, *header, draw.number()
+
+
+def run_files(draw: Draw) -> Iterator[tuple]:
+    stamps = count(10)
+    for file, (run, year, time), family in draw.files(*FILE_NAMES, "ghg", "ghg"):
+        odd_folders = (f"out_{year}/lucc_separate", f"about_{year}/out_1999", "out_x", "logs")
+        folder = draw.pick([f"out_{year}", f"out_{year}/tile 1%"], odd_folders, 0.1)
+        if draw.chance(0.9 if family == "transition" else 0.05):
+            folder = f"begin_end_compare/{folder}"
+        extension = draw.pick([".csv"], ("", ".", ".v2.csv"))
+        name = f"{draw.pick(FILE_NAMES[family])}_2025_{next(stamps)}{extension}"
+        text = _csv_text(draw, _grid(draw, family))
+        yield file, run, f"{folder}/{name}", time, len(text or ""), text
+
+
+def site_files(draw: Draw) -> Iterator[tuple]:
+    for site in range(6):
+        for number, keyword in enumerate(draw.random.choices(KEYWORDS, k=4)):
+            path = draw.pick([f"pages/{number}.html"], [f"../{number}.csv"])
+            yield next(draw.file_ids), site, path, keyword, draw.pick(PAGES)
+        for name in draw.random.sample(DATA_FILE_NAMES, 5):
+            odd_years = ("total", "20100", None)
+            lines = [
+                [draw.pick(["2010"], odd_years), draw.number_text(), draw.number_text()]
+                for _ in range(3)
+            ]
+            text = _csv_text(draw, [["year", draw.label(), "<a> & </pre>"], *lines])
+            yield next(draw.file_ids), site, f"data/{name}", None, text
+
+
+def _cells(labels: Sequence, headers: Sequence) -> Iterator[tuple]:
+    for (row, label), (col, header) in product(enumerate(labels, 1), enumerate(headers, 1)):
+        yield row, col, label, header
+
+
+def _grid(draw: Draw, family: str) -> list[list]:
+    """The fields of a file, line by line."""
+    labels = draw.labels(5)
+    if family in ("revenue", "cost"):
+        headers = draw.money_headers()
+    elif family == "ghg":
+        headers = draw.ghg_headers()
+        labels.append("SUM")
+    elif family in ("lumap", "lmmap", "transition"):
+        headers = [[label] for label in draw.crosstab_labels(family)]
+        labels = draw.crosstab_labels(family)
+    else:
+        return _flat_grid(draw, family)
+    lines = [[draw.pick([None, "level"]), *level] for level in zip(*headers, strict=True)]
+    lines += [["caption", *[None] * len(headers)]] * draw.pick((0, 1), [2])
+    return lines + [[label, *(draw.number_text() for _ in headers)] for label in labels]
+
+
+def _flat_grid(draw: Draw, family: str) -> list[list]:
+    """Named columns in any order, now and then with one too many, one twice or one lost."""
+    required = list(FAMILIES[family].columns.values())
+    titles = [*required, *draw.pick([[]], (["extra"], required[-1:]))]
+    titles = draw.random.sample(titles, len(titles) - draw.chance(0.1))
+    makers = {"Commodity": draw.label, "REGION_NAME": draw.region, None: draw.switch_label}
+    makers |= {title: draw.volume for title in titles if title.endswith("_ML")}
+    if family == "switches":
+        titles.insert(0, None)
+    columns = [makers.get(title, draw.number_text) for title in titles]
+    return [titles, *([make() for make in columns] for _ in draw.positions(4))]
+
+
+def _csv_text(draw: Draw, grid: list[list]) -> str | None:
+    """A grid in any variant of the dialect, and now and then damaged."""
+
+    def field(value: str | None) -> str:
+        value = value or ""
+        needs_quotes = "," in value or '"' in value or draw.chance(0.1)
+        return '"' + value.replace('"', '""') + '"' if needs_quotes else value
+
+    end = draw.pick(["\n"], ("\r\n", "\n\n", "\r\n\r\n"))
+    lines = [",".join(map(field, line)) for line in grid]
+    text = draw.pick([""], ["\ufeff"]) + end.join(lines) + draw.pick([end], [""])
+    damaged = (None, "", end, lines[0], text[: len(text) // 2], f'{text}"', f"{text}{end}x")
+    return draw.pick([text], damaged, 0.15)

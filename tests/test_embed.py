@@ -79,9 +79,8 @@ def test_skipped_pages_are_reported_and_odd_paths_stay_inside_the_output(spark,
         (6, 9, "twice.html", "water", '<div class="content"></div>'),
         (7, 9, "é" * 200, "water", '<div class="content"></div>'),
     ]
-    blocks = embed_report_data(
-        spark, write_tables(tmp_path / "in", site_files=site_files), str(tmp_path / "out")
-    )
+    data_dir = write_tables(tmp_path / "in", site_files=site_files)
+    blocks = embed_report_data(spark, data_dir, str(tmp_path / "out"))
     assert rows_of(blocks, "page_id", "block_text") == [(3, long_text)]
     skipped = read_published(spark, str(tmp_path / "out"), "skipped_pages")
     assert rows_of(skipped, "page_id", "reason") == [(1, "no_text"), (2, "no_content_div")]

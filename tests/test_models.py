@@ -44,19 +44,22 @@ WHERE row_no = n_rows AND area_km2 > 0 GROUP BY ALL
 
 
 def with_settings(result, data_dir) -> pd.DataFrame:
-    return result.toPandas().merge(
-        pd.read_parquet(f"{data_dir}/scenario_runs.parquet"), on="run_id"
-    )
+    settings = pd.read_parquet(f"{data_dir}/scenario_runs.parquet")
+    return result.toPandas().merge(settings, on="run_id")
 
 
 def mean_square(errors) -> float:
     return float(np.mean(np.square(errors)))
 
 
+def scatter(groups) -> float:
+    """The summed squared distance of each group's rows from their mean."""
+    return sum(np.var(np.asarray(group), axis=0).sum() * len(group) for group in groups)
+
+
 def test_the_emulator_is_as_good_as_least_squares(spark, ensemble_dir, tmp_path):
-    runs = with_settings(
-        emulator.emission_emulator(spark, ensemble_dir, str(tmp_path)), ensemble_dir
-    )
+    scored = emulator.emission_emulator(spark, ensemble_dir, str(tmp_path))
+    runs = with_settings(scored, ensemble_dir)
     design = np.column_stack(
         [np.ones(len(runs)), runs.ghg_target_mt, runs.carbon_price, runs.limit_mode == "hard"]
     )
@@ -81,20 +84,20 @@ def test_the_emulator_scores_every_run_that_has_its_settings(spark, dirty_dir):
 
 
 @pytest.mark.parametrize(
-    ("nets", "predicted"), [
+    ("nets", "predicted"),
+    [
         ({5: 1.0}, None),
         ({1: 3.0, 5: 1e9}, 3.0),
         ({1: 0.0, 2: 0.0}, 0.0),
         ({1: 1.0, 2: 3.0}, 2.0),
-    ]
+    ],
 )
 def test_the_emulator_learns_from_training_runs_only(spark, tmp_path, nets, predicted):
     settings = [{"run_id": run, "carbon_price": 1.0, "ghg_target_mt": 2.0} for run in (1, 2, 5)]
     runs = spark.createDataFrame(arrow_table("scenario_runs", settings))
     known = spark.createDataFrame(list(nets.items()), "run_id bigint, net_mt double")
-    assert_same_rows(
-        rows_of(emulator.emulate(runs, known, str(tmp_path)), "predicted_mt"), [(predicted,)] * 3
-    )
+    scored = emulator.emulate(runs, known, str(tmp_path))
+    assert_same_rows(rows_of(scored, "predicted_mt"), [(predicted,)] * 3)
 
 
 def test_water_risk_beats_the_breach_rate_of_study_and_region(spark, ensemble_dir, tmp_path):
@@ -105,9 +108,8 @@ def test_water_risk_beats_the_breach_rate_of_study_and_region(spark, ensemble_di
     baseline = test.join(rates, on=["study", "region_name"]).rate.fillna(train.breached.mean())
     brier = mean_square(test.probability - test.breached)
     assert brier < mean_square(baseline - test.breached)
-    assert Editions(spark, str(tmp_path)).current().notes[
-        "test_brier_score"
-    ] == pytest.approx(brier)
+    edition = Editions(spark, str(tmp_path)).current()
+    assert edition.notes["test_brier_score"] == pytest.approx(brier)
 
 
 def test_water_risk_scores_every_row_and_ignores_test_labels(spark, dirty_dir, tmp_path):
@@ -115,13 +117,11 @@ def test_water_risk_scores_every_row_and_ignores_test_labels(spark, dirty_dir, t
     assert_same_rows([row[:5] for row in scored], sql_rows(BREACHES, dirty_dir))
     assert all(0 <= row[5] <= 1 for row in scored)
 
-    tables, share = Tables(spark, dirty_dir), F.col("share_pct")
-    altered = tables.read("water_rows").withColumn(
-        "share_pct", F.when(F.col("run_id") % 5 == 0, share * 0).otherwise(share)
-    )
-    again = rows_of(
-        water_risk.classify_breaches(tables.read("scenario_runs"), altered, str(tmp_path))
-    )
+    tables = Tables(spark, dirty_dir)
+    no_test_breach = F.expr("IF(run_id % 5 = 0, share_pct * 0, share_pct)")
+    altered = tables.read("water_rows").withColumn("share_pct", no_test_breach)
+    runs = tables.read("scenario_runs")
+    again = rows_of(water_risk.classify_breaches(runs, altered, str(tmp_path)))
     assert [row[5] for row in again] == pytest.approx([row[5] for row in scored], abs=1e-6)
 
 
@@ -135,9 +135,8 @@ def test_water_risk_with_next_to_nothing_to_learn_from(spark, tmp_path, shares,
         for run, pct in shares.items()
     ]
     runs = spark.createDataFrame(arrow_table("scenario_runs", [{"run_id": run} for run in shares]))
-    scored = water_risk.classify_breaches(
-        runs, spark.createDataFrame(arrow_table("water_rows", lines)), str(tmp_path)
-    )
+    water_rows = spark.createDataFrame(arrow_table("water_rows", lines))
+    scored = water_risk.classify_breaches(runs, water_rows, str(tmp_path))
     assert rows_of(scored, "probability") == [(probability,)] * len(shares)
 
 
@@ -149,12 +148,8 @@ def test_clusters_are_stable_and_tighter_than_quartiles(spark, ensemble_dir, tmp
     distances = ((shares.to_numpy()[:, None] - means.to_numpy()) ** 2).sum(axis=2)
     assert (means.index[distances.argmin(axis=1)] == runs.cluster).mean() >= 0.95
 
-    quartiles = sum(
-        ((part - part.mean(axis=0)) ** 2).sum() for part in np.array_split(shares.to_numpy(), 4)
-    )
-    assert (
-        (shares - shares.groupby(runs.cluster).transform("mean")) ** 2
-    ).to_numpy().sum() <= quartiles
+    found = [group for _, group in shares.groupby(runs.cluster)]
+    assert scatter(found) <= scatter(np.array_split(shares.to_numpy(), 4))
     centres = read_published(spark, str(tmp_path)).drop("n_runs")
     assert_same_rows(centres.collect(), means.itertuples())
 
@@ -202,9 +197,8 @@ def test_runs_are_flagged_where_a_series_parts_from_the_others(spark, tmp_path):
 
 def test_every_run_gets_a_verdict_even_on_dirty_data(spark, dirty_dir, dirty_tables):
     verdicts = rows_of(plausibility.implausible_run_detection(spark, dirty_dir), "run_id", "score")
-    assert len(dict(verdicts)) == len(verdicts) and dict(verdicts).keys() >= {
-        run[0] for run in dirty_tables["scenario_runs"]
-    }
+    assert len(dict(verdicts)) == len(verdicts)
+    assert dict(verdicts).keys() >= {run[0] for run in dirty_tables["scenario_runs"]}
     assert np.isfinite([score for _, score in verdicts if score is not None]).all()
 
 
@@ -221,10 +215,8 @@ def test_a_planted_rule_is_found_and_holds_on_unseen_runs(spark):
         for run in range(1000)
     ]
     success = F.expr("lower(limit_mode) <=> 'hard' AND (carbon_price >= 100) <=> true")
-    runs = spark.createDataFrame(arrow_table("scenario_runs", settings)).withColumn(
-        "success", success
-    )
-    found = rules.discover_rules(runs)
+    runs = spark.createDataFrame(arrow_table("scenario_runs", settings))
+    found = rules.discover_rules(runs.withColumn("success", success))
     assert rows_of(found, "rule_no", "rule", "test_success_rate") == [
         (1, "carbon_price >= 100 and limit_mode = 'hard'", 1.0),
         (2, "otherwise", 0.0),

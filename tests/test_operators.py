@@ -91,9 +91,8 @@ def test_roots_of_long_chains_stars_and_cycles(spark):
     chain = {node: node - 1 for node in range(1, 140)}
     star = {500: None, **dict.fromkeys(range(501, 600), 500)}
     cycles = {700: 701, 701: 700, 702: 701, 710: 711, 711: 712, 712: 710}
-    links = spark.createDataFrame(
-        [*{**chain, **star, **cycles, 800: 800}.items()], "id int, up int"
-    )
+    parents = chain | star | cycles | {800: 800}
+    links = spark.createDataFrame(list(parents.items()), "id int, up int")
     assert_same_rows(
         resolve_roots(links, "id", "up").collect(),
         [
@@ -139,9 +138,8 @@ def test_keys_are_broadcast_only_up_to_the_limit(spark, capsys, limit, broadcast
 
 def test_missing_years_lie_on_a_straight_line(spark):
     points = [(1, 2010, 0.0), (1, 2013, 6.0), (2, 2020, 5.0)]
-    filled = fill_years(
-        spark.createDataFrame(points, "run int, model_year int, v double"), ["run"], "v"
-    )
+    frame = spark.createDataFrame(points, "run int, model_year int, v double")
+    filled = fill_years(frame, ["run"], "v")
     between = [(1, 2011, 2.0, True), (1, 2012, 4.0, True)]
     assert_same_rows(filled.collect(), [(*point, False) for point in points] + between)
 
@@ -186,9 +184,8 @@ def test_tracing_land_through_the_years(spark, limits):
             for step in steps:
                 held = moved(held, step)
             expected += [(run, origin, label, area, len(years)) for label, area in held.items()]
-    assert_same_rows(
-        flows.trace(spark.createDataFrame(rows, FLOW_SCHEMA), limits).collect(), expected
-    )
+    traced = flows.trace(spark.createDataFrame(rows, FLOW_SCHEMA), limits)
+    assert_same_rows(traced.collect(), expected)
 
 
 @pytest.mark.parametrize("limits", SIZE_LIMITS.values(), ids=SIZE_LIMITS)

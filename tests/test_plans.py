@@ -46,9 +46,8 @@ def test_loading_a_run_again_replaces_its_rows_and_no_others(spark, tmp_path):
         rows = [
             (run, at, run, 2020, NOON, label, None, 1.0) for at, (run, label) in enumerate(lines)
         ]
-        fact = production.fact_quantity(
-            spark, write_tables(tmp_path / name, quantity_rows=rows), str(tmp_path / "fact")
-        )
+        data_dir = write_tables(tmp_path / name, quantity_rows=rows)
+        fact = production.fact_quantity(spark, data_dir, str(tmp_path / "fact"))
         return rows_of(fact.where("side = 'after'"), "run_id", "commodity")
 
     load("first", (1, "hay"), (1, "rice"), (2, "nuts"))
@@ -58,9 +57,8 @@ def test_loading_a_run_again_replaces_its_rows_and_no_others(spark, tmp_path):
 def test_loading_one_kind_of_money_keeps_the_other(spark, tmp_path):
     def load(name, cells, kind=None):
         data_dir = write_tables(tmp_path / name, money_cells=cells)
-        return rows_of(
-            money.fact_money(spark, data_dir, str(tmp_path / "fact"), kind), "money_kind", "amount"
-        )
+        fact = money.fact_money(spark, data_dir, str(tmp_path / "fact"), kind)
+        return rows_of(fact, "money_kind", "amount")
 
     load("both", money_file(1, 1, "revenue", 9.0) + money_file(2, 1, "cost", 4.0))
     assert load("cost", money_file(3, 1, "cost", 5.0), "cost") == [("cost", 5.0), ("revenue", 9.0)]
@@ -107,9 +105,8 @@ def test_a_caller_can_transform_the_margins(spark, sample_dir):
     def count_labels(margins):
         return margins.groupBy("file_id", "side").count()
 
-    by_group = (
-        area.margin_transform_hook(spark, sample_dir).groupBy("file_id", "side").sum("n_labels")
-    )
+    by_default = area.margin_transform_hook(spark, sample_dir)
+    by_group = by_default.groupBy("file_id", "side").sum("n_labels")
     assert rows_of(area.margin_transform_hook(spark, sample_dir, count_labels)) == rows_of(by_group)
 
 

@@ -12,6 +12,12 @@ from landledger.queries import QUERIES
 from tests.helpers import assert_matches_sql
 
 STATED = [name for name in QUERIES if name in statements()]
+ANALYSES = [name for name in STATED if QUERIES[name].__module__.startswith("landledger.analysis")]
+COMPARISONS = [
+    (name, folder)
+    for name in STATED
+    for folder in ("dirty_dir", "many_runs_dir" if name in ANALYSES else "sample_dir")
+]
 
 QUERY_GUIDE = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
 DOCUMENTED_COLUMNS = dict(re.findall(r"^\| `(\w+)` \| .* \| (.*) \|$", QUERY_GUIDE, re.MULTILINE))
@@ -45,12 +51,12 @@ def running(spark, request):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "dirty_dir"])
-@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize(("name", "folder"), COMPARISONS)
 def test_query_matches_its_sql_with_a_scalable_plan(running, request, capsys, name, folder):
     result, rows = running[name, folder].result()
     assert not re.search(UNSCALABLE, plan_of(result, capsys))
     assert_matches_sql(rows, sql_for(name), request.getfixturevalue(folder))
+    assert rows.num_rows > 0 or folder != "dirty_dir", "the dirty data never reaches this query"
 
 
 @pytest.mark.parametrize("folder", ["empty_dir"])

@@ -100,16 +100,12 @@ def test_nested_report_holds_the_last_year(reports):
 
 
 def test_heat_tables_are_shaded_by_row_and_a_zero_total_gives_zero_shares(reports):
-    def cells(name):
-        return re.findall(r'([\d.]+)\)">(.*?)</td>', reports[name])
-
-    heats = ["1.000", "0.000", "0.000", "0.000"]
-    assert cells("area_transition_km2.html") == [
-        *zip(heats, ["1,500", "500", "0", "0"], strict=True)
-    ]
-    assert cells("area_transition_share.html") == [
-        *zip(heats, ["75%", "25%", "0%", "0%"], strict=True)
-    ]
+    areas = reports["area_transition_km2.html"]
+    shares = reports["area_transition_share.html"]
+    assert re.findall(r">([^<]*)</td>", areas) == ["1,500", "500", "0", "0"]
+    assert re.findall(r">([^<]*)</td>", shares) == ["75%", "25%", "0%", "0%"]
+    for table in (areas, shares):
+        assert re.findall(r'([\d.]+)\)">', table) == ["1.000", "0.000", "0.000", "0.000"]
 
 
 def test_a_bad_run_is_quarantined_with_its_reasons(spark, build):
@@ -172,9 +168,8 @@ def test_trees_give_the_same_result_as_the_table(spark, dirty_tables, dirty_dir,
 def test_the_base_year_can_be_chosen(spark, tmp_path):
     runs = write_tree(tmp_path / "runs", example_run.in_folder("7"))
     build_subject(spark, runs, "production", str(tmp_path / "out"), base_year=2005)
-    report = current_folder(
-        spark, tmp_path / "out"
-    ) / "reports/run_id=7/production_by_commodity.csv"
+    edition = current_folder(spark, tmp_path / "out")
+    report = edition / "reports/run_id=7/production_by_commodity.csv"
     assert [line[0] for line in read_csv(report)] == ["year", "2005", "2011"]
 
 

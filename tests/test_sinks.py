@@ -68,9 +68,8 @@ def test_wide_files_have_their_own_columns_and_empty_fields_for_gaps(spark, tmp_
     }
     schema = "file string, model_year int, member string, value double"
     rows = spark.createDataFrame([(*key, value) for key, value in cells.items()], schema)
-    write_files(
-        wide_csv.render(wide_csv.cells(rows, F.col("file"), "member", "value")), str(tmp_path)
-    )
+    pieces = wide_csv.render(wide_csv.cells(rows, F.col("file"), "member", "value"))
+    write_files(pieces, str(tmp_path))
     for file in "xyz":
         members = sorted({member for name, _, member in cells if name == file})
         header, *lines = read_csv(tmp_path / file)
@@ -93,9 +92,8 @@ def test_a_wide_export_reads_back_exactly_and_replaces_the_one_before(spark, tmp
     export(1, ["gone"])
     expected = sorted((2, member, 0.1 * at) for at, member in enumerate(AWKWARD_MEMBERS))
     assert rows_of(export(2, AWKWARD_MEMBERS), "run_id", "member", "quantity") == expected
-    assert [
-        path.parent.name for path in current_folder(spark, tmp_path / "out").rglob("*.csv")
-    ] == ["run_id=2"]
+    written = current_folder(spark, tmp_path / "out").rglob("*.csv")
+    assert [path.parent.name for path in written] == ["run_id=2"]
 
 
 def test_nested_series_are_sorted_on_both_levels(spark, tmp_path):
@@ -117,9 +115,8 @@ def test_a_heat_table_is_well_formed_and_shaded(spark, tmp_path):
         (2, 2, "c&d", None, "5", 0.5),
     ]
     schema = ["row_no", "col_no", "from_label", "to_label", "display", "heat"]
-    write_files(
-        heat_table.render(spark.createDataFrame(cells, schema), F.lit("t.html")), str(tmp_path)
-    )
+    pieces = heat_table.render(spark.createDataFrame(cells, schema), F.lit("t.html"))
+    write_files(pieces, str(tmp_path))
     table = ElementTree.fromstring((tmp_path / "t.html").read_text().split("\n", 1)[1])
     texts = [[cell.text for cell in row] for row in table]
     assert texts == [[None, "x", None], ["a<b", "1", "9"], ["c&d", None, "5"]]

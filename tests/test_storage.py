@@ -107,9 +107,8 @@ def test_staging_removes_its_own_folder_and_nothing_else(spark):
 
 
 def test_tasks_get_an_encoded_absolute_uri(spark):
-    assert Location(
-        spark, "/data/résumé 100%"
-    ).arrow_uri() == "file:///data/r%C3%A9sum%C3%A9%20100%25"
+    location = Location(spark, "/data/résumé 100%")
+    assert location.arrow_uri() == "file:///data/r%C3%A9sum%C3%A9%20100%25"
 
 
 @pytest.mark.parametrize(("limit", "hinted"), [(10**6, True), (10, False)])

@@ -59,9 +59,8 @@ def test_an_alert_is_withdrawn_and_a_late_old_export_does_not_bring_it_back(spar
             "water_rows",
             [(file_id, 1, 1, 2020, at_minute(minute), "North", "1", "1", "0", share)],
         )
-        return rows_of(
-            stream_water_alerts(spark, str(tmp_path), str(tmp_path / "out")), "share_pct"
-        )
+        alerts = stream_water_alerts(spark, str(tmp_path), str(tmp_path / "out"))
+        return rows_of(alerts, "share_pct")
 
     assert arrive(1, minute=10, share=120.0) == [(120.0,)]
     assert arrive(2, minute=20, share=100.0) == []
