@@ -56,17 +56,16 @@ def render(wide_cells: DataFrame) -> DataFrame:
     in_line = Window.partitionBy("path", "model_year", "line_start").orderBy("field_no")
     field_no = F.col("field_no")
 
-    numbered = by_file(wide_cells).select(
-        "*",
-        F.dense_rank().over(by_member).alias("field_no"),
-        (F.rank().over(by_member) == F.row_number().over(by_member)).alias("heads_column"),
-    ).withColumn("width", F.max(field_no).over(file))
-    placed = numbered.select(
-        "*",
-        F.lag(field_no, 1, 0).over(in_line).alias("previous_field"),
-        F.lead(field_no).over(in_line).isNull().alias("ends_line"),
-    ).withColumn("line_no", F.dense_rank().over(by_line))
-
+    # Of the cells of a member, the one that the sort happens to put first also writes the title.
+    placed = (
+        by_file(wide_cells)
+        .withColumn("field_no", F.dense_rank().over(by_member))
+        .withColumn("heads_column", F.rank().over(by_member) == F.row_number().over(by_member))
+        .withColumn("width", F.max(field_no).over(file))
+        .withColumn("previous_field", F.lag(field_no, 1, 0).over(in_line))
+        .withColumn("ends_line", F.lead(field_no).over(in_line).isNull())
+        .withColumn("line_no", F.dense_rank().over(by_line))
+    )
     title = _field("header_start", field_no - 1, "member", field_no == F.col("width"))
     cell = _field("line_start", F.col("previous_field"), "value", F.col("ends_line"))
     return fragments(
@@ -77,6 +76,7 @@ def render(wide_cells: DataFrame) -> DataFrame:
 
 
 def _field(start: str, previous_field: Column, content: str, ends_line: Column) -> Column:
+    """A field with all that lies between it and the last filled one, and any end of its line."""
     comma = F.lit(",")
     field_no = F.col("field_no")
     return F.concat_ws(

@@ -56,7 +56,9 @@ def scan_yearly_csv(spark: SparkSession, data_dir: str, output: str | None = Non
 
     Broken files are quarantined in ``output``.
     """
-    checked = _check(spark, data_dir, ["quantity", "switches"], output)
+    # These files are a small part of all text, so keeping them beats scanning three times.
+    checked = checkpoint(_checked(spark, data_dir, ["quantity", "switches"]))
+    quarantine(broken(checked), output)
 
     def shaped(lines: DataFrame, label: str, before: str, after: str) -> DataFrame:
         names = {label: "label", before: "value_before", after: "value_after"}
@@ -74,8 +76,9 @@ def scan_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -
     Broken files are quarantined in ``output``.
     """
     families = ["lumap", "lmmap", "transition"]
-    cells = crosstab_cells(_check(spark, data_dir, families, output), *families)
-    return cells.select(
+    checked = _checked(spark, data_dir, families)
+    quarantine(broken(checked), output)
+    return crosstab_cells(checked, *families).select(
         "file_id",
         "row_no",
         "col_no",
@@ -95,18 +98,15 @@ def scan_multiheader(spark: SparkSession, data_dir: str, output: str | None = No
     """
     families = [*MONEY_KINDS, "ghg"]
     headers = ["header_1", "header_2", "header_3"]
-    files = sound(_check(spark, data_dir, families, output), *families)
-    return matrix_cells(files, headers, "cell_value").select(
+    checked = _checked(spark, data_dir, families)
+    quarantine(broken(checked), output)
+    return matrix_cells(sound(checked, *families), headers, "cell_value").select(
         "file_id", "row_no", "col_no", *RUN_YEAR, "family", "row_label", *headers, "cell_value"
     )
 
 
-def _check(
-    spark: SparkSession, data_dir: str, families: Iterable[str], output: str | None
-) -> DataFrame:
-    checked = checkpoint(check_files(RunFiles.open(spark, data_dir).read(families)))
-    quarantine(broken(checked), output)
-    return checked
+def _checked(spark: SparkSession, data_dir: str, families: Iterable[str]) -> DataFrame:
+    return check_files(RunFiles.open(spark, data_dir).read(families))
 
 
 def _with_numbers(lines: DataFrame, *columns: str) -> DataFrame:

@@ -1,6 +1,7 @@
 -- The base names of the four named emission sectors.
-SELECT 'GHG_emissions_separate_' || suffix AS base_name, sector
-FROM (VALUES ('agricultural_landuse', 'Agricultural Landuse'),
-             ('agricultural_management', 'Agricultural Management'),
-             ('no_ag_reduction', 'Non-Agricultural Landuse'),
-             ('transition_penalty', 'Transition Penalty')) AS listed(suffix, sector)
+SELECT *
+FROM (VALUES ('GHG_emissions_separate_agricultural_landuse', 'Agricultural Landuse'),
+             ('GHG_emissions_separate_agricultural_management', 'Agricultural Management'),
+             ('GHG_emissions_separate_no_ag_reduction', 'Non-Agricultural Landuse'),
+             ('GHG_emissions_separate_transition_penalty', 'Transition Penalty'))
+    AS listed(base_name, sector)

@@ -10,8 +10,8 @@ from landledger.sources.schemas import SCHEMAS
 from landledger.sources.tables import Lookups, Tables
 from landledger.vocabulary import CROP, LIVESTOCK, PLANTINGS, UNALLOCATED
 
-# Land uses as the model labels them. Livestock and unallocated land come in each land type.
-CROPS = (
+# Land uses as the model labels them, by group.
+CROP_USES = (
     "Apples",
     "Citrus",
     "Cotton",
@@ -33,11 +33,18 @@ CROPS = (
     "Winter legumes",
     "Winter oilseeds",
 )
-ANIMALS = ("Beef", "Dairy", "Sheep")
-LAND_TYPES = ("modified land", "natural land")
-PLANTING_TYPES = ("Environmental Plantings",)
+LIVESTOCK_USES = (
+    "Beef - modified land",
+    "Beef - natural land",
+    "Dairy - modified land",
+    "Dairy - natural land",
+    "Sheep - modified land",
+    "Sheep - natural land",
+)
+UNALLOCATED_USES = ("Unallocated - modified land", "Unallocated - natural land")
+PLANTING_USES = ("Environmental Plantings",)
 
-# The model's emission source codes, with the names that reports show.
+# The model's codes for emission sources and managements, with the names that reports show.
 SOURCE_NAMES = {
     "TCO2E_CHEM_APPL": "Chemical Application",
     "TCO2E_CROP_MGT": "Crop Management",
@@ -56,31 +63,31 @@ SOURCE_NAMES = {
     "TCO2E_SOIL": "Agricultural soils: Direct Soil Emissions (biogenic)",
     "TCO2E_DUNG_URINE": "Agricultural soils: Animal production, dung and urine",
     "TCO2E_ENTERIC": "Livestock Enteric Fermentation (biogenic)",
+    "TCO2E_Asparagopsis taxiformis": "Asparagopsis taxiformis",
+    "TCO2E_Precision Agriculture": "Precision Agriculture",
+    "TCO2E_Ecological Grazing": "Ecological Grazing",
 }
 
-# Agricultural managements. Each is a source, and is reported as a gas of its own.
-MANAGEMENTS = ("Asparagopsis taxiformis", "Precision Agriculture", "Ecological Grazing")
-
-# The sources that emit something other than CO2 alone, with the share of each gas.
+# The share of each gas for the sources that are not CO2 alone. A management is a gas of its own.
 GAS_SHARES = (
     ("Agricultural soils: Animal production, dung and urine", "CH4", 0.5),
     ("Agricultural soils: Animal production, dung and urine", "CO2", 0.5),
     ("Livestock Enteric Fermentation (biogenic)", "CH4", 1.0),
     ("Agricultural soils: Direct Soil Emissions (biogenic)", "N2O", 1.0),
+    ("Asparagopsis taxiformis", "Asparagopsis taxiformis", 1.0),
+    ("Precision Agriculture", "Precision Agriculture", 1.0),
+    ("Ecological Grazing", "Ecological Grazing", 1.0),
 )
 
 STANDARD_ROWS = {
     "land_uses": [
-        *[(crop, CROP, crop, CROP) for crop in CROPS],
-        *[(f"{kind} - {land}", LIVESTOCK, kind, land) for kind in ANIMALS for land in LAND_TYPES],
-        *[
-            (f"{UNALLOCATED} - {land}", UNALLOCATED, f"{UNALLOCATED} - {land}", land)
-            for land in LAND_TYPES
-        ],
-        *[(planting, PLANTINGS, planting, PLANTINGS) for planting in PLANTING_TYPES],
+        *[(use, CROP, use, CROP) for use in CROP_USES],
+        *[(use, LIVESTOCK, *use.split(" - ")) for use in LIVESTOCK_USES],
+        *[(use, UNALLOCATED, use, use.split(" - ")[1]) for use in UNALLOCATED_USES],
+        *[(use, PLANTINGS, use, PLANTINGS) for use in PLANTING_USES],
     ],
-    "ghg_sources": [*SOURCE_NAMES.items(), *[(f"TCO2E_{name}", name) for name in MANAGEMENTS]],
-    "gas_weights": [*GAS_SHARES, *[(name, name, 1.0) for name in MANAGEMENTS]],
+    "ghg_sources": list(SOURCE_NAMES.items()),
+    "gas_weights": list(GAS_SHARES),
 }
 
 
