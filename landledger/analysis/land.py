@@ -9,7 +9,6 @@ from landledger.functions.numbers import fill_missing, negate, percent, total
 from landledger.operators import flows, matrix
 from landledger.operators.exports import AFTER, newest_first
 from landledger.operators.lookups import describe_land
-from landledger.operators.ranking import first_per_group
 from landledger.operators.repeats import sum_once
 from landledger.plans.area import newest_margin, yearly_crosstabs, yearly_land_use
 from landledger.plans.emission_detail import REPORTED_GROUPS, detail_cells
@@ -23,12 +22,9 @@ LAND_USE_YEAR = [*RUN_YEAR, "land_use"]
 def land_flows(crosstab_cells: DataFrame, per: Sequence[str] = RUN_YEAR) -> DataFrame:
     """The area going from one label to another, in the latest land-use crosstab of each group."""
     cells = yearly_crosstabs(crosstab_cells, LAND_USE_CROSSTAB)
-    latest = [F.desc("model_year"), *newest_first()]
-    files = first_per_group(matrix.extents(cells, *RUN_YEAR, "written_at"), per, latest)
     moved = (
-        cells.where(F.col("area_km2") > 0)
-        .join(files.select("file_id", "n_rows", "n_cols"), "file_id")
-        .where(matrix.in_body())
+        matrix.of_first_files(cells, per, [F.desc("model_year"), *newest_first()])
+        .where(matrix.in_body() & (F.col("area_km2") > 0))
         .withColumnsRenamed({"row_label": "from_label", "col_label": "to_label"})
         .dropna(subset=["from_label", "to_label"])
     )

@@ -10,6 +10,7 @@ from landledger.sources import scans
 from landledger.sources.csv_files import check_files
 from landledger.sources.run_files import RunFiles
 from landledger.storage.keyed_table import KeyedTable
+from landledger.storage.scratch import checkpoint
 from landledger.vocabulary import RUN_YEAR
 
 
@@ -30,7 +31,7 @@ def refresh_net_emissions(files: RunFiles, output: str) -> DataFrame:
     )
     changed = None
     if progress.exists():
-        changed = broadcast_if_few(seen.join(progress.read(), seen.columns, "left_anti"))
+        changed = checkpoint(seen.join(progress.read(), seen.columns, "left_anti"))
         if changed.isEmpty():
             return report.read()
 
@@ -54,6 +55,6 @@ def merge_quantity_exports(delivery: DataFrame, output: str) -> DataFrame:
     if table.exists():
         years = lines.select(*RUN_YEAR).distinct()
         lines = lines.unionByName(join_summary(table.read(), years, RUN_YEAR, "left_semi"))
-    current = lines.join(newest_files(lines, RUN_YEAR), "file_id", "left_semi")
+    current = lines.join(broadcast_if_few(newest_files(lines, RUN_YEAR)), "file_id", "left_semi")
     table.replace(current.select(*columns).distinct())
     return table.read()

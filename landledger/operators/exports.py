@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landledger.operators.joins import broadcast_if_few
 from landledger.operators.ranking import first_per_group
 
 BEFORE = "before"
@@ -34,7 +35,7 @@ def newest_files(rows: DataFrame, per: Sequence[str]) -> DataFrame:
 
 def flag_first_file(rows: DataFrame, per: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``is_first``: whether the row belongs to the first file of its group."""
-    firsts = first_files(rows, per, order).withColumn("is_first", F.lit(True))
+    firsts = broadcast_if_few(first_files(rows, per, order)).withColumn("is_first", F.lit(True))
     return rows.join(firsts, ["run_id", "file_id"], "left").fillna(False, "is_first")
 
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from landledger.functions.columns import ColumnOrName
 from landledger.functions.numbers import fill_missing, percent
 from landledger.operators.exports import AFTER, BEFORE
-from landledger.operators.joins import join_summary
+from landledger.operators.joins import broadcast_if_few, join_summary
 from landledger.operators.ranking import first_per_group
-from landledger.vocabulary import CROSSTAB_TOTALS
+from landledger.vocabulary import CROSSTAB_TOTALS, RUN_YEAR
 
 
 def extents(cells: DataFrame, *file_columns: str) -> DataFrame:
@@ -26,7 +26,16 @@ def extents(cells: DataFrame, *file_columns: str) -> DataFrame:
 
 def with_extent(cells: DataFrame) -> DataFrame:
     """Add ``n_rows`` and ``n_cols`` to every cell."""
-    return join_summary(cells, extents(cells), ["file_id"])
+    return join_summary(cells, broadcast_if_few(extents(cells)), ["file_id"])
+
+
+def of_first_files(
+    cells: DataFrame, per: Sequence[str], file_order: Sequence[ColumnOrName]
+) -> DataFrame:
+    """The cells of the first file in ``file_order`` of each group, with that file's extent."""
+    file_columns = [name for name in (*RUN_YEAR, "written_at") if name in cells.columns]
+    files = first_per_group(extents(cells, *file_columns), per, file_order)
+    return cells.join(broadcast_if_few(files.select("file_id", "n_rows", "n_cols")), "file_id")
 
 
 def in_body() -> Column:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from landledger.functions.numbers import format_whole
 from landledger.operators import matrix
 from landledger.operators.exports import YEAR_ORDER
-from landledger.operators.ranking import first_per_group
 from landledger.operators.repeats import drop_repeats
 from landledger.sinks.fact_tables import load_runs
 from landledger.sources.tables import Tables
@@ -23,8 +22,7 @@ def delivered_comparison(crosstab_cells: DataFrame) -> DataFrame:
     cells = crosstab_cells.where(
         (F.col("year_type") == BEGIN_END_YEAR) & F.col("base_name").contains(LAND_USE_CROSSTAB)
     )
-    files = first_per_group(matrix.extents(cells, *RUN_YEAR), ["run_id"], YEAR_ORDER)
-    chosen = cells.join(files.drop(*RUN_YEAR), "file_id")
+    chosen = matrix.of_first_files(cells.drop("written_at"), ["run_id"], YEAR_ORDER)
     return drop_repeats(chosen, "run_id", "n_rows", "n_cols", "row_label", "col_label", "area_km2")
 
 

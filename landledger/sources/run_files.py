@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landledger.operators.joins import broadcast_if_few
 from landledger.sources import folders
 from landledger.sources.families import FAMILIES, family_files
 from landledger.sources.tables import Tables
@@ -40,7 +41,7 @@ class RunFiles:
         """
         files = family_files(self.listing, families)
         if runs is not None:
-            files = files.join(runs, "run_id", "left_semi")
+            files = files.join(broadcast_if_few(runs.select("run_id")), "run_id", "left_semi")
         if self._root is None:
             return files
         return folders.with_text(files, self._root, F.concat_ws("/", "folder", "file_path"))

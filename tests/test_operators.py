@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from landledger.operators import flows
 from landledger.operators.aggregates import ConflictError, require_unique
 from landledger.operators.hierarchy import resolve_roots
-from landledger.operators.joins import broadcast_if_few, join_targets
-from landledger.operators.matrix import with_extent
+from landledger.operators.joins import broadcast_if_few, join_summary, join_targets
+from landledger.operators.matrix import extents
 from landledger.operators.ranking import number_rows, pareto_front
 from landledger.operators.repeats import sum_once
 from landledger.operators.series import fill_years, linear_trend
@@ -121,16 +121,16 @@ def test_the_cells_of_a_huge_file_are_split_among_tasks(spark, capsys):
         number.alias("row_no"),
         F.lit(1).alias("col_no"),
     )
-    sized = with_extent(cells).distinct()
+    sized = join_summary(cells, extents(cells), ["file_id"]).distinct()
     assert len(sized.collect()) == 100_000
     sized.explain()
     assert "skew=true" in capsys.readouterr().out
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize(("limit", "broadcast"), [(3, True), (2, False)])
+@pytest.mark.parametrize(("limit", "broadcast"), [(200_000, True), (199_999, False)])
 def test_keys_are_broadcast_only_up_to_the_limit(spark, capsys, limit, broadcast):
-    joined = spark.range(10).join(broadcast_if_few(spark.range(3), limit), "id")
+    joined = spark.range(10).join(broadcast_if_few(spark.range(7, 200_007), limit), "id")
     joined.explain()
     assert ("BroadcastHashJoin" in capsys.readouterr().out) == broadcast
     assert joined.count() == 3

@@ -3,13 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
+from landledger.definitions import sql_for
+from landledger.operators import joins
 from landledger.operators.aggregates import ConflictError
 from landledger.plans import area, emission_detail, management, money, production, water
 from landledger.queries import QUERIES
 from landledger.sources.catalog import catalog_select
 from landledger.storage.editions import read_published
 from landledger.vocabulary import MANAGEMENT, RUN_YEAR
-from tests.helpers import assert_same_rows, at_minute, rows_of, write_tables
+from tests.helpers import assert_matches_sql, assert_same_rows, at_minute, rows_of, write_tables
 
 NOON = at_minute(720)
 
@@ -41,6 +43,12 @@ def test_breakdowns_of_one_fact_have_the_same_yearly_totals(spark, sample_dir, o
     assert_same_rows(totals(one), totals(other))
 
 
+@pytest.mark.parametrize("name", ["revenue_cost_profit", "area_by_management", "transition_share"])
+def test_counting_files_before_a_join_changes_no_result(spark, dirty_dir, monkeypatch, name):
+    monkeypatch.setattr(joins, "TINY_BYTES", 0)
+    assert_matches_sql(QUERIES[name](spark, dirty_dir), sql_for(name), dirty_dir)
+
+
 def test_loading_a_run_again_replaces_its_rows_and_no_others(spark, tmp_path):
     def load(name, *lines):
         rows = [
