@@ -17,6 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landledger.sinks.text_files import by_file
 from landledger.storage.locations import Location
 
 # Tasks receive the functions of this module as code, so executors need not have it installed.
@@ -61,7 +62,7 @@ def page_halves(text: str) -> Column:
 
 def read_blocks(pages: DataFrame, root: Location) -> DataFrame:
     """The data blocks of the pages at ``path`` below a root. Pages are streamed, not loaded."""
-    located = pages.select("site_id", "page_id", "path")
+    located = by_file(pages.select("site_id", "page_id", "path"))
     return located.mapInArrow(partial(_read_blocks, root.arrow_uri()), BLOCK_SCHEMA)
 
 
