@@ -148,13 +148,13 @@ def _split_suffixes(suffixes: DataFrame, window_words: int, windows_per_suffix:
     The fewer its windows, the more words they all cover from the suffix's start, and the longer a
     prefix can be without parting equal windows.
     """
-    last_window = F.size("words") - window_words
-    first = F.greatest(F.col("anchor") - windows_per_suffix + 1, F.lit(0))
-    last = F.least("anchor", last_window)
+    first, last = F.col("first_window"), F.col("last_window")
     passage = F.slice("words", first + 1, last - first + window_words)
     return (
         suffixes.withColumn("words", F.split("passage", " "))
         .withColumn("anchor", F.explode(F.sequence("anchor", F.lit(0), F.lit(-windows_per_suffix))))
+        .withColumn("first_window", F.greatest(F.col("anchor") - windows_per_suffix + 1, F.lit(0)))
+        .withColumn("last_window", F.least("anchor", F.size("words") - window_words))
         .where(first <= last)
         .select(
             *DOCUMENT_KEY,
