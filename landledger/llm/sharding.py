@@ -32,7 +32,7 @@ MIN_SLOT_BLOCKS = 32
 def assign_shards(
     docs: DataFrame,
     n_shards: int,
-    weights: tuple[float, float, float] = (16, 1, 1),
+    weights: tuple[float, float, float] = (256, 1, 1),
     lane_groups_per_shard: int = 1024,
 ) -> DataFrame:
     """Add each row's ``size`` in bytes, its ``shard``, and its ``slot`` there, gapless from 0.
@@ -84,12 +84,12 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
 
 
 def pack(loads: np.ndarray, room: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Give each load in turn the bin whose room has the highest weighted dot product with it."""
-    room = room.copy()
+    """Give each load, the largest first, the bin whose room has the highest weighted dot product."""
+    room, weighted = room.copy(), loads * weights
     bins = np.empty(len(loads), np.int32)
-    for item, (load, weighted) in enumerate(zip(loads, loads * weights)):
-        bins[item] = best = (room @ weighted).argmax()
-        room[best] -= load
+    for item in np.argsort(-weighted.sum(axis=1), kind="stable"):
+        bins[item] = best = (room @ weighted[item]).argmax()
+        room[best] -= loads[item]
     return bins
 
 
@@ -100,7 +100,7 @@ def _place(
 
     def pack_lanes(lanes: DataFrame, room: np.ndarray) -> DataFrame:
         def pack_lane(lane: pa.Table) -> pa.Table:
-            lane = lane.sort_by([(name, "descending") for name in ("load", "bytes", "group")])
+            lane = lane.sort_by("group")
             loads = np.column_stack([lane[name].to_numpy() for name in MEASURES]) / capacity
             share = room / room.sum(axis=0) * loads.sum(axis=0)
             shards = pa.array(pack(loads, share, weights))
@@ -110,7 +110,7 @@ def _place(
         return lanes.groupBy("lane").applyInArrow(pack_lane, schema)
 
     load = F.greatest(*[F.col(name) / limit for name, limit in zip(MEASURES, capacity)])
-    groups = checkpoint(groups.withColumns({"load": load, "size_class": F.floor(F.log2(load))}))
+    groups = checkpoint(groups.withColumn("size_class", F.floor(F.log2(load))))
     is_large = F.col("size_class") >= LARGE_SIZE_CLASS
 
     empty = np.ones((n_shards, len(MEASURES)))
