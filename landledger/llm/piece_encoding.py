@@ -6,6 +6,7 @@ pieces, and the bounds of those pieces are projected back through the alignment.
 """
 
 import re
+from collections.abc import Callable
 from functools import cached_property
 from itertools import chain
 
@@ -24,6 +25,7 @@ MARKED_WORD = re.compile("▁*[^▁]+|▁+")
 WHOLE_TEXT = re.compile(".+", re.DOTALL)
 MAX_CACHED_CHARS = 4_000_000
 PIECE = np.dtype([("id", np.int32), ("n_bytes", np.int32)])
+ENCODED = {"piece_ids": "array<int>", "piece_starts": "array<int>", "piece_ends": "array<int>"}
 
 
 class PieceModel:
@@ -117,10 +119,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
     Every row is encoded alone. A null or empty text has no pieces, and invalid UTF-8 in a ``text``
     is replaced first.
     """
-    pieces = "piece_ids array<int>, piece_starts array<int>, piece_ends array<int>"
-    valid = docs.withColumn("text", F.make_valid_utf8("text"))
-    names = ["piece_ids", "piece_starts", "piece_ends"]
-    return with_fields(valid, over_texts(model.encode, pieces), names)
+    return _with_outputs(docs, model.encode, ENCODED)
 
 
 def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -130,3 +129,21 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
         return model.decode(piece_ids)
 
     return encoded.withColumn("decoded", F.arrow_udf(decode, "string")("piece_ids"))
+
+
+def encode_and_decode(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """:func:`encode_pieces` and then :func:`decode_pieces`, in one worker instead of two."""
+
+    def both(texts: pa.Array) -> pa.Array:
+        encoded = dict(zip(ENCODED, model.encode(texts).flatten()))
+        return struct_array(**encoded, decoded=model.decode(encoded["piece_ids"]))
+
+    return _with_outputs(docs, both, {**ENCODED, "decoded": "string"})
+
+
+def _with_outputs(
+    docs: DataFrame, function: Callable[[pa.Array], pa.Array], types: dict[str, str]
+) -> DataFrame:
+    schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
+    valid = docs.withColumn("text", F.make_valid_utf8("text"))
+    return with_fields(valid, over_texts(function, schema), list(types))

@@ -6,8 +6,12 @@ from dataclasses import dataclass
 
 import numpy as np
 
+SPACE = ord(" ")
 SPACE_MARK = "▁".encode()
 
+# For each position in a text at which a rule matches: where the match ends, and its replacement.
+Rules = dict[int, tuple[int, bytes]]
+
 # Field numbers and a piece type of the SentencePiece model format, and its wire types.
 PIECES, TRAINER_SPEC, NORMALIZER_SPEC = 1, 2, 3
 PIECE_TEXT, PIECE_TYPE, USER_DEFINED = 1, 3, 4
@@ -28,11 +32,8 @@ class CharacterMap:
         self._values = units & 0x7FFFFFFF
         self._replacements = compiled[trie_end:]
 
-    def longest_rules(self, data: np.ndarray) -> dict[int, tuple[int, bytes]]:
-        """For each position at which a rule matches: the end of the longest, and its replacement.
-
-        The trie is walked from all positions at once, one byte per step.
-        """
+    def longest_rules(self, data: np.ndarray) -> Rules:
+        """The longest match at each position. The trie is walked from all of them at once."""
         if len(self._labels) == 0:
             return {}
         matches = {}
@@ -88,38 +89,27 @@ class Normalizer:
         For each byte, and for the end, the alignment holds the offset in ``text`` of the character
         or rule match that it came from.
         """
-        data, origins = self._rewrite(text)
+        rules = self._matching_rules(text)
+        data, origins = _rewrite(text, rules)
         if self.squeezes_spaces:
-            is_space = data == ord(" ")
-            kept = ~(is_space & np.append(True, is_space[:-1]))
+            kept = ~_is_extra_space(data, origins[:-1])
             data, origins = data[kept], origins[np.append(kept, True)]
         if self.adds_space and text:
-            data, origins = np.append(np.uint8(ord(" ")), data), np.append(origins[0], origins)
-        widths = np.append(np.where(data == ord(" "), len(SPACE_MARK), 1), 1)
+            start = _end_of_leading_spaces(text, rules) if self.squeezes_spaces else 0
+            data, origins = np.append(np.uint8(SPACE), data), np.append(np.int32(start), origins)
+        widths = np.append(np.where(data == SPACE, len(SPACE_MARK), 1), 1)
         marked = data.tobytes().replace(b" ", SPACE_MARK)
         end = len(marked)
         while self.squeezes_spaces and marked.endswith(SPACE_MARK, 0, end):
             end -= len(SPACE_MARK)
         return marked[:end], np.repeat(origins, widths)[: end + 1]
 
-    def _rewrite(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """From left to right, replace the longest prefix that has a rule, or copy a character."""
-        data = np.frombuffer(text, np.uint8)
-        starts_character = np.append((data & 0xC0) != 0x80, True)
-        origins = np.maximum.accumulate(np.arange(len(text) + 1, dtype=np.int32) * starts_character)
-        matches = self.character_map.longest_rules(data)
+    def _matching_rules(self, text: bytes) -> Rules:
+        rules = self.character_map.longest_rules(np.frombuffer(text, np.uint8))
         if self.user_symbols:
             symbol = b"(?=(%s))" % b"|".join(map(re.escape, self.user_symbols))
-            matches |= {at.start(): (at.end(1), at[1]) for at in re.finditer(symbol, text)}
-
-        parts, sources, done = [], [], 0
-        for start, (stop, replacement) in sorted(matches.items()):
-            if start >= done:
-                parts += [text[done:start], replacement]
-                sources += [origins[done:start], np.full(len(replacement), start, np.int32)]
-                done = stop
-        rewritten = np.frombuffer(b"".join([*parts, text[done:]]), np.uint8)
-        return rewritten, np.concatenate([*sources, origins[done:]])
+            rules |= {at.start(): (at.end(1), at[1]) for at in re.finditer(symbol, text)}
+        return rules
 
 
 def without_normalization(model: bytes) -> bytes:
@@ -129,6 +119,36 @@ def without_normalization(model: bytes) -> bytes:
     return model + bytes([NORMALIZER_SPEC << 3 | LENGTH_DELIMITED, len(spec), *spec])
 
 
+def _rewrite(text: bytes, rules: Rules) -> tuple[np.ndarray, np.ndarray]:
+    """From left to right, replace the longest prefix that has a rule, or copy a character."""
+    starts_character = np.append((np.frombuffer(text, np.uint8) & 0xC0) != 0x80, True)
+    origins = np.maximum.accumulate(np.arange(len(text) + 1, dtype=np.int32) * starts_character)
+    parts, sources, done = [], [], 0
+    for start, (stop, replacement) in sorted(rules.items()):
+        if start >= done:
+            parts += [text[done:start], replacement]
+            sources += [origins[done:start], np.full(len(replacement), start, np.int32)]
+            done = stop
+    rewritten = np.frombuffer(b"".join([*parts, text[done:]]), np.uint8)
+    return rewritten, np.concatenate([*sources, origins[done:]])
+
+
+def _is_extra_space(data: np.ndarray, origins: np.ndarray) -> np.ndarray:
+    """The spaces that open the text, or continue a run that began with an earlier character."""
+    is_space = data == SPACE
+    continues = is_space & np.append(True, is_space[:-1])
+    return origins > np.maximum.accumulate(np.where(continues, -1, origins))
+
+
+def _end_of_leading_spaces(text: bytes, rules: Rules) -> int:
+    at = 0
+    while True:
+        stop, replacement = rules.get(at, (at + 1, text[at : at + 1]))
+        if replacement != b" ":
+            return at
+        at = stop
+
+
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """The numbers and values of the fields of a protocol buffer message."""
     at = 0

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from landledger.llm.decontamination import mark_contaminated
 from landledger.llm.language_model import score_texts, train_language_model
 from landledger.llm.line_dedup import remove_similar_lines
-from landledger.llm.piece_encoding import PieceModel, decode_pieces, encode_pieces
+from landledger.llm.piece_encoding import PieceModel, encode_and_decode
 from landledger.llm.quality_classifier import score_quality, train_quality_classifier
 from landledger.llm.quality_rules import REPEATED_PHRASES, TOO_SHORT, apply_quality_rules
 from landledger.llm.sharding import assign_shards
@@ -91,15 +91,12 @@ def piece_round_trip(
     """Digests of each document's pieces and of their decoding, and the bytes that they span."""
     model = PieceModel.read(spark, piece_model_path(tokenizer_dir))
     span = F.try_element_at("piece_ends", F.lit(-1)) - F.get("piece_starts", 0)
-    encoded = encode_pieces(_texts(spark, data_dir), model).select(
-        "doc_id", "piece_ids", F.coalesce(span, F.lit(0)).alias("spanned_bytes")
-    )
-    return decode_pieces(encoded, model).select(
+    return encode_and_decode(_texts(spark, data_dir), model).select(
         "doc_id",
         F.size("piece_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("piece_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-        "spanned_bytes",
+        F.coalesce(span, F.lit(0)).alias("spanned_bytes"),
     )
 
 
