@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from landledger.llm.decontamination import drop_contaminated
 from landledger.llm.line_dedup import remove_similar_lines
-from landledger.llm.piece_encoding import PieceModel, decode_pieces, encode_pieces
+from landledger.llm.piece_encoding import PieceModel, encode_and_decode
 from landledger.llm.quality_rules import apply_quality_rules
 from landledger.llm.simhash import drop_near_duplicates
 from landledger.llm.tables import piece_model_path, read_table
@@ -58,7 +58,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     model = PieceModel.read(spark, piece_model_path())
     decodes_back = F.col("decoded") == F.coalesce("text", F.lit(""))
     return (
-        decode_pieces(encode_pieces(docs, model), model)
+        encode_and_decode(docs, model)
         .withColumns({"n_tokens": F.size("piece_ids").cast("long"), "decodes_back": decodes_back})
         .drop("decoded")
     )
