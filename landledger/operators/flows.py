@@ -4,18 +4,10 @@ Flows have ``run_id``, ``model_year``, ``from_label``, ``to_label`` and a positi
 row per pair and year. In a step, the land of a label moves on in proportion to the flows that leave
 that label; a label that no flow leaves keeps its land.
 
-A run normally has a few dozen labels, so all its steps are small matrix products that one task
-does after a single shuffle. Each run's size is checked first. Those too large for a task take the
-same steps as joins and aggregates, which give the same result at any size.
+A step is a sparse matrix product, which is a join and a sum. Products are associative, so each pass
+doubles the steps that a matrix stands for: forty years take six passes, for all runs together.
 """
 
-import sys
-from collections.abc import Callable
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,171 +16,75 @@ from landledger.operators.series import by_year
 from landledger.storage.scratch import checkpoint
 from landledger.vocabulary import RUN_YEAR
 
-# Tasks receive the functions of this module as code, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-TRACE_SCHEMA = "run_id bigint, origin string, label string, area_km2 double, n_steps int"
-PROJECTION_SCHEMA = "run_id bigint, step int, label string, model_year int, area_km2 double"
-
-
-@dataclass(frozen=True)
-class TaskLimits:
-    """The largest run that is handed to a single task."""
-
-    labels: int = 512
-    flows: int = 250_000
 
-
-DEFAULT_LIMITS = TaskLimits()
-
-
-def trace(flows: DataFrame, limits: TaskLimits = DEFAULT_LIMITS) -> DataFrame:
+def trace(flows: DataFrame) -> DataFrame:
     """Follow the land of each ``origin`` in a run's first year through all the run's years."""
-
-    def in_task(run: pa.Table) -> pa.Table:
-        return _trace_run(run)
-
-    return _by_size(flows, limits, in_task, TRACE_SCHEMA, _trace_with_joins)
-
-
-def project(flows: DataFrame, n_steps: int, limits: TaskLimits = DEFAULT_LIMITS) -> DataFrame:
+    flows = checkpoint(flows)
+    steps = (
+        flows.select(*RUN_YEAR)
+        .distinct()
+        .withColumn("step", F.row_number().over(by_year("run_id")) - 1)
+        .withColumn("n_steps", F.count("*").over(Window.partitionBy("run_id")).cast("int"))
+    )
+    # The first matrix holds areas and the others shares, so that their product holds areas.
+    weight = F.when(F.col("step") == 0, F.col("area_km2")).otherwise(F.col("share"))
+    keys = ["run_id", "n_steps", "step"]
+    matrices = _shares(flows, steps).select(*keys, "from_label", "to_label", weight.alias("weight"))
+    matrices = matrices.dropna(subset="weight")
+
+    last_step = steps.agg(F.max("step")).first()[0] or 0
+    for _ in range(last_step.bit_length()):
+        paired = checkpoint(matrices).withColumns(
+            {"is_second": F.col("step") % 2 == 1, "step": F.shiftright("step", 1)}
+        )
+        matrices = _product(paired.where("NOT is_second"), paired.where("is_second"), keys)
+    names = {"from_label": "origin", "to_label": "label", "weight": "area_km2"}
+    return matrices.select("run_id", *names, "n_steps").withColumnsRenamed(names)
+
+
+def project(flows: DataFrame, n_steps: int) -> DataFrame:
     """The land of each label after each of ``n_steps`` repeats of a run's only year of flows."""
     if n_steps < 1:
         raise ValueError(f"A projection needs at least one step, not {n_steps}")
-
-    def in_task(run: pa.Table) -> pa.Table:
-        return _project_run(run, n_steps)
-
-    def with_joins(large_runs: DataFrame) -> DataFrame:
-        return _project_with_joins(large_runs, n_steps)
-
-    return _by_size(flows, limits, in_task, PROJECTION_SCHEMA, with_joins)
-
-
-def _by_size(
-    flows: DataFrame,
-    limits: TaskLimits,
-    in_task: Callable[[pa.Table], pa.Table],
-    schema: str,
-    with_joins: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
     flows = checkpoint(flows)
-    ends = flows.select("run_id", F.explode(F.array("from_label", "to_label")).alias("label"))
-    is_large = (F.count_distinct("label") > limits.labels) | (F.count("*") > 2 * limits.flows)
-    large = ends.groupBy("run_id").agg(is_large.alias("is_large")).where("is_large")
-    if large.isEmpty():
-        return flows.groupBy("run_id").applyInArrow(in_task, schema)
-    small = flows.join(large, "run_id", "left_anti").groupBy("run_id").applyInArrow(in_task, schema)
-    return small.unionByName(with_joins(flows.join(large, "run_id", "left_semi")))
-
-
-def _trace_with_joins(flows: DataFrame) -> DataFrame:
-    years = flows.select(*RUN_YEAR).distinct()
-    steps = years.select(
-        "*",
-        F.row_number().over(by_year("run_id")).alias("step"),
-        F.count("*").over(Window.partitionBy("run_id")).cast("int").alias("n_steps"),
-    )
-    shares = checkpoint(_with_share(flows).join(steps, list(RUN_YEAR)))
-    held = shares.where(F.col("step") == 1).select(
-        "run_id",
-        F.col("from_label").alias("origin"),
-        F.col("to_label").alias("label"),
-        "area_km2",
-        "n_steps",
-    )
-    for step in range(2, shares.agg(F.max("step")).first()[0] + 1):
-        held = checkpoint(_advance(held, shares.where(F.col("step") == step)))
-    return held
-
-
-def _project_with_joins(flows: DataFrame, n_steps: int) -> DataFrame:
-    shares = checkpoint(_with_share(flows))
-    held = shares.groupBy(*RUN_YEAR, F.col("to_label").alias("label")).agg(
-        F.sum("area_km2").alias("area_km2")
+    keys = list(RUN_YEAR)
+    shares = _shares(flows, flows.select(*keys).distinct())
+    jump = shares.select(*keys, "from_label", "to_label", F.col("share").alias("weight"))
+    held = flows.groupBy(*keys, F.lit(0).alias("step"), "to_label").agg(
+        F.sum("area_km2").alias("weight")
     )
-    history = None
-    for step in range(1, n_steps + 1):
-        held = checkpoint(_advance(held, shares))
-        numbered = held.withColumn("step", F.lit(step))
-        history = numbered if history is None else history.union(numbered)
-    return history
-
-
-def _with_share(flows: DataFrame) -> DataFrame:
+    # In each pass, the matrix jumps as many steps as are known already.
+    for length in (2**power for power in range(n_steps.bit_length())):
+        held, jump = checkpoint(held), checkpoint(jump)
+        later = held.withColumn("step", F.col("step") + length).where(F.col("step") <= n_steps)
+        held = held.union(_product(later, jump, keys, row="step"))
+        jump = _product(jump, jump, keys)
+    names = {"to_label": "label", "weight": "area_km2"}
+    projected = held.where(F.col("step") > 0).withColumnsRenamed(names)
+    return projected.select("run_id", "step", "label", "model_year", "area_km2")
+
+
+def _shares(flows: DataFrame, years: DataFrame) -> DataFrame:
+    """Each flow with its ``share`` of its source, and a share of 1 for each label that stays."""
     source = [*RUN_YEAR, "from_label"]
     leaving = flows.groupBy(*source).agg(F.sum("area_km2").alias("leaving_km2"))
-    share = F.col("area_km2") / F.col("leaving_km2")
-    return join_summary(flows, leaving, source).withColumn("share", share)
-
-
-def _advance(held: DataFrame, shares: DataFrame) -> DataFrame:
-    moves = shares.select("run_id", F.col("from_label").alias("label"), "to_label", "share")
-    carried = [name for name in held.columns if name not in ("label", "area_km2")]
+    label = F.explode(F.array("from_label", "to_label")).alias("from_label")
     return (
-        held.join(moves, ["run_id", "label"], "left")
-        .groupBy(*carried, F.coalesce("to_label", "label").alias("label"))
-        .agg(F.sum(F.col("area_km2") * F.coalesce("share", F.lit(1.0))).alias("area_km2"))
-        .where(F.col("area_km2") > 0)
+        years.join(flows.select("run_id", label).distinct(), "run_id")
+        .join(join_summary(flows, leaving, source), source, "left")
+        .withColumn("to_label", F.coalesce("to_label", "from_label"))
+        .withColumn("share", F.coalesce(F.col("area_km2") / F.col("leaving_km2"), F.lit(1.0)))
     )
 
 
-class _RunMatrices:
-    """The flows of one run as square matrices over its labels."""
-
-    def __init__(self, run: pa.Table) -> None:
-        ends = pa.concat_arrays([run[end].combine_chunks() for end in ("from_label", "to_label")])
-        encoded = ends.dictionary_encode()
-        self.labels = encoded.dictionary
-        self._sources, self._targets = encoded.indices.to_numpy().reshape(2, -1)
-        self._years = run["model_year"].to_numpy()
-        self._areas = run["area_km2"].to_numpy()
-        self.years = np.unique(self._years)
-
-    def areas(self, year: int) -> np.ndarray:
-        chosen = self._years == year
-        areas = np.zeros((len(self.labels), len(self.labels)))
-        areas[self._sources[chosen], self._targets[chosen]] = self._areas[chosen]
-        return areas
-
-    def shares(self, year: int) -> np.ndarray:
-        areas = self.areas(year)
-        areas += np.diag(areas.sum(axis=1) == 0)
-        return areas / areas.sum(axis=1, keepdims=True)
-
-
-def _trace_run(run: pa.Table) -> pa.Table:
-    matrices = _RunMatrices(run)
-    held = matrices.areas(matrices.years[0])
-    for year in matrices.years[1:]:
-        held = held @ matrices.shares(year)
-    origins, labels = held.nonzero()
-    return pa.table(
-        {
-            "run_id": pa.repeat(run["run_id"][0], len(labels)),
-            "origin": matrices.labels.take(origins),
-            "label": matrices.labels.take(labels),
-            "area_km2": held[origins, labels],
-            "n_steps": np.full(len(labels), len(matrices.years), np.int32),
-        }
-    )
-
-
-def _project_run(run: pa.Table, n_steps: int) -> pa.Table:
-    matrices = _RunMatrices(run)
-    (year,) = matrices.years
-    shares = matrices.shares(year)
-    history = [matrices.areas(year).sum(axis=0)]
-    for _ in range(n_steps):
-        history.append(history[-1] @ shares)
-    held = np.stack(history[1:])
-    steps, labels = held.nonzero()
-    return pa.table(
-        {
-            "run_id": pa.repeat(run["run_id"][0], len(labels)),
-            "step": (steps + 1).astype(np.int32),
-            "label": matrices.labels.take(labels),
-            "model_year": np.full(len(labels), year, np.int32),
-            "area_km2": held[steps, labels],
-        }
+def _product(
+    first: DataFrame, second: DataFrame, keys: list[str], row: str = "from_label"
+) -> DataFrame:
+    """Multiply the matrices of ``weight`` with equal keys. One without a second stays as it is."""
+    onward = second.select(*keys, "from_label", "to_label", "weight")
+    return (
+        first.join(onward.toDF(*keys, "to_label", "target", "factor"), [*keys, "to_label"], "left")
+        .groupBy(*keys, row, F.coalesce("target", "to_label").alias("to_label"))
+        .agg(F.sum(F.col("weight") * F.coalesce("factor", F.lit(1.0))).alias("weight"))
+        .where(F.col("weight") > 0)
     )

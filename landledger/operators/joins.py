@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from landledger.storage.scratch import checkpoint
 
-TINY_BYTES = 1024 * 1024
 MAX_BROADCAST_KEYS = 1_000_000
 MORE_THAN_ANY_PARTITION_COUNT = 2**24
 
@@ -42,13 +41,7 @@ def broadcast_if_few(keys: DataFrame, limit: int = MAX_BROADCAST_KEYS) -> DataFr
     """Compute a frame of numeric keys now, and mark it for broadcast if it proves short enough.
 
     Adaptive execution would find that out only after shuffling the other side of the join, and
-    would then leave a hot key in one task. Keys that come from a tiny input are left to Spark.
+    would then leave a hot key in one task.
     """
-    if _estimated_bytes(keys) <= TINY_BYTES:
-        return keys
     keys = checkpoint(keys)
     return F.broadcast(keys) if keys.count() <= limit else keys
-
-
-def _estimated_bytes(frame: DataFrame) -> int:
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -1,4 +1,4 @@
-"""Operators against brute force, with the skew and the sizes that switch on their other paths."""
+"""Operators against brute force, on even and on skewed data."""
 
 from collections import defaultdict
 from itertools import product
@@ -18,11 +18,6 @@ from landledger.operators.series import fill_years, linear_trend
 from tests.helpers import assert_same_rows, rows_of
 
 FLOW_SCHEMA = "run_id bigint, model_year int, from_label string, to_label string, area_km2 double"
-SIZE_LIMITS = {
-    "in tasks": flows.TaskLimits(),
-    "some with joins": flows.TaskLimits(labels=3),
-    "all with joins": flows.TaskLimits(flows=0),
-}
 
 
 @pytest.fixture
@@ -173,9 +168,9 @@ def moved(held: dict[str, float], step: list[tuple]) -> dict[str, float]:
     return after
 
 
-@pytest.mark.parametrize("limits", SIZE_LIMITS.values(), ids=SIZE_LIMITS)
-def test_tracing_land_through_the_years(spark, limits):
+def test_tracing_land_through_the_years(spark):
     years_of_run = {2: [2011], 3: [2011, 2020, 2050], 5: [2030], 6: [2011, 2012, 2013]}
+    years_of_run[4] = list(range(2011, 2051))
     rows, expected = random_flows(years_of_run), []
     for run, years in years_of_run.items():
         steps = [[row for row in rows if row[:2] == (run, year)] for year in years]
@@ -184,18 +179,20 @@ def test_tracing_land_through_the_years(spark, limits):
             for step in steps:
                 held = moved(held, step)
             expected += [(run, origin, label, area, len(years)) for label, area in held.items()]
-    traced = flows.trace(spark.createDataFrame(rows, FLOW_SCHEMA), limits)
-    assert_same_rows(traced.collect(), expected)
+    traced = flows.trace(spark.createDataFrame(rows, FLOW_SCHEMA)).collect()
+    assert_same_rows(traced, expected)
+    at_start = sum(row[4] for row in rows if row[:2] == (4, 2011))
+    assert sum(row.area_km2 for row in traced if row.run_id == 4) == pytest.approx(at_start)
 
 
-@pytest.mark.parametrize("limits", SIZE_LIMITS.values(), ids=SIZE_LIMITS)
-def test_projecting_the_last_flows(spark, limits):
+@pytest.mark.parametrize("n_steps", [1, 4, 20])
+def test_projecting_the_last_flows(spark, n_steps):
     rows, expected = random_flows({2: [2050], 6: [2050]}), []
     for run in (2, 6):
         step = [row for row in rows if row[0] == run]
         held = {row[3]: sum(other[4] for other in step if other[3] == row[3]) for row in step}
-        for step_no in (1, 2, 3):
+        for step_no in range(1, n_steps + 1):
             held = moved(held, step)
             expected += [(run, step_no, label, 2050, area) for label, area in held.items()]
-    projected = flows.project(spark.createDataFrame(rows, FLOW_SCHEMA), 3, limits)
+    projected = flows.project(spark.createDataFrame(rows, FLOW_SCHEMA), n_steps)
     assert_same_rows(projected.collect(), expected)
