@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landledger.functions.labels import capitalize
+from landledger.functions.labels import capitalize, compose
 from landledger.functions.numbers import percent
 from landledger.operators.aggregates import group_sum
 from landledger.operators.series import by_year, linear_trend, running_total
@@ -33,24 +33,27 @@ def commodity_trends(spark: SparkSession, data_dir: str, years_ahead: int = 10)
 
 
 def implied_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per tonne or kilolitre of each commodity, and its change since the run's first year.
+    """Revenue per tonne or kilolitre of each commodity, and its change since its first price.
 
     Prices are an input of the scenario model that its outputs do not show. Recovering them explains
-    a run's revenue, and exposes money and quantity files that do not belong together.
+    a run's revenue, and exposes money and quantity files that do not belong together. Everything
+    that a run produces has a row; the price is null where no revenue is known for it.
     """
     tables = Tables(spark, data_dir)
-    body = money.delivered_amounts(money.of_kinds(tables.read("money_cells"), "revenue"))
-    fact = money.money_fact(body, tables.lookup("land_uses")).dropna(subset="amount")
+    cells = money.of_kinds(tables.read("money_cells"), "revenue")
+    fact = money.delivered_fact(cells, tables.lookup("land_uses")).dropna(subset="amount")
 
-    # A crop is its own commodity, while an animal has one for each of its products.
-    product = F.when(F.col("money_type") == CROP, F.col("source")).otherwise(F.col("source_type"))
+    # A crop is its own commodity. An animal has one per product, under its full or short label.
+    products = F.array(compose("source", "money_type"), "source_type")
+    names = F.when(F.col("money_type") == CROP, F.array("source")).otherwise(products)
+    commodities = F.explode(F.array_distinct(F.transform(names, capitalize)))
     key = [*RUN_YEAR, "commodity"]
-    sold = group_sum(fact.withColumn("commodity", capitalize(product)), key, "amount")
+    sold = group_sum(fact.withColumn("commodity", commodities), key, "amount")
     produced = production_by_commodity(spark, data_dir).where(F.col("quantity_kt") > 0)
 
     price = F.col("amount") / (F.col("quantity_kt") * THOUSAND)
-    first_price = F.first(price).over(by_year("run_id", "commodity"))
-    return sold.join(produced, key).select(
+    first_price = F.first(price, ignorenulls=True).over(by_year("run_id", "commodity"))
+    return produced.join(sold, key, "left").select(
         *key, price.alias("dollars_per_unit"), percent(price, first_price).alias("index_pct")
     )
 

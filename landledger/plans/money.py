@@ -9,12 +9,13 @@ from landledger.functions.labels import compose, replace_text
 from landledger.functions.numbers import negate, total
 from landledger.operators import matrix
 from landledger.operators.aggregates import breakdown, side_by_side
-from landledger.operators.lookups import describe_land, listed, unlisted
+from landledger.operators.lookups import describe_land
 from landledger.operators.repeats import drop_repeats
 from landledger.sinks.fact_tables import load_runs
 from landledger.sources.tables import Tables
 from landledger.vocabulary import BILLION, CROP, LIVESTOCK, MONEY_KINDS, RUN_YEAR
 
+CELL = (*RUN_YEAR, "money_kind", "row_label", "amount")
 HEADERS = ("irrigation", "money_type")
 DIMENSIONS = ("irrigation", "source", "source_type", "type", "crop_lvstk")
 
@@ -29,35 +30,29 @@ def of_kinds(cells: DataFrame, *kinds: str) -> DataFrame:
     return cells.where(F.col("money_kind").isin(*kinds))
 
 
-def delivered_body(money_cells: DataFrame, headers: Sequence[str] = HEADERS) -> DataFrame:
-    """The cells of the money feed without each file's totals, once each, with some headers."""
-    body = matrix.with_extent(money_cells).where(matrix.in_body())
-    return drop_repeats(body, *RUN_YEAR, "money_kind", "row_label", *headers, "amount")
-
-
-def delivered_amounts(money_cells: DataFrame, headers: Sequence[str] = HEADERS) -> DataFrame:
-    """The body without its zeros, which spares half the shuffle where only sums are wanted."""
-    return drop_zeros(delivered_body(money_cells, headers))
+def without_totals(money_cells: DataFrame) -> DataFrame:
+    """The cells of the money feed outside each file's last row and column."""
+    return matrix.with_extent(money_cells).where(matrix.in_body())
 
 
 def roll_up_livestock(body: DataFrame, land_uses: DataFrame) -> DataFrame:
     """Name each cell's ``source``, merging the land types of an animal within a file's column.
 
     Membership comes from the lookup, since a crop's name may hold a hyphen as well. A merged cell
-    takes the lowest row number. Should a feed give the cells of one column different headers, they
-    stay apart: as with crops, no amount is moved under a header that it was not delivered with.
+    has the number and the headers of its lowest row, and missing amounts add 0 to it. Every other
+    cell is a group of its own, and keeps a missing amount.
     """
-    livestock = land_uses.where(F.col("land_group") == LIVESTOCK)
-    # Unlike the inner join after it, this join is pushed below any aggregate that made the body.
-    grazing = listed(body, "row_label", livestock, "land_use")
-    column = ["file_id", "col_no", *[header for header in HEADERS if header in body.columns]]
-    animals = (
-        describe_land(grazing, "row_label", livestock)
-        .groupBy(*column, *RUN_YEAR, "money_kind", F.col("land_use").alias("source"))
-        .agg(F.min("row_no").alias("row_no"), total("amount").alias("amount"))
+    is_animal = F.col("land_group").eqNullSafe(LIVESTOCK)
+    source = F.when(is_animal, F.col("land_use")).otherwise(F.col("row_label")).alias("source")
+    own_row = F.when(~is_animal, F.col("row_no")).alias("own_row")
+    amount = F.coalesce("amount", F.when(is_animal, 0.0))
+    headers = [F.min_by(name, "row_no").alias(name) for name in HEADERS if name in body.columns]
+    return (
+        describe_land(body, "row_label", land_uses, "left")
+        .groupBy("file_id", "col_no", *RUN_YEAR, "money_kind", source, own_row)
+        .agg(*headers, F.min("row_no").alias("row_no"), F.sum(amount).alias("amount"))
+        .drop("own_row")
     )
-    others = unlisted(body, "row_label", livestock, "land_use")
-    return others.withColumnRenamed("row_label", "source").select(*animals.columns).union(animals)
 
 
 def drop_zeros(cells: DataFrame) -> DataFrame:
@@ -87,6 +82,16 @@ def money_fact(body: DataFrame, land_uses: DataFrame) -> DataFrame:
     )
 
 
+def delivered_fact(money_cells: DataFrame, land_uses: DataFrame) -> DataFrame:
+    """The money fact straight from the feed.
+
+    Zeros are dropped before the shuffle, but for those of livestock, which may head a merged cell.
+    """
+    body = describe_land(without_totals(money_cells), "row_label", land_uses, "left")
+    body = body.where(~F.col("amount").eqNullSafe(0.0) | (F.col("land_group") == LIVESTOCK))
+    return money_fact(drop_repeats(body, *CELL, *HEADERS), land_uses)
+
+
 def breakdown_report(fact: DataFrame) -> DataFrame:
     """Billions per run, year and kind, by each of the five dimensions."""
     labelled = fact.withColumnRenamed("money_type", "type")
@@ -122,8 +127,8 @@ def profit_report(fact: DataFrame) -> DataFrame:
 
 
 def yearly_profit(money_cells: DataFrame, land_uses: DataFrame) -> DataFrame:
-    """The profit report straight from the feed. It has no use for the headers."""
-    amounts = delivered_amounts(money_cells, headers=())
+    """The profit report straight from the feed. It has no use for the headers, nor for zeros."""
+    amounts = drop_repeats(drop_zeros(without_totals(money_cells)), *CELL)
     return profit_report(drop_zeros(roll_up_livestock(amounts, land_uses)))
 
 
@@ -134,7 +139,7 @@ def fact_money(
     tables = Tables(spark, data_dir)
     cells = tables.read("money_cells")
     kinds = MONEY_KINDS if kind is None else [kind]
-    fact = money_fact(delivered_body(of_kinds(cells, *kinds)), tables.lookup("land_uses"))
+    fact = delivered_fact(of_kinds(cells, *kinds), tables.lookup("land_uses"))
     return load_runs(fact, cells, output, money_kind=kinds)
 
 
@@ -156,5 +161,5 @@ def revenue_cost_profit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _breakdowns(tables: Tables, kind: str) -> DataFrame:
-    body = delivered_amounts(of_kinds(tables.read("money_cells"), kind))
-    return breakdown_report(money_fact(body, tables.lookup("land_uses"))).drop("money_kind")
+    fact = delivered_fact(of_kinds(tables.read("money_cells"), kind), tables.lookup("land_uses"))
+    return breakdown_report(fact).drop("money_kind")

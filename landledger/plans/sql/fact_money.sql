@@ -5,7 +5,8 @@ FROM (SELECT file_id, min(m.row_no) AS row_no, col_no, run_id, model_year, money
              CASE WHEN land_group = 'Livestock' THEN report_label ELSE row_label END AS source,
              CASE WHEN land_group = 'Livestock' THEN NULL ELSE m.row_no END AS own_row,
              CASE WHEN land_group = 'Crop' THEN 'Crop' ELSE 'Livestock' END AS crop_lvstk,
-             irrigation, money_type AS header, replace(header, 'Revenue', 'Crop') AS money_type,
+             first(irrigation ORDER BY m.row_no) AS irrigation,
+             replace(first(money_type ORDER BY m.row_no), 'Revenue', 'Crop') AS money_type,
              sum(CASE WHEN land_group = 'Livestock' THEN coalesce(amount, 0) ELSE amount END) AS amount
       FROM money_matrix m LEFT JOIN land_uses ON land_use = row_label
       WHERE m.row_no < n_rows AND col_no < n_cols

@@ -44,8 +44,8 @@ def test_breakdowns_of_one_fact_have_the_same_yearly_totals(spark, sample_dir, o
 
 
 @pytest.mark.parametrize("name", ["revenue_cost_profit", "area_by_management", "transition_share"])
-def test_counting_files_before_a_join_changes_no_result(spark, dirty_dir, monkeypatch, name):
-    monkeypatch.setattr(joins, "TINY_BYTES", 0)
+def test_files_too_many_to_broadcast_give_the_same_result(spark, dirty_dir, monkeypatch, name):
+    monkeypatch.setattr(joins.broadcast_if_few, "__defaults__", (0,))
     assert_matches_sql(QUERIES[name](spark, dirty_dir), sql_for(name), dirty_dir)
 
 
@@ -73,18 +73,22 @@ def test_loading_one_kind_of_money_keeps_the_other(spark, tmp_path):
     assert load("zeros", money_file(4, 1, "cost", 0.0)) == []
 
 
-def test_livestock_merges_within_a_column_but_no_amount_changes_its_header(spark, tmp_path):
+def test_livestock_merges_within_a_column_under_the_headers_of_its_lowest_row(spark, tmp_path):
     cells = [
-        (1, 1, 1, 1, 2020, NOON, "cost", "Beef - natural land", "dry", "Feed", 0.0),
-        (1, 2, 1, 1, 2020, NOON, "cost", "Beef - modified land", "dry", "Feed", 2.0),
-        (1, 3, 1, 1, 2020, NOON, "cost", "Beef - modified land", None, "Feed", 4.0),
-        (1, 4, 2, 1, 2020, NOON, "cost", "Total", "Total", None, 6.0),
+        (1, 1, 1, 1, 2020, NOON, "cost", "Beef - natural land", None, "Feed", 0.0),
+        (1, 2, 1, 1, 2020, NOON, "cost", "Beef - modified land", "dry", "Fuel", 2e9),
+        (1, 3, 1, 1, 2020, NOON, "cost", "Beef - modified land", "irr", "Feed", 4e9),
+        (1, 4, 1, 1, 2020, NOON, "cost", "Beef", "dry", "Feed", None),
+        (1, 5, 2, 1, 2020, NOON, "cost", "Total", "Total", None, 6e9),
     ]
-    fact = money.fact_money(spark, write_tables(tmp_path, money_cells=cells))
+    data_dir = write_tables(tmp_path, money_cells=cells)
+    fact = money.fact_money(spark, data_dir)
     assert rows_of(fact, "row_no", "irrigation", "source_type", "amount") == [
-        (1, "dry", "Beef Feed", 2.0),
-        (3, None, "Beef Feed", 4.0),
+        (1, None, "Beef Feed", 6e9),
+        (4, "dry", "Beef Feed", None),
     ]
+    by_header = money.cost_breakdowns(spark, data_dir).where("dimension IN ('irrigation', 'type')")
+    assert rows_of(by_header, "member", "billions") == [("Feed", 6.0), ("dry", 0.0)]
 
 
 def test_one_sector_can_be_loaded(spark, sample_dir):
