@@ -2,17 +2,32 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landledger.functions.numbers import parse_grouped_number
 from landledger.operators.exports import newest_files
 from landledger.operators.joins import join_summary
 from landledger.operators.repeats import sum_once
+from landledger.plans.water import VOLUMES
 from landledger.sources.tables import Tables
 from landledger.storage.scratch import checkpoint
 from landledger.vocabulary import RUN_YEAR, SINGLE_YEAR
 
-EXPORT = [*RUN_YEAR, "input_name"]
+EXPORT = [*RUN_YEAR, "input_name", "year_type"]
+
+
+def labelled_values(rows: DataFrame, labels: list[str], measures: list[str]) -> DataFrame:
+    """The ``value`` of each ``item``, its labels and measure, in exports with several files."""
+    has_several = F.min("file_id") < F.max("file_id")
+    repeated = rows.groupBy(*EXPORT).agg(has_several.alias("repeated")).where("repeated")
+    others = [name for name in rows.columns if name not in measures]
+    values = (
+        join_summary(rows, repeated, EXPORT, "left_semi")
+        .unpivot(others, measures, "measure", "value")
+        .withColumn("item", F.array(*labels, "measure"))
+    )
+    return sum_once(values, [*EXPORT, "file_id", "written_at", "item"], "value")
 
 
 def compare_with_newest(items: DataFrame) -> DataFrame:
@@ -52,23 +67,22 @@ def export_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each superseded export, how many labelled values the newest adds, removes and changes.
 
     Reports blank out a value that two exports state, even if they agree. This tells the harmless
-    copies from the real revisions. Values are matched by label, since lines and columns move.
+    copies from the real revisions. Every measure of a line is a value. Values are matched by label,
+    since lines and columns move; those with the same label, or with none, are added up.
     """
     tables = Tables(spark, data_dir)
 
-    def items(rows: DataFrame, input_name: Column, labels: list[str], measure: str) -> DataFrame:
-        named = rows.dropna(subset=labels).withColumns(
-            {"input_name": input_name, "item": F.array(*labels), "value": F.col(measure)}
-        )
-        has_several = F.min("file_id") < F.max("file_id")
-        repeated = named.groupBy(*EXPORT).agg(has_several.alias("repeated")).where("repeated")
-        keys = [*EXPORT, "file_id", "written_at", "item"]
-        return sum_once(join_summary(named, repeated, EXPORT, "left_semi"), keys, "value")
+    def yearly(feed: str, input_name: str) -> DataFrame:
+        export = {"input_name": F.lit(input_name), "year_type": F.lit(SINGLE_YEAR)}
+        return tables.read(feed).withColumns(export)
 
-    crosstabs = tables.read("crosstab_cells").where(F.col("year_type") == SINGLE_YEAR)
+    quantities = yearly("quantity_rows", "quantity")
+    volumes = {name: parse_grouped_number(name) for name in VOLUMES}
+    water = yearly("water_rows", "water").withColumns(volumes)
+    crosstabs = tables.read("crosstab_cells").withColumnRenamed("base_name", "input_name")
     feeds = [
-        items(tables.read("quantity_rows"), F.lit("quantity"), ["commodity"], "prod_target"),
-        items(tables.read("water_rows"), F.lit("water"), ["region_name"], "share_pct"),
-        items(crosstabs, F.col("base_name"), ["row_label", "col_label"], "area_km2"),
+        labelled_values(quantities, ["commodity"], ["prod_base", "prod_target"]),
+        labelled_values(water, ["region_name"], [*VOLUMES, "share_pct"]),
+        labelled_values(crosstabs, ["row_label", "col_label"], ["area_km2"]),
     ]
     return compare_with_newest(checkpoint(reduce(DataFrame.union, feeds)))
