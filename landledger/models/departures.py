@@ -6,7 +6,7 @@ distribution, fitted so that the outliers being looked for do not shape it. Only
 averaged products leave the cluster, so the fit works on any number of observations.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
@@ -46,14 +46,14 @@ class Normal:
     mean: list[float]
     covariance: list[list[float]]
 
-    def predictors(self) -> Iterator[dict]:
-        """For each set of values that may be present, how to judge each of them by the rest.
+    def predictors(self, patterns: Iterable[int]) -> Iterator[dict]:
+        """For each set of values that are present, how to judge each of them by the rest.
 
         ``pattern`` has a bit per value present. The ``weights`` and the ``offset`` turn those
         values into the residual of the one at ``position``.
         """
         size = len(self.mean)
-        for pattern in range(1, 2**size):
+        for pattern in patterns:
             present = [at for at in range(size) if pattern >> at & 1]
             block = np.ix_(present, present)
             precision = np.zeros((size, size))
@@ -90,16 +90,18 @@ def fit(observations: DataFrame, size: int) -> dict[str, Normal]:
 
 def residuals(observations: DataFrame, normals: Mapping[str, Normal], size: int) -> DataFrame:
     """One row per value: its ``position``, its ``residual``, and its ``score`` in deviations."""
-    # At most size * 2**(size - 1) rows per aspect, whatever the data.
+    values = [F.get("values", at) for at in range(size)]
+    pattern = sum(value.isNotNull().cast("int") * 2**at for at, value in enumerate(values))
+    # At most 2**size patterns, whatever the data.
+    patterns = observations.agg(F.collect_set(pattern)).first()[0]
     rows = [
-        {"aspect": name, **row} for name, normal in normals.items() for row in normal.predictors()
+        {"aspect": name, **row}
+        for name, normal in normals.items()
+        for row in normal.predictors(patterns)
     ]
     predictors = observations.sparkSession.createDataFrame(
         pa.Table.from_pylist(rows, PREDICTOR_SCHEMA)
     )
-
-    values = [F.get("values", at) for at in range(size)]
-    pattern = sum(value.isNotNull().cast("int") * 2**at for at, value in enumerate(values))
     terms = [F.get("weights", at) * fill_missing(value) for at, value in enumerate(values)]
     return (
         observations.withColumn("pattern", pattern)

@@ -1,9 +1,13 @@
 """Finding runs whose area, money, emission and water series do not fit together.
 
-A run is judged in two aspects, each against what all the runs show. The ``level`` of a series
-should suit the levels of the others: more cropland earns more and emits more. And its ``course``,
-each year's value relative to that level, should follow theirs: grazing shrinks as plantings grow,
-and removals follow plantings. The first catches a wrong unit, the second a lost or doubled file.
+A run is judged in three aspects, each against what all the runs show. The ``level`` of a series
+should suit the levels of the others: more cropland earns more and emits more. Its ``course``, each
+year's value relative to that level, should follow theirs: grazing shrinks as plantings grow, and
+removals follow plantings. And its ``start`` in the base year, before any scenario has an effect,
+should look like that of other runs.
+
+The first catches a wrong unit or sign and a series that is all zero or lost. The others catch a
+doubled or cut-off file. A single absent year is left to the completeness audit.
 """
 
 from dataclasses import asdict
@@ -12,7 +16,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landledger.functions.labels import recode
 from landledger.functions.numbers import fill_missing
 from landledger.models import departures
 from landledger.operators import matrix
@@ -27,32 +30,53 @@ from landledger.storage.editions import publish_table
 from landledger.storage.scratch import checkpoint, new_folder
 from landledger.vocabulary import (
     AGRICULTURE,
+    BASE_YEAR,
     CROP,
     LAND_USE_CROSSTAB,
     LIVESTOCK,
+    MANAGEMENT,
     NON_AGRICULTURE,
     PLANTINGS,
     RUN_YEAR,
+    TRANSITION_PENALTY,
+    UNALLOCATED,
 )
 
-AREA_SERIES = {CROP: "crop_km2", LIVESTOCK: "livestock_km2", PLANTINGS: "planted_km2"}
-MONEY_SERIES = {"revenue": "revenue_dollars", "cost": "cost_dollars"}
-EMISSION_SERIES = {AGRICULTURE: "agricultural_t", NON_AGRICULTURE: "sequestered_t"}
+# The series of each land group, kind of money and sector. None stands for all that are not named.
+AREA_SERIES = {
+    CROP: "crop_km2",
+    LIVESTOCK: "livestock_km2",
+    UNALLOCATED: "unallocated_km2",
+    PLANTINGS: "planted_km2",
+    None: "other_km2",
+}
+MONEY_SERIES = {"revenue": "revenue_dollars", "cost": "cost_dollars", None: "other_dollars"}
+EMISSION_SERIES = {
+    AGRICULTURE: "agricultural_t",
+    MANAGEMENT: "abated_t",
+    NON_AGRICULTURE: "sequestered_t",
+    TRANSITION_PENALTY: "transition_penalty_t",
+    None: "other_t",
+}
 WATER_SERIES = "water_share_pct"
 SERIES = (*AREA_SERIES.values(), *MONEY_SERIES.values(), *EMISSION_SERIES.values(), WATER_SERIES)
 
 LEVEL = "level"
 COURSE = "course"
+START = "start"
 
 # In standard deviations. A run has hundreds of values, and their errors have heavy tails.
 FLAG_SCORE = 8.0
 
+# A run has lost a series if it has no value of it, while this share of all runs do.
+USUAL_SHARE = 0.8
+
 
 def yearly_series(tables: Tables) -> DataFrame:
     """The ``value`` of each ``series`` per run and year, where it is known."""
     crosstabs = yearly_crosstabs(tables.read("crosstab_cells"), LAND_USE_CROSSTAB)
-    closing = describe_land(newest_margin(crosstabs, AFTER), "label", tables.lookup("land_uses"))
-    areas = closing.groupBy(*RUN_YEAR, "land_group").agg(F.sum("area_km2").alias("area_km2"))
+    closing = matrix.drop_total_labels(newest_margin(crosstabs, AFTER), "label")
+    areas = describe_land(closing, "label", tables.lookup("land_uses"), "left")
     money = matrix.with_extent(tables.read("money_cells")).where(matrix.in_body())
     amounts = sum_once(money, [*RUN_YEAR, "money_kind"], "amount")
     emissions = sector_totals(tables.read("ghg_cells"))
@@ -60,59 +84,82 @@ def yearly_series(tables: Tables) -> DataFrame:
     water = shares.groupBy(*RUN_YEAR).agg(F.avg("share_pct").alias("share_pct"))
 
     parts = [
-        areas.select(*RUN_YEAR, recode("land_group", AREA_SERIES), "area_km2"),
-        amounts.select(*RUN_YEAR, recode("money_kind", MONEY_SERIES), "amount"),
-        emissions.select(*RUN_YEAR, recode("sector", EMISSION_SERIES), "tonnes"),
+        areas.select(*RUN_YEAR, _series_of("land_group", AREA_SERIES), "area_km2"),
+        amounts.select(*RUN_YEAR, _series_of("money_kind", MONEY_SERIES), "amount"),
+        emissions.select(*RUN_YEAR, _series_of("sector", EMISSION_SERIES), "tonnes"),
         water.select(*RUN_YEAR, F.lit(WATER_SERIES), "share_pct"),
     ]
-    series = reduce(DataFrame.union, parts).toDF(*RUN_YEAR, "series", "value")
-    return series.where(F.col("series").isin(*SERIES)).dropna(subset="value")
+    values = reduce(DataFrame.union, parts).toDF(*RUN_YEAR, "series", "value").dropna()
+    return values.groupBy(*RUN_YEAR, "series").agg(F.sum("value").alias("value"))
 
 
 def observations(series: DataFrame) -> DataFrame:
-    """The ``values`` of both aspects, with the ``levels`` behind them, in the order of ``SERIES``.
+    """The ``values`` of all aspects, with the ``levels`` behind them, in the order of ``SERIES``.
 
     A level is taken at the middle of the run, along the series' trend. A plain median would shift
-    whenever one series lacks years that the others have. Levels are compared as logarithms and have
-    no year. A series with a single year has no course.
+    whenever one series lacks years that the others have. All values are compared on an asinh
+    scale, which is logarithmic but keeps zero and the sign. A run that never left the base year has
+    only a start, and a series with a single year or a level of zero has no course.
     """
     run = Window.partitionBy("run_id")
     own = Window.partitionBy("run_id", "series")
-    year = F.col("model_year")
-    middle = (F.min(year).over(run) + F.max(year).over(run)) / 2
+    year, aspect = F.col("model_year"), F.col("aspect")
+    middle = (F.min(year).over(run) + F.col("last_year")) / 2
     levelled = (
-        series.withColumn("slope", F.regr_slope("value", year).over(own))
+        series.withColumn("last_year", F.max(year).over(run))
+        .withColumn("slope", F.regr_slope("value", year).over(own))
         .withColumn("at_middle", F.col("value") - fill_missing("slope") * (year - middle))
         .withColumn("level", F.percentile("at_middle", 0.5).over(own))
-        .where(F.col("level") != 0)
+        .withColumn("levels", F.array(*[level.over(run) for level in _per_series(F.col("level"))]))
+    )
+    aspects = F.array(
+        F.when(F.col("last_year") > BASE_YEAR, LEVEL),
+        F.when(F.isnotnull("slope"), COURSE),
+        F.when(year <= BASE_YEAR, START),
+    )
+    value = _asinh(
+        F.when(aspect == LEVEL, F.col("level"))
+        .when(aspect == COURSE, F.try_divide("value", F.abs("level")))
+        .otherwise(F.col("value"))
     )
-
-    is_course = F.col("aspect") == COURSE
-    value = F.when(is_course, F.col("value") / F.abs("level")).otherwise(F.log(F.abs("level")))
     return (
-        levelled.withColumn("aspect", F.explode(F.lit([LEVEL, COURSE])))
-        .where(~is_course | F.isnotnull("slope"))
-        .groupBy("run_id", "aspect", F.when(is_course, year).alias("model_year"))
-        .agg(_per_series(value).alias("values"), _per_series(F.col("level")).alias("levels"))
+        levelled.withColumn("aspect", F.explode(F.array_compact(aspects)))
+        .groupBy("run_id", "aspect", F.when(aspect != LEVEL, year).alias("model_year"), "levels")
+        .agg(F.array(*_per_series(value)).alias("values"))
     )
 
 
+def with_lost_series(observed: DataFrame) -> DataFrame:
+    """Give a series that a run has lost a level and a start of zero, so that it is scored."""
+    shares = F.array(*[F.count(F.get("values", at)) / F.count("*") for at in range(len(SERIES))])
+    usual = observed.where(F.col("aspect") != COURSE).groupBy("aspect").agg(shares.alias("shares"))
+
+    def or_zero(value: Column, at: Column) -> Column:
+        is_lost = F.get("levels", at).isNull() & (F.get("shares", at) >= USUAL_SHARE)
+        return F.when(is_lost, 0.0).otherwise(value)
+
+    with_shares = observed.join(F.broadcast(usual), "aspect", "left")
+    return with_shares.withColumn("values", F.transform("values", or_zero)).drop("shares")
+
+
 def worst_departures(residuals: DataFrame) -> DataFrame:
-    """Each run's highest ``score``, where it occurs, and the observed and the expected value."""
+    """Each run's highest ``score``, where it occurs, and the observed and the expected value.
+
+    Nothing is observed of a lost series.
+    """
     position = F.col("position")
-    level = F.get("levels", position)
+    level, value = F.get("levels", position), F.get("values", position)
 
-    def in_own_unit(value: Column) -> Column:
-        as_level = F.signum(level) * F.exp(value)
-        return F.when(F.col("aspect") == COURSE, value * F.abs(level)).otherwise(as_level)
+    def in_own_unit(scaled: Column) -> Column:
+        return F.sinh(scaled) * F.when(F.col("aspect") == COURSE, F.abs(level)).otherwise(1.0)
 
     departure = F.struct(
         "score",
         "aspect",
         "model_year",
         F.get(F.lit(list(SERIES)), position).alias("series"),
-        in_own_unit(F.get("values", position)).alias("observed"),
-        in_own_unit(F.get("values", position) - F.col("residual")).alias("expected"),
+        F.when(level.isNotNull(), in_own_unit(value)).alias("observed"),
+        in_own_unit(value - F.col("residual")).alias("expected"),
     )
     worst = residuals.groupBy("run_id").agg(F.max(departure).alias("worst"))
     return worst.select("run_id", "worst.*")
@@ -127,7 +174,7 @@ def flag_runs(
     """
     observed = checkpoint(observations(series))
     normals = departures.fit(observed, len(SERIES))
-    worst = worst_departures(departures.residuals(observed, normals, len(SERIES)))
+    worst = worst_departures(departures.residuals(with_lost_series(observed), normals, len(SERIES)))
     verdicts = (
         runs.select("run_id", "study")
         .join(worst, "run_id", "full")
@@ -146,6 +193,16 @@ def implausible_run_detection(
     return flag_runs(tables.read("scenario_runs"), yearly_series(tables), output)
 
 
-def _per_series(value: Column) -> Column:
-    """Aggregate: an array with the value of each of ``SERIES``."""
-    return F.array(*[F.max(F.when(F.col("series") == name, value)) for name in SERIES])
+def _asinh(value: Column) -> Column:
+    """Spark's own formula cancels to minus infinity for large negative values."""
+    return F.signum(value) * F.asinh(F.abs(value))
+
+
+def _series_of(label: str, names: dict[str | None, str]) -> Column:
+    named = [F.when(F.col(label) == key, name) for key, name in names.items() if key]
+    return F.coalesce(*named, F.lit(names[None]))
+
+
+def _per_series(value: Column) -> list[Column]:
+    """Aggregates: the value of each of ``SERIES``."""
+    return [F.max(F.when(F.col("series") == name, value)) for name in SERIES]

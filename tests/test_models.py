@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from landledger.models import clusters, emulator, plausibility, rules, water_risk
 from landledger.sources.tables import Tables
 from landledger.storage.editions import Editions, read_published
-from tests.helpers import arrow_table, assert_same_rows, rows_of, sql_rows
+from landledger.vocabulary import AGRICULTURE, MANAGEMENT, SECTOR_FILES, TRANSITION_PENALTY
+from tests.helpers import arrow_table, assert_same_rows, duck, rows_of, sql_rows
 
 EMULATED_RUNS = """
 -- uses: complete_nets
@@ -30,6 +31,29 @@ FROM water_lines JOIN scenario_runs USING (run_id)
 WHERE region_name IS NOT NULL AND share_pct IS NOT NULL GROUP BY ALL
 """
 
+# Runs that reach 2030, whose matrices all keep their shape and end with their totals, and whose
+# closing areas are all present and have labels that the lookup knows.
+SOUND_RUNS = """
+-- uses: money_matrix, crosstab_matrix
+WITH last_rows AS (
+    SELECT run_id, model_year, money_kind AS kind, n_rows, n_cols, row_label, true AS is_usable
+    FROM money_matrix WHERE row_no = n_rows
+    UNION ALL
+    SELECT run_id, model_year, base_name, row_no, max(col_no) OVER file, row_label, true
+    FROM ghg_cells WINDOW file AS (PARTITION BY file_id) QUALIFY row_no = max(row_no) OVER file
+    UNION ALL
+    SELECT run_id, model_year, base_name, n_rows, n_cols, row_label,
+           land_use IS NOT NULL AND area_km2 IS NOT NULL
+    FROM crosstab_matrix LEFT JOIN land_uses ON land_use = col_label
+    WHERE row_no = n_rows AND col_no < n_cols
+      AND base_name = 'crosstab-lumap' AND year_type = 'single_year'
+)
+SELECT run_id FROM last_rows GROUP BY run_id
+HAVING bool_or(model_year = 2030) AND count(DISTINCT (kind, n_rows, n_cols)) = count(DISTINCT kind)
+   AND bool_and(is_usable AND lower(row_label) IN ('total', 'all', 'sum'))
+ORDER BY run_id DESC
+"""
+
 FINAL_MIXES = """
 -- uses: newest_crosstabs
 SELECT run_id, sum(area_km2 * (land_group = 'Crop')::INT) / sum(area_km2),
@@ -168,7 +192,10 @@ def test_equal_mixes_share_a_cluster(spark, tmp_path):
 
 
 def test_runs_are_flagged_where_a_series_parts_from_the_others(spark, tmp_path):
-    """All series of a run share a size and a trend, but for one series in each faulty run."""
+    """All series of a run share a size and a trend, but for one series in each faulty run.
+
+    Run 998 has lost all its series but one, and run 999 never had any.
+    """
     mirrored = {3: "cost_dollars", 40: "planted_km2"}
     in_wrong_unit = {77: "revenue_dollars"}
     random, rows = Random(8), []
@@ -185,16 +212,51 @@ def test_runs_are_flagged_where_a_series_parts_from_the_others(spark, tmp_path):
     runs = spark.createDataFrame(arrow_table("scenario_runs", [{"run_id": 999}]))
 
     verdicts = plausibility.flag_runs(runs, spark.createDataFrame(rows, schema), str(tmp_path))
-    assert rows_of(verdicts.where("flagged"), "run_id", "series", "aspect") == [
+    assert rows_of(verdicts.where("flagged AND run_id < 900"), "run_id", "series", "aspect") == [
         *[(*fault, "course") for fault in mirrored.items()],
         *[(*fault, "level") for fault in in_wrong_unit.items()],
     ]
     assert rows_of(verdicts.where("run_id > 900"), "run_id", "flagged") == [
-        (998, False),
+        (998, True),
         (999, None),
     ]
 
 
+def test_planted_faults_are_flagged_and_sound_runs_are_not(spark, ensemble_dir, tmp_path):
+    sound = [run for (run,) in sql_rows(SOUND_RUNS, ensemble_dir)]
+    no_revenue, no_sector, wrong_unit, doubled, no_emissions, all_zero, *untouched = sound
+    files = {sector: f"'{name}'" for sector, name in SECTOR_FILES.items()}
+    # Made-up faults, each in a run that had none.
+    faults = {
+        "money_cells": f"""
+            SELECT * REPLACE (CASE WHEN run_id = {no_revenue} AND money_kind = 'revenue'
+                                     OR run_id = {all_zero} THEN 0 ELSE amount END AS amount)
+            FROM money_cells
+            UNION ALL
+            SELECT * REPLACE (-file_id AS file_id) FROM money_cells
+            WHERE run_id = {doubled} AND model_year = 2030 AND money_kind = 'cost'""",
+        "ghg_cells": f"""
+            SELECT * REPLACE (tonnes * CASE
+                WHEN run_id = {wrong_unit} AND base_name = {files[TRANSITION_PENALTY]} THEN 1000
+                WHEN run_id = {no_emissions} AND base_name = {files[AGRICULTURE]} THEN 0
+                WHEN run_id = {all_zero} THEN 0 ELSE 1 END AS tonnes)
+            FROM ghg_cells WHERE NOT (run_id = {no_sector} AND base_name = {files[MANAGEMENT]})""",
+    }
+    with duck(ensemble_dir) as connection:
+        for name in (*faults, "crosstab_cells", "water_rows", "scenario_runs", "land_uses"):
+            table = connection.sql(faults.get(name, f"FROM {name}"))
+            table.to_parquet(f"{tmp_path}/{name}.parquet")
+
+    verdicts = plausibility.implausible_run_detection(spark, str(tmp_path)).where("flagged")
+    flagged = {row.run_id: row for row in verdicts.collect()}
+    assert (flagged[no_revenue].series, flagged[no_revenue].observed) == ("revenue_dollars", 0)
+    assert (flagged[no_sector].series, flagged[no_sector].observed) == ("abated_t", None)
+    assert (flagged[doubled].series, flagged[doubled].model_year) == ("cost_dollars", 2030)
+    assert flagged[wrong_unit].series == "transition_penalty_t"
+    assert flagged[no_emissions].series == "agricultural_t" and all_zero in flagged
+    assert len(untouched) >= 50 and len(flagged.keys() & untouched) <= 0.02 * len(untouched)
+
+
 def test_every_run_gets_a_verdict_even_on_dirty_data(spark, dirty_dir, dirty_tables):
     verdicts = rows_of(plausibility.implausible_run_detection(spark, dirty_dir), "run_id", "score")
     assert len(dict(verdicts)) == len(verdicts)
