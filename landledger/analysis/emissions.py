@@ -10,6 +10,7 @@ from landledger.operators.series import fill_years
 from landledger.plans.emission_detail import megatonnes, reported_cells
 from landledger.plans.emission_totals import with_cumulative, yearly_net
 from landledger.sources.tables import Tables
+from landledger.storage.scratch import checkpoint
 from landledger.vocabulary import AGRICULTURE, MILLION, RUN_YEAR
 
 
@@ -22,22 +23,24 @@ def annual_carbon_budget(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_emission_sources(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """The largest pairs of land use and source per run and year, with their share of all pairs."""
     cells = reported_cells(Tables(spark, data_dir), AGRICULTURE, named=True)
-    year = Window.partitionBy(*RUN_YEAR)
     tonnes = F.col("tonnes")
     pairs = sum_once(cells.where(tonnes != 0), [*LAND_USE_YEAR, "source"], "tonnes")
+    pairs = checkpoint(pairs.where(F.col("source").isNotNull() & (tonnes > 0)))
+    totals = pairs.groupBy(*RUN_YEAR).agg(F.sum(tonnes).alias("all_tonnes"))
     # Sums that differ only by floating-point error are ties, which the names then settle.
-    by_size = year.orderBy(F.round(tonnes, 2).desc(), "land_use", "source")
+    by_size = Window.partitionBy(*RUN_YEAR).orderBy(F.round(tonnes, 2).desc(), "land_use", "source")
     return (
-        pairs.where(F.col("source").isNotNull() & (tonnes > 0))
+        pairs.withColumn("rank_no", F.row_number().over(by_size))
+        .where(F.col("rank_no") <= top)
+        .join(totals, list(RUN_YEAR))
         .select(
             *RUN_YEAR,
-            F.row_number().over(by_size).alias("rank_no"),
+            "rank_no",
             "land_use",
             "source",
             (tonnes / MILLION).alias("mt"),
-            percent(tonnes, F.sum(tonnes).over(year)).alias("share_pct"),
+            percent(tonnes, "all_tonnes").alias("share_pct"),
         )
-        .where(F.col("rank_no") <= top)
     )
 
 

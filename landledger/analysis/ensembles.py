@@ -13,7 +13,13 @@ from landledger.functions.numbers import percent
 from landledger.operators.aggregates import side_by_side
 from landledger.operators.lookups import listed
 from landledger.operators.repeats import drop_repeats
-from landledger.plans.area import yearly_crosstabs, yearly_land_use
+from landledger.plans.area import (
+    area_report,
+    land_use_areas,
+    margin_fact,
+    start_and_end_margins,
+    yearly_crosstabs,
+)
 from landledger.plans.emission_detail import in_value_column
 from landledger.plans.emission_totals import complete_net, yearly_net
 from landledger.sources.tables import Tables
@@ -82,7 +88,9 @@ def ensemble_land_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     The verdict is ``mixed`` unless at least four in five runs point the same way.
     """
     tables = Tables(spark, data_dir)
-    areas = yearly_land_use(tables.read("crosstab_cells"), tables.lookup("land_uses"))
+    cells = yearly_crosstabs(tables.read("crosstab_cells"), LAND_USE_CROSSTAB)
+    margins = margin_fact(start_and_end_margins(cells, HORIZON_YEAR))
+    areas = area_report(land_use_areas(margins, tables.lookup("land_uses")), "land_use")
     ends = side_by_side("model_year", {BASE_YEAR: "start", HORIZON_YEAR: "end"}, "area_km2")
     change = F.col("end") - F.col("start")
     enough = F.col("n_runs") * AGREEMENT_PCT
@@ -92,8 +100,7 @@ def ensemble_land_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("mixed")
     )
     return (
-        areas.where(F.col("model_year").isin(BASE_YEAR, HORIZON_YEAR))
-        .groupBy("run_id", "land_use")
+        areas.groupBy("run_id", "land_use")
         .agg(*ends)
         .join(tables.read("scenario_runs"), "run_id")
         .dropna(subset=["study", "start", "end"])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from landledger.functions.numbers import fill_missing, total
 from landledger.operators.hierarchy import resolve_roots
-from landledger.operators.joins import join_summary, join_targets
+from landledger.operators.joins import broadcast_if_few, join_summary, join_targets
 from landledger.operators.ranking import pareto_front
 from landledger.plans.emission_totals import complete_net, sector_totals, yearly_net
 from landledger.plans.money import yearly_profit
@@ -54,10 +54,11 @@ def baseline_rows(runs: DataFrame, facts: DataFrame) -> DataFrame:
 def scenario_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per run: final net emission against its target, net-zero year, profit and water."""
     tables = Tables(spark, data_dir)
-    outcomes = final_outcomes(
-        tables.read("scenario_runs"), tables.read("ghg_cells"), tables.read("water_rows")
-    )
-    profit = yearly_profit(tables.read("money_cells"), tables.lookup("land_uses"))
+    inputs = map(tables.read, ("scenario_runs", "ghg_cells", "water_rows"))
+    outcomes = checkpoint(final_outcomes(*inputs).drop("notes"))
+    last_years = broadcast_if_few(outcomes.select("run_id", F.col("last_year").alias("model_year")))
+    final_cells = tables.read("money_cells").join(last_years, list(RUN_YEAR), "left_semi")
+    profit = yearly_profit(final_cells, tables.lookup("land_uses"))
     final_profit = profit.withColumnRenamed("model_year", "last_year")
     return outcomes.join(final_profit, ["run_id", "last_year"], "left").select(
         "run_id",

@@ -33,7 +33,7 @@ def of_first_files(
     cells: DataFrame, per: Sequence[str], file_order: Sequence[ColumnOrName]
 ) -> DataFrame:
     """The cells of the first file in ``file_order`` of each group, with that file's extent."""
-    file_columns = [name for name in (*RUN_YEAR, "written_at") if name in cells.columns]
+    file_columns = [name for name in cells.columns if name in (*per, *RUN_YEAR, "written_at")]
     files = first_per_group(extents(cells, *file_columns), per, file_order)
     return cells.join(broadcast_if_few(files.select("file_id", "n_rows", "n_cols")), "file_id")
 

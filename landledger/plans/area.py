@@ -41,6 +41,13 @@ def delivered_margins(cells: DataFrame) -> DataFrame:
     return matrix.margin(cells, AFTER).unionByName(opening)
 
 
+def start_and_end_margins(cells: DataFrame, end_year: int) -> DataFrame:
+    """Of those margins, the ones that describe the base year or one other. No more are sorted."""
+    first = matrix.of_first_files(cells, ["run_id", "base_name"], YEAR_ORDER).select(cells.columns)
+    closing = cells.where(F.col("model_year").isin(BASE_YEAR, end_year))
+    return matrix.margin(closing, AFTER).unionByName(matrix.margin(first, BEFORE))
+
+
 def newest_margin(cells: DataFrame, side: str) -> DataFrame:
     """From the feed: one margin of the newest export of each crosstab, per run and year."""
     return matrix.margin(cells, side, [*RUN_YEAR, "base_name"], newest_first())
