@@ -1,4 +1,4 @@
-"""Spark sessions, and the settings that the jobs count on."""
+"""Spark sessions, and the settings that suit the jobs. No query changes a session by itself."""
 
 from collections.abc import Mapping
 
@@ -12,6 +12,11 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Cell tables compress to about three bytes per row, so a few megabytes are worth a task.
     "spark.sql.files.openCostInBytes": "256k",
+    # Streams never evict state, so it belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 STARTUP_DEFAULTS = {
@@ -32,12 +37,12 @@ def get_session(
     """Start a session, or return the running one. The master is left to the caller."""
     options = {**STARTUP_DEFAULTS, **(settings or {})}
     spark = SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
-    apply_defaults(spark, RUNTIME_DEFAULTS)
+    tune(spark)
     return spark
 
 
-def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
-    """Apply the settings for which the owner of the session has not chosen a value."""
-    for key, value in defaults.items():
+def tune(spark: SparkSession) -> None:
+    """Apply those ``RUNTIME_DEFAULTS`` for which the owner of a session has not chosen a value."""
+    for key, value in RUNTIME_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -4,32 +4,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landledger.functions.numbers import total
+from landledger.operators.joins import join_summary
+from landledger.operators.repeats import drop_repeats
 from landledger.plans.emission_totals import is_stated_total
 from landledger.sources.tables import Tables
-from landledger.storage.scratch import new_folder
+from landledger.storage.keyed_table import KeyedTable
+from landledger.storage.scratch import checkpoint, new_folder
 from landledger.streaming.runner import CATCH_UP, Pace, maintain_table
 from landledger.vocabulary import MILLION, RUN_YEAR
 
 
-def running_nets(ghg_cells: DataFrame) -> DataFrame:
-    """``net_mt``, ``n_files`` and ``updated_at`` per run and year, for a stream of cells.
+def merge_totals(arrived: DataFrame, stored: KeyedTable) -> DataFrame:
+    """Add stated totals to a table of them, and return all totals of the years that they touch.
 
-    Streams cannot count distinct values, and a set of file ids would grow with the tiles of a run.
-    So each stated total also yields an entry without a cell, which stands for its file, and the
-    deduplication that removes repeated cells leaves exactly one such entry per file.
+    Copies are merged by the task that reads them, before any shuffle. Merging the same totals
+    again changes nothing, so a batch can be replayed.
     """
-    entries = F.array(F.struct("row_no", "col_no"), F.lit(None))
-    is_file = F.col("cell").isNull()
-    return (
-        ghg_cells.where(is_stated_total())
-        .select("file_id", F.explode(entries).alias("cell"), *RUN_YEAR, "written_at", "tonnes")
-        .dropDuplicates(["file_id", "cell"])
-        .groupBy(*RUN_YEAR)
-        .agg(
-            (total(F.when(~is_file, F.col("tonnes"))) / MILLION).alias("net_mt"),
-            F.count_if(is_file).alias("n_files"),
-            F.max("written_at").alias("updated_at"),
-        )
+    totals = drop_repeats(arrived, *RUN_YEAR, "written_at", "tonnes")
+    if stored.exists():
+        years = totals.select(*RUN_YEAR).distinct()
+        earlier = join_summary(stored.read(), years, RUN_YEAR, "left_semi")
+        totals = totals.unionByName(earlier).distinct()
+    totals = checkpoint(totals)
+    stored.replace(totals)
+    return totals
+
+
+def nets(totals: DataFrame) -> DataFrame:
+    """``net_mt``, ``n_files`` and ``updated_at`` per run and year, from totals without repeats."""
+    return totals.groupBy(*RUN_YEAR).agg(
+        (total("tonnes") / MILLION).alias("net_mt"),
+        F.count_distinct("file_id").alias("n_files"),
+        F.max("written_at").alias("updated_at"),
     )
 
 
@@ -37,5 +43,11 @@ def stream_ghg_net(
     spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep a table of net emissions per run and year. A repeated cell counts once, however late."""
+    output = output or new_folder(spark, "nets")
+
+    def changed_nets(batch: DataFrame, _: KeyedTable) -> DataFrame:
+        stored = KeyedTable(batch.sparkSession, f"{output}/totals", RUN_YEAR)
+        return nets(merge_totals(batch, stored))
+
     cells = Tables(spark, data_dir).stream("ghg_cells", pace.files_per_batch)
-    return maintain_table(running_nets(cells), RUN_YEAR, output or new_folder(spark, "nets"), pace)
+    return maintain_table(cells.where(is_stated_total()), RUN_YEAR, output, pace, changed_nets)

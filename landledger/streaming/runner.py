@@ -7,19 +7,11 @@ never evicted, so it is kept to a few numbers per key, on disk.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from landledger.session import apply_defaults
 from landledger.storage.keyed_table import KeyedTable
 
-STREAM_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -36,9 +28,8 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def run(spark: SparkSession, writer: DataStreamWriter, output: str, pace: Pace) -> None:
+def run(writer: DataStreamWriter, output: str, pace: Pace) -> None:
     """Run a stream from the progress saved in ``output/progress``."""
-    apply_defaults(spark, STREAM_DEFAULTS)
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger).start()
     try:
@@ -72,7 +63,7 @@ def maintain_table(
             rows = merge(batch, table) if merge else batch
             table.replace(rows, deleted=deleted, batch_id=batch_id)
 
-    run(spark, updates.writeStream.outputMode("update").foreachBatch(apply), output, pace)
+    run(updates.writeStream.outputMode("update").foreachBatch(apply), output, pace)
     table = KeyedTable(spark, f"{output}/table", keys)
     if not table.exists():
         apply(spark.createDataFrame([], updates.schema), batch_id=-1)

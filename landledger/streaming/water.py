@@ -31,7 +31,7 @@ def stream_file_ingest(
 
     table = f"{output}/table"
     writer = rows.writeStream.format("parquet").partitionBy("outcome").option("path", table)
-    run(spark, writer, output, pace)
+    run(writer, output, pace)
     stored = spark.read.schema(rows.schema).parquet(table)
     return stored.where(F.col("outcome") == "loaded").drop("outcome", *FILE_DETAILS)
 
