@@ -7,7 +7,8 @@ list, and an empty export is exactly what the quarantine has to report, so tasks
 
 import sys
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
+from math import ceil
 
 import pyarrow as pa
 from pyarrow import fs
@@ -24,48 +25,56 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ENTRY_SCHEMA = "path string, is_folder boolean, size_bytes bigint, modified_us bigint"
 
-# Folders are dealt out anew at the levels of root, run, year and tile; below, a task recurses.
-SPREAD_LEVELS = 4
+FOLDERS_PER_TASK = 1000
+BYTES_PER_TASK = 64 * 1024 * 1024
 TEXT_BATCH_BYTES = 32 * 1024 * 1024
 
+# Opening a file takes about as long as reading this much of one.
+OPEN_COST_BYTES = 16 * 1024
+
 
 def list_files(root: Location) -> DataFrame:
     """Every file below a folder: ``path`` relative to it, ``size_bytes`` and ``written_at``.
 
-    The listing is taken once, so all steps of a job agree on it even while files keep arriving.
+    The folders of each level are dealt out anew, so no task has to walk a whole subtree. The
+    listing is taken once, so all steps of a job agree on it even while files keep arriving.
     """
     if not root.exists():
         raise FileNotFoundError(root.path)
-    uri = root.arrow_uri()
-    tasks = root.spark.sparkContext.defaultParallelism
-    entries = root.spark.sql("SELECT '' path, true is_folder, 0L size_bytes, 0L modified_us")
-    for level in range(1, SPREAD_LEVELS + 1):
-        open_folders = partial(_open_folders, uri, level == SPREAD_LEVELS)
-        entries = entries.mapInArrow(open_folders, ENTRY_SCHEMA).repartition(tasks, "path")
-    written_at = F.timestamp_micros("modified_us").alias("written_at")
-    return checkpoint(entries.where(~F.col("is_folder")).select("path", "size_bytes", written_at))
+    open_folders = partial(_open_folders, root.arrow_uri())
+    folders = root.spark.sql("SELECT '' path, true is_folder, 0L size_bytes, 0L modified_us")
+    levels = []
+    while n_folders := folders.count():
+        dealt = _deal_out(folders, n_folders / FOLDERS_PER_TASK, "path")
+        levels.append(checkpoint(dealt.mapInArrow(open_folders, ENTRY_SCHEMA)))
+        folders = levels[-1].where("is_folder")
+    files = reduce(DataFrame.union, levels).where(~F.col("is_folder"))
+    return files.select("path", "size_bytes", F.timestamp_micros("modified_us").alias("written_at"))
 
 
 def with_text(files: DataFrame, root: Location, path: Column) -> DataFrame:
-    """Add ``file_text``, read from ``path`` below the root.
+    """Add ``file_text``, read from ``path`` below the root, in tasks sized by ``size_bytes``.
 
     It is null where the path is null, and for a file that is gone or not UTF-8. Any other failure
     to read fails the task, so that Spark tries again.
     """
+    work = files.agg(F.sum(F.col("size_bytes") + OPEN_COST_BYTES)).first()[0] or 0
+    dealt = _deal_out(files.withColumn("_path", path), work / BYTES_PER_TASK, "_path")
     schema = StructType([*files.schema, StructField("file_text", StringType())])
-    return files.withColumn("_path", path).mapInArrow(partial(_read, root.arrow_uri()), schema)
+    return dealt.mapInArrow(partial(_read, root.arrow_uri()), schema)
+
+
+def _deal_out(rows: DataFrame, n_tasks: float, key: str) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(ceil(n_tasks), cores), key)
 
 
-def _open_folders(
-    uri: str, recursive: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _open_folders(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, root = fs.FileSystem.from_uri(uri)
     prefix = f"{root.rstrip('/')}/"
     for batch in batches:
-        is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
-        yield batch.filter(~is_folder)
-        for folder in batch["path"].filter(is_folder).to_pylist():
-            found = file_system.get_file_info(fs.FileSelector(prefix + folder, recursive=recursive))
+        for folder in batch["path"].to_pylist():
+            found = file_system.get_file_info(fs.FileSelector(prefix + folder))
             columns = [
                 [entry.path[len(prefix) :] for entry in found],
                 [entry.type == fs.FileType.Directory for entry in found],

@@ -16,6 +16,8 @@ from landledger.sources.run_files import RunFiles
 from landledger.storage.scratch import checkpoint
 from landledger.vocabulary import MONEY_KINDS, RUN_YEAR
 
+CROSSTAB_FAMILIES = ("lumap", "lmmap", "transition")
+
 
 def quantity_rows(checked: DataFrame) -> DataFrame:
     """Each commodity with its production in the base year and in the file's year."""
@@ -56,9 +58,7 @@ def scan_yearly_csv(spark: SparkSession, data_dir: str, output: str | None = Non
 
     Broken files are quarantined in ``output``.
     """
-    # These files are a small part of all text, so keeping them beats scanning three times.
-    checked = checkpoint(_checked(spark, data_dir, ["quantity", "switches"]))
-    quarantine(broken(checked), output)
+    checked = _read_once(spark, data_dir, ["quantity", "switches"], output)
 
     def shaped(lines: DataFrame, label: str, before: str, after: str) -> DataFrame:
         names = {label: "label", before: "value_before", after: "value_after"}
@@ -75,10 +75,8 @@ def scan_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -
 
     Broken files are quarantined in ``output``.
     """
-    families = ["lumap", "lmmap", "transition"]
-    checked = _checked(spark, data_dir, families)
-    quarantine(broken(checked), output)
-    return crosstab_cells(checked, *families).select(
+    checked = _read_once(spark, data_dir, CROSSTAB_FAMILIES, output)
+    return crosstab_cells(checked, *CROSSTAB_FAMILIES).select(
         "file_id",
         "row_no",
         "col_no",
@@ -98,15 +96,19 @@ def scan_multiheader(spark: SparkSession, data_dir: str, output: str | None = No
     """
     families = [*MONEY_KINDS, "ghg"]
     headers = ["header_1", "header_2", "header_3"]
-    checked = _checked(spark, data_dir, families)
-    quarantine(broken(checked), output)
+    checked = _read_once(spark, data_dir, families, output)
     return matrix_cells(sound(checked, *families), headers, "cell_value").select(
         "file_id", "row_no", "col_no", *RUN_YEAR, "family", "row_label", *headers, "cell_value"
     )
 
 
-def _checked(spark: SparkSession, data_dir: str, families: Iterable[str]) -> DataFrame:
-    return check_files(RunFiles.open(spark, data_dir).read(families))
+def _read_once(
+    spark: SparkSession, data_dir: str, families: Iterable[str], output: str | None
+) -> DataFrame:
+    """Read and check the files of some families, keep them, and quarantine the broken ones."""
+    checked = checkpoint(check_files(RunFiles.open(spark, data_dir).read(families)))
+    quarantine(broken(checked), output)
+    return checked
 
 
 def _with_numbers(lines: DataFrame, *columns: str) -> DataFrame:
