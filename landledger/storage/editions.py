@@ -9,7 +9,7 @@ attempt writes a folder of its own, and a small record written last makes it the
     root/_published/000002.json
 
 Readers see only the edition with the highest record. Earlier folders are left alone, so that a
-reader who is still using one can finish.
+reader who is still using one can finish. Earlier records may be expired, the oldest first.
 """
 
 import json
@@ -50,7 +50,7 @@ class Editions:
         self._records = Location(spark, self.root) / "_published"
 
     def current(self) -> Edition | None:
-        number = self._records.count("*.json")
+        number = self._highest_number()
         if number == 0:
             return None
         return Edition(self.root, number, **json.loads(self._record(number).read_text()))
@@ -64,12 +64,22 @@ class Editions:
     @contextmanager
     def publishing(self, **notes: Any) -> Iterator[Edition]:
         """Hand out the next edition, and publish it if the block ends without an error."""
-        number = self._records.count("*.json") + 1
+        number = self._highest_number() + 1
         edition = Edition(self.root, number, f"{number:06d}-{uuid4().hex[:8]}", notes)
         yield edition
         self._record(number).create_text(json.dumps({"name": edition.name, "notes": edition.notes}))
         log.info("Published %s", edition.folder)
 
+    def _highest_number(self) -> int:
+        """Names sort like their numbers as long as these have equally many digits."""
+        digits, pattern = "0", "*.json"
+        while name := self._records.last_name(pattern):
+            digits = name.removesuffix(".json")
+            if digits.strip("9"):
+                break
+            pattern = "?" * (len(digits) + 1) + "*.json"
+        return int(digits)
+
     def _record(self, number: int) -> Location:
         return self._records / f"{number:06d}.json"
 

@@ -47,6 +47,10 @@ class KeyedTable:
         """The folders that the table now consists of. Its other editions are obsolete."""
         return [self._path(layer) for layer in self.note("layers") or ()]
 
+    def loads_pattern(self) -> str:
+        """A glob pattern for the folders of all loads, present and future, as they were given."""
+        return self._path("*/load")
+
     def read(self) -> DataFrame:
         """The rows as they are now. Later loads do not change the returned frame."""
         notes = self._editions.require_current().notes

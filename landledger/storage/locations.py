@@ -30,10 +30,10 @@ class Location:
         """The size of a file, or of everything below a folder."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
-    def count(self, pattern: str) -> int:
-        """How many entries of this folder match a glob pattern."""
+    def last_name(self, pattern: str) -> str | None:
+        """The name that sorts last among the entries of this folder that match a glob pattern."""
         matches = self._file_system.globStatus((self / pattern)._hadoop_path)
-        return 0 if matches is None else len(matches)
+        return matches[-1].getPath().getName() if matches else None
 
     def read_text(self) -> str:
         stream = self._file_system.open(self._hadoop_path)

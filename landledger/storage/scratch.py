@@ -1,6 +1,8 @@
 """Intermediate data, kept in the shared folder that the cluster names in spark.checkpoint.dir."""
 
 import atexit
+import logging
+import re
 import shutil
 import tempfile
 from collections.abc import Iterator
@@ -12,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from landledger.storage.locations import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+TEMPORARY_PREFIX = "landledger-temporary-"
+
+log = logging.getLogger(__name__)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -19,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = _temporary_folder()
     if context.getCheckpointDir() is None:
@@ -28,8 +33,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
+    """A path in the shared folder that nothing has used yet. Warns if that folder will not last."""
+    folder = f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
+    if f"/{TEMPORARY_PREFIX}" in folder:
+        message = "%s is deleted when this program ends; name an output or set %s to keep it"
+        log.warning(message, folder, CHECKPOINT_SETTING)
+    return folder
 
 
 @contextmanager
@@ -53,6 +62,6 @@ def store(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 
 def _temporary_folder() -> str:
-    folder = tempfile.mkdtemp(prefix="landledger-")
+    folder = tempfile.mkdtemp(prefix=TEMPORARY_PREFIX)
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
     return folder

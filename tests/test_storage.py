@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from landledger.sources import tables
+from landledger.storage import scratch
 from landledger.storage.editions import Editions, publish_table, read_published
 from landledger.storage.keyed_table import KeyedTable
 from landledger.storage.locations import Location
@@ -118,3 +119,27 @@ def test_only_a_small_lookup_is_marked_for_broadcast(
     monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", limit)
     tables.Tables(spark, sample_dir).lookup("land_uses").explain(extended=True)
     assert ("strategy=broadcast" in capsys.readouterr().out) == hinted
+
+
+def test_a_table_stays_current_and_writable_without_its_oldest_records(spark, tmp_path):
+    editions = Editions(spark, str(tmp_path))
+
+    def publish():
+        with editions.publishing() as edition:
+            return edition.number
+
+    assert [publish() for _ in range(3)] == [1, 2, 3]
+    (tmp_path / "_published/000001.json").unlink()
+    assert (editions.current().number, publish()) == (3, 4)
+
+    (tmp_path / "_published/999999.json").write_text('{"name": "old", "notes": {}}')
+    assert [publish(), publish(), editions.current().number] == [1_000_000, 1_000_001, 1_000_001]
+
+
+def test_an_output_that_will_not_outlast_the_program_is_announced(spark, caplog):
+    new_folder(spark, "reports")
+    assert not caplog.messages
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set(scratch.CHECKPOINT_SETTING, scratch._temporary_folder())
+    assert f"{new_folder(session, 'reports')} is deleted when" in caplog.text
