@@ -4,14 +4,14 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from landledger.jobs.embed import embed
+from landledger.jobs.feeds import load_feed_tables
 from landledger.jobs.incremental import merge_quantity_exports, refresh_net_emissions
 from landledger.jobs.reports import build_all
-from landledger.jobs.run_sites import publish_run_sites
+from landledger.jobs.run_sites import current_site, publish_run_sites
 from landledger.queries import QUERIES
 from landledger.session import get_session
 from landledger.sources.run_files import RunFiles
@@ -55,9 +55,14 @@ def _embed(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _sites(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Make a site for every run of a finished build."""
-    templates = {word: Path(file).read_text(encoding="utf-8") for word, file in options.template}
-    return publish_run_sites(spark, options.input, templates, options.output)
+    """Build the reports of every run, and publish a site for each."""
+    arguments = options.input, options.output, options.templates, options.base_year
+    return publish_run_sites(spark, *arguments)
+
+
+def _feeds(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Load the files of runs into feed tables, on which the other queries can run."""
+    return load_feed_tables(spark, options.input, options.output)
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -88,8 +93,11 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None
 
 
 def _current(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Print the folder that holds the current edition of an output."""
-    print(Editions(spark, options.output).require_current().folder)
+    """Print the folder that holds the current edition of an output, or a run's current site."""
+    if options.run_id is None:
+        print(Editions(spark, options.output).require_current().folder)
+    else:
+        print(current_site(spark, options.output, options.run_id))
 
 
 def _takes(query: str, parameter: str) -> bool:
@@ -125,9 +133,10 @@ def _parser() -> argparse.ArgumentParser:
     command(_embed, "input", "output").add_argument(
         "--page", nargs=2, action="append", metavar=("PATH_PATTERN", "KEYWORD")
     )
-    command(_sites, "input", "output").add_argument(
-        "--template", nargs=2, action="append", metavar=("KEYWORD", "FILE"), required=True
-    )
+    sites = command(_sites, "input", "output")
+    sites.add_argument("--templates", help="a blank site, if the input has no page_templates table")
+    sites.add_argument("--base-year", type=int, default=BASE_YEAR)
+    command(_feeds, "input", "output")
     command(_refresh, "input", "output")
     command(_merge, "input", "output")
 
@@ -140,5 +149,5 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="where the query keeps its tables, files or model")
     query.add_argument("--save", help="write the result to this new Parquet folder")
 
-    command(_current, "output")
+    command(_current, "output").add_argument("--run-id", type=int, help="find this run's site")
     return parser

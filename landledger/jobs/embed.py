@@ -19,7 +19,7 @@ from landledger.storage.scratch import checkpoint, new_folder, store
 SECTION = ["site_id", "page_keyword"]
 
 DATA_DIV_START = f'<div id="{DATA_DIV_ID}" style="display: none;">'
-BLOCK = f'<pre id="%s_csv" {FILE_ATTRIBUTE}="%d">%s%s</pre>'
+BLOCK = f'<pre id="%s" {FILE_ATTRIBUTE}="%d">%s%s</pre>'
 
 # A null character, or an empty, "." or ".." segment, which could lead out of the site's folder.
 UNSAFE_PATH = r"\x00|(\A|/)\.{0,2}(/|\z)"
@@ -31,48 +31,72 @@ def pages(site_files: DataFrame) -> DataFrame:
     return site_files.dropna(subset="page_keyword").withColumnRenamed("file_id", "page_id")
 
 
-def route(site_files: DataFrame) -> DataFrame:
+def data_files(site_files: DataFrame) -> DataFrame:
+    """The files that have no keyword."""
+    return site_files.where(F.isnull("page_keyword")).drop("page_keyword")
+
+
+def route(files: DataFrame, to_pages: DataFrame) -> DataFrame:
     """Each data file once for every ``page_keyword`` of its site that occurs in its name.
 
     Files are matched with the site's few distinct keywords, not with its pages, of which there may
     be many. Names that contain ``html`` are tables that a page links to, and are left out.
     """
     name = paths.file_name("file_path")
-    data_files = site_files.where(F.col("page_keyword").isNull() & ~name.contains("html"))
-    keywords = pages(site_files).select(*SECTION).distinct()
-    candidates = data_files.drop("page_keyword").join(keywords, "site_id")
+    keywords = to_pages.select(*SECTION).distinct()
+    candidates = files.where(~name.contains("html")).join(keywords, "site_id")
     return candidates.where(name.contains(F.col("page_keyword")))
 
 
-def embed(site_files: DataFrame, output: str) -> DataFrame:
-    """Publish the pages with their data embedded, and return the blocks as read from those pages.
-
-    The edition holds the pages under ``sites/site_id=<id>/``, and the table ``skipped_pages`` for
-    those without text or without a content div.
-    """
-    spark = site_files.sparkSession
+def cut_pages(files: DataFrame) -> DataFrame:
+    """Add the ``head`` and ``tail`` between which data goes, or the ``reason`` for having none."""
     reason = F.when(F.isnull("file_text"), "no_text").when(F.isnull("cut.head"), "no_content_div")
-    halves = checkpoint(
-        pages(site_files)
-        .withColumn("cut", page_halves("file_text"))
-        .select("page_id", *SECTION, "file_path", "cut.*", reason.alias("reason"))
-    )
-    skipped = halves.dropna(subset="reason").drop("head", "tail")
-    usable = halves.where(F.isnull("reason")).withColumn("path", _page_path())
+    cut = files.withColumn("cut", page_halves("file_text"))
+    return cut.select(*files.columns, "cut.*", reason.alias("reason"))
+
 
+def page_fragments(cut: DataFrame, files: DataFrame) -> DataFrame:
+    """The fragments of cut pages, each at its ``path``, with their site's data files embedded."""
     frames = fragments(
-        usable,
+        cut,
         fragment(F.concat("head", F.lit(DATA_DIV_START)), 0, 0),
         fragment(F.concat(F.lit("</div>"), "tail"), 2, 0),
     )
-    routed = route(site_files).join(usable.select(*SECTION, "path"), SECTION)
-    blocks = fragments(routed, fragment(_block(), 1, F.col("file_id")))
+    routed = route(files, cut).join(cut.select(*SECTION, "path"), SECTION)
+    return frames.union(fragments(routed, fragment(_block(), 1, F.col("file_id"))))
+
 
+def block_id(file_name: Column) -> Column:
+    """The id of the element in which a page finds the text of a data file."""
+    return F.concat(F.substring_index(file_name, ".", 1), F.lit("_csv"))
+
+
+def embed(site_files: DataFrame, output: str) -> DataFrame:
+    """Publish the pages with their data embedded, and return the blocks as read from those pages.
+
+    The edition holds the pages under ``sites/site_id=<id>/``. The table ``skipped_pages`` lists
+    those without text or without a content div, and ``renamed_pages`` those that could not keep
+    their path, with the reason and the path that they got.
+    """
+    spark = site_files.sparkSession
+    taken = F.row_number().over(Window.partitionBy("site_id", "file_path").orderBy("page_id")) > 1
+    halves = checkpoint(cut_pages(pages(site_files)).drop("file_text"))
+    usable = (
+        halves.where(F.isnull("reason"))
+        .withColumn("reason", F.coalesce(_path_fault(), F.when(taken, "path_taken")))
+        .withColumn("path", _site_path(_page_path()))
+    )
+    listed = ["page_id", *SECTION, "file_path", "reason"]
+    skipped = halves.dropna(subset="reason").select(listed)
+    renamed = usable.dropna(subset="reason").select(*listed, "path")
+
+    pieces = page_fragments(usable, data_files(site_files))
     with Editions(spark, output).publishing() as edition:
         sites = Location(spark, edition.folder) / "sites"
         steps = {
-            "pages": partial(write_files, frames.union(blocks), sites.path),
+            "pages": partial(write_files, pieces, sites.path),
             "skipped": partial(store, skipped, f"{edition.folder}/skipped_pages"),
+            "renamed": partial(store, renamed, f"{edition.folder}/renamed_pages"),
         }
         run_together(spark, steps)
     return read_blocks(usable, sites)
@@ -91,7 +115,7 @@ def route_by_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
     site_files = open_sites(spark, data_dir)
     joined_paths = F.array_join(F.sort_array(F.collect_list("file_path")), "|")
     sections = (
-        route(site_files)
+        route(data_files(site_files), pages(site_files))
         .groupBy(*SECTION)
         .agg(F.count("*").alias("n_files"), joined_paths.alias("data_paths"))
     )
@@ -102,18 +126,24 @@ def route_by_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _page_path() -> Column:
-    """A page keeps its path, unless that is unsafe, too long for a file system or already taken."""
+def _path_fault() -> Column:
+    """Why no file can be written at ``file_path``, or null."""
     path = F.col("file_path")
     too_long = F.exists(F.split(path, "/"), lambda name: F.octet_length(name) > MAX_NAME_BYTES)
-    taken = F.row_number().over(Window.partitionBy("site_id", path).orderBy("page_id")) > 1
+    return F.when(path.rlike(UNSAFE_PATH), "unsafe_path").when(too_long, "name_too_long")
+
+
+def _page_path() -> Column:
     by_id = F.format_string("renamed_pages/%d.html", "page_id")
-    within_site = F.when(path.rlike(UNSAFE_PATH) | too_long | taken, by_id).otherwise(path)
+    return F.when(F.isnull("reason"), F.col("file_path")).otherwise(by_id)
+
+
+def _site_path(within_site: Column) -> Column:
     return F.format_string("site_id=%d/%s", "site_id", within_site)
 
 
 def _block() -> Column:
-    stem = F.substring_index(paths.file_name("file_path"), ".", 1)
+    element_id = escape(block_id(paths.file_name("file_path")))
     # Browsers swallow a line break that directly follows the opening tag.
     guard = F.when(F.col("file_text").startswith("\n"), "<!---->").otherwise("")
-    return F.format_string(BLOCK, escape(stem), "file_id", guard, escape("file_text"))
+    return F.format_string(BLOCK, element_id, "file_id", guard, escape("file_text"))

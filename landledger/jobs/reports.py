@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from landledger.jobs.concurrency import run_together
 from landledger.jobs.subjects import SUBJECTS
 from landledger.jobs.subjects.base import Frames, Subject
-from landledger.sinks.run_reports import rename_reports
+from landledger.sinks.run_reports import check_file_names, rename_reports
 from landledger.sinks.text_files import write_files
 from landledger.sources.catalog import catalog
 from landledger.sources.csv_files import broken, check_files
@@ -58,6 +58,7 @@ def build_all(
     A build counts as finished once its manifest is published. Until then, starting it again keeps
     the parts that are done, provided that it is given the same files, lookups and options.
     """
+    check_file_names(file_names or {})
     spark = files.listing.sparkSession
     finished = Editions(spark, f"{output}/manifest").current()
     options = {"base_year": base_year, "file_names": dict(file_names or {})}
@@ -110,7 +111,9 @@ def publish_subject(subject: Subject, checked: DataFrame, output: str, **notes:
     spark = checked.sparkSession
     checked = checked.where(F.col("family").isin(*subject.families))
     with Editions(spark, output).publishing(**notes) as edition:
-        facts = run_together(spark, _writes(subject.facts(checked), f"{edition.folder}/facts"))
+        fact_folder = f"{edition.folder}/facts"
+        facts = run_together(spark, _writes(subject.facts(checked), fact_folder))
+        facts |= run_together(spark, _writes(subject.derived_facts(facts), fact_folder))
         results = store(subject.results(facts), f"{edition.folder}/results")
 
         rejects = {"broken_files": broken(checked), **subject.rejects(checked, facts)}

@@ -1,39 +1,168 @@
-"""A site for every run: the reports of a finished build, embedded in page templates."""
+"""From the raw files of runs to a complete site for each, with its reports in its pages.
 
-from collections.abc import Mapping
-from functools import reduce
+The output folder holds::
+
+    build/                             the reports and facts, see :mod:`landledger.jobs.reports`
+    sites/<edition>/run_id=<id>/       pages, static files, and the 32 reports in ``data/``
+    sites/<edition>/skipped_pages/     the templates that could take no data, and why
+    latest/run_id=<id>.html            a page that forwards to the run's current site
+
+A site is never changed. Publishing again makes a new one, and only then repoints the run's page in
+``latest``, so that address always leads to a complete site.
+"""
+
+import re
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landledger.functions import paths
-from landledger.functions.labels import recode
-from landledger.jobs.embed import embed
-from landledger.jobs.reports import subject_folders
-from landledger.sinks.run_reports import read_reports
-from landledger.storage.scratch import checkpoint
+from landledger.jobs.embed import block_id, cut_pages, page_fragments
+from landledger.jobs.reports import build_all, subject_folders
+from landledger.sinks.pages import read_blocks
+from landledger.sinks.run_reports import SITE_FILE_NAMES, read_reports, report_path, report_values
+from landledger.sinks.text_files import fragment, fragments, write_files
+from landledger.sources.run_files import RunFiles
+from landledger.sources.sites import open_templates
+from landledger.sources.standard_lookups import load_lookups
+from landledger.sources.tables import Tables
+from landledger.storage.editions import Edition, Editions
+from landledger.storage.locations import Location
+from landledger.storage.scratch import checkpoint, new_folder, store
+from landledger.vocabulary import BASE_YEAR
+
+REPORT_FOLDER = "data/"
+START_PAGE = "index.html"
+FORWARDING_PAGE = '<meta http-equiv="refresh" content="0; url=../sites/%s/run_id=%d/%s">\n'
+FORWARDED_SITE = re.compile(r"url=\.\./(sites/[^/]+/run_id=[^/]+)")
+
+# The blank site is copied for every run, so it has to be small enough to broadcast.
+MAX_TEMPLATE_FILES = 10_000
+MAX_TEMPLATE_BYTES = 64 * 1024 * 1024
 
 
 def publish_run_sites(
-    spark: SparkSession, build_output: str, templates: Mapping[str, str], output: str
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    templates: str | None = None,
+    base_year: int = BASE_YEAR,
+) -> DataFrame:
+    """Build every run's reports and publish its site; list the reports and the pages showing them.
+
+    ``data_dir`` holds either the ``run_files`` table or one folder tree per run. ``templates`` is
+    a blank site, or a data folder with the ``page_templates`` table, by default ``data_dir``.
+    """
+    output = output or new_folder(spark, "run-sites")
+    blank_site = open_templates(spark, templates or data_dir)
+    files = RunFiles.open(spark, data_dir)
+    lookups = load_lookups(Tables(spark, data_dir))
+    build_all(files, lookups, f"{output}/build", base_year, SITE_FILE_NAMES)
+    reports = read_reports(spark, *subject_folders(spark, f"{output}/build", "reports"))
+    return publish_sites(files.listing, reports, blank_site, output)
+
+
+def publish_sites(
+    runs: DataFrame, reports: DataFrame, templates: DataFrame, output: str
 ) -> DataFrame:
-    """Publish ``pages/<keyword>.html`` for each run and keyword that it has reports for.
+    """Publish a site for each ``run_id`` of ``runs``, and return what was read back from them.
 
-    ``templates`` gives the HTML for each keyword. Returns the embedded blocks; a site has the id of
-    its run.
+    A page that cannot take data is listed in ``skipped_pages`` and copied like a static file, so
+    that links to it still work. A template without text is left out.
     """
-    folders = subject_folders(spark, build_output, "reports")
-    reports = reduce(DataFrame.union, [read_reports(spark, folder) for folder in folders])
+    spark = runs.sparkSession
+    runs = checkpoint(runs.select("run_id").distinct())
+    templates = checkpoint(cut_pages(templates.withColumnRenamed("template_id", "page_id")))
+    is_page = F.isnotnull("page_keyword")
+    takes_data = is_page & F.isnull("reason")
+
+    copies = _for_every_run(templates, runs)
     data_files = checkpoint(reports).select(
-        F.col("run_id").alias("site_id"), paths.file_name("path").alias("file_path"), "file_text"
+        "run_id",
+        F.col("run_id").alias("site_id"),
+        F.xxhash64("path").alias("file_id"),
+        F.concat(F.lit(REPORT_FOLDER), paths.file_name("path")).alias("file_path"),
+        "file_text",
+    )
+    whole_file = [report_path(F.col("file_path")).alias("path"), "file_text"]
+    unchanged = copies.where(~takes_data).select(whole_file).union(data_files.select(whole_file))
+    pieces = fragments(unchanged, fragment(F.col("file_text"), 0))
+    pieces = pieces.union(page_fragments(copies.where(takes_data), data_files))
+    skipped = templates.where(is_page & ~takes_data).select(
+        F.col("page_id").alias("template_id"), "page_keyword", "file_path", "reason"
+    )
+
+    with Editions(spark, f"{output}/sites").publishing() as edition:
+        write_files(pieces, edition.folder)
+        store(skipped, f"{edition.folder}/skipped_pages")
+    _forward_to(edition, runs, templates, f"{output}/latest")
+    return _read_back(copies.where(takes_data), edition.folder)
+
+
+def current_site(spark: SparkSession, output: str, run_id: int) -> str:
+    """The folder that a run's fixed address leads to."""
+    address = Location(spark, output) / f"latest/run_id={run_id}.html"
+    if not address.exists():
+        raise FileNotFoundError(f"No site of run {run_id} has been published in {output}")
+    return (Location(spark, output) / FORWARDED_SITE.search(address.read_text())[1]).path
+
+
+def _for_every_run(templates: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each template once per run, with its ``site_id`` and its ``path`` in the edition."""
+    size = F.sum(F.coalesce(F.octet_length("file_text"), F.lit(0)))
+    reserved = F.col("file_path").isin([REPORT_FOLDER + name for name in SITE_FILE_NAMES.values()])
+    templates = templates.where(~reserved)
+    n_files, n_paths, n_bytes = templates.agg(
+        F.count("*"), F.count_distinct("file_path"), size
+    ).first()
+    if n_files > MAX_TEMPLATE_FILES or (n_bytes or 0) > MAX_TEMPLATE_BYTES:
+        raise ValueError(f"{n_files} files of {n_bytes} bytes are too much to copy into every site")
+    if n_paths < n_files:
+        raise ValueError("Every template needs a path of its own")
+    page_ids = F.lit([row.page_id for row in templates.select("page_id").collect()])
+    return (
+        runs.withColumn("page_id", F.explode(page_ids.cast("array<long>")))
+        .join(F.broadcast(templates), "page_id")
+        .withColumns({"site_id": F.col("run_id"), "path": report_path(F.col("file_path"))})
+    )
+
+
+def _forward_to(edition: Edition, runs: DataFrame, templates: DataFrame, folder: str) -> None:
+    """Point the fixed address of each run at the start page of its site in an edition."""
+    path = F.col("file_path")
+    pages = templates.where(path.endswith(".html") & F.isnotnull("file_text"))
+    start = pages.agg(F.min_by(path, F.struct(path != START_PAGE, path))).first()[0] or ""
+    text = F.format_string(FORWARDING_PAGE, F.lit(edition.name), "run_id", F.lit(quote(start)))
+    addresses = runs.withColumn("path", F.format_string("run_id=%d.html", "run_id"))
+    write_files(fragments(addresses, fragment(text, 0)), folder, f"{edition.folder}/addresses")
+
+
+def _read_back(pages: DataFrame, folder: str) -> DataFrame:
+    """The values in each stored report, and the stored pages that embed exactly its text."""
+    spark = pages.sparkSession
+    name = paths.file_name("path")
+    in_data = F.col("path") == report_path(F.concat(F.lit(REPORT_FOLDER), name))
+    is_report = in_data & name.isin(*SITE_FILE_NAMES.values())
+    reports = read_reports(spark, folder, where=is_report).select(
+        "run_id",
+        name.alias("report_file"),
+        block_id(name).alias("block_id"),
+        F.sha2("file_text", 256).alias("digest"),
+        F.explode(report_values(name, F.col("file_text"))).alias("value"),
+    )
+    block = ["run_id", "block_id", "digest"]
+    page_ids = F.sort_array(F.collect_set("page_id")).cast("array<string>")
+    embedded = (
+        read_blocks(pages, Location(spark, folder))
+        .withColumns({"run_id": F.col("site_id"), "digest": F.sha2("block_text", 256)})
+        .groupBy(block)
+        .agg(F.array_join(page_ids, "|").alias("page_ids"))
     )
-    keyword = F.col("page_keyword")
-    pages = (
-        data_files.withColumn("page_keyword", F.explode(F.lit(list(templates))))
-        .where(F.col("file_path").contains(keyword))
-        .select("site_id", keyword, F.format_string("pages/%s.html", keyword).alias("file_path"))
-        .distinct()
-        .withColumn("file_text", recode(keyword, templates))
+    return (
+        reports.groupBy(*block, "report_file")
+        .agg(F.count("*").alias("n_values"), F.sum(F.abs("value")).alias("abs_sum"))
+        .join(embedded, block, "left")
+        .select("run_id", "report_file", "n_values", "abs_sum", "page_ids")
+        .fillna("", "page_ids")
     )
-    site_files = pages.unionByName(data_files, allowMissingColumns=True)
-    return embed(site_files.withColumn("file_id", F.xxhash64("site_id", "file_path")), output)

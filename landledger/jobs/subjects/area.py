@@ -30,11 +30,14 @@ class Area(Subject):
             "area_management": management.management_fact(scans.switch_rows(files), self.base_year),
         }
 
+    def derived_facts(self, facts: Frames) -> Frames:
+        return {"area_stated": self._stated_areas(facts["area_margins"])}
+
     def results(self, facts: Frames) -> DataFrame:
         columns = ["run_id", "report", "model_year", "member", "area_km2"]
         lines = facts["area_management"].withColumnRenamed("land_use", "managed_land_use")
         managed = breakdown(lines, RUN_YEAR, ["management", "managed_land_use"], "area_km2")
-        stated = self._stated_areas(facts).select(*columns)
+        stated = facts["area_stated"].select(*columns)
         return stated.unionByName(managed.withColumnRenamed("dimension", "report"))
 
     def documents(self, facts: Frames, results: DataFrame) -> DataFrame:
@@ -43,13 +46,12 @@ class Area(Subject):
 
     def rejects(self, checked: DataFrame, facts: Frames) -> Frames:
         return {
-            "conflicts": area.conflicts(self._stated_areas(facts)),
+            "conflicts": area.conflicts(facts["area_stated"]),
             "unmatched_labels": management.unmatched_labels(scans.switch_rows(checked)),
         }
 
-    def _stated_areas(self, facts: Frames) -> DataFrame:
+    def _stated_areas(self, margins: DataFrame) -> DataFrame:
         """The two reports that come from crosstabs, with the number of margins behind each area."""
-        margins = facts["area_margins"]
         reports = {
             "land_use": area.land_use_areas(margins, self.lookups.land_uses),
             "irrigation": area.irrigation_areas(margins).dropna(subset="irrigation"),

@@ -31,6 +31,10 @@ class Subject(ABC):
     def facts(self, checked: DataFrame) -> Frames:
         """The long fact tables by name, from checked files."""
 
+    def derived_facts(self, facts: Frames) -> Frames:
+        """Further fact tables, made from the stored ones."""
+        return {}
+
     @abstractmethod
     def results(self, facts: Frames) -> DataFrame:
         """The numbers of the subject's reports as one long table."""

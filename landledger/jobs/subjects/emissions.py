@@ -46,15 +46,18 @@ class Emissions(Subject):
         )
         return {"ghg_totals": emission_totals.totals_fact(cells), "ghg_detail": detail}
 
+    def derived_facts(self, facts: Frames) -> Frames:
+        by_gas = emission_detail.allocated_fact(facts["ghg_detail"], self.lookups.gas_weights)
+        return {"ghg_by_gas": by_gas}
+
     def results(self, facts: Frames) -> DataFrame:
         def megatonnes(rows: DataFrame, *dimensions: str) -> DataFrame:
             return breakdown(rows, [*RUN_YEAR, "sector"], dimensions, "tonnes", "mt", MILLION)
 
         detail = facts["ghg_detail"].withColumn("land_class", emission_detail.land_class())
-        gases = emission_detail.split_into_gases(detail, self.lookups.gas_weights)
         return (
             megatonnes(detail, "land_class", "irrigation", "source")
-            .union(megatonnes(gases, "gas"))
+            .union(megatonnes(facts["ghg_by_gas"], "gas"))
             .where(_is_reported_dimension())
             .union(megatonnes(facts["ghg_totals"].withColumn(STATED, F.lit("total")), STATED))
         )

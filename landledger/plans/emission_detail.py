@@ -16,7 +16,7 @@ from landledger.operators.series import endpoint_years
 from landledger.sinks import nested_json
 from landledger.sinks.fact_tables import load_runs
 from landledger.sinks.run_reports import publish_reports, report_path
-from landledger.sources.tables import Tables
+from landledger.sources.tables import Lookups, Tables
 from landledger.vocabulary import (
     AGRICULTURE,
     CROP,
@@ -104,6 +104,18 @@ def split_into_gases(rows: DataFrame, gas_weights: DataFrame) -> DataFrame:
     return allocate_weighted(rows, weights, "source", "gas", "tonnes", DEFAULT_GAS)
 
 
+def allocated_fact(detail: DataFrame, gas_weights: DataFrame) -> DataFrame:
+    """The detail fact with a row per cell and gas."""
+    return split_into_gases(detail, gas_weights).select(*POSITION, "gas", *DETAIL_COLUMNS)
+
+
+def gas_fact(ghg_cells: DataFrame, lookups: Lookups) -> DataFrame:
+    """The emission fact by gas of all sectors with detail, from cells that hold no repeats."""
+    cells = detail_cells(ghg_cells, *REPORTED_GROUPS)
+    detail = detail_fact(cells, lookups.land_uses, lookups.ghg_sources)
+    return allocated_fact(detail, lookups.gas_weights)
+
+
 def megatonnes(detail: DataFrame, *by: str) -> DataFrame:
     """``mt`` per run, year and the given columns, from cells that may hold repeats."""
     sums = sum_once(detail, [*RUN_YEAR, *by], "tonnes")
@@ -138,8 +150,7 @@ def fact_ghg(
     """Load the emission fact, a row per cell and gas, into ``output``, replacing runs delivered."""
     tables = Tables(spark, data_dir)
     sectors = list(REPORTED_GROUPS) if sector is None else [sector]
-    gases = split_into_gases(_delivered_fact(tables, *sectors), tables.lookup("gas_weights"))
-    fact = gases.select(*POSITION, "gas", *DETAIL_COLUMNS)
+    fact = allocated_fact(_delivered_fact(tables, *sectors), tables.lookup("gas_weights"))
     return load_runs(fact, tables.read("ghg_cells"), output, sector=sectors)
 
 

@@ -3,7 +3,7 @@
 from landledger.analysis import ensembles, land, scenarios, trends
 from landledger.analysis import emissions as emission_analysis
 from landledger.audits import areas, files, labels, revisions, totals
-from landledger.jobs import embed, reports
+from landledger.jobs import embed, feeds, reports, run_sites
 from landledger.models import clusters, emulator, plausibility, rules, water_risk
 from landledger.plans import (
     area,
@@ -25,6 +25,8 @@ QUERIES = {
     for query in (
         embed.embed_report_data,
         embed.route_by_keyword,
+        run_sites.publish_run_sites,
+        feeds.load_feed_tables,
         reports.build_report_data,
         reports.production_report_job,
         reports.money_report_job,

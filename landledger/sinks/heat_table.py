@@ -12,6 +12,7 @@ TABLE_END = "</tr>\n</table>\n"
 COLUMN_TITLE = '<th scope="col">%s</th>'
 ROW_START = '</tr>\n<tr><th scope="row">%s</th>'
 CELL = '<td style="background-color: rgba(230, 85, 13, %.3f)">%s</td>'
+CELL_NUMBER = r">([^<>%]*)%?</td>"
 
 AFTER_ALL_ROWS = 2**31
 

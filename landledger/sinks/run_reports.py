@@ -1,40 +1,114 @@
 """Where the report files of a run go, and how to read them again."""
 
+from collections import Counter
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landledger.functions import paths
+from landledger.functions import csv_text, paths
 from landledger.functions.labels import recode
+from landledger.functions.numbers import parse_grouped_number, parse_number
+from landledger.sinks import heat_table, nested_json
 from landledger.sinks.text_files import read_index, write_files
 from landledger.sources.folders import with_text
 from landledger.storage.editions import Editions
 from landledger.storage.locations import Location
 from landledger.storage.scratch import new_folder
 
+# Every report file of a run, with the name under which the standard page templates look for it.
+SITE_FILE_NAMES = {
+    "production_by_commodity.csv": "production_1_quantity_df_wide.csv",
+    "production_revenue_by_irrigation.csv": "production_2_revenue_1_Irrigation_wide.csv",
+    "production_revenue_by_source.csv": "production_2_revenue_2_Source_wide.csv",
+    "production_revenue_by_source_type.csv": "production_2_revenue_3_Source_type_wide.csv",
+    "production_revenue_by_type.csv": "production_2_revenue_4_Type_wide.csv",
+    "production_revenue_by_crop_lvstk.csv": "production_2_revenue_5_crop_lvstk_wide.csv",
+    "production_cost_by_irrigation.csv": "production_3_cost_1_Irrigation_wide.csv",
+    "production_cost_by_source.csv": "production_3_cost_2_Source_wide.csv",
+    "production_cost_by_source_type.csv": "production_3_cost_3_Source_type_wide.csv",
+    "production_cost_by_type.csv": "production_3_cost_4_Type_wide.csv",
+    "production_cost_by_crop_lvstk.csv": "production_3_cost_5_crop_lvstk_wide.csv",
+    "production_profit.csv": "production_4_rev_cost_all.csv",
+    "area_by_land_use.csv": "area_1_total_area_wide.csv",
+    "area_by_irrigation.csv": "area_2_irrigation_area_wide.csv",
+    "area_by_management.csv": "area_3_am_total_area_wide.csv",
+    "area_by_managed_land_use.csv": "area_4_am_lu_area_wide.csv",
+    "area_transition_km2.html": "area_5_begin_end_area.html",
+    "area_transition_share.html": "area_6_begin_end_pct.html",
+    "GHG_net_and_cumulative.csv": "GHG_1_cunsum_emission_Mt.csv",
+    "GHG_by_sector.csv": "GHG_2_individual_emission_Mt.csv",
+    "GHG_agriculture_by_land_class.csv": "GHG_3_crop_lvstk_emission_Mt.csv",
+    "GHG_agriculture_by_irrigation.csv": "GHG_4_dry_irr_emission_Mt.csv",
+    "GHG_agriculture_by_gas.csv": "GHG_5_category_emission_Mt.csv",
+    "GHG_agriculture_by_source.csv": "GHG_6_sources_emission_Mt.csv",
+    "GHG_first_and_last_year.csv": "GHG_7_lu_lm_emission_Mt_wide.csv",
+    "GHG_last_year_by_source.json": "GHG_8_lu_source_emission_Mt.json",
+    "GHG_sequestration_by_land_class.csv": "GHG_9_non_ag_crop_lvstk_emission_Mt.csv",
+    "GHG_abatement_by_gas.csv": "GHG_10_GHG_ag_man_df_wide_Mt.csv",
+    "GHG_abatement_by_land_class.csv": "GHG_11_GHG_ag_man_GHG_crop_lvstk_df_wide_Mt.csv",
+    "GHG_abatement_by_irrigation.csv": "GHG_12_GHG_ag_man_dry_irr_df_wide_Mt.csv",
+    "water_share_of_limit.csv": "water_1_percent_to_limit.csv",
+    "water_volume.csv": "water_2_volum_to_limit.csv",
+}
+
 
 def report_path(file_name: Column | str) -> Column:
     """``run_id=<id>/<file name>`` for rows that have a ``run_id``."""
     return F.concat(F.lit("run_id="), F.col("run_id").cast("string"), F.lit("/"), F.lit(file_name))
 
 
+def check_file_names(file_names: Mapping[str, str]) -> None:
+    """Refuse a renaming after which the reports of a run would not each have a file of its own."""
+    if unknown := sorted(file_names.keys() - SITE_FILE_NAMES.keys()):
+        raise ValueError(f"Unknown reports {unknown}; choose from {list(SITE_FILE_NAMES)}")
+    uses = Counter(file_names.get(name, name) for name in SITE_FILE_NAMES)
+    if shared := [name for name, count in uses.items() if count > 1]:
+        raise ValueError(f"Two reports cannot share a file name: {shared}")
+    if unfit := [name for name in uses if "/" in name or name in ("", ".", "..")]:
+        raise ValueError(f"Not plain file names: {unfit}")
+
+
 def rename_reports(pieces: DataFrame, file_names: Mapping[str, str]) -> DataFrame:
     """Give report files other names, for pages that were written to expect those."""
     if not file_names:
         return pieces
-    if len(set(file_names.values())) < len(file_names):
-        raise ValueError(f"Two reports cannot share a file name: {dict(file_names)}")
+    check_file_names(file_names)
     folder = F.substring_index("path", "/", 1)
     name = recode(paths.file_name("path"), file_names)
     return pieces.withColumn("path", F.concat_ws("/", folder, name))
 
 
-def read_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """``run_id``, ``path`` and ``file_text`` of the report files that were written to a folder."""
-    files = with_text(read_index(spark, folder), Location(spark, folder), F.col("path"))
+def read_reports(spark: SparkSession, *folders: str, where: Column | None = None) -> DataFrame:
+    """``run_id``, ``path`` and ``file_text`` of the files that were written to some folders.
+
+    Only those are opened whose ``run_id`` and ``path`` meet the condition, if one is given.
+    """
     run_id = F.regexp_extract("path", r"\Arun_id=(-?\d+)/", 1).cast("long")
-    return files.select(run_id.alias("run_id"), "path", "file_text")
+
+    def read(folder: str) -> DataFrame:
+        files = read_index(spark, folder).withColumn("run_id", run_id)
+        chosen = files if where is None else files.where(where)
+        return with_text(chosen, Location(spark, folder), F.col("path"))
+
+    return reduce(DataFrame.union, map(read, folders)).select("run_id", "path", "file_text")
+
+
+def report_values(file_name: Column, text: Column) -> Column:
+    """The numbers that a report file shows, without its years, labels and empty cells."""
+
+    def rest(items: Column) -> Column:
+        return F.slice(items, 2, F.size(items))
+
+    lines = F.transform(rest(csv_text.lines(text)), lambda line: rest(csv_text.fields(line)))
+    points = F.flatten(F.from_json(text, nested_json.SERIES_SCHEMA)["data"])
+    cells = F.regexp_extract_all(text, F.lit(heat_table.CELL_NUMBER))
+    return F.array_compact(
+        F.when(file_name.endswith(".json"), points["value"])
+        .when(file_name.endswith(".html"), F.transform(cells, parse_grouped_number))
+        .otherwise(F.transform(F.flatten(lines), parse_number))
+    )
 
 
 def publish_reports(pieces: DataFrame, output: str | None) -> DataFrame:

@@ -51,15 +51,15 @@ def by_file(rows: DataFrame) -> DataFrame:
     return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), "path")
 
 
-def write_files(pieces: DataFrame, folder: str) -> None:
-    """Write fragments as files below a new folder, together with an index of those files.
+def write_files(pieces: DataFrame, folder: str, index_folder: str | None = None) -> None:
+    """Write fragments as files below a folder, and a new index of them, by default in it too.
 
     Each file appears in one step, so a task that is retried or runs twice does no harm.
     """
     ordered = by_file(pieces).sortWithinPartitions("path", "place")
     write = partial(_write_partition, Location(pieces.sparkSession, folder).arrow_uri())
     index = ordered.select("path", "text").mapInArrow(write, INDEX_SCHEMA)
-    index.write.parquet(f"{folder}/{INDEX}")
+    index.write.parquet(index_folder or f"{folder}/{INDEX}")
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ SCHEMAS = {
     "site_files": (
         "file_id bigint, site_id bigint, file_path string, page_keyword string, file_text string"
     ),
+    "page_templates": "template_id bigint, file_path string, page_keyword string, file_text string",
     "quantity_rows": f"{_LINE}, commodity string, prod_base double, prod_target double",
     "switch_rows": (
         f"{_LINE}, base_name string, row_label string, area_prior double, area_after double"

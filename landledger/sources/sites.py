@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landledger.sources.folders import with_text
+from landledger.sources.folders import list_files, with_text
 from landledger.sources.run_files import list_trees
 from landledger.sources.tables import Tables
 
@@ -24,8 +24,33 @@ def open_sites(
     if tables.has("site_files"):
         return tables.read("site_files")
     path = F.col("file_path")
-    keyword = F.coalesce(*[F.when(path.rlike(pattern), word) for pattern, word in pages.items()])
     listing = list_trees(tables.folder, "site_id")
     return with_text(listing, tables.folder, F.concat_ws("/", "folder", path)).select(
-        "file_id", "site_id", path, keyword.alias("page_keyword"), "file_text"
+        "file_id", "site_id", path, _keyword(path, pages), "file_text"
     )
+
+
+def open_templates(
+    spark: SparkSession, folder: str, pages: Mapping[str, str] = DEFAULT_PAGES
+) -> DataFrame:
+    """The ``page_templates`` table of a data folder or, if it has none, the files of a blank site.
+
+    A blank site has its pages in ``pages/``. Files that are not UTF-8 text come without text.
+    """
+    tables = Tables(spark, folder)
+    if tables.has("page_templates"):
+        return tables.read("page_templates")
+    if not (tables.folder / "pages").exists():
+        raise FileNotFoundError(f"{folder} has neither a page_templates table nor a pages folder")
+    path = F.col("path")
+    return with_text(list_files(tables.folder), tables.folder, path).select(
+        F.xxhash64(path).alias("template_id"),
+        path.alias("file_path"),
+        _keyword(path, pages),
+        "file_text",
+    )
+
+
+def _keyword(path: Column, pages: Mapping[str, str]) -> Column:
+    matches = [F.when(path.rlike(pattern), word) for pattern, word in pages.items()]
+    return F.coalesce(*matches).alias("page_keyword")

@@ -1,4 +1,7 @@
-"""A data folder: one Parquet file or folder ``NAME.parquet`` per input table."""
+"""A data folder: one Parquet file or folder ``NAME.parquet`` per input table.
+
+A table that a job has published in the subfolder ``NAME`` is found as well.
+"""
 
 from dataclasses import dataclass
 
@@ -6,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landledger.functions.numbers import finite
-from landledger.session import RUNTIME_DEFAULTS, apply_defaults
 from landledger.sources.schemas import MEASURES, SCHEMAS
+from landledger.storage.editions import Edition, Editions
+from landledger.storage.keyed_table import KeyedTable
 from landledger.storage.locations import Location
 
 MAX_BROADCAST_BYTES = 1024 * 1024
@@ -26,31 +30,46 @@ class Tables:
     """Reads the tables of a data folder. Every missing number comes out as null."""
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
-        apply_defaults(spark, RUNTIME_DEFAULTS)
         self.spark = spark
         self.folder = Location(spark, str(data_dir))
 
     def has(self, name: str) -> bool:
-        return self._location(name).exists()
+        return self._location(name).exists() or self._published(name) is not None
 
     def read(self, name: str) -> DataFrame:
-        table = self.spark.read.schema(SCHEMAS[name]).parquet(self._location(name).path)
+        edition = self._published(name)
+        if edition and "keys" in edition.notes:
+            table = KeyedTable(self.spark, edition.root).read()
+        else:
+            path = edition.folder if edition else self._location(name).path
+            table = self.spark.read.schema(SCHEMAS[name]).parquet(path)
         return _with_finite_measures(table, name)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream, which picks up the Parquet files that are added to it."""
+        """The table as a stream, which picks up the Parquet files that are added to it.
+
+        Each load into a published feed arrives as one more delivery, and withdraws no earlier one.
+        """
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if edition := self._published(name):
+            loads = reader.parquet(KeyedTable(self.spark, edition.root).loads_pattern())
+            return _with_finite_measures(loads.dropna(subset="file_id"), name)
         # A stream takes a folder or a pattern; the braces let the table be a single file too.
         pattern = self.folder / f"{{{name}}}.parquet"
         return _with_finite_measures(reader.parquet(pattern.path), name)
 
     def lookup(self, name: str) -> DataFrame:
         """A lookup table, marked for broadcast if it is small and joined by shuffle otherwise."""
-        table = self.read(name)
-        is_small = self._location(name).size_bytes() <= MAX_BROADCAST_BYTES
-        return F.broadcast(table) if is_small else table
+        table, edition = self.read(name), self._published(name)
+        stored = Location(self.spark, edition.folder) if edition else self._location(name)
+        return F.broadcast(table) if stored.size_bytes() <= MAX_BROADCAST_BYTES else table
+
+    def _published(self, name: str) -> Edition | None:
+        if self._location(name).exists():
+            return None
+        return Editions(self.spark, (self.folder / name).path).current()
 
     def _location(self, name: str) -> Location:
         return self.folder / f"{name}.parquet"

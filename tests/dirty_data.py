@@ -72,6 +72,15 @@ DATA_FILE_NAMES = (
     ".csv",
     "areas",
 )
+PAGE_TEMPLATES = [
+    (10, "pages/land é.html", "area", '<div class="content"></div><div class="content"></div>'),
+    (9, "pages/all.html", "_", "<div id='data_csv'>old</div><div id=a class='content'></div>"),
+    (3, "pages/gases.html", "ghg", '<div class="content"></div>'),
+    (4, "pages/print.html", "water", '<div class="content wide"></div>'),
+    (5, "pages/draft.html", "water", None),
+    (6, "data/notes.csv", None, "year,a\n2020,1\n"),
+    (7, "logo.png", None, None),
+]
 
 
 def make_tables(seed: int) -> dict[str, list]:
@@ -88,6 +97,7 @@ def make_tables(seed: int) -> dict[str, list]:
         "crosstab_cells": draw.delivery(crosstab_cells(draw)),
         "ghg_cells": draw.delivery(ghg_cells(draw)),
         "gas_weights": GAS_WEIGHTS,
+        "page_templates": PAGE_TEMPLATES,
     }
 
 

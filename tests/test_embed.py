@@ -87,3 +87,9 @@ def test_skipped_pages_are_reported_and_odd_paths_stay_inside_the_output(spark,
     site = current_folder(spark, tmp_path / "out") / "sites/site_id=9"
     renamed = [site / f"renamed_pages/{page_id}.html" for page_id in (3, 6, 7)]
     assert sorted(tmp_path.rglob("*.html")) == [*renamed, site / "twice.html"]
+    listed = read_published(spark, str(tmp_path / "out"), "renamed_pages")
+    assert rows_of(listed, "reason", "path") == [
+        ("name_too_long", "site_id=9/renamed_pages/7.html"),
+        ("path_taken", "site_id=9/renamed_pages/6.html"),
+        ("unsafe_path", "site_id=9/renamed_pages/3.html"),
+    ]

@@ -7,8 +7,8 @@ import pytest
 
 from landledger.definitions import sql_for
 from landledger.jobs.reports import build_report_data, build_subject
-from landledger.jobs.run_sites import publish_run_sites
 from landledger.jobs.subjects import SUBJECTS, Water
+from landledger.sinks.run_reports import SITE_FILE_NAMES, check_file_names
 from landledger.storage.editions import Editions, read_published
 from tests import example_run
 from tests.helpers import assert_matches_sql, current_folder, read_csv, rows_of, write_tree
@@ -83,7 +83,7 @@ def edition_numbers(spark, output):
 
 
 def test_a_complete_run_gets_all_its_reports(reports):
-    assert len(reports) == 32
+    assert len(reports) == 32 and reports.keys() == SITE_FILE_NAMES.keys()
 
 
 @pytest.mark.parametrize("name", EXPECTED_CSV)
@@ -146,14 +146,24 @@ def test_facts_are_kept_in_raw_units(spark, build):
     assert rows_of(fact, "tonnes") == [(-7e6,), (-3e6,), (120e6,), (130e6,)]
 
 
-def test_every_run_gets_a_site_with_its_own_reports(spark, build, reports, tmp_path):
-    templates = {word: f'<h1>{word}</h1><div class="content"></div>' for word in ("water", "area")}
-    blocks = publish_run_sites(spark, str(build), templates, str(tmp_path))
-    embedded = [name for name in reports if re.fullmatch(r"(water|area).*\.csv", name)]
-    expected = sorted((7, name.replace(".", "_"), reports[name]) for name in embedded)
-    assert rows_of(blocks, "site_id", "block_id", "block_text") == expected
-    page = current_folder(spark, tmp_path) / "sites/site_id=7/pages/water.html"
-    assert page.read_text().startswith(templates["water"])
+def test_the_emission_fact_is_kept_by_gas(spark, build):
+    fact = read_published(spark, f"{build}/ghg", "facts/ghg_by_gas")
+    cattle = fact.where("model_year = 2010 AND land_use = 'Beef' AND tonnes > 0")
+    assert rows_of(cattle, "gas", "tonnes") == [("CH4", 50e6), ("CO2", 50e6)]
+
+
+@pytest.mark.parametrize(
+    "file_names",
+    [
+        {"water_volume.csv": "water_share_of_limit.csv"},
+        {"water_volume.csv": "all.csv", "GHG_by_sector.csv": "all.csv"},
+        {"water_volume.csv": "../water.csv"},
+        {"weather.csv": "water.csv"},
+    ],
+)
+def test_a_renaming_that_would_spoil_a_report_is_refused(file_names):
+    with pytest.raises(ValueError):
+        check_file_names(file_names)
 
 
 def test_trees_give_the_same_result_as_the_table(spark, dirty_tables, dirty_dir, tmp_path):
