@@ -2,14 +2,17 @@
 
 import csv
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from landledger.definitions import standalone
 from landledger.sources.schemas import SCHEMAS
@@ -73,6 +76,32 @@ def read_csv(path: Path) -> list[list[str]]:
         return list(csv.reader(file))
 
 
+def physical_plan(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def recording_plans(spark: SparkSession) -> Iterator[Callable[..., list[str]]]:
+    """Record the plan of every checkpoint and Parquet write, by the job description in force."""
+    plans = defaultdict(list)
+
+    def recorded(owner: type, method: str, frame_of: Callable):
+        original = getattr(owner, method)
+
+        def record(self, *arguments, **options):
+            description = spark.sparkContext.getLocalProperty("spark.job.description")
+            plans[description].append(physical_plan(frame_of(self)))
+            return original(self, *arguments, **options)
+
+        return patch.object(owner, method, record)
+
+    with (
+        recorded(type(spark.range(0)), "checkpoint", lambda frame: frame),
+        recorded(DataFrameWriter, "parquet", lambda writer: writer._df),
+    ):
+        yield lambda description=None: plans[description]
+
+
 def sql_rows(statement: str, data_dir: str) -> list[tuple]:
     with duck(data_dir) as connection:
         return connection.sql(standalone(statement)).fetchall()

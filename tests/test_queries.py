@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from landledger.definitions import sql_for, statements
 from landledger.queries import QUERIES
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, physical_plan, recording_plans
 
 STATED = [name for name in QUERIES if name in statements()]
 ANALYSES = [name for name in STATED if QUERIES[name].__module__.startswith("landledger.analysis")]
@@ -36,25 +36,27 @@ def running(spark, request):
     """Starts the queries of all selected tests, a few at a time, as each leaves most cores idle."""
 
     def run(name, data_dir):
+        spark.sparkContext.setJobDescription(f"{name} {data_dir}")
         result = QUERIES[name](spark, data_dir)
-        return result, result.toArrow()
+        return [*plans(f"{name} {data_dir}"), physical_plan(result)], result.toArrow()
 
     cases = [
         test.callspec.params for test in request.session.items if "running" in test.fixturenames
     ]
     folders = {case["folder"]: request.getfixturevalue(case["folder"]) for case in cases}
     pool = ThreadPoolExecutor(4)
-    yield {
-        (case["name"], case["folder"]): pool.submit(run, case["name"], folders[case["folder"]])
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
+    with recording_plans(spark) as plans:
+        yield {
+            (case["name"], case["folder"]): pool.submit(run, case["name"], folders[case["folder"]])
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(("name", "folder"), COMPARISONS)
-def test_query_matches_its_sql_with_a_scalable_plan(running, request, capsys, name, folder):
-    result, rows = running[name, folder].result()
-    assert not re.search(UNSCALABLE, plan_of(result, capsys))
+def test_query_matches_its_sql_with_scalable_plans(running, request, name, folder):
+    plans, rows = running[name, folder].result()
+    assert not re.findall(UNSCALABLE, "".join(plans))
     assert_matches_sql(rows, sql_for(name), request.getfixturevalue(folder))
     assert rows.num_rows > 0 or folder != "dirty_dir", "the dirty data never reaches this query"
 
