@@ -84,7 +84,7 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
 
 
 def pack(loads: np.ndarray, room: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Give each load, the largest first, the bin whose room has the highest weighted dot product."""
+    """Give each load, largest first, the bin whose room has the highest weighted dot product."""
     room, weighted = room.copy(), loads * weights
     bins = np.empty(len(loads), np.int32)
     for item in np.argsort(-weighted.sum(axis=1), kind="stable"):
