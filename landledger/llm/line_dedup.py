@@ -193,12 +193,11 @@ def _lines_with_earlier_match(
     instalment = F.ceil(F.log(float(INSTALMENT_GROWTH), place_in_queue))
     offers = settle(join_summary(postings, holders, ["token"]).withColumn("instalment", instalment))
 
-    seekers, matched = postings, postings.select("line").where(F.lit(False))
+    seekers = postings
     for number in sorted(offers.agg(F.collect_set("instalment")).first()[0]):
         pairs = _candidates(seekers, offers.where(F.col("instalment") == number), similarity)
-        matched = settle(matched.union(_verify(pairs, token_sets, similarity)).distinct())
-        seekers = postings.join(matched, "line", "left_anti")
-    return matched
+        seekers = settle(seekers.join(_verify(pairs, token_sets, similarity), "line", "left_anti"))
+    return token_sets.select("line").join(seekers.select("line").distinct(), "line", "left_anti")
 
 
 def _candidates(seekers: DataFrame, offers: DataFrame, similarity: Fraction) -> DataFrame:
