@@ -32,7 +32,7 @@ MIN_SLOT_BLOCKS = 32
 def assign_shards(
     docs: DataFrame,
     n_shards: int,
-    weights: tuple[float, float, float] = (256, 1, 1),
+    weights: tuple[float, float, float] = (64, 8, 1),
     lane_groups_per_shard: int = 1024,
 ) -> DataFrame:
     """Add each row's ``size`` in bytes, its ``shard``, and its ``slot`` there, gapless from 0.
