@@ -80,8 +80,10 @@ def fingerprint(shingle_words: int = 4) -> Column:
 def link_fingerprints(fingerprints: DataFrame, max_distance: int = 4) -> DataFrame:
     """Links (``high``, ``low``) that connect all values of ``fingerprint`` within the distance.
 
-    The fingerprints that share a variant are linked only to the one nearest to it. That connects
-    the same fingerprints as all pairs would, with a bounded number of links for each.
+    The fingerprints that share a variant are paired only with the one nearest to it, and a pair
+    that collides at many variants is kept at just one, its midpoint. That still connects every
+    close pair: if a third fingerprint is nearest to their midpoint, it forms a closer or an equally
+    close but smaller pair with each of them.
     """
     distinct = settle(fingerprints.select("fingerprint").distinct())
     flips = _flip_masks(ceil(max_distance / 2))
@@ -105,7 +107,7 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = 4) -> DataFra
         return _verified_links(senders, variants, max_distance)
 
     blocks = distinct.mapInArrow(emit, BLOCKS)
-    return map_buckets(blocks, np.dtype(np.int64), meet, "high long, low long").distinct()
+    return map_buckets(blocks, np.dtype(np.int64), meet, "high long, low long")
 
 
 def _components(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
@@ -139,6 +141,14 @@ def _distance(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.bitwise_count((left ^ right).view(np.uint64))
 
 
+def _midpoint(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """The variant that takes the lower half of the differing bits from ``high``."""
+    half, upper_bits = _distance(high, low) // 2, high ^ low
+    for cleared in range(half.max(initial=0)):
+        upper_bits = np.where(cleared < half, upper_bits & (upper_bits - 1), upper_bits)
+    return high ^ upper_bits
+
+
 def _verified_links(senders: np.ndarray, variants: np.ndarray, max_distance: int) -> pa.RecordBatch:
     order = np.argsort(variants)
     sizes = np.diff(run_bounds(variants[order]))
@@ -148,8 +158,7 @@ def _verified_links(senders: np.ndarray, variants: np.ndarray, max_distance: int
     senders = senders[np.lexsort((senders, _distance(senders, variants), variants))]
     bounds = run_bounds(variants)
     nearest = np.repeat(senders[bounds[:-1]], np.diff(bounds))
-    linked = (senders != nearest) & (_distance(senders, nearest) <= max_distance)
-    senders, nearest = senders[linked], nearest[linked]
-    return pa.record_batch(
-        {"high": np.maximum(senders, nearest), "low": np.minimum(senders, nearest)}
-    )
+    close = (senders != nearest) & (_distance(senders, nearest) <= max_distance)
+    high, low = np.maximum(senders, nearest), np.minimum(senders, nearest)
+    kept = close & (variants == _midpoint(high, low))
+    return pa.record_batch({"high": high[kept], "low": low[kept]})
