@@ -17,18 +17,17 @@ DOCUMENT_KEY = ("doc_id", "text_hash")
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """Only ``DOCUMENT_KEY`` and the text, so that no other column can get in the way."""
-    return docs.select(F.col("doc_id").cast("long"), F.hash("text").alias("text_hash"), "text")
+    return docs.select(*_document_key(), "text")
 
 
 def join_results(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
     """Join documents to a frame with one row per ``DOCUMENT_KEY``, and add its other columns."""
     added = [name for name in results.columns if name not in DOCUMENT_KEY]
-    same_document = [
-        F.col("docs.doc_id").eqNullSafe(F.col("results.doc_id")),
-        F.hash("docs.text") == F.col("results.text_hash"),
-    ]
-    joined = docs.drop(*added).alias("docs").join(results.alias("results"), same_document, how)
-    return joined.select("docs.*", *[f"results.{name}" for name in added])
+    # With the key worked out beforehand, the text is shuffled only if the caller goes on to use it.
+    rows = docs.drop(*added).select(F.struct("*").alias("row"), *_document_key())
+    same_document = [F.col(f"docs.{key}").eqNullSafe(F.col(f"found.{key}")) for key in DOCUMENT_KEY]
+    joined = rows.alias("docs").join(results.alias("found"), same_document, how)
+    return joined.select("row.*", *added)
 
 
 def with_fields(docs: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
@@ -69,3 +68,7 @@ def over_texts(
             yield function(*chunk.columns)
 
     return F.arrow_udf(run, return_type)(F.struct("text", *further))
+
+
+def _document_key() -> list[Column]:
+    return [F.col("doc_id").cast("long"), F.hash("text").alias("text_hash")]

@@ -64,6 +64,12 @@ def collect_with_awkward_columns(result: DataFrame, *columns: str) -> list[tuple
     return rows_of(table, *columns)
 
 
+def assert_shuffles_no_text(result: DataFrame, capsys) -> None:
+    result.explain("formatted")
+    shuffles = [part for part in capsys.readouterr().out.split("\n\n") if ") Exchange\n" in part]
+    assert shuffles and not any(re.search(r"\b(text|row)#", shuffle) for shuffle in shuffles)
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 

@@ -13,6 +13,7 @@ from landledger.llm.sharding import assign_shards, pack, write_shards
 from tests.helpers import rows_of
 from tests.llm.corpora import (
     ODD_TEXTS,
+    assert_shuffles_no_text,
     collect_with_awkward_columns,
     corpus,
     in_order,
@@ -87,9 +88,7 @@ def test_odd_rows_each_get_a_slot_and_are_written_in_order(spark, tmp_path):
 def test_the_query_fills_forty_even_shards_without_shuffling_text(spark, ensemble_dir, capsys):
     texts = dict(sample_rows(ensemble_dir))
     result = balanced_shards(spark, ensemble_dir)
-    result.explain("formatted")
-    shuffles = [part for part in capsys.readouterr().out.split("\n\n") if ") Exchange\n" in part]
-    assert shuffles and not any("text#" in shuffle for shuffle in shuffles)
+    assert_shuffles_no_text(result, capsys)
 
     rows = result.collect()
     checksums = [(doc_id, crc32(text.encode())) for doc_id, text in texts.items()]

@@ -10,6 +10,7 @@ from landledger.llm.simhash import drop_near_duplicates, find_near_duplicates, l
 from tests.helpers import rows_of
 from tests.llm.corpora import (
     ODD_TEXTS,
+    assert_shuffles_no_text,
     collect_with_awkward_columns,
     corpus,
     edited,
@@ -85,6 +86,8 @@ def test_a_chain_of_edits_and_odd_rows_match_brute_force(spark, tiny_batches):
     assert kept == in_order(firsts)
 
 
-def test_the_query_matches_brute_force(spark, many_runs_dir):
+def test_the_query_matches_brute_force_without_shuffling_text(spark, many_runs_dir, capsys):
     expected = [(n, f"{v:016x}", first) for n, v, first in brute_force(sample_rows(many_runs_dir))]
-    assert rows_of(simhash_components(spark, many_runs_dir)) == expected
+    result = simhash_components(spark, many_runs_dir)
+    assert_shuffles_no_text(result, capsys)
+    assert rows_of(result) == expected
