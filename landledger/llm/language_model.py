@@ -36,7 +36,7 @@ END_HASH = 0
 N_STATISTICS = 5
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-NGRAMS_PER_BUCKET = 2**20
+NGRAMS_PER_BUCKET = 2**19
 TEXT_BYTES_PER_WORD_BUCKET = 2**24
 CHUNK_BYTES = 2**22
 DESCRIPTION_FILE = "model.json"
@@ -67,7 +67,7 @@ class LanguageModel:
     @cached_property
     def ngrams(self) -> list[HashArrays]:
         """A table for each order. That of order 0 has one row: the context of the unigrams."""
-        sizes = [1, *[self.ngram_buckets] * self.order]
+        sizes = [1, self.word_buckets, *[self.ngram_buckets] * (self.order - 1)]
         return [HashArrays(f"{self.uri}/order-{n}", size) for n, size in enumerate(sizes)]
 
     def record(self, n: int) -> np.dtype:
@@ -153,7 +153,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         )
 
     names = ["n_tokens", "n_known", "unigram_log10", "log10", "perplexity"]
-    return with_fields(docs, over_texts(score, SCORES, chunk_bytes=CHUNK_BYTES), names)
+    return with_fields(docs, over_texts(score, SCORES), names)
 
 
 def discounts_from(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]:
