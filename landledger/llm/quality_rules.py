@@ -135,8 +135,11 @@ def _counts(text: Column, words: Column, lines: Column, stop_words: Collection[s
 
 def _repeat_words(words: Column) -> Column:
     """Most texts repeat no window, which a hash set shows. Only the others are sorted."""
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    phrases = F.transform(starts, lambda i: F.concat_ws(" ", F.slice(words, i, REPEAT_WINDOW)))
+    # Inside a lambda, slice would copy all the words for each window.
+    phrases = F.transform(
+        F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW),
+        lambda start: F.concat_ws(" ", *[words[start + step] for step in range(REPEAT_WINDOW)]),
+    )
 
     def count(windows: Column) -> Column:
         placed = F.transform(windows, lambda w, i: F.struct(w.alias("phrase"), i.alias("start")))
