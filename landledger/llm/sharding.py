@@ -22,8 +22,12 @@ from landledger.storage.scratch import checkpoint
 MEASURES = ("bytes", "tokens", "rows")
 RECORD_OVERHEAD = 16
 
-# A group is large from 2**-9 of a shard in any measure, so there are at most 1,536 per shard.
-LARGE_SIZE_CLASS = -9
+# A group is large from this part of a shard in any measure, so there are at most 1,536 per shard.
+LARGE_LOAD = 1 / 512
+
+# The loads of a lane differ by less than this factor. Some variety lets it trade bytes for rows.
+SIZE_CLASS_RATIO = 8.0
+
 PARTS_PER_SHARD = 16
 ROWS_PER_SLOT_BLOCK = 250_000
 MIN_SLOT_BLOCKS = 32
@@ -32,7 +36,7 @@ MIN_SLOT_BLOCKS = 32
 def assign_shards(
     docs: DataFrame,
     n_shards: int,
-    weights: tuple[float, float, float] = (64, 8, 1),
+    weights: tuple[float, float, float] = (64, 2, 1),
     lane_groups_per_shard: int = 1024,
 ) -> DataFrame:
     """Add each row's ``size`` in bytes, its ``shard``, and its ``slot`` there, gapless from 0.
@@ -96,12 +100,12 @@ def pack(loads: np.ndarray, room: np.ndarray, weights: np.ndarray) -> np.ndarray
 def _place(
     groups: DataFrame, capacity: np.ndarray, n_shards: int, weights: np.ndarray, lane_groups: int
 ) -> DataFrame:
-    """The ``shard`` of every ``group``. Loads and room are measured in units of one shard."""
+    """The ``shard`` of every ``group``."""
 
     def pack_lanes(lanes: DataFrame, room: np.ndarray) -> DataFrame:
         def pack_lane(lane: pa.Table) -> pa.Table:
             lane = lane.sort_by("group")
-            loads = np.column_stack([lane[name].to_numpy() for name in MEASURES]) / capacity
+            loads = _loads(np.column_stack([lane[name].to_numpy() for name in MEASURES]), capacity)
             share = room / room.sum(axis=0) * loads.sum(axis=0)
             shards = pa.array(pack(loads, share, weights))
             return lane.select(["group", *MEASURES]).append_column("shard", shards)
@@ -110,24 +114,35 @@ def _place(
         return lanes.groupBy("lane").applyInArrow(pack_lane, schema)
 
     load = F.greatest(*[F.col(name) / limit for name, limit in zip(MEASURES, capacity)])
-    groups = checkpoint(groups.withColumn("size_class", F.floor(F.log2(load))))
-    is_large = F.col("size_class") >= LARGE_SIZE_CLASS
+    size_class = F.floor(F.log(SIZE_CLASS_RATIO, load / LARGE_LOAD))
+    groups = checkpoint(groups.withColumn("size_class", size_class))
+    is_large = F.col("size_class") >= 0
 
     empty = np.ones((n_shards, len(MEASURES)))
     large = checkpoint(pack_lanes(groups.where(is_large).withColumn("lane", F.lit("large")), empty))
     taken = np.zeros_like(empty)
     for shard, *sums in large.groupBy("shard").agg(*_sums()).collect():
-        taken[shard] = sums / capacity
+        taken[shard] = sums
 
     small = groups.where(~is_large)
     lanes = small.groupBy("size_class").agg(F.ceil(F.count("*") / lane_groups).alias("n_lanes"))
     lane = F.concat_ws("/", "size_class", F.pmod(F.xxhash64("group"), "n_lanes"))
-    # Size classes are powers of two, so there are at most 64 of them to broadcast.
+    # Size classes are logarithms of 64-bit counts, so there are at most 22 of them to broadcast.
     small = small.join(F.broadcast(lanes), "size_class").withColumn("lane", lane)
-    left = np.maximum(empty - taken, np.finfo(float).eps)
+    left = np.maximum(empty - _loads(taken, capacity), np.finfo(float).eps)
     return checkpoint(large.unionByName(pack_lanes(small, left)).select("group", "shard"))
 
 
+def _loads(amounts: np.ndarray, capacity: np.ndarray) -> np.ndarray:
+    """Amounts in units of one shard.
+
+    Tokens or rows that overfill a shard cannot be evened out. They are counted like the bytes, so
+    that they do not unbalance those as well.
+    """
+    loads = amounts / capacity
+    return np.where(loads > 1, loads[:, :1], loads)
+
+
 def _number_slots(rows: DataFrame, n_blocks: int) -> DataFrame:
     """Number the rows of each shard block by block, so that no task has to sort a whole shard."""
     rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "group"), F.lit(n_blocks)))
