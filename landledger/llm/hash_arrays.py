@@ -1,96 +1,117 @@
-"""Counts by 64-bit hash, kept as sorted arrays in Arrow files that workers map into memory."""
+"""Counts by 64-bit hash, kept as sorted arrays in files that workers map into memory.
+
+Sorted hashes share their leading bits with their neighbours, so those bits are not stored. The
+first name the file, or *bucket*; the next name a *slot* in its directory; and a binary search of
+that slot compares the *tail*, the bits that follow. Most keys have one of a few rows of counts, so
+a key holds only the *code* of its row. That makes about six bytes per key.
+"""
 
-import os
 from itertools import pairwise
-from pathlib import Path
-from uuid import uuid4
 
 import numpy as np
-import pyarrow as pa
-from pyarrow import fs
-from pyspark import SparkFiles
-from xxhash import xxh3_128_hexdigest
 
-from landledger.llm.support.arrays import run_bounds
+from landledger.llm.support.array_files import map_arrays, write_arrays
+from landledger.llm.support.arrays import bounds_of, run_bounds
+from landledger.llm.support.words import ODD_MULTIPLIER, mix
 
-MAX_MAPPED_FILES = 8192
+KEYS_PER_SLOT = 16
+MAX_MAPPED_FILES = 4096
 
 
 def sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each distinct key in ascending order, one index that has it and the sum of its values."""
     order = np.argsort(keys)
     starts = run_bounds(keys[order])[:-1]
-    return order[starts], np.add.reduceat(values[order], starts, dtype=np.int64)
+    return order[starts], np.add.reduceat(values.take(order, axis=0), starts, dtype=np.int64)
+
+
+def row_hashes(rows: np.ndarray) -> np.ndarray:
+    """A hash of each row of a matrix of whole numbers."""
+    hashes = np.full(len(rows), ODD_MULTIPLIER, np.uint64)
+    for column in rows.T:
+        hashes = mix(hashes + column.astype(np.uint64))
+    return hashes
 
 
 class HashArrays:
-    """One table of a model. Each of its files holds the keys of one range, with their counts."""
+    """One table of a model, with ``n_counts`` counts per key, in ``2 ** bucket_bits`` buckets.
 
-    def __init__(self, uri: str, n_buckets: int) -> None:
+    With tails of 32 bits, about one key in 2 ** 28 is mistaken for another, however large the
+    table is. With 64 bits, none is.
+    """
+
+    def __init__(self, uri: str, bucket_bits: int, n_counts: int = 1, tail_bits: int = 32) -> None:
         self.uri = uri
-        self.n_buckets = n_buckets
-        self._mapped: dict[int, list[np.ndarray]] = {}
+        self.bucket_bits = bucket_bits
+        self.n_counts = n_counts
+        self.tail_bits = tail_bits
+        self._mapped: dict[int, dict[str, np.ndarray]] = {}
 
     def bucket_of(self, keys: np.ndarray) -> np.ndarray:
-        return (((keys >> 32) * self.n_buckets) >> 32).view(np.int64)
+        return (keys >> (64 - self.bucket_bits)).view(np.int64)
 
     def write(self, bucket: int, sorted_keys: np.ndarray, counts: np.ndarray) -> None:
         """Store a row of counts for each key. A task that is run again writes the same file."""
-        narrowed = [column.astype(np.min_scalar_type(column.max())) for column in counts.T]
-        names = ["key", *[f"count_{number}" for number in range(len(narrowed))]]
-        arrays = pa.record_batch([sorted_keys, *narrowed], names)
-        store, path = self._locate(bucket)
-        draft = f"{path}.{uuid4().hex}.tmp"
-        store.create_dir(path.rpartition("/")[0])
-        with store.open_output_stream(draft) as file, pa.ipc.new_file(file, arrays.schema) as out:
-            out.write_batch(arrays)
-        store.move(draft, path)
-
-    def read(self, bucket: int) -> list[np.ndarray]:
-        """The keys and count columns of a bucket, mapped and not copied. Nothing if it is empty."""
+        n_slots = 2 ** (len(sorted_keys) // KEYS_PER_SLOT).bit_length()
+        slots, tails = self._split(sorted_keys, n_slots)
+        kinds, codes = np.unique(row_hashes(counts), return_inverse=True)
+        holders = np.empty(len(kinds), np.int64)
+        holders[codes] = np.arange(len(codes))
+        write_arrays(
+            self._file(bucket),
+            directory=bounds_of(np.bincount(slots, minlength=n_slots)).astype(np.int32),
+            tails=tails,
+            codes=codes.astype(np.min_scalar_type(len(kinds) - 1)),
+            counts=counts[holders].ravel(),
+        )
+
+    def read(self, bucket: int) -> dict[str, np.ndarray]:
+        """The arrays of a bucket, mapped and not copied. An empty bucket has no file, and none."""
         if bucket not in self._mapped:
             if len(self._mapped) == MAX_MAPPED_FILES:
                 self._mapped.popitem()
-            self._mapped[bucket] = _map_columns(*self._locate(bucket))
+            try:
+                self._mapped[bucket] = map_arrays(self._file(bucket))
+            except FileNotFoundError:
+                self._mapped[bucket] = {}
         return self._mapped[bucket]
 
-    def look_up(self, keys: np.ndarray, n_counts: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each key's row in its bucket, or -1 if absent, and its first counts, a row per count."""
+    def counts_in(self, bucket: int, rows: np.ndarray | slice) -> np.ndarray:
+        """The counts of some rows of a bucket that is not empty."""
+        arrays = self.read(bucket)
+        return arrays["counts"].reshape(-1, self.n_counts).take(arrays["codes"][rows], axis=0)
+
+    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each key's row in its bucket, and an array for each count. Absent keys get -1 and 0."""
         wanted, spread = np.unique(keys, return_inverse=True)
         rows = np.full(len(wanted), -1)
-        counts = np.zeros((n_counts, len(wanted)))
+        counts = np.zeros((len(wanted), self.n_counts), np.int64)
         buckets = self.bucket_of(wanted)
         for start, stop in pairwise(run_bounds(buckets).tolist()):
-            if arrays := self.read(int(buckets[start])):
-                stored, *columns = arrays
-                places = np.searchsorted(stored, wanted[start:stop])
-                found = np.flatnonzero(stored.take(places, mode="clip") == wanted[start:stop])
-                rows[start + found] = places = places[found]
-                for values, column in zip(counts, columns):
-                    values[start + found] = column[places]
-        return rows[spread], counts.take(spread, axis=1)
-
-    def _locate(self, bucket: int) -> tuple[fs.FileSystem, str]:
-        return fs.FileSystem.from_uri(f"{self.uri}/{bucket:08d}.arrow")
-
-
-def mappable_path(store: fs.FileSystem, path: str) -> str:
-    """A file on a mounted file system itself, or else a copy among the executor's Spark files.
-
-    The copy is only a cache: the workers of an executor share it, and a new executor makes its own.
-    """
-    if isinstance(store, fs.LocalFileSystem):
-        return path
-    cached = Path(SparkFiles.getRootDirectory(), f"{xxh3_128_hexdigest(path.encode())}.arrow")
-    if not cached.exists():
-        draft = f"{cached}.{uuid4().hex}.tmp"
-        fs.copy_files(path, draft, source_filesystem=store)
-        os.replace(draft, cached)
-    return str(cached)
-
-
-def _map_columns(store: fs.FileSystem, path: str) -> list[np.ndarray]:
-    if store.get_file_info(path).type == fs.FileType.NotFound:
-        return []
-    with pa.memory_map(mappable_path(store, path)) as file:
-        return [column.to_numpy() for column in pa.ipc.open_file(file).get_batch(0).columns]
+            bucket = int(buckets[start])
+            if arrays := self.read(bucket):
+                found, places = self._search(wanted[start:stop], arrays)
+                rows[start + found] = places
+                counts[start + found] = self.counts_in(bucket, places)
+        return rows[spread], counts.take(spread, axis=0).T
+
+    def _search(self, keys: np.ndarray, arrays: dict[str, np.ndarray]) -> tuple[np.ndarray, ...]:
+        """Which of the keys a bucket has, and where. All slots are bisected at once."""
+        directory, stored = arrays["directory"], arrays["tails"]
+        slots, tails = self._split(keys, len(directory) - 1)
+        first, last = directory.take(slots), directory.take(slots + 1) - 1
+        places = first.astype(np.int64)
+        for power in reversed(range(int((last - first).max()).bit_length())):
+            probes = np.minimum(places + 2**power, last)
+            places += (probes - places) * (stored.take(probes) <= tails)
+        found = np.flatnonzero((first <= last) & (stored.take(places, mode="clip") == tails))
+        return found, places[found]
+
+    def _split(self, keys: np.ndarray, n_slots: int) -> tuple[np.ndarray, np.ndarray]:
+        slot_bits = n_slots.bit_length() - 1
+        in_bucket = keys << self.bucket_bits
+        tails = (in_bucket << slot_bits) >> (64 - self.tail_bits)
+        return (in_bucket >> (64 - slot_bits)).view(np.int64), tails.astype(f"uint{self.tail_bits}")
+
+    def _file(self, bucket: int) -> str:
+        return f"{self.uri}/{bucket:08d}.arrow"

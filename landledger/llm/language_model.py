@@ -5,13 +5,17 @@ is summed, written as a sorted hash array, and passes what it adds to the contin
 counts on to the next lower order. Every shuffle is keyed by a whole n-gram and summed beforehand,
 so no frequent word or context gathers in one task. Nothing is pruned.
 
+Those shuffles are several times the size of the model. But an n-gram has its last but one word in
+common with its context and, down to the bigram, with its suffixes. That word therefore divides the
+model into *parts* that are counted one after the other, each freeing its shuffles for the next.
+
 Scoring needs no shuffle: workers map the arrays into memory and search them.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass, replace
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 from uuid import uuid4
 
 import numpy as np
@@ -20,23 +24,25 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landledger.llm.hash_arrays import HashArrays, sum_by_key
+from landledger.llm.hash_arrays import HashArrays, row_hashes, sum_by_key
 from landledger.llm.support.arrays import bounds_of, ranges, struct_array
 from landledger.llm.support.corpus import over_texts, text_chunks, with_fields
 from landledger.llm.support.shuffles import BLOCKS, bucket_count, map_buckets, settle, to_blocks
-from landledger.llm.support.words import ODD_MULTIPLIER, Words, mix
+from landledger.llm.support.words import Words
 from landledger.storage.locations import Location
 from landledger.storage.scratch import new_folder
 
 UNKNOWN, BEGIN, FIRST_WORD_ID = 0, 1, 2
 END_HASH = 0
 
-# An n-gram's own count. Below the highest order also, as a context: the total count of the tokens
-# after it, and how many of them have a count of 1, of 2, and of more.
-N_STATISTICS = 5
+# The total count of the tokens after a context, and how many have a count of 1, of 2, and of more.
+CONTEXT = np.dtype([("key", np.uint64), ("total", np.int64), ("followers", np.uint32, (3,))])
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-NGRAMS_PER_BUCKET = 2**19
+# The leading bits of a key name its part, so that no two parts share a file.
+PART_BITS = 4
+
+NGRAMS_PER_BUCKET = 2**20
 TEXT_BYTES_PER_WORD_BUCKET = 2**24
 CHUNK_BYTES = 2**22
 DESCRIPTION_FILE = "model.json"
@@ -53,65 +59,91 @@ class LanguageModel:
 
     uri: str
     order: int
+    n_parts: int
     n_tokens: int
     n_types: int
-    word_buckets: int
+    word_bucket_bits: int
     largest_word_bucket: int
-    ngram_buckets: int
+    ngrams_per_bucket: int
     discounts: tuple[tuple[float, float, float], ...] = ()
 
     @cached_property
     def vocabulary(self) -> HashArrays:
-        return HashArrays(f"{self.uri}/words", self.word_buckets)
+        return _vocabulary(self.uri, self.word_bucket_bits)
+
+    @cached_property
+    def ngrams(self) -> dict[int, HashArrays]:
+        """The counts of each order from 1. Below the highest, these are continuation counts."""
+        orders = range(1, self.order + 1)
+        return {n: self._table("ngrams", n, self.n_parts if n > 1 else 1, 1) for n in orders}
 
     @cached_property
-    def ngrams(self) -> list[HashArrays]:
-        """A table for each order. That of order 0 has one row: the context of the unigrams."""
-        sizes = [1, self.word_buckets, *[self.ngram_buckets] * (self.order - 1)]
-        return [HashArrays(f"{self.uri}/order-{n}", size) for n, size in enumerate(sizes)]
+    def contexts(self) -> dict[int, HashArrays]:
+        """The four counts of ``CONTEXT``, for each length of context from 0."""
+        return {n: self._table("contexts", n, self.n_parts, 4) for n in range(self.order)}
 
     def record(self, n: int) -> np.dtype:
         """The form in which n-grams of an order are shuffled."""
-        word_id = np.min_scalar_type(FIRST_WORD_ID + self.word_buckets * self.largest_word_bucket)
-        counts = (np.uint32, (1,)) if n == self.order else (np.int64, (N_STATISTICS,))
-        return np.dtype([("words", word_id, (n,)), ("counts", *counts)])
+        largest_id = FIRST_WORD_ID + (self.largest_word_bucket << self.word_bucket_bits)
+        return np.dtype([("words", np.min_scalar_type(largest_id), (n,)), ("count", np.int64)])
+
+    def part_of(self, contexts: np.ndarray) -> np.ndarray:
+        """The part that holds each context and its n-grams. The empty context is in part 0."""
+        if contexts.shape[1] == 0:
+            return np.zeros(len(contexts), np.uint64)
+        return (contexts[:, -1] % self.n_parts).astype(np.uint64)
+
+    def keys(self, words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+        """The key of each row of word ids, in the part of its context."""
+        return (self.part_of(contexts) << (64 - PART_BITS)) | (row_hashes(words) >> PART_BITS)
 
     def tokenise(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of the n-gram that ends in each token, the token's count, and tokens per text."""
         hashes, lengths = _token_hashes(texts)
-        rows, (counts,) = self.vocabulary.look_up(hashes, 1)
-        ids = FIRST_WORD_ID + rows * self.word_buckets + self.vocabulary.bucket_of(hashes)
+        rows, (counts,) = self.vocabulary.look_up(hashes)
+        ids = FIRST_WORD_ID + (rows << self.word_bucket_bits) + self.vocabulary.bucket_of(hashes)
         ids[rows < 0] = UNKNOWN
-        places = ranges(0, lengths)
         grams = np.empty((len(ids), self.order), self.record(self.order)["words"].base)
         for back in range(self.order):
-            grams[:, -1 - back] = np.where(places < back, BEGIN, np.roll(ids, back))
+            grams[:, -1 - back] = np.roll(ids, back)
+            grams[ranges(bounds_of(lengths)[:-1], np.minimum(lengths, back)), -1 - back] = BEGIN
         return grams, counts, lengths
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """The probability of the last word of each n-gram, given the words before it."""
         probability = np.full(len(grams), 1 / (self.n_types + 1))
         for n, discounts in enumerate(self.discounts, start=1):
-            _, (count,) = self.ngrams[n].look_up(_keys(grams[:, -n:]), 1)
-            _, context = self.ngrams[n - 1].look_up(_keys(grams[:, -n:-1]), N_STATISTICS)
-            total, followers = context[1], context[2:]
-            discounted = count - np.array([0, *discounts])[np.minimum(count, 3).astype(int)]
+            contexts = grams[:, -n:-1]
+            _, (count,) = self.ngrams[n].look_up(self.keys(grams[:, -n:], contexts))
+            _, (total, *followers) = self.contexts[n - 1].look_up(self.keys(contexts, contexts))
+            discounted = count - np.array([0, *discounts])[np.minimum(count, 3)]
             freed = sum(discount * many for discount, many in zip(discounts, followers))
             np.divide(discounted + freed * probability, total, out=probability, where=total > 0)
         return probability
 
+    def _table(self, kind: str, n_words: int, n_parts: int, n_counts: int) -> HashArrays:
+        """A table gets at most a record per token, and one of single words far fewer."""
+        last_bucket = self.n_tokens // self.ngrams_per_bucket
+        if n_words <= 1:
+            last_bucket = min(last_bucket, 2**self.word_bucket_bits - 1)
+        bucket_bits = (last_bucket // n_parts).bit_length()
+        return HashArrays(f"{self.uri}/{kind}-{n_words}", PART_BITS + bucket_bits, n_counts)
+
 
 def train_language_model(
-    docs: DataFrame, order: int = 2, folder: str | None = None
+    docs: DataFrame, order: int = 3, folder: str | None = None, n_parts: int = 6
 ) -> LanguageModel:
     """Count a model on every row of ``docs``, repeated ones included, and store it in ``folder``.
 
     The folder must be shared by all executors and hold no model yet; by default it is a new one in
-    ``spark.checkpoint.dir``. A null or empty text adds just its end mark. Without any rows, the
-    model gives every token a probability of 1. The arrays take about 10 bytes per distinct n-gram.
+    ``spark.checkpoint.dir``. The texts are read again for each of ``n_parts``, which divide the
+    shuffle space that is needed at a time and do not change the counts.
+
+    A null or empty text adds just its end mark. Without any rows, the model gives every token a
+    probability of 1.
     """
-    if order < 1:
-        raise ValueError("order must be at least 1")
+    if order < 1 or not 1 <= n_parts <= 2**PART_BITS:
+        raise ValueError(f"order must be at least 1, and n_parts from 1 to {2**PART_BITS}")
     spark = docs.sparkSession
     location = Location(spark, folder or new_folder(spark, "language-model"))
     if (location / DESCRIPTION_FILE).exists():
@@ -119,8 +151,10 @@ def train_language_model(
     attempt = f"arrays-{uuid4().hex}"
 
     texts = docs.select("text")
-    model = _count_words(texts, f"{location.arrow_uri()}/{attempt}", order)
-    _count_ngrams(texts, model)
+    uri = f"{location.arrow_uri()}/{attempt}"
+    model = _count_words(texts, uri, order, n_parts if order > 1 else 1)
+    unigrams = [settle(_count_part(texts, model, part)) for part in range(model.n_parts)]
+    settle(_store_orders(reduce(DataFrame.union, unigrams), model, (1, 0)))
     model = replace(model, discounts=_estimate_discounts(spark, model))
     (location / DESCRIPTION_FILE).create_text(json.dumps(asdict(replace(model, uri=attempt))))
     return model
@@ -153,7 +187,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         )
 
     names = ["n_tokens", "n_known", "unigram_log10", "log10", "perplexity"]
-    return with_fields(docs, over_texts(score, SCORES), names)
+    return with_fields(docs, over_texts(score, SCORES, chunk_bytes=CHUNK_BYTES), names)
 
 
 def discounts_from(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]:
@@ -173,19 +207,15 @@ def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes(), words.bounds[1:], END_HASH), words.counts + 1
 
 
-def _keys(grams: np.ndarray) -> np.ndarray:
-    keys = np.full(len(grams), ODD_MULTIPLIER, np.uint64)
-    for word_ids in grams.T:
-        keys = mix(keys + word_ids)
-    return keys
+def _vocabulary(uri: str, bucket_bits: int) -> HashArrays:
+    return HashArrays(f"{uri}/words", bucket_bits, tail_bits=64)
 
 
-def _count_words(texts: DataFrame, uri: str, order: int) -> LanguageModel:
+def _count_words(texts: DataFrame, uri: str, order: int, n_parts: int) -> LanguageModel:
     """Write the vocabulary. A word's place in it is its id, which is shorter than its hash."""
-    spark = texts.sparkSession
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = bucket_count(spark, n_bytes, TEXT_BYTES_PER_WORD_BUCKET)
-    vocabulary = HashArrays(f"{uri}/words", n_buckets)
+    bits = (bucket_count(texts.sparkSession, n_bytes, TEXT_BYTES_PER_WORD_BUCKET) - 1).bit_length()
+    vocabulary = _vocabulary(uri, bits)
     record = np.dtype([("key", np.uint64), ("count", np.uint32)])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,67 +231,92 @@ def _count_words(texts: DataFrame, uri: str, order: int) -> LanguageModel:
     sizes = map_buckets(texts.mapInArrow(count, BLOCKS), record, store, "tokens long, types long")
     totals = settle(sizes).agg(F.sum("tokens"), F.sum("types"), F.max("types")).first()
     n_tokens, n_types, largest = (total or 0 for total in totals)
-    ngram_buckets = bucket_count(spark, n_tokens, NGRAMS_PER_BUCKET)
-    return LanguageModel(uri, order, n_tokens, n_types, n_buckets, largest, ngram_buckets)
-
+    return LanguageModel(uri, order, n_parts, n_tokens, n_types, bits, largest, NGRAMS_PER_BUCKET)
 
-def _count_ngrams(texts: DataFrame, model: LanguageModel) -> None:
-    """Write the tables of all orders, in one job with a shuffle for each."""
 
-    def send(grams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        n = grams.shape[1]
-        keys = _keys(grams)
-        distinct, counts = sum_by_key(keys, counts)
-        records = np.empty(len(distinct), model.record(n))
-        records["words"], records["counts"] = grams[distinct], counts
-        return to_blocks(records, model.ngrams[n].bucket_of(keys[distinct]))
+def _count_part(texts: DataFrame, model: LanguageModel, part: int) -> DataFrame:
+    """Write one part of the orders above 1, and return blocks of what it adds to the unigrams."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, CHUNK_BYTES):
             grams, _, _ = model.tokenise(chunk["text"])
-            yield send(grams, np.ones((len(grams), 1), np.uint8))
+            grams = grams.compress(model.part_of(grams[:, :-1]) == part, axis=0)
+            yield _ngram_blocks(model, grams, np.ones(len(grams), np.uint8))
 
-    def store(bucket: int, records: np.ndarray) -> pa.RecordBatch:
-        keys = _keys(records["words"])
-        distinct, counts = sum_by_key(keys, records["counts"])
-        grams = records["words"][distinct]
-        model.ngrams[grams.shape[1]].write(bucket, keys[distinct], counts)
-        return pa.concat_batches([send(*part) for part in _lower_order(grams, counts[:, 0])])
+    return _store_orders(texts.mapInArrow(count, BLOCKS), model, range(model.order, 1, -1))
 
-    blocks = texts.mapInArrow(count, BLOCKS)
-    for n in reversed(range(model.order + 1)):
-        blocks = map_buckets(blocks, model.record(n), store, BLOCKS)
-    settle(blocks)
 
+def _store_orders(blocks: DataFrame, model: LanguageModel, orders: Iterable[int]) -> DataFrame:
+    """A shuffle for each order, which stores the n-grams and the contexts of so many words.
 
-def _lower_order(grams: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """What distinct n-grams add to the statistics of their suffixes and of their contexts.
+    Contexts travel under the complement of their bucket's number, which is negative.
+    """
+
+    def store(n: int, bucket: int, data: np.ndarray) -> pa.RecordBatch:
+        if bucket >= 0:
+            return _store_ngrams(model, bucket, data.view(model.record(n)))
+        _store_contexts(model.contexts[n], ~bucket, data.view(CONTEXT))
+        return to_blocks(data[:0], np.empty(0, np.int64))
+
+    for n in orders:
+        blocks = map_buckets(blocks, np.dtype(np.uint8), partial(store, n), BLOCKS)
+    return blocks
+
+
+def _store_ngrams(model: LanguageModel, bucket: int, records: np.ndarray) -> pa.RecordBatch:
+    """Sum and write a bucket, and return what it adds to its contexts and to its suffixes.
 
     A suffix counts the different words seen before it. At the start of a text there can be none,
     so there it keeps its plain count.
     """
-    grams, counts = grams[counts > 0], counts[counts > 0]
-    statistics = np.zeros((2, len(grams), N_STATISTICS), np.min_scalar_type(counts.max(initial=0)))
-    of_suffix, of_context = statistics
-    of_suffix[:, 0] = np.where((grams[:, 1:2] == BEGIN).any(axis=1), counts, 1)
-    yield grams[:, 1:], of_suffix
-    of_context[:, 1] = counts
-    of_context[np.arange(len(grams)), 1 + np.minimum(counts, 3)] = 1
-    yield grams[:, :-1], of_context
+    keys = model.keys(records["words"], records["words"][:, :-1])
+    distinct, counts = sum_by_key(keys, records["count"])
+    grams = records.take(distinct)["words"]
+    model.ngrams[grams.shape[1]].write(bucket, keys[distinct], counts[:, None])
+    to_contexts = _context_blocks(model, grams[:, :-1], counts)
+    if grams.shape[1] == 1:
+        return to_contexts
+    to_suffixes = _ngram_blocks(model, grams[:, 1:], np.where(grams[:, 1] == BEGIN, counts, 1))
+    return pa.concat_batches([to_contexts, to_suffixes])
+
+
+def _store_contexts(table: HashArrays, bucket: int, records: np.ndarray) -> None:
+    keys = records["key"].copy()
+    distinct, counts = sum_by_key(keys, np.column_stack([records["total"], records["followers"]]))
+    table.write(bucket, keys[distinct], counts)
+
+
+def _ngram_blocks(model: LanguageModel, grams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    keys = model.keys(grams, grams[:, :-1])
+    distinct, counts = sum_by_key(keys, counts)
+    records = np.empty(len(distinct), model.record(grams.shape[1]))
+    records["words"], records["count"] = grams.take(distinct, axis=0), counts
+    return to_blocks(records, model.ngrams[grams.shape[1]].bucket_of(keys[distinct]))
+
+
+def _context_blocks(model: LanguageModel, words: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    keys = model.keys(words, words)
+    added = np.column_stack([counts, counts == 1, counts == 2, counts > 2])
+    distinct, sums = sum_by_key(keys, added)
+    records = np.empty(len(distinct), CONTEXT)
+    records["key"], records["total"], records["followers"] = keys[distinct], sums[:, 0], sums[:, 1:]
+    blocks = to_blocks(records, model.contexts[words.shape[1]].bucket_of(keys[distinct]))
+    return blocks.set_column(0, "bucket", pc.bit_wise_not(blocks["bucket"]))
 
 
 def _estimate_discounts(spark: SparkSession, model: LanguageModel) -> tuple[tuple[float, ...], ...]:
-    orders = range(1, model.order + 1)
     rare = [1, 2, 3, 4]
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket in (bucket for batch in batches for bucket in batch["id"].to_pylist()):
-            for n in orders:
-                if arrays := model.ngrams[n].read(bucket):
-                    many = [np.count_nonzero(arrays[1] == count) for count in rare]
+            for n, table in model.ngrams.items():
+                if table.read(bucket):
+                    counts = table.counts_in(bucket, slice(None))
+                    many = [np.count_nonzero(counts == count) for count in rare]
                     yield pa.record_batch({"n": [n] * len(rare), "count": rare, "many": many})
 
-    tallies = spark.range(model.ngram_buckets).mapInArrow(tally, "n long, count long, many long")
+    buckets = spark.range(max(2**table.bucket_bits for table in model.ngrams.values()))
+    tallies = buckets.mapInArrow(tally, "n long, count long, many long")
     totals = tallies.groupBy("n", "count").sum("many").collect()
     many = {(n, count): total for n, count, total in totals}
-    return tuple(discounts_from(*[many.get((n, count), 0) for count in rare]) for n in orders)
+    return tuple(discounts_from(*[many.get((n, c), 0) for c in rare]) for n in model.ngrams)

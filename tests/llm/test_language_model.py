@@ -10,7 +10,8 @@ import pyarrow as pa
 import pytest
 from pyarrow import fs
 
-from landledger.llm.hash_arrays import mappable_path
+from landledger.llm import language_model
+from landledger.llm.hash_arrays import HashArrays
 from landledger.llm.language_model import (
     discounts_from,
     load_language_model,
@@ -18,6 +19,7 @@ from landledger.llm.language_model import (
     train_language_model,
 )
 from landledger.llm.queries import language_model_scores
+from landledger.llm.support.array_files import mappable_path
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -80,10 +82,33 @@ def test_discounts_follow_the_counts_of_counts():
     assert discounts_from(100, 50, 0, 10) == discounts_from(100, 1, 90, 10) == (0.5, 1.0, 1.5)
 
 
-@pytest.mark.parametrize("order", [1, 2, 3, 5])
-def test_scores_match_the_formulas_and_probabilities_sum_to_one(spark, order):
+@pytest.mark.parametrize(("bucket_bits", "tail_bits"), [(0, 32), (3, 32), (3, 64)])
+@pytest.mark.parametrize("n_keys", [1, 17, 50_000])
+def test_hash_arrays_agree_with_a_dictionary(tmp_path, n_keys, bucket_bits, tail_bits):
+    random = np.random.default_rng(n_keys)
+    drawn, absent = random.integers(2**64, size=(2, n_keys), dtype=np.uint64)
+    in_one_slot = np.arange(n_keys // 100, dtype=np.uint64) << (64 - tail_bits)
+    keys = np.unique(np.concatenate([drawn, in_one_slot, ~in_one_slot]))
+    counts = random.choice([1, 2, 300, 2**40], (len(keys), 2))
+    table = HashArrays(tmp_path.as_uri(), bucket_bits, 2, tail_bits)
+    buckets = table.bucket_of(keys)
+    for bucket in np.unique(buckets):
+        table.write(bucket, keys[buckets == bucket], counts[buckets == bucket])
+
+    stored = dict(zip(keys.tolist(), counts.tolist()))
+    wanted = random.permutation(np.concatenate([keys, keys, absent]))
+    rows, found = table.look_up(wanted)
+    assert found.T.tolist() == [stored.get(key, [0, 0]) for key in wanted.tolist()]
+    assert (rows >= 0).tolist() == [key in stored for key in wanted.tolist()]
+    size = sum(file.stat().st_size for file in tmp_path.iterdir())
+    assert size < (tail_bits / 8 + 2) * len(keys) + 20_000
+
+
+@pytest.mark.parametrize(("order", "n_parts"), [(1, 6), (2, 1), (3, 6), (5, 2)])
+def test_scores_match_the_formulas_and_sum_to_one(spark, monkeypatch, order, n_parts):
+    monkeypatch.setattr(language_model, "NGRAMS_PER_BUCKET", 500)
     training = list(chained_texts(1, 300))
-    model = train_language_model(corpus(spark, enumerate(training)), order)
+    model = train_language_model(corpus(spark, enumerate(training)), order, n_parts=n_parts)
     rows = list(enumerate([*training[:20], *chained_texts(2, 20), "never seen w1"]))
     scores = rows_of(score_texts(corpus(spark, rows), model), *SCORES)
     assert_same_rows(scores, brute_force(training, rows, order))
@@ -98,7 +123,7 @@ def test_scores_match_the_formulas_and_probabilities_sum_to_one(spark, order):
 
 def test_a_stored_model_can_be_moved_and_prefers_word_order_to_its_reverse(spark, tmp_path):
     training = corpus(spark, enumerate(chained_texts(1, 1000)))
-    train_language_model(training, 3, str(tmp_path / "trained"))
+    train_language_model(training, 3, str(tmp_path / "trained"), n_parts=1)
     with pytest.raises(FileExistsError):
         train_language_model(training, 3, str(tmp_path / "trained"))
     model = load_language_model(spark, str((tmp_path / "trained").rename(tmp_path / "moved")))
@@ -108,8 +133,10 @@ def test_a_stored_model_can_be_moved_and_prefers_word_order_to_its_reverse(spark
     (_, forward), (_, backward) = rows_of(score_texts(docs, model), "doc_id", "perplexity")
     assert 5 * forward < backward
 
-    keys, *_ = model.ngrams[3].read(0)
-    assert (keys[1:] > keys[:-1]).all() and not keys.flags.owndata and not keys.flags.writeable
+    arrays = model.ngrams[3].read(0)
+    slots = np.split(arrays["tails"], arrays["directory"])
+    assert all((tails[1:] > tails[:-1]).all() for tails in slots)
+    assert not any(array.flags.owndata or array.flags.writeable for array in arrays.values())
 
 
 def test_a_file_in_another_store_is_cached_where_it_can_be_mapped(spark, tmp_path):
@@ -117,6 +144,8 @@ def test_a_file_in_another_store_is_cached_where_it_can_be_mapped(spark, tmp_pat
     remote = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
     with pa.memory_map(mappable_path(remote, "arrays")) as mapped:
         assert mapped.read() == b"counts"
+    with pytest.raises(FileNotFoundError):
+        mappable_path(remote, "absent")
 
 
 @pytest.mark.parametrize("trained", [True, False])
@@ -127,7 +156,7 @@ def test_odd_rows(spark, trained):
     model = train_language_model(docs if trained else corpus(spark, []))
     training = [text for _, text in rows if trained]
     scores = collect_with_awkward_columns(score_texts(docs, model), *SCORES)
-    assert_same_rows(scores, brute_force(training, rows, 2))
+    assert_same_rows(scores, brute_force(training, rows, 3))
 
 
 def test_the_query_learns_nothing_from_held_out_documents(spark, sample_dir):
@@ -139,4 +168,4 @@ def test_the_query_learns_nothing_from_held_out_documents(spark, sample_dir):
     assert dict(rows_of(result, "doc_id", "held_out")) == held_out
     assert set(result["train_tokens"].to_pylist()) == {n_tokens}
     scores = rows_of(result, "doc_id", "n_tokens", "n_known", "base_score", "score")
-    assert_same_rows(scores, brute_force(training, rows, 2))
+    assert_same_rows(scores, brute_force(training, rows, 3))
