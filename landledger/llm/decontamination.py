@@ -1,20 +1,24 @@
 """Finding and dropping the documents that quote a benchmark, even with small changes.
 
-The benchmark is indexed in blocks of bounded size. Each block is broadcast and held against all
-documents where they lie, so the search shuffles no text. ``qgram_search`` describes the matching.
+The executors index the benchmark in blocks of bounded size, and write them to the shared folder.
+Workers map the blocks into memory and hold them against the documents where these lie, so the
+corpus is read once and no text of it is shuffled. ``qgram_search`` describes the matching.
 """
 
 from collections.abc import Iterator
-from functools import reduce
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landledger.llm.qgram_search import Matching, PassageIndex
+from landledger.llm.qgram_search import FoldedTexts, Matching, PassageIndex
+from landledger.llm.support.array_files import map_arrays, write_arrays
 from landledger.llm.support.corpus import DOCUMENT_KEY, join_results, keyed_texts, text_chunks
 from landledger.operators.joins import broadcast_if_few
+from landledger.storage.locations import Location
+from landledger.storage.scratch import new_folder
 
 LEAKS = "doc_id long, text_hash int, item_id long, edits int, start int, stop int"
 DEFAULT_MATCHING = Matching()
@@ -35,9 +39,18 @@ def find_leaks(
     code points ``start`` up to ``stop`` of the document. Null and empty texts match nothing, on
     either side. Repeated rows and rows without an id are searched like any other.
     """
-    texts = keyed_texts(docs).withColumn("text", F.make_valid_utf8("text"))
-    searches = [_search(texts, block, matching) for block in _blocks(benchmark, block_chars)]
-    return reduce(DataFrame.union, searches or [docs.sparkSession.createDataFrame([], LEAKS)])
+    files = _index_benchmark(benchmark, matching, block_chars)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = [_map_block(file, matching) for file in files]
+        names = [*DOCUMENT_KEY, "item_id", "edits", "start", "stop"]
+        for chunk in text_chunks(batches, SEARCH_CHUNK_BYTES):
+            keys, folded = chunk.select(DOCUMENT_KEY), FoldedTexts.of(chunk["text"], matching.q)
+            for ids, index in blocks:
+                rows, found, *measures = index.search(folded).astype(np.int32).T
+                yield pa.record_batch([*keys.take(rows).columns, ids.take(found), *measures], names)
+
+    return keyed_texts(docs).withColumn("text", F.make_valid_utf8("text")).mapInArrow(search, LEAKS)
 
 
 def mark_contaminated(
@@ -60,32 +73,31 @@ def drop_contaminated(
     return join_results(docs, broadcast_if_few(leaking), "left_anti")
 
 
-def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[Row]]:
-    """The distinct items, in blocks of at most ``block_chars`` characters plus one item."""
+def _index_benchmark(benchmark: DataFrame, matching: Matching, block_chars: int) -> list[str]:
+    """Deal the distinct items into blocks of about ``block_chars``, and write a file for each."""
+    spark = benchmark.sparkSession
+    folder = Location(spark, new_folder(spark, "benchmark-index")).arrow_uri()
     items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    block, size = [], 0
-    for item in items.where(F.length("text") > 0).distinct().toLocalIterator():
-        block.append(item)
-        size += len(item.text)
-        if size >= block_chars:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
-
-
-def _search(texts: DataFrame, items: list[Row], matching: Matching) -> DataFrame:
-    item_ids, item_texts = zip(*items)
-    block = texts.sparkSession.sparkContext.broadcast(
-        (pa.array(item_ids, pa.int64()), pa.array(item_texts, pa.string()))
-    )
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, passages = block.value
-        index = PassageIndex(passages, matching)
-        for chunk in text_chunks(batches, SEARCH_CHUNK_BYTES):
-            rows, found, *measures = index.search(chunk["text"]).astype(np.int32).T
-            columns = [*chunk.select(DOCUMENT_KEY).take(rows).columns, ids.take(found), *measures]
-            yield pa.record_batch(columns, [*DOCUMENT_KEY, "item_id", "edits", "start", "stop"])
-
-    return texts.mapInArrow(search, LEAKS)
+    items = items.where(F.length("text") > 0).distinct()
+    n_blocks = ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / block_chars)
+
+    def store(block: pa.Table) -> pa.Table:
+        file = f"{folder}/{block['block'][0].as_py():08d}.arrow"
+        write_arrays(
+            file,
+            item_ids=block["item_id"].fill_null(0).to_numpy(),
+            lacks_id=block["item_id"].is_null().to_numpy().view(np.uint8),
+            **PassageIndex.of(block["text"].combine_chunks(), matching).arrays(),
+        )
+        return pa.table({"file": [file]})
+
+    blocks = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)))
+    stored = blocks.groupBy("block").applyInArrow(store, "file string")
+    return [row.file for row in stored.collect()]
+
+
+def _map_block(file: str, matching: Matching) -> tuple[pa.Array, PassageIndex]:
+    """The ids of a block's items, and their index."""
+    arrays = map_arrays(file)
+    ids = pa.array(arrays.pop("item_ids"), mask=arrays.pop("lacks_id").view(bool))
+    return ids, PassageIndex(matching, **arrays)

@@ -8,6 +8,7 @@ whole. So only the bands with enough shared q-grams are aligned, and no match is
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -60,15 +61,17 @@ class FoldedTexts:
     """Texts in lower case, with one space after each word that white space follows.
 
     ``origins`` tells where each of the code points ``codes`` was among those of the original texts.
+    ``grams`` has a hash of the q-gram that starts at each.
     """
 
     codes: np.ndarray
+    grams: np.ndarray
     bounds: np.ndarray
     origins: np.ndarray
     original_bounds: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> "FoldedTexts":
+    def of(cls, texts: pa.Array, q: int) -> "FoldedTexts":
         lowered = str(flat_bytes(pc.utf8_lower(texts))[0], "utf-8")
         codes = np.frombuffer(lowered.encode("utf-32-le"), np.uint32)
         original_bounds = bounds_of(pc.utf8_length(texts).to_numpy())
@@ -77,37 +80,69 @@ class FoldedTexts:
         follows_word[original_bounds] = False
         origins = np.flatnonzero(~spaces | follows_word[:-1])
         codes = np.maximum(codes, spaces * np.uint32(ord(" ")))[origins]
-        return cls(codes, np.searchsorted(origins, original_bounds), origins, original_bounds)
+        bounds = np.searchsorted(origins, original_bounds)
+        return cls(codes, _gram_hashes(codes, q), bounds, origins, original_bounds)
 
+    def slots(self, n_slots: int) -> np.ndarray:
+        """Each q-gram's slot in a table whose size is a power of 2. A collision only adds hits."""
+        return self.grams >> (33 - n_slots.bit_length())
 
+
+@dataclass(frozen=True)
 class PassageIndex:
-    """The passages of some benchmark items, with a hash table of their q-grams."""
-
-    def __init__(self, items: pa.Array, matching: Matching) -> None:
-        self.q = matching.q
-        self.half_band = int(matching.edit_budget(matching.passage_chars)) + 1
-        folded = FoldedTexts.of(pc.ascii_trim_whitespace(items))
-        self.items, starts, self.lengths = _cut_passages(folded.bounds, matching)
-        self.starts, self.codes = starts + folded.bounds[self.items], folded.codes
-        self.budgets = matching.edit_budget(self.lengths)
-        self.min_shared = self.lengths + 1 - self.q * (self.budgets + 1)
-
-        n_grams = self.lengths - self.q + 1
-        self.table_bits = min(int(n_grams.sum()).bit_length() + 4, MAX_TABLE_BITS)
-        slots = self._slots(self.codes)[ranges(self.starts, n_grams)]
-        by_slot = np.argsort(slots)
-        self.gram_passages = owners(n_grams)[by_slot].astype(np.int32)
-        self.gram_offsets = ranges(0, n_grams)[by_slot].astype(np.int32)
-        slot_sizes = np.bincount(slots, minlength=2**self.table_bits)
-        self.slot_bounds = bounds_of(slot_sizes).astype(np.int32)
-        self.slot_is_used = slot_sizes > 0
+    """The passages of some benchmark items, with a hash table of their q-grams.
 
-    def search(self, texts: pa.Array) -> np.ndarray:
+    Passage ``i`` is from item ``items[i]``, and has ``lengths[i]`` of the ``codes`` from
+    ``starts[i]`` on. The grams are sorted by slot. All arrays are flat, so they can be mapped.
+    """
+
+    matching: Matching
+    codes: np.ndarray
+    items: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    min_shared: np.ndarray
+    gram_passages: np.ndarray
+    gram_offsets: np.ndarray
+    slot_bounds: np.ndarray
+    slot_is_used: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, matching: Matching) -> "PassageIndex":
+        folded = FoldedTexts.of(pc.ascii_trim_whitespace(texts), matching.q)
+        items, starts, lengths = _cut_passages(folded.bounds, matching)
+        starts = starts + folded.bounds[items]
+        n_grams = lengths - matching.q + 1
+        n_slots = 2 ** min(int(n_grams.sum()).bit_length() + 4, MAX_TABLE_BITS)
+        slots = folded.slots(n_slots)[ranges(starts, n_grams)]
+        by_slot = np.argsort(slots)
+        slot_sizes = np.bincount(slots, minlength=n_slots)
+        return cls(
+            matching,
+            folded.codes,
+            items,
+            starts,
+            lengths,
+            min_shared=lengths + 1 - matching.q * (matching.edit_budget(lengths) + 1),
+            gram_passages=owners(n_grams)[by_slot].astype(np.int32),
+            gram_offsets=ranges(0, n_grams)[by_slot].astype(np.int32),
+            slot_bounds=bounds_of(slot_sizes).astype(np.int32),
+            slot_is_used=(slot_sizes > 0).view(np.uint8),
+        )
+
+    @cached_property
+    def half_band(self) -> int:
+        return int(self.matching.edit_budget(self.matching.passage_chars)) + 1
+
+    def arrays(self) -> dict[str, np.ndarray]:
+        """Everything but the matching, by name."""
+        return {name: held for name, held in vars(self).items() if isinstance(held, np.ndarray)}
+
+    def search(self, folded: FoldedTexts) -> np.ndarray:
         """The best match of each item in each text, as rows of text, item, edits, start and stop.
 
         The best has the fewest edits and then starts first. Spans are code points of the original.
         """
-        folded = FoldedTexts.of(texts)
         matches = [np.empty((0, 5), np.int64)]
         for bands in self.promising_bands(folded):
             for first in range(0, bands.shape[1], BANDS_AT_ONCE):
@@ -120,8 +155,8 @@ class PassageIndex:
 
         A diagonal is named by the position in ``folded`` that it sets against a passage's start.
         """
-        slots = self._slots(folded.codes)
-        positions = np.flatnonzero(self.slot_is_used.take(slots))
+        slots = folded.slots(len(self.slot_is_used))
+        positions = np.flatnonzero(self.slot_is_used.view(bool).take(slots))
         slots = slots[positions]
         first_grams = self.slot_bounds.take(slots)
         n_hits = self.slot_bounds.take(slots + 1) - first_grams
@@ -177,16 +212,16 @@ class PassageIndex:
         lasts = np.clip(lowest + final.argmin(axis=0) + lengths - 1, begins, ends - 1)
         starts, lasts = folded.origins[np.stack([firsts, lasts])] - folded.original_bounds[texts]
         matches = np.column_stack([texts, self.items[passages], edits, starts, lasts + 1])
-        return matches[edits <= self.budgets[passages]]
-
-    def _slots(self, codes: np.ndarray) -> np.ndarray:
-        """The table slot of the q-gram at each position. A collision can only add hits."""
-        n_grams = max(len(codes) - self.q + 1, 0)
-        hashes = np.zeros(n_grams, np.uint32)
-        for offset in range(self.q):
-            hashes += codes[offset : offset + n_grams]
-            hashes *= GRAM_MULTIPLIER
-        return hashes >> (32 - self.table_bits)
+        return matches[edits <= self.matching.edit_budget(lengths)]
+
+
+def _gram_hashes(codes: np.ndarray, q: int) -> np.ndarray:
+    n_grams = max(len(codes) - q + 1, 0)
+    hashes = np.zeros(n_grams, np.uint32)
+    for offset in range(q):
+        hashes += codes[offset : offset + n_grams]
+        hashes *= GRAM_MULTIPLIER
+    return hashes
 
 
 def _cut_passages(bounds: np.ndarray, matching: Matching) -> tuple[np.ndarray, ...]:

@@ -58,6 +58,11 @@ def garbled(random, text, n_edits, alphabet):
     return text
 
 
+def search(texts, items, matching):
+    index = PassageIndex.of(pa.array(items), matching)
+    return index.search(FoldedTexts.of(pa.array(texts), matching.q))[:, :3].tolist()
+
+
 def benchmark(spark, rows):
     return spark.createDataFrame(rows, "item_id long, text string")
 
@@ -76,8 +81,7 @@ def test_the_filter_loses_no_match(monkeypatch, seed):
     items = [noise(60) for _ in range(6)]
     quotes = [garbled(random, item, random.randrange(14), alphabet) for item in items * 7]
     texts = [quote.join(map(noise, random.choices([1, 30], k=2))) for quote in quotes]
-    found = PassageIndex(pa.array(items), matching).search(pa.array(texts))
-    assert found[:, :3].tolist() == sorted(brute_force(texts, items, matching))
+    assert search(texts, items, matching) == sorted(brute_force(texts, items, matching))
 
 
 def test_evenly_spread_edits_are_found_up_to_the_budget():
@@ -85,15 +89,14 @@ def test_evenly_spread_edits_are_found_up_to_the_budget():
         spoiled = range(7, 9 * count, 9)
         return "".join("#" if at in spoiled else kept for at, kept in enumerate(QUESTION))
 
-    index = PassageIndex(pa.array([QUESTION]), Matching())
-    assert index.search(pa.array([with_edits(8), with_edits(9)]))[:, :3].tolist() == [[0, 0, 8]]
+    assert search([with_edits(8), with_edits(9)], [QUESTION], Matching()) == [[0, 0, 8]]
 
 
 def test_unrelated_text_is_never_aligned_and_halves_in_two_texts_do_not_match():
-    index = PassageIndex(pa.array([QUESTION]), Matching())
-    unrelated = FoldedTexts.of(pa.array([prose(Random(1), 50_000)]))
+    index = PassageIndex.of(pa.array([QUESTION]), Matching())
+    unrelated = FoldedTexts.of(pa.array([prose(Random(1), 50_000)]), Matching().q)
     assert sum(bands.size for bands in index.promising_bands(unrelated)) == 0
-    assert len(index.search(pa.array([QUESTION[:43], QUESTION[43:]]))) == 0
+    assert search([QUESTION[:43], QUESTION[43:]], [QUESTION], Matching()) == []
 
 
 def test_spans_point_into_the_original_text_and_blocks_change_nothing(spark):
@@ -107,6 +110,15 @@ def test_spans_point_into_the_original_text_and_blocks_change_nothing(spark):
         assert rows_of(leaks, "doc_id", "item_id", "edits", "start", "stop") == expected
 
 
+def test_the_corpus_is_read_once_however_many_blocks_there_are(spark, capsys):
+    texts = [prose(Random(seed), 15) for seed in range(40)]
+    docs, items = corpus(spark, enumerate(texts)), benchmark(spark, list(enumerate(texts)))
+    leaks = find_leaks(docs, items, block_chars=300)
+    leaks.explain()
+    assert capsys.readouterr().out.count("Scan ") == 1
+    assert rows_of(leaks, "doc_id", "item_id", "edits") == [(n, n, 0) for n in range(40)]
+
+
 def test_odd_rows(spark):
     clean = [*enumerate(ODD_TEXTS), (None, "clean"), (30, "clean"), (30, "clean"), (31, "clean")]
     leaking = [(20, prose(Random(1), 200_000) + QUESTION), (None, QUESTION), *[(31, QUESTION)] * 2]
