@@ -11,17 +11,42 @@ from itertools import pairwise
 import numpy as np
 
 from landledger.llm.support.array_files import map_arrays, write_arrays
-from landledger.llm.support.arrays import bounds_of, run_bounds
+from landledger.llm.support.arrays import bounds_of, owners, run_bounds
 from landledger.llm.support.words import ODD_MULTIPLIER, mix
 
 KEYS_PER_SLOT = 16
 MAX_MAPPED_FILES = 4096
 
 
+def sort_hashes(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts hashes, and the bounds of the runs of equal ones in that order.
+
+    Sorting values is several times faster than ``argsort``, so each index rides in the low bits of
+    its key. The few keys that differ only there are put right afterwards.
+    """
+    index_bits = len(keys).bit_length()
+    packed = (keys >> index_bits << index_bits) | np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    order = packed.view(np.int64) & (2**index_bits - 1)
+    keys = keys.take(order)
+    if (keys[1:] < keys[:-1]).any():
+        mended = np.argsort(keys, kind="stable")
+        order, keys = order.take(mended), keys.take(mended)
+    return order, run_bounds(keys)
+
+
+def distinct_hashes(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each distinct key in ascending order one index that has it, and each key's rank."""
+    order, bounds = sort_hashes(keys)
+    ranks = np.empty(len(keys), np.int64)
+    ranks[order] = owners(np.diff(bounds))
+    return order.take(bounds[:-1]), ranks
+
+
 def sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each distinct key in ascending order, one index that has it and the sum of its values."""
-    order = np.argsort(keys)
-    starts = run_bounds(keys[order])[:-1]
+    order, bounds = sort_hashes(keys)
+    starts = bounds[:-1]
     return order[starts], np.add.reduceat(values.take(order, axis=0), starts, dtype=np.int64)
 
 
@@ -54,14 +79,12 @@ class HashArrays:
         """Store a row of counts for each key. A task that is run again writes the same file."""
         n_slots = 2 ** (len(sorted_keys) // KEYS_PER_SLOT).bit_length()
         slots, tails = self._split(sorted_keys, n_slots)
-        kinds, codes = np.unique(row_hashes(counts), return_inverse=True)
-        holders = np.empty(len(kinds), np.int64)
-        holders[codes] = np.arange(len(codes))
+        holders, codes = distinct_hashes(row_hashes(counts))
         write_arrays(
             self._file(bucket),
             directory=bounds_of(np.bincount(slots, minlength=n_slots)).astype(np.int32),
             tails=tails,
-            codes=codes.astype(np.min_scalar_type(len(kinds) - 1)),
+            codes=codes.astype(np.min_scalar_type(len(holders) - 1)),
             counts=counts[holders].ravel(),
         )
 
@@ -83,7 +106,12 @@ class HashArrays:
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each key's row in its bucket, and an array for each count. Absent keys get -1 and 0."""
-        wanted, spread = np.unique(keys, return_inverse=True)
+        holders, spread = distinct_hashes(keys)
+        rows, counts = self.look_up_sorted(keys.take(holders))
+        return rows.take(spread), counts.T.take(spread, axis=0).T
+
+    def look_up_sorted(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """:meth:`look_up` for keys that are in ascending order already."""
         rows = np.full(len(wanted), -1)
         counts = np.zeros((len(wanted), self.n_counts), np.int64)
         buckets = self.bucket_of(wanted)
@@ -93,7 +121,7 @@ class HashArrays:
                 found, places = self._search(wanted[start:stop], arrays)
                 rows[start + found] = places
                 counts[start + found] = self.counts_in(bucket, places)
-        return rows[spread], counts.take(spread, axis=0).T
+        return rows, counts.T
 
     def _search(self, keys: np.ndarray, arrays: dict[str, np.ndarray]) -> tuple[np.ndarray, ...]:
         """Which of the keys a bucket has, and where. All slots are bisected at once."""

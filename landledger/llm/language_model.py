@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landledger.llm.hash_arrays import HashArrays, row_hashes, sum_by_key
+from landledger.llm.hash_arrays import HashArrays, distinct_hashes, row_hashes, sum_by_key
 from landledger.llm.support.arrays import bounds_of, ranges, struct_array
 from landledger.llm.support.corpus import over_texts, text_chunks, with_fields
 from landledger.llm.support.shuffles import BLOCKS, bucket_count, map_buckets, settle, to_blocks
@@ -110,16 +110,26 @@ class LanguageModel:
         return grams, counts, lengths
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """The probability of the last word of each n-gram, given the words before it."""
-        probability = np.full(len(grams), 1 / (self.n_types + 1))
-        for n, discounts in enumerate(self.discounts, start=1):
-            contexts = grams[:, -n:-1]
-            _, (count,) = self.ngrams[n].look_up(self.keys(grams[:, -n:], contexts))
-            _, (total, *followers) = self.contexts[n - 1].look_up(self.keys(contexts, contexts))
-            discounted = count - np.array([0, *discounts])[np.minimum(count, 3)]
-            freed = sum(discount * many for discount, many in zip(discounts, followers))
-            np.divide(discounted + freed * probability, total, out=probability, where=total > 0)
-        return probability
+        """The probability of the last word of each n-gram, given the words before it.
+
+        Each distinct n-gram is worked out once, so there is less to do at every lower order.
+        """
+        n = grams.shape[1]
+        if n == 0:
+            return np.full(len(grams), 1 / (self.n_types + 1))
+        keys = self.keys(grams, grams[:, :-1])
+        holders, spread = distinct_hashes(keys)
+        grams = grams.take(holders, axis=0)
+        contexts = grams[:, :-1]
+        _, (count,) = self.ngrams[n].look_up_sorted(keys.take(holders))
+        _, (total, *followers) = self.contexts[n - 1].look_up(self.keys(contexts, contexts))
+
+        discounts = self.discounts[n - 1]
+        discounted = count - np.array([0, *discounts]).take(count, mode="clip")
+        freed = sum(discount * many for discount, many in zip(discounts, followers))
+        probability = self.probabilities(grams[:, 1:])
+        np.divide(discounted + freed * probability, total, out=probability, where=total > 0)
+        return probability.take(spread)
 
     def _table(self, kind: str, n_words: int, n_parts: int, n_counts: int) -> HashArrays:
         """A table gets at most a record per token, and one of single words far fewer."""

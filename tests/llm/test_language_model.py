@@ -11,7 +11,7 @@ import pytest
 from pyarrow import fs
 
 from landledger.llm import language_model
-from landledger.llm.hash_arrays import HashArrays
+from landledger.llm.hash_arrays import HashArrays, distinct_hashes
 from landledger.llm.language_model import (
     discounts_from,
     load_language_model,
@@ -82,6 +82,15 @@ def test_discounts_follow_the_counts_of_counts():
     assert discounts_from(100, 50, 0, 10) == discounts_from(100, 1, 90, 10) == (0.5, 1.0, 1.5)
 
 
+@pytest.mark.parametrize("varying_bits", [0, 3, 16, 64])
+@pytest.mark.parametrize("n_keys", [0, 1, 4096])
+def test_hashes_are_ranked_even_if_only_their_low_bits_differ(n_keys, varying_bits):
+    keys = ~np.random.default_rng(1).integers(2**varying_bits, size=n_keys, dtype=np.uint64)
+    holders, ranks = distinct_hashes(keys)
+    assert keys[holders].tolist() == sorted(set(keys.tolist()))
+    assert keys[holders][ranks].tolist() == keys.tolist()
+
+
 @pytest.mark.parametrize(("bucket_bits", "tail_bits"), [(0, 32), (3, 32), (3, 64)])
 @pytest.mark.parametrize("n_keys", [1, 17, 50_000])
 def test_hash_arrays_agree_with_a_dictionary(tmp_path, n_keys, bucket_bits, tail_bits):
