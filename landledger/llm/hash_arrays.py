@@ -127,11 +127,12 @@ class HashArrays:
         """Which of the keys a bucket has, and where. All slots are bisected at once."""
         directory, stored = arrays["directory"], arrays["tails"]
         slots, tails = self._split(keys, len(directory) - 1)
-        first, last = directory.take(slots), directory.take(slots + 1) - 1
+        first, last = directory.take(slots), directory[1:].take(slots) - np.int64(1)
         places = first.astype(np.int64)
         for power in reversed(range(int((last - first).max()).bit_length())):
             probes = np.minimum(places + 2**power, last)
-            places += (probes - places) * (stored.take(probes) <= tails)
+            probes *= stored.take(probes, mode="clip") <= tails
+            np.maximum(places, probes, out=places)
         found = np.flatnonzero((first <= last) & (stored.take(places, mode="clip") == tails))
         return found, places[found]
 

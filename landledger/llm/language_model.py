@@ -32,7 +32,9 @@ from landledger.llm.support.words import Words
 from landledger.storage.locations import Location
 from landledger.storage.scratch import new_folder
 
-UNKNOWN, BEGIN, FIRST_WORD_ID = 0, 1, 2
+# The id of a known word is its row from 1, followed by the bits of its bucket.
+UNKNOWN, BEGIN = 0, 1
+MIN_WORD_BUCKETS = 64
 END_HASH = 0
 
 # The total count of the tokens after a context, and how many have a count of 1, of 2, and of more.
@@ -84,14 +86,15 @@ class LanguageModel:
 
     def record(self, n: int) -> np.dtype:
         """The form in which n-grams of an order are shuffled."""
-        largest_id = FIRST_WORD_ID + (self.largest_word_bucket << self.word_bucket_bits)
+        largest_id = (self.largest_word_bucket + 1) << self.word_bucket_bits
         return np.dtype([("words", np.min_scalar_type(largest_id), (n,)), ("count", np.int64)])
 
     def part_of(self, contexts: np.ndarray) -> np.ndarray:
         """The part that holds each context and its n-grams. The empty context is in part 0."""
         if contexts.shape[1] == 0:
             return np.zeros(len(contexts), np.uint64)
-        return (contexts[:, -1] % self.n_parts).astype(np.uint64)
+        parts = np.arange(MIN_WORD_BUCKETS, dtype=np.uint64) % self.n_parts
+        return parts.take(contexts[:, -1].astype(np.uint8) & (MIN_WORD_BUCKETS - 1))
 
     def keys(self, words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
         """The key of each row of word ids, in the part of its context."""
@@ -100,15 +103,25 @@ class LanguageModel:
     def tokenise(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of the n-gram that ends in each token, the token's count, and tokens per text."""
         hashes, lengths = _token_hashes(texts)
-        rows, (counts,) = self.vocabulary.look_up(hashes)
-        ids = FIRST_WORD_ID + (rows << self.word_bucket_bits) + self.vocabulary.bucket_of(hashes)
-        ids[rows < 0] = UNKNOWN
+        ids, counts = self._word_ids(hashes)
         grams = np.empty((len(ids), self.order), self.record(self.order)["words"].base)
         for back in range(self.order):
             grams[:, -1 - back] = np.roll(ids, back)
             grams[ranges(bounds_of(lengths)[:-1], np.minimum(lengths, back)), -1 - back] = BEGIN
         return grams, counts, lengths
 
+    def ngrams_in_part(self, texts: pa.Array, part: int) -> np.ndarray:
+        """The n-grams of one part. A word's bucket tells the part, so the rest is not looked up."""
+        hashes, lengths = _token_hashes(texts)
+        text_starts = bounds_of(lengths)[:-1]
+        before = np.roll(self.vocabulary.bucket_of(hashes), 1)
+        before[text_starts] = BEGIN
+        ends = np.flatnonzero(self.part_of(before[:, None]) == part)
+        places = ends[:, None] + np.arange(1 - self.order, 1)
+        ids, _ = self._word_ids(hashes.take(places.ravel(), mode="clip"))
+        begins = text_starts[np.searchsorted(text_starts, ends, side="right") - 1]
+        return np.where(places < begins[:, None], BEGIN, ids.reshape(places.shape))
+
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """The probability of the last word of each n-gram, given the words before it.
 
@@ -131,6 +144,13 @@ class LanguageModel:
         np.divide(discounted + freed * probability, total, out=probability, where=total > 0)
         return probability.take(spread)
 
+    def _word_ids(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The id and the count of each word."""
+        rows, (counts,) = self.vocabulary.look_up(hashes)
+        ids = ((rows + 1) << self.word_bucket_bits) | self.vocabulary.bucket_of(hashes)
+        ids[rows < 0] = UNKNOWN
+        return ids, counts
+
     def _table(self, kind: str, n_words: int, n_parts: int, n_counts: int) -> HashArrays:
         """A table gets at most a record per token, and one of single words far fewer."""
         last_bucket = self.n_tokens // self.ngrams_per_bucket
@@ -224,7 +244,8 @@ def _vocabulary(uri: str, bucket_bits: int) -> HashArrays:
 def _count_words(texts: DataFrame, uri: str, order: int, n_parts: int) -> LanguageModel:
     """Write the vocabulary. A word's place in it is its id, which is shorter than its hash."""
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = (bucket_count(texts.sparkSession, n_bytes, TEXT_BYTES_PER_WORD_BUCKET) - 1).bit_length()
+    n_buckets = bucket_count(texts.sparkSession, n_bytes, TEXT_BYTES_PER_WORD_BUCKET)
+    bits = (max(n_buckets, MIN_WORD_BUCKETS) - 1).bit_length()
     vocabulary = _vocabulary(uri, bits)
     record = np.dtype([("key", np.uint64), ("count", np.uint32)])
 
@@ -249,8 +270,7 @@ def _count_part(texts: DataFrame, model: LanguageModel, part: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, CHUNK_BYTES):
-            grams, _, _ = model.tokenise(chunk["text"])
-            grams = grams.compress(model.part_of(grams[:, :-1]) == part, axis=0)
+            grams = model.ngrams_in_part(chunk["text"], part)
             yield _ngram_blocks(model, grams, np.ones(len(grams), np.uint8))
 
     return _store_orders(texts.mapInArrow(count, BLOCKS), model, range(model.order, 1, -1))

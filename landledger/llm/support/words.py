@@ -95,9 +95,13 @@ class Words:
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, with the finaliser of SplitMix64."""
-    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
-    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
-    return values ^ (values >> 31)
+    mixed = values >> 30
+    mixed ^= values
+    mixed *= 0xBF58476D1CE4E5B9
+    mixed ^= mixed >> 27
+    mixed *= 0x94D049BB133111EB
+    mixed ^= mixed >> 31
+    return mixed
 
 
 def phrase_hashes(word_hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
