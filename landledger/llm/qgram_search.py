@@ -3,7 +3,8 @@
 By the q-gram lemma, a passage of ``m`` characters shares at least ``m + 1 - q * (k + 1)`` q-grams
 with any string that is at most ``k`` edits away. These lie on ``k + 1`` neighbouring diagonals of
 the alignment matrix. Bands of twice that width, which overlap by half, hold every such alignment
-whole. So only the bands with enough shared q-grams are aligned, and no match is lost.
+whole. A window slides along each band, and a passage is aligned from every character of an item at
+which the window holds enough shared q-grams. So no match is lost, wherever in the item it begins.
 """
 
 from collections.abc import Iterator
@@ -26,20 +27,22 @@ from landledger.llm.support.words import is_space
 
 HITS_AT_ONCE = 2**20
 BANDS_AT_ONCE = 2**12
+ROWS_AT_ONCE = 16
 GRAM_MULTIPLIER = 0x9E3779B1
 MAX_TABLE_BITS = 23
 
-# An alignment cell holds edits times this, plus the diagonal on which its best path began.
-EDIT = 2**24
+# A match scores its length less this for each edit, so it does not pay to run on past a quote.
+EDIT_WEIGHT = 4
 
 
 @dataclass(frozen=True)
 class Matching:
     """What counts as a leak of a benchmark item.
 
-    An item is cut into passages of ``passage_chars`` that overlap by half, so that a part of a long
-    item is found too; a shorter item is one passage. A passage matches with ``edit_percent`` of its
-    length in edits, rounded down, but always with fewer than it takes to spoil all its q-grams.
+    Every stretch of an item with ``excerpt_chars`` up to ``passage_chars`` characters is a passage;
+    a shorter item is one passage. A passage matches with ``edit_percent`` of its length in edits,
+    rounded down, but always with fewer than it takes to spoil all its q-grams. A longer quote with
+    that share of edits contains such a passage if ``passage_chars`` is twice ``excerpt_chars``.
     Items of fewer than ``min_chars`` would match by chance, and are not looked for.
     """
 
@@ -47,14 +50,36 @@ class Matching:
     edit_percent: int = 10
     passage_chars: int = 128
     min_chars: int = 24
+    excerpt_chars: int = 64
 
     def __post_init__(self) -> None:
         if not 1 <= self.q <= self.min_chars <= self.passage_chars or self.edit_percent < 0:
             raise ValueError("Need 1 <= q <= min_chars <= passage_chars and edit_percent >= 0")
+        if self.excerpt_chars < self.q:
+            raise ValueError("Need q <= excerpt_chars")
 
     def edit_budget(self, lengths: np.ndarray | int) -> np.ndarray:
         return np.minimum(lengths * self.edit_percent // 100, lengths // self.q - 1)
 
+    def shortest_passage(self, item_lengths: np.ndarray | int) -> np.ndarray:
+        return np.minimum(item_lengths, min(self.excerpt_chars, self.passage_chars))
+
+    def min_shared(self, item_lengths: np.ndarray) -> np.ndarray:
+        """The fewest q-grams that any passage of such an item shares with a match."""
+        needed, shortest = self._lemma_bounds(), self.shortest_passage(self.passage_chars)
+        needed[shortest:] = np.minimum.accumulate(needed[shortest:])
+        return needed.take(item_lengths, mode="clip")
+
+    def longest_passage(self, n_shared: np.ndarray) -> np.ndarray:
+        """The longest passage that can match with only so many shared q-grams."""
+        needed = np.minimum.accumulate(self._lemma_bounds()[::-1])[::-1]
+        return np.searchsorted(needed, n_shared, side="right") - 1
+
+    def _lemma_bounds(self) -> np.ndarray:
+        """The bound for each length from 0 on. It falls wherever the budget gains an edit."""
+        lengths = np.arange(self.passage_chars + 1)
+        return lengths + 1 - self.q * (self.edit_budget(lengths) + 1)
+
 
 @dataclass(frozen=True)
 class FoldedTexts:
@@ -90,42 +115,37 @@ class FoldedTexts:
 
 @dataclass(frozen=True)
 class PassageIndex:
-    """The passages of some benchmark items, with a hash table of their q-grams.
+    """Some benchmark items, with a hash table that holds each of their q-grams once.
 
-    Passage ``i`` is from item ``items[i]``, and has ``lengths[i]`` of the ``codes`` from
-    ``starts[i]`` on. The grams are sorted by slot. All arrays are flat, so they can be mapped.
+    Item ``i`` has the ``codes`` from ``bounds[i]`` up to ``bounds[i + 1]``, and ``items`` names the
+    item of each code. The grams are sorted by slot. All arrays are flat, so they can be mapped.
     """
 
     matching: Matching
     codes: np.ndarray
+    bounds: np.ndarray
     items: np.ndarray
-    starts: np.ndarray
-    lengths: np.ndarray
     min_shared: np.ndarray
-    gram_passages: np.ndarray
-    gram_offsets: np.ndarray
+    gram_starts: np.ndarray
     slot_bounds: np.ndarray
     slot_is_used: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array, matching: Matching) -> "PassageIndex":
         folded = FoldedTexts.of(pc.ascii_trim_whitespace(texts), matching.q)
-        items, starts, lengths = _cut_passages(folded.bounds, matching)
-        starts = starts + folded.bounds[items]
-        n_grams = lengths - matching.q + 1
+        lengths = np.diff(folded.bounds)
+        n_grams = np.where(lengths >= matching.min_chars, lengths - matching.q + 1, 0)
         n_slots = 2 ** min(int(n_grams.sum()).bit_length() + 4, MAX_TABLE_BITS)
-        slots = folded.slots(n_slots)[ranges(starts, n_grams)]
-        by_slot = np.argsort(slots)
+        gram_starts = ranges(folded.bounds[:-1], n_grams)
+        slots = folded.slots(n_slots)[gram_starts]
         slot_sizes = np.bincount(slots, minlength=n_slots)
         return cls(
             matching,
             folded.codes,
-            items,
-            starts,
-            lengths,
-            min_shared=lengths + 1 - matching.q * (matching.edit_budget(lengths) + 1),
-            gram_passages=owners(n_grams)[by_slot].astype(np.int32),
-            gram_offsets=ranges(0, n_grams)[by_slot].astype(np.int32),
+            folded.bounds,
+            items=owners(lengths).astype(np.int32),
+            min_shared=matching.min_shared(lengths),
+            gram_starts=gram_starts[np.argsort(slots)].astype(np.int32),
             slot_bounds=bounds_of(slot_sizes).astype(np.int32),
             slot_is_used=(slot_sizes > 0).view(np.uint8),
         )
@@ -141,19 +161,20 @@ class PassageIndex:
     def search(self, folded: FoldedTexts) -> np.ndarray:
         """The best match of each item in each text, as rows of text, item, edits, start and stop.
 
-        The best has the fewest edits and then starts first. Spans are code points of the original.
+        The best has the highest score, then the fewest edits, and then starts first. Spans are code
+        points of the original.
         """
-        matches = [np.empty((0, 5), np.int64)]
+        matches = [np.empty((0, 6), np.int64)]
         for bands in self.promising_bands(folded):
             for first in range(0, bands.shape[1], BANDS_AT_ONCE):
-                matches.append(self._align(folded, *bands[:, first : first + BANDS_AT_ONCE]))
-        matches = np.unique(np.concatenate(matches), axis=0)
-        return matches[run_bounds(matches[:, 0], matches[:, 1])[:-1]]
+                matches.append(_best(self._align(folded, *bands[:, first : first + BANDS_AT_ONCE])))
+        return np.delete(_best(np.concatenate(matches)), 2, axis=1)
 
     def promising_bands(self, folded: FoldedTexts) -> Iterator[np.ndarray]:
-        """The bands that meet the lemma's bound, as columns of text, passage and lowest diagonal.
+        """The windows on bands that meet the lemma's bound.
 
-        A diagonal is named by the position in ``folded`` that it sets against a passage's start.
+        The columns are the text, the start in ``codes``, the longest passage that may match from
+        there, and the lowest diagonal: the position in ``folded`` that it sets against the start.
         """
         slots = folded.slots(len(self.slot_is_used))
         positions = np.flatnonzero(self.slot_is_used.view(bool).take(slots))
@@ -161,58 +182,119 @@ class PassageIndex:
         first_grams = self.slot_bounds.take(slots)
         n_hits = self.slot_bounds.take(slots + 1) - first_grams
 
-        # The texts are moved apart on one axis, so far that no band touches two of them.
-        reach = int(self.lengths.max(initial=0)) + 2 * self.half_band
+        # The texts are moved apart on one axis, so far that no window touches two of them.
+        reach = self.matching.passage_chars + 2 * self.half_band
         shifts = reach * np.arange(1, len(folded.bounds))
         places = positions + np.repeat(shifts, np.diff(np.searchsorted(positions, folded.bounds)))
-        n_strips = (len(folded.codes) + reach * len(folded.bounds)) // self.half_band + 1
 
+        # A part has the windows that begin in it, and looks ahead for the rest of their hits.
+        last = -1
         for part in slices_by_weight(n_hits, HITS_AT_ONCE):
-            part = slice(part.start, np.searchsorted(places, places[part.stop - 1] + reach))
-            grams = ranges(first_grams[part], n_hits[part])
-            diagonals = np.repeat(places[part], n_hits[part]) - self.gram_offsets[grams]
-            strips = self.gram_passages[grams] * np.int64(n_strips) + diagonals // self.half_band
-            passages, strips = np.divmod(self._full_bands(strips, n_strips), n_strips)
-            lowest = strips * self.half_band
-            texts = np.searchsorted(folded.bounds[1:] + shifts, lowest, side="right")
-            yield np.stack([texts, passages, lowest - shifts[texts]])
-
-    def _full_bands(self, hit_strips: np.ndarray, n_strips: int) -> np.ndarray:
-        """The lower strips of the bands, each two strips wide, that have enough hits."""
-        hit_strips = np.sort(hit_strips)
-        runs = run_bounds(hit_strips)
-        strips = hit_strips[runs[:-1]]
-        half_full = strips[2 * np.diff(runs) >= self.min_shared[strips // n_strips]]
-        bands = np.union1d(half_full - 1, half_full)
-        shared = np.searchsorted(hit_strips, bands + 2) - np.searchsorted(hit_strips, bands)
-        return bands[shared >= self.min_shared[bands // n_strips]]
+            previous, last = last, places[part.stop - 1]
+            part = slice(part.start, np.searchsorted(places, last + reach))
+            grams = self.gram_starts[ranges(first_grams[part], n_hits[part])]
+            strips = (np.repeat(places[part], n_hits[part]) - grams) // self.half_band
+            for bands, starts, longest in self._full_windows(strips, grams):
+                lowest = bands * self.half_band + starts
+                texts = np.searchsorted(folded.bounds[1:] + shifts, lowest, side="right")
+                windows = np.stack([texts, starts, longest, lowest - shifts[texts]])
+                yield windows[:, (previous < lowest) & (lowest <= last)]
+
+    def _full_windows(
+        self, strips: np.ndarray, grams: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """The band, start and longest passage of the windows that have enough of these hits.
+
+        A band is two strips wide, and is named by the lower one.
+        """
+        q, window = self.matching.q, self.matching.passage_chars
+        band_length = len(self.codes) + window
+        hits = strips * band_length + grams
+        hits = np.sort(np.concatenate([hits - band_length, hits]))
+        hits = hits[run_bounds(hits)[:-1]]
+        bands, grams = np.divmod(hits, band_length)
+        items = self.items[grams]
+
+        # Each hit is tried as the first of a window, which must extend to the last one it needs.
+        lasts = np.arange(len(hits)) + self.min_shared[items] - 1
+        extents = np.append(hits, hits[-1] + window).take(lasts, mode="clip") + q - hits
+        firsts = np.flatnonzero(extents <= window)
+        bands, grams, items = bands[firsts], grams[firsts], items[firsts]
+        n_shared = np.searchsorted(hits, hits[firsts] + window - q, side="right") - firsts
+        longest = self.matching.longest_passage(n_shared)
+        gaps = np.where(firsts > 0, hits[firsts] - hits[firsts - 1] - 1, window)
+
+        begins, ends = self.bounds[items], self.bounds[items + 1]
+        earliest = np.maximum(grams - np.minimum(gaps, longest - extents[firsts]), begins)
+        latest = np.minimum(grams, ends - self.matching.shortest_passage(ends - begins))
+        counts = np.maximum(latest + 1 - earliest, 0)
+        for part in slices_by_weight(counts, HITS_AT_ONCE):
+            starts, first = ranges(earliest[part], counts[part]), part.start + owners(counts[part])
+            yield bands[first], starts, np.minimum(longest[first], ends[first] - starts)
 
     def _align(
-        self, folded: FoldedTexts, texts: np.ndarray, passages: np.ndarray, lowest: np.ndarray
+        self,
+        folded: FoldedTexts,
+        texts: np.ndarray,
+        starts: np.ndarray,
+        longest: np.ndarray,
+        lowest: np.ndarray,
     ) -> np.ndarray:
-        """Align each passage inside its band, all at once, and keep those within their budget."""
-        lengths = self.lengths[passages]
-        diagonals = np.arange(2 * self.half_band)[:, None]
-        positions = lowest + np.arange(lengths.max() + len(diagonals))[:, None]
+        """Align inside all windows at once, and keep the best passage of each within its budget."""
+        items, width, budget = self.items[starts], 2 * self.half_band, self.matching.edit_budget
+        shortest = self.matching.shortest_passage(self.bounds[items + 1] - self.bounds[items])
         begins, ends = folded.bounds[texts], folded.bounds[texts + 1]
-        seen = folded.codes.take(positions, mode="clip").astype(np.int32)
-        seen[(positions < begins) | (positions >= ends)] = -1
-
-        cells = np.repeat(diagonals, len(passages), axis=1)
-        final = cells.copy()
-        for row in range(lengths.max()):
-            wanted = self.codes.take(self.starts[passages] + row, mode="clip")
-            moved = cells + EDIT * (seen[row : row + len(diagonals)] != wanted)
-            moved[:-1] = np.minimum(moved[:-1], cells[1:] + EDIT)
-            cells = np.minimum.accumulate(moved - EDIT * diagonals) + EDIT * diagonals
-            np.copyto(final, cells, where=lengths == row + 1)
-
-        edits, first_diagonals = np.divmod(final.min(axis=0), EDIT)
+        lengths, edits, first_diagonals, last_diagonals = np.zeros((4, len(starts)), np.int64)
+
+        alive = np.arange(len(starts))
+        cells = np.repeat(np.arange(width, dtype=np.int32)[:, None], len(starts), axis=1)
+        done = 0
+        while len(alive):
+            rows = done + np.arange(ROWS_AT_ONCE + width)[:, None]
+            positions = lowest[alive] + rows
+            seen = folded.codes.take(positions, mode="clip").view(np.int32)
+            seen[(positions < begins[alive]) | (positions >= ends[alive])] = -1
+            wanted = self.codes.take(starts[alive] + rows[:ROWS_AT_ONCE], mode="clip")
+            fewest, most = shortest[alive], longest[alive]
+            for row, codes in enumerate(wanted.view(np.int32)):
+                cells = _next_row(cells, seen[row : row + width] != codes)
+                done += 1
+                if done < fewest.min():
+                    continue
+                spent, began = np.divmod(cells.min(axis=0), width)
+                fits = (fewest <= done) & (done <= most) & (spent <= budget(done))
+                gain = done - lengths[alive] - EDIT_WEIGHT * (spent - edits[alive])
+                better = np.flatnonzero(fits & ((lengths[alive] == 0) | (gain > 0)))
+                at = alive[better]
+                lengths[at], edits[at], first_diagonals[at] = done, spent[better], began[better]
+                last_diagonals[at] = cells[:, better].argmin(axis=0)
+            goes_on = (done < most) & (cells.min(axis=0) // width <= budget(most))
+            alive, cells = alive[goes_on], cells.compress(goes_on, axis=1)
+
         firsts = np.clip(lowest + first_diagonals, begins, ends - 1)
-        lasts = np.clip(lowest + final.argmin(axis=0) + lengths - 1, begins, ends - 1)
-        starts, lasts = folded.origins[np.stack([firsts, lasts])] - folded.original_bounds[texts]
-        matches = np.column_stack([texts, self.items[passages], edits, starts, lasts + 1])
-        return matches[edits <= self.matching.edit_budget(lengths)]
+        lasts = np.clip(lowest + last_diagonals + lengths - 1, begins, ends - 1)
+        firsts, lasts = folded.origins[np.stack([firsts, lasts])] - folded.original_bounds[texts]
+        scores = lengths - EDIT_WEIGHT * edits
+        return np.column_stack([texts, items, -scores, edits, firsts, lasts + 1])[lengths > 0]
+
+
+def _next_row(cells: np.ndarray, differs: np.ndarray) -> np.ndarray:
+    """The alignments after one more character of their passages, with a row for each diagonal.
+
+    A cell holds its edits times the number of diagonals, plus the one on which its best path began.
+    """
+    edit = np.int32(len(cells))
+    moved = cells + edit * differs
+    np.minimum(moved[:-1], cells[1:] + edit, out=moved[:-1])
+    for skipped in (2**power for power in range((len(cells) - 1).bit_length())):
+        np.minimum(moved[skipped:], moved[:-skipped] + edit * skipped, out=moved[skipped:])
+    return moved
+
+
+def _best(matches: np.ndarray) -> np.ndarray:
+    """The lowest row of each text and item, which are the first two columns."""
+    matches = matches[np.lexsort(matches.T[::-1])]
+    return matches[run_bounds(matches[:, 0], matches[:, 1])[:-1]]
 
 
 def _gram_hashes(codes: np.ndarray, q: int) -> np.ndarray:
@@ -222,14 +304,3 @@ def _gram_hashes(codes: np.ndarray, q: int) -> np.ndarray:
         hashes += codes[offset : offset + n_grams]
         hashes *= GRAM_MULTIPLIER
     return hashes
-
-
-def _cut_passages(bounds: np.ndarray, matching: Matching) -> tuple[np.ndarray, ...]:
-    """The item, the start within it and the length of every passage."""
-    item_lengths = np.diff(bounds)
-    stride = max(matching.passage_chars // 2, 1)
-    last_starts = np.maximum(item_lengths - matching.passage_chars, 0)
-    counts = np.where(item_lengths >= matching.min_chars, -(-last_starts // stride) + 1, 0)
-    items = owners(counts)
-    starts = np.minimum(ranges(0, counts) * stride, last_starts[items])
-    return items, starts, np.minimum(item_lengths, matching.passage_chars)[items]

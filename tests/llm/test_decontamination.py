@@ -2,6 +2,7 @@
 
 import re
 from random import Random
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
@@ -29,25 +30,30 @@ def folded(text):
 
 
 def fewest_edits(passage, text):
-    """The edit distance to the closest substring."""
+    """The edit distance of each prefix of the passage to the closest substring."""
     row = [0] * (len(text) + 1)
     for wanted in passage:
         above, row = row, [row[0] + 1]
         for at, seen in enumerate(text):
             row.append(min(above[at] + (seen != wanted), above[at + 1] + 1, row[at] + 1))
-    return min(row)
+        yield min(row)
 
 
 def brute_force(texts, items, matching):
+    """Try the passages of every length at every offset."""
     size = matching.passage_chars
     for number, item in enumerate(folded(item).rstrip(" ") for item in items):
-        passages = [item[at : at + size] for at in range(0, len(item) - size, size // 2)]
-        length = min(len(item), size)
-        budget = min(length * matching.edit_percent // 100, length // matching.q - 1)
-        for row, text in enumerate(texts if len(item) >= matching.min_chars else []):
-            edits = min(fewest_edits(p, folded(text)) for p in [*passages, item[-size:]])
-            if edits <= budget:
-                yield [row, number, edits]
+        shortest = min(len(item), matching.excerpt_chars, size)
+        for row, text in enumerate(map(folded, texts) if len(item) >= matching.min_chars else []):
+            matches = [
+                (qgram_search.EDIT_WEIGHT * edits - length, edits)
+                for at in range(len(item) - shortest + 1)
+                for length, edits in enumerate(fewest_edits(item[at : at + size], text), 1)
+                if length >= shortest
+                and edits <= min(length * matching.edit_percent // 100, length // matching.q - 1)
+            ]
+            if matches:
+                yield [row, number, min(matches)[1]]
 
 
 def garbled(random, text, n_edits, alphabet):
@@ -67,13 +73,16 @@ def benchmark(spark, rows):
     return spark.createDataFrame(rows, "item_id long, text string")
 
 
+@pytest.mark.parametrize("excerpt_chars", [12, 24])
 @pytest.mark.parametrize("seed", range(12))
-def test_the_filter_loses_no_match(monkeypatch, seed):
+def test_the_filter_loses_no_match(monkeypatch, seed, excerpt_chars):
     monkeypatch.setattr(qgram_search, "HITS_AT_ONCE", 500)
     monkeypatch.setattr(qgram_search, "BANDS_AT_ONCE", 16)
     random = Random(seed)
     alphabet = ["ab", "abcÉé \n", "abcdefghijkl😀 "][seed % 3]
-    matching = Matching(q=2 + seed % 4, edit_percent=20, passage_chars=24, min_chars=8)
+    matching = Matching(
+        q=2 + seed % 4, edit_percent=20, passage_chars=24, min_chars=8, excerpt_chars=excerpt_chars
+    )
 
     def noise(most):
         return "".join(random.choices(alphabet, k=random.randrange(most)))
@@ -84,12 +93,33 @@ def test_the_filter_loses_no_match(monkeypatch, seed):
     assert search(texts, items, matching) == sorted(brute_force(texts, items, matching))
 
 
+@pytest.mark.parametrize("length", [64, 100, 150])
+def test_an_excerpt_is_found_at_every_offset_of_its_item(length):
+    item = "".join(Random(1).choices(ascii_lowercase, k=300))
+    texts = [f"{'.' * 30}{item[at : at + length]}{'.' * 30}" for at in range(301 - length)]
+    index = PassageIndex.of(pa.array([item]), Matching())
+    found = index.search(FoldedTexts.of(pa.array(texts), Matching().q)).tolist()
+    assert found == [[row, 0, 0, 30, 30 + min(length, 128)] for row in range(len(texts))]
+
+
+def test_a_longer_excerpt_has_its_whole_budget_for_edits_in_one_place():
+    item = "".join(Random(1).choices(ascii_lowercase, k=300))
+    # Made-up damage in the middle of 100 characters, too much for any 64 of them.
+    texts = [f"{item[20:65]}{'#' * count}{item[65 + count : 120]}" for count in (10, 11)]
+    assert search(texts, [item], Matching()) == [[0, 0, 10]]
+
+
 def test_evenly_spread_edits_are_found_up_to_the_budget():
     def with_edits(count):
         spoiled = range(7, 9 * count, 9)
         return "".join("#" if at in spoiled else kept for at, kept in enumerate(QUESTION))
 
-    assert search([with_edits(8), with_edits(9)], [QUESTION], Matching()) == [[0, 0, 8]]
+    texts = [with_edits(8), with_edits(9), re.sub("(.{7}).", r"\1#", QUESTION)]
+    assert search(texts, [QUESTION], Matching(excerpt_chars=len(QUESTION))) == [[0, 0, 8]]
+    # Nine edits are too many for the whole question, but leave 71 characters with only seven.
+    expected = [[0, 0, 8], [1, 0, 7]]
+    assert search(texts, [QUESTION], Matching()) == expected
+    assert list(brute_force(texts, [QUESTION], Matching())) == expected
 
 
 def test_unrelated_text_is_never_aligned_and_halves_in_two_texts_do_not_match():
