@@ -37,7 +37,8 @@ def find_leaks(
     ``benchmark`` has an integer ``item_id`` and a ``text``. Case and the kind or amount of white
     space do not matter. ``edits`` is the distance of the best matching passage, which covers the
     code points ``start`` up to ``stop`` of the document. Null and empty texts match nothing, on
-    either side. Repeated rows and rows without an id are searched like any other.
+    either side. Repeated rows and rows without an id are searched like any other. No item is too
+    short: one that is just a common word is found in every document with that word.
     """
     files = _index_benchmark(benchmark, matching, block_chars)
 

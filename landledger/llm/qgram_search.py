@@ -10,6 +10,7 @@ which the window holds enough shared q-grams. So no match is lost, wherever in t
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from unicodedata import category, east_asian_width
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +44,8 @@ class Matching:
     a shorter item is one passage. A passage matches with ``edit_percent`` of its length in edits,
     rounded down, but always with fewer than it takes to spoil all its q-grams. A longer quote with
     that share of edits contains such a passage if ``passage_chars`` is twice ``excerpt_chars``.
-    Items of fewer than ``min_chars`` would match by chance, and are not looked for.
+    Items of fewer than ``min_chars`` would match that way by chance, so they must be quoted without
+    edits, and neither begin nor end inside a word.
     """
 
     q: int = 8
@@ -112,13 +114,26 @@ class FoldedTexts:
         """Each q-gram's slot in a table whose size is a power of 2. A collision only adds hits."""
         return self.grams >> (33 - n_slots.bit_length())
 
+    @cached_property
+    def word_edges(self) -> np.ndarray:
+        """Whether a cut before each code, or after the last, leaves all words whole."""
+        present = np.bincount(self.codes) > 0
+        in_words = np.zeros_like(present)
+        in_words[present] = [_is_word_character(chr(code)) for code in np.flatnonzero(present)]
+        in_word = in_words.take(self.codes)
+        edges = np.ones(len(self.codes) + 1, bool)
+        edges[1:-1] = ~(in_word[:-1] & in_word[1:])
+        edges[self.bounds] = True
+        return edges
+
 
 @dataclass(frozen=True)
 class PassageIndex:
     """Some benchmark items, with a hash table that holds each of their q-grams once.
 
     Item ``i`` has the ``codes`` from ``bounds[i]`` up to ``bounds[i + 1]``, and ``items`` names the
-    item of each code. The grams are sorted by slot. All arrays are flat, so they can be mapped.
+    item of each code. The grams are sorted by slot. The ``short_items`` have no grams, and are
+    sorted by the hashes of their whole texts. All arrays are flat, so they can be mapped.
     """
 
     matching: Matching
@@ -129,6 +144,8 @@ class PassageIndex:
     gram_starts: np.ndarray
     slot_bounds: np.ndarray
     slot_is_used: np.ndarray
+    short_items: np.ndarray
+    short_hashes: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array, matching: Matching) -> "PassageIndex":
@@ -139,6 +156,11 @@ class PassageIndex:
         gram_starts = ranges(folded.bounds[:-1], n_grams)
         slots = folded.slots(n_slots)[gram_starts]
         slot_sizes = np.bincount(slots, minlength=n_slots)
+        short = np.flatnonzero((lengths > 0) & (lengths < matching.min_chars))
+        short_hashes = np.zeros(len(short), np.uint32)
+        for length, hashes in _prefix_hashes(folded.codes, folded.bounds[short], lengths[short]):
+            np.copyto(short_hashes, hashes, where=lengths[short] == length)
+        by_hash = np.argsort(short_hashes)
         return cls(
             matching,
             folded.codes,
@@ -148,6 +170,8 @@ class PassageIndex:
             gram_starts=gram_starts[np.argsort(slots)].astype(np.int32),
             slot_bounds=bounds_of(slot_sizes).astype(np.int32),
             slot_is_used=(slot_sizes > 0).view(np.uint8),
+            short_items=short[by_hash],
+            short_hashes=short_hashes[by_hash],
         )
 
     @cached_property
@@ -164,7 +188,7 @@ class PassageIndex:
         The best has the highest score, then the fewest edits, and then starts first. Spans are code
         points of the original.
         """
-        matches = [np.empty((0, 6), np.int64)]
+        matches = [np.empty((0, 6), np.int64), *map(_best, self._exact_matches(folded))]
         for bands in self.promising_bands(folded):
             for first in range(0, bands.shape[1], BANDS_AT_ONCE):
                 matches.append(_best(self._align(folded, *bands[:, first : first + BANDS_AT_ONCE])))
@@ -200,6 +224,30 @@ class PassageIndex:
                 windows = np.stack([texts, starts, longest, lowest - shifts[texts]])
                 yield windows[:, (previous < lowest) & (lowest <= last)]
 
+    def _exact_matches(self, folded: FoldedTexts) -> Iterator[np.ndarray]:
+        """The copies of the short items that lie between two word edges of one text."""
+        if not len(self.short_items):
+            return
+        lengths = self.bounds[self.short_items + 1] - self.bounds[self.short_items]
+        edges = np.flatnonzero(folded.word_edges[:-1] & ~is_space(folded.codes))
+        for length, hashes in _prefix_hashes(folded.codes, edges, lengths):
+            as_long = lengths == length
+            known, holders = self.short_hashes[as_long], self.short_items[as_long]
+            whole = folded.word_edges.take(edges + length, mode="clip")
+            positions, firsts = edges[whole], np.searchsorted(known, hashes[whole])
+            counts = np.searchsorted(known, hashes[whole], side="right") - firsts
+            for part in slices_by_weight(counts, HITS_AT_ONCE):
+                items = holders[ranges(firsts[part], counts[part])]
+                at = np.repeat(positions[part], counts[part])
+                texts = np.searchsorted(folded.bounds, at, side="right") - 1
+                equal = at + length <= folded.bounds[texts + 1]
+                for offset in range(length):
+                    wanted = self.codes[self.bounds[items] + offset]
+                    equal &= folded.codes.take(at + offset, mode="clip") == wanted
+                texts, items, at = texts[equal], items[equal], at[equal]
+                spans = np.stack([at, at + length - 1])
+                yield _match_rows(folded, texts, items, length, np.zeros_like(at), spans)
+
     def _full_windows(
         self, strips: np.ndarray, grams: np.ndarray
     ) -> Iterator[tuple[np.ndarray, ...]]:
@@ -271,11 +319,21 @@ class PassageIndex:
             goes_on = (done < most) & (cells.min(axis=0) // width <= budget(most))
             alive, cells = alive[goes_on], cells.compress(goes_on, axis=1)
 
-        firsts = np.clip(lowest + first_diagonals, begins, ends - 1)
-        lasts = np.clip(lowest + last_diagonals + lengths - 1, begins, ends - 1)
-        firsts, lasts = folded.origins[np.stack([firsts, lasts])] - folded.original_bounds[texts]
-        scores = lengths - EDIT_WEIGHT * edits
-        return np.column_stack([texts, items, -scores, edits, firsts, lasts + 1])[lengths > 0]
+        spans = np.clip(lowest + [first_diagonals, last_diagonals + lengths - 1], begins, ends - 1)
+        return _match_rows(folded, texts, items, lengths, edits, spans)[lengths > 0]
+
+
+def _match_rows(
+    folded: FoldedTexts,
+    texts: np.ndarray,
+    items: np.ndarray,
+    lengths: np.ndarray | int,
+    edits: np.ndarray,
+    spans: np.ndarray,
+) -> np.ndarray:
+    """Rows of text, item, negated score, edits, start and stop, from the first and last codes."""
+    starts, lasts = folded.origins[spans] - folded.original_bounds[texts]
+    return np.column_stack([texts, items, EDIT_WEIGHT * edits - lengths, edits, starts, lasts + 1])
 
 
 def _next_row(cells: np.ndarray, differs: np.ndarray) -> np.ndarray:
@@ -297,6 +355,22 @@ def _best(matches: np.ndarray) -> np.ndarray:
     return matches[run_bounds(matches[:, 0], matches[:, 1])[:-1]]
 
 
+def _is_word_character(character: str) -> bool:
+    """Letters, marks and digits, but not those of East Asian scripts, whose words run together."""
+    return category(character)[0] in "LMN" and east_asian_width(character) != "W"
+
+
+def _prefix_hashes(
+    codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct length, with the hash of that many codes from every start on."""
+    hashes = np.zeros(len(starts), np.uint32)
+    for length in range(1, lengths.max(initial=0) + 1):
+        hashes = (hashes + codes.take(starts + length - 1, mode="clip")) * GRAM_MULTIPLIER
+        if length in lengths:
+            yield length, hashes
+
+
 def _gram_hashes(codes: np.ndarray, q: int) -> np.ndarray:
     n_grams = max(len(codes) - q + 1, 0)
     hashes = np.zeros(n_grams, np.uint32)

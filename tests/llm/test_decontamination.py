@@ -23,6 +23,7 @@ from tests.llm.corpora import (
 )
 
 QUESTION = "Which river runs through the café district of Éloria, and in which year was it dammed?"
+WORD_EDGE = r"(?:(?<!\w)|(?!\w))"
 
 
 def folded(text):
@@ -44,7 +45,11 @@ def brute_force(texts, items, matching):
     size = matching.passage_chars
     for number, item in enumerate(folded(item).rstrip(" ") for item in items):
         shortest = min(len(item), matching.excerpt_chars, size)
-        for row, text in enumerate(map(folded, texts) if len(item) >= matching.min_chars else []):
+        for row, text in enumerate(map(folded, texts) if item else []):
+            if len(item) < matching.min_chars:
+                if re.search(WORD_EDGE + re.escape(item) + WORD_EDGE, text):
+                    yield [row, number, 0]
+                continue
             matches = [
                 (qgram_search.EDIT_WEIGHT * edits - length, edits)
                 for at in range(len(item) - shortest + 1)
@@ -122,6 +127,16 @@ def test_evenly_spread_edits_are_found_up_to_the_budget():
     assert list(brute_force(texts, [QUESTION], Matching())) == expected
 
 
+def test_short_items_match_exactly_and_as_whole_words():
+    items = ["What is 7 x 8?", "café", "首都はどこ", "café", " "]
+    quoting = ['Q: "WHAT is\n7 x 8?"', "cafés, a Café.", "国の首都はどこですか"]
+    clean = ["somewhat is 7 x 8?", "What is 7 x 9?", "cafés", "ca", "fé", "", "caf"]
+    expected = [[0, 0, 0], [1, 1, 0], [1, 3, 0], [2, 2, 0]]
+    assert search(quoting + clean, items, Matching()) == expected
+    assert search([""], items, Matching()) == search(["caf"], ["café"], Matching()) == []
+    assert search(["a"], ["a"], Matching()) == [[0, 0, 0]]
+
+
 def test_unrelated_text_is_never_aligned_and_halves_in_two_texts_do_not_match():
     index = PassageIndex.of(pa.array([QUESTION]), Matching())
     unrelated = FoldedTexts.of(pa.array([prose(Random(1), 50_000)]), Matching().q)
@@ -135,6 +150,7 @@ def test_spans_point_into_the_original_text_and_blocks_change_nothing(spark):
     docs = corpus(spark, [(1, f"😀  é: {quote} Discuss."), (2, f"{other}!"), (3, "clean")])
     items = benchmark(spark, [(10, QUESTION), (10, QUESTION), (11, other), (12, "clean")])
     expected = [(1, 10, 0, 6, 6 + len(quote)), (2, 11, 0, 0, min(len(other), 128))]
+    expected.append((3, 12, 0, 0, len("clean")))
     for block_chars in (1, 10_000):
         leaks = find_leaks(docs, items, block_chars=block_chars)
         assert rows_of(leaks, "doc_id", "item_id", "edits", "start", "stop") == expected
