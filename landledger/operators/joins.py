@@ -1,15 +1,74 @@
 """Joins that hold up when one key has a large share of all rows."""
 
+from collections import defaultdict
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landledger.functions.columns import ColumnOrName
 from landledger.storage.scratch import checkpoint
 
 MAX_BROADCAST_KEYS = 1_000_000
 MORE_THAN_ANY_PARTITION_COUNT = 2**24
 
+# Hot keys are cut so finely that no partition suffers from getting a few pieces too many.
+PIECES_PER_PARTITION = 8
+
+
+class CountedSummary:
+    """One narrow row per key, to be joined back to the rows that it counts in the column ``count``.
+
+    The counts tell which keys are hot before any row is shuffled. Adaptive execution is not needed,
+    and would go by compressed bytes, in which the rows of a hot key hardly show. Keys must be
+    numbers or digests, and not null.
+    """
+
+    def __init__(self, summary: DataFrame, key: str, count: str) -> None:
+        self.key = key
+        self.count = count
+        self.summary = checkpoint(summary)
+        self.n_keys, n_rows = self.summary.agg(F.count("*"), F.sum(count)).first()
+        settings = summary.sparkSession.conf
+        n_pieces = PIECES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+        self.piece_rows = ceil((n_rows or 1) / n_pieces)
+        broadcasts_are_off = settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+        self.fits_broadcast = self.n_keys <= MAX_BROADCAST_KEYS and not broadcasts_are_off
+
+    def join(self, rows: DataFrame, spread_by: Sequence[ColumnOrName]) -> DataFrame:
+        """Give each row its summary, by broadcast if there are few keys and else with salt."""
+        if self.fits_broadcast:
+            return rows.join(F.broadcast(self.summary), self.key)
+        return self.join_salted(rows, spread_by)
+
+    def join_salted(self, rows: DataFrame, spread_by: Sequence[ColumnOrName]) -> DataFrame:
+        """Join by shuffle, with the rows of each hot key dealt into pieces by ``spread_by``.
+
+        Only the summaries of hot keys are copied. The salt depends on nothing but a row's values,
+        so a task that is run again sends every row where it went before.
+        """
+        n_pieces = self._n_pieces()
+        salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), n_pieces))
+        copies = self.summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
+        return salted.join(copies, [self.key, "_salt"]).drop("_salt")
+
+    def hot_keys(self, n_rows: Column) -> dict[object, int]:
+        """The keys for which ``n_rows``, some of their rows, fill over a piece; and how many pieces.
+
+        There are fewer such keys than pieces in all, whatever the size of the data.
+        """
+        hot = self.summary.where(n_rows > self.piece_rows)
+        return dict(hot.select(self.key, F.ceil(n_rows / self.piece_rows)).collect())
+
+    def _n_pieces(self) -> Column:
+        """Rounded up to powers of two, so that a row's key is looked for in only a few sets."""
+        keys_by_pieces = defaultdict(list)
+        for key, n_pieces in self.hot_keys(F.col(self.count)).items():
+            keys_by_pieces[2 ** (n_pieces - 1).bit_length()].append(key)
+        cases = [F.when(F.col(self.key).isin(keys), n) for n, keys in keys_by_pieces.items()]
+        return F.coalesce(*cases, F.lit(1))
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner"

@@ -12,21 +12,33 @@ from pyspark.sql import functions as F
 from landledger.functions.columns import ColumnOrName
 from landledger.functions.numbers import fill_missing, percent
 from landledger.operators.exports import AFTER, BEFORE
-from landledger.operators.joins import broadcast_if_few, join_summary
+from landledger.operators.joins import CountedSummary, broadcast_if_few
 from landledger.operators.ranking import first_per_group
 from landledger.vocabulary import CROSSTAB_TOTALS, RUN_YEAR
 
 
 def extents(cells: DataFrame, *file_columns: str) -> DataFrame:
-    """One row per file, with ``n_rows`` and ``n_cols``: its highest row and column number."""
+    """Per file: ``n_rows`` and ``n_cols``, its highest row and column number, and ``n_cells``."""
     return cells.groupBy("file_id", *file_columns).agg(
-        F.max("row_no").alias("n_rows"), F.max("col_no").alias("n_cols")
+        F.max("row_no").alias("n_rows"),
+        F.max("col_no").alias("n_cols"),
+        F.count("*").alias("n_cells"),
     )
 
 
 def with_extent(cells: DataFrame) -> DataFrame:
-    """Add ``n_rows`` and ``n_cols`` to every cell."""
-    return join_summary(cells, broadcast_if_few(extents(cells)), ["file_id"])
+    """Add ``n_rows`` and ``n_cols`` to every cell. Copies of a cell may come out merged.
+
+    Where the cells have to be shuffled, a large file is spread over tasks by their position. That
+    would not spread the copies of one cell, so in a file that has far more cells than places, the
+    tasks that read the copies merge them first.
+    """
+    files = CountedSummary(extents(cells), "file_id", "n_cells")
+    surplus = F.col("n_cells") - F.col("n_rows").cast("long") * F.col("n_cols")
+    if not files.fits_broadcast and (inflated := files.hot_keys(surplus)):
+        is_inflated = F.col("file_id").isin(*inflated)
+        cells = cells.where(~is_inflated).union(cells.where(is_inflated).distinct())
+    return files.join(cells, spread_by=["row_no", "col_no"]).drop("n_cells")
 
 
 def of_first_files(

@@ -5,7 +5,7 @@ import pytest
 
 from landledger.session import get_session
 from tests.dirty_data import make_tables
-from tests.helpers import write_tables
+from tests.helpers import with_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -24,6 +24,18 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def without_adaptation(spark):
+    """Leaves skew to the operators: no broadcasts, no adaptive execution, and many partitions."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": "40",
+    }
+    with with_settings(spark, settings):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data folders."""

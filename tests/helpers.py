@@ -7,12 +7,14 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from statistics import median
 from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from landledger.definitions import standalone
 from landledger.sources.schemas import SCHEMAS
@@ -80,6 +82,27 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_evenly_spread(frame: DataFrame) -> None:
+    """No partition has over three times the rows of the median one."""
+    sizes = [size for _, size in frame.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) >= 32 and max(sizes) <= 3 * median(sizes), sorted(sizes)
+
+
+@contextmanager
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 @contextmanager
 def recording_plans(spark: SparkSession) -> Iterator[Callable[..., list[str]]]:
     """Record the plan of every checkpoint and Parquet write, by the job description in force."""

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from landledger.operators import flows
 from landledger.operators.aggregates import ConflictError, require_unique
 from landledger.operators.hierarchy import resolve_roots
-from landledger.operators.joins import broadcast_if_few, join_summary, join_targets
-from landledger.operators.matrix import extents
+from landledger.operators.joins import CountedSummary, broadcast_if_few, join_summary, join_targets
+from landledger.operators.matrix import extents, with_extent
 from landledger.operators.ranking import number_rows, pareto_front
 from landledger.operators.repeats import sum_once
 from landledger.operators.series import fill_years, linear_trend
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_evenly_spread, assert_same_rows, physical_plan, rows_of
 
 FLOW_SCHEMA = "run_id bigint, model_year int, from_label string, to_label string, area_km2 double"
 
@@ -122,6 +122,50 @@ def test_the_cells_of_a_huge_file_are_split_among_tasks(spark, capsys):
     assert "skew=true" in capsys.readouterr().out
 
 
+def cells_with_a_hot_file(spark, hot_place):
+    """File -1 has half of all cells, at the given places. Every other file has ten by ten."""
+    number = F.floor(F.col("id") / 2)
+    is_hot = F.col("id") % 2 == 0
+    place = F.when(is_hot, hot_place(number)).otherwise(number % 100)
+    return spark.range(0, 200_000, 1, 8).select(
+        F.when(is_hot, -1).otherwise(F.floor(number / 100)).alias("file_id"),
+        (F.floor(place / 10) + 1).cast("int").alias("row_no"),
+        (place % 10 + 1).cast("int").alias("col_no"),
+    )
+
+
+@pytest.mark.usefixtures("without_adaptation")
+@pytest.mark.parametrize(
+    ("hot_place", "hot_rows"),
+    [(lambda number: number, 10_000), (lambda number: F.least(number, F.lit(29)), 3)],
+    ids=["a huge matrix", "copies of one cell"],
+)
+def test_no_task_gets_a_hot_file_even_without_adaptive_execution(spark, hot_place, hot_rows):
+    cells = cells_with_a_hot_file(spark, hot_place)
+    sized = with_extent(cells)
+    assert "Broadcast" not in physical_plan(sized)
+    assert_evenly_spread(sized)
+
+    n_rows = F.when(F.col("file_id") == -1, hot_rows).otherwise(10)
+    assert rows_of(sized.distinct()) == rows_of(cells.distinct().select("*", n_rows, F.lit(10)))
+
+
+@pytest.mark.usefixtures("without_adaptation")
+def test_keys_of_any_heat_keep_each_of_their_rows_once(spark):
+    key = F.unhex(F.md5(F.floor(F.log2(F.col("id") + 1)).cast("string"))).alias("key")
+    rows = spark.range(50_000).select(key, "id")
+    summary = CountedSummary(rows.groupBy("key").count(), "key", "count")
+    joined = summary.join(rows, ["id"])
+    assert len(set(summary.hot_keys(F.col("count")).values())) > 5
+    assert rows_of(joined) == rows_of(rows.join(rows.groupBy("key").count(), "key"))
+    assert_evenly_spread(joined)
+
+
+def test_the_extents_of_few_files_are_broadcast(spark):
+    plan = physical_plan(with_extent(cells_with_a_hot_file(spark, lambda number: number)))
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(("limit", "broadcast"), [(200_000, True), (199_999, False)])
 def test_keys_are_broadcast_only_up_to_the_limit(spark, capsys, limit, broadcast):
