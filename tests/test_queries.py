@@ -5,7 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from landledger.definitions import sql_for, statements
 from landledger.queries import QUERIES
@@ -25,6 +26,16 @@ DOCUMENTED_COLUMNS = dict(re.findall(r"^\| `(\w+)` \| .* \| (.*) \|$", QUERY_GUI
 # All pairs of rows, all rows in one task, or Python called row by row.
 UNSCALABLE = "CartesianProduct|BroadcastNestedLoopJoin|Exchange SinglePartition|BatchEvalPython"
 
+# Spark's own runtime filters gather one sketch of fixed size from each task, and no rows.
+BLOOM_FILTER_MERGE = (
+    r"Exchange SinglePartition[^\n]*\n[ :]*\+- "
+    r"ObjectHashAggregate\(keys=\[\], functions=\[partial_bloom_filter_agg\("
+)
+
+
+def unscalable_steps(*plans: str) -> list[str]:
+    return re.findall(UNSCALABLE, re.sub(BLOOM_FILTER_MERGE, "", "".join(plans)))
+
 
 def plan_of(result: DataFrame, capsys, mode: str = "simple") -> str:
     result.explain(mode)
@@ -56,11 +67,17 @@ def running(spark, request):
 @pytest.mark.parametrize(("name", "folder"), COMPARISONS)
 def test_query_matches_its_sql_with_scalable_plans(running, request, name, folder):
     plans, rows = running[name, folder].result()
-    assert not re.findall(UNSCALABLE, "".join(plans))
+    assert not unscalable_steps(*plans)
     assert_matches_sql(rows, sql_for(name), request.getfixturevalue(folder))
     assert rows.num_rows > 0 or folder != "dirty_dir", "the dirty data never reaches this query"
 
 
+def test_a_global_window_or_list_counts_as_unscalable(spark):
+    rows = spark.range(0, 100, 1, 4)
+    for whole in (F.row_number().over(Window.orderBy(-F.col("id"))), F.collect_list("id")):
+        assert unscalable_steps(physical_plan(rows.select(whole))) == ["Exchange SinglePartition"]
+
+
 @pytest.mark.parametrize("folder", ["empty_dir"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_the_documented_columns_and_no_rows(running, name, folder):
