@@ -54,9 +54,9 @@ class CountedSummary:
         return salted.join(copies, [self.key, "_salt"]).drop("_salt")
 
     def hot_keys(self, n_rows: Column) -> dict[object, int]:
-        """The keys for which ``n_rows``, some of their rows, fill over a piece; and how many pieces.
+        """The keys of which ``n_rows`` fill more than one piece, with the pieces that they fill.
 
-        There are fewer such keys than pieces in all, whatever the size of the data.
+        ``n_rows`` is at most a key's count, so such keys are fewer than the pieces of all rows.
         """
         hot = self.summary.where(n_rows > self.piece_rows)
         return dict(hot.select(self.key, F.ceil(n_rows / self.piece_rows)).collect())
