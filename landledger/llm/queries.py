@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from landledger.llm.decontamination import mark_contaminated
 from landledger.llm.language_model import score_texts, train_language_model
 from landledger.llm.line_dedup import remove_similar_lines
+from landledger.llm.mixing import cyclic_weights, mix_sources
 from landledger.llm.piece_encoding import PieceModel, encode_and_decode
 from landledger.llm.quality_classifier import score_quality, train_quality_classifier
 from landledger.llm.quality_rules import REPEATED_PHRASES, TOO_SHORT, apply_quality_rules
@@ -14,6 +15,7 @@ from landledger.llm.simhash import find_near_duplicates
 from landledger.llm.substring_dedup import remove_repeated_passages
 from landledger.llm.support.words import words_of
 from landledger.llm.tables import piece_model_path, read_table
+from landledger.storage.scratch import checkpoint
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,6 +125,20 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix takes of each document, with the sources weighing 5, 2 and 1 in turn.
+
+    The mix is half as large again as the corpus, and has no document more than twice.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    n_words = F.size(words_of(F.col("text"))).alias("n_words")
+    sized = checkpoint(docs.select("doc_id", "source", n_words))
+    weights = cyclic_weights(sized, (5, 2, 1))
+    mixed = mix_sources(sized, weights, F.col("n_words"), total_ratio=1.5, max_epochs=2)
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
