@@ -16,9 +16,9 @@ from landledger.sources.csv_files import broken, check_files
 from landledger.sources.run_files import RunFiles
 from landledger.sources.schemas import SCHEMAS
 from landledger.sources.standard_lookups import load_lookups
-from landledger.sources.tables import Lookups, Tables
-from landledger.storage.editions import publish_table
-from landledger.storage.scratch import checkpoint, new_folder, staged
+from landledger.sources.tables import LOADS, Lookups, Tables
+from landledger.storage.editions import Edition, Editions, publish_table
+from landledger.storage.scratch import checkpoint, new_folder, staged, store
 
 # The label and the measure by which each loaded table is summarised.
 SUMMARISED_BY = {
@@ -49,22 +49,30 @@ def load_feeds(files: RunFiles, lookups: Lookups, output: str) -> dict[str, Data
 
     In each of them, the runs that ``files`` lists lose their earlier rows, and all others keep
     theirs. The lookups are stored alongside. A load that stops is simply made again.
+
+    Feed rows are stored with the number of their load, and its runs are announced at the end. That
+    is how streams learn which rows to withdraw, even if a run now has none.
     """
     spark = files.listing.sparkSession
     runs = checkpoint(files.listing.select("run_id").distinct())
+    this_load = _begin_load(spark, output)
+    load_no = F.lit(this_load.number).alias("load_no")
 
     def load(name: str, rows: DataFrame) -> DataFrame:
         return load_runs(rows, runs, f"{output}/{name}")
 
     with staged(check_files(files.read()), "family") as checked:
-        loads = {**split_into_feeds(checked), "broken_files": broken(checked)}
-        steps = {name: partial(load, name, rows) for name, rows in loads.items()}
+        steps = {"broken_files": partial(load, "broken_files", broken(checked))}
+        for name, rows in split_into_feeds(checked).items():
+            steps[name] = partial(load, name, rows.select("*", load_no))
         for name, rows in vars(lookups).items():
             steps[name] = partial(publish_table, rows, f"{output}/{name}")
         tables = run_together(spark, steps)
 
-    loaded_cells = tables["ghg_cells"].join(runs, "run_id", "left_semi")
-    return {**tables, "fact_ghg": load("fact_ghg", gas_fact(loaded_cells, lookups))}
+    loaded_cells = tables["ghg_cells"].where(F.col("load_no") == this_load.number)
+    tables["fact_ghg"] = load("fact_ghg", gas_fact(loaded_cells, lookups))
+    store(runs.select("run_id", load_no), f"{this_load.folder}/runs")
+    return tables
 
 
 def split_into_feeds(checked: DataFrame) -> dict[str, DataFrame]:
@@ -90,3 +98,9 @@ def file_summary(rows: DataFrame, label: str, measure: str) -> DataFrame:
         F.count_if(F.isnull(measure)).alias("n_missing"),
         total(F.abs(measure)).alias("abs_sum"),
     )
+
+
+def _begin_load(spark: SparkSession, output: str) -> Edition:
+    """Take the next number for good, so that the rows of a stopped load never mix with another."""
+    with Editions(spark, f"{output}/{LOADS}").publishing() as load:
+        return load

@@ -3,6 +3,7 @@
 A table that a job has published in the subfolder ``NAME`` is found as well.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,9 @@ from landledger.storage.locations import Location
 
 MAX_BROADCAST_BYTES = 1024 * 1024
 
+# The subfolder in which the loads into the feeds are numbered, and list their runs.
+LOADS = "loads"
+
 
 @dataclass(frozen=True)
 class Lookups:
@@ -39,26 +43,29 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         edition = self._published(name)
         if edition and "keys" in edition.notes:
-            table = KeyedTable(self.spark, edition.root).read()
+            table = KeyedTable(self.spark, edition.root).read().drop("load_no")
         else:
             path = edition.folder if edition else self._location(name).path
             table = self.spark.read.schema(SCHEMAS[name]).parquet(path)
         return _with_finite_measures(table, name)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream, which picks up the Parquet files that are added to it.
+        """The table as a stream, which picks up the Parquet files that are added to it."""
+        rows = self._follow(SCHEMAS[name], [f"{name}.parquet"], files_per_batch)
+        return _with_finite_measures(rows, name)
+
+    def stream_feed(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """The rows of all loads into a feed, as a stream, each with its ``load_no``.
 
-        Each load into a published feed arrives as one more delivery, and withdraws no earlier one.
+        Parquet files that are simply added to the feed count as load 0.
         """
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if edition := self._published(name):
-            loads = reader.parquet(KeyedTable(self.spark, edition.root).loads_pattern())
-            return _with_finite_measures(loads.dropna(subset="file_id"), name)
-        # A stream takes a folder or a pattern; the braces let the table be a single file too.
-        pattern = self.folder / f"{{{name}}}.parquet"
-        return _with_finite_measures(reader.parquet(pattern.path), name)
+        patterns = [f"{name}.parquet", f"{name}/*/loaded"]
+        rows = self._follow(f"{SCHEMAS[name]}, load_no int", patterns, files_per_batch)
+        return _with_finite_measures(rows.fillna(0, "load_no"), name)
+
+    def stream_loads(self) -> DataFrame:
+        """``run_id`` and ``load_no`` of each run that a finished load replaced, as a stream."""
+        return self._follow("run_id bigint, load_no int", [f"{LOADS}/*/runs"], None)
 
     def lookup(self, name: str) -> DataFrame:
         """A lookup table, marked for broadcast if it is small and joined by shuffle otherwise."""
@@ -66,6 +73,13 @@ class Tables:
         stored = Location(self.spark, edition.folder) if edition else self._location(name)
         return F.broadcast(table) if stored.size_bytes() <= MAX_BROADCAST_BYTES else table
 
+    def _follow(self, schema: str, paths: Sequence[str], files_per_batch: int | None) -> DataFrame:
+        """As a pattern in braces, a path may also be a single file, or not exist yet."""
+        reader = self.spark.readStream.schema(schema)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet((self.folder / f"{{{','.join(paths)}}}").path)
+
     def _published(self, name: str) -> Edition | None:
         if self._location(name).exists():
             return None

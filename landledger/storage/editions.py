@@ -51,8 +51,12 @@ class Editions:
 
     def current(self) -> Edition | None:
         number = self._highest_number()
-        if number == 0:
-            return None
+        return self.numbered(number) if number else None
+
+    def numbered(self, number: int) -> Edition:
+        """The current edition or an earlier one, counted from 1."""
+        if not self._record(number).exists():
+            raise FileNotFoundError(f"{self.root} has no edition {number}")
         return Edition(self.root, number, **json.loads(self._record(number).read_text()))
 
     def require_current(self) -> Edition:

@@ -3,33 +3,25 @@
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from landledger.operators.joins import join_summary
+from landledger.operators.joins import broadcast_if_few, join_summary
 from landledger.storage.editions import Editions
-from landledger.storage.locations import Location
-
-LOAD = "_load"
-KEY_ONLY = "_key_only"
+from landledger.storage.scratch import store
 
 
 class KeyedTable:
-    """Upserts and deletes by key, each applied as a whole or not at all.
+    """Upserts by anti-join and union, each published as a new edition or not at all.
 
-    A load writes only its own rows, as a new layer, so its cost does not depend on the size of the
-    table. Reading takes each key from the newest layer that has it. When there are ``max_layers``
-    layers, the next load folds the recent ones into its own.
+    An edition is the whole table in plain Parquet, with one subfolder for each side of the union:
+    ``loaded`` has the new rows, and ``kept`` the earlier rows of all other keys.
 
     The ``keys`` must not be null, and need only be given to create the table.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, keys: Sequence[str] = (), max_layers: int = 16
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str] = ()) -> None:
         self.spark = spark
-        self.max_layers = max_layers
         self._editions = Editions(spark, root)
         self.keys = self.note("keys") or list(keys)
         if keys and self.keys != list(keys):
@@ -43,81 +35,31 @@ class KeyedTable:
         edition = self._editions.current()
         return edition.notes.get(name) if edition else None
 
-    def layers(self) -> list[str]:
-        """The folders that the table now consists of. Its other editions are obsolete."""
-        return [self._path(layer) for layer in self.note("layers") or ()]
-
-    def loads_pattern(self) -> str:
-        """A glob pattern for the folders of all loads, present and future, as they were given."""
-        return self._path("*/load")
-
     def read(self) -> DataFrame:
         """The rows as they are now. Later loads do not change the returned frame."""
-        notes = self._editions.require_current().notes
-        newest = self._newest(notes["layers"], StructType.fromJson(notes["schema"]))
-        return newest.where(~F.col(KEY_ONLY)).drop(LOAD, KEY_ONLY)
+        edition = self._editions.require_current()
+        schema = StructType.fromJson(edition.notes["schema"])
+        return self.spark.read.schema(schema).parquet(edition.folder, recursiveFileLookup=True)
 
     def replace(
-        self,
-        rows: DataFrame,
-        covering: DataFrame | None = None,
-        deleted: Column | bool = False,
-        **notes: Any,
-    ) -> None:
-        """Make ``rows`` the only rows of their keys.
+        self, rows: DataFrame, covering: DataFrame | None = None, **notes: Any
+    ) -> DataFrame:
+        """Make ``rows`` the only rows of their keys, and return the stored copy of them.
 
-        A key is left without rows if it occurs only in ``covering``, or only in rows for which
-        ``deleted`` holds. The ``notes`` are stored in the same step, which lets a caller recognise
-        a load that it has already made.
+        A key that occurs only in ``covering`` is left without rows. The ``notes`` are stored in the
+        same step, which lets a caller recognise a load that it has already made.
         """
-        previous = self._editions.current()
-        layers = previous.notes["layers"] if previous else []
-        load = rows.withColumn(KEY_ONLY, F.lit(deleted).eqNullSafe(True))
-        if layers and covering is not None:
-            emptied = covering.select(*self.keys).distinct().withColumn(KEY_ONLY, F.lit(True))
-            load = load.unionByName(emptied, allowMissingColumns=True)
+        earlier = self.read() if self.exists() else None
+        if earlier is not None and dict(rows.dtypes) != dict(earlier.dtypes):
+            raise ValueError(f"Cannot load the columns {rows.dtypes} into {earlier.dtypes}")
 
+        notes |= {"keys": self.keys, "schema": rows.schema.jsonValue()}
         with self._editions.publishing(**notes) as edition:
-            load = load.withColumn(LOAD, F.lit(edition.number))
-            if previous:
-                _require_same_columns(load.schema, StructType.fromJson(previous.notes["schema"]))
-            layers = [*layers, self._write(load, f"{edition.name}/load")]
-            if len(layers) > self.max_layers:
-                start = self._fold_start(layers)
-                folded = self._newest(layers[start:], load.schema)
-                layers = [*layers[:start], self._write(folded, f"{edition.name}/folded")]
-            edition.notes.update(keys=self.keys, layers=layers, schema=load.schema.jsonValue())
-
-    def _newest(self, layers: Sequence[str], schema: StructType) -> DataFrame:
-        rows = self._scan(layers, schema)
-        if len(layers) == 1:
-            return rows
-        # The oldest layer is usually by far the largest, and it supersedes nothing.
-        later_rows = self._scan(layers[1:], schema)
-        latest = later_rows.groupBy(*self.keys).agg(F.max(LOAD).alias("_latest"))
-        return (
-            join_summary(rows, latest, self.keys, "left")
-            .where(F.col(LOAD) == F.coalesce("_latest", LOAD))
-            .select(*schema.names)
-        )
-
-    def _fold_start(self, layers: Sequence[str]) -> int:
-        """Rewrite a layer only once the layers above it have grown to its own size."""
-        sizes = [Location(self.spark, self._path(layer)).size_bytes() for layer in layers]
-        outgrown = (at for at, size in enumerate(sizes[:-2]) if size <= sum(sizes[at + 1 :]))
-        return next(outgrown, len(layers) - 2)
-
-    def _scan(self, layers: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*map(self._path, layers))
-
-    def _write(self, rows: DataFrame, layer: str) -> str:
-        rows.write.parquet(self._path(layer))
-        return layer
-
-    def _path(self, layer: str) -> str:
-        return f"{self._editions.root}/{layer}"
-
-
-def _require_same_columns(new: StructType, stored: StructType) -> None:
-    if {f.name: f.dataType for f in new} != {f.name: f.dataType for f in stored}:
-        raise ValueError(f"Cannot load {new.simpleString()} into {stored.simpleString()}")
+            loaded = store(rows, f"{edition.folder}/loaded")
+            if earlier is not None:
+                keys = loaded.select(self.keys)
+                keys = keys if covering is None else keys.union(covering.select(self.keys))
+                replaced = broadcast_if_few(keys.distinct())
+                kept = join_summary(earlier, replaced, self.keys, "left_anti")
+                store(kept.select(rows.columns), f"{edition.folder}/kept")
+        return loaded

@@ -4,30 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landledger.functions.numbers import total
-from landledger.operators.joins import join_summary
-from landledger.operators.repeats import drop_repeats
+from landledger.operators.repeats import POSITION
 from landledger.plans.emission_totals import is_stated_total
 from landledger.sources.tables import Tables
-from landledger.storage.keyed_table import KeyedTable
-from landledger.storage.scratch import checkpoint, new_folder
-from landledger.streaming.runner import CATCH_UP, Pace, maintain_table
+from landledger.storage.scratch import new_folder
+from landledger.streaming.reloads import RUN_LOAD, LiveReport
+from landledger.streaming.runner import CATCH_UP, Pace
 from landledger.vocabulary import MILLION, RUN_YEAR
 
 
-def merge_totals(arrived: DataFrame, stored: KeyedTable) -> DataFrame:
-    """Add stated totals to a table of them, and return all totals of the years that they touch.
-
-    Copies are merged by the task that reads them, before any shuffle. Merging the same totals
-    again changes nothing, so a batch can be replayed.
-    """
-    totals = drop_repeats(arrived, *RUN_YEAR, "written_at", "tonnes")
-    if stored.exists():
-        years = totals.select(*RUN_YEAR).distinct()
-        earlier = join_summary(stored.read(), years, RUN_YEAR, "left_semi")
-        totals = totals.unionByName(earlier).distinct()
-    totals = checkpoint(totals)
-    stored.replace(totals)
-    return totals
+def arriving_totals(tables: Tables, pace: Pace) -> DataFrame:
+    """The stated totals of the emission feed, as a stream."""
+    totals = tables.stream_feed("ghg_cells", pace.files_per_batch).where(is_stated_total())
+    return totals.select(*RUN_LOAD, "model_year", "written_at", *POSITION, "tonnes")
 
 
 def nets(totals: DataFrame) -> DataFrame:
@@ -39,15 +28,16 @@ def nets(totals: DataFrame) -> DataFrame:
     )
 
 
+NET_EMISSIONS = LiveReport(POSITION, nets)
+
+
 def stream_ghg_net(
     spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep a table of net emissions per run and year. A repeated cell counts once, however late."""
-    output = output or new_folder(spark, "nets")
-
-    def changed_nets(batch: DataFrame, _: KeyedTable) -> DataFrame:
-        stored = KeyedTable(batch.sparkSession, f"{output}/totals", RUN_YEAR)
-        return nets(merge_totals(batch, stored))
+    """Keep a table of net emissions per run and year. A repeated cell counts once, however late.
 
-    cells = Tables(spark, data_dir).stream("ghg_cells", pace.files_per_batch)
-    return maintain_table(cells.where(is_stated_total()), RUN_YEAR, output, pace, changed_nets)
+    A run that is loaded again loses all its earlier totals.
+    """
+    tables = Tables(spark, data_dir)
+    output = output or new_folder(spark, "nets")
+    return NET_EMISSIONS.follow(arriving_totals(tables, pace), tables.stream_loads(), output, pace)

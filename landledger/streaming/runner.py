@@ -1,13 +1,13 @@
 """Running a stream into a stored table, exactly once across restarts.
 
-No stream here has a watermark: exports arrive months late and must still count. State is therefore
-never evicted, so it is kept to a few numbers per key, on disk.
+No stream here has a watermark: exports arrive months late and must still count. State therefore
+never expires with time, so it is kept to a few numbers per key, on disk.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from landledger.storage.keyed_table import KeyedTable
@@ -44,13 +44,14 @@ def maintain_table(
     output: str,
     pace: Pace,
     merge: Callable[[DataFrame, KeyedTable], DataFrame] | None = None,
-    deleted: Column | bool = False,
+    report: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Keep ``output/table`` current from a stream of updates, and return it when the stream ends.
 
     Each batch replaces the rows of its keys, with itself or with what ``merge`` makes of it and the
-    table so far. Rows for which ``deleted`` holds withdraw their key. The batch's number is stored
-    with the change, so a replayed batch is not applied again.
+    table so far. With a ``report``, the table gets the report of those rows instead, and loses the
+    keys that it leaves out. The batch's number is stored with the change, so a replayed batch is
+    not applied again.
     """
     spark = updates.sparkSession
 
@@ -59,9 +60,12 @@ def maintain_table(
         if table.note("batch_id") == batch_id:
             # The state of a batch is only saved when its rows are consumed.
             batch.write.format("noop").mode("append").save()
+            return
+        rows = merge(batch, table) if merge else batch
+        if report:
+            table.replace(report(rows), covering=rows, batch_id=batch_id)
         else:
-            rows = merge(batch, table) if merge else batch
-            table.replace(rows, deleted=deleted, batch_id=batch_id)
+            table.replace(rows, batch_id=batch_id)
 
     run(updates.writeStream.outputMode("update").foreachBatch(apply), output, pace)
     table = KeyedTable(spark, f"{output}/table", keys)

@@ -1,15 +1,17 @@
 """Water use, followed while runs write their files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landledger.operators.repeats import LINE_POSITION
 from landledger.plans.water import REGION_YEAR, water_fact
 from landledger.sources import scans
 from landledger.sources.csv_files import check_files
 from landledger.sources.families import family_files
 from landledger.sources.tables import Tables
 from landledger.storage.scratch import new_folder
-from landledger.streaming.runner import CATCH_UP, Pace, maintain_table, run
+from landledger.streaming.reloads import LiveReport
+from landledger.streaming.runner import CATCH_UP, Pace, run
 from landledger.vocabulary import WATER_LIMIT_PCT
 
 FILE_DETAILS = ("file_path", "reason", "file_text")
@@ -36,21 +38,36 @@ def stream_file_ingest(
     return stored.where(F.col("outcome") == "loaded").drop("outcome", *FILE_DETAILS)
 
 
+def arriving_shares(tables: Tables, pace: Pace) -> DataFrame:
+    """The lines of the water feed that state the share of a region, as a stream."""
+    lines = tables.stream_feed("water_rows", pace.files_per_batch)
+    columns = [*REGION_YEAR, "load_no", "written_at", *LINE_POSITION, "share_pct"]
+    return lines.dropna(subset=["region_name", "share_pct"]).select(columns)
+
+
+def is_over_limit() -> Column:
+    """Whether a line has its region use more water than it may."""
+    return F.col("share_pct") > WATER_LIMIT_PCT
+
+
+def alerts(current_lines: DataFrame) -> DataFrame:
+    """The regions that are over the limit, with the share and the file that says so."""
+    columns = [*REGION_YEAR, "share_pct", "file_id", "written_at"]
+    return current_lines.where(is_over_limit()).select(columns)
+
+
+WATER_ALERTS = LiveReport(("model_year", "region_name"), alerts)
+
+
 def stream_water_alerts(
     spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep a table of the regions that their newest line puts over the limit.
 
     The state remembers the newest line of compliant regions too. Otherwise an old export that
-    arrives late would raise an alert that a newer one has already cleared.
+    arrives late would raise an alert that a newer one has already cleared. If a run is loaded again
+    without the newer export, that alert does return.
     """
-    rows = Tables(spark, data_dir).stream("water_rows", pace.files_per_batch)
-    current = (
-        rows.dropna(subset=["region_name", "share_pct"])
-        .groupBy(*REGION_YEAR)
-        .agg(F.max(F.struct("written_at", "file_id", "row_no", "share_pct")).alias("line"))
-        .select(*REGION_YEAR, "line.share_pct", "line.file_id", "line.written_at")
-    )
+    tables = Tables(spark, data_dir)
     output = output or new_folder(spark, "alerts")
-    cleared = F.col("share_pct") <= WATER_LIMIT_PCT
-    return maintain_table(current, REGION_YEAR, output, pace, deleted=cleared)
+    return WATER_ALERTS.follow(arriving_shares(tables, pace), tables.stream_loads(), output, pace)

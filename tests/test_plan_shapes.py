@@ -3,13 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from landledger.queries import QUERIES
 from landledger.session import RUNTIME_DEFAULTS
 from landledger.sources.tables import Tables
 from landledger.storage.keyed_table import KeyedTable
-from landledger.streaming.emissions import merge_totals
-from landledger.vocabulary import RUN_YEAR
+from landledger.streaming.emissions import NET_EMISSIONS
 from tests.helpers import physical_plan, recording_plans
 
 
@@ -52,10 +52,10 @@ def test_land_flows_move_without_python(spark, sample_dir, name):
 
 
 def test_copies_of_a_streamed_total_are_merged_before_the_shuffle(spark, sample_dir, tmp_path):
-    cells = Tables(spark, sample_dir).read("ghg_cells")
+    cells = Tables(spark, sample_dir).read("ghg_cells").withColumn("load_no", F.lit(1))
     with recording_plans(spark) as plans:
-        merge_totals(cells, KeyedTable(spark, str(tmp_path), RUN_YEAR))
-    assert re.search(r"Exchange.*\n.*HashAggregate\(keys=\[.*col_no", plans()[0])
+        NET_EMISSIONS.merge(cells, KeyedTable(spark, str(tmp_path), ["run_id"]))
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit \[.*col_no.*Partial", plans()[0])
 
 
 def test_queries_leave_the_session_as_it_was(spark, sample_dir):

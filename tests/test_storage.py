@@ -4,6 +4,7 @@ from pathlib import Path
 from random import Random
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from landledger.storage.editions import Editions, publish_table, read_published
 from landledger.storage.keyed_table import KeyedTable
 from landledger.storage.locations import Location
 from landledger.storage.scratch import checkpoint, new_folder, shared_folder, staged
-from tests.helpers import rows_of
+from tests.helpers import current_folder, rows_of
 
 
 def pairs(spark, *rows):
@@ -44,11 +45,10 @@ def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     assert editions.current() == faster
 
 
-def test_a_keyed_table_behaves_like_a_dictionary_while_its_layers_fold(spark, tmp_path):
-    random, table = Random(4), KeyedTable(spark, str(tmp_path), ["key"], max_layers=3)
+def test_a_keyed_table_behaves_like_a_dictionary_and_is_plain_parquet(spark, tmp_path):
+    random, table = Random(4), KeyedTable(spark, str(tmp_path), ["key"])
     expected = {key: [key] for key in range(5_000)}
     table.replace(pairs(spark, *[(key, key) for key in expected]))
-    (base,) = table.layers()
     for load in range(8):
         changes = {key: [load] * random.randint(0, 2) for key in random.sample(range(6), 3)}
         rows = [(key, value) for key, values in changes.items() for value in values]
@@ -57,8 +57,7 @@ def test_a_keyed_table_behaves_like_a_dictionary_while_its_layers_fold(spark, tm
         assert rows_of(table.read()) == [
             (key, v) for key, values in expected.items() for v in values
         ]
-    assert len(table.layers()) <= 3
-    assert table.layers()[0] == base
+    assert rows_of(pq.read_table(current_folder(spark, tmp_path))) == rows_of(table.read())
 
 
 def test_a_load_that_fails_leaves_the_table_as_it_was(spark, tmp_path):

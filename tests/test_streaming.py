@@ -2,7 +2,6 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
 from random import Random
 
 import pytest
@@ -14,7 +13,14 @@ from landledger.storage.keyed_table import KeyedTable
 from landledger.streaming.arrivals import stream_export_sessions
 from landledger.streaming.runner import Pace
 from landledger.streaming.water import stream_file_ingest, stream_water_alerts
-from tests.helpers import assert_matches_sql, at_minute, deliver, rows_of, write_tables
+from tests.helpers import (
+    assert_matches_sql,
+    at_minute,
+    deliver,
+    forget_last_batch,
+    rows_of,
+    write_tables,
+)
 
 STREAM_INPUTS = {
     "stream_file_ingest": "run_files",
@@ -25,14 +31,6 @@ STREAM_INPUTS = {
 }
 
 
-def forget_last_batch(output: Path) -> None:
-    """Leave the progress as if the stream had died between storing a batch and recording that."""
-    commits = output / "progress/commits"
-    last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
-    (commits / str(last)).unlink()
-    (commits / f".{last}.crc").unlink(missing_ok=True)
-
-
 @pytest.mark.parametrize(("name", "table"), STREAM_INPUTS.items())
 def test_a_restart_loses_and_doubles_nothing(spark, dirty_tables, tmp_path, name, table):
     rows = Random(6).sample(dirty_tables[table], len(dirty_tables[table]))
