@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from landledger.jobs.concurrency import run_together
 from landledger.jobs.subjects import SUBJECTS
 from landledger.jobs.subjects.base import Frames, Subject
-from landledger.sinks.run_reports import check_file_names, rename_reports
+from landledger.sinks.run_reports import check_file_names, check_titles, rename_reports
 from landledger.sinks.text_files import write_files
 from landledger.sources.catalog import catalog
 from landledger.sources.csv_files import broken, check_files
@@ -52,16 +52,22 @@ def build_all(
     output: str,
     base_year: int = BASE_YEAR,
     file_names: Mapping[str, str] | None = None,
+    titles: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
     """Publish ``catalog``, each subject and finally ``manifest`` below ``output``.
 
+    By its usual name, a report can be given another in ``file_names``, and other ``titles`` for the
+    columns that do not depend on the data.
+
     A build counts as finished once its manifest is published. Until then, starting it again keeps
     the parts that are done, provided that it is given the same files, lookups and options.
     """
+    titles = {name: list(leading) for name, leading in (titles or {}).items()}
     check_file_names(file_names or {})
+    check_titles(titles)
     spark = files.listing.sparkSession
     finished = Editions(spark, f"{output}/manifest").current()
-    options = {"base_year": base_year, "file_names": dict(file_names or {})}
+    options = {"base_year": base_year, "file_names": dict(file_names or {}), "titles": titles}
     notes = {
         "build": finished.number + 1 if finished else 1,
         "inputs": _fingerprint(files, lookups),
@@ -81,14 +87,10 @@ def build_all(
         steps["subjects"] = partial(_publish_subjects, subjects, files, output, notes)
     run_together(spark, steps)
 
-    manifests = spark.read.parquet(*subject_folders(spark, output, "manifest"))
-    return publish_table(manifests, f"{output}/manifest", **notes)
-
-
-def subject_folders(spark: SparkSession, output: str, part: str) -> list[str]:
-    """Where each subject of a build now keeps one of its parts, such as ``reports``."""
-    editions = [Editions(spark, f"{output}/{name}").require_current() for name in SUBJECTS]
-    return [f"{edition.folder}/{part}" for edition in editions]
+    editions = {name: Editions(spark, f"{output}/{name}").require_current() for name in SUBJECTS}
+    folders = [f"{name}/{edition.name}" for name, edition in editions.items()]
+    manifests = spark.read.parquet(*[f"{output}/{folder}/manifest" for folder in folders])
+    return publish_table(manifests, f"{output}/manifest", **notes, subjects=folders)
 
 
 def build_subject(

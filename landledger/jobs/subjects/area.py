@@ -42,7 +42,7 @@ class Area(Subject):
 
     def documents(self, facts: Frames, results: DataFrame) -> DataFrame:
         path = report_path(F.format_string("area_by_%s.csv", "report"))
-        return wide_csv.render(wide_csv.cells(results, path, "member", "area_km2"))
+        return self.csv_files(wide_csv.cells(results, path, "member", "area_km2"))
 
     def rejects(self, checked: DataFrame, facts: Frames) -> Frames:
         return {

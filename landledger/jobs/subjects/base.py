@@ -1,12 +1,14 @@
 """What the report jobs ask of a subject."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
+from landledger.sinks import wide_csv
+from landledger.sinks.run_reports import titles_by_path
 from landledger.sources.tables import Lookups
 from landledger.vocabulary import BASE_YEAR
 
@@ -17,7 +19,8 @@ Frames = Mapping[str, DataFrame]
 class Subject(ABC):
     """A group of reports that are built from the same families of files.
 
-    ``file_names`` maps the usual name of a report file to the one that it should get instead.
+    ``file_names`` maps the usual name of a report file to the one that it should get instead, and
+    ``titles`` maps it to other titles for its leading columns.
     """
 
     name: ClassVar[str]
@@ -26,6 +29,7 @@ class Subject(ABC):
     lookups: Lookups
     base_year: int = BASE_YEAR
     file_names: Mapping[str, str] = field(default_factory=dict)
+    titles: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     @abstractmethod
     def facts(self, checked: DataFrame) -> Frames:
@@ -46,3 +50,7 @@ class Subject(ABC):
     def rejects(self, checked: DataFrame, facts: Frames) -> Frames:
         """Rows of sound files that the reports cannot use, by quarantine table."""
         return {}
+
+    def csv_files(self, cells: DataFrame) -> DataFrame:
+        """The fragments of wide CSV reports, under the titles that were asked for."""
+        return wide_csv.render(cells, titles_by_path(self.titles))

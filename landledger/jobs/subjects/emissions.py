@@ -71,7 +71,7 @@ class Emissions(Subject):
             _breakdown_cells(results),
             _first_and_last_year_cells(ends),
         ]
-        csv_files = wide_csv.render(reduce(DataFrame.union, cells))
+        csv_files = self.csv_files(reduce(DataFrame.union, cells))
         return csv_files.union(emission_detail.last_year_json(ends))
 
 

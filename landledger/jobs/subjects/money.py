@@ -37,7 +37,7 @@ class Money(Subject):
         return breakdowns.unionByName(profit)
 
     def documents(self, facts: Frames, results: DataFrame) -> DataFrame:
-        return wide_csv.render(_breakdown_cells(results).union(_profit_cells(results)))
+        return self.csv_files(_breakdown_cells(results).union(_profit_cells(results)))
 
 
 def _breakdown_cells(results: DataFrame) -> DataFrame:

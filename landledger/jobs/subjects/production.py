@@ -26,4 +26,4 @@ class Production(Subject):
 
     def documents(self, facts: Frames, results: DataFrame) -> DataFrame:
         path = report_path("production_by_commodity.csv")
-        return wide_csv.render(wide_csv.cells(results, path, "commodity", "quantity_kt"))
+        return self.csv_files(wide_csv.cells(results, path, "commodity", "quantity_kt"))

@@ -27,7 +27,7 @@ class Water(Subject):
     def documents(self, facts: Frames, results: DataFrame) -> DataFrame:
         values = results.unpivot(list(REGION_YEAR), list(MEASURE_FILES), "measure", "value")
         path = report_path(recode("measure", MEASURE_FILES))
-        return wide_csv.render(wide_csv.cells(values, path, "region_name", "value"))
+        return self.csv_files(wide_csv.cells(values, path, "region_name", "value"))
 
     def rejects(self, checked: DataFrame, facts: Frames) -> Frames:
         return {"lines": rejected_lines(facts["water"])}

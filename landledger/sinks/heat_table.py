@@ -10,7 +10,8 @@ from landledger.sinks.text_files import fragment, fragments
 TABLE_START = '<meta charset="utf-8">\n<table class="heat">\n<tr><th></th>'
 TABLE_END = "</tr>\n</table>\n"
 COLUMN_TITLE = '<th scope="col">%s</th>'
-ROW_START = '</tr>\n<tr><th scope="row">%s</th>'
+ROW_TITLE = '<th scope="row">'
+ROW_START = f"</tr>\n<tr>{ROW_TITLE}%s</th>"
 CELL = '<td style="background-color: rgba(230, 85, 13, %.3f)">%s</td>'
 CELL_NUMBER = r">([^<>%]*)%?</td>"
 

@@ -1,7 +1,7 @@
 """Where the report files of a run go, and how to read them again."""
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,6 +52,21 @@ SITE_FILE_NAMES = {
     "water_share_of_limit.csv": "water_1_percent_to_limit.csv",
     "water_volume.csv": "water_2_volum_to_limit.csv",
 }
+CSV_REPORTS = tuple(name for name in SITE_FILE_NAMES if name.endswith(".csv"))
+
+# The one report with several lines for a year, which its second column tells apart.
+PERIOD_REPORT = "GHG_first_and_last_year.csv"
+
+# How many leading columns do not depend on the data, in the reports that have more than the year.
+FIXED_COLUMNS = {"production_profit.csv": 6, "GHG_net_and_cumulative.csv": 3, PERIOD_REPORT: 2}
+
+# The titles of the leading columns, where the standard page templates read them by other names.
+SITE_TITLES = {
+    **{name: ("Year",) for name in CSV_REPORTS if name.startswith(("area", "GHG"))},
+    "GHG_net_and_cumulative.csv": ("year", "Net_emission", "Net_emission_cum"),
+    "GHG_by_sector.csv": ("year",),
+    PERIOD_REPORT: ("Year", "Irrigation"),
+}
 
 
 def report_path(file_name: Column | str) -> Column:
@@ -59,6 +74,27 @@ def report_path(file_name: Column | str) -> Column:
     return F.concat(F.lit("run_id="), F.col("run_id").cast("string"), F.lit("/"), F.lit(file_name))
 
 
+def run_of(path: str) -> Column:
+    """The ``run_id`` in a :func:`report_path`."""
+    return F.regexp_extract(path, r"\Arun_id=(-?\d+)/", 1).cast("long")
+
+
+def check_titles(titles: Mapping[str, Sequence[str]]) -> None:
+    """Refuse titles for anything but the columns that a CSV report has in every run."""
+    if unknown := sorted(titles.keys() - CSV_REPORTS):
+        raise ValueError(f"Unknown CSV reports {unknown}; choose from {list(CSV_REPORTS)}")
+    for name, leading in titles.items():
+        if len(leading) > (n_fixed := FIXED_COLUMNS.get(name, 1)):
+            raise ValueError(f"{name} takes at most {n_fixed} titles; the rest come from the data")
+
+
+def titles_by_path(titles: Mapping[str, Sequence[str]]) -> Column:
+    """The titles that were chosen for the report at ``path``, or null."""
+    name = paths.file_name("path")
+    cases = [F.when(name == report, F.lit([*leading])) for report, leading in titles.items()]
+    return F.coalesce(*cases, F.lit(None))
+
+
 def check_file_names(file_names: Mapping[str, str]) -> None:
     """Refuse a renaming after which the reports of a run would not each have a file of its own."""
     if unknown := sorted(file_names.keys() - SITE_FILE_NAMES.keys()):
@@ -85,10 +121,9 @@ def read_reports(spark: SparkSession, *folders: str, where: Column | None = None
 
     Only those are opened whose ``run_id`` and ``path`` meet the condition, if one is given.
     """
-    run_id = F.regexp_extract("path", r"\Arun_id=(-?\d+)/", 1).cast("long")
 
     def read(folder: str) -> DataFrame:
-        files = read_index(spark, folder).withColumn("run_id", run_id)
+        files = read_index(spark, folder).withColumn("run_id", run_of("path"))
         chosen = files if where is None else files.where(where)
         return with_text(chosen, Location(spark, folder), F.col("path"))
 

@@ -31,7 +31,7 @@ def cells(
     line_fields = [year.cast("string"), *([csv_text.quote(line_key)] if line_key else [])]
     return rows.select(
         path.alias("path"),
-        F.lit(f"year,{line_key}" if line_key else "year").alias("header_start"),
+        F.lit(line_key).cast("string").alias("key_title"),
         year,
         F.concat_ws(",", *line_fields).alias("line_start"),
         F.lit(member_rank).cast("int").alias("member_rank"),
@@ -48,8 +48,11 @@ def fixed_columns(table: DataFrame, path: Column, columns: Sequence[str]) -> Dat
     return cells(rows, F.col("path"), "member", "value", rank)
 
 
-def render(wide_cells: DataFrame) -> DataFrame:
-    """The fragments of the files that :func:`cells` describes. Absent and null cells are empty."""
+def render(wide_cells: DataFrame, titles: Column | None = None) -> DataFrame:
+    """The fragments of the files that :func:`cells` describes. Absent and null cells are empty.
+
+    ``titles`` may give, for each ``path``, an array of other titles for its leading columns.
+    """
     file = Window.partitionBy("path")
     by_member = file.orderBy("member_rank", "member")
     by_line = file.orderBy("model_year", "line_start")
@@ -66,7 +69,7 @@ def render(wide_cells: DataFrame) -> DataFrame:
         .withColumn("ends_line", F.lead(field_no).over(in_line).isNull())
         .withColumn("line_no", F.dense_rank().over(by_line))
     )
-    title = _field("header_start", field_no - 1, "member", field_no == F.col("width"))
+    title = _title(F.lit(titles).cast("array<string>"))
     cell = _field("line_start", F.col("previous_field"), "value", F.col("ends_line"))
     return fragments(
         placed,
@@ -75,13 +78,28 @@ def render(wide_cells: DataFrame) -> DataFrame:
     )
 
 
-def _field(start: str, previous_field: Column, content: str, ends_line: Column) -> Column:
+def _title(titles: Column) -> Column:
+    """A member's field of the header; that of the first member begins with the year and any key."""
+
+    def chosen(index: Column | int, usual: ColumnOrName) -> Column:
+        return F.coalesce(F.get(titles, index), usual)
+
+    field_no, has_key = F.col("field_no"), F.isnotnull("key_title")
+    keys = chosen(0, F.lit("year")), F.when(has_key, chosen(1, "key_title"))
+    member = chosen(field_no + has_key.cast("int"), "member")
+    start = F.concat_ws(",", *map(csv_text.quote, keys))
+    return _field(start, field_no - 1, member, field_no == F.col("width"))
+
+
+def _field(
+    start: ColumnOrName, previous_field: Column, content: ColumnOrName, ends_line: Column
+) -> Column:
     """A field with all that lies between it and the last filled one, and any end of its line."""
     comma = F.lit(",")
     field_no = F.col("field_no")
     return F.concat_ws(
         "",
-        F.when(previous_field == 0, F.col(start)),
+        F.when(previous_field == 0, as_column(start)),
         F.repeat(comma, field_no - previous_field),
         csv_text.quote(content),
         F.when(ends_line, F.concat(F.repeat(comma, F.col("width") - field_no), F.lit("\n"))),
