@@ -5,6 +5,8 @@ The output folder holds::
     build/                             the reports and facts, see :mod:`landledger.jobs.reports`
     sites/<edition>/run_id=<id>/       pages, static files, and the 32 reports in ``data/``
     sites/<edition>/skipped_pages/     the templates that could take no data, and why
+    sites/<edition>/assets/            the static files copied from a folder, with their checksums
+    sites/<edition>/unreadable_assets/ those that could not be copied, and why
     latest/run_id=<id>.html            a page that forwards to the run's current site
 
 A site is never changed. Publishing again makes a new one, and only then repoints the run's page in
@@ -14,17 +16,19 @@ A site is never changed. Publishing again makes a new one, and only then repoint
 import re
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landledger.functions import paths
+from landledger.jobs.chart_files import build_for_pages
 from landledger.jobs.embed import block_id, cut_pages, page_fragments
-from landledger.jobs.reports import build_all, subject_folders
+from landledger.jobs.site_assets import copy_assets, for_every_run
+from landledger.operators.aggregates import require_unique
 from landledger.sinks.pages import read_blocks
 from landledger.sinks.run_reports import SITE_FILE_NAMES, read_reports, report_path, report_values
 from landledger.sinks.text_files import fragment, fragments, write_files
 from landledger.sources.run_files import RunFiles
-from landledger.sources.sites import open_templates
+from landledger.sources.sites import Assets, open_templates
 from landledger.sources.standard_lookups import load_lookups
 from landledger.sources.tables import Tables
 from landledger.storage.editions import Edition, Editions
@@ -37,10 +41,6 @@ START_PAGE = "index.html"
 FORWARDING_PAGE = '<meta http-equiv="refresh" content="0; url=../sites/%s/run_id=%d/%s">\n'
 FORWARDED_SITE = re.compile(r"url=\.\./(sites/[^/]+/run_id=[^/]+)")
 
-# The blank site is copied for every run, so it has to be small enough to broadcast.
-MAX_TEMPLATE_FILES = 10_000
-MAX_TEMPLATE_BYTES = 64 * 1024 * 1024
-
 
 def publish_run_sites(
     spark: SparkSession,
@@ -55,34 +55,42 @@ def publish_run_sites(
     a blank site, or a data folder with the ``page_templates`` table, by default ``data_dir``.
     """
     output = output or new_folder(spark, "run-sites")
-    blank_site = open_templates(spark, templates or data_dir)
-    files = RunFiles.open(spark, data_dir)
-    lookups = load_lookups(Tables(spark, data_dir))
-    build_all(files, lookups, f"{output}/build", base_year, SITE_FILE_NAMES)
-    reports = read_reports(spark, *subject_folders(spark, f"{output}/build", "reports"))
-    return publish_sites(files.listing, reports, blank_site, output)
+    pages, assets = open_templates(spark, templates or data_dir)
+    files, lookups = RunFiles.open(spark, data_dir), load_lookups(Tables(spark, data_dir))
+    reports = build_for_pages(files, lookups, f"{output}/build", base_year).read()
+    return publish_sites(files.listing, reports, pages, output, assets)
 
 
 def publish_sites(
-    runs: DataFrame, reports: DataFrame, templates: DataFrame, output: str
+    runs: DataFrame,
+    reports: DataFrame,
+    templates: DataFrame,
+    output: str,
+    assets: Assets | None = None,
 ) -> DataFrame:
     """Publish a site for each ``run_id`` of ``runs``, and return what was read back from them.
 
-    A page that cannot take data is listed in ``skipped_pages`` and copied like a static file, so
-    that links to it still work. A template without text is left out.
+    ``reports`` has ``run_id``, ``report_file`` and ``file_text``. A page that cannot take data is
+    listed in ``skipped_pages`` and copied like a static file, so that links to it still work. The
+    ``assets`` supply every path that no template has a text for. Nothing of the blank site is
+    copied to the path of a report, where it could pass for the figures of a run that lacks them.
     """
     spark = runs.sparkSession
     runs = checkpoint(runs.select("run_id").distinct())
-    templates = checkpoint(cut_pages(templates.withColumnRenamed("template_id", "page_id")))
+    templates = cut_pages(templates.withColumnRenamed("template_id", "page_id"))
+    templates = require_unique(checkpoint(templates.where(~_is_report("file_path"))), ["file_path"])
+    site_paths = templates.where(F.isnotnull("file_text")).select("file_path")
     is_page = F.isnotnull("page_keyword")
     takes_data = is_page & F.isnull("reason")
 
-    copies = _for_every_run(templates, runs)
+    copies = for_every_run(templates, runs).withColumns(
+        {"site_id": F.col("run_id"), "path": report_path(F.col("file_path"))}
+    )
     data_files = checkpoint(reports).select(
         "run_id",
         F.col("run_id").alias("site_id"),
-        F.xxhash64("path").alias("file_id"),
-        F.concat(F.lit(REPORT_FOLDER), paths.file_name("path")).alias("file_path"),
+        F.xxhash64("run_id", "report_file").alias("file_id"),
+        F.concat(F.lit(REPORT_FOLDER), "report_file").alias("file_path"),
         "file_text",
     )
     whole_file = [report_path(F.col("file_path")).alias("path"), "file_text"]
@@ -96,7 +104,12 @@ def publish_sites(
     with Editions(spark, f"{output}/sites").publishing() as edition:
         write_files(pieces, edition.folder)
         store(skipped, f"{edition.folder}/skipped_pages")
-    _forward_to(edition, runs, templates, f"{output}/latest")
+        if assets:
+            static = assets.listing.where(~_is_report("path"))
+            static = static.join(site_paths.toDF("path"), "path", "left_anti")
+            copied = copy_assets(Assets(assets.root, static), runs, edition.folder)
+            site_paths = site_paths.union(copied.select("source_path"))
+    _forward_to(edition, runs, site_paths, f"{output}/latest")
     return _read_back(copies.where(takes_data), edition.folder)
 
 
@@ -108,30 +121,14 @@ def current_site(spark: SparkSession, output: str, run_id: int) -> str:
     return (Location(spark, output) / FORWARDED_SITE.search(address.read_text())[1]).path
 
 
-def _for_every_run(templates: DataFrame, runs: DataFrame) -> DataFrame:
-    """Each template once per run, with its ``site_id`` and its ``path`` in the edition."""
-    size = F.sum(F.coalesce(F.octet_length("file_text"), F.lit(0)))
-    reserved = F.col("file_path").isin([REPORT_FOLDER + name for name in SITE_FILE_NAMES.values()])
-    templates = templates.where(~reserved)
-    n_files, n_paths, n_bytes = templates.agg(
-        F.count("*"), F.count_distinct("file_path"), size
-    ).first()
-    if n_files > MAX_TEMPLATE_FILES or (n_bytes or 0) > MAX_TEMPLATE_BYTES:
-        raise ValueError(f"{n_files} files of {n_bytes} bytes are too much to copy into every site")
-    if n_paths < n_files:
-        raise ValueError("Every template needs a path of its own")
-    page_ids = F.lit([row.page_id for row in templates.select("page_id").collect()])
-    return (
-        runs.withColumn("page_id", F.explode(page_ids.cast("array<long>")))
-        .join(F.broadcast(templates), "page_id")
-        .withColumns({"site_id": F.col("run_id"), "path": report_path(F.col("file_path"))})
-    )
+def _is_report(site_path: str) -> Column:
+    return F.col(site_path).isin([REPORT_FOLDER + name for name in SITE_FILE_NAMES.values()])
 
 
-def _forward_to(edition: Edition, runs: DataFrame, templates: DataFrame, folder: str) -> None:
+def _forward_to(edition: Edition, runs: DataFrame, site_paths: DataFrame, folder: str) -> None:
     """Point the fixed address of each run at the start page of its site in an edition."""
     path = F.col("file_path")
-    pages = templates.where(path.endswith(".html") & F.isnotnull("file_text"))
+    pages = site_paths.where(path.endswith(".html"))
     start = pages.agg(F.min_by(path, F.struct(path != START_PAGE, path))).first()[0] or ""
     text = F.format_string(FORWARDING_PAGE, F.lit(edition.name), "run_id", F.lit(quote(start)))
     addresses = runs.withColumn("path", F.format_string("run_id=%d.html", "run_id"))

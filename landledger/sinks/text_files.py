@@ -68,9 +68,9 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _write_partition(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, root = fs.FileSystem.from_uri(uri)
+    write = partial(write_file, *fs.FileSystem.from_uri(uri))
     written = (
-        {"path": path, "size_bytes": _write(file_system, root, path, map(itemgetter(1), chunks))}
+        {"path": path, "size_bytes": write(path, map(itemgetter(1), chunks))}
         for path, chunks in groupby(_chunks(batches), itemgetter(0))
     )
     while rows := list(islice(written, INDEX_BATCH_ROWS)):
@@ -86,7 +86,10 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]
         yield from zip(paths.values.to_pylist(), (text.as_buffer() for text in texts), strict=True)
 
 
-def _write(file_system: fs.FileSystem, root: str, path: str, chunks: Iterator[pa.Buffer]) -> int:
+def write_file(
+    file_system: fs.FileSystem, root: str, path: str, chunks: Iterator[pa.Buffer | bytes]
+) -> int:
+    """Within a task, write a file that appears in one step, and return its size."""
     if {"", ".", ".."} & set(path.split("/")):
         raise ValueError(f"Not a plain relative path: {path!r}")
     target = f"{root}/{path}"

@@ -5,6 +5,7 @@ whose name starts with ``_`` or a dot. An archive of runs can hold more files th
 list, and an empty export is exactly what the quarantine has to report, so tasks do the walking.
 """
 
+import os
 import sys
 from collections.abc import Iterator
 from functools import partial, reduce
@@ -58,12 +59,17 @@ def with_text(files: DataFrame, root: Location, path: Column) -> DataFrame:
     It is null where the path is null, and for a file that is gone or not UTF-8. Any other failure
     to read fails the task, so that Spark tries again.
     """
-    work = files.agg(F.sum(F.col("size_bytes") + OPEN_COST_BYTES)).first()[0] or 0
-    dealt = _deal_out(files.withColumn("_path", path), work / BYTES_PER_TASK, "_path")
+    dealt = deal_by_size(files.withColumn("_path", path), "_path")
     schema = StructType([*files.schema, StructField("file_text", StringType())])
     return dealt.mapInArrow(partial(_read, root.arrow_uri()), schema)
 
 
+def deal_by_size(files: DataFrame, key: str) -> DataFrame:
+    """Spread a list of files over as many tasks as their ``size_bytes`` call for."""
+    work = files.agg(F.sum(F.col("size_bytes") + OPEN_COST_BYTES)).first()[0] or 0
+    return _deal_out(files, work / BYTES_PER_TASK, key)
+
+
 def _deal_out(rows: DataFrame, n_tasks: float, key: str) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(max(ceil(n_tasks), cores), key)
@@ -74,7 +80,7 @@ def _open_folders(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     prefix = f"{root.rstrip('/')}/"
     for batch in batches:
         for folder in batch["path"].to_pylist():
-            found = file_system.get_file_info(fs.FileSelector(prefix + folder))
+            found = _entries(file_system, prefix + folder)
             columns = [
                 [entry.path[len(prefix) :] for entry in found],
                 [entry.type == fs.FileType.Directory for entry in found],
@@ -84,6 +90,13 @@ def _open_folders(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
             yield pa.record_batch(columns, schema=batch.schema)
 
 
+def _entries(file_system: fs.FileSystem, folder: str) -> list[fs.FileInfo]:
+    if isinstance(file_system, fs.LocalFileSystem):
+        # A selector would silently leave out the links whose target is gone.
+        return file_system.get_file_info([entry.path for entry in os.scandir(folder)])
+    return file_system.get_file_info(fs.FileSelector(folder))
+
+
 def _read(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, root = fs.FileSystem.from_uri(uri)
     for batch in batches:

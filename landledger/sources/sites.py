@@ -1,6 +1,7 @@
 """The files of published report sites, from a table or from one folder per site."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from landledger.sources.folders import list_files, with_text
 from landledger.sources.run_files import list_trees
 from landledger.sources.tables import Tables
+from landledger.storage.locations import Location
 
 # In a site's folder: the pattern that finds each page, with the keyword of its data files.
 DEFAULT_PAGES = {
@@ -16,6 +18,20 @@ DEFAULT_PAGES = {
 }
 
 
+@dataclass(frozen=True)
+class Assets:
+    """Files below a ``root`` that every site gets as they are, by ``path`` and ``size_bytes``."""
+
+    root: Location
+    listing: DataFrame
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "Assets":
+        """All files below a folder, empty and hidden ones included."""
+        root = Location(spark, folder)
+        return cls(root, list_files(root))
+
+
 def open_sites(
     spark: SparkSession, data_dir: str, pages: Mapping[str, str] = DEFAULT_PAGES
 ) -> DataFrame:
@@ -32,23 +48,22 @@ def open_sites(
 
 def open_templates(
     spark: SparkSession, folder: str, pages: Mapping[str, str] = DEFAULT_PAGES
-) -> DataFrame:
-    """The ``page_templates`` table of a data folder or, if it has none, the files of a blank site.
+) -> tuple[DataFrame, Assets | None]:
+    """The ``page_templates`` table of a data folder or, if it has none, the pages of a blank site.
 
-    A blank site has its pages in ``pages/``. Files that are not UTF-8 text come without text.
+    A blank site has its pages in ``pages/``, and comes with all its files as assets, of any encoding.
     """
     tables = Tables(spark, folder)
     if tables.has("page_templates"):
-        return tables.read("page_templates")
+        return tables.read("page_templates"), None
     if not (tables.folder / "pages").exists():
         raise FileNotFoundError(f"{folder} has neither a page_templates table nor a pages folder")
-    path = F.col("path")
-    return with_text(list_files(tables.folder), tables.folder, path).select(
-        F.xxhash64(path).alias("template_id"),
-        path.alias("file_path"),
-        _keyword(path, pages),
-        "file_text",
+    path, assets = F.col("path"), Assets.open(spark, folder)
+    page_files = assets.listing.select("*", _keyword(path, pages)).dropna(subset="page_keyword")
+    templates = with_text(page_files, tables.folder, path).select(
+        F.xxhash64(path).alias("template_id"), path.alias("file_path"), "page_keyword", "file_text"
     )
+    return templates, assets
 
 
 def _keyword(path: Column, pages: Mapping[str, str]) -> Column:

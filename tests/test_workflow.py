@@ -23,6 +23,7 @@ from tests.helpers import assert_same_rows, rows_of, write_tree
 BLANK_SITE = {
     "index.html": '<a href="pages/area.html">Land</a> <a href="pages/water print.html">Print</a>',
     "assets/look.css": "a > b { margin: 0 }\r\n",
+    "assets/logo.png": b"\x89PNG\r\n\x1a\n\x00\xff",
     "pages/area.html": (
         '<link href="../assets/look.css"><div id="data_csv">stale</div><div class="content">'
         '<iframe src="../data/area_5_begin_end_area.html"></iframe>'
@@ -50,6 +51,8 @@ def test_a_tree_becomes_a_site_whose_links_resolve(spark, tmp_path, capsys):
     ]
     assert len(links) == 5 and all(link.is_file() for link in links)
     assert (site / "assets/look.css").read_bytes().decode() == BLANK_SITE["assets/look.css"]
+    assert (site / "assets/logo.png").read_bytes() == BLANK_SITE["assets/logo.png"]
+    assert "Year,Dry,Irrigated" in (site / "pages/area.html").read_text()
 
     empty_page = Path(current_site(spark, str(output), 8), "pages/area.html").read_text()
     assert "<pre" not in empty_page and "stale" not in empty_page
@@ -70,8 +73,8 @@ def test_publishing_again_replaces_a_site_whole_and_leaves_other_runs_alone(spar
     templates = spark.createDataFrame([page], SCHEMAS["page_templates"])
 
     def publish(name, *run_ids):
-        rows = [(run, f"run_id={run}/{name}", f"year,a<b\n2020,{run}\n") for run in run_ids]
-        reports = spark.createDataFrame(rows, "run_id long, path string, file_text string")
+        rows = [(run, name, f"year,a<b\n2020,{run}\n") for run in run_ids]
+        reports = spark.createDataFrame(rows, ["run_id", "report_file", "file_text"])
         return rows_of(publish_sites(reports, reports, templates, str(tmp_path)))
 
     def files_of(run):
