@@ -7,18 +7,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from landledger.audits.reconciliation import reconcile
+from landledger.audits.restatements import publish_restatements
+from landledger.jobs.chart_files import write_chart_files
 from landledger.jobs.embed import embed
 from landledger.jobs.feeds import load_feed_tables
 from landledger.jobs.incremental import merge_quantity_exports, refresh_net_emissions
 from landledger.jobs.reports import build_all
 from landledger.jobs.run_sites import current_site, publish_run_sites
+from landledger.jobs.site_assets import publish_assets
 from landledger.queries import QUERIES
 from landledger.session import get_session
 from landledger.sources.run_files import RunFiles
 from landledger.sources.sites import DEFAULT_PAGES, open_sites
 from landledger.sources.standard_lookups import load_lookups
 from landledger.sources.tables import Tables
+from landledger.sources.written_reports import WrittenReports
 from landledger.storage.editions import Editions
+from landledger.streaming.board import load_onto_board
 from landledger.streaming.runner import Pace
 from landledger.vocabulary import BASE_YEAR
 
@@ -45,7 +51,32 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Build the catalog, facts and all reports of every run."""
     lookups = load_lookups(Tables(spark, options.lookups or options.input))
     files = RunFiles.open(spark, options.input)
-    return build_all(files, lookups, options.output, options.base_year, dict(options.rename))
+    names, titles = dict(options.rename), {report: leading for report, *leading in options.titles}
+    return build_all(files, lookups, options.output, options.base_year, names, titles)
+
+
+def _charts(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Build all reports under the file names and column titles of the standard pages."""
+    return write_chart_files(spark, options.input, options.output, options.base_year)
+
+
+def _reconcile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Check that written reports add up, and show the years in which they do not."""
+    findings = reconcile(WrittenReports.open(spark, options.reports, options.build), options.output)
+    return findings.where("status != 'match'")
+
+
+def _restated(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List the figures that differ between two editions of written reports."""
+    old = WrittenReports.open(spark, options.old, options.old_build)
+    new = WrittenReports.open(spark, options.new, options.new_build)
+    return publish_restatements(old, new, options.output)
+
+
+def _assets(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Give every run a copy of a folder of static files."""
+    runs = RunFiles.open(spark, options.input).listing
+    return publish_assets(runs, options.static, options.output)
 
 
 def _embed(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -65,6 +96,12 @@ def _feeds(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return load_feed_tables(spark, options.input, options.output)
 
 
+def _board(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Load runs, or load them again, and bring the board of emissions and alerts up to date."""
+    lookups = load_lookups(Tables(spark, options.input))
+    return load_onto_board(RunFiles.open(spark, options.input), lookups, options.output)
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Update the net-emission report for the runs that have new files."""
     return refresh_net_emissions(RunFiles.open(spark, options.input), options.output)
@@ -129,6 +166,21 @@ def _parser() -> argparse.ArgumentParser:
         metavar=("REPORT", "FILE"),
         help="write a report file under another name",
     )
+    build.add_argument(
+        "--titles",
+        nargs="+",
+        action="append",
+        default=[],
+        metavar=("REPORT", "TITLE"),
+        help="give the leading columns of a CSV report other titles",
+    )
+    command(_charts, "input", "output").add_argument("--base-year", type=int, default=BASE_YEAR)
+
+    earlier_build = {"type": int, "help": "the number of a build in that folder, if not the latest"}
+    command(_reconcile, "reports", "output").add_argument("--build", **earlier_build)
+    restated = command(_restated, "old", "new", "output")
+    restated.add_argument("--old-build", **earlier_build)
+    restated.add_argument("--new-build", **earlier_build)
 
     command(_embed, "input", "output").add_argument(
         "--page", nargs=2, action="append", metavar=("PATH_PATTERN", "KEYWORD")
@@ -136,7 +188,9 @@ def _parser() -> argparse.ArgumentParser:
     sites = command(_sites, "input", "output")
     sites.add_argument("--templates", help="a blank site, if the input has no page_templates table")
     sites.add_argument("--base-year", type=int, default=BASE_YEAR)
+    command(_assets, "input", "static", "output")
     command(_feeds, "input", "output")
+    command(_board, "input", "output")
     command(_refresh, "input", "output")
     command(_merge, "input", "output")
 

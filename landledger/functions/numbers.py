@@ -10,6 +10,8 @@ from landledger.functions.columns import ColumnOrName, as_column
 # Stricter than a cast, which would also accept "NaN", "Infinity", "1d" and hexadecimal floats.
 DECIMAL_NUMBER = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 
+ROUNDING_ERROR = 1e-9
+
 
 def finite(value: ColumnOrName) -> Column:
     """The value, or null if it is infinite or NaN, which Spark sorts above infinity."""
@@ -57,3 +59,8 @@ def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
 def format_whole(value: ColumnOrName, suffix: str = "") -> Column:
     """Display text such as ``1,234``: halves go to the even neighbour, and ``-0`` is ``0``."""
     return F.concat(F.format_number(F.rint(value) + 0.0, 0), F.lit(suffix))
+
+
+def agrees_with(value: ColumnOrName, expected: ColumnOrName) -> Column:
+    """Whether two figures differ by no more than summing in another order could explain."""
+    return F.abs(as_column(value) - as_column(expected)) <= ROUNDING_ERROR * (1 + F.abs(expected))
