@@ -1,9 +1,11 @@
-"""Labels that the lookups lack, which reports drop or file under a default."""
+"""The labels in the feeds: what they are made of, and which of them the lookups lack."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landledger.functions.labels import fold
+from landledger.functions.labels import compose, fold, split_at
 from landledger.functions.numbers import total
 from landledger.operators import matrix
 from landledger.operators.aggregates import stack
@@ -47,3 +49,36 @@ def unknown_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "ghg_source": unknown_labels(ghg, "source_code", "tonnes", sources, "source_code"),
     }
     return stack(origins, "origin")
+
+
+def label_parts(cells: DataFrame, **origins: tuple[Column, str]) -> DataFrame:
+    """Each ``part`` of each distinct label, for origins that are a label and its separator.
+
+    One scan serves all origins, and a label is split once however many cells and files have it.
+    """
+    origin = F.col("origin")
+    labels = [label.alias(name) for name, (label, _) in origins.items()]
+    splits = [F.when(origin == name, split_at("label", at)) for name, (_, at) in origins.items()]
+    return (
+        cells.unpivot("file_id", labels, "origin", "label")
+        .where(F.isnotnull("label"))
+        .groupBy("origin", "label")
+        .agg(F.count_distinct("file_id").alias("n_files"))
+        .withColumn("parts", F.coalesce(*splits))
+        .select("*", F.size("parts").alias("n_parts"), F.posexplode("parts").alias("index", "part"))
+        .withColumn("part_no", F.col("index") + 1)
+        .select("origin", "label", "part_no", "part", "n_parts", "n_files")
+    )
+
+
+def split_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parts of packed row and column labels, such as animal and land type, listed or not."""
+    tables, row = Tables(spark, data_dir), F.col("row_label")
+    money_column = compose("irrigation", "money_type", "="), "="
+    ghg_column = compose("irrigation", "source_code", "+"), "+"
+    parts = [
+        label_parts(tables.read("money_cells"), money_row=(row, "-"), money_column=money_column),
+        label_parts(tables.read("crosstab_cells"), area_row=(row, " - ")),
+        label_parts(tables.read("ghg_cells"), ghg_row=(row, " - "), ghg_column=ghg_column),
+    ]
+    return reduce(DataFrame.union, parts)

@@ -1,5 +1,6 @@
 """Tidying, splitting and composing the labels that reports show."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -27,6 +28,16 @@ def compose(first: ColumnOrName, second: ColumnOrName, separator: str = " ") ->
     return F.concat(first, F.lit(separator), second)
 
 
+def split_at(label: ColumnOrName, separator: str) -> Column:
+    """The parts of a label between the occurrences of a literal separator, from left to right.
+
+    Nothing is trimmed and empty parts stay, so joining them restores the label. Null gives null.
+    """
+    if not separator:
+        raise ValueError("A separator cannot be empty")
+    return F.split(label, re.escape(separator))
+
+
 def collapse_equal(outer: ColumnOrName, inner: ColumnOrName) -> Column:
     """``outer - inner``, or the label just once where both are the same."""
     outer = as_column(outer)

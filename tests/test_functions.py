@@ -150,3 +150,11 @@ def test_fields_invert_the_standard_csv_writer(evaluate, rows, quoting):
         lambda file: F.transform(csv_text.lines(file), csv_text.fields), [text.getvalue()]
     )
     assert parsed == [[field or None for field in row] for row in rows]
+
+
+@pytest.mark.parametrize("separator", ["-", " - ", "=", "+", ".", "|", "\\E", "aa", "é"])
+def test_a_label_is_split_at_a_literal_separator_like_a_python_string(check, separator):
+    packed = ["", "Beef - natural land", "non-cereal", "a - - b ", "dry=Milk", "+irr++SOIL+", "aaa"]
+    packed += [separator, f"{separator}😀{separator}{separator}"]
+    expected = {label: label.split(separator) for label in packed} | {None: None}
+    check(lambda label: labels.split_at(label, separator), expected)
