@@ -34,10 +34,7 @@ def trace(flows: DataFrame) -> DataFrame:
 
     last_step = steps.agg(F.max("step")).first()[0] or 0
     for _ in range(last_step.bit_length()):
-        paired = checkpoint(matrices).withColumns(
-            {"is_second": F.col("step") % 2 == 1, "step": F.shiftright("step", 1)}
-        )
-        matrices = _product(paired.where("NOT is_second"), paired.where("is_second"), keys)
+        matrices = _products_of_neighbours(matrices, keys)
     names = {"from_label": "origin", "to_label": "label", "weight": "area_km2"}
     return matrices.select("run_id", *names, "n_steps").withColumnsRenamed(names)
 
@@ -82,9 +79,34 @@ def _product(
 ) -> DataFrame:
     """Multiply the matrices of ``weight`` with equal keys. One without a second stays as it is."""
     onward = second.select(*keys, "from_label", "to_label", "weight")
+    onward = onward.toDF(*keys, "to_label", "target", "factor")
+    return _sum_routes(first.join(onward, [*keys, "to_label"], "left"), keys, row)
+
+
+def _products_of_neighbours(matrices: DataFrame, keys: list[str]) -> DataFrame:
+    """Multiply each matrix of an even ``step`` by the next, if any, and halve the step numbers.
+
+    The column of the one meets the row of the other in an aggregate. Unlike a self-join, that reads
+    its input once, so all passes make one plan and need no checkpoints between them.
+    """
+    is_second = F.col("is_second")
+    arriving = F.when(~is_second, F.struct("from_label", "weight"))
+    onward = F.struct(F.col("to_label").alias("target"), F.col("weight").alias("factor"))
+    through = F.when(is_second, F.col("from_label")).otherwise(F.col("to_label"))
+    routes = (
+        matrices.withColumns({"is_second": F.col("step") % 2 == 1, "step": F.shiftright("step", 1)})
+        .groupBy(*keys, through.alias("to_label"))
+        .agg(F.collect_list(arriving), F.collect_list(F.when(is_second, onward)))
+        .toDF(*keys, "to_label", "arriving", "onward")
+        .select(*keys, "to_label", "onward", F.inline("arriving"))
+        .select("*", F.inline_outer("onward"))
+    )
+    return _sum_routes(routes, keys, "from_label")
+
+
+def _sum_routes(routes: DataFrame, keys: list[str], row: str) -> DataFrame:
     return (
-        first.join(onward.toDF(*keys, "to_label", "target", "factor"), [*keys, "to_label"], "left")
-        .groupBy(*keys, row, F.coalesce("target", "to_label").alias("to_label"))
+        routes.groupBy(*keys, row, F.coalesce("target", "to_label").alias("to_label"))
         .agg(F.sum(F.col("weight") * F.coalesce("factor", F.lit(1.0))).alias("weight"))
         .where(F.col("weight") > 0)
     )

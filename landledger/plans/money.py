@@ -1,7 +1,5 @@
 """Revenue, cost and profit of the land uses in a run."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
