@@ -2,8 +2,8 @@
 
 from landledger.analysis import ensembles, land, scenarios, trends
 from landledger.analysis import emissions as emission_analysis
-from landledger.audits import areas, files, labels, revisions, totals
-from landledger.jobs import embed, feeds, reports, run_sites
+from landledger.audits import areas, files, labels, reconciliation, revisions, totals
+from landledger.jobs import chart_files, embed, feeds, reports, run_sites
 from landledger.models import clusters, emulator, plausibility, rules, water_risk
 from landledger.plans import (
     area,
@@ -16,7 +16,7 @@ from landledger.plans import (
     water,
 )
 from landledger.sources import catalog, published, scans
-from landledger.streaming import arrivals
+from landledger.streaming import arrivals, board
 from landledger.streaming import emissions as emission_streams
 from landledger.streaming import water as water_streams
 
@@ -26,6 +26,7 @@ QUERIES = {
         embed.embed_report_data,
         embed.route_by_keyword,
         run_sites.publish_run_sites,
+        chart_files.write_chart_files,
         feeds.load_feed_tables,
         reports.build_report_data,
         reports.production_report_job,
@@ -87,6 +88,8 @@ QUERIES = {
         files.year_bounds,
         files.header_drift_audit,
         labels.unknown_label_audit,
+        labels.split_label,
+        reconciliation.report_reconciliation,
         revisions.export_revisions,
         totals.matrix_margin_audit,
         totals.ghg_stated_vs_detail,
@@ -124,5 +127,6 @@ QUERIES = {
         emission_streams.stream_ghg_net,
         water_streams.stream_file_ingest,
         water_streams.stream_water_alerts,
+        board.stream_run_board,
     )
 }
