@@ -5,14 +5,12 @@ decoded, shuffled or held in memory.
 """
 
 import errno
-import sys
 from collections.abc import Iterator
 from functools import partial
 from hashlib import sha256
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from landledger.sinks.text_files import write_file
@@ -20,9 +18,6 @@ from landledger.sources.folders import deal_by_size
 from landledger.storage.locations import Location
 from landledger.storage.scratch import store
 
-# Tasks receive the functions of this module as code, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 CHECKSUMS = pa.schema(
     {"path": pa.string(), "size_bytes": pa.int64(), "sha256": pa.string(), "reason": pa.string()}
 )

@@ -5,7 +5,6 @@ that data back. Both work on one page at a time; routing, escaping and assembly
 """
 
 import io
-import sys
 from collections.abc import Iterator
 from functools import partial
 from html.parser import HTMLParser
@@ -13,16 +12,12 @@ from itertools import accumulate
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landledger.sinks.text_files import by_file
 from landledger.storage.locations import Location
 
-# Tasks receive the functions of this module as code, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 DATA_DIV_ID = "data_csv"
 CONTENT_CLASS = "content"
 FILE_ATTRIBUTE = "data-file-id"

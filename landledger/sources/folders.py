@@ -6,14 +6,12 @@ list, and an empty export is exactly what the quarantine has to report, so tasks
 """
 
 import os
-import sys
 from collections.abc import Iterator
 from functools import partial, reduce
 from math import ceil
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -21,9 +19,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 from landledger.storage.locations import Location
 from landledger.storage.scratch import checkpoint
 
-# Tasks receive the functions of this module as code, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 ENTRY_SCHEMA = "path string, is_folder boolean, size_bytes bigint, modified_us bigint"
 
 FOLDERS_PER_TASK = 1000

@@ -51,7 +51,7 @@ def open_templates(
 ) -> tuple[DataFrame, Assets | None]:
     """The ``page_templates`` table of a data folder or, if it has none, the pages of a blank site.
 
-    A blank site has its pages in ``pages/``, and comes with all its files as assets, of any encoding.
+    A blank site has its pages in ``pages/``, and all its files are returned as assets too.
     """
     tables = Tables(spark, folder)
     if tables.has("page_templates"):
