@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from landledger.functions.columns import ColumnOrName
 from landledger.functions.numbers import fill_missing, percent
 from landledger.operators.exports import AFTER, BEFORE
-from landledger.operators.joins import CountedSummary, broadcast_if_few
+from landledger.operators.joins import CountedSummary
 from landledger.operators.ranking import first_per_group
 from landledger.vocabulary import CROSSTAB_TOTALS, RUN_YEAR
 
@@ -27,18 +27,8 @@ def extents(cells: DataFrame, *file_columns: str) -> DataFrame:
 
 
 def with_extent(cells: DataFrame) -> DataFrame:
-    """Add ``n_rows`` and ``n_cols`` to every cell. Copies of a cell may come out merged.
-
-    Where the cells have to be shuffled, a large file is spread over tasks by their position. That
-    would not spread the copies of one cell, so in a file that has far more cells than places, the
-    tasks that read the copies merge them first.
-    """
-    files = CountedSummary(extents(cells), "file_id", "n_cells")
-    surplus = F.col("n_cells") - F.col("n_rows").cast("long") * F.col("n_cols")
-    if not files.fits_broadcast and (inflated := files.hot_keys(surplus)):
-        is_inflated = F.col("file_id").isin(*inflated)
-        cells = cells.where(~is_inflated).union(cells.where(is_inflated).distinct())
-    return files.join(cells, spread_by=["row_no", "col_no"]).drop("n_cells")
+    """Add ``n_rows`` and ``n_cols`` to every cell. Copies of a cell may come out merged."""
+    return _join_extents(cells, extents(cells))
 
 
 def of_first_files(
@@ -47,7 +37,7 @@ def of_first_files(
     """The cells of the first file in ``file_order`` of each group, with that file's extent."""
     file_columns = [name for name in cells.columns if name in (*per, *RUN_YEAR, "written_at")]
     files = first_per_group(extents(cells, *file_columns), per, file_order)
-    return cells.join(broadcast_if_few(files.select("file_id", "n_rows", "n_cols")), "file_id")
+    return _join_extents(cells, files.drop(*file_columns))
 
 
 def in_body() -> Column:
@@ -121,6 +111,20 @@ def chart_coordinates() -> list[Column]:
     return [(F.col("col_no") - 1).alias("x"), (F.col("n_rows") - F.col("row_no")).alias("y")]
 
 
+def _join_extents(cells: DataFrame, file_extents: DataFrame) -> DataFrame:
+    """Where the cells have to be shuffled, a large file is spread over tasks by their position.
+
+    That would not spread the copies of one cell. So in a file that has far more cells than places,
+    the tasks that read the copies merge them first.
+    """
+    files = CountedSummary(file_extents, "file_id", "n_cells")
+    surplus = F.col("n_cells") - F.col("n_rows").cast("long") * F.col("n_cols")
+    if not files.fits_broadcast and (inflated := files.hot_keys(surplus)):
+        is_inflated = F.col("file_id").isin(*inflated)
+        cells = cells.where(~is_inflated).union(cells.where(is_inflated).distinct())
+    return files.join(cells, spread_by=["row_no", "col_no"]).drop("n_cells")
+
+
 def _matrix_row():
     return Window.partitionBy("run_id", "file_id", "row_no")
 
