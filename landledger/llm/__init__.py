@@ -8,10 +8,3 @@ otherwise, these rules hold for all of them:
 - Other columns pass through, whatever their names. One that is named like an output is replaced.
 - An empty table gives an empty result with the usual columns.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with the job, so that executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

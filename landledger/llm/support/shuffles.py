@@ -4,19 +4,22 @@ Some operators shuffle a few bytes for nearly every word of a corpus. As rows of
 would cost several times their size, so a task sends one binary block to each *bucket* instead.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from landledger.llm.support.arrays import binary_array, flat_bytes, run_bounds
 from landledger.llm.support.corpus import text_chunks
 from landledger.storage.scratch import checkpoint
 
 BLOCKS = "bucket long, block binary"
-COUNTER_BUCKETS = 256
+COUNTER_SLICES = 256
+COUNTER_FAN_IN = 128
 
 
 def bucket_count(spark: SparkSession, amount: float, per_bucket: int) -> int:
@@ -48,15 +51,27 @@ def map_buckets(
     return blocks.groupBy("bucket").applyInArrow(run, schema)
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Cut sorted batches anew, so that no run of a numeric key straddles two of them."""
+    held = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*held, batch])
+        last_start = run_bounds(rows[key].to_numpy())[-2]
+        if last_start:
+            yield rows[:last_start]
+        held = [rows[last_start:]]
+    yield from held
+
+
 def count_over_corpus(
     docs: DataFrame, size: int, add: Callable[[np.ndarray, pa.Array], None]
 ) -> np.ndarray:
     """Fill a fixed number of counters from all texts.
 
     ``add(counters, texts)`` updates a task's own counters. These are summed slice by slice in a
-    shuffle, so that just one array is collected however many tasks there are.
+    tree, so neither the memory of a task nor what is collected depends on the number of tasks.
     """
-    bounds = np.linspace(0, size, min(size, COUNTER_BUCKETS) + 1).astype(np.int64)
+    bounds = np.linspace(0, size, min(size, COUNTER_SLICES) + 1).astype(np.int64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros(size, np.int32)
@@ -64,19 +79,30 @@ def count_over_corpus(
             add(counters, chunk["text"])
         if counters.any():
             blocks = binary_array(counters, bounds)
-            yield pa.record_batch({"bucket": np.arange(len(blocks)), "block": blocks})
+            first = TaskContext.get().partitionId() * COUNTER_SLICES
+            yield pa.record_batch({"bucket": first + np.arange(len(blocks)), "block": blocks})
 
-    def total(bucket: int, parts: np.ndarray) -> pa.RecordBatch:
-        sums = parts.reshape(-1, bounds[bucket + 1] - bounds[bucket]).sum(axis=0, dtype=np.int64)
-        return pa.record_batch({"bucket": [bucket], "block": [sums.tobytes()]})
-
-    blocks = docs.select("text").mapInArrow(count, BLOCKS)
+    blocks = _sum_level(docs.select("text").mapInArrow(count, BLOCKS), np.int32, np.diff(bounds))
+    while not blocks.where(F.col("bucket") >= COUNTER_SLICES).isEmpty():
+        blocks = _sum_level(blocks, np.int64, np.diff(bounds))
     totals = np.zeros(size, np.int64)
-    for bucket, block in map_buckets(blocks, np.dtype(np.int32), total, BLOCKS).collect():
+    for bucket, block in blocks.collect():
         totals[bounds[bucket] : bounds[bucket + 1]] = np.frombuffer(block, np.int64)
     return totals
 
 
+def _sum_level(blocks: DataFrame, counter: type, slice_lengths: np.ndarray) -> DataFrame:
+    """Sum every ``COUNTER_FAN_IN`` arrays into one. A bucket numbers an array, then its slice."""
+
+    def total(bucket: int, parts: np.ndarray) -> pa.RecordBatch:
+        parts = parts.reshape(-1, slice_lengths[bucket % COUNTER_SLICES])
+        return pa.record_batch({"bucket": [bucket], "block": [parts.sum(0, np.int64).tobytes()]})
+
+    parent = F.floor(F.col("bucket") / (COUNTER_SLICES * COUNTER_FAN_IN))
+    merged = blocks.withColumn("bucket", parent * COUNTER_SLICES + F.col("bucket") % COUNTER_SLICES)
+    return settle(map_buckets(merged, np.dtype(counter), total, BLOCKS))
+
+
 def settle(frame: DataFrame) -> DataFrame:
     """Checkpoint a frame, and have Spark drop the shuffles that computed it.
 

@@ -8,6 +8,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from landledger.llm.support import shuffles
 from landledger.llm.support.arrays import ranges, run_bounds, slices_by_weight
 from landledger.llm.support.components import component_roots
 from landledger.llm.support.words import Words, phrase_hashes
@@ -55,3 +56,26 @@ def test_components_of_paths_hubs_and_cycles(spark):
     frame = spark.createDataFrame([(max(link), min(link)) for link in links], "high long, low long")
     expected = [(n, min(part)) for part in (path, hub, cycle) for n in part if n != min(part)]
     assert sorted(component_roots(frame).collect()) == sorted(expected)
+
+
+def test_groups_are_made_whole_across_batches():
+    batches = [pa.record_batch({"key": keys}) for keys in ([1, 1], [1], [1, 2, 3], [3, 4])]
+    recut = [batch["key"].to_pylist() for batch in shuffles.whole_groups(batches, "key")]
+    assert recut == [[1, 1, 1, 1, 2], [3, 3], [4]]
+
+
+def test_no_sum_of_counters_takes_more_blocks_than_the_fan_in(spark, monkeypatch):
+    most_blocks, map_buckets = [], shuffles.map_buckets
+
+    def watched(blocks, *others):
+        most_blocks.append(max(n for _, n in blocks.groupBy("bucket").count().collect()))
+        return map_buckets(blocks, *others)
+
+    def add(counters, texts):
+        counters[[int(text) % 5 for text in texts.to_pylist()]] += 2**30
+
+    monkeypatch.setattr(shuffles, "map_buckets", watched)
+    monkeypatch.setattr(shuffles, "COUNTER_FAN_IN", 4)
+    docs = spark.range(0, 40, 1, 20).selectExpr("cast(id AS string) AS text")
+    assert shuffles.count_over_corpus(docs, 7, add).tolist() == [2**33] * 5 + [0, 0]
+    assert most_blocks == [4, 4, 2]
