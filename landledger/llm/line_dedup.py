@@ -5,9 +5,8 @@ al., 2008): tokens are ordered from rare to frequent, and two lines can be simil
 short prefixes in that order share a token, their lengths are close, and enough tokens follow the
 shared one. The pairs that are left have their Jaccard similarity computed.
 
-Lines with equal sets are merged first. Since one earlier match settles a line, the lines that share
-a token are offered to it in growing instalments, and it stops looking once it has a match. A crowd
-of near copies therefore costs a few comparisons for each line, not one for each pair.
+Lines with equal sets are merged first, and only those that share a prefix token are tokenised in
+full. ``line_matches`` takes it from there.
 """
 
 from collections.abc import Iterator
@@ -19,6 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landledger.llm.line_filters import bitmaps
+from landledger.llm.line_matches import LINE_KEY, lines_with_earlier_match
 from landledger.llm.line_tokens import TokenOrder, split_lines
 from landledger.llm.support.arrays import (
     binary_array,
@@ -29,6 +30,7 @@ from landledger.llm.support.arrays import (
     ranges,
     run_bounds,
     slices_by_weight,
+    struct_array,
 )
 from landledger.llm.support.corpus import (
     DOCUMENT_KEY,
@@ -41,10 +43,8 @@ from landledger.llm.support.corpus import (
 )
 from landledger.llm.support.shuffles import BLOCKS, bucket_count, map_buckets, settle, to_blocks
 from landledger.llm.support.words import WORD, mix
-from landledger.operators.joins import join_summary
+from landledger.operators.joins import CountedSummary
 
-# Lines are ordered by this key.
-LINE_KEY = (*DOCUMENT_KEY, "line_no")
 LINE_FIELDS = "doc_id long, text_hash int, line_no int, size int"
 POSTING = np.dtype(
     [
@@ -57,8 +57,6 @@ POSTING = np.dtype(
     ]
 )
 POSTINGS_PER_BUCKET = 2**19
-FIRST_INSTALMENT = 4
-INSTALMENT_GROWTH = 8
 
 
 def remove_similar_lines(
@@ -82,11 +80,12 @@ def remove_similar_lines(
     texts = keyed_texts(docs).where(F.col("doc_id").isNotNull())
     order = TokenOrder.count(texts, shingle_words, counter_bits)
 
-    originals = settle(_first_of_equal_lines(texts, order, similarity))
+    originals = _first_of_equal_lines(texts, order, similarity)
     postings = settle(_shared_prefix_tokens(originals, order, similarity))
-    matched = _lines_with_earlier_match(postings, _token_sets(texts, postings, order), similarity)
+    sharing = settle(_token_sets(texts, postings.where("is_shared"), order))
     kept = (
-        originals.join(matched.select("line.*"), list(LINE_KEY), "left_anti")
+        postings.where(F.col("position") == 0)
+        .join(lines_with_earlier_match(sharing, similarity), list(LINE_KEY), "left_anti")
         .groupBy(*DOCUMENT_KEY)
         .agg(F.collect_list("line_no").alias("n_lines"))
     )
@@ -124,11 +123,12 @@ def _first_of_equal_lines(texts: DataFrame, order: TokenOrder, similarity: Fract
 
 
 def _shared_prefix_tokens(lines: DataFrame, order: TokenOrder, similarity: Fraction) -> DataFrame:
-    """The prefix filter: a row for each ``line`` and ``token`` that is in another prefix too.
+    """The prefix filter: a row for each line and ``token`` that ``is_shared`` with another prefix.
 
-    Crowded tokens are spread over all buckets, and pass without that test.
+    Crowded tokens are spread over all buckets, and count as shared without that test. The token at
+    ``position`` 0 always has a row, so that the result lists every line.
     """
-    n_postings = order.n_tokens * (1 - similarity) + lines.count()
+    n_postings = order.n_tokens * (1 - similarity) + order.n_lines
     n_buckets = bucket_count(lines.sparkSession, n_postings, POSTINGS_PER_BUCKET)
     crowded_from = order.crowded_from
 
@@ -146,13 +146,14 @@ def _shared_prefix_tokens(lines: DataFrame, order: TokenOrder, similarity: Fract
         by_token = np.argsort(tokens)
         tokens = tokens[by_token]
         holders = np.diff(run_bounds(tokens))
-        shared = postings[by_token[np.repeat(holders > 1, holders) | (tokens >= crowded_from)]]
-        return pa.record_batch({name: shared[name] for name in POSTING.names})
+        is_shared = np.empty(len(postings), bool)
+        is_shared[by_token] = np.repeat(holders > 1, holders) | (tokens >= crowded_from)
+        kept = is_shared | (postings["position"] == 0)
+        columns = {name: postings[name][kept] for name in POSTING.names}
+        return pa.record_batch(columns | {"is_shared": is_shared[kept]})
 
-    schema = f"{LINE_FIELDS}, position int, token long"
-    postings = map_buckets(lines.mapInArrow(post, BLOCKS), POSTING, keep_shared, schema)
-    line = F.struct(*LINE_KEY).alias("line")
-    return postings.select("token", line, F.col("size").cast("long"), "position")
+    schema = f"{LINE_FIELDS}, position int, token long, is_shared boolean"
+    return map_buckets(lines.mapInArrow(post, BLOCKS), POSTING, keep_shared, schema)
 
 
 def _postings(lines: pa.RecordBatch, prefix_sizes: np.ndarray) -> np.ndarray:
@@ -165,72 +166,31 @@ def _postings(lines: pa.RecordBatch, prefix_sizes: np.ndarray) -> np.ndarray:
 
 
 def _token_sets(texts: DataFrame, postings: DataFrame, order: TokenOrder) -> DataFrame:
-    """All ``tokens`` of each ``line`` that has passed the prefix filter."""
+    """The lines that have passed the prefix filter, in the form that ``line_matches`` needs."""
 
     def tokenise(lines: pa.Array) -> pa.Array:
         tokens, bounds = order.token_sets(lines)
-        return list_array(tokens.view(np.int64), bounds)
+        sets = list_array(tokens.view(np.int64), bounds)
+        return struct_array(tokens=sets, bitmap=bitmaps(tokens, bounds))
 
     def pick(lines: Column) -> Column:
-        return F.transform("wanted", lambda n: F.struct(n.alias("line_no"), lines[n].alias("text")))
+        return F.transform("wanted", lambda line: line.withField("text", lines[line["line_no"]]))
 
-    wanted = postings.select("line.*").groupBy(*DOCUMENT_KEY)
-    wanted = wanted.agg(F.collect_set("line_no").alias("wanted"))
-    lines = texts.join(wanted.hint("shuffle_hash"), list(DOCUMENT_KEY)).select(
-        *DOCUMENT_KEY, F.inline(let(F.split("text", "\n"), pick))
-    )
-    tokens = over_texts(tokenise, "array<long>").alias("tokens")
-    return settle(lines.distinct().select(F.struct(*LINE_KEY).alias("line"), tokens))
-
-
-def _lines_with_earlier_match(
-    postings: DataFrame, token_sets: DataFrame, similarity: Fraction
-) -> DataFrame:
-    """Every ``line`` with an earlier match. A line without one has seen all its candidates."""
     holders = postings.groupBy("token").agg(F.count("*").alias("n_holders"))
-    draw = F.pmod(F.xxhash64("line"), F.lit(2**52)) / 2**52
-    place_in_queue = F.greatest(draw * F.col("n_holders") / FIRST_INSTALMENT, F.lit(1.0))
-    instalment = F.ceil(F.log(float(INSTALMENT_GROWTH), place_in_queue))
-    offers = settle(join_summary(postings, holders, ["token"]).withColumn("instalment", instalment))
-
-    seekers = postings
-    for number in sorted(offers.agg(F.collect_set("instalment")).first()[0]):
-        pairs = _candidates(seekers, offers.where(F.col("instalment") == number), similarity)
-        seekers = settle(seekers.join(_verify(pairs, token_sets, similarity), "line", "left_anti"))
-    return token_sets.select("line").join(seekers.select("line").distinct(), "line", "left_anti")
-
-
-def _candidates(seekers: DataFrame, offers: DataFrame, similarity: Fraction) -> DataFrame:
-    """Pairs of a ``line`` and an ``earlier`` one that pass the length and positional filters.
-
-    The positional bound holds at the first token that two lines share, so every match passes there.
-    """
-    sizes = F.col("a.size"), F.col("b.size")
-    close_in_length = (
-        F.least(*sizes) * similarity.denominator >= F.greatest(*sizes) * similarity.numerator
+    wanted = (
+        CountedSummary(holders, "token", "n_holders")
+        .join_salted(postings, LINE_KEY)
+        .repartition(*DOCUMENT_KEY)
+        .groupBy(*LINE_KEY)
+        .agg(F.collect_list(F.struct("position", "n_holders")).alias("shared"))
+        .groupBy(*DOCUMENT_KEY)
+        .agg(F.collect_list(F.struct("line_no", "shared")).alias("wanted"))
     )
-    most_shared = F.least(sizes[0] - F.col("a.position"), sizes[1] - F.col("b.position"))
-    conditions = [
-        F.col("a.token") == F.col("b.token"),
-        close_in_length,
-        _is_similar(most_shared, sizes[0] + sizes[1], similarity),
-        F.col("b.line") < F.col("a.line"),
-    ]
-    pairs = seekers.alias("a").join(offers.alias("b"), conditions)
-    return pairs.select("a.line", F.col("b.line").alias("earlier")).distinct()
-
-
-def _verify(pairs: DataFrame, token_sets: DataFrame, similarity: Fraction) -> DataFrame:
-    both = pairs.join(token_sets.toDF("earlier", "others"), "earlier").join(token_sets, "line")
-    shared = F.size(F.array_intersect("tokens", "others")).cast("long")
-    total = F.size("tokens").cast("long") + F.size("others")
-    return both.where(_is_similar(shared, total, similarity)).select("line")
-
-
-def _is_similar(shared: Column, total_size: Column, similarity: Fraction) -> Column:
-    """Whether ``shared / (total_size - shared)`` reaches the similarity, in whole numbers."""
-    top, bottom = similarity.as_integer_ratio()
-    return shared * (top + bottom) >= total_size * top
+    documents = texts.join(wanted.hint("shuffle_hash"), list(DOCUMENT_KEY))
+    lines = documents.select(*DOCUMENT_KEY, F.inline(let(F.split("text", "\n"), pick))).distinct()
+    sets = over_texts(tokenise, "tokens array<long>, bitmap binary")
+    numbered = lines.withColumn("line_id", F.monotonically_increasing_id())
+    return with_fields(numbered, sets, ["tokens", "bitmap"]).drop("text")
 
 
 def _rewrite(lines: Column, kept: Column) -> Column:

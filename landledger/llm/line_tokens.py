@@ -29,18 +29,20 @@ class TokenOrder:
     shingle_words: int
     counter_bits: int
     ranks: Broadcast
+    n_lines: int
     n_tokens: int
     crowded_from: int
 
     @classmethod
     def count(cls, texts: DataFrame, shingle_words: int, counter_bits: int) -> "TokenOrder":
-        """Count the shingles of all lines of a corpus."""
+        """Count the shingles of a corpus, and in one more counter the lines that have any."""
 
         def add(counters: np.ndarray, chunk: pa.Array) -> None:
-            hashes, _ = _shingle_hashes(split_lines(chunk).flatten(), shingle_words)
-            np.add.at(counters, hashes.view(np.int64) & (len(counters) - 1), np.int32(1))
+            hashes, per_line = _shingle_hashes(split_lines(chunk).flatten(), shingle_words)
+            np.add.at(counters, hashes.view(np.int64) & (2**counter_bits - 1), np.int32(1))
+            counters[-1] += np.count_nonzero(per_line)
 
-        counts = count_over_corpus(texts, 2**counter_bits, add)
+        counts, (n_lines,) = np.split(count_over_corpus(texts, 2**counter_bits + 1, add), [-1])
         ranks = np.empty(len(counts), np.uint32)
         ranks[np.argsort(counts, kind="stable")] = np.arange(len(counts))
         uncrowded = int(np.sum(counts <= np.median(counts) + CROWD_SIZE))
@@ -48,6 +50,7 @@ class TokenOrder:
             shingle_words,
             counter_bits,
             texts.sparkSession.sparkContext.broadcast(ranks),
+            n_lines=int(n_lines),
             n_tokens=int(counts.sum()),
             crowded_from=uncrowded << (64 - counter_bits),
         )

@@ -5,10 +5,10 @@ from random import Random
 
 import pytest
 
-from landledger.llm import line_dedup, line_tokens
+from landledger.llm import line_filters, line_matches, line_tokens
 from landledger.llm.line_dedup import remove_similar_lines
 from landledger.llm.queries import similar_lines
-from tests.helpers import rows_of
+from tests.helpers import assert_evenly_spread, rows_of
 from tests.llm.corpora import (
     ODD_TEXTS,
     collect_with_awkward_columns,
@@ -74,19 +74,63 @@ def test_a_pair_exactly_at_the_threshold_matches_even_if_the_earlier_line_goes(s
     assert result == [(1, 2, "a b c d\n"), (2, 2, " \nb c d x")]
 
 
-def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
-    compared = []
-    verify = line_dedup._verify
+@pytest.fixture
+def verified(monkeypatch):
+    """The number of pairs that each instalment joins to their tokens."""
+    counts, verify = [], line_matches._verify
 
     def watched(pairs, *others):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return verify(pairs, *others)
 
-    monkeypatch.setattr(line_dedup, "_verify", watched)
+    monkeypatch.setattr(line_matches, "_verify", watched)
+    return counts
+
+
+def form_lines(count, n_fields):
+    """Made-up forms that differ only in their answers, so that no token is rare."""
+    random = Random(n_fields)
+    for _ in range(count):
+        answers = random.choices(["yes", "no", "unknown"], k=n_fields)
+        yield " ".join(f"option{at} of this item is {answer}" for at, answer in enumerate(answers))
+
+
+def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, verified):
     common = prose(Random(1), 40)
     result = remove_similar_lines(corpus(spark, [(n, f"{common} {n}") for n in range(2000)]))
     assert rows_of(result.where("text != ''"), "doc_id") == [(0,)]
-    assert 1999 <= sum(compared) < 20 * 2000
+    assert 1999 <= sum(verified) < 20 * 2000
+
+
+@pytest.mark.parametrize(("count", "n_fields"), [(2000, 30), (60, 400)])
+def test_forms_are_told_apart_before_their_tokens_are_joined(spark, verified, count, n_fields):
+    lines = list(form_lines(count, n_fields))
+    lines += [line.replace(f"option{at} ", "changed ") for at, line in enumerate(lines[:20])]
+    result = remove_similar_lines(corpus(spark, enumerate(lines)))
+    assert rows_of(result.where("text = ''"), "doc_id") == [(count + at,) for at in range(20)]
+    assert 20 <= sum(verified) < 100
+
+
+def test_the_holders_of_one_crowded_token_are_spread_over_tasks(spark, without_adaptation):
+    n_lines = 8000
+    lines = spark.range(n_lines).selectExpr(
+        *[f"id AS {name}" for name in ("line_id", *line_matches.LINE_KEY)],
+        "x'00' AS bitmap",
+        "9L AS size",
+        f"array(named_struct('position', 0, 'n_holders', {n_lines}, 'token', 7L)) AS shared",
+    )
+    postings = line_matches._postings(lines)
+    tiles = line_matches._tiles(postings, postings, range(2048, 16_384))
+    assert_evenly_spread(tiles.repartition("tile"))
+    largest = max(size for _, size in tiles.groupBy("tile").count().collect())
+    assert largest < 3 * line_matches.BLOCK_LINES
+
+
+def test_small_tiles_and_bitmaps_lose_no_match(spark, tiny_batches, monkeypatch):
+    monkeypatch.setattr(line_matches, "BLOCK_LINES", 5)
+    monkeypatch.setattr(line_filters, "TOKENS_PER_WORD", 4)
+    monkeypatch.setattr(line_filters, "MAX_BITMAP_WORDS", 8)
+    assert_like_brute_force(spark, tangled_rows(60)[:40], 0.6, 1)
 
 
 def test_odd_rows(spark):
