@@ -6,6 +6,8 @@ that slot compares the *tail*, the bits that follow. Most keys have one of a few
 a key holds only the *code* of its row. That makes about six bytes per key.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -17,6 +19,9 @@ from landledger.llm.support.words import ODD_MULTIPLIER, mix
 KEYS_PER_SLOT = 16
 MAX_MAPPED_FILES = 4096
 
+# Takes a table and distinct keys in ascending order, and gives arrays of numbers from 0 for them.
+Search = Callable[["HashArrays", np.ndarray], np.ndarray]
+
 
 def sort_hashes(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order that sorts hashes, and the bounds of the runs of equal ones in that order.
@@ -63,13 +68,25 @@ class HashArrays:
 
     With tails of 32 bits, about one key in 2 ** 28 is mistaken for another, however large the
     table is. With 64 bits, none is.
+
+    An empty bucket has no file. So that a lost file is not taken for one, the ``manifest`` has a
+    bit for each bucket that was written, the lowest first. Without it, all are expected.
     """
 
-    def __init__(self, uri: str, bucket_bits: int, n_counts: int = 1, tail_bits: int = 32) -> None:
+    def __init__(
+        self,
+        uri: str,
+        bucket_bits: int,
+        n_counts: int = 1,
+        tail_bits: int = 32,
+        manifest: bytes | None = None,
+    ) -> None:
         self.uri = uri
         self.bucket_bits = bucket_bits
         self.n_counts = n_counts
         self.tail_bits = tail_bits
+        self.manifest = manifest
+        self._keeps_copies = True
         self._mapped: dict[int, dict[str, np.ndarray]] = {}
 
     def bucket_of(self, keys: np.ndarray) -> np.ndarray:
@@ -88,37 +105,49 @@ class HashArrays:
             counts=counts[holders].ravel(),
         )
 
+    def has_file(self, bucket: int) -> bool:
+        if self.manifest is None:
+            return True
+        byte, bit = divmod(bucket, 8)
+        return byte < len(self.manifest) and bool(self.manifest[byte] >> bit & 1)
+
     def read(self, bucket: int) -> dict[str, np.ndarray]:
-        """The arrays of a bucket, mapped and not copied. An empty bucket has no file, and none."""
+        """The arrays of a bucket, mapped and not copied. Raises if its file is absent."""
         if bucket not in self._mapped:
             if len(self._mapped) == MAX_MAPPED_FILES:
                 self._mapped.popitem()
-            try:
-                self._mapped[bucket] = map_arrays(self._file(bucket))
-            except FileNotFoundError:
-                self._mapped[bucket] = {}
+            self._mapped[bucket] = map_arrays(self._file(bucket), self._keeps_copies)
         return self._mapped[bucket]
 
+    @contextmanager
+    def briefly_mapped(self) -> Iterator["HashArrays"]:
+        """Let go of the files that a block maps, and of local copies of them, when it ends."""
+        self._keeps_copies = False
+        try:
+            yield self
+        finally:
+            self._keeps_copies = True
+            self._mapped.clear()
+
     def counts_in(self, bucket: int, rows: np.ndarray | slice) -> np.ndarray:
         """The counts of some rows of a bucket that is not empty."""
         arrays = self.read(bucket)
         return arrays["counts"].reshape(-1, self.n_counts).take(arrays["codes"][rows], axis=0)
 
-    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each key's row in its bucket, and an array for each count. Absent keys get -1 and 0."""
+    def look_up(self, keys: np.ndarray, search: Search) -> np.ndarray:
+        """What a search finds for keys in any order. It is given each distinct key once."""
         holders, spread = distinct_hashes(keys)
-        rows, counts = self.look_up_sorted(keys.take(holders))
-        return rows.take(spread), counts.T.take(spread, axis=0).T
+        return search(self, keys.take(holders)).T.take(spread, axis=0).T
 
     def look_up_sorted(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """:meth:`look_up` for keys that are in ascending order already."""
+        """Each key's row in its bucket, and an array for each count. Absent keys get -1 and 0."""
         rows = np.full(len(wanted), -1)
         counts = np.zeros((len(wanted), self.n_counts), np.int64)
         buckets = self.bucket_of(wanted)
         for start, stop in pairwise(run_bounds(buckets).tolist()):
             bucket = int(buckets[start])
-            if arrays := self.read(bucket):
-                found, places = self._search(wanted[start:stop], arrays)
+            if self.has_file(bucket):
+                found, places = self._search(wanted[start:stop], self.read(bucket))
                 rows[start + found] = places
                 counts[start + found] = self.counts_in(bucket, places)
         return rows, counts.T
@@ -144,3 +173,14 @@ class HashArrays:
 
     def _file(self, bucket: int) -> str:
         return f"{self.uri}/{bucket:08d}.arrow"
+
+
+def find_counts(table: HashArrays, sorted_keys: np.ndarray) -> np.ndarray:
+    """A ``Search`` for the counts of each key, which are 0 if it is absent."""
+    return table.look_up_sorted(sorted_keys)[1]
+
+
+def find_rows_and_counts(table: HashArrays, sorted_keys: np.ndarray) -> np.ndarray:
+    """A ``Search`` that gives each key's row first, from 1; an absent key has row 0."""
+    rows, counts = table.look_up_sorted(sorted_keys)
+    return np.column_stack([rows + 1, *counts]).T

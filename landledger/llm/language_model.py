@@ -1,4 +1,4 @@
-"""Perplexity under an interpolated modified Kneser-Ney model (Chen and Goodman, 1998).
+"""An interpolated modified Kneser-Ney language model (Chen and Goodman, 1998).
 
 Spark counts the words, and then the n-grams from the highest order down: each bucket of one order
 is summed, written as a sorted hash array, and passes what it adds to the continuation and context
@@ -9,12 +9,13 @@ Those shuffles are several times the size of the model. But an n-gram has its la
 common with its context and, down to the bigram, with its suffixes. That word therefore divides the
 model into *parts* that are counted one after the other, each freeing its shuffles for the next.
 
-Scoring needs no shuffle: workers map the arrays into memory and search them.
+At the end the files are read back. Their totals have to balance, and the model notes which files
+there are, so that the loss of one cannot pass for an empty bucket. ``perplexity`` scores texts.
 """
 
 import json
 from collections.abc import Iterable, Iterator
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property, partial, reduce
 from uuid import uuid4
 
@@ -24,9 +25,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landledger.llm.hash_arrays import HashArrays, distinct_hashes, row_hashes, sum_by_key
-from landledger.llm.support.arrays import bounds_of, ranges, struct_array
-from landledger.llm.support.corpus import over_texts, text_chunks, with_fields
+from landledger.llm.hash_arrays import (
+    HashArrays,
+    Search,
+    distinct_hashes,
+    find_counts,
+    find_rows_and_counts,
+    row_hashes,
+    sum_by_key,
+)
+from landledger.llm.stocktaking import Stock, take_stock
+from landledger.llm.support.arrays import bounds_of, ranges
+from landledger.llm.support.corpus import text_chunks
 from landledger.llm.support.shuffles import BLOCKS, bucket_count, map_buckets, settle, to_blocks
 from landledger.llm.support.words import Words
 from landledger.storage.locations import Location
@@ -48,7 +58,6 @@ NGRAMS_PER_BUCKET = 2**20
 TEXT_BYTES_PER_WORD_BUCKET = 2**24
 CHUNK_BYTES = 2**22
 DESCRIPTION_FILE = "model.json"
-SCORES = "n_tokens long, n_known long, unigram_log10 double, log10 double, perplexity double"
 
 
 @dataclass(frozen=True)
@@ -56,7 +65,8 @@ class LanguageModel:
     """Where a model's arrays are, and the few numbers that go with them.
 
     The tokens of a text are its words, with A to Z in lower case, and one end mark. ``n_tokens``
-    and ``n_types`` count all and the distinct tokens of the training texts.
+    and ``n_types`` count all and the distinct tokens of the training texts. ``manifests`` has
+    the manifest of each table in hex, and ``n_bytes`` is the size of all their arrays.
     """
 
     uri: str
@@ -68,10 +78,12 @@ class LanguageModel:
     largest_word_bucket: int
     ngrams_per_bucket: int
     discounts: tuple[tuple[float, float, float], ...] = ()
+    manifests: dict[str, str] = field(default_factory=dict)
+    n_bytes: int = 0
 
     @cached_property
     def vocabulary(self) -> HashArrays:
-        return _vocabulary(self.uri, self.word_bucket_bits)
+        return _vocabulary(self.uri, self.word_bucket_bits, self._manifest("words"))
 
     @cached_property
     def ngrams(self) -> dict[int, HashArrays]:
@@ -84,10 +96,13 @@ class LanguageModel:
         """The four counts of ``CONTEXT``, for each length of context from 0."""
         return {n: self._table("contexts", n, self.n_parts, 4) for n in range(self.order)}
 
+    @property
+    def id_type(self) -> np.dtype:
+        return np.min_scalar_type((self.largest_word_bucket + 1) << self.word_bucket_bits)
+
     def record(self, n: int) -> np.dtype:
         """The form in which n-grams of an order are shuffled."""
-        largest_id = (self.largest_word_bucket + 1) << self.word_bucket_bits
-        return np.dtype([("words", np.min_scalar_type(largest_id), (n,)), ("count", np.int64)])
+        return np.dtype([("words", self.id_type, (n,)), ("count", np.int64)])
 
     def part_of(self, contexts: np.ndarray) -> np.ndarray:
         """The part that holds each context and its n-grams. The empty context is in part 0."""
@@ -100,29 +115,36 @@ class LanguageModel:
         """The key of each row of word ids, in the part of its context."""
         return (self.part_of(contexts) << (64 - PART_BITS)) | (row_hashes(words) >> PART_BITS)
 
-    def tokenise(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids of the n-gram that ends in each token, the token's count, and tokens per text."""
-        hashes, lengths = _token_hashes(texts)
-        ids, counts = self._word_ids(hashes)
-        grams = np.empty((len(ids), self.order), self.record(self.order)["words"].base)
+    def word_ids(
+        self, hashes: np.ndarray, search: Search = find_rows_and_counts
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The id and the count of each word."""
+        rows, counts = self.vocabulary.look_up(hashes, search)
+        ids = (rows << self.word_bucket_bits) | self.vocabulary.bucket_of(hashes)
+        ids[rows == 0] = UNKNOWN
+        return ids.astype(self.id_type), counts
+
+    def ngrams_of(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The ids of the n-gram that ends in each token, for texts of so many tokens."""
+        grams = np.empty((len(ids), self.order), self.id_type)
         for back in range(self.order):
             grams[:, -1 - back] = np.roll(ids, back)
             grams[ranges(bounds_of(lengths)[:-1], np.minimum(lengths, back)), -1 - back] = BEGIN
-        return grams, counts, lengths
+        return grams
 
     def ngrams_in_part(self, texts: pa.Array, part: int) -> np.ndarray:
         """The n-grams of one part. A word's bucket tells the part, so the rest is not looked up."""
-        hashes, lengths = _token_hashes(texts)
+        hashes, lengths = token_hashes(texts)
         text_starts = bounds_of(lengths)[:-1]
         before = np.roll(self.vocabulary.bucket_of(hashes), 1)
         before[text_starts] = BEGIN
         ends = np.flatnonzero(self.part_of(before[:, None]) == part)
         places = ends[:, None] + np.arange(1 - self.order, 1)
-        ids, _ = self._word_ids(hashes.take(places.ravel(), mode="clip"))
+        ids, _ = self.word_ids(hashes.take(places.ravel(), mode="clip"))
         begins = text_starts[np.searchsorted(text_starts, ends, side="right") - 1]
         return np.where(places < begins[:, None], BEGIN, ids.reshape(places.shape))
 
-    def probabilities(self, grams: np.ndarray) -> np.ndarray:
+    def probabilities(self, grams: np.ndarray, search: Search = find_counts) -> np.ndarray:
         """The probability of the last word of each n-gram, given the words before it.
 
         Each distinct n-gram is worked out once, so there is less to do at every lower order.
@@ -134,30 +156,26 @@ class LanguageModel:
         holders, spread = distinct_hashes(keys)
         grams = grams.take(holders, axis=0)
         contexts = grams[:, :-1]
-        _, (count,) = self.ngrams[n].look_up_sorted(keys.take(holders))
-        _, (total, *followers) = self.contexts[n - 1].look_up(self.keys(contexts, contexts))
+        (count,) = search(self.ngrams[n], keys.take(holders))
+        total, *followers = self.contexts[n - 1].look_up(self.keys(contexts, contexts), search)
 
         discounts = self.discounts[n - 1]
         discounted = count - np.array([0, *discounts]).take(count, mode="clip")
         freed = sum(discount * many for discount, many in zip(discounts, followers))
-        probability = self.probabilities(grams[:, 1:])
+        probability = self.probabilities(grams[:, 1:], search)
         np.divide(discounted + freed * probability, total, out=probability, where=total > 0)
         return probability.take(spread)
 
-    def _word_ids(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The id and the count of each word."""
-        rows, (counts,) = self.vocabulary.look_up(hashes)
-        ids = ((rows + 1) << self.word_bucket_bits) | self.vocabulary.bucket_of(hashes)
-        ids[rows < 0] = UNKNOWN
-        return ids, counts
+    def _manifest(self, name: str) -> bytes | None:
+        return bytes.fromhex(self.manifests[name]) if name in self.manifests else None
 
     def _table(self, kind: str, n_words: int, n_parts: int, n_counts: int) -> HashArrays:
         """A table gets at most a record per token, and one of single words far fewer."""
         last_bucket = self.n_tokens // self.ngrams_per_bucket
         if n_words <= 1:
             last_bucket = min(last_bucket, 2**self.word_bucket_bits - 1)
-        bucket_bits = (last_bucket // n_parts).bit_length()
-        return HashArrays(f"{self.uri}/{kind}-{n_words}", PART_BITS + bucket_bits, n_counts)
+        name, bits = f"{kind}-{n_words}", PART_BITS + (last_bucket // n_parts).bit_length()
+        return HashArrays(f"{self.uri}/{name}", bits, n_counts, manifest=self._manifest(name))
 
 
 def train_language_model(
@@ -185,7 +203,7 @@ def train_language_model(
     model = _count_words(texts, uri, order, n_parts if order > 1 else 1)
     unigrams = [settle(_count_part(texts, model, part)) for part in range(model.n_parts)]
     settle(_store_orders(reduce(DataFrame.union, unigrams), model, (1, 0)))
-    model = replace(model, discounts=_estimate_discounts(spark, model))
+    model = _completed(spark, model)
     (location / DESCRIPTION_FILE).create_text(json.dumps(asdict(replace(model, uri=attempt))))
     return model
 
@@ -197,29 +215,6 @@ def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
     return replace(stored, uri=f"{location.arrow_uri()}/{stored.uri}")
 
 
-def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add each text's ``log10`` probability, its ``perplexity`` per token, and its ``n_tokens``.
-
-    ``n_known`` counts the tokens seen in training, and ``unigram_log10`` is a baseline with add-one
-    smoothing. Every row is scored alone; a null or empty text has the end mark as its only token.
-    """
-
-    def score(texts: pa.Array) -> pa.Array:
-        grams, counts, lengths = model.tokenise(texts)
-        per_text = partial(np.add.reduceat, indices=bounds_of(lengths)[:-1])
-        log10 = per_text(np.log10(model.probabilities(grams)))
-        return struct_array(
-            n_tokens=lengths,
-            n_known=per_text(counts > 0, dtype=np.int64),
-            unigram_log10=per_text(np.log10((counts + 1) / (model.n_tokens + model.n_types + 1))),
-            log10=log10,
-            perplexity=10 ** (-log10 / lengths),
-        )
-
-    names = ["n_tokens", "n_known", "unigram_log10", "log10", "perplexity"]
-    return with_fields(docs, over_texts(score, SCORES, chunk_bytes=CHUNK_BYTES), names)
-
-
 def discounts_from(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]:
     """The discounts for counts of 1, 2 and more, from how many n-grams have counts of 1 to 4.
 
@@ -232,13 +227,14 @@ def discounts_from(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, fl
     return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
 
 
-def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every token, and the number of tokens in each text."""
     words = Words.of(pc.ascii_lower(texts))
     return np.insert(words.hashes(), words.bounds[1:], END_HASH), words.counts + 1
 
 
-def _vocabulary(uri: str, bucket_bits: int) -> HashArrays:
-    return HashArrays(f"{uri}/words", bucket_bits, tail_bits=64)
+def _vocabulary(uri: str, bucket_bits: int, manifest: bytes | None = None) -> HashArrays:
+    return HashArrays(f"{uri}/words", bucket_bits, tail_bits=64, manifest=manifest)
 
 
 def _count_words(texts: DataFrame, uri: str, order: int, n_parts: int) -> LanguageModel:
@@ -251,7 +247,7 @@ def _count_words(texts: DataFrame, uri: str, order: int, n_parts: int) -> Langua
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, CHUNK_BYTES):
-            keys, counts = np.unique(_token_hashes(chunk["text"])[0], return_counts=True)
+            keys, counts = np.unique(token_hashes(chunk["text"])[0], return_counts=True)
             yield to_blocks(np.rec.fromarrays([keys, counts], record), vocabulary.bucket_of(keys))
 
     def store(bucket: int, records: np.ndarray) -> pa.RecordBatch:
@@ -262,7 +258,10 @@ def _count_words(texts: DataFrame, uri: str, order: int, n_parts: int) -> Langua
     sizes = map_buckets(texts.mapInArrow(count, BLOCKS), record, store, "tokens long, types long")
     totals = settle(sizes).agg(F.sum("tokens"), F.sum("types"), F.max("types")).first()
     n_tokens, n_types, largest = (total or 0 for total in totals)
-    return LanguageModel(uri, order, n_parts, n_tokens, n_types, bits, largest, NGRAMS_PER_BUCKET)
+    model = LanguageModel(uri, order, n_parts, n_tokens, n_types, bits, largest, NGRAMS_PER_BUCKET)
+    stocks = take_stock(texts.sparkSession, [vocabulary])
+    _require_balance(model, stocks["words"].total, n_tokens)
+    return _with_stocks(model, stocks)
 
 
 def _count_part(texts: DataFrame, model: LanguageModel, part: int) -> DataFrame:
@@ -334,19 +333,22 @@ def _context_blocks(model: LanguageModel, words: np.ndarray, counts: np.ndarray)
     return blocks.set_column(0, "bucket", pc.bit_wise_not(blocks["bucket"]))
 
 
-def _estimate_discounts(spark: SparkSession, model: LanguageModel) -> tuple[tuple[float, ...], ...]:
-    rare = [1, 2, 3, 4]
+def _completed(spark: SparkSession, model: LanguageModel) -> LanguageModel:
+    """Add the manifests and the discounts. Every n-gram is counted once in its context's total."""
+    stocks = take_stock(spark, [*model.ngrams.values(), *model.contexts.values()])
+    _require_balance(model, stocks[f"ngrams-{model.order}"].total, model.n_tokens)
+    for n in model.ngrams:
+        _require_balance(model, stocks[f"ngrams-{n}"].total, stocks[f"contexts-{n - 1}"].total)
+    discounts = tuple(discounts_from(*stocks[f"ngrams-{n}"].n_rare) for n in model.ngrams)
+    return replace(_with_stocks(model, stocks), discounts=discounts)
+
+
+def _with_stocks(model: LanguageModel, stocks: dict[str, Stock]) -> LanguageModel:
+    manifests = {name: stock.manifest.hex() for name, stock in stocks.items()}
+    n_bytes = model.n_bytes + sum(stock.n_bytes for stock in stocks.values())
+    return replace(model, manifests=model.manifests | manifests, n_bytes=n_bytes)
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket in (bucket for batch in batches for bucket in batch["id"].to_pylist()):
-            for n, table in model.ngrams.items():
-                if table.read(bucket):
-                    counts = table.counts_in(bucket, slice(None))
-                    many = [np.count_nonzero(counts == count) for count in rare]
-                    yield pa.record_batch({"n": [n] * len(rare), "count": rare, "many": many})
 
-    buckets = spark.range(max(2**table.bucket_bits for table in model.ngrams.values()))
-    tallies = buckets.mapInArrow(tally, "n long, count long, many long")
-    totals = tallies.groupBy("n", "count").sum("many").collect()
-    many = {(n, count): total for n, count, total in totals}
-    return tuple(discounts_from(*[many.get((n, c), 0) for c in rare]) for n in model.ngrams)
+def _require_balance(model: LanguageModel, total: int, other: int) -> None:
+    if total != other:
+        raise FileNotFoundError(f"Files are missing from {model.uri}; do all executors share it?")

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landledger.llm.decontamination import mark_contaminated
-from landledger.llm.language_model import score_texts, train_language_model
+from landledger.llm.language_model import train_language_model
 from landledger.llm.line_dedup import remove_similar_lines
 from landledger.llm.mixing import cyclic_weights, mix_sources
+from landledger.llm.perplexity import score_texts
 from landledger.llm.piece_encoding import PieceModel, encode_and_decode
 from landledger.llm.quality_classifier import score_quality, train_quality_classifier
 from landledger.llm.quality_rules import REPEATED_PHRASES, TOO_SHORT, apply_quality_rules

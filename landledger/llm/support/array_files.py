@@ -24,9 +24,16 @@ def write_arrays(uri: str, **arrays: np.ndarray) -> None:
     store.move(draft, path)
 
 
-def map_arrays(uri: str) -> dict[str, np.ndarray]:
-    """The arrays of a file, mapped and not copied. Raises ``FileNotFoundError`` without one."""
-    with pa.memory_map(mappable_path(*fs.FileSystem.from_uri(uri))) as file:
+def map_arrays(uri: str, keep_copy: bool = True) -> dict[str, np.ndarray]:
+    """The arrays of a file, mapped and not copied. Raises ``FileNotFoundError`` without one.
+
+    A file in a store that is not mounted needs a local copy for that. If none is to be kept, it is
+    read into memory instead.
+    """
+    store, path = fs.FileSystem.from_uri(uri)
+    is_mapped = keep_copy or isinstance(store, fs.LocalFileSystem)
+    file = pa.memory_map(mappable_path(store, path)) if is_mapped else store.open_input_file(path)
+    with file:
         row = pa.ipc.open_file(file).get_batch(0)
         return {name: row[name].values.to_numpy() for name in row.schema.names}
 

@@ -9,15 +9,17 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyarrow import fs
+from pyspark.errors import PythonException
 
-from landledger.llm import language_model
-from landledger.llm.hash_arrays import HashArrays, distinct_hashes
+from landledger.llm import language_model, routed_lookups
+from landledger.llm.hash_arrays import HashArrays, distinct_hashes, find_rows_and_counts
 from landledger.llm.language_model import (
     discounts_from,
     load_language_model,
-    score_texts,
+    token_hashes,
     train_language_model,
 )
+from landledger.llm.perplexity import score_texts
 from landledger.llm.queries import language_model_scores
 from landledger.llm.support.array_files import mappable_path
 from tests.helpers import assert_same_rows, rows_of
@@ -103,12 +105,13 @@ def test_hash_arrays_agree_with_a_dictionary(tmp_path, n_keys, bucket_bits, tail
     buckets = table.bucket_of(keys)
     for bucket in np.unique(buckets):
         table.write(bucket, keys[buckets == bucket], counts[buckets == bucket])
+    table.manifest = bytes([sum(1 << int(bucket) for bucket in set(buckets))])
 
     stored = dict(zip(keys.tolist(), counts.tolist()))
     wanted = random.permutation(np.concatenate([keys, keys, absent]))
-    rows, found = table.look_up(wanted)
-    assert found.T.tolist() == [stored.get(key, [0, 0]) for key in wanted.tolist()]
-    assert (rows >= 0).tolist() == [key in stored for key in wanted.tolist()]
+    rows, *found = table.look_up(wanted, find_rows_and_counts)
+    assert np.transpose(found).tolist() == [stored.get(key, [0, 0]) for key in wanted.tolist()]
+    assert (rows > 0).tolist() == [key in stored for key in wanted.tolist()]
     size = sum(file.stat().st_size for file in tmp_path.iterdir())
     assert size < (tail_bits / 8 + 2) * len(keys) + 20_000
 
@@ -122,7 +125,8 @@ def test_scores_match_the_formulas_and_sum_to_one(spark, monkeypatch, order, n_p
     scores = rows_of(score_texts(corpus(spark, rows), model), *SCORES)
     assert_same_rows(scores, brute_force(training, rows, order))
 
-    grams, _, _ = model.tokenise(pa.array([*training, "unknown"]))
+    hashes, lengths = token_hashes(pa.array([*training, "unknown"]))
+    grams = model.ngrams_of(model.word_ids(hashes)[0], lengths)
     vocabulary = np.unique(grams[:, -1])
     for gram in grams[[0, 1, 7, 100, -1]]:
         completed = np.tile(gram, (len(vocabulary), 1))
@@ -148,6 +152,47 @@ def test_a_stored_model_can_be_moved_and_prefers_word_order_to_its_reverse(spark
     assert not any(array.flags.owndata or array.flags.writeable for array in arrays.values())
 
 
+def test_no_task_maps_more_than_a_span_of_a_large_model(spark, tmp_path, monkeypatch, tiny_batches):
+    monkeypatch.setattr(language_model, "NGRAMS_PER_BUCKET", 500)
+    monkeypatch.setattr(routed_lookups, "MAX_SPAN_FILES", 4)
+    training = list(chained_texts(1, 300))
+    model = train_language_model(corpus(spark, enumerate(training)), 4, str(tmp_path), n_parts=2)
+    assert model.n_bytes > 0 and len(list(tmp_path.rglob("*.arrow"))) > 200
+
+    log, read = tmp_path / "mapped", HashArrays.read
+
+    def logged(table, bucket):
+        arrays = read(table, bucket)
+        with log.open("a") as lines:
+            lines.write(f"{len(table._mapped)}\n")
+        return arrays
+
+    monkeypatch.setattr(HashArrays, "read", logged)
+    rows = list(enumerate([*training[:40], *chained_texts(2, 40), "never seen w1"]))
+    scores = rows_of(score_texts(corpus(spark, rows), model, max_mapped_bytes=0), *SCORES)
+    assert_same_rows(scores, brute_force(training, rows, 4))
+    assert max(map(int, log.read_text().split())) == 4
+    assert score_texts(corpus(spark, []), model, max_mapped_bytes=0).collect() == []
+
+
+def test_a_lost_file_fails_the_scoring_and_the_training(spark, tmp_path, monkeypatch):
+    docs = corpus(spark, enumerate(chained_texts(1, 50)))
+    train_language_model(docs, 2, str(tmp_path / "stored"), n_parts=1)
+    next(tmp_path.glob("stored/*/ngrams-2/*.arrow")).unlink()
+    with pytest.raises(PythonException, match="FileNotFoundError.*ngrams-2"):
+        score_texts(docs, load_language_model(spark, str(tmp_path / "stored"))).collect()
+
+    complete = language_model._completed
+
+    def losing_a_file(*arguments):
+        next(tmp_path.glob("new/*/contexts-1/*.arrow")).unlink()
+        return complete(*arguments)
+
+    monkeypatch.setattr(language_model, "_completed", losing_a_file)
+    with pytest.raises(FileNotFoundError, match="do all executors share it"):
+        train_language_model(docs, 2, str(tmp_path / "new"), n_parts=1)
+
+
 def test_a_file_in_another_store_is_cached_where_it_can_be_mapped(spark, tmp_path):
     (tmp_path / "arrays").write_bytes(b"counts")
     remote = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
@@ -164,8 +209,9 @@ def test_odd_rows(spark, trained):
     docs = with_awkward_columns(corpus(spark, rows), "perplexity")
     model = train_language_model(docs if trained else corpus(spark, []))
     training = [text for _, text in rows if trained]
-    scores = collect_with_awkward_columns(score_texts(docs, model), *SCORES)
-    assert_same_rows(scores, brute_force(training, rows, 3))
+    for max_mapped_bytes in (model.n_bytes, model.n_bytes - 1):
+        scores = collect_with_awkward_columns(score_texts(docs, model, max_mapped_bytes), *SCORES)
+        assert_same_rows(scores, brute_force(training, rows, 3))
 
 
 def test_the_query_learns_nothing_from_held_out_documents(spark, sample_dir):
