@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landledger.llm.line_filters import bitmaps
+from landledger.llm.line_filters import bitmaps, narrow_bitmaps, with_a_candidate
 from landledger.llm.line_matches import LINE_KEY, lines_with_earlier_match
 from landledger.llm.line_tokens import TokenOrder, split_lines
 from landledger.llm.support.arrays import (
@@ -42,10 +42,10 @@ from landledger.llm.support.corpus import (
     with_fields,
 )
 from landledger.llm.support.shuffles import BLOCKS, bucket_count, map_buckets, settle, to_blocks
-from landledger.llm.support.words import WORD, mix
-from landledger.operators.joins import CountedSummary
+from landledger.llm.support.words import has_words, mix
+from landledger.operators.joins import CountedSummary, broadcast_if_few
 
-LINE_FIELDS = "doc_id long, text_hash int, line_no int, size int"
+LINE_FIELDS = "doc_id long, text_hash int, line_no int"
 POSTING = np.dtype(
     [
         ("doc_id", np.int64),
@@ -54,10 +54,14 @@ POSTING = np.dtype(
         ("size", np.int32),
         ("position", np.int32),
         ("token", np.int64),
+        ("bitmap", np.int64),
     ]
 )
 POSTINGS_PER_BUCKET = 2**19
 
+# So few holders of a token are filtered pair by pair as soon as they meet.
+FEW_HOLDERS = 32
+
 
 def remove_similar_lines(
     docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, counter_bits: int = 20
@@ -83,9 +87,11 @@ def remove_similar_lines(
     originals = _first_of_equal_lines(texts, order, similarity)
     postings = settle(_shared_prefix_tokens(originals, order, similarity))
     sharing = settle(_token_sets(texts, postings.where("is_shared"), order))
+    matched = broadcast_if_few(lines_with_earlier_match(sharing, similarity))
     kept = (
         postings.where(F.col("position") == 0)
-        .join(lines_with_earlier_match(sharing, similarity), list(LINE_KEY), "left_anti")
+        .join(matched, list(LINE_KEY), "left_anti")
+        .repartition(*DOCUMENT_KEY)
         .groupBy(*DOCUMENT_KEY)
         .agg(F.collect_list("line_no").alias("n_lines"))
     )
@@ -96,8 +102,8 @@ def remove_similar_lines(
 
 
 def _first_of_equal_lines(texts: DataFrame, order: TokenOrder, similarity: Fraction) -> DataFrame:
-    """The earliest line with each set of tokens, its ``size`` and the tokens of its ``prefix``."""
-    may_differ = 1 - similarity
+    """The earliest line with each set of tokens, its ``size``, narrow ``bitmap`` and ``prefix``."""
+    may_differ, described = 1 - similarity, [*LINE_KEY, "size", "bitmap", "prefix"]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
@@ -111,22 +117,25 @@ def _first_of_equal_lines(texts: DataFrame, order: TokenOrder, similarity: Fract
                 *chunk.select(DOCUMENT_KEY).take(owners(n_lines)[worded]).columns,
                 ranges(0, n_lines)[worded].astype(np.int32),
                 sizes.astype(np.int32),
+                narrow_bitmaps(tokens, starts),
                 binary_array(tokens[ranges(starts, prefix_sizes)], bounds_of(prefix_sizes)),
                 np.add.reduceat(tokens, starts).view(np.int64),
                 np.add.reduceat(mix(tokens), starts).view(np.int64),
             ]
-            yield pa.record_batch(columns, [*LINE_KEY, "size", "prefix", "sum_a", "sum_b"])
+            yield pa.record_batch(columns, [*described, "sum_a", "sum_b"])
 
-    lines = texts.mapInArrow(describe, f"{LINE_FIELDS}, prefix binary, sum_a long, sum_b long")
-    earliest = F.min(F.struct(*LINE_KEY, "size", "prefix")).alias("earliest")
+    schema = f"{LINE_FIELDS}, size int, bitmap long, prefix binary, sum_a long, sum_b long"
+    lines = texts.mapInArrow(describe, schema)
+    earliest = F.min(F.struct(described)).alias("earliest")
     return lines.groupBy("sum_a", "sum_b").agg(earliest).select("earliest.*")
 
 
 def _shared_prefix_tokens(lines: DataFrame, order: TokenOrder, similarity: Fraction) -> DataFrame:
     """The prefix filter: a row for each line and ``token`` that ``is_shared`` with another prefix.
 
-    Crowded tokens are spread over all buckets, and count as shared without that test. The token at
-    ``position`` 0 always has a row, so that the result lists every line.
+    Most such tokens have few holders, which count only if they pass the other filters too. Crowded
+    tokens are spread over all buckets, and count without any test. The token at ``position`` 0
+    always has a row, so that the result lists every line.
     """
     n_postings = order.n_tokens * (1 - similarity) + order.n_lines
     n_buckets = bucket_count(lines.sparkSession, n_postings, POSTINGS_PER_BUCKET)
@@ -146,10 +155,13 @@ def _shared_prefix_tokens(lines: DataFrame, order: TokenOrder, similarity: Fract
         by_token = np.argsort(tokens)
         tokens = tokens[by_token]
         holders = np.diff(run_bounds(tokens))
+        holders = np.where(tokens < crowded_from, np.repeat(holders, holders), FEW_HOLDERS + 1)
         is_shared = np.empty(len(postings), bool)
-        is_shared[by_token] = np.repeat(holders > 1, holders) | (tokens >= crowded_from)
+        is_shared[by_token] = holders > FEW_HOLDERS
+        few = by_token[(holders > 1) & (holders <= FEW_HOLDERS)]
+        is_shared[few] = with_a_candidate(postings[few], similarity)
         kept = is_shared | (postings["position"] == 0)
-        columns = {name: postings[name][kept] for name in POSTING.names}
+        columns = {name: postings[name][kept] for name in (*LINE_KEY, "position", "token")}
         return pa.record_batch(columns | {"is_shared": is_shared[kept]})
 
     schema = f"{LINE_FIELDS}, position int, token long, is_shared boolean"
@@ -158,7 +170,7 @@ def _shared_prefix_tokens(lines: DataFrame, order: TokenOrder, similarity: Fract
 
 def _postings(lines: pa.RecordBatch, prefix_sizes: np.ndarray) -> np.ndarray:
     postings = np.empty(prefix_sizes.sum(), POSTING)
-    for name in (*LINE_KEY, "size"):
+    for name in (*LINE_KEY, "size", "bitmap"):
         postings[name] = np.repeat(lines[name].to_numpy(), prefix_sizes)
     postings["position"] = ranges(0, prefix_sizes)
     postings["token"] = flat_bytes(lines["prefix"])[0].view(np.int64)
@@ -186,7 +198,9 @@ def _token_sets(texts: DataFrame, postings: DataFrame, order: TokenOrder) -> Dat
         .groupBy(*DOCUMENT_KEY)
         .agg(F.collect_list(F.struct("line_no", "shared")).alias("wanted"))
     )
-    documents = texts.join(wanted.hint("shuffle_hash"), list(DOCUMENT_KEY))
+    sharing = broadcast_if_few(postings.select(*DOCUMENT_KEY).distinct())
+    documents = texts.join(sharing.hint("shuffle_hash"), list(DOCUMENT_KEY), "left_semi")
+    documents = documents.join(wanted.hint("shuffle_hash"), list(DOCUMENT_KEY))
     lines = documents.select(*DOCUMENT_KEY, F.inline(let(F.split("text", "\n"), pick))).distinct()
     sets = over_texts(tokenise, "tokens array<long>, bitmap binary")
     numbered = lines.withColumn("line_id", F.monotonically_increasing_id())
@@ -196,7 +210,7 @@ def _token_sets(texts: DataFrame, postings: DataFrame, order: TokenOrder) -> Dat
 def _rewrite(lines: Column, kept: Column) -> Column:
     none = F.array().cast("array<int>")
     numbers = F.transform(lines, lambda _, number: number)
-    worded = F.coalesce(F.filter(numbers, lambda number: lines[number].rlike(WORD)), none)
+    worded = F.coalesce(F.filter(numbers, lambda number: has_words(lines[number])), none)
     lost = F.array_except(worded, F.coalesce(kept, none))
 
     def without(removed: Column) -> Column:

@@ -21,7 +21,6 @@ from landledger.llm.support.arrays import (
     run_bounds,
     slices_by_weight,
 )
-from landledger.llm.support.words import mix
 
 # A bitmap has a power of two of 64-bit words. It travels with every token of a line's prefix, so
 # its growth stops at some point; the filter then rules out less, but never a match.
@@ -37,11 +36,16 @@ def bitmaps(tokens: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     wanted_words = np.clip(sizes / TOKENS_PER_WORD, 1, MAX_BITMAP_WORDS)
     n_bits = 64 * 2 ** np.ceil(np.log2(wanted_words)).astype(np.int64)
     bit_bounds = bounds_of(n_bits)
-    places = mix(tokens).view(np.int64) & np.repeat(n_bits - 1, sizes)
+    places = tokens.view(np.int64) & np.repeat(n_bits - 1, sizes)
     flips = np.bincount(places + np.repeat(bit_bounds[:-1], sizes), minlength=bit_bounds[-1])
     return binary_array(np.packbits(flips & 1), bit_bounds // 8)
 
 
+def narrow_bitmaps(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A bitmap of a single word for each set of tokens. None of them may be empty."""
+    return np.bitwise_xor.reduceat(np.uint64(1) << (tokens & 63), starts).view(np.int64)
+
+
 def is_similar(
     shared: Column | np.ndarray, total_size: Column | np.ndarray, similarity: Fraction
 ) -> Column | np.ndarray:
@@ -72,6 +76,26 @@ def candidate_pairs(tiles: pa.RecordBatch, similarity: Fraction) -> Iterator[pa.
         yield pa.record_batch({"line_id": ids[seekers[passed]], "earlier": ids[offers[passed]]})
 
 
+def with_a_candidate(postings: np.ndarray, similarity: Fraction) -> np.ndarray:
+    """Which postings pass the filters with another of their token, by which they are sorted.
+
+    They have ``token``, ``size``, ``position`` and a narrow ``bitmap``.
+    """
+    rows = np.arange(2 * len(postings)) // 2
+    tiles = {
+        "tile": postings["token"][rows],
+        "is_offer": np.arange(len(rows)) % 2 == 1,
+        "line_id": rows,
+        "size": postings["size"][rows].astype(np.int64),
+        "position": postings["position"][rows],
+        "bitmap": binary_array(postings["bitmap"][rows], np.arange(len(rows) + 1)),
+    }
+    passes = np.zeros(len(postings), bool)
+    for pairs in candidate_pairs(pa.record_batch(tiles), similarity) if len(rows) else ():
+        passes[np.concatenate(pairs.columns)] = True
+    return passes
+
+
 def _pairs(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The rows of each seeker and of each offer above it in its tile, a bounded number at once."""
     is_offer = tiles["is_offer"].to_numpy(zero_copy_only=False)

@@ -22,6 +22,11 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
 
 
+def has_words(text: Column) -> Column:
+    """Whether a text has any. Unlike a pattern, this decodes nothing and stops at the first."""
+    return F.ltrim(text, F.lit(" \t\n\v\f\r")) != ""
+
+
 def is_space(codes: np.ndarray) -> np.ndarray:
     """Which bytes or code points separate words."""
     return (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
