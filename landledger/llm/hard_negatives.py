@@ -27,6 +27,9 @@ LOWEST_SCORE, HIGHEST_SCORE = -(2**63), 2**63 - 1
 BLOCK_COMPONENTS = 2**22
 SCORES_AT_ONCE = 2**21
 
+# A tile with fewer rows would pass on a large share of its scores as hits.
+WORTHWHILE_BLOCK_ROWS = 1024
+
 HIT_COLUMNS = ("anchor_id", "window_no", "vec_id", "score")
 HITS = ", ".join(f"{name} long" for name in HIT_COLUMNS)
 
@@ -173,13 +176,14 @@ class _Grid:
 
     @classmethod
     def fitting(cls, rows: DataFrame, block_components: int) -> "_Grid":
-        """Blocks of bounded size, and at least a tile for each shuffle partition."""
+        """Blocks of bounded size and, with rows enough, a tile for each shuffle partition."""
         sizes = F.count("*"), F.count_if("is_anchor"), F.max(F.size("embedding"))
         n_rows, n_anchors, width = rows.agg(*sizes).first()
         block_rows = max(block_components // (width or 1), 1)
         anchor_blocks = max(ceil(n_anchors / block_rows), 1)
         n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return cls(anchor_blocks, ceil(max(n_rows / block_rows, n_partitions / anchor_blocks)))
+        for_all_tasks = min(n_partitions / anchor_blocks, n_rows / WORTHWHILE_BLOCK_ROWS)
+        return cls(anchor_blocks, ceil(max(n_rows / block_rows, for_all_tasks, 1)))
 
     def search(self, anchors: DataFrame, rows: DataFrame, search: _Search) -> DataFrame:
         """The best ``HITS`` of each anchor and window over all tiles, with their ``rank``."""
@@ -198,7 +202,7 @@ class _Grid:
     def tiles(self, anchors: DataFrame, rows: DataFrame) -> DataFrame:
         """Each anchor and each row in every ``tile`` of its block. Only anchors have ``windows``.
 
-        A tile takes far more work than its bytes suggest, so the partitions must not be coalesced.
+        A tile takes far more work than its bytes suggest, so each gets a task of its own.
         """
 
         def copies(side: DataFrame, first: Column, step: int, count: int, *more: str) -> DataFrame:
@@ -206,13 +210,13 @@ class _Grid:
             return side.select(tiles.alias("tile"), "vec_id", "label", "embedding", *more)
 
         def block(n_blocks: int) -> Column:
-            return F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks))
+            return F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int")
 
         across, down = self.row_blocks, self.anchor_blocks
         anchors = copies(anchors, block(down) * across, 1, across, "windows")
         rows = copies(rows, block(across), across, down)
         both = anchors.unionByName(rows, allowMissingColumns=True)
-        return both.repartition(across * down, "tile")
+        return both.repartitionById(across * down, "tile")
 
 
 def _label_ranks(anchors: pa.Table, rows: pa.Table) -> list[np.ndarray]:
