@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landledger.llm.residue_products import ResidueMatrix, primes_for
+from landledger.llm.residue_products import ResidueMatrix, may_overflow, overflows, primes_for
 from landledger.llm.support.arrays import bounds_of, owners, ranges, slices_by_weight
 from landledger.llm.support.shuffles import settle
 
@@ -73,8 +73,8 @@ def mine_hard_negatives(
 
     Rows with a null id, label or vector, or with a null or non-finite component, take no part. Of
     rows that share an id, only the one with the smallest label and vector does. Shorter vectors
-    continue with zeros. Other columns are ignored, and no rows give no triplets. A scale at which
-    scores could exceed 64 bits is refused rather than answered wrongly.
+    continue with zeros. Other columns are ignored, and no rows give no triplets. Two rows so huge
+    that the terms of their score, without signs, add up to 2 ** 63 have no score with each other.
     """
     rows = settle(_usable_rows(vectors, is_anchor))
     grid = _Grid.fitting(rows, block_components)
@@ -136,7 +136,9 @@ class _Search:
         anchors, rows = (side.sort_by([(k, "ascending") for k in keys]) for side in (anchors, rows))
         anchor_ids, row_ids = anchors["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
         anchor_labels, row_labels = _label_ranks(anchors, rows)
-        left, right = self._residues(anchors, rows)
+        matrices = self._quantised(anchors, rows)
+        primes, has_huge_rows = primes_for(*matrices), may_overflow(*matrices)
+        left, right = (ResidueMatrix.of(matrix, primes) for matrix in matrices)
         windows = anchors["windows"].combine_chunks()
         n_windows = windows.value_lengths().to_numpy()
         window_bounds = bounds_of(n_windows)
@@ -149,6 +151,8 @@ class _Search:
                 met = slice(*np.searchsorted(row_labels, [labels[0], labels[-1] + 1]))
             eligible = (labels[:, None] == row_labels[met]) == self.same_label
             eligible &= anchor_ids[strip, None] != row_ids[met]
+            if has_huge_rows:
+                eligible &= ~overflows(matrices[0][strip], matrices[1][met])
 
             owner = owners(n_windows[strip])
             scores = left[strip].inner_products(right[met])[owner]
@@ -159,12 +163,12 @@ class _Search:
             hits = ids[window], numbers[window], row_ids[met][row], scores[window, row]
             yield np.column_stack(hits)
 
-    def _residues(self, *sides: pa.Table) -> list[ResidueMatrix]:
+    def _quantised(self, *sides: pa.Table) -> list[np.ndarray]:
         vectors = [side["embedding"].combine_chunks() for side in sides]
         width = max(side.value_lengths().to_numpy().max() for side in vectors)
-        matrices = [np.floor(_padded(side, width) * self.scale) for side in vectors]
-        primes = primes_for(*matrices)
-        return [ResidueMatrix.of(matrix, primes) for matrix in matrices]
+        # Any larger component overflows just the same, unless it meets a zero.
+        huge = 2.0**64 / self.scale
+        return [np.floor(_padded(side, width).clip(-huge, huge) * self.scale) for side in vectors]
 
 
 @dataclass(frozen=True)

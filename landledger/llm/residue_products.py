@@ -18,7 +18,7 @@ PRIMES = (251, 241, 239, 233, 229, 227, 223, 211, 199)
 EXACT_TERMS = 1024
 
 # Allows for the rounding in a bound that was itself computed with floats.
-BOUND_MARGIN = 1 + 1e-6
+BOUND_MARGIN = 1 + 1e-9
 
 
 class ResidueMatrix:
@@ -46,12 +46,25 @@ class ResidueMatrix:
 
 
 def primes_for(left: np.ndarray, right: np.ndarray) -> tuple[int, ...]:
-    """The fewest primes that hold every inner product, which the lengths of the rows bound."""
+    """The fewest primes that hold every inner product, or all if even those might not."""
+    span = 2 * _largest_product(left, right)
+    return next((PRIMES[:n] for n in range(1, len(PRIMES)) if prod(PRIMES[:n]) > span), PRIMES)
+
+
+def may_overflow(left: np.ndarray, right: np.ndarray) -> bool:
+    """Whether the inner product of any two rows could need more than 64 bits."""
+    return _largest_product(left, right) >= 2**63
+
+
+def overflows(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For which pairs of rows the terms of the inner product, without signs, reach 2 ** 63."""
+    return np.abs(left) @ np.abs(right).T * BOUND_MARGIN >= 2**63
+
+
+def _largest_product(left: np.ndarray, right: np.ndarray) -> float:
+    """No inner product exceeds the product of the two lengths."""
     longest = [np.linalg.norm(matrix, axis=1).max(initial=0) for matrix in (left, right)]
-    bound = float(longest[0] * longest[1]) * BOUND_MARGIN
-    if not bound < 2**63:
-        raise OverflowError(f"Scores of up to {bound:.3g} do not fit in 64 bits; lower the scale")
-    return next(PRIMES[:n] for n in range(1, len(PRIMES) + 1) if prod(PRIMES[:n]) > 2 * bound)
+    return float(longest[0] * longest[1]) * BOUND_MARGIN
 
 
 def _product_modulo(left: np.ndarray, right: np.ndarray, prime: int) -> np.ndarray:

@@ -6,7 +6,6 @@ from random import Random
 
 import numpy as np
 import pytest
-from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from landledger.llm.hard_negatives import Mining, _Grid, mine_hard_negatives
@@ -102,9 +101,11 @@ def test_without_rows_anchors_or_other_labels_there_are_no_triplets(spark, rows)
     assert mined(spark, rows, every=10) == []
 
 
-def test_scores_beyond_64_bits_are_refused(spark):
-    with pytest.raises(PythonException, match="lower the scale"):
-        mined(spark, [(0, [1e30], 1), (1, [1e30], 1)], every=10)
+def test_only_the_pairs_whose_score_could_exceed_64_bits_are_left_out(spark):
+    fitting = [(0, [2.0**30, 0.0], 1), (1, [2.0**16, 1e300], 1), (2, [2.0**15 + 1 / 256], 2)]
+    too_large = [(3, [2.0**17], 1), (4, [1e308], 1), (5, [2.0**18 + 2.0**15], 2)]
+    expected = [(0, 1, 1, 2, 2**62, 2**61 + 2**38)]
+    assert mined(spark, fitting + too_large, every=10) == plain_triplets(fitting, 10) == expected
 
 
 def test_tiles_are_bounded_and_hold_every_pair_once(spark):
