@@ -21,6 +21,7 @@ from landledger.storage.scratch import checkpoint
 
 MEASURES = ("bytes", "tokens", "rows")
 RECORD_OVERHEAD = 16
+DIGEST_BYTES = 32
 
 # A group is large from this part of a shard in any measure, so there are at most 1,536 per shard.
 LARGE_LOAD = 1 / 512
@@ -42,11 +43,17 @@ def assign_shards(
     """Add each row's ``size`` in bytes, its ``shard``, and its ``slot`` there, gapless from 0.
 
     The size is that of the text in UTF-8 plus 16, and tokens are words. ``weights`` says how much
-    bytes, tokens and rows matter where they cannot all be even. Equal texts share a shard, unless
-    they have more bytes than a whole shard; those are split by id. Slots follow a hash of the id.
+    bytes, tokens and rows matter where they cannot all be even. Slots follow a hash of the id.
+
+    Equal texts share a shard, and even bytes come first where such a group overfills one:
+
+    - With more bytes than a shard, it is split by id, and ``is_split`` marks all its rows.
+    - With only more tokens or rows, it stays whole. The packer then goes by its bytes in that
+      measure, so its shard ends up with those tokens or rows on top of a nearly full share.
 
     Null and empty texts are one group. Repeated rows and rows without an id each get a slot. The
-    result does not depend on the order or partitioning of the input.
+    result does not depend on the order or partitioning of the input, except that rows with the same
+    id and text may take their adjacent slots in any order.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
@@ -75,10 +82,12 @@ def assign_shards(
 
     groups = loads.groupBy(group(F.col("digest"))).agg(*_sums())
     placed = _place(groups, capacity, n_shards, np.array(weights), lane_groups_per_shard * n_shards)
-    rows = docs.withColumn("size", size).drop("shard", "slot")
+    rows = docs.withColumn("size", size).drop("shard", "slot", "is_split")
     rows = rows.select(F.struct("*").alias("row"), "doc_id", group(digest))
     n_blocks = max(MIN_SLOT_BLOCKS, ceil(totals[2] / ROWS_PER_SLOT_BLOCK))
-    return _number_slots(rows.join(placed, "group"), n_blocks).select("row.*", "shard", "slot")
+    numbered = _number_slots(rows.join(placed, "group"), n_blocks)
+    is_split = (F.length("group") > DIGEST_BYTES).alias("is_split")
+    return numbered.select("row.*", "shard", "slot", is_split)
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:

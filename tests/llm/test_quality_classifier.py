@@ -1,5 +1,6 @@
 """The quality classifier: its vectors, its network, and its accuracy on held-out labels."""
 
+from collections import defaultdict
 from random import Random
 from zlib import crc32
 
@@ -7,8 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from landledger.llm import quality_classifier
-from landledger.llm.network import WEIGHT_PENALTY, fit_network, fit_temperature
+from landledger.llm import quality_classifier, queries
+from landledger.llm.network import FEATURE_LIMIT, WEIGHT_PENALTY, fit_network, fit_temperature
 from landledger.llm.quality_classifier import (
     DIMENSIONS,
     VECTOR_ROWS,
@@ -20,6 +21,7 @@ from landledger.llm.quality_classifier import (
 )
 from landledger.llm.queries import quality_scores
 from landledger.llm.support.words import Words
+from tests.helpers import rows_of
 from tests.llm.corpora import (
     ODD_TEXTS,
     collect_with_awkward_columns,
@@ -115,3 +117,48 @@ def test_the_query_is_accurate_and_calibrated_on_held_out_labels(spark, ensemble
     answers, scores, predicted = np.array(tested).T
     assert predicted[answers == 1].mean() > 0.98 and predicted[answers == 0].mean() < 0.1
     assert np.mean((scores - answers) ** 2) < 0.015
+
+
+def plain_word_vectors(documents):
+    """Random indexing word by word, for documents that are lists of vector rows."""
+    places = np.random.default_rng(0).integers(DIMENSIONS, size=(4, VECTOR_ROWS), dtype=np.uint8)
+    index = {
+        row: np.bincount(places[:, row], [1, -1, 1, -1], DIMENSIONS)
+        for row in set().union(*documents)
+    }
+    company = defaultdict(lambda: np.zeros(DIMENSIONS))
+    for rows in documents:
+        for at, row in enumerate(rows):
+            for neighbour in rows[max(at - 2, 0) : at] + rows[at + 1 : at + 3]:
+                company[row] += index[neighbour]
+
+    def unit(vector):
+        return vector / max(np.linalg.norm(vector), 1e-9)
+
+    return {row: unit(unit(company[row]) + unit(index[row])) for row in index}
+
+
+def plain_score(rows, vectors, network):
+    own, n = np.array([vectors[row] for row in rows]), len(rows)
+    further = (own[1:] * own[:-1]).sum() / n, len(set(rows)) / n, np.log(n + 1)
+    features = np.array([*own.mean(axis=0), *own.std(axis=0), *further])
+    inputs = ((features - network.centre) / network.spread).clip(-FEATURE_LIMIT, FEATURE_LIMIT)
+    hidden = (inputs @ network.hidden_weights + network.hidden_bias).clip(min=0)
+    logit = hidden @ network.output_weights + network.output_bias.item()
+    return 1 / (1 + np.exp(-logit / network.temperature))
+
+
+def test_the_query_matches_scores_worked_out_word_by_word(spark, sample_dir, monkeypatch):
+    trained = []
+
+    def train(*arguments):
+        trained.append(train_quality_classifier(*arguments))
+        return trained[0]
+
+    monkeypatch.setattr(queries, "train_quality_classifier", train)
+    scores = dict(rows_of(quality_scores(spark, sample_dir), "doc_id", "score"))
+    texts = dict(sample_rows(sample_dir))
+    documents = {n: vector_rows(Words.of(pa.array([text]))).tolist() for n, text in texts.items()}
+    vectors = plain_word_vectors(documents.values())
+    expected = {n: plain_score(rows, vectors, trained[0].network) for n, rows in documents.items()}
+    assert scores == pytest.approx(expected, abs=1e-3)

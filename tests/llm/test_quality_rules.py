@@ -1,11 +1,14 @@
 """Quality rules: hand-worked counts, each rule at its limit, and a plan without Python."""
 
 import re
+from collections import Counter
+from itertools import pairwise
 from random import Random
+from unicodedata import category
 
 import pytest
 
-from landledger.llm.quality_rules import COUNTS, RULES, Rule, apply_quality_rules
+from landledger.llm.quality_rules import COUNTS, RULES, STOP_WORDS, Rule, apply_quality_rules
 from landledger.llm.queries import quality_verdicts
 from tests.helpers import rows_of
 from tests.llm.corpora import (
@@ -16,6 +19,7 @@ from tests.llm.corpora import (
     prose,
     sample_rows,
     with_awkward_columns,
+    words,
 )
 
 PLAIN = ["the" if n % 5 == 0 else f"wo{chr(97 + n % 26)}{chr(97 + n // 26)}d" for n in range(100)]
@@ -96,3 +100,39 @@ def test_the_query_matches_its_sql_with_one_scan_and_no_python(spark, many_runs_
     kept = dict(rows_of(result, "doc_id", "kept"))
     labels = sample_rows(many_runs_dir, "labels", "doc_id", "quality")
     assert sum(kept[doc_id] == quality for doc_id, quality in labels) > 0.95 * len(labels)
+
+
+def plain_counts(text):
+    split, lines = words(text), [line for line in text.split("\n") if words(line)]
+    characters = "".join(split)
+    windows = [tuple(split[at : at + 5]) for at in range(len(split) - 4)]
+    times = Counter(windows)
+    repeated = {at + n for at, window in enumerate(windows) if times[window] > 1 for n in range(5)}
+    cased = [word.lower() for word in split if word in (word.lower(), word.title(), word.upper())]
+    return {
+        "n_words": len(split),
+        "word_chars": len(characters),
+        "n_symbols": sum(character in "#*$%&|<>" for character in characters),
+        "n_capitals": sum(category(character) == "Lu" for character in characters),
+        "n_non_letters": sum(category(character)[0] not in "LM" for character in characters),
+        "n_stop_words": sum(word in STOP_WORDS for word in cased),
+        "n_echo_words": sum(word == before for before, word in pairwise(split)),
+        "n_repeat_words": len(repeated),
+        "n_lines": len(lines),
+        "n_dup_lines": len(lines) - len(set(lines)),
+        "n_bullet_lines": sum(bool(re.match(r"\s*[-*•‣◦]\s", line)) for line in lines),
+        "n_ellipsis_lines": sum(line.rstrip().endswith(("...", "…")) for line in lines),
+    }
+
+
+def test_the_query_matches_plain_python(spark, many_runs_dir):
+    shown = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    expected = []
+    for doc_id, text in sample_rows(many_runs_dir):
+        counts = plain_counts(text) | {None: 1}
+        applied = [r for r in RULES if counts["n_words"] >= r.from_words and counts[r.per]]
+        failed = [r.name for r in applied if not r.low <= counts[r.count] / counts[r.per] <= r.high]
+        base_failed = counts["n_words"] < 10 or 5 * counts["n_repeat_words"] > counts["n_words"]
+        verdict = base_failed, not failed, ",".join(failed)
+        expected.append((doc_id, *[counts[name] for name in shown], *verdict))
+    assert rows_of(quality_verdicts(spark, many_runs_dir)) == expected

@@ -1,6 +1,7 @@
 """Vector bin packing: the rule itself, the balance it reaches, and the numbering of slots."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
+from hashlib import sha256
 from random import Random
 from zlib import crc32
 
@@ -69,6 +70,7 @@ def test_only_a_group_with_more_bytes_than_a_shard_is_split(spark):
     rows = rows_of(result, "text", "size", "shard", "slot")
     split = [text for text, shards in shards_by_text(rows).items() if len(shards) > 1]
     assert split == texts[:1]
+    assert rows_of(result.where("is_split").groupBy("text").count()) == [(texts[0], 3000)]
     assert np.abs(loads(rows)[:, 0] - 1).max() < 0.03
 
 
@@ -85,6 +87,32 @@ def test_odd_rows_each_get_a_slot_and_are_written_in_order(spark, tmp_path):
     assert all(slots == list(range(len(slots))) for slots in written)
 
 
+def plain_packing(texts, n_shards, weights=(64, 2, 1)):
+    """The shard of each text, where all are large enough to be packed in one lane."""
+    groups = {
+        text: [n * (len(text.encode()) + 16), n * len(words(text)), n]
+        for text, n in Counter(texts).items()
+    }
+    capacity = [sum(measure) / n_shards for measure in zip(*groups.values())]
+    shares = {text: [a / b for a, b in zip(group, capacity)] for text, group in groups.items()}
+
+    def fit(text, room):
+        return sum(weight * load * free for weight, load, free in zip(weights, shares[text], room))
+
+    rooms, shards = [[1.0] * 3 for _ in range(n_shards)], {}
+    for text in sorted(groups, key=lambda t: (-fit(t, [1] * 3), sha256(t.encode()).digest())):
+        shards[text] = best = max(range(n_shards), key=lambda shard: fit(text, rooms[shard]))
+        rooms[best] = [free - load for free, load in zip(rooms[best], shares[text])]
+    return shards
+
+
+def test_the_query_matches_a_plain_packer(spark, sample_dir):
+    documents = sample_rows(sample_dir)
+    shards = plain_packing([text for _, text in documents], 8)
+    result = rows_of(balanced_shards(spark, sample_dir, 8), "doc_id", "shard", "is_split")
+    assert result == [(doc_id, shards[text], False) for doc_id, text in documents]
+
+
 def test_the_query_fills_forty_even_shards_without_shuffling_text(spark, ensemble_dir, capsys):
     texts = dict(sample_rows(ensemble_dir))
     result = balanced_shards(spark, ensemble_dir)
