@@ -1,16 +1,21 @@
 """Finding and dropping the documents that quote a benchmark, even with small changes.
 
 The executors index the benchmark in blocks of bounded size, and write them to the shared folder.
-Workers map the blocks into memory and hold them against the documents where these lie, so the
-corpus is read once and no text of it is shuffled. ``qgram_search`` describes the matching.
+Workers map the blocks into memory and hold them against the documents where these lie, so no text
+is shuffled. A task maps a bounded number of blocks; a benchmark with more takes further scans of
+the corpus. ``qgram_search`` describes the matching.
+
+Benchmarks also hold answers such as "A", "Yes" and "42", which most documents contain innocently.
+Such *short* items are found and reported like all others, but condemn a document only on request.
 """
 
 from collections.abc import Iterator
+from functools import partial, reduce
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landledger.llm.qgram_search import FoldedTexts, Matching, PassageIndex
@@ -20,11 +25,14 @@ from landledger.operators.joins import broadcast_if_few
 from landledger.storage.locations import Location
 from landledger.storage.scratch import new_folder
 
-LEAKS = "doc_id long, text_hash int, item_id long, edits int, start int, stop int"
+LEAKS = "doc_id long, text_hash int, item_id long, is_short boolean, edits int, start int, stop int"
 DEFAULT_MATCHING = Matching()
 BLOCK_CHARS = 1_000_000
 SEARCH_CHUNK_BYTES = 2**19
 
+# A full block takes about 60 MB.
+BLOCKS_PER_SCAN = 32
+
 
 def find_leaks(
     docs: DataFrame,
@@ -37,41 +45,64 @@ def find_leaks(
     ``benchmark`` has an integer ``item_id`` and a ``text``. Case and the kind or amount of white
     space do not matter. ``edits`` is the distance of the best matching passage, which covers the
     code points ``start`` up to ``stop`` of the document. Null and empty texts match nothing, on
-    either side. Repeated rows and rows without an id are searched like any other. No item is too
-    short: one that is just a common word is found in every document with that word.
+    either side. Repeated rows and rows without an id are searched like any other. An item that
+    ``is_short`` by the ``matching`` is found wherever it stands as whole words.
     """
     files = _index_benchmark(benchmark, matching, block_chars)
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = [_map_block(file, matching) for file in files]
-        names = [*DOCUMENT_KEY, "item_id", "edits", "start", "stop"]
+    def search(own: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = [_map_block(file, matching) for file in own]
+        names = [*DOCUMENT_KEY, "item_id", "is_short", "edits", "start", "stop"]
         for chunk in text_chunks(batches, SEARCH_CHUNK_BYTES):
             keys, folded = chunk.select(DOCUMENT_KEY), FoldedTexts.of(chunk["text"], matching.q)
             for ids, index in blocks:
                 rows, found, *measures = index.search(folded).astype(np.int32).T
-                yield pa.record_batch([*keys.take(rows).columns, ids.take(found), *measures], names)
+                items = ids.take(found), index.is_short[found]
+                yield pa.record_batch([*keys.take(rows).columns, *items, *measures], names)
+
+    texts = keyed_texts(docs).withColumn("text", F.make_valid_utf8("text"))
+    n_scans = max(ceil(len(files) / BLOCKS_PER_SCAN), 1)
+    scans = [texts.mapInArrow(partial(search, files[n::n_scans]), LEAKS) for n in range(n_scans)]
+    return reduce(DataFrame.union, scans)
+
 
-    return keyed_texts(docs).withColumn("text", F.make_valid_utf8("text")).mapInArrow(search, LEAKS)
+def count_by_item(leaks: DataFrame) -> DataFrame:
+    """In how many rows each item was found, to tell leaked items from commonplaces."""
+    return leaks.groupBy("item_id", "is_short").agg(F.count("*").alias("n_documents"))
 
 
 def mark_contaminated(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching = DEFAULT_MATCHING
+    docs: DataFrame,
+    benchmark: DataFrame,
+    matching: Matching = DEFAULT_MATCHING,
+    short_items_count: bool = False,
 ) -> DataFrame:
-    """Add each document's ``leaks``, the closest first, and ``contaminated`` if it has any."""
-    leak = F.struct("edits", "item_id", "start", "stop")
+    """Add each document's ``leaks``, and ``contaminated`` if it has any that count.
+
+    The closest leaks come first, and those of short items last.
+    """
+    leak = F.struct("is_short", "edits", "item_id", "start", "stop")
     leaks = find_leaks(docs, benchmark, matching).groupBy(*DOCUMENT_KEY)
     marked = join_results(docs, leaks.agg(F.sort_array(F.collect_set(leak)).alias("leaks")))
-    return marked.withColumns(
-        {"leaks": F.coalesce("leaks", F.array()), "contaminated": F.col("leaks").isNotNull()}
-    )
+    contaminated = F.exists("leaks", lambda found: _counts(found["is_short"], short_items_count))
+    marked = marked.withColumn("leaks", F.coalesce("leaks", F.array()))
+    return marked.withColumn("contaminated", contaminated)
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching = DEFAULT_MATCHING
+    docs: DataFrame,
+    benchmark: DataFrame,
+    matching: Matching = DEFAULT_MATCHING,
+    short_items_count: bool = False,
 ) -> DataFrame:
-    """Keep the rows that quote no item, unchanged."""
-    leaking = find_leaks(docs, benchmark, matching).select(*DOCUMENT_KEY).distinct()
-    return join_results(docs, broadcast_if_few(leaking), "left_anti")
+    """Keep the rows that quote no item that counts, unchanged."""
+    leaks = find_leaks(docs, benchmark, matching)
+    leaking = leaks.where(_counts(F.col("is_short"), short_items_count)).select(*DOCUMENT_KEY)
+    return join_results(docs, broadcast_if_few(leaking.distinct()), "left_anti")
+
+
+def _counts(is_short: Column, short_items_count: bool) -> Column:
+    return ~is_short | F.lit(short_items_count)
 
 
 def _index_benchmark(benchmark: DataFrame, matching: Matching, block_chars: int) -> list[str]:

@@ -5,6 +5,11 @@ with any string that is at most ``k`` edits away. These lie on ``k + 1`` neighbo
 the alignment matrix. Bands of twice that width, which overlap by half, hold every such alignment
 whole. A window slides along each band, and a passage is aligned from every character of an item at
 which the window holds enough shared q-grams. So no match is lost, wherever in the item it begins.
+
+Periodic text shares q-grams with a periodic item on every diagonal. Two shortcuts keep that cheap,
+and change no result since the earliest of equal matches is the one reported: a stretch that a text
+repeats is searched only where it first occurs, and a window that cannot beat the best match so far
+is not aligned.
 """
 
 from collections.abc import Iterator
@@ -24,14 +29,18 @@ from landledger.llm.support.arrays import (
     run_bounds,
     slices_by_weight,
 )
-from landledger.llm.support.words import is_space
+from landledger.llm.support.words import is_space, mix
 
 HITS_AT_ONCE = 2**20
 BANDS_AT_ONCE = 2**12
+SCOUTS_PER_MATCH = 128
 ROWS_AT_ONCE = 16
 GRAM_MULTIPLIER = 0x9E3779B1
 MAX_TABLE_BITS = 23
 
+# From so many hits per character, it pays to look for repeats in a text first.
+DENSE_HITS = 2
+
 # A match scores its length less this for each edit, so it does not pay to run on past a quote.
 EDIT_WEIGHT = 4
 
@@ -114,6 +123,18 @@ class FoldedTexts:
         """Each q-gram's slot in a table whose size is a power of 2. A collision only adds hits."""
         return self.grams >> (33 - n_slots.bit_length())
 
+    def in_new_stretches(self, text: int, length: int) -> np.ndarray:
+        """Which codes of a text lie in a stretch of this length that it has not had before."""
+        codes = self.codes[self.bounds[text] : self.bounds[text + 1]]
+        hashes, covered = mix(codes.astype(np.uint64) + 1), 1
+        while covered < length:
+            step = min(covered, length - covered)
+            hashes, covered = mix(hashes[:-step] * GRAM_MULTIPLIER + hashes[step:]), covered + step
+        _, firsts = np.unique(hashes, return_index=True)
+        reached = np.zeros(len(codes), np.int64)
+        reached[firsts] = firsts + length
+        return np.maximum.accumulate(reached) > np.arange(len(codes))
+
     @cached_property
     def word_edges(self) -> np.ndarray:
         """Whether a cut before each code, or after the last, leaves all words whole."""
@@ -178,6 +199,11 @@ class PassageIndex:
     def half_band(self) -> int:
         return int(self.matching.edit_budget(self.matching.passage_chars)) + 1
 
+    @cached_property
+    def is_short(self) -> np.ndarray:
+        """Whether each item is too short to be matched with edits."""
+        return np.diff(self.bounds) < self.matching.min_chars
+
     def arrays(self) -> dict[str, np.ndarray]:
         """Everything but the matching, by name."""
         return {name: held for name, held in vars(self).items() if isinstance(held, np.ndarray)}
@@ -188,10 +214,12 @@ class PassageIndex:
         The best has the highest score, then the fewest edits, and then starts first. Spans are code
         points of the original.
         """
-        matches = [np.empty((0, 6), np.int64), *map(_best, self._exact_matches(folded))]
+        best = np.empty((0, 6), np.int64)
         for bands in self.promising_bands(folded):
-            for first in range(0, bands.shape[1], BANDS_AT_ONCE):
-                matches.append(_best(self._align(folded, *bands[:, first : first + BANDS_AT_ONCE])))
+            for windows in self._most_promising_first(bands):
+                windows = windows[:, self._may_beat(best, folded, *windows)]
+                best = _best(np.concatenate([best, self._align(folded, *windows)]))
+        matches = [best, *map(_best, self._exact_matches(folded))]
         return np.delete(_best(np.concatenate(matches)), 2, axis=1)
 
     def promising_bands(self, folded: FoldedTexts) -> Iterator[np.ndarray]:
@@ -205,6 +233,9 @@ class PassageIndex:
         slots = slots[positions]
         first_grams = self.slot_bounds.take(slots)
         n_hits = self.slot_bounds.take(slots + 1) - first_grams
+        needed = self._outside_repeats(folded, positions, n_hits)
+        if not needed.all():
+            positions, first_grams, n_hits = positions[needed], first_grams[needed], n_hits[needed]
 
         # The texts are moved apart on one axis, so far that no window touches two of them.
         reach = self.matching.passage_chars + 2 * self.half_band
@@ -224,6 +255,51 @@ class PassageIndex:
                 windows = np.stack([texts, starts, longest, lowest - shifts[texts]])
                 yield windows[:, (previous < lowest) & (lowest <= last)]
 
+    def _outside_repeats(
+        self, folded: FoldedTexts, positions: np.ndarray, n_hits: np.ndarray
+    ) -> np.ndarray:
+        """Which positions can be part of a match that has no equal earlier in its text."""
+        longest_match = self.matching.passage_chars + self.half_band
+        cuts, lengths = np.searchsorted(positions, folded.bounds), np.diff(folded.bounds)
+        is_dense = np.diff(bounds_of(n_hits)[cuts]) > DENSE_HITS * lengths
+        needed = np.ones(len(positions), bool)
+        for text in np.flatnonzero(is_dense & (lengths > longest_match)):
+            own = slice(cuts[text], cuts[text + 1])
+            is_new = folded.in_new_stretches(text, longest_match)
+            needed[own] = is_new[positions[own] - folded.bounds[text]]
+        return needed
+
+    def _most_promising_first(self, windows: np.ndarray) -> Iterator[np.ndarray]:
+        """Growing batches of windows, from the longest and earliest of each text and item on."""
+        texts, starts, longest, lowest = windows
+        order = np.lexsort((lowest, -longest, self.items[starts], texts))
+        n_windows = np.diff(run_bounds(texts[order], self.items[starts[order]]))
+        order = order[np.argsort(ranges(0, n_windows), kind="stable")]
+        size = min(SCOUTS_PER_MATCH * len(n_windows), BANDS_AT_ONCE)
+        while len(order):
+            yield windows[:, order[:size]]
+            order, size = order[size:], min(4 * size, BANDS_AT_ONCE)
+
+    def _may_beat(
+        self,
+        best: np.ndarray,
+        folded: FoldedTexts,
+        texts: np.ndarray,
+        starts: np.ndarray,
+        longest: np.ndarray,
+        lowest: np.ndarray,
+    ) -> np.ndarray:
+        """Which windows would do as well as the best match so far, if they needed no edits."""
+        none = np.array([[len(folded.bounds), 0, 0, 0, 0, 0]])
+        best_texts, best_items, costs, edits, best_starts, _ = np.concatenate([best, none]).T
+        known = best_texts * len(self.bounds) + best_items
+        wanted = texts * len(self.bounds) + self.items[starts]
+        at = np.searchsorted(known, wanted)
+        first = np.clip(lowest, folded.bounds[texts], folded.bounds[texts + 1] - 1)
+        is_later = folded.origins[first] - folded.original_bounds[texts] > best_starts[at]
+        loses_ties = is_later & (edits[at] == 0)
+        return (known[at] != wanted) | (longest - loses_ties >= -costs[at])
+
     def _exact_matches(self, folded: FoldedTexts) -> Iterator[np.ndarray]:
         """The copies of the short items that lie between two word edges of one text."""
         if not len(self.short_items):

@@ -27,14 +27,18 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document quotes the benchmark, with the item and span of its closest match."""
+    """Whether each document quotes the benchmark, with the item and span of its closest match.
+
+    Items that are too short to prove anything are only counted, in ``n_short_items``.
+    """
     marked = mark_contaminated(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
-    closest = F.get("leaks", 0)
+    quotes = F.filter("leaks", lambda leak: ~leak["is_short"])
     return marked.select(
         "doc_id",
         "contaminated",
-        F.size("leaks").alias("n_items"),
-        *[closest[name].alias(name) for name in ("item_id", "edits", "start", "stop")],
+        F.size(quotes).alias("n_items"),
+        *[F.get(quotes, 0)[name].alias(name) for name in ("item_id", "edits", "start", "stop")],
+        (F.size("leaks") - F.size(quotes)).alias("n_short_items"),
     )
 
 
@@ -50,6 +54,7 @@ def balanced_shards(spark: SparkSession, data_dir: str, n_shards: int = 40) -> D
         "shard",
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
+        "is_split",
     )
 
 

@@ -7,11 +7,16 @@ from string import ascii_lowercase
 import pyarrow as pa
 import pytest
 
-from landledger.llm import qgram_search
-from landledger.llm.decontamination import drop_contaminated, find_leaks, mark_contaminated
+from landledger.llm import decontamination, qgram_search
+from landledger.llm.decontamination import (
+    count_by_item,
+    drop_contaminated,
+    find_leaks,
+    mark_contaminated,
+)
 from landledger.llm.qgram_search import FoldedTexts, Matching, PassageIndex
 from landledger.llm.queries import benchmark_leaks
-from tests.helpers import rows_of
+from tests.helpers import physical_plan, rows_of
 from tests.llm.corpora import (
     ODD_TEXTS,
     collect_with_awkward_columns,
@@ -98,6 +103,41 @@ def test_the_filter_loses_no_match(monkeypatch, seed, excerpt_chars):
     assert search(texts, items, matching) == sorted(brute_force(texts, items, matching))
 
 
+@pytest.mark.parametrize("seed", range(8))
+def test_skipping_repeats_and_hopeless_windows_changes_no_match(monkeypatch, seed):
+    random = Random(seed)
+    matching = Matching(q=3, edit_percent=15, passage_chars=24, min_chars=8, excerpt_chars=12)
+
+    def periodic(most):
+        text = random.choice(["a", "ab", "abc", "aabab", "abcabd"]) * random.randrange(2, most)
+        return garbled(random, text, random.randrange(6), "abcx")
+
+    index = PassageIndex.of(pa.array([periodic(12) + periodic(6) for _ in range(5)]), matching)
+    texts = FoldedTexts.of(pa.array([periodic(40) + periodic(40) for _ in range(20)]), matching.q)
+    monkeypatch.setattr(qgram_search, "SCOUTS_PER_MATCH", 1)
+    monkeypatch.setattr(qgram_search, "BANDS_AT_ONCE", 512)
+    with_shortcuts = index.search(texts).tolist()
+
+    monkeypatch.setattr(qgram_search, "DENSE_HITS", 10**9)
+    monkeypatch.setattr(PassageIndex, "_may_beat", lambda *_: slice(None))
+    assert with_shortcuts == index.search(texts).tolist() != []
+
+
+@pytest.mark.parametrize("n_in_item", [25, 60])
+def test_the_windows_aligned_in_periodic_text_do_not_grow_with_it(monkeypatch, n_in_item):
+    index = PassageIndex.of(pa.array([f"Add these: {'0, ' * n_in_item}and go on."]), Matching())
+    aligned, align = [], PassageIndex._align
+
+    def watched(self, texts, *windows):
+        aligned.append(len(windows[0]))
+        return align(self, texts, *windows)
+
+    monkeypatch.setattr(PassageIndex, "_align", watched)
+    (match,) = index.search(FoldedTexts.of(pa.array(["0, " * 80_000]), Matching().q)).tolist()
+    assert match[2] == 0 and match[4] - match[3] >= min(3 * n_in_item, 128)
+    assert sum(aligned) < 1500
+
+
 @pytest.mark.parametrize("length", [64, 100, 150])
 def test_an_excerpt_is_found_at_every_offset_of_its_item(length):
     item = "".join(Random(1).choices(ascii_lowercase, k=300))
@@ -156,7 +196,7 @@ def test_spans_point_into_the_original_text_and_blocks_change_nothing(spark):
         assert rows_of(leaks, "doc_id", "item_id", "edits", "start", "stop") == expected
 
 
-def test_the_corpus_is_read_once_however_many_blocks_there_are(spark, capsys):
+def test_one_scan_of_the_corpus_serves_many_blocks(spark, capsys):
     texts = [prose(Random(seed), 15) for seed in range(40)]
     docs, items = corpus(spark, enumerate(texts)), benchmark(spark, list(enumerate(texts)))
     leaks = find_leaks(docs, items, block_chars=300)
@@ -165,6 +205,44 @@ def test_the_corpus_is_read_once_however_many_blocks_there_are(spark, capsys):
     assert rows_of(leaks, "doc_id", "item_id", "edits") == [(n, n, 0) for n in range(40)]
 
 
+def test_a_task_maps_only_so_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCKS_PER_SCAN", 4)
+    texts = [prose(Random(seed), 15) for seed in range(40)]
+    docs, items = corpus(spark, enumerate(texts)), benchmark(spark, list(enumerate(texts)))
+    leaks = find_leaks(docs, items, block_chars=sum(map(len, texts)) // 10)
+    assert physical_plan(leaks).count("Scan ") == 3
+    assert rows_of(leaks, "doc_id", "item_id", "edits") == [(n, n, 0) for n in range(40)]
+
+
+def test_a_short_item_is_reported_but_condemns_only_on_request(spark):
+    docs = corpus(spark, [(1, "such a day"), (2, f"A: {QUESTION}"), (3, "nothing at all")])
+    items = benchmark(spark, [(10, "A"), (11, QUESTION)])
+    assert rows_of(count_by_item(find_leaks(docs, items))) == [(10, True, 2), (11, False, 1)]
+    marked = mark_contaminated(docs, items).select("doc_id", "contaminated", "leaks.item_id")
+    assert rows_of(marked) == [(1, False, [10]), (2, True, [11, 10]), (3, False, [])]
+    assert rows_of(drop_contaminated(docs, items), "doc_id") == [(1,), (3,)]
+    assert rows_of(drop_contaminated(docs, items, short_items_count=True), "doc_id") == [(3,)]
+
+
+def test_the_query_matches_brute_force(spark, tmp_path):
+    random = Random(4)
+    items = [prose(random, 14)[:80].strip() for _ in range(3)] + ["w7"]
+    quotes = [garbled(random, item, random.randrange(18), "xyz") for item in items[:3] * 6]
+    texts = [f"{prose(random, 3, 9)} {quote[random.randrange(14) :]}" for quote in quotes]
+    corpus(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    benchmark(spark, list(enumerate(items))).write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    matches = list(brute_force(texts, items, Matching()))
+    closest = {row: (item, edits) for row, item, edits in matches if item < 3}
+    expected = [
+        (row, row in closest, *closest.get(row, (None, None)), int([row, 3, 0] in matches))
+        for row in range(len(texts))
+    ]
+    columns = "doc_id", "contaminated", "item_id", "edits", "n_short_items"
+    assert rows_of(benchmark_leaks(spark, str(tmp_path)), *columns) == expected
+    assert 3 < len(closest) < len(texts)
+
+
 def test_odd_rows(spark):
     clean = [*enumerate(ODD_TEXTS), (None, "clean"), (30, "clean"), (30, "clean"), (31, "clean")]
     leaking = [(20, prose(Random(1), 200_000) + QUESTION), (None, QUESTION), *[(31, QUESTION)] * 2]
