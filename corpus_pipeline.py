@@ -13,8 +13,12 @@ from landledger.llm.line_dedup import remove_similar_lines
 from landledger.llm.piece_encoding import PieceModel, encode_and_decode
 from landledger.llm.quality_rules import apply_quality_rules
 from landledger.llm.simhash import drop_near_duplicates
-from landledger.llm.tables import piece_model_path, read_table
-from landledger.storage.scratch import new_folder, store
+from landledger.llm.tables import piece_model_path, read_table, table_path
+from landledger.operators.evaluation import computed_once
+from landledger.storage.editions import Editions
+from landledger.storage.scratch import new_folder
+
+ENCODING_COLUMNS = ("piece_ids", "piece_starts", "piece_ends", "n_tokens", "decodes_back")
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,18 +27,21 @@ def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that resemble earlier ones, and the documents that lose all their words so.
+    """Remove lines that resemble earlier ones, and the documents of which only scraps are left.
 
-    ``n_chars`` follows a text that changes. Texts without words and rows without an id pass, and
-    repeated rows are treated alike.
+    A text that is cut has to meet the quality rules again, and ``n_chars`` follows it. All other
+    rows pass, such as those without words or without an id. Repeated rows are treated alike.
     """
-    n_removed = F.size("removed_lines")
     cut = remove_similar_lines(_set_columns_aside(docs))
+    cut = computed_once(cut, left=F.col("text"), was_cut=F.size("removed_lines") > 0)
+    was_cut = F.col("was_cut")
     if "n_chars" in docs.columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        n_chars = F.when(n_removed > 0, length).otherwise(F.col("others.n_chars"))
+        length = F.length("left").cast(docs.schema["n_chars"].dataType)
+        n_chars = F.when(was_cut, length).otherwise(F.col("others.n_chars"))
         cut = cut.withColumn("others", F.col("others").withField("n_chars", n_chars))
-    return _restore_columns(cut.where(n_removed < F.greatest("n_lines", F.lit(1))), docs)
+    judged = apply_quality_rules(cut.withColumn("text", F.when(was_cut, F.col("left"))))
+    kept = judged.where(~was_cut | F.col("kept")).withColumn("text", F.col("left"))
+    return _restore_columns(kept, docs)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,15 +60,16 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each text's pieces with their byte spans, ``n_tokens``, and whether it ``decodes_back``.
 
-    A null or empty text has no pieces, and decodes back. Columns with these names are replaced.
+    A null or empty text has no pieces, and decodes back. Only columns with the names of these
+    outputs are replaced.
     """
     model = PieceModel.read(spark, piece_model_path())
     decodes_back = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return (
-        encode_and_decode(docs, model)
-        .withColumns({"n_tokens": F.size("piece_ids").cast("long"), "decodes_back": decodes_back})
-        .drop("decoded")
+    others = docs.drop(*ENCODING_COLUMNS)
+    encoded = encode_and_decode(_set_columns_aside(others), model).withColumns(
+        {"n_tokens": F.size("piece_ids").cast("long"), "decodes_back": decodes_back}
     )
+    return _restore_columns(encoded, others, *ENCODING_COLUMNS)
 
 
 STAGES = [
@@ -76,21 +84,44 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents``, and return the result of the last.
 
-    Each is written as Parquet to ``output/NAME`` and read back. ``output`` must not hold them yet,
-    and is by default a new folder in ``spark.checkpoint.dir``.
+    Each is published as Parquet in ``output/NAME``, where ``read_published`` finds it, and reread.
+    ``output`` is by default a new folder in ``spark.checkpoint.dir``.
+
+    Running again in the same folder keeps the stages that were finished from the same input files,
+    and redoes the others. So a stopped run resumes, and a new benchmark costs only the last two
+    stages. After a change to a stage itself, use a new folder.
     """
     output = output or new_folder(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
+    further_inputs = {
+        "quality_rules": table_path(sf_dir, "documents"),
+        "decontamination": table_path(sf_dir, "benchmark"),
+        "piece_encoding": piece_model_path(),
+    }
+    docs, previous = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), f"{output}/{name}")
+        files = _fingerprint(spark, further_inputs[name]) if name in further_inputs else None
+        made_from = {"previous": previous, "files": files}
+        editions = Editions(spark, f"{output}/{name}")
+        edition = editions.current()
+        if edition is None or edition.notes != made_from:
+            with editions.publishing(**made_from) as edition:
+                stage(spark, docs, sf_dir).write.parquet(edition.folder)
+        docs, previous = spark.read.parquet(edition.folder), edition.name
     return docs
 
 
+def _fingerprint(spark: SparkSession, path: str) -> str:
+    """Changes when a file at or below a path is added, removed or rewritten. None is opened."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    stamp = F.xxhash64("path", "length", "modificationTime")
+    return "{}:{}".format(*files.agg(F.count("*"), F.bit_xor(stamp)).first())
+
+
 def _set_columns_aside(docs: DataFrame) -> DataFrame:
     """Keep the columns in a struct, where the outputs of an operator cannot replace them."""
     return docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
 
 
-def _restore_columns(result: DataFrame, docs: DataFrame) -> DataFrame:
+def _restore_columns(result: DataFrame, docs: DataFrame, *added: str) -> DataFrame:
     quoted = ["`{}`".format(name.replace("`", "``")) for name in docs.columns]
-    return result.select("others.*", "text").select(*quoted)
+    return result.select("others.*", "text", *added).select(*quoted, *added)

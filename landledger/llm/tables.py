@@ -7,9 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """The Parquet file or folder of a table."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the Parquet file or folder ``NAME.parquet`` with all the columns that it has."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """Read a table with all the columns that it has."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def piece_model_path(folder: str | None = None) -> str:
