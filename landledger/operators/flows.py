@@ -16,24 +16,37 @@ from landledger.operators.series import by_year
 from landledger.storage.scratch import checkpoint
 from landledger.vocabulary import RUN_YEAR
 
+# Short plans that repeat reuse their compiled code, which one long plan could not.
+PASSES_PER_CHECKPOINT = 2
+
+# In a pair of matrices, an entry of the first leaves one label and arrives at another. An entry of
+# the second leads onward from a label.
+ROLES = """inline(array(
+    if(step % 2 = 0, named_struct('role', 'leaving', 'label', from_label), NULL),
+    if(step % 2 = 0, named_struct('role', 'arriving', 'label', to_label), NULL),
+    if(step % 2 = 1, named_struct('role', 'onward', 'label', from_label), NULL)))"""
+
 
 def trace(flows: DataFrame) -> DataFrame:
     """Follow the land of each ``origin`` in a run's first year through all the run's years."""
     flows = checkpoint(flows)
-    steps = (
+    steps = checkpoint(
         flows.select(*RUN_YEAR)
         .distinct()
         .withColumn("step", F.row_number().over(by_year("run_id")) - 1)
         .withColumn("n_steps", F.count("*").over(Window.partitionBy("run_id")).cast("int"))
     )
     # The first matrix holds areas and the others shares, so that their product holds areas.
-    weight = F.when(F.col("step") == 0, F.col("area_km2")).otherwise(F.col("share"))
+    leaving = F.sum("area_km2").over(Window.partitionBy(*RUN_YEAR, "from_label"))
+    weight = F.col("area_km2") / F.when(F.col("step") > 0, leaving).otherwise(1)
     keys = ["run_id", "n_steps", "step"]
-    matrices = _shares(flows, steps).select(*keys, "from_label", "to_label", weight.alias("weight"))
-    matrices = matrices.dropna(subset="weight")
+    numbered = flows.join(steps, list(RUN_YEAR))
+    matrices = numbered.select(*keys, "from_label", "to_label", weight.alias("weight"))
 
     last_step = steps.agg(F.max("step")).first()[0] or 0
-    for _ in range(last_step.bit_length()):
+    for done in range(last_step.bit_length()):
+        if done and done % PASSES_PER_CHECKPOINT == 0:
+            matrices = checkpoint(matrices)
         matrices = _products_of_neighbours(matrices, keys)
     names = {"from_label": "origin", "to_label": "label", "weight": "area_km2"}
     return matrices.select("run_id", *names, "n_steps").withColumnsRenamed(names)
@@ -86,17 +99,19 @@ def _product(
 def _products_of_neighbours(matrices: DataFrame, keys: list[str]) -> DataFrame:
     """Multiply each matrix of an even ``step`` by the next, if any, and halve the step numbers.
 
-    The column of the one meets the row of the other in an aggregate. Unlike a self-join, that reads
-    its input once, so all passes make one plan and need no checkpoints between them.
+    All that arrives at a label and goes on from it meets in one aggregate, so unlike a self-join
+    this reads its input once. A label that has no row in a matrix of shares keeps its land.
     """
-    is_second = F.col("is_second")
-    arriving = F.when(~is_second, F.struct("from_label", "weight"))
-    onward = F.struct(F.col("to_label").alias("target"), F.col("weight").alias("factor"))
-    through = F.when(is_second, F.col("from_label")).otherwise(F.col("to_label"))
+    arriving = "collect_list(struct(from_label, weight)) FILTER (WHERE role = 'arriving')"
+    onward = "collect_list(struct(to_label target, weight factor)) FILTER (WHERE role = 'onward')"
+    stays = "step > 0 AND NOT any(role = 'leaving')"
+    own_land = f"if({stays}, array(struct(label from_label, 1D weight)), array())"
     routes = (
-        matrices.withColumns({"is_second": F.col("step") % 2 == 1, "step": F.shiftright("step", 1)})
-        .groupBy(*keys, through.alias("to_label"))
-        .agg(F.collect_list(arriving), F.collect_list(F.when(is_second, onward)))
+        matrices.selectExpr("*", ROLES)
+        .where("role IS NOT NULL")
+        .withColumn("step", F.shiftright("step", 1))
+        .groupBy(*keys, "label")
+        .agg(F.expr(f"{arriving} || {own_land}"), F.expr(onward))
         .toDF(*keys, "to_label", "arriving", "onward")
         .select(*keys, "to_label", "onward", F.inline("arriving"))
         .select("*", F.inline_outer("onward"))
