@@ -1,6 +1,6 @@
 """Revenue, cost and profit of the land uses in a run."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landledger.functions.labels import compose, replace_text
@@ -13,7 +13,7 @@ from landledger.sinks.fact_tables import load_runs
 from landledger.sources.tables import Tables
 from landledger.vocabulary import BILLION, CROP, LIVESTOCK, MONEY_KINDS, RUN_YEAR
 
-CELL = (*RUN_YEAR, "money_kind", "row_label", "amount")
+CELL = (*RUN_YEAR, "money_kind", "source", "land_group", "amount")
 HEADERS = ("irrigation", "money_type")
 DIMENSIONS = ("irrigation", "source", "source_type", "type", "crop_lvstk")
 
@@ -33,21 +33,26 @@ def without_totals(money_cells: DataFrame) -> DataFrame:
     return matrix.with_extent(money_cells).where(matrix.in_body())
 
 
-def roll_up_livestock(body: DataFrame, land_uses: DataFrame) -> DataFrame:
-    """Name each cell's ``source``, merging the land types of an animal within a file's column.
+def with_sources(body: DataFrame, land_uses: DataFrame) -> DataFrame:
+    """Add each cell's ``land_group`` and its ``source``: the animal, or else its own label.
 
-    Membership comes from the lookup, since a crop's name may hold a hyphen as well. A merged cell
-    has the number and the headers of its lowest row, and missing amounts add 0 to it. Every other
-    cell is a group of its own, and keeps a missing amount.
+    Membership comes from the lookup, since a crop's name may hold a hyphen as well.
     """
-    is_animal = F.col("land_group").eqNullSafe(LIVESTOCK)
-    source = F.when(is_animal, F.col("land_use")).otherwise(F.col("row_label")).alias("source")
-    own_row = F.when(~is_animal, F.col("row_no")).alias("own_row")
-    amount = F.coalesce("amount", F.when(is_animal, 0.0))
-    headers = [F.min_by(name, "row_no").alias(name) for name in HEADERS if name in body.columns]
+    source = F.when(_is_animal(), F.col("land_use")).otherwise(F.col("row_label"))
+    return describe_land(body, "row_label", land_uses, "left").withColumn("source", source)
+
+
+def roll_up_livestock(cells: DataFrame) -> DataFrame:
+    """Merge the land types of an animal within a file's column, in cells that have their sources.
+
+    A merged cell has the number and the headers of its lowest row, and missing amounts add 0 to it.
+    Every other cell is a group of its own, and keeps a missing amount.
+    """
+    own_row = F.when(~_is_animal(), F.col("row_no")).alias("own_row")
+    amount = F.coalesce("amount", F.when(_is_animal(), 0.0))
+    headers = [F.min_by(name, "row_no").alias(name) for name in HEADERS if name in cells.columns]
     return (
-        describe_land(body, "row_label", land_uses, "left")
-        .groupBy("file_id", "col_no", *RUN_YEAR, "money_kind", source, own_row)
+        cells.groupBy("file_id", "col_no", *RUN_YEAR, "money_kind", "source", "land_group", own_row)
         .agg(*headers, F.min("row_no").alias("row_no"), F.sum(amount).alias("amount"))
         .drop("own_row")
     )
@@ -63,21 +68,7 @@ def money_fact(body: DataFrame, land_uses: DataFrame) -> DataFrame:
 
     Whatever is not a listed crop counts as livestock.
     """
-    cells = drop_zeros(roll_up_livestock(body, land_uses))
-    money_type = replace_text("money_type", "Revenue", "Crop")
-    return describe_land(cells, "source", land_uses, "left").select(
-        "file_id",
-        "row_no",
-        "col_no",
-        *RUN_YEAR,
-        "money_kind",
-        "source",
-        "irrigation",
-        money_type.alias("money_type"),
-        replace_text(compose("source", money_type), "Dairy Milk", "Dairy").alias("source_type"),
-        F.when(F.col("land_group") == CROP, CROP).otherwise(LIVESTOCK).alias("crop_lvstk"),
-        "amount",
-    )
+    return _labelled_fact(with_sources(body, land_uses))
 
 
 def delivered_fact(money_cells: DataFrame, land_uses: DataFrame) -> DataFrame:
@@ -85,9 +76,9 @@ def delivered_fact(money_cells: DataFrame, land_uses: DataFrame) -> DataFrame:
 
     Zeros are dropped before the shuffle, but for those of livestock, which may head a merged cell.
     """
-    body = describe_land(without_totals(money_cells), "row_label", land_uses, "left")
-    body = body.where(~F.col("amount").eqNullSafe(0.0) | (F.col("land_group") == LIVESTOCK))
-    return money_fact(drop_repeats(body, *CELL, *HEADERS), land_uses)
+    cells = with_sources(without_totals(money_cells), land_uses)
+    cells = cells.where(~F.col("amount").eqNullSafe(0.0) | _is_animal())
+    return _labelled_fact(drop_repeats(cells, *CELL, *HEADERS))
 
 
 def breakdown_report(fact: DataFrame) -> DataFrame:
@@ -126,8 +117,8 @@ def profit_report(fact: DataFrame) -> DataFrame:
 
 def yearly_profit(money_cells: DataFrame, land_uses: DataFrame) -> DataFrame:
     """The profit report straight from the feed. It has no use for the headers, nor for zeros."""
-    amounts = drop_repeats(drop_zeros(without_totals(money_cells)), *CELL)
-    return profit_report(drop_zeros(roll_up_livestock(amounts, land_uses)))
+    cells = with_sources(drop_zeros(without_totals(money_cells)), land_uses)
+    return profit_report(drop_zeros(roll_up_livestock(drop_repeats(cells, *CELL))))
 
 
 def fact_money(
@@ -161,3 +152,24 @@ def revenue_cost_profit(spark: SparkSession, data_dir: str) -> DataFrame:
 def _breakdowns(tables: Tables, kind: str) -> DataFrame:
     fact = delivered_fact(of_kinds(tables.read("money_cells"), kind), tables.lookup("land_uses"))
     return breakdown_report(fact).drop("money_kind")
+
+
+def _labelled_fact(cells: DataFrame) -> DataFrame:
+    money_type = replace_text("money_type", "Revenue", "Crop")
+    return drop_zeros(roll_up_livestock(cells)).select(
+        "file_id",
+        "row_no",
+        "col_no",
+        *RUN_YEAR,
+        "money_kind",
+        "source",
+        "irrigation",
+        money_type.alias("money_type"),
+        replace_text(compose("source", money_type), "Dairy Milk", "Dairy").alias("source_type"),
+        F.when(F.col("land_group") == CROP, CROP).otherwise(LIVESTOCK).alias("crop_lvstk"),
+        "amount",
+    )
+
+
+def _is_animal() -> Column:
+    return F.col("land_group").eqNullSafe(LIVESTOCK)
