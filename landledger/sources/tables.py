@@ -75,7 +75,8 @@ class Tables:
 
     def _follow(self, schema: str, paths: Sequence[str], files_per_batch: int | None) -> DataFrame:
         """As a pattern in braces, a path may also be a single file, or not exist yet."""
-        reader = self.spark.readStream.schema(schema)
+        # By default, a file would be ignored if it came a week after others that are newer.
+        reader = self.spark.readStream.schema(schema).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet((self.folder / f"{{{','.join(paths)}}}").path)

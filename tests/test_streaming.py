@@ -1,5 +1,6 @@
 """Streams give the batch answer whatever the order of arrival, and survive being stopped."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from random import Random
@@ -65,6 +66,19 @@ def test_an_alert_is_withdrawn_and_a_late_old_export_does_not_bring_it_back(spar
     assert arrive(3, minute=15, share=150.0) == []
 
 
+def test_a_delivery_counts_even_if_its_file_is_years_older_than_the_others(spark, tmp_path):
+    def arrive(year):
+        line = (year, 1, 1, year, at_minute(0), "North", "1", "1", "0", 120.0)
+        deliver(tmp_path, "water_rows", [line])
+
+    arrive(2020)
+    stream_water_alerts(spark, str(tmp_path), str(tmp_path / "out"))
+    arrive(2030)
+    os.utime(tmp_path / "water_rows.parquet/part-001.parquet", (10**9, 10**9))
+    alerts = stream_water_alerts(spark, str(tmp_path), str(tmp_path / "out"))
+    assert rows_of(alerts, "model_year") == [(2020,), (2030,)]
+
+
 def test_a_late_file_joins_two_sessions(spark, tmp_path):
     def arrive(*minutes):
         deliver(
