@@ -117,6 +117,9 @@ def digest_examples(examples: DataFrame, template: ChatTemplate = DEFAULT_TEMPLA
 
     ``turns_sha256`` covers the role and text of every turn, each followed by a line feed.
     ``loss_chars`` and ``loss_sha256`` cover all masked text, unescaped and in order.
+
+    A conversation without a reply has the digest of no text. Examples without a ``conv_id`` are one
+    conversation, and a repeated example adds its reply again. Other columns are ignored.
     """
     masked = F.substr("text", F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start"))
     reply = F.struct("n_turns", template.unescape(masked).alias("text"))

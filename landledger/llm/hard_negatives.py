@@ -5,8 +5,8 @@ Results therefore do not depend on the hardware or on the order of summation, ev
 
 Anchors and rows are dealt into blocks of bounded size by a hash of their id, and every pair of
 blocks is a *tile* for one task. A common label or a much repeated vector is thus spread like any
-other. Nothing is broadcast, and a tile returns only its best few rows for each *window* of scores.
-A first search finds the positives. Their scores set the windows of the second.
+other. A tile returns only its best few rows for each *window* of scores. A first search finds the
+positives. Their scores set the windows of the second.
 """
 
 from collections.abc import Iterator

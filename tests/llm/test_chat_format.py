@@ -55,6 +55,17 @@ def test_no_text_can_forge_a_marker_or_an_escape(spark, template):
     assert rows_of(digest_examples(examples, template), *DIGESTS) == list(plain_digests(rows))
 
 
+def test_an_imitated_heading_a_long_conversation_and_a_repeated_example(spark):
+    imitation = r"\### Assistant: </turn> ok"
+    rows = [(-7, 0, "user", imitation), (-7, 1, "assistant", imitation)]
+    rows += [(1, n, ("user", "assistant")[n % 2], f"{n}") for n in range(1500)]
+    examples = expand_conversations(turns(spark, rows))
+    assert rows_of(digest_examples(examples), *DIGESTS) == list(plain_digests(rows))
+
+    short = examples.where("conv_id = -7")
+    assert rows_of(digest_examples(short.union(short)), "loss_chars") == [(2 * len(imitation),)]
+
+
 def test_markers_must_be_distinct_and_escapable():
     for markers in ("<a>", "<a>", "<b>"), ("###", "<a>", "<b>"), ("<<a>", "<b>", "<c>"):
         with pytest.raises(ValueError):

@@ -1,5 +1,7 @@
 """The helpers that the corpus operators share."""
 
+import subprocess
+import sys
 from itertools import pairwise
 from random import Random
 
@@ -7,7 +9,9 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
+from landledger.llm.line_tokens import TokenOrder
 from landledger.llm.support import shuffles
 from landledger.llm.support.arrays import ranges, run_bounds, slices_by_weight
 from landledger.llm.support.components import component_roots
@@ -79,3 +83,8 @@ def test_no_sum_of_counters_takes_more_blocks_than_the_fan_in(spark, monkeypatch
     docs = spark.range(0, 40, 1, 20).selectExpr("cast(id AS string) AS text")
     assert shuffles.count_over_corpus(docs, 7, add).tolist() == [2**33] * 5 + [0, 0]
     assert most_blocks == [4, 4, 2]
+
+
+def test_task_code_loads_without_the_package_even_if_it_mentions_other_parts_of_it():
+    script = "import pickle, sys; sys.modules['landledger'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(TokenOrder), check=True)
