@@ -21,6 +21,7 @@ from landledger.llm.routed_lookups import map_chunks
 from landledger.llm.support.arrays import bounds_of, struct_array
 from landledger.llm.support.corpus import over_texts, text_chunks, with_fields
 from landledger.llm.support.shuffles import settle
+from landledger.storage.scratch import staged
 
 SCORE_NAMES = ("n_tokens", "n_known", "unigram_log10", "log10", "perplexity")
 SCORES = "n_tokens long, n_known long, unigram_log10 double, log10 double, perplexity double"
@@ -79,7 +80,7 @@ def _scores(
 
 
 def _score_by_routing(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The keys of n-grams outweigh their text, so they are shuffled for some chunks at a time."""
+    """The keys of n-grams outweigh their text, so they are shuffled for some texts at a time."""
 
     def identify(row: dict, search: Search) -> pa.Table:
         hashes = np.frombuffer(row["hashes"], np.uint64)
@@ -93,17 +94,18 @@ def _score_by_routing(docs: DataFrame, model: LanguageModel) -> DataFrame:
         scores = _scores(model, np.frombuffer(row["ids"], model.id_type), *known, search)
         return pa.table({"key": row["keys"], **scores})
 
+    def scores_of(texts: DataFrame) -> DataFrame:
+        words = [model.vocabulary], find_rows_and_counts
+        with staged(texts.mapInArrow(_hash_chunks, HASHED_CHUNK)) as hashed:
+            identified = settle(map_chunks(hashed, identify, IDENTIFIED_CHUNK, *words))
+        ngrams = [*model.ngrams.values(), *model.contexts.values()], find_counts
+        return settle(map_chunks(identified, score, f"key binary, {SCORES}", *ngrams))
+
     # With the id in the key, the copies of a text are not joined in one task.
     key = F.unhex(F.md5(F.concat_ws(":", F.hash("doc_id"), F.coalesce("text", F.lit("")))))
-    texts = docs.select(key.alias("key"), "text")
-    chunks = settle(texts.mapInArrow(_hash_chunks, HASHED_CHUNK))
-    words = [model.vocabulary], find_rows_and_counts
-    chunks = settle(map_chunks(chunks, identify, IDENTIFIED_CHUNK, *words))
-
-    ngrams = [*model.ngrams.values(), *model.contexts.values()], find_counts
-    turn = F.pmod(F.xxhash64("chunk"), F.lit(model.n_parts))
+    turn = F.pmod(F.xxhash64("doc_id"), F.lit(model.n_parts))
     scores = [
-        settle(map_chunks(chunks.where(turn == number), score, f"key binary, {SCORES}", *ngrams))
+        scores_of(docs.where(turn == number).select(key.alias("key"), "text"))
         for number in range(model.n_parts)
     ]
     rows = docs.drop(*SCORE_NAMES).select(F.struct("*").alias("row"), key.alias("key"))
