@@ -1,7 +1,7 @@
 """Joins that hold up when one key has a large share of all rows."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -36,11 +36,21 @@ class CountedSummary:
         broadcasts_are_off = settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
         self.fits_broadcast = self.n_keys <= MAX_BROADCAST_KEYS and not broadcasts_are_off
 
-    def join(self, rows: DataFrame, spread_by: Sequence[ColumnOrName]) -> DataFrame:
-        """Give each row its summary, by broadcast if there are few keys and else with salt."""
+    def join(
+        self,
+        rows: DataFrame,
+        spread_by: Sequence[ColumnOrName],
+        pick: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        """Give each row its summary, by broadcast if there are few keys and else with salt.
+
+        ``pick`` narrows the summary to the keys whose rows are wanted. Unlike a summary that was
+        narrowed beforehand, this one still knows the hot keys among the others.
+        """
+        wanted = pick(self.summary) if pick else self.summary
         if self.fits_broadcast:
-            return rows.join(F.broadcast(self.summary), self.key)
-        return self.join_salted(rows, spread_by)
+            return rows.join(F.broadcast(wanted), self.key)
+        return self._join_salted(rows, spread_by, wanted)
 
     def join_salted(self, rows: DataFrame, spread_by: Sequence[ColumnOrName]) -> DataFrame:
         """Join by shuffle, with the rows of each hot key dealt into pieces by ``spread_by``.
@@ -48,10 +58,7 @@ class CountedSummary:
         Only the summaries of hot keys are copied. The salt depends on nothing but a row's values,
         so a task that is run again sends every row where it went before.
         """
-        n_pieces = self._n_pieces()
-        salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), n_pieces))
-        copies = self.summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
-        return salted.join(copies, [self.key, "_salt"]).drop("_salt")
+        return self._join_salted(rows, spread_by, self.summary)
 
     def hot_keys(self, n_rows: Column) -> dict[object, int]:
         """The keys of which ``n_rows`` fill more than one piece, with the pieces that they fill.
@@ -61,6 +68,14 @@ class CountedSummary:
         hot = self.summary.where(n_rows > self.piece_rows)
         return dict(hot.select(self.key, F.ceil(n_rows / self.piece_rows)).collect())
 
+    def _join_salted(
+        self, rows: DataFrame, spread_by: Sequence[ColumnOrName], wanted: DataFrame
+    ) -> DataFrame:
+        n_pieces = self._n_pieces()
+        salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), n_pieces))
+        copies = wanted.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
+        return salted.join(copies, [self.key, "_salt"]).drop("_salt")
+
     def _n_pieces(self) -> Column:
         """Rounded up to powers of two, so that a row's key is looked for in only a few sets."""
         keys_by_pieces = defaultdict(list)

@@ -36,8 +36,11 @@ def of_first_files(
 ) -> DataFrame:
     """The cells of the first file in ``file_order`` of each group, with that file's extent."""
     file_columns = [name for name in cells.columns if name in (*per, *RUN_YEAR, "written_at")]
-    files = first_per_group(extents(cells, *file_columns), per, file_order)
-    return _join_extents(cells, files.drop(*file_columns))
+
+    def firsts(files: DataFrame) -> DataFrame:
+        return first_per_group(files, per, file_order).drop(*file_columns)
+
+    return _join_extents(cells, extents(cells, *file_columns), firsts)
 
 
 def in_body() -> Column:
@@ -111,18 +114,20 @@ def chart_coordinates() -> list[Column]:
     return [(F.col("col_no") - 1).alias("x"), (F.col("n_rows") - F.col("row_no")).alias("y")]
 
 
-def _join_extents(cells: DataFrame, file_extents: DataFrame) -> DataFrame:
-    """Where the cells have to be shuffled, a large file is spread over tasks by their position.
+def _join_extents(
+    cells: DataFrame, file_extents: DataFrame, pick: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Where the cells have to be shuffled, a large file is spread over tasks, picked or not.
 
-    That would not spread the copies of one cell. So in a file that has far more cells than places,
-    the tasks that read the copies merge them first.
+    Cells are dealt by position, which would not spread the copies of one cell. So in a file that
+    has far more cells than places, the tasks that read the copies merge them first.
     """
     files = CountedSummary(file_extents, "file_id", "n_cells")
     surplus = F.col("n_cells") - F.col("n_rows").cast("long") * F.col("n_cols")
     if not files.fits_broadcast and (inflated := files.hot_keys(surplus)):
         is_inflated = F.col("file_id").isin(*inflated)
         cells = cells.where(~is_inflated).union(cells.where(is_inflated).distinct())
-    return files.join(cells, spread_by=["row_no", "col_no"]).drop("n_cells")
+    return files.join(cells, ["row_no", "col_no"], pick).drop("n_cells")
 
 
 def _matrix_row():

@@ -3,6 +3,7 @@
 from collections import defaultdict
 from itertools import product
 from random import Random
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from landledger.operators import flows
 from landledger.operators.aggregates import ConflictError, require_unique
 from landledger.operators.hierarchy import resolve_roots
 from landledger.operators.joins import CountedSummary, broadcast_if_few, join_summary, join_targets
-from landledger.operators.matrix import extents, with_extent
+from landledger.operators.matrix import extents, of_first_files, with_extent
 from landledger.operators.ranking import number_rows, pareto_front
 from landledger.operators.repeats import sum_once
 from landledger.operators.series import fill_years, linear_trend
@@ -150,6 +151,28 @@ def test_no_task_gets_a_hot_file_even_without_adaptive_execution(spark, hot_plac
     assert rows_of(sized.distinct()) == rows_of(cells.distinct().select("*", n_rows, F.lit(10)))
 
 
+def rows_entering_the_join(frame) -> list[int]:
+    """The rows that each task of a frame's shuffled join reads from its left side."""
+    step = frame._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "Exchange":
+        step = step.children().head()
+    return [len(rows) for rows in step.execute().toJavaRDD().glom().collect()]
+
+
+@pytest.mark.usefixtures("without_adaptation")
+@pytest.mark.parametrize("order", [F.asc, F.desc], ids=["picked", "passed over"])
+def test_a_hot_file_is_spread_whether_or_not_it_comes_first(spark, order):
+    cells = cells_with_a_hot_file(spark, lambda number: number)
+    cells = cells.withColumn("run_id", F.pmod("file_id", F.lit(500)))
+    firsts = of_first_files(cells, ["run_id"], [order("file_id")])
+    sizes = rows_entering_the_join(firsts)
+    assert sum(sizes) == 200_000 and max(sizes) <= 3 * median(sizes)
+
+    wanted = range(-1, 499) if order is F.asc else range(500, 1000)
+    expected = with_extent(cells).where(F.col("file_id").between(wanted[0], wanted[-1]))
+    assert rows_of(firsts) == rows_of(expected)
+
+
 @pytest.mark.usefixtures("without_adaptation")
 def test_keys_of_any_heat_keep_each_of_their_rows_once(spark):
     key = F.unhex(F.md5(F.floor(F.log2(F.col("id") + 1)).cast("string"))).alias("key")
@@ -215,6 +238,8 @@ def moved(held: dict[str, float], step: list[tuple]) -> dict[str, float]:
 def test_tracing_land_through_the_years(spark):
     years_of_run = {2: [2011], 3: [2011, 2020, 2050], 5: [2030], 6: [2011, 2012, 2013]}
     years_of_run[4] = list(range(2011, 2051))
+    # These end just before and just after finished runs are set aside.
+    years_of_run |= {run: list(range(2011, 2011 + n)) for run, n in enumerate((4, 5, 16, 17), 7)}
     rows, expected = random_flows(years_of_run), []
     for run, years in years_of_run.items():
         steps = [[row for row in rows if row[:2] == (run, year)] for year in years]
