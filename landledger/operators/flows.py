@@ -5,9 +5,12 @@ row per pair and year. In a step, the land of a label moves on in proportion to
 that label; a label that no flow leaves keeps its land.
 
 A step is a sparse matrix product, which is a join and a sum. Products are associative, so each pass
-doubles the steps that a matrix stands for: forty years take six passes, for all runs together.
+doubles the steps that a matrix stands for: forty years take six passes, for all runs together. A run
+whose product is complete is set aside, so a few long runs do not keep the others in the shuffle.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,12 +47,16 @@ def trace(flows: DataFrame) -> DataFrame:
     matrices = numbered.select(*keys, "from_label", "to_label", weight.alias("weight"))
 
     last_step = steps.agg(F.max("step")).first()[0] or 0
+    finished = []
     for done in range(last_step.bit_length()):
         if done and done % PASSES_PER_CHECKPOINT == 0:
-            matrices = checkpoint(matrices)
+            matrices, is_finished = checkpoint(matrices), F.col("n_steps") <= 2**done
+            finished.append(matrices.where(is_finished))
+            matrices = matrices.where(~is_finished)
         matrices = _products_of_neighbours(matrices, keys)
     names = {"from_label": "origin", "to_label": "label", "weight": "area_km2"}
-    return matrices.select("run_id", *names, "n_steps").withColumnsRenamed(names)
+    products = reduce(DataFrame.union, finished, matrices)
+    return products.select("run_id", *names, "n_steps").withColumnsRenamed(names)
 
 
 def project(flows: DataFrame, n_steps: int) -> DataFrame:
