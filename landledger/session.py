@@ -28,6 +28,10 @@ STARTUP_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A full build compiles far more than the hundred stages that are cached by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Compiled code is cached by its text and class loader. Without a stage's number in the first,
+    # and with one loader for all sessions, equal stages of any report or stream compile once.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
