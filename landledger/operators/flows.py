@@ -5,8 +5,8 @@ row per pair and year. In a step, the land of a label moves on in proportion to
 that label; a label that no flow leaves keeps its land.
 
 A step is a sparse matrix product, which is a join and a sum. Products are associative, so each pass
-doubles the steps that a matrix stands for: forty years take six passes, for all runs together. A run
-whose product is complete is set aside, so a few long runs do not keep the others in the shuffle.
+doubles the steps that a matrix stands for: forty years take six passes, for all runs together.
+Finished runs are set aside, so a few long ones do not keep all the others in the shuffle.
 """
 
 from functools import reduce
