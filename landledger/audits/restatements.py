@@ -4,11 +4,16 @@ A late file adds years, and revises the sums that it belongs to. A repeated expo
 a conflict, which withdraws it. Whoever has quoted the old edition needs to hear of all three.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landledger.functions import csv_text
 from landledger.functions.numbers import agrees_with
 from landledger.operators.aggregates import side_by_side
+from landledger.operators.evaluation import computed_once
+from landledger.operators.joins import broadcast_if_few
+from landledger.operators.ranking import first_per_group
+from landledger.sinks.run_reports import PERIOD_REPORT
 from landledger.sources.written_reports import WrittenReports, report_cells
 from landledger.storage.editions import publish_table
 from landledger.storage.scratch import staged
@@ -24,27 +29,58 @@ def publish_restatements(old: WrittenReports, new: WrittenReports, output: str)
     Only the runs of which the old edition shows any value are compared, since nothing was said of
     the others. Reports are matched even if their files were renamed, and listed by the new name.
     """
-    with staged(_side_by_side(old.read(), new.read())) as files:
-        return publish_table(_changes(files), output)
-
-
-def _side_by_side(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Both texts of each report, and whether they differ. If not, only the old one is kept."""
-    both = old.toDF(*FILE, "old_file", "old").join(new, list(FILE), "full")
-    differs = ~F.col("old").eqNullSafe(F.col("file_text"))
-    return both.select(
-        *FILE,
-        F.coalesce("report_file", "old_file").alias("report_file"),
-        differs.alias("differs"),
-        "old",
-        F.when(differs, F.col("file_text")).alias("new"),
+    with staged(old.read().toDF(*FILE, "old_file", "old")) as old_files:
+        runs = broadcast_if_few(_runs_with_values(old_files))
+        published = old_files.join(runs, "run_id", "left_semi")
+        restated = _without_shared_lines(_differing(published, new.of_runs(runs).read()))
+        return publish_table(_changes(restated), output)
+
+
+def _runs_with_values(old: DataFrame) -> DataFrame:
+    """One value is enough, so a run's other files are parsed only if its shortest has none."""
+    files = old.withColumnRenamed("old_file", "report_file").dropna(subset="old")
+    shortest = first_per_group(files, ["run_id"], [F.octet_length("old"), "report"])
+    found = broadcast_if_few(_values(shortest, "old").select("run_id").distinct())
+    others = files.join(found, "run_id", "left_anti")
+    return _values(others, "old").select("run_id").distinct().union(found)
+
+
+def _differing(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Both texts of each report that is not the same in the two editions."""
+    both = old.join(new.withColumnRenamed("file_text", "new"), list(FILE), "full")
+    name = F.coalesce("report_file", "old_file").alias("report_file")
+    return both.where(~F.col("old").eqNullSafe(F.col("new"))).select(*FILE, name, *VALUES)
+
+
+def _without_shared_lines(files: DataFrame) -> DataFrame:
+    """Take the lines that a CSV report has in both editions out of both its texts.
+
+    Such a line holds no change if the headers are equal and no other line has its year. Any other
+    pair of texts stays whole.
+    """
+
+    def records(edition: str) -> Column:
+        is_yearly = F.col("report").endswith(".csv") & (F.col("report") != PERIOD_REPORT)
+        lines = F.array_remove(csv_text.records(F.concat(edition, F.lit("\n"))), "")
+        return F.when(is_yearly & ~F.col(edition).contains("\r"), lines)
+
+    def years_differ(lines: Column) -> Column:
+        years = F.transform(F.transform(lines, csv_text.first_raw_field), csv_text.unquote)
+        return F.array_size(F.array_distinct(years)) == F.array_size(lines)
+
+    def own_text(edition: str, lines: Column, others: Column) -> Column:
+        own = F.array_join(F.array_prepend(F.array_except(lines, others), F.get(lines, 0)), "\n")
+        return F.when(F.col("aligned"), own).otherwise(F.col(edition)).alias(edition)
+
+    old, new = F.col("old_lines"), F.col("new_lines")
+    aligned = (F.get(old, 0) == F.get(new, 0)) & years_differ(old) & years_differ(new)
+    split = computed_once(files, old_lines=records("old"), new_lines=records("new"))
+    return computed_once(split, aligned=aligned).select(
+        *FILE, "report_file", own_text("old", old, new), own_text("new", new, old)
     )
 
 
-def _changes(files: DataFrame) -> DataFrame:
-    """Most files are the same in both editions, so only the cells of the others are shuffled."""
-    published = _values(files, "old").select("run_id").distinct()
-    restated = files.where("differs").join(published, "run_id", "left_semi")
+def _changes(restated: DataFrame) -> DataFrame:
     change = (
         F.when(F.isnull("old_value"), "added")
         .when(F.isnull("new_value"), "withdrawn")

@@ -119,9 +119,10 @@ def publish_subject(subject: Subject, checked: DataFrame, output: str, **notes:
         results = store(subject.results(facts), f"{edition.folder}/results")
 
         rejects = {"broken_files": broken(checked), **subject.rejects(checked, facts)}
-        documents = rename_reports(subject.documents(facts, results), subject.file_names)
+        documents = subject.documents(facts, results)
+        rename = partial(rename_reports, file_names=subject.file_names)
         steps = {
-            "reports": partial(write_files, documents, f"{edition.folder}/reports"),
+            "reports": partial(write_files, documents, f"{edition.folder}/reports", rename=rename),
             **_writes({"manifest": manifest(subject.name, checked, results)}, edition.folder),
             **_writes(rejects, f"{edition.folder}/quarantine"),
         }

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from landledger.jobs.subjects.base import Frames, Subject
 from landledger.operators.aggregates import side_by_side
 from landledger.operators.matrix import in_body
-from landledger.plans.money import LEGEND, breakdown_report, money_fact, profit_report
+from landledger.plans.money import HEADERS, LEGEND, breakdown_report, money_fact, profit_report
 from landledger.sinks import wide_csv
 from landledger.sinks.run_reports import report_path
 from landledger.sources import scans
@@ -24,7 +24,7 @@ class Money(Subject):
 
     def facts(self, checked: DataFrame) -> Frames:
         body = scans.money_cells(checked).where(in_body())
-        return {"money": money_fact(body, self.lookups.land_uses)}
+        return {"money": money_fact(body, self.lookups.land_uses, HEADERS)}
 
     def results(self, facts: Frames) -> DataFrame:
         breakdowns = breakdown_report(facts["money"]).withColumnRenamed("money_kind", "report")

@@ -1,5 +1,7 @@
 """Revenue, cost and profit of the land uses in a run."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,17 +44,22 @@ def with_sources(body: DataFrame, land_uses: DataFrame) -> DataFrame:
     return describe_land(body, "row_label", land_uses, "left").withColumn("source", source)
 
 
-def roll_up_livestock(cells: DataFrame) -> DataFrame:
+def roll_up_livestock(cells: DataFrame, column_headers: Sequence[str] = ()) -> DataFrame:
     """Merge the land types of an animal within a file's column, in cells that have their sources.
 
     A merged cell has the number and the headers of its lowest row, and missing amounts add 0 to it.
     Every other cell is a group of its own, and keeps a missing amount.
+
+    ``column_headers`` names the headers that are known to be the same all down a column. They are
+    grouped by, which needs no sort, where picking the lowest row's text does.
     """
     own_row = F.when(~_is_animal(), F.col("row_no")).alias("own_row")
     amount = F.coalesce("amount", F.when(_is_animal(), 0.0))
-    headers = [F.min_by(name, "row_no").alias(name) for name in HEADERS if name in cells.columns]
+    varying = [name for name in HEADERS if name in cells.columns and name not in column_headers]
+    headers = [F.min_by(name, "row_no").alias(name) for name in varying]
+    column = ["file_id", "col_no", *column_headers]
     return (
-        cells.groupBy("file_id", "col_no", *RUN_YEAR, "money_kind", "source", "land_group", own_row)
+        cells.groupBy(*column, *RUN_YEAR, "money_kind", "source", "land_group", own_row)
         .agg(*headers, F.min("row_no").alias("row_no"), F.sum(amount).alias("amount"))
         .drop("own_row")
     )
@@ -63,21 +70,19 @@ def drop_zeros(cells: DataFrame) -> DataFrame:
     return cells.where(~F.col("amount").eqNullSafe(0.0))
 
 
-def money_fact(body: DataFrame, land_uses: DataFrame) -> DataFrame:
+def money_fact(
+    body: DataFrame, land_uses: DataFrame, column_headers: Sequence[str] = ()
+) -> DataFrame:
     """The non-zero cells in dollars, with livestock rolled up and the labels that reports show.
 
     Whatever is not a listed crop counts as livestock.
     """
-    return _labelled_fact(with_sources(body, land_uses))
+    return _labelled_fact(_drop_lone_zeros(with_sources(body, land_uses)), column_headers)
 
 
 def delivered_fact(money_cells: DataFrame, land_uses: DataFrame) -> DataFrame:
-    """The money fact straight from the feed.
-
-    Zeros are dropped before the shuffle, but for those of livestock, which may head a merged cell.
-    """
-    cells = with_sources(without_totals(money_cells), land_uses)
-    cells = cells.where(~F.col("amount").eqNullSafe(0.0) | _is_animal())
+    """The money fact straight from the feed."""
+    cells = _drop_lone_zeros(with_sources(without_totals(money_cells), land_uses))
     return _labelled_fact(drop_repeats(cells, *CELL, *HEADERS))
 
 
@@ -154,9 +159,14 @@ def _breakdowns(tables: Tables, kind: str) -> DataFrame:
     return breakdown_report(fact).drop("money_kind")
 
 
-def _labelled_fact(cells: DataFrame) -> DataFrame:
+def _drop_lone_zeros(cells: DataFrame) -> DataFrame:
+    """Zeros need not be shuffled, but for those of livestock, which may head a merged cell."""
+    return cells.where(~F.col("amount").eqNullSafe(0.0) | _is_animal())
+
+
+def _labelled_fact(cells: DataFrame, column_headers: Sequence[str] = ()) -> DataFrame:
     money_type = replace_text("money_type", "Revenue", "Crop")
-    return drop_zeros(roll_up_livestock(cells)).select(
+    return drop_zeros(roll_up_livestock(cells, column_headers)).select(
         "file_id",
         "row_no",
         "col_no",

@@ -90,9 +90,11 @@ def check_titles(titles: Mapping[str, Sequence[str]]) -> None:
 
 def titles_by_path(titles: Mapping[str, Sequence[str]]) -> Column:
     """The titles that were chosen for the report at ``path``, or null."""
-    name = paths.file_name("path")
-    cases = [F.when(name == report, F.lit([*leading])) for report, leading in titles.items()]
-    return F.coalesce(*cases, F.lit(None))
+    if not titles:
+        return F.lit(None)
+    # A condition for each report would make the renderer too long for the JVM to compile.
+    entries = [F.lit(part) for report, leading in titles.items() for part in (report, [*leading])]
+    return F.try_element_at(F.create_map(*entries), paths.file_name("path"))
 
 
 def check_file_names(file_names: Mapping[str, str]) -> None:
@@ -112,8 +114,9 @@ def rename_reports(pieces: DataFrame, file_names: Mapping[str, str]) -> DataFram
         return pieces
     check_file_names(file_names)
     folder = F.substring_index("path", "/", 1)
-    name = recode(paths.file_name("path"), file_names)
-    return pieces.withColumn("path", F.concat_ws("/", folder, name))
+    named = pieces.withColumn("_name", paths.file_name("path"))
+    path = F.concat_ws("/", folder, recode("_name", file_names))
+    return named.withColumn("path", path).drop("_name")
 
 
 def read_reports(spark: SparkSession, *folders: str, where: Column | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ out, so no document is ever held in memory.
 """
 
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
@@ -47,12 +47,21 @@ def by_file(rows: DataFrame) -> DataFrame:
     return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), "path")
 
 
-def write_files(pieces: DataFrame, folder: str, index_folder: str | None = None) -> None:
+def write_files(
+    pieces: DataFrame,
+    folder: str,
+    index_folder: str | None = None,
+    rename: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
     """Write fragments as files below a folder, and a new index of them, by default in it too.
 
     Each file appears in one step, so a task that is retried or runs twice does no harm.
+
+    ``rename`` may give each file another ``path`` of its own. It is applied once the fragments are
+    in order, so those that were partitioned by file need not be shuffled again.
     """
     ordered = by_file(pieces).sortWithinPartitions("path", "place")
+    ordered = rename(ordered) if rename else ordered
     write = partial(_write_partition, Location(pieces.sparkSession, folder).arrow_uri())
     index = ordered.select("path", "text").mapInArrow(write, INDEX_SCHEMA)
     index.write.parquet(index_folder or f"{folder}/{INDEX}")

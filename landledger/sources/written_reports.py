@@ -1,7 +1,7 @@
 """Reading the report files of runs back into figures, exactly as a page would see them."""
 
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,6 +47,9 @@ class WrittenReports:
     def name_of(self, report: str) -> str:
         return self.file_names.get(report, report)
 
+    def of_runs(self, runs: DataFrame) -> "WrittenReports":
+        return replace(self, listing=self.listing.join(runs, "run_id", "left_semi"))
+
     def read(self, reports: Collection[str] = SITE_FILE_NAMES.keys()) -> DataFrame:
         """``run_id``, ``report_file``, ``file_text`` and ``report``, which is the usual name."""
         usual = F.create_map(*[F.lit(name) for r in reports for name in (self.name_of(r), r)])
@@ -107,13 +110,14 @@ def report_cells(reports: DataFrame) -> DataFrame:
         *others, "line", "model_year", F.posexplode(F.arrays_zip("fields", "texts"))
     )
     is_year = report.endswith(".csv") & (F.col("pos") == 0)
-    return cells.where(F.col("col.texts") != "").select(
+    filled = cells.where(F.col("col.texts") != "")
+    return computed_once(filled, number=parse_number("col.texts")).select(
         *others,
         "line",
         "model_year",
         (F.col("pos") + 1).alias("field_no"),
         F.coalesce("col.fields", F.lit("")).alias("field"),
-        F.when(~is_year, parse_number("col.texts")).alias("value"),
+        F.when(~is_year, F.col("number")).alias("value"),
     )
 
 

@@ -1,5 +1,7 @@
 """Titles, reconciliation and restatements, on made-up report files that can be checked by eye."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,11 +11,17 @@ from landledger.cli import main
 from landledger.jobs.chart_files import column_dictionary
 from landledger.operators.aggregates import ConflictError
 from landledger.sinks import wide_csv
-from landledger.sinks.run_reports import check_titles, publish_reports, report_path, titles_by_path
+from landledger.sinks.run_reports import (
+    SITE_TITLES,
+    check_titles,
+    publish_reports,
+    report_path,
+    titles_by_path,
+)
 from landledger.sources.written_reports import WrittenReports, report_cells
 from landledger.storage.editions import read_published
 from tests import example_run
-from tests.helpers import assert_same_rows, read_csv, rows_of, write_tree
+from tests.helpers import assert_same_rows, read_csv, rows_of, with_settings, write_tree
 
 PERIODS = "GHG_7_lu_lm_emission_Mt_wide.csv"
 SERIES = "GHG_8_lu_source_emission_Mt.json"
@@ -137,6 +145,35 @@ def test_every_kind_of_change_in_every_kind_of_file(spark, tmp_path):
     assert rows_of(publish_restatements(old, old, f"{tmp_path}/out")) == []
 
 
+def test_shared_lines_hide_no_change(spark, tmp_path):
+    editions = [
+        ("year,A\n2020,1\n", "year,A\n2020,1\n2021,2\n"),
+        ("year,A,B\n2020,1,\n", "year,B,A\n2020,1,\n"),
+        ('year,A\n2020,1\n"2020",2\n', "year,A\n2020,1\n"),
+        ('year,"A\nB"\n2020,1\n2021,2', 'year,"A\nB"\n2021,3\n2020,1\n'),
+    ]
+    old, new = ({f"{n}/{WATER}": pair[at] for n, pair in enumerate(editions)} for at in (0, 1))
+    # The shortest file of this run has no value.
+    old[f"0/{SERIES}"] = "[]"
+    old, new = written(spark, tmp_path / "old", old), written(spark, tmp_path / "new", new)
+    assert rows_of(publish_restatements(old, new, f"{tmp_path}/out")) == [
+        (0, WATER, "2021", "A", "added", None, 2),
+        (1, WATER, "2020", "A", "withdrawn", 1, None),
+        (1, WATER, "2020", "B", "added", None, 1),
+        (2, WATER, "2020", "A", "revised", 3, 1),
+        (3, WATER, "2021", "A\nB", "revised", 2, 3),
+    ]
+
+
+def test_titles_keep_the_renderer_short_enough_for_the_jvm_to_compile(spark, capsys):
+    rows = spark.createDataFrame([(1, 2020, "a", 1.0)], ["run_id", "model_year", "member", "mt"])
+    cells = wide_csv.cells(rows, report_path("a.csv"), "member", "mt")
+    with with_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        wide_csv.render(cells, titles_by_path(SITE_TITLES)).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
 def test_a_folder_without_reports_or_with_one_twice_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="neither a finished build"):
         written(spark, tmp_path, {"1/notes.txt": ""})
