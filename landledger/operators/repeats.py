@@ -1,21 +1,50 @@
 """Feeds may deliver a row any number of times. Copies share a position and count once."""
 
 from collections.abc import Sequence
+from itertools import accumulate
+from math import prod
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landledger.operators import sizing
+from landledger.storage.locations import Location
+
 LINE_POSITION = ("file_id", "row_no")
 POSITION = (*LINE_POSITION, "col_no")
 
+# One task could hold all the rows of a feed of this size, so they are not worth counting.
+SMALL_FEED_BYTES = 4 * 1024 * 1024
+
+# A matrix is shuffled in squares of this many rows and columns.
+BLOCK_SIDE = 64
+
 
-def drop_repeats(rows: DataFrame, *columns: str) -> DataFrame:
+def drop_repeats(rows: DataFrame, *columns: str, feed: DataFrame | None = None) -> DataFrame:
     """The position and the given columns of each row, once.
 
     Copies are equal throughout, so ``distinct`` over the needed columns is enough. It is a hash
-    aggregate that merges copies before the shuffle, where ``dropDuplicates`` would have to sort.
+    aggregate, where ``dropDuplicates`` would have to sort. Left to itself it holds all the rows
+    that a task reads, so those of a large feed are first dealt into tasks of bounded size. They go
+    in blocks, which keeps a small file together and spreads a large one.
+
+    If the rows come from a join, the ``feed`` that they were picked from is cheaper to count.
     """
-    return rows.select(*_position(rows), *columns).distinct()
+    position = _position(rows)
+    chosen = rows.select(*position, *columns)
+    feed = rows if feed is None else feed
+    if rows.isStreaming or _is_small(feed):
+        return chosen.distinct()
+
+    n_rows, inflated = _take_stock(feed)
+    if inflated:
+        is_inflated = F.col("file_id").isin(inflated).eqNullSafe(True)
+        chosen = chosen.where(~is_inflated).union(chosen.where(is_inflated).distinct())
+    block = F.xxhash64("file_id", *[F.floor(F.col(name) / BLOCK_SIDE) for name in position[1:]])
+    n_tasks = sizing.tasks_for(rows.sparkSession, n_rows)
+    dealt = chosen.withColumn("_block", block).repartition(n_tasks, "_block")
+    return dealt.distinct().drop("_block")
 
 
 def sum_once(rows: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
@@ -30,5 +59,24 @@ def sum_once(rows: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
     return terms.groupBy(*keys).agg(F.sum(measure).alias(measure))
 
 
+def _is_small(feed: DataFrame) -> bool:
+    files = feed.inputFiles()
+    sizes = (Location(feed.sparkSession, unquote(uri)).size_bytes() for uri in files)
+    return bool(files) and all(so_far <= SMALL_FEED_BYTES for so_far in accumulate(sizes))
+
+
+def _take_stock(feed: DataFrame) -> tuple[int, list[int]]:
+    """The number of rows, and the files whose copies alone would fill a task.
+
+    Dealing cannot spread the copies of a row, so the tasks that read those files merge them first.
+    """
+    n_places = prod(F.max(name).cast("long") for name in _position(feed)[1:])
+    files = feed.groupBy("file_id").agg(F.count("*").alias("n_rows"), n_places.alias("n_places"))
+    is_inflated = F.col("n_rows") - F.col("n_places") > sizing.ROWS_PER_TASK
+    inflated = F.collect_list(F.when(is_inflated, F.col("file_id")))
+    n_rows, file_ids = files.agg(F.sum("n_rows"), inflated).first()
+    return n_rows or 0, file_ids
+
+
 def _position(rows: DataFrame) -> Sequence[str]:
     return POSITION if "col_no" in rows.columns else LINE_POSITION

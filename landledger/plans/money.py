@@ -83,7 +83,7 @@ def money_fact(
 def delivered_fact(money_cells: DataFrame, land_uses: DataFrame) -> DataFrame:
     """The money fact straight from the feed."""
     cells = _drop_lone_zeros(with_sources(without_totals(money_cells), land_uses))
-    return _labelled_fact(drop_repeats(cells, *CELL, *HEADERS))
+    return _labelled_fact(drop_repeats(cells, *CELL, *HEADERS, feed=money_cells))
 
 
 def breakdown_report(fact: DataFrame) -> DataFrame:
@@ -123,7 +123,8 @@ def profit_report(fact: DataFrame) -> DataFrame:
 def yearly_profit(money_cells: DataFrame, land_uses: DataFrame) -> DataFrame:
     """The profit report straight from the feed. It has no use for the headers, nor for zeros."""
     cells = with_sources(drop_zeros(without_totals(money_cells)), land_uses)
-    return profit_report(drop_zeros(roll_up_livestock(drop_repeats(cells, *CELL))))
+    once = drop_repeats(cells, *CELL, feed=money_cells)
+    return profit_report(drop_zeros(roll_up_livestock(once)))
 
 
 def fact_money(

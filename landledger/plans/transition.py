@@ -23,7 +23,8 @@ def delivered_comparison(crosstab_cells: DataFrame) -> DataFrame:
         (F.col("year_type") == BEGIN_END_YEAR) & F.col("base_name").contains(LAND_USE_CROSSTAB)
     )
     chosen = matrix.of_first_files(cells.drop("written_at"), ["run_id"], YEAR_ORDER)
-    return drop_repeats(chosen, "run_id", "n_rows", "n_cols", "row_label", "col_label", "area_km2")
+    columns = ["run_id", "n_rows", "n_cols", "row_label", "col_label", "area_km2"]
+    return drop_repeats(chosen, *columns, feed=cells)
 
 
 def transition_fact(cells: DataFrame) -> DataFrame:
@@ -69,5 +70,5 @@ def matrix_to_xy(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = Tables(spark, data_dir).read("crosstab_cells")
     land_use = cells.where(F.col("base_name").contains(LAND_USE_CROSSTAB))
     body = matrix.with_extent(land_use).where(matrix.in_body())
-    points = drop_repeats(body, *RUN_YEAR, "n_rows", "area_km2")
+    points = drop_repeats(body, *RUN_YEAR, "n_rows", "area_km2", feed=land_use)
     return points.select("file_id", *matrix.chart_coordinates(), *RUN_YEAR, "area_km2")
