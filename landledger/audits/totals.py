@@ -37,7 +37,7 @@ def margin_mismatches(cells: DataFrame, measure: str) -> DataFrame:
     targets = F.when(in_body, F.array(*totals)).otherwise(F.array(margin_cell("row_no", "col_no")))
     is_margin = F.col("is_margin")
     return (
-        drop_repeats(relevant, *RUN_YEAR, "n_rows", "n_cols", measure)
+        drop_repeats(relevant, *RUN_YEAR, "n_rows", "n_cols", measure, feed=cells)
         .select("file_id", F.inline(targets), *RUN_YEAR, value, (~in_body).alias("is_margin"))
         .groupBy("file_id", "row_no", "col_no", *RUN_YEAR)
         .agg(

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landledger.functions.columns import ColumnOrName
+from landledger.operators.sizing import UNBUFFERED_PARTITIONS, tasks_for
 from landledger.storage.scratch import checkpoint
 
 MAX_BROADCAST_KEYS = 1_000_000
@@ -23,15 +24,22 @@ class CountedSummary:
     The counts tell which keys are hot before any row is shuffled. Adaptive execution is not needed,
     and would go by compressed bytes, in which the rows of a hot key hardly show. Keys must be
     numbers or digests, and not null.
+
+    With ``by_rows``, a join by shuffle gets as many tasks as the counted rows call for.
     """
 
-    def __init__(self, summary: DataFrame, key: str, count: str) -> None:
+    def __init__(self, summary: DataFrame, key: str, count: str, by_rows: bool = False) -> None:
         self.key = key
         self.count = count
         self.summary = checkpoint(summary)
         self.n_keys, n_rows = self.summary.agg(F.count("*"), F.sum(count)).first()
         settings = summary.sparkSession.conf
-        n_pieces = PIECES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+        configured = int(settings.get("spark.sql.shuffle.partitions"))
+        self.n_tasks = None
+        if by_rows:
+            needed = tasks_for(summary.sparkSession, n_rows or 0)
+            self.n_tasks = max(needed, min(configured, UNBUFFERED_PARTITIONS))
+        n_pieces = PIECES_PER_PARTITION * (self.n_tasks or configured)
         self.piece_rows = ceil((n_rows or 1) / n_pieces)
         broadcasts_are_off = settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
         self.fits_broadcast = self.n_keys <= MAX_BROADCAST_KEYS and not broadcasts_are_off
@@ -74,7 +82,10 @@ class CountedSummary:
         n_pieces = self._n_pieces()
         salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), n_pieces))
         copies = wanted.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
-        return salted.join(copies, [self.key, "_salt"]).drop("_salt")
+        on = [self.key, "_salt"]
+        if self.n_tasks:
+            salted, copies = (side.repartition(self.n_tasks, *on) for side in (salted, copies))
+        return salted.join(copies, on).drop("_salt")
 
     def _n_pieces(self) -> Column:
         """Rounded up to powers of two, so that a row's key is looked for in only a few sets."""

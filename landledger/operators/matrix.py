@@ -122,7 +122,7 @@ def _join_extents(
     Cells are dealt by position, which would not spread the copies of one cell. So in a file that
     has far more cells than places, the tasks that read the copies merge them first.
     """
-    files = CountedSummary(file_extents, "file_id", "n_cells")
+    files = CountedSummary(file_extents, "file_id", "n_cells", by_rows=True)
     surplus = F.col("n_cells") - F.col("n_rows").cast("long") * F.col("n_cols")
     if not files.fits_broadcast and (inflated := files.hot_keys(surplus)):
         is_inflated = F.col("file_id").isin(*inflated)

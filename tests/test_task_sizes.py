@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from landledger.definitions import sql_for
 from landledger.operators import repeats, sizing
+from landledger.operators.matrix import with_extent
 from landledger.operators.repeats import drop_repeats
 from landledger.queries import QUERIES
-from tests.helpers import assert_matches_sql, physical_plan, recording_plans, rows_of
+from tests.helpers import assert_matches_sql, physical_plan, recording_plans, rows_of, with_settings
 
 ROWS_PER_TASK = 1000
 
@@ -74,3 +75,13 @@ def test_a_feed_may_lie_in_a_folder_of_any_name(spark, tmp_path):
 @pytest.mark.parametrize("name", ["fact_ghg_classified", "fact_money", "matrix_to_xy"])
 def test_cells_are_dealt_before_their_copies_are_merged(spark, dirty_dir, name):
     assert_right_without_holding_what_is_read(spark, name, dirty_dir)
+
+
+def test_margins_are_audited_from_dealt_cells(spark, dirty_dir):
+    assert_right_without_holding_what_is_read(spark, "matrix_margin_audit", dirty_dir)
+
+
+def test_extents_that_are_not_broadcast_are_joined_in_bounded_tasks(spark):
+    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        sizes = task_sizes(with_extent(matrices(spark, 2000, 5)))
+    assert sum(sizes) == 50_000 and max(sizes) <= 2 * ROWS_PER_TASK
