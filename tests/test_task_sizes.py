@@ -85,3 +85,7 @@ def test_extents_that_are_not_broadcast_are_joined_in_bounded_tasks(spark):
     with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         sizes = task_sizes(with_extent(matrices(spark, 2000, 5)))
     assert sum(sizes) == 50_000 and max(sizes) <= 2 * ROWS_PER_TASK
+
+
+def test_gases_are_allocated_from_dealt_cells(spark, dirty_dir):
+    assert_right_without_holding_what_is_read(spark, "fact_ghg", dirty_dir)
