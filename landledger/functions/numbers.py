@@ -20,10 +20,13 @@ def finite(value: ColumnOrName) -> Column:
 
 def parse_number(text: ColumnOrName) -> Column:
     """Read a decimal number. Any other text gives null, as does a number too large for a double."""
-    text = as_column(text)
-    # Most cells are zero, and skip the pattern. Unlike a condition, nullif parses only once.
-    number = F.when(text == "0.0", 0.0).when(text.rlike(DECIMAL_NUMBER), text.cast("double"))
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    # Unlike a condition, nullif parses only once.
+    return F.nullif(F.nullif(_decimal(as_column(text)), F.lit(math.inf)), F.lit(-math.inf))
+
+
+def parse_numbers(texts: Column) -> Column:
+    """:func:`parse_number` for an array, in two passes, since in a lambda nullif parses again."""
+    return F.transform(F.transform(texts, _decimal), finite)
 
 
 def parse_grouped_number(text: ColumnOrName) -> Column:
@@ -64,3 +67,8 @@ def format_whole(value: ColumnOrName, suffix: str = "") -> Column:
 def agrees_with(value: ColumnOrName, expected: ColumnOrName) -> Column:
     """Whether two figures differ by no more than summing in another order could explain."""
     return F.abs(as_column(value) - as_column(expected)) <= ROUNDING_ERROR * (1 + F.abs(expected))
+
+
+def _decimal(text: Column) -> Column:
+    """Most cells are zero, and skip the pattern."""
+    return F.when(text == "0.0", 0.0).when(text.rlike(DECIMAL_NUMBER), text.cast("double"))

@@ -24,6 +24,7 @@ from landledger.jobs.chart_files import build_for_pages
 from landledger.jobs.embed import block_id, cut_pages, page_fragments
 from landledger.jobs.site_assets import copy_assets, for_every_run
 from landledger.operators.aggregates import require_unique
+from landledger.operators.evaluation import computed_once
 from landledger.sinks.pages import read_blocks
 from landledger.sinks.run_reports import SITE_FILE_NAMES, read_reports, report_path, report_values
 from landledger.sinks.text_files import fragment, fragments, write_files
@@ -136,17 +137,23 @@ def _forward_to(edition: Edition, runs: DataFrame, site_paths: DataFrame, folder
 
 
 def _read_back(pages: DataFrame, folder: str) -> DataFrame:
-    """The values in each stored report, and the stored pages that embed exactly its text."""
+    """The values in each stored report, and the stored pages that embed exactly its text.
+
+    A report stays one row. With a row for each value, its whole text would be hashed for each.
+    """
     spark = pages.sparkSession
     name = paths.file_name("path")
     in_data = F.col("path") == report_path(F.concat(F.lit(REPORT_FOLDER), name))
     is_report = in_data & name.isin(*SITE_FILE_NAMES.values())
-    reports = read_reports(spark, folder, where=is_report).select(
+    stored = read_reports(spark, folder, where=is_report)
+    parsed = computed_once(stored, values=report_values(name, F.col("file_text")))
+    reports = parsed.where(F.size("values") > 0).select(
         "run_id",
         name.alias("report_file"),
         block_id(name).alias("block_id"),
         F.sha2("file_text", 256).alias("digest"),
-        F.explode(report_values(name, F.col("file_text"))).alias("value"),
+        F.size("values").cast("long").alias("n_values"),
+        F.aggregate("values", F.lit(0.0), lambda so_far, v: so_far + F.abs(v)).alias("abs_sum"),
     )
     block = ["run_id", "block_id", "digest"]
     page_ids = F.sort_array(F.collect_set("page_id")).cast("array<string>")
@@ -157,9 +164,7 @@ def _read_back(pages: DataFrame, folder: str) -> DataFrame:
         .agg(F.array_join(page_ids, "|").alias("page_ids"))
     )
     return (
-        reports.groupBy(*block, "report_file")
-        .agg(F.count("*").alias("n_values"), F.sum(F.abs("value")).alias("abs_sum"))
-        .join(embedded, block, "left")
+        reports.join(embedded, block, "left")
         .select("run_id", "report_file", "n_values", "abs_sum", "page_ids")
         .fillna("", "page_ids")
     )

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landledger.functions import csv_text, paths
-from landledger.functions.labels import recode
-from landledger.functions.numbers import parse_grouped_number, parse_number
+from landledger.functions.labels import recode, replace_text
+from landledger.functions.numbers import parse_numbers
 from landledger.sinks import heat_table, nested_json
 from landledger.sinks.text_files import read_index, write_files
 from landledger.sources.folders import with_text
@@ -142,10 +142,11 @@ def report_values(file_name: Column, text: Column) -> Column:
     lines = F.transform(rest(csv_text.lines(text)), lambda line: rest(csv_text.fields(line)))
     points = F.flatten(F.from_json(text, nested_json.SERIES_SCHEMA)["data"])
     cells = F.regexp_extract_all(text, F.lit(heat_table.CELL_NUMBER))
+    ungrouped = F.transform(cells, lambda cell: replace_text(cell, ",", ""))
     return F.array_compact(
         F.when(file_name.endswith(".json"), points["value"])
-        .when(file_name.endswith(".html"), F.transform(cells, parse_grouped_number))
-        .otherwise(F.transform(F.flatten(lines), parse_number))
+        .when(file_name.endswith(".html"), parse_numbers(ungrouped))
+        .otherwise(parse_numbers(F.flatten(lines)))
     )
 
 

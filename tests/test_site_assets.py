@@ -95,3 +95,18 @@ def test_a_blank_site_too_large_to_broadcast_is_still_copied_whole(spark, monkey
     assert "Broadcast" not in physical_plan(copies)
     assert_evenly_spread(copies)
     assert copies.count() == copies.distinct().count() == 12_000 * 60
+
+
+def test_a_published_report_is_read_back_as_one_row_and_hashed_once(spark, tmp_path):
+    water, heat = "water_1_percent_to_limit.csv", "area_5_begin_end_area.html"
+    texts = [
+        (1, water, "year,A,B,C\n2020,0.0,-2.5,\n2021,1e999,NaN,4\n"),
+        (1, heat, "<td>-1,500</td><td></td><td>2%</td>"),
+        (2, water, "year,A\n2020,\n"),
+    ]
+    reports = spark.createDataFrame(texts, "run_id long, report_file string, file_text string")
+    page = (5, "water", "water.html", '<div class="content"></div>')
+    pages = spark.createDataFrame([page], ["template_id", "page_keyword", "file_path", "file_text"])
+    listed = publish_sites(runs(spark, 1, 2), reports, pages, str(tmp_path))
+    assert "explode" not in physical_plan(listed).partition("sha2(cast(file_text")[2].split("\n")[1]
+    assert rows_of(listed) == [(1, heat, 2, 1502, ""), (1, water, 3, 6.5, "5")]
