@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 from landledger.functions.numbers import total
 from landledger.jobs.concurrency import run_together
 from landledger.operators.aggregates import stack
+from landledger.operators.joins import broadcast_if_few
 from landledger.plans.emission_detail import gas_fact
-from landledger.sinks.fact_tables import load_runs
 from landledger.sources import scans
 from landledger.sources.csv_files import broken, check_files
 from landledger.sources.run_files import RunFiles
@@ -18,7 +18,8 @@ from landledger.sources.schemas import SCHEMAS
 from landledger.sources.standard_lookups import load_lookups
 from landledger.sources.tables import LOADS, Lookups, Tables
 from landledger.storage.editions import Edition, Editions, publish_table
-from landledger.storage.scratch import checkpoint, new_folder, staged, store
+from landledger.storage.keyed_table import KeyedTable
+from landledger.storage.scratch import new_folder, staged, store
 
 # The label and the measure by which each loaded table is summarised.
 SUMMARISED_BY = {
@@ -54,23 +55,32 @@ def load_feeds(files: RunFiles, lookups: Lookups, output: str) -> dict[str, Data
     is how streams learn which rows to withdraw, even if a run now has none.
     """
     spark = files.listing.sparkSession
-    runs = checkpoint(files.listing.select("run_id").distinct())
+    runs = broadcast_if_few(files.listing.select("run_id").distinct())
     this_load = _begin_load(spark, output)
     load_no = F.lit(this_load.number).alias("load_no")
 
     def load(name: str, rows: DataFrame) -> DataFrame:
-        return load_runs(rows, runs, f"{output}/{name}")
+        table = KeyedTable(spark, f"{output}/{name}", ["run_id"])
+        table.replace_keys(rows, runs)
+        return table.read()
+
+    def load_emissions(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The fact waits for no other feed, and reads only the cells of this load."""
+        feed = KeyedTable(spark, f"{output}/ghg_cells", ["run_id"])
+        loaded = feed.replace_keys(cells, runs)
+        return feed.read(), load("fact_ghg", gas_fact(loaded, lookups))
 
     with staged(check_files(files.read()), "family") as checked:
-        steps = {"broken_files": partial(load, "broken_files", broken(checked))}
-        for name, rows in split_into_feeds(checked).items():
-            steps[name] = partial(load, name, rows.select("*", load_no))
+        split = split_into_feeds(checked)
+        feeds = {name: rows.select("*", load_no) for name, rows in split.items()}
+        steps = {"emissions": partial(load_emissions, feeds.pop("ghg_cells"))}
+        for name, rows in (feeds | {"broken_files": broken(checked)}).items():
+            steps[name] = partial(load, name, rows)
         for name, rows in vars(lookups).items():
             steps[name] = partial(publish_table, rows, f"{output}/{name}")
         tables = run_together(spark, steps)
 
-    loaded_cells = tables["ghg_cells"].where(F.col("load_no") == this_load.number)
-    tables["fact_ghg"] = load("fact_ghg", gas_fact(loaded_cells, lookups))
+    tables["ghg_cells"], tables["fact_ghg"] = tables.pop("emissions")
     store(runs.select("run_id", load_no), f"{this_load.folder}/runs")
     return tables
 

@@ -1,6 +1,6 @@
 """A Parquet table in which a load replaces the rows of some keys and leaves the others alone."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +49,24 @@ class KeyedTable:
         A key that occurs only in ``covering`` is left without rows. The ``notes`` are stored in the
         same step, which lets a caller recognise a load that it has already made.
         """
+
+        def replaced(loaded: DataFrame) -> DataFrame:
+            keys = loaded.select(self.keys)
+            keys = keys if covering is None else keys.union(covering.select(self.keys))
+            return broadcast_if_few(keys.distinct())
+
+        return self._publish(rows, replaced, notes)
+
+    def replace_keys(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """Like :meth:`replace`, for a caller who knows that ``keys`` has every key of ``rows``.
+
+        The loaded rows need not be read again, and several tables can share one list of keys.
+        """
+        return self._publish(rows, lambda _: keys, {})
+
+    def _publish(
+        self, rows: DataFrame, replaced: Callable[[DataFrame], DataFrame], notes: dict[str, Any]
+    ) -> DataFrame:
         earlier = self.read() if self.exists() else None
         if earlier is not None and dict(rows.dtypes) != dict(earlier.dtypes):
             raise ValueError(f"Cannot load the columns {rows.dtypes} into {earlier.dtypes}")
@@ -57,9 +75,6 @@ class KeyedTable:
         with self._editions.publishing(**notes) as edition:
             loaded = store(rows, f"{edition.folder}/loaded")
             if earlier is not None:
-                keys = loaded.select(self.keys)
-                keys = keys if covering is None else keys.union(covering.select(self.keys))
-                replaced = broadcast_if_few(keys.distinct())
-                kept = join_summary(earlier, replaced, self.keys, "left_anti")
+                kept = join_summary(earlier, replaced(loaded), self.keys, "left_anti")
                 store(kept.select(rows.columns), f"{edition.folder}/kept")
         return loaded

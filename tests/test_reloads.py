@@ -1,5 +1,7 @@
 """Streams on loaded feeds, while made-up runs are loaded again, changed and rolled back."""
 
+import re
+
 import pytest
 
 from landledger.jobs import feeds
@@ -13,7 +15,7 @@ from landledger.streaming.emissions import stream_ghg_net
 from landledger.streaming.runner import Pace
 from landledger.streaming.water import stream_water_alerts
 from tests.example_run import single_source
-from tests.helpers import at_minute, forget_last_batch, rows_of
+from tests.helpers import at_minute, forget_last_batch, recording_plans, rows_of
 
 WATER_HEADER = "REGION_NAME,TOT_WATER_REQ_ML,WATER_USE_LIMIT_ML,ABS_DIFF_ML,PROPORTION_%"
 
@@ -72,6 +74,21 @@ def test_streams_agree_with_the_stored_feeds_after_every_kind_of_reload(spark, t
     assert rows_of(stream_run_board(spark, data_dir, pace=Pace(files_per_batch=1))) == final
 
 
+def test_a_reload_reads_back_only_its_own_emission_cells(spark, tmp_path):
+    lookups = load_lookups(Tables(spark, str(tmp_path)))
+
+    def load_files(*files):
+        listing = spark.createDataFrame(list(files), SCHEMAS["run_files"]).coalesce(1)
+        return feeds.load_feeds(RunFiles(listing), lookups, str(tmp_path / "feeds"))
+
+    load_files(water(1, 7, 2020, 120), water(2, 8, 2020, 150))
+    with recording_plans(spark) as plans:
+        tables = load_files(emissions(3, 7, 2020, 5))
+    read_back = re.findall(r"FileScan .*/feeds/(\w+)/000002-\w+(/\w+)?", "\n".join(plans()))
+    assert read_back == [("ghg_cells", "/loaded")]
+    assert rows_of(tables["water_rows"], "run_id", "load_no") == [(8, 1)]
+
+
 def test_what_a_stream_saw_of_a_stopped_load_gives_way_to_the_next(
     spark, tmp_path, load, monkeypatch
 ):
