@@ -5,7 +5,7 @@ from itertools import accumulate
 from math import prod
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landledger.operators import sizing
@@ -26,8 +26,8 @@ def drop_repeats(rows: DataFrame, *columns: str, feed: DataFrame | None = None)
 
     Copies are equal throughout, so ``distinct`` over the needed columns is enough. It is a hash
     aggregate, where ``dropDuplicates`` would have to sort. Left to itself it holds all the rows
-    that a task reads, so those of a large feed are first dealt into tasks of bounded size. They go
-    in blocks, which keeps a small file together and spreads a large one.
+    that a task reads, so those of a large feed are dealt into tasks of bounded size and merged
+    there. They go in blocks, which keeps a small file together and spreads a large one.
 
     If the rows come from a join, the ``feed`` that they were picked from is cheaper to count.
     """
@@ -44,7 +44,7 @@ def drop_repeats(rows: DataFrame, *columns: str, feed: DataFrame | None = None)
     block = F.xxhash64("file_id", *[F.floor(F.col(name) / BLOCK_SIDE) for name in position[1:]])
     n_tasks = sizing.tasks_for(rows.sparkSession, n_rows)
     dealt = chosen.withColumn("_block", block).repartition(n_tasks, "_block")
-    return dealt.distinct().drop("_block")
+    return _distinct_when_dealt(dealt).drop("_block")
 
 
 def sum_once(rows: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
@@ -59,6 +59,19 @@ def sum_once(rows: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
     return terms.groupBy(*keys).agg(F.sum(measure).alias(measure))
 
 
+def _distinct_when_dealt(dealt: DataFrame) -> DataFrame:
+    """What ``distinct`` gives, in half the memory, for rows that are partitioned by ``_block``.
+
+    Both phases of an aggregate would run in one task, each with a hash table of all its rows. A
+    window holds them once, in a sort. Adding zero turns -0.0 into 0.0, as an aggregate does.
+    """
+    values = [name for name in dealt.columns if name != "_block"]
+    copy_no = F.row_number().over(Window.partitionBy("_block", *values).orderBy("_block"))
+    once = dealt.withColumn("_copy_no", copy_no).where(F.col("_copy_no") == 1).drop("_copy_no")
+    doubles = [name for name, kind in dealt.dtypes if kind == "double"]
+    return once.withColumns({name: F.col(name) + 0.0 for name in doubles})
+
+
 def _is_small(feed: DataFrame) -> bool:
     files = feed.inputFiles()
     sizes = (Location(feed.sparkSession, unquote(uri)).size_bytes() for uri in files)

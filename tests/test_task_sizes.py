@@ -89,3 +89,30 @@ def test_extents_that_are_not_broadcast_are_joined_in_bounded_tasks(spark):
 
 def test_gases_are_allocated_from_dealt_cells(spark, dirty_dir):
     assert_right_without_holding_what_is_read(spark, "fact_ghg", dirty_dir)
+
+
+@pytest.mark.parametrize("name", ["fact_ghg", "fact_ghg_classified"])
+def test_a_task_holds_its_dealt_cells_only_once(spark, dirty_dir, name):
+    with recording_plans(spark) as plans:
+        QUERIES[name](spark, dirty_dir)
+    after_dealing, dealing, _ = plans()[0].partition("Exchange hashpartitioning(_block")
+    assert dealing and len(re.findall(r"HashAggregate|Sort \[", after_dealing)) == 1
+
+
+def test_dealt_rows_are_merged_only_if_equal_throughout(spark):
+    places = [(1, 1, 1), (1, 1, None), (1, None, 1), (None, 1, 1)]
+    values = [(None, None), ("", None), ("a", -0.0), ("b", -0.0), ("b", 0.0), ("b", float("nan"))]
+    cells = spark.createDataFrame(
+        2 * [(*place, *value) for place in places for value in values],
+        "file_id bigint, row_no int, col_no int, label string, value double",
+    )
+    once, expected = drop_repeats(cells, "label", "value"), cells.distinct()
+    assert once.schema == expected.schema and expected.count() == 20
+    # Compared as text, in which NaN equals itself and -0.0 differs from 0.0.
+    assert sorted(map(repr, once.collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_a_filter_on_merged_rows_is_applied_before_they_are_dealt(spark):
+    chosen = drop_repeats(matrices(spark, 3, 2), "value").where("row_no = 2")
+    assert re.search(r"(?s)hashpartitioning\(_block.*Filter", physical_plan(chosen))
+    assert chosen.count() == 6
